@@ -1,4 +1,4 @@
-"""Small marker files on whatever file system a path names (HDFS, an object store, a local disk)."""
+"""Listings and small files on whatever file system a path names (HDFS, an object store, a local disk)."""
 
 import json
 import uuid
@@ -6,38 +6,49 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark's scans report it: absolute and with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. An absent folder has none."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    system, location = _locate(spark, path)
+def read_bytes(spark: SparkSession, path: str, most: int = 2**30) -> bytes:
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readNBytes(most))
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_bytes(spark, path))
+
+
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a new file that readers see either whole or not at all."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content).encode())

@@ -24,13 +24,6 @@ def contains_any(text: Column | str, words: Sequence[str]) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def _first_match(branches: Sequence[tuple[Column, object]], default: object) -> Column:
-    chain = F.when(*branches[0])
-    for condition, label in branches[1:]:
-        chain = chain.when(condition, label)
-    return chain.otherwise(default)
-
-
 def recode(value: Column, labels: Mapping, default: object = None) -> Column:
     """The label of a value. Other values, null included, get ``default``, which may be a column."""
     table = F.create_map(*(F.lit(part) for entry in labels.items() for part in entry))
@@ -39,4 +32,4 @@ def recode(value: Column, labels: Mapping, default: object = None) -> Column:
 
 def bucket(value: Column, upper_bounds: Mapping[float, str], default: object) -> Column:
     """The label of the first bound that the value does not exceed, else (null included) ``default``."""
-    return _first_match([(value <= bound, label) for bound, label in upper_bounds.items()], default)
+    return F.coalesce(*(F.when(value <= bound, label) for bound, label in upper_bounds.items()), F.lit(default))

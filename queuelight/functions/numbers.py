@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from queuelight.functions.text import trim
+from queuelight.functions.text import once_per_name, trim
 
 _NUMBER = r"\A[+-]?\d{1,15}(?:\.\d+)?\z"
 
@@ -14,20 +14,24 @@ def _digits(text: Column | str) -> Column:
     return F.when(text.rlike(_NUMBER), text)
 
 
+@once_per_name
 def number(text: Column | str) -> Column:
     return _digits(text).cast("double")
 
 
+@once_per_name
 def whole_number(text: Column | str) -> Column:
     """The number, truncated toward zero."""
     return F.substring_index(_digits(text), ".", 1).cast("bigint")
 
 
+@once_per_name
 def exact_number(text: Column | str) -> Column:
     """The number as a decimal that leaves room to add two of them without rounding."""
     return _digits(text).cast("decimal(37,21)")
 
 
+@once_per_name
 def money(text: Column | str) -> Column:
     """An amount written like ``$ 1.234,50``, as an exact number."""
     return exact_number(F.translate(text, ",$.", "."))

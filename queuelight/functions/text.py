@@ -1,6 +1,8 @@
 """Cleaning of hand-typed text. Null stays null throughout."""
 
 import unicodedata
+from collections.abc import Callable
+from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,20 @@ _UNACCENTED = _ONE_FOR_ONE | {
 _COMBINING_ACCENTS = r"(?=[\x{300}-\x{36f}])(?<=\p{IsLatin})[\x{300}-\x{36f}]+"
 
 
+def once_per_name(build: Callable[[Column | str], Column]) -> Callable[[Column | str], Column]:
+    """Remember the expression built for each column name.
+
+    Describing one to the JVM takes hundreds of calls, and columns are immutable, so it can be reused.
+    """
+    by_name = cache(build)
+
+    @wraps(build)
+    def expression(value: Column | str) -> Column:
+        return by_name(value) if isinstance(value, str) else build(value)
+
+    return expression
+
+
 def as_column(value: Column | str) -> Column:
     """A column as it is, or the column of exactly this name, dots included."""
     return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
@@ -54,11 +70,13 @@ def title_case(text: Column | str) -> Column:
     return F.array_join(F.transform(phrases, lambda phrase: F.initcap(phrase)), "")
 
 
+@once_per_name
 def plain(text: Column | str) -> Column:
     """Trim and fold, keeping the letter case."""
     return trim(fold(text))
 
 
+@once_per_name
 def tidy(text: Column | str) -> Column:
     """Trim, fold and title-case, so that spellings of one label compare equal."""
     return title_case(plain(text))
@@ -69,11 +87,13 @@ def column_name(header: Column | str) -> Column:
     return F.translate(F.lower(plain(header)), " ", "_")
 
 
+@once_per_name
 def is_filled(text: Column | str) -> Column:
     """True unless the text is null or only white space."""
     return F.coalesce(trim(text) != "", F.lit(False))
 
 
+@once_per_name
 def is_present(key: Column | str) -> Column:
     """True unless the key is missing: null, only white space, or the placeholder."""
     return F.coalesce(~trim(key).isin("", PLACEHOLDER), F.lit(False))

@@ -7,7 +7,7 @@ and an unknown form or an impossible date becomes null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from queuelight.functions.text import as_column, trim
+from queuelight.functions.text import as_column, once_per_name, trim
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
@@ -20,17 +20,20 @@ def _rearranged(text: Column, pattern: str, iso_layout: str) -> Column:
     return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_layout))
 
 
+@once_per_name
 def day_first_date(text: Column | str) -> Column:
     """Read ``d/M/yyyy``."""
     return _rearranged(trim(text), r"\A(\d\d?)/(\d\d?)/(\d{4})\z", "$3-$2-$1").try_cast("date")
 
 
+@once_per_name
 def day_first_time(text: Column | str) -> Column:
     """Read ``d/M/yyyy H:mm``."""
     pattern = r"\A(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)\z"
     return _rearranged(trim(text), pattern, "$3-$2-$1 $4").try_cast("timestamp_ntz")
 
 
+@once_per_name
 def wall_time(text: Column | str) -> Column:
     """Read an ISO time as the clock showed it, ignoring any zone."""
     text = trim(text)
@@ -42,6 +45,7 @@ def has_zone(text: Column | str) -> Column:
     return trim(text).rlike(rf"\A{_DATE}{_CLOCK}(?:Z|{_OFFSET})\z")
 
 
+@once_per_name
 def mixed_time(text: Column | str) -> Column:
     """Read an ISO time, moved to UTC if it has a zone, or ``M/d/yyyy[ H:mm[:ss]]``.
 
@@ -58,8 +62,15 @@ def mixed_time(text: Column | str) -> Column:
     return F.coalesce(in_utc, slashed.try_cast("timestamp_ntz"))
 
 
+def serial_time(text: Column | str) -> Column:
+    """Read a spreadsheet's serial date, the days since 1899-12-30, to the nearest second."""
+    text = as_column(text)
+    days = F.when(text.rlike(r"\A\d{1,6}(\.\d+)?(E-\d+)?\z"), text).cast("double")
+    return F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'") + seconds(1) * F.round(days * 86_400)
+
+
 def date_in_name(file_name: Column | str, separator: str = "_") -> Column:
-    """The first ``dd_MM_yyyy`` in a file name, or null."""
+    """The first ``dd_MM_yyyy`` in a file name, or null. The separator is a regular expression."""
     found = F.regexp_extract(file_name, rf"\d\d{separator}\d\d{separator}\d{{4}}", 0)
     return _rearranged(found, r"(\d\d).(\d\d).(\d{4})", "$3-$2-$1").try_cast("date")
 

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelight.functions.text import is_present
-from queuelight.models.clustering import best_kmeans
+from queuelight.models.clustering import cluster
 from queuelight.plans.warehouse import Warehouse
 from queuelight.workspace import stage
 
@@ -29,11 +29,9 @@ def segment_agents(intervals: DataFrame, segments: int) -> DataFrame:
     sums = agents.agg(*(F.sum(_usable_seconds(F.col(state))).alias(name) for name, state in SHARES.items()))
     total = sum(map(F.col, SHARES))
     shares = stage(sums.where(total > 0).select("agent", *((F.col(name) / total).alias(name) for name in SHARES)))
-    if shares.isEmpty():
-        return shares.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
 
-    points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
-    assigned = best_kmeans(points, segments).transform(points).withColumn("segment", F.col("prediction") + 1)
+    clustered, _ = cluster(shares.withColumn("features", array_to_vector(F.array(*SHARES))), segments)
+    assigned = clustered.withColumn("segment", F.col("cluster") + 1)
     # One row per segment.
     means = F.broadcast(assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in SHARES)))
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SHARES))

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuelight.plans.incremental import update_staff_history
 from queuelight.plans.warehouse import Warehouse
@@ -48,7 +49,8 @@ def _tree_versions(warehouse: Warehouse, home: str) -> DataFrame:
 
 def _sales_cases(warehouse: Warehouse, _home: str) -> DataFrame:
     # Lineage completes the order, so that a stand-in customer's rows can be cut across tasks.
-    return warehouse.sales_case_facts.orderBy("customer_id", "start_date", "offer_priority", "source_file", "row_no")
+    order = ["customer_id", F.asc_nulls_last("start_date"), "offer_priority", "source_file", "row_no"]
+    return warehouse.sales_case_facts.orderBy(*order)
 
 
 def _staff_history(warehouse: Warehouse, home: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Who gets in touch, how often they come back, and what they buy."""
+"""Who gets in touch, and how often they come back."""
 
 from dataclasses import replace
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuelight.functions.labels import listed
-from queuelight.functions.numbers import or_zero
-from queuelight.functions.text import is_present, tidy, trim
+from queuelight.functions.text import is_present, trim
 from queuelight.functions.times import month_of
 from queuelight.operators.graphs import connected_groups
 from queuelight.operators.joins import lookup
@@ -15,10 +14,8 @@ from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.sources.inputs import read_input
 from queuelight.sources.schemas import CONTACTS
-from queuelight.tables import attribution
 from queuelight.tables.contacts import SWITCH_FLAGS
 from queuelight.tables.taxonomy import LEVELS
-from queuelight.tables.tickets import NO, YES, newest_per_case
 from queuelight.workspace import new_folder, stage
 
 # 2**14 registers: a summary of at most 16 KB with a standard error of 0.8%.
@@ -132,26 +129,3 @@ def heavy_phones(phones: DataFrame, least_share: float) -> DataFrame:
     summary = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_rows").alias("total_rows"))
     is_heavy = F.col("estimated_rows") / F.col("total_rows") >= least_share
     return summary.select(F.inline("counts"), "total_rows").where(F.col("phone").isNotNull() & is_heavy)
-
-
-def offer_conversion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow offers from cases to acceptance to effective sales and revenue, per month and product."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    cases = stage(warehouse.sales_cases.select(*attribution.CASE_COLUMNS, "file_date", "start_month", "level_1"))
-    effective = attribution.against_best_case(warehouse.sales, cases).where(F.col("verdict") == attribution.EFFECTIVE)
-    per_case = effective.groupBy("case_id").agg(F.count("*").alias("sales"), F.sum("amount").alias("amount"))
-
-    funnel = (
-        newest_per_case(cases)
-        .join(per_case, "case_id", "left")
-        .groupBy("start_month", tidy("level_1").alias("product"))
-        .agg(
-            F.count("*").alias("cases"),
-            F.count_if(F.col("offer").isin(YES, NO)).alias("offered"),
-            F.count_if(F.col("offer") == YES).alias("accepted"),
-            F.count("sales").alias("converted"),
-            or_zero(F.sum("sales")).alias("effective_sales"),
-            or_zero(F.sum("amount")).cast("decimal(28,2)").alias("revenue"),
-        )
-    )
-    return funnel.withColumn("conversion_rate", F.try_divide("converted", "accepted"))

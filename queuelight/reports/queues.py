@@ -1,6 +1,6 @@
 """The flow of contacts through queues and channels."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuelight.functions.numbers import or_zero
@@ -35,6 +35,28 @@ def queue_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def handle_time_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per day and queue, the mean seconds that answered contacts waited, talked and took to wrap up.
+
+    Handle time is talk plus wrap-up, over the contacts that have both. Negative spans are ignored.
+    """
+
+    def span(start: str, end: str) -> Column:
+        return F.when(F.col(start) <= F.col(end), seconds_between(start, end).cast("double"))
+
+    contacts = Warehouse(spark, data_dir, settings).contacts
+    answered = contacts.where(is_present("agent") & F.col("start_date").isNotNull())
+    talk = F.when(F.col("talk_seconds") >= 0, F.col("talk_seconds"))
+    wrap = span("wrap_started_at", "wrap_ended_at")
+    return answered.groupBy(F.col("start_date").alias("work_date"), "channel", "queue").agg(
+        F.count("*").alias("answered"),
+        F.avg(span("queued_at", "connected_at")).alias("mean_wait_seconds"),
+        F.avg(talk).alias("mean_talk_seconds"),
+        F.avg(wrap).alias("mean_wrap_seconds"),
+        F.avg(talk + wrap).alias("mean_handle_seconds"),
+    )
+
+
 def peak_concurrency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The greatest number of contacts in progress at once, per channel and day."""
     return concurrency_by_day(Warehouse(spark, data_dir, settings).contacts)
@@ -111,6 +133,19 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str, settings: Se
     )
 
 
+def transfer_flows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many contacts each queue hands to each other queue, which shows where the menu misroutes customers."""
+    contacts = stage(Warehouse(spark, data_dir, settings).contacts.select("contact_id", "previous_id", "queue"))
+    received = contacts.where(is_present("previous_id")).select("previous_id", F.col("queue").alias("to_queue"))
+    flows = (
+        lookup(received, contacts, {"previous_id": "contact_id"}, [F.col("queue").alias("from_queue")])
+        .groupBy("from_queue", "to_queue")
+        .agg(F.count("*").alias("transfers"))
+    )
+    volumes = contacts.groupBy(F.col("queue").alias("from_queue")).agg(F.count("*").alias("from_contacts"))
+    return flows.join(volumes, "from_queue").withColumn("transfer_rate", F.col("transfers") / F.col("from_contacts"))
+
+
 def transfer_chains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow transfers back to the contact that began each conversation, however long the chain."""
     return trace_transfers(Warehouse(spark, data_dir, settings).contacts)

@@ -1,11 +1,11 @@
 """How agents spend their time, how they perform, and how many are needed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuelight.functions import queueing
 from queuelight.functions.numbers import or_zero
-from queuelight.functions.text import is_present
+from queuelight.functions.text import is_present, tidy
 from queuelight.functions.times import half_hour_of, month_of
 from queuelight.functions.workdays import WorkCalendar
 from queuelight.operators.dedup import keep_top
@@ -16,6 +16,7 @@ from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.tables.contacts import VOICE
 from queuelight.tables.intervals import agent_states
+from queuelight.tables.roster import PERSON
 from queuelight.tables.surveys import score
 from queuelight.tables.tickets import YES
 from queuelight.workspace import stage
@@ -121,6 +122,30 @@ def roll_up_teams(staff: DataFrame, contacts: DataFrame) -> DataFrame:
     return teams.join(workload.agg(F.sum("count").alias("team_contacts")), "manager", "left").fillna(0, "team_contacts")
 
 
+def staff_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and service, the active people, those who joined and those who left for good.
+
+    A person joins on the first sheet that shows them active and leaves after the last. The very
+    first and last sheets mark neither, since nothing is known beyond them.
+    """
+    days = stage(Warehouse(spark, data_dir).staff_snapshots.select(*PERSON, "servicio", "sheet_date"))
+    first_sheet, last_sheet = map(F.lit, days.agg(F.min("sheet_date"), F.max("sheet_date")).first())
+    postings = days.groupBy(*PERSON, month_of("sheet_date").alias("work_month"), tidy("servicio").alias("service")).agg(
+        F.min("sheet_date").alias("since"), F.max("sheet_date").alias("until")
+    )
+    person, since, until = Window.partitionBy(*PERSON), F.col("since"), F.col("until")
+    marked = postings.withColumns(
+        {
+            "joins": (since == F.min(since).over(person)) & (since > first_sheet),
+            "leaves": (until == F.max(until).over(person)) & (until < last_sheet),
+        }
+    )
+    months = marked.groupBy("work_month", "service").agg(
+        F.count("*").alias("headcount"), F.count_if("joins").alias("joiners"), F.count_if("leaves").alias("leavers")
+    )
+    return months.withColumn("attrition_rate", F.col("leavers") / F.col("headcount"))
+
+
 def staffing_requirement(spark: SparkSession, data_dir: str, target: float = 0.8, settings: Settings = DEFAULTS) -> DataFrame:
     """The agents each channel needed in every half hour to answer the target share within its threshold."""
     contacts = Warehouse(spark, data_dir, settings).contacts

@@ -10,6 +10,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The tables are wide, and the JVM never compiles a generated method above this many bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A refresh generates more classes than the default of 100, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -44,7 +44,9 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     if not is_published(spark, path):
         raise UnfinishedTableError(f"{path} holds no finished table")
     schema = StructType.fromJson(files.read_json(spark, f"{path}/{_MARKER}")["schema"])
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # Left unset, the escape of the escape is NUL, and the reader drops that character next to a quote.
+    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 class Publisher:

@@ -8,11 +8,13 @@ A bad file is reported and never stops the others.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelight.files import qualified
 from queuelight.functions.labels import listed, recode
 from queuelight.functions.text import column_name
+from queuelight.functions.times import to_local
 from queuelight.operators.dedup import LINEAGE
 from queuelight.sources import delimited, schemas, workbooks
 
@@ -33,6 +35,7 @@ class ExportFolder:
         table: The layout of its records, whose required columns every file must have.
         sheet: The sheet to read from a workbook; the first by default.
         aliases: The column that a header stands for, where the two are not named alike.
+        stamps: Constant columns that tell this folder's records from others in the same table.
         exact_headers: Makes the folder strict: only UTF-8 CSV files with these very headers load.
     """
 
@@ -40,6 +43,7 @@ class ExportFolder:
     table: schemas.Input
     sheet: str | None = None
     aliases: Mapping[str, str] = field(default_factory=dict)
+    stamps: Mapping[str, object] = field(default_factory=dict)
     exact_headers: tuple[str, ...] = ()
 
 
@@ -65,6 +69,16 @@ CASE_FOLDER = ExportFolder(
 PLATFORM_FOLDERS = (CONTACT_FOLDER, AGENT_FOLDER)
 
 
+def scan_landing_area(spark: SparkSession, landing_dir: str, zone: str, names: str = "*") -> DataFrame:
+    """The non-empty files below a folder, with their ``length``. ``file_date`` is the local time of their last change."""
+    root = qualified(spark, landing_dir).rstrip("/")
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(root)
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) / 1000BD)")
+    return found.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"), to_local(in_utc, zone).alias("file_date"), "length", "content"
+    )
+
+
 def has_extension(extension: str) -> Column:
     return F.col("file_path").rlike(rf"(?i)\.{extension}\z")
 
@@ -103,6 +117,10 @@ def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFram
         sheet = recode(folder, {f.name: f.sheet for f in folders})
         read = read.unionByName(_workbook_lines(files.where(is_workbook), sheet), allowMissingColumns=True)
 
+    names = F.transform("header", lambda header: column_name(header))
+    if aliases := {f"{f.name}/{alias}": name for f in folders for alias, name in f.aliases.items()}:
+        names = F.transform(names, lambda name: recode(F.concat_ws("/", folder, name), aliases, name))
+    required = recode(folder, {f.name: list(f.exact_headers or f.table.required) for f in folders})
     readable = F.col("header").isNotNull() & (~strict | F.col("encoding").startswith("utf-8"))
     status = (
         F.when(~is_csv & ~is_workbook, IGNORED)
@@ -112,8 +130,8 @@ def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFram
     )
     return (
         read.withColumn("header", delimited.fields(F.get("lines", 0), F.col("delimiter")))
-        .withColumn("names", _per_folder(folders, _column_names))
-        .withColumn("_missing", _per_folder(folders, _missing_columns))
+        .withColumn("names", names)
+        .withColumn("_missing", F.array_except(required, F.when(strict, F.col("header")).otherwise(F.col("names"))))
         .withColumn("status", status)
         .withColumns(
             {
@@ -131,11 +149,12 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("status") != ACCEPTED).select("file_path", "file_date", "status", "missing_columns")
 
 
-def records(inspected: DataFrame, columns: Sequence[str], others: str | None = None) -> DataFrame:
+def records(inspected: DataFrame, columns: Sequence[str], others: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The records of the accepted files, with ``columns`` aligned by name, all as text, and lineage.
 
     Absent columns, the end of a short record and null tokens are null. Of equal names the leftmost
-    counts. ``others`` names a map that gets the non-null values of all further columns.
+    counts. ``others`` names a map that gets the non-null values of all further columns, and ``keep``
+    the columns of the files to repeat on their records.
     """
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
     indexed = F.transform("names", lambda name, index: F.struct(name.alias("name"), index.alias("index")))
@@ -150,24 +169,23 @@ def records(inspected: DataFrame, columns: Sequence[str], others: str | None = N
         "lines",
         positions.alias("positions"),
         further.alias("further"),
+        *keep,
     )
+    fields = delimited.fields(F.col("line"), F.col("delimiter"))
     rows = (
         files.select("*", F.posexplode("lines").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
-        .withColumns(
-            {"row_no": F.col("row_no").cast("bigint"), "fields": delimited.fields(F.col("line"), F.col("delimiter"))}
-        )
+        .withColumns({"row_no": F.col("row_no").cast("bigint"), "fields": F.transform(fields, null_if_token)})
     )
 
-    values = [_value(F.col("positions")[n]).alias(name) for n, name in enumerate(columns)]
+    values = [F.expr(f"get(fields, positions[{n}])").alias(name) for n, name in enumerate(columns)]
     if others:
-        entries = F.map_from_entries(F.transform("further", lambda c: F.struct(c["name"], _value(c["index"]))))
+        entries = F.map_from_entries(F.transform("further", lambda c: F.struct(c["name"], F.get("fields", c["index"]))))
         values.append(F.map_filter(entries, lambda _, value: value.isNotNull()).alias(others))
-    return rows.select(*values, *LINEAGE)
+    return rows.select(*values, *LINEAGE, *keep)
 
 
-def _value(index: Column) -> Column:
-    text = F.get("fields", index)
+def null_if_token(text: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
@@ -175,18 +193,3 @@ def _workbook_lines(files: DataFrame, sheet: Column) -> DataFrame:
     """Write sheet rows as comma-separated lines, so that both formats share the rest of the way."""
     lines = F.transform(workbooks.sheet_rows(sheet), lambda row: delimited.as_line(row["cells"]))
     return workbooks.with_sheets(files).withColumns({"lines": lines, "delimiter": F.lit(",")}).drop("sheets")
-
-
-def _per_folder(folders: Sequence[ExportFolder], rule) -> Column:
-    return F.coalesce(*(F.when(F.col("folder") == folder.name, rule(folder)) for folder in folders))
-
-
-def _column_names(folder: ExportFolder) -> Column:
-    names = F.transform("header", lambda header: column_name(header))
-    return F.transform(names, lambda name: recode(name, folder.aliases, name)) if folder.aliases else names
-
-
-def _missing_columns(folder: ExportFolder) -> Column:
-    if folder.exact_headers:
-        return F.array_except(F.lit(list(folder.exact_headers)), "header")
-    return F.array_except(F.lit(list(folder.table.required)), "names")

@@ -104,16 +104,16 @@ def against_every_case(sales: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def against_best_case(sales: DataFrame, cases: DataFrame) -> DataFrame:
-    """One judged row per sale, with the best of its cases and their number.
+def against_best_case(sales: DataFrame, cases: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """One judged row per sale, with the best of its cases, that case's ``details``, and the number of cases.
 
     Accepted offers come first, among them those that make the sale effective, and then the latest
     opening. Sales and cases are never paired. Within one day an accepted offer covers all sales
     from some moment on and, if it is recorded as closed before that day, all sales up to some
     moment. So the best covering offer is a running minimum along the customer's day.
     """
-    candidates = candidate_cases(cases, ["offer_priority"])
-    case = F.struct("offer_priority", latest_first("opened_at").alias("recency"), *_DECIDING)
+    candidates = candidate_cases(cases, ["offer_priority", *details])
+    case = F.struct("offer_priority", latest_first("opened_at").alias("recency"), *_DECIDING, *details)
     closed_earlier = F.to_date("closed_at") < F.col("sale_date")
     covers_from = F.least("opened_at", F.when(~closed_earlier, F.col("closed_at"))) - seconds(_SLACK_SECONDS)
     covers_until = F.col("closed_at") + seconds(_WINDOW_SECONDS + _SLACK_SECONDS)
@@ -135,8 +135,8 @@ def against_best_case(sales: DataFrame, cases: DataFrame) -> DataFrame:
         not_ended=least(Scope.LATER, accepted(_ENDS)),
     )
     best = F.coalesce(F.least("begun", "not_ended"), "best_of_day")
-    chosen = found.withColumn("best", best)
-    return with_verdict(chosen.select(*sales.columns, *(f"best.{name}" for name in _DECIDING), "candidates"))
+    chosen = [f"best.{name}" for name in (*_DECIDING, *details)]
+    return with_verdict(found.withColumn("best", best).select(*sales.columns, *chosen, "candidates"))
 
 
 def against_last_offer(sales: DataFrame, cases: DataFrame) -> DataFrame:

@@ -104,7 +104,6 @@ def _leading_columns(text: Callable[[str], Column], time: Callable[[str], Column
     }
 
 
-# Describing forty cleaned columns to the JVM takes a noticeable moment, so it is done once.
 @cache
 def _service_columns() -> tuple[Column, ...]:
     columns = _leading_columns(tidy, mixed_time)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuelight import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -32,8 +34,8 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
+    system, location = files.locate(spark, folder)
+    system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
