@@ -20,7 +20,7 @@ _JOB_OPTIONS = {
     "destinations": ("--to", {"nargs": "+", "metavar": "DIR", "help": "the folders to publish in"}),
     "run_id": ("--run-id", {"help": "a restart under the same id skips finished tables"}),
     "state_dir": ("--state", {"metavar": "DIR", "help": "where an incremental job or stream keeps its tables"}),
-    "table_dir": ("--table", {"metavar": "DIR", "help": "where a job stores the Parquet table it reports on"}),
+    "tables_dir": ("--tables", {"metavar": "DIR", "help": "where a job stores the Parquet tables it reports on"}),
     "quarantine_dir": ("--quarantine", {"metavar": "DIR", "help": "where a loader lists the files it skipped"}),
 }
 

@@ -25,6 +25,9 @@ _UNACCENTED = _ONE_FOR_ONE | {
 }
 _COMBINING_ACCENTS = r"(?=[\x{300}-\x{36f}])(?<=\p{IsLatin})[\x{300}-\x{36f}]+"
 
+# Most values are ASCII words, digits, or the one after the other. The built-in functions suffice for those.
+_WORDS_THEN_DIGITS = r"\A[A-Za-z ]*+[ -@]*+\z"
+
 
 def once_per_name(build: Callable[[Column | str], Column]) -> Callable[[Column | str], Column]:
     """Remember the expression built for each column name.
@@ -45,6 +48,12 @@ def as_column(value: Column | str) -> Column:
     return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
 
 
+def padded(pattern: str) -> str:
+    """A regular expression for a whole text that matches ``pattern`` once trimmed. It is cheaper than trimming."""
+    padding = r"[\t-\r\x85\p{Z}]*+"
+    return rf"\A{padding}(?:{pattern}){padding}\z"
+
+
 def trim(text: Column | str) -> Column:
     """Strip white space of every kind, tabs and no-break spaces included, from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -79,7 +88,8 @@ def plain(text: Column | str) -> Column:
 @once_per_name
 def tidy(text: Column | str) -> Column:
     """Trim, fold and title-case, so that spellings of one label compare equal."""
-    return title_case(plain(text))
+    is_simple = as_column(text).rlike(_WORDS_THEN_DIGITS)
+    return F.when(is_simple, F.initcap(F.trim(text))).otherwise(title_case(plain(text)))
 
 
 def column_name(header: Column | str) -> Column:
@@ -90,10 +100,10 @@ def column_name(header: Column | str) -> Column:
 @once_per_name
 def is_filled(text: Column | str) -> Column:
     """True unless the text is null or only white space."""
-    return F.coalesce(trim(text) != "", F.lit(False))
+    return F.coalesce(~as_column(text).rlike(padded("")), F.lit(False))
 
 
 @once_per_name
 def is_present(key: Column | str) -> Column:
     """True unless the key is missing: null, only white space, or the placeholder."""
-    return F.coalesce(~trim(key).isin("", PLACEHOLDER), F.lit(False))
+    return F.coalesce(~as_column(key).rlike(padded(f"{PLACEHOLDER}?")), F.lit(False))

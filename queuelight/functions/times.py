@@ -7,42 +7,43 @@ and an unknown form or an impossible date becomes null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from queuelight.functions.text import as_column, once_per_name, trim
+from queuelight.functions.text import as_column, once_per_name, padded
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_ISO = rf"\A({_DATE}(?:{_CLOCK}|\z))(?:Z|{_OFFSET})?\z"
-_YEAR_AND_CLOCK = r"(\d{4})((?: \d\d?:\d\d(?::\d\d)?)?)\z"
+_ISO = rf"({_DATE})(?:({_CLOCK})(?:Z|{_OFFSET})?)?"
+# The usual form of a time, which a cast reads correctly as it is.
+_ISO_IN_UTC = rf"\A{_DATE}[T ]\d\d:\d\d:\d\dZ?\z"
+_YEAR_AND_CLOCK = r"(\d{4})( \d\d?:\d\d(?::\d\d)?)?"
 
 
-def _rearranged(text: Column, pattern: str, iso_layout: str) -> Column:
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_layout))
+def _rearranged(text: Column | str, pattern: str, layout: str) -> Column:
+    """The groups of ``pattern`` in a new layout, or null unless the whole trimmed text matches."""
+    return F.when(as_column(text).rlike(padded(pattern)), F.regexp_replace(text, padded(pattern), layout))
 
 
 @once_per_name
 def day_first_date(text: Column | str) -> Column:
     """Read ``d/M/yyyy``."""
-    return _rearranged(trim(text), r"\A(\d\d?)/(\d\d?)/(\d{4})\z", "$3-$2-$1").try_cast("date")
+    return _rearranged(text, r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1").try_cast("date")
 
 
 @once_per_name
 def day_first_time(text: Column | str) -> Column:
     """Read ``d/M/yyyy H:mm``."""
-    pattern = r"\A(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)\z"
-    return _rearranged(trim(text), pattern, "$3-$2-$1 $4").try_cast("timestamp_ntz")
+    return _rearranged(text, r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)", "$3-$2-$1 $4").try_cast("timestamp_ntz")
 
 
 @once_per_name
 def wall_time(text: Column | str) -> Column:
     """Read an ISO time as the clock showed it, ignoring any zone."""
-    text = trim(text)
-    return F.when(text.rlike(_ISO), F.regexp_extract(text, _ISO, 1)).try_cast("timestamp_ntz")
+    return _rearranged(text, _ISO, "$1$2").try_cast("timestamp_ntz")
 
 
 def has_zone(text: Column | str) -> Column:
     """Whether the text is an ISO time that states its zone."""
-    return trim(text).rlike(rf"\A{_DATE}{_CLOCK}(?:Z|{_OFFSET})\z")
+    return as_column(text).rlike(padded(f"{_DATE}{_CLOCK}(?:Z|{_OFFSET})"))
 
 
 @once_per_name
@@ -51,15 +52,15 @@ def mixed_time(text: Column | str) -> Column:
 
     The second form is read day first only where its first number cannot be a month.
     """
-    trimmed = trim(text)
-    tail = F.substring(trimmed, -6, 6)
-    offset = F.when(tail.rlike(_OFFSET), tail).cast("interval hour to minute")
+    text = as_column(text)
+    offset = _rearranged(text, f"{_DATE}{_CLOCK}({_OFFSET})", "$1").cast("interval hour to minute")
     slashed = F.coalesce(
-        _rearranged(trimmed, rf"\A(0?[1-9]|1[0-2])/(\d\d?)/{_YEAR_AND_CLOCK}", "$3-$1-$2$4"),
-        _rearranged(trimmed, rf"\A(\d\d?)/(\d\d?)/{_YEAR_AND_CLOCK}", "$3-$2-$1$4"),
+        _rearranged(text, rf"(0?[1-9]|1[0-2])/(\d\d?)/{_YEAR_AND_CLOCK}", "$3-$1-$2$4"),
+        _rearranged(text, rf"(\d\d?)/(\d\d?)/{_YEAR_AND_CLOCK}", "$3-$2-$1$4"),
     )
     in_utc = wall_time(text) - F.coalesce(offset, F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
-    return F.coalesce(in_utc, slashed.try_cast("timestamp_ntz"))
+    any_form = F.coalesce(in_utc, slashed.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_ISO_IN_UTC), text.try_cast("timestamp_ntz")).otherwise(any_form)
 
 
 def serial_time(text: Column | str) -> Column:

@@ -29,14 +29,15 @@ class SheetLayout:
 def promote_header(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
     """The data rows of every workbook that has all the columns, with lineage.
 
-    ``sheets`` has one row per sheet row, with lineage and ``cells``. Of equal headers the leftmost counts.
+    ``sheets`` has one row per sheet row, with ``folder``, lineage and ``cells``. Of equal headers
+    the leftmost counts.
     """
     rows = _with_header(sheets, layout).where((F.col("line") > layout.header_line) & (F.size("missing") == 0))
     values = [
         F.get("cells", F.array_position("header", header).cast("int") - 1).alias(name)
         for name, header in layout.columns.items()
     ]
-    return rows.select(*values, *LINEAGE)
+    return rows.select(*values, "folder", *LINEAGE)
 
 
 def incomplete_workbooks(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
@@ -47,7 +48,7 @@ def incomplete_workbooks(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
 
 def _with_header(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
     # The file format limits a sheet to about a million rows, which bounds these windows.
-    workbook = Window.partitionBy("source_file")
+    workbook = Window.partitionBy("folder", "source_file")
     anchored = (F.col("row_no") != 1) & F.get("cells", layout.anchor).isNotNull()
     lines = sheets.withColumns(
         {

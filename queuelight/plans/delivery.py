@@ -10,6 +10,7 @@ from queuelight.functions.times import month_of
 from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.sinks.publishing import DESTINATION_NAMES, Publisher, read_published
+from queuelight.sinks.stored import replace_table
 from queuelight.sources.inputs import read_input
 from queuelight.sources.schemas import COMMENTS
 from queuelight.tables.cases import is_open
@@ -26,14 +27,11 @@ def publish_csv_copies(spark: SparkSession, data_dir: str, destinations: Sequenc
 
 
 def publish_case_parquet(
-    spark: SparkSession, data_dir: str, table_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the case table as Parquet, partitioned by opening month, and summarise what was stored."""
-    table_dir = table_dir or new_folder(spark, "fact_cases")
     table = Warehouse(spark, data_dir, settings).case_facts.withColumn("start_month", month_of("start_date"))
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("start_month").parquet(table_dir)
-
-    stored = spark.read.schema(table.schema).parquet(table_dir)
+    stored = replace_table(table, tables_dir or new_folder(spark, "tables"), "fact_cases", ["start_month"])
     return stored.groupBy("start_month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("case_id").alias("cases"),

@@ -77,7 +77,7 @@ def upsert_cases(exported: DataFrame, state_dir: str, batch_name: str) -> DataFr
     """
     distinct = drop_repeats(exported)
     without_id = tickets.service_cases(distinct.where(~is_present("radicado")))
-    quarantine(without_id, "case rows without an id", f"{state_dir}/cases_without_id/{batch_name}")
+    quarantine(without_id, batch_name, f"{state_dir}/cases_without_id")
 
     cases = tickets.service_cases(distinct.where(is_present("radicado")))
     table = KeyedTable(exported.sparkSession, f"{state_dir}/cases", cases.schema, ["case_id"], dated_by="file_date")

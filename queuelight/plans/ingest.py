@@ -6,7 +6,7 @@ Records are kept as exported, repeats included. Choosing among them is left to t
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from queuelight.functions.text import as_column
 from queuelight.functions.times import date_in_name, serial_time
 from queuelight.operators.dedup import SOURCE_ORDER
 from queuelight.operators.windows import number_rows
+from queuelight.session import side_by_side
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.sinks.quarantine import quarantine
+from queuelight.sinks.stored import replace_table
 from queuelight.sources import landing, schemas, workbooks
 from queuelight.sources.inputs import read_input
 from queuelight.sources.landing import ExportFolder
@@ -119,15 +121,15 @@ def ingest(
     rejected = landing.rejected_files(inspected).union(landing.rejected_files(trees))
     if turned_away := [[file.verdict[name] for name in rejected.columns] for file in large if file.rows is None]:
         rejected = rejected.union(spark.createDataFrame(turned_away, rejected.schema))
-    quarantine(rejected, "export files", f"{tables_dir}/rejected_files.parquet")
+    quarantine(rejected, "rejected_files", tables_dir)
 
-    sizes = []
-    for name, table in _TABLES.items():
+    def write(table: schemas.Input) -> DataFrame:
         rows = _tree_rows(trees) if table is schemas.TAXONOMY_SHEETS else _table_rows(table, inspected, large)
-        rows.write.mode("overwrite").parquet(f"{tables_dir}/{name}.parquet")
-        written = spark.read.schema(rows.schema).parquet(f"{tables_dir}/{name}.parquet")
-        sizes.append(written.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
-    return reduce(DataFrame.union, sizes)
+        written = replace_table(rows, tables_dir, table.name)
+        return written.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+
+    with side_by_side(spark, [partial(write, table) for table in _TABLES.values()]) as sizes:
+        return reduce(DataFrame.union, (size.result() for size in sizes))
 
 
 def _table_rows(table: schemas.Input, inspected: DataFrame, large: Sequence[LargeFile]) -> DataFrame:

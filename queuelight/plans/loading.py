@@ -3,8 +3,6 @@
 Those that can skip a file write the skipped ones, with the reason, to ``quarantine_dir``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ def workbook_cells(
     """Read every workbook in the landing area into a table of cells, from all sheets or the one named."""
     files = read_input(spark, data_dir, schemas.EXPORT_FILES).where(landing.has_extension("xlsx"))
     unpacked = stage(workbooks.with_sheets(files))
-    quarantine(unpacked.where(F.col("sheets").isNull()).drop("sheets"), "unreadable workbooks", quarantine_dir)
+    quarantine(unpacked.where(F.col("sheets").isNull()).drop("sheets"), "unreadable_workbooks", quarantine_dir)
     cells = workbooks.cells(unpacked)
     return cells if sheet is None else cells.where(F.col("sheet_name") == sheet)
 
@@ -44,7 +42,7 @@ def export_schema_gate(spark: SparkSession, data_dir: str, quarantine_dir: str |
     """Decide for each contact and agent export whether it can be loaded, and say why not."""
     files = read_input(spark, data_dir, schemas.EXPORT_FILES)
     verdicts = stage(landing.inspect_files(files, landing.PLATFORM_FOLDERS).drop("lines"))
-    quarantine(landing.rejected_files(verdicts), "export files", quarantine_dir)
+    quarantine(landing.rejected_files(verdicts), "rejected_files", quarantine_dir)
     return verdicts.select("file_path", "folder", "status", "missing_columns", "data_rows")
 
 
@@ -70,20 +68,20 @@ def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_contact_folder(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Load contact exports of mixed formats, encodings and layouts into one table, the newest file winning."""
-    files = admit(read_input(spark, data_dir, schemas.EXPORT_FILES), [landing.CONTACT_FOLDER], quarantine_dir)
+    files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), landing.CONTACT_FOLDER, quarantine_dir)
     rows = landing.records(files, schemas.CONTACTS.exported)
     return keep_newest(rows, ["id_de_contacto"]).where(F.col("cola").isNotNull())
 
 
 def load_case_folder(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Load case exports strictly: UTF-8 CSV only, exact headers, and repeats dropped within each file."""
-    files = admit(read_input(spark, data_dir, schemas.EXPORT_FILES), [landing.CASE_FOLDER], quarantine_dir)
+    files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), landing.CASE_FOLDER, quarantine_dir)
     return drop_repeats(landing.records(files, schemas.CASES.exported))
 
 
 def load_agent_folder(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Load agent exports whose columns change over time, turning every state column, known or new, into rows."""
-    files = admit(read_input(spark, data_dir, schemas.EXPORT_FILES), [landing.AGENT_FOLDER], quarantine_dir)
+    files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), landing.AGENT_FOLDER, quarantine_dir)
     intervals = keep_newest(landing.records(files, AGENT_INTERVAL_KEY, others="measures"), AGENT_INTERVAL_KEY)
     measures = intervals.select(*AGENT_INTERVAL_KEY, F.explode("measures").alias("name", "text"), *LINEAGE)
     return measures.where(~F.col("name").isin(*NOT_STATES)).select(
@@ -91,8 +89,8 @@ def load_agent_folder(spark: SparkSession, data_dir: str, quarantine_dir: str |
     )
 
 
-def admit(files: DataFrame, folders: Sequence[landing.ExportFolder], quarantine_dir: str | None = None) -> DataFrame:
-    """Parse the folders' files once, report those that cannot be loaded, and return the others."""
-    inspected = stage(landing.inspect_files(files, folders))
-    quarantine(landing.rejected_files(inspected), "export files", quarantine_dir)
+def _admit(files: DataFrame, folder: landing.ExportFolder, quarantine_dir: str | None) -> DataFrame:
+    """Parse a folder's files once, report those that cannot be loaded, and return the others."""
+    inspected = stage(landing.inspect_files(files, [folder]))
+    quarantine(landing.rejected_files(inspected), f"rejected_{folder.name}_files", quarantine_dir)
     return inspected.where(F.col("status") == landing.ACCEPTED)

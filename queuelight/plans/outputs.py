@@ -34,7 +34,7 @@ class Output:
 
 def _report_skipped_workbooks(warehouse: Warehouse, home: str, folder: str) -> None:
     skipped = taxonomy.skipped_workbooks(warehouse.read(schemas.TAXONOMY_SHEETS), folder)
-    quarantine(skipped, f"{folder} reason-tree workbooks that lack a column", f"{home}/rejected/{folder}_workbooks")
+    quarantine(skipped, f"incomplete_{folder}_workbooks", f"{home}/rejected")
 
 
 def _tree(warehouse: Warehouse, home: str) -> DataFrame:
@@ -50,7 +50,8 @@ def _tree_versions(warehouse: Warehouse, home: str) -> DataFrame:
 def _sales_cases(warehouse: Warehouse, _home: str) -> DataFrame:
     # Lineage completes the order, so that a stand-in customer's rows can be cut across tasks.
     order = ["customer_id", F.asc_nulls_last("start_date"), "offer_priority", "source_file", "row_no"]
-    return warehouse.sales_case_facts.orderBy(*order)
+    # Sorting samples its input first, which should not mean cleaning every case twice.
+    return warehouse.computed(warehouse.sales_case_facts).orderBy(*order)
 
 
 def _staff_history(warehouse: Warehouse, home: str) -> DataFrame:
@@ -83,5 +84,5 @@ def publish_one(
     name: str, spark: SparkSession, data_dir: str, destinations: Sequence[str] | None, settings: Settings
 ) -> DataFrame:
     """Build and publish a single table on its own, and return its rows."""
-    publisher = Publisher(spark, destinations)
-    return publisher.publish(name, OUTPUTS[name].build(Warehouse(spark, data_dir, settings), publisher.destinations[0]))
+    warehouse, publisher = Warehouse(spark, data_dir, settings), Publisher(spark, destinations)
+    return publisher.publish(name, OUTPUTS[name].build(warehouse, publisher.destinations[0]))

@@ -1,7 +1,8 @@
 """How the reporting tables derive from the inputs and from one another."""
 
 from collections.abc import Callable, Collection
-from functools import cached_property, wraps
+from functools import wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,22 @@ from queuelight.tables import attribution, catalogues, intervals, roster, survey
 from queuelight.tables import cases as case_rules
 from queuelight.tables import contacts as contact_rules
 from queuelight.tables import sales as sale_rules
-from queuelight.workspace import stage
+from queuelight.workspace import freeze, stage
 
 
-def _table(build: Callable[["Warehouse"], DataFrame]) -> cached_property:
-    """Declare a table that is planned on first use, and staged if the warehouse shares it."""
+def _table(build: Callable) -> property:
+    """Declare a table that is planned on first use, by one thread, and staged if the warehouse shares it."""
+    name = build.__name__
 
     @wraps(build)
-    def get(warehouse: "Warehouse") -> DataFrame:
-        rows = build(warehouse)
-        return stage(rows) if build.__name__ in warehouse.shared else rows
+    def get(warehouse: "Warehouse"):
+        with warehouse._locks.setdefault(name, Lock()):
+            if name not in warehouse._built:
+                rows = build(warehouse)
+                warehouse._built[name] = stage(rows) if name in warehouse.shared else rows
+            return warehouse._built[name]
 
-    return cached_property(get)
+    return property(get)
 
 
 class Warehouse:
@@ -42,14 +47,21 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
-        self.shared = shared
+        # The roster grows with the business, so joins must know its true size before they broadcast it.
+        self.shared = {"staff", *shared}
+        self._built: dict[str, object] = {}
+        self._locks: dict[str, Lock] = {}
 
     def read(self, declared: schemas.Input) -> DataFrame:
         return read_input(self.spark, self.data_dir, declared)
 
+    def computed(self, rows: DataFrame) -> DataFrame:
+        """Compute rows in full and in their order, unless they are a shared table and so already are."""
+        return rows if any(rows is self._built.get(name) for name in self.shared) else freeze(rows)
+
     # Dimensions
 
-    @cached_property
+    @_table
     def calendar(self) -> WorkCalendar:
         return catalogues.work_calendar(self.read(schemas.LOOKUP_LISTS))
 
@@ -69,10 +81,9 @@ class Warehouse:
     def skills(self) -> DataFrame:
         return catalogues.skill_dimension(self.read(schemas.SKILLS))
 
-    @cached_property
+    @_table
     def staff(self) -> DataFrame:
-        """Always staged: the roster grows with the business, so joins must know its true size."""
-        return stage(roster.staff_dimension(self.read(schemas.ROSTER), self.settings))
+        return roster.staff_dimension(self.read(schemas.ROSTER), self.settings)
 
     @_table
     def staff_snapshots(self) -> DataFrame:
@@ -97,10 +108,10 @@ class Warehouse:
         """One row per case and export file."""
         return self._per_case_if_asked(tickets.service_cases(self.distinct_case_rows))
 
-    @cached_property
+    @_table
     def cases_with_repeats(self) -> DataFrame:
         """For steps that repeats within a file cannot affect. It spares them a shuffle of every column."""
-        if "cases" in self.shared or self.settings.one_row_per_case:
+        if self.settings.one_row_per_case:
             return self.cases
         return tickets.service_cases(self.read(schemas.CASES))
 
@@ -211,7 +222,7 @@ class Warehouse:
         exported = self.read(schemas.SALES)
         return sale_rules.unite([sale_rules.feed_sales(exported, feed, self.settings) for feed in schemas.FEEDS])
 
-    @cached_property
+    @_table
     def candidate_cases(self) -> DataFrame:
         """The sales cases as every feed sees them, read from a staged table in either case."""
         candidates = attribution.candidate_cases(self.sales_case_facts, attribution.CASE_DETAILS)
@@ -221,7 +232,8 @@ class Warehouse:
         """The table of one sales feed, ordered by customer with the newest sale first."""
         sold = sale_rules.feed_sales(self.read(schemas.FEEDS[feed]), feed, self.settings).drop("feed", "sold_local")
         judged = attribution.against_every_case(sold, self.candidate_cases)
-        return judged.orderBy(F.asc_nulls_last("customer_id"), F.desc_nulls_last("sold_at"), "source_file", "row_no", "case_file", "case_row")
+        ties = ["source_file", "row_no", "case_file", "case_row"]
+        return judged.orderBy(F.asc_nulls_last("customer_id"), F.desc_nulls_last("sold_at"), *ties)
 
     def _per_case_if_asked(self, cases: DataFrame) -> DataFrame:
         return tickets.newest_per_case(cases) if self.settings.one_row_per_case else cases

@@ -12,6 +12,7 @@ from queuelight.operators.graphs import connected_groups
 from queuelight.operators.joins import lookup
 from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS, Settings
+from queuelight.sinks.stored import replace_table
 from queuelight.sources.inputs import read_input
 from queuelight.sources.schemas import CONTACTS
 from queuelight.tables.contacts import SWITCH_FLAGS
@@ -87,25 +88,22 @@ def households(cases: DataFrame, contacts: DataFrame, most_per_phone: int) -> Da
     return lookup(members.select("customer_id", "group_id"), sizes, {"group_id": "group_id"}, ["group_customers", "group_phones"])
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Estimate distinct customers per channel for each day, each month and overall.
 
-    One HyperLogLog sketch per channel and day is stored in ``table_dir``. Longer periods unite
+    One HyperLogLog sketch per channel and day is stored in ``tables_dir``. Longer periods unite
     those sketches and never read the cases again.
     """
-    table_dir = table_dir or new_folder(spark, "customer_sketches")
     cases = Warehouse(spark, data_dir).cases.where(is_present("customer_id") & F.col("start_date").isNotNull())
     daily = cases.groupBy("channel", "start_date").agg(
         F.count("*").alias("case_rows"), F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch")
     )
-    daily.write.mode("overwrite").parquet(table_dir)
+    stored = replace_table(daily, tables_dir or new_folder(spark, "tables"), "customer_sketches")
 
     starts = {"day": F.col("start_date"), "month": month_of("start_date"), "all": F.lit(None).cast("date")}
     periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
     return (
-        spark.read.schema(daily.schema)
-        .parquet(table_dir)
-        .select("*", F.inline(periods))
+        stored.select("*", F.inline(periods))
         .groupBy("channel", "grain", "period_start")
         .agg(F.sum("case_rows").alias("case_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
     )

@@ -1,9 +1,17 @@
 """A Spark session tuned for these jobs. The jobs give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_ACTIONS_AT_ONCE = 6
+
 TUNING = {
     "spark.ui.enabled": "false",
     # Lookups leave hot keys to adaptive execution, which should split them even at the price of a shuffle.
@@ -20,3 +28,16 @@ TUNING = {
 def build_session(app_name: str = "queuelight", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Master, memory and shuffle width come from ``spark-submit`` or ``options``."""
     return SparkSession.builder.appName(app_name).config(map={**TUNING, **(options or {})}).getOrCreate()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> Iterator[list[Future[Result]]]:
+    """Start independent Spark actions together, so that one fills the cores that another leaves idle.
+
+    They inherit the caller's job group. Leaving the block waits for those that have started and drops the rest.
+    """
+    pool = ThreadPoolExecutor(_ACTIONS_AT_ONCE)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -7,11 +7,13 @@ unfinished, and :func:`read_published` refuses it.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from queuelight import files
+from queuelight.session import side_by_side
 from queuelight.workspace import freeze, new_folder
 
 log = logging.getLogger(__name__)
@@ -62,7 +64,7 @@ class Publisher:
             folder = new_folder(spark, "published")
             destinations = [f"{folder}/{name}" for name in DESTINATION_NAMES]
         self.spark = spark
-        self.destinations = [str(folder).rstrip("/") for folder in destinations]
+        self.destinations = list(dict.fromkeys(str(folder).rstrip("/") for folder in destinations))
         self.run_id = run_id
 
     def paths(self, name: str) -> list[str]:
@@ -87,11 +89,13 @@ class Publisher:
 
     def deliver(self, name: str, table: DataFrame) -> None:
         """Write a table that has already been computed."""
-        marker = {"run": self.run_id, "rows": table.count(), "schema": table.schema.jsonValue()}
-        for path in self.paths(name):
-            self.write(table, path)
-            files.create_json(self.spark, f"{path}/{_MARKER}", marker)
-            log.info("published %s: %d rows in %s", name, marker["rows"], path)
+        paths = self.paths(name)
+        with side_by_side(self.spark, [partial(self.write, table, path) for path in paths]) as writes:
+            marker = {"run": self.run_id, "rows": table.count(), "schema": table.schema.jsonValue()}
+            for path, written in zip(paths, writes, strict=True):
+                written.result()
+                files.create_json(self.spark, f"{path}/{_MARKER}", marker)
+                log.info("published %s: %d rows in %s", name, marker["rows"], path)
 
     def write(self, table: DataFrame, path: str) -> None:
         table.write.mode("overwrite").options(**_DIALECT).csv(path)

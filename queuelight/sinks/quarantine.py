@@ -4,19 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from queuelight.sinks.stored import replace_table
 from queuelight.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 
-def quarantine(rejected: DataFrame, what: str, path: str | None = None) -> int:
-    """Replace the Parquet report at ``path`` with ``rejected``, warn if it has rows, and count them.
-
-    Without a path the report goes to a new place in the shared folder.
-    """
-    path = path or new_folder(rejected.sparkSession, "quarantine")
-    rejected.write.mode("overwrite").parquet(path)
-    count = rejected.sparkSession.read.schema(rejected.schema).parquet(path).count()
-    if count:
-        log.warning("set aside %d %s; see %s", count, what, path)
-    return count
+def quarantine(rejected: DataFrame, name: str, folder: str | None = None) -> None:
+    """Replace the report of this name in a folder with ``rejected``, and warn if it has rows."""
+    folder = folder or new_folder(rejected.sparkSession, "quarantine")
+    if count := replace_table(rejected, folder, name).count():
+        log.warning("%s: %d set aside in %s", name, count, folder)

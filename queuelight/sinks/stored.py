@@ -1,10 +1,10 @@
-"""Parquet tables that are kept between runs and survive a writer that stops midway.
+"""Parquet tables that are kept between runs.
 
-Each table has one writer at a time.
+Keyed and appended tables survive a writer that stops midway. Each has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ from queuelight.operators.joins import join_null_safe
 from queuelight.workspace import stage
 
 
+def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace ``<folder>/<name>.parquet`` as a whole, leaving the rest of the folder alone, and read it back."""
+    path = f"{folder}/{name}.parquet"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     if folders:
         return spark.read.schema(schema).parquet(*folders)
@@ -102,7 +109,7 @@ class KeyedTable:
             dates = dates.union(replaceable.select(self.dated_by))
         return {week for (week,) in dates.select(self._week()).distinct().collect()}
 
-    def _read(self, folders) -> DataFrame:
+    def _read(self, folders: Iterable[str]) -> DataFrame:
         return _read_folders(self.spark, self.schema, [f"{self.path}/{folder}" for folder in folders])
 
     def _commit_names(self) -> list[str]:

@@ -8,8 +8,10 @@ Exports arrive weeks late and every row has to count, so no stream has a waterma
 therefore kept on disk, and no entry in it grows with the number of rows it has seen.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,12 @@ from queuelight.sources.schemas import Input
 DELIVERIES = 3
 
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def watch(spark: SparkSession, folder: str, declared: Input, files_per_batch: int | None = None) -> DataFrame:
@@ -53,18 +58,26 @@ def replay(spark: SparkSession, data_dir: str, declared: Input, state_dir: str,
 
 def work_off(stream: DataFrame, state_dir: str, take: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass every waiting batch to ``take``, which must tolerate getting the last one again after a stop."""
-    conf = stream.sparkSession.conf
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state_dir}/progress")
-    # A query copies the session's settings when it starts, so they can be put back at once.
-    try:
-        for key, value in unset.items():
-            conf.set(key, value)
+    with _stream_defaults(stream.sparkSession):
         query = writer.foreachBatch(take).trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, for as long as a starting query needs to copy it."""
+    # State cannot be repartitioned at run time as batch shuffles are, so it is sized to the cluster.
+    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -74,7 +74,7 @@ def current_tree(sheets: DataFrame) -> DataFrame:
 def tree_versions(sheets: DataFrame) -> DataFrame:
     """All past trees, stacked. The date in a workbook's name is its version."""
     columns = list(_LAYOUTS["history"].columns)
-    reasons = keep_first(_reasons(sheets, "history", plain), ["source_file", *columns])
+    reasons = keep_first(_reasons(sheets, "history", plain), ["folder", "source_file", *columns])
     return reasons.select(
         _taxonomy_id(), *columns, date_in_name("source_file").alias("version_date"), "source_file", "file_date"
     )
@@ -123,10 +123,12 @@ def with_version_in_force(cases: DataFrame, versions: DataFrame) -> DataFrame:
 
 def _reasons(sheets: DataFrame, folder: str, clean: Callable[[str], Column]) -> DataFrame:
     layout = _LAYOUTS[folder]
-    rows = promote_header(sheets.where(F.col("folder") == folder), layout)
+    # One shuffle serves finding the headers, dropping repeats and numbering.
+    rows = promote_header(sheets.where(F.col("folder") == folder).repartition("folder"), layout)
     values = {name: whole_number(name) if name == "ans_days" else clean(name) for name in layout.columns}
     return rows.withColumns(values).fillna({name: value for name, value in _DEFAULTS.items() if name in values})
 
 
 def _taxonomy_id() -> Column:
-    return F.row_number().over(Window.orderBy(*SOURCE_ORDER)).cast("bigint").alias("taxonomy_id")
+    in_order = Window.partitionBy("folder").orderBy(*SOURCE_ORDER)
+    return F.row_number().over(in_order).cast("bigint").alias("taxonomy_id")

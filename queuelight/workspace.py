@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+Each lies in a new folder of its own, which is removed when the application ends.
+"""
 
 import tempfile
 import uuid
@@ -26,7 +29,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table that is removed when the application ends.
+    """Compute ``rows`` once, as a Parquet table.
 
     Later steps read only the columns they need, and Spark knows the table's true size when it
     decides whether to broadcast it.
@@ -34,8 +37,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
-    system, location = files.locate(spark, folder)
-    system.deleteOnExit(location)
+    _remove_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -44,4 +46,11 @@ def freeze(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    _remove_on_exit(rows.sparkSession, frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return frozen
+
+
+def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.deleteOnExit(location)

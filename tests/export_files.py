@@ -108,7 +108,7 @@ class ExportFile:
 
     def names(self) -> list[str]:
         decomposed = (unicodedata.normalize("NFD", header.strip().translate(str.maketrans(RESPELT))) for header in self.table()[0])
-        return [re.sub(r"\s", "_", re.sub("[̀-ͯ]", "", header)).lower() for header in decomposed]
+        return [re.sub(r"\s", "_", re.sub("[\u0300-\u036f]", "", header)).lower() for header in decomposed]
 
     def verdict(self, folder: ExportFolder) -> tuple[str, str | None, int | None]:
         """Status, missing columns and the number of records."""

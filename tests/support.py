@@ -2,19 +2,23 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from queuelight.definitions import sql_definition
+from queuelight.session import side_by_side
 from queuelight.sources import schemas
 
 INPUTS = {value.name: value for value in vars(schemas).values() if isinstance(value, schemas.Input)}
@@ -97,6 +101,16 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def checks_under_way(
+    request: pytest.FixtureRequest, spark: SparkSession, check: Callable[[str], None]
+) -> Iterator[dict[str, Future]]:
+    """Run a check for the ``name`` of each selected test of a module, side by side, since small jobs mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with side_by_side(spark, [partial(check, name) for name in names]) as outcomes:
+        yield dict(zip(names, outcomes, strict=True))
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, f"{value + 0.0:024.6f}" if isinstance(value, float) else value) for value in row]

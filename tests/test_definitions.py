@@ -4,10 +4,20 @@ import pytest
 
 from queuelight.definitions import sql_definition
 from queuelight.jobs import JOBS
-from tests.support import assert_matches_definition
+from queuelight.operators.skew import MAX_GROUP_ROWS
+from tests.support import assert_matches_definition, checks_under_way, configured
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, rough_dir):
+    def check(name):
+        assert_matches_definition(JOBS[name](spark, rough_dir), name, rough_dir)
+
+    # With so low a limit, both the ordinary and the splitting path of every operator get rows.
+    with configured(spark, {MAX_GROUP_ROWS: 5}), checks_under_way(request, spark, check) as started:
+        yield started
 
 
-@pytest.mark.usefixtures("tiny_groups")
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_definition(name)])
-def test_job_matches_its_definition_on_rough_data(spark, rough_dir, name):
-    assert_matches_definition(JOBS[name](spark, rough_dir), name, rough_dir)
+def test_job_matches_its_definition_on_rough_data(checks, name):
+    checks[name].result()

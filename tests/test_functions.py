@@ -22,8 +22,8 @@ def evaluate(spark, function, values, kind="string"):
 
 
 EXAMPLES = {
-    text.trim: {" a b\t": "a b", "\xa0　x\r\n": "x", " ": "", None: None},
-    text.fold: {"Ñandú çà": "Nandu ca", "á̈": "a", "ßæÆøØ\xa0ǽ": "ssaeAEoO ae", "й ł … й": "й ł … й"},
+    text.trim: {" a b\t": "a b", "\xa0\u3000x\r\n": "x", " ": "", None: None},
+    text.fold: {"Ñandú çà": "Nandu ca", "a\u0301\u0308": "a", "ßæÆøØ\xa0ǽ": "ssaeAEoO ae", "й ł … и\u0306": "й ł … и\u0306"},
     text.tidy: {" uno_dos y/o 3er ": "Uno_Dos Y/O 3Er", "CAFÉ D'ÁVILA": "Cafe D'Avila", "": "", None: None},
     text.column_name: {" Marca de tiempo de DESCONEXIÓN ": "marca_de_tiempo_de_desconexion"},
     text.is_present: {"x": True, "--": True, " - ": False, "\xa0": False, None: False},
