@@ -83,7 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("landing_dir")
     ingest.add_argument("data_dir")
     ingest.add_argument(
-        "--sheet", nargs=2, action="append", default=[], metavar=("FOLDER", "NAME"), help="read this sheet, not the first"
+        "--sheet",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FOLDER", "NAME"),
+        help="read this sheet, not the first",
     )
 
     run = commands.add_parser("run", parents=[common], help="run a job on the input tables")

@@ -9,6 +9,7 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_DEEPEST_NESTING = 12
 
 
 def sql_definition(name: str) -> str | None:
@@ -34,9 +35,10 @@ def expand_macros(sql: str) -> str:
     """Replace each macro call by the macro's body, so that the statement needs no set-up."""
     source = (_PACKAGE / "functions" / "macros.sql").read_text(encoding="utf-8")
     argument = r"[^()]*"
-    for _ in range(12):
+    for _ in range(_DEEPEST_NESTING):
         argument = rf"(?:[^()]|\({argument}\))*"
     # A macro calls only those above it, so one pass from the bottom expands them all.
     for name, body in reversed(re.findall(r"CREATE MACRO (\w+)\(arg\) AS\s+(.*?);\n", source, re.DOTALL)):
-        sql = re.sub(rf"\b{name}\(({argument})\)", lambda call, body=body: f"({body})".replace("arg", f"({call[1]})"), sql)
+        template = body.replace("\\", r"\\").replace("arg", r"(\1)")
+        sql = re.sub(rf"\b{name}\(({argument})\)", f"({template})", sql)
     return sql

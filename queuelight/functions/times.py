@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from queuelight.functions.text import as_column, once_per_name, padded
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_YEAR = r"(?!0000)\d{4}"
+_DATE = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _ISO = rf"({_DATE})(?:({_CLOCK})(?:Z|{_OFFSET})?)?"
 # The usual form of a time, which a cast reads correctly as it is.
 _ISO_IN_UTC = rf"\A{_DATE}[T ]\d\d:\d\d:\d\dZ?\z"
-_YEAR_AND_CLOCK = r"(\d{4})( \d\d?:\d\d(?::\d\d)?)?"
+_YEAR_AND_CLOCK = rf"({_YEAR})( \d\d?:\d\d(?::\d\d)?)?"
 
 
 def _rearranged(text: Column | str, pattern: str, layout: str) -> Column:
@@ -26,13 +27,13 @@ def _rearranged(text: Column | str, pattern: str, layout: str) -> Column:
 @once_per_name
 def day_first_date(text: Column | str) -> Column:
     """Read ``d/M/yyyy``."""
-    return _rearranged(text, r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1").try_cast("date")
+    return _rearranged(text, rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$2-$1").try_cast("date")
 
 
 @once_per_name
 def day_first_time(text: Column | str) -> Column:
     """Read ``d/M/yyyy H:mm``."""
-    return _rearranged(text, r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)", "$3-$2-$1 $4").try_cast("timestamp_ntz")
+    return _rearranged(text, rf"(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d)", "$3-$2-$1 $4").try_cast("timestamp_ntz")
 
 
 @once_per_name
@@ -73,7 +74,7 @@ def serial_time(text: Column | str) -> Column:
 def date_in_name(file_name: Column | str, separator: str = "_") -> Column:
     """The first ``dd_MM_yyyy`` in a file name, or null. The separator is a regular expression."""
     found = F.regexp_extract(file_name, rf"\d\d{separator}\d\d{separator}\d{{4}}", 0)
-    return _rearranged(found, r"(\d\d).(\d\d).(\d{4})", "$3-$2-$1").try_cast("date")
+    return _rearranged(found, rf"(\d\d).(\d\d).({_YEAR})", "$3-$2-$1").try_cast("date")
 
 
 def to_local(utc_time: Column | str, zone: str) -> Column:

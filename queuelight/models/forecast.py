@@ -18,7 +18,9 @@ _HALF_LIFE_DAYS = 28
 _PRIOR_DAYS = 6
 
 
-def contact_volume_forecast(spark: SparkSession, data_dir: str, days: int = 14, settings: Settings = DEFAULTS) -> DataFrame:
+def contact_volume_forecast(
+    spark: SparkSession, data_dir: str, days: int = 14, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast each queue's contacts for the days before the reporting day, and compare with what came.
 
     ``baseline`` is the naive forecast to beat: the same weekday of the last week that was learnt from.
@@ -32,7 +34,13 @@ def contact_volume_forecast(spark: SparkSession, data_dir: str, days: int = 14,
         .withColumn("baseline_date", same_weekday)
         .join(volume.toDF("queue", "forecast_date", "actual"), ["queue", "forecast_date"], "left")
         .join(volume.toDF("queue", "baseline_date", "baseline"), ["queue", "baseline_date"], "left")
-        .select("queue", "forecast_date", or_zero("actual").alias("actual"), or_zero("baseline").alias("baseline"), "forecast")
+        .select(
+            "queue",
+            "forecast_date",
+            or_zero("actual").alias("actual"),
+            or_zero("baseline").alias("baseline"),
+            "forecast",
+        )
     )
 
 
@@ -58,7 +66,9 @@ def forecast_volume(volume: DataFrame, calendar: WorkCalendar, first_day: date,
     )
     queue = Window.partitionBy("queue")
     kinds = stage(kinds.withColumn("level", F.sum("contacts").over(queue) / F.sum("days").over(queue)))
-    pattern = kinds.groupBy("kind").agg(F.try_divide(F.sum("contacts"), F.sum(F.col("level") * F.col("days"))).alias("factor"))
+    pattern = kinds.groupBy("kind").agg(
+        F.try_divide(F.sum("contacts"), F.sum(F.col("level") * F.col("days"))).alias("factor")
+    )
 
     horizon = F.explode(F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))).alias("forecast_date")
     ahead = kinds.select("queue", "level").distinct().select("*", horizon).select("*", kind_of("forecast_date"))

@@ -33,7 +33,14 @@ _KNOWN_WHEN_CONTACT_ENDS = (
     ("resolved", "ans_days"),
     ("weekday", "ans_day_type"),
 )
-_KNOWN_BEFORE_OFFER = (("level_1",), ("level_2",), ("channel",), ("es_cliente_app",), ("resolved",), ("tipo_de_llamada",))
+_KNOWN_BEFORE_OFFER = (
+    ("level_1",),
+    ("level_2",),
+    ("channel",),
+    ("es_cliente_app",),
+    ("resolved",),
+    ("tipo_de_llamada",),
+)
 _HASHED_TRAITS = 1 << 14
 
 
@@ -46,13 +53,15 @@ def target_breach_model(
     labelled = judged.withColumns(
         {"label": recode(F.col("ans_verdict"), {cases.MISSED: 1, cases.MET: 0}), "weekday": F.weekday("start_date")}
     )
-    return score_later_cases(labelled, _KNOWN_WHEN_CONTACT_ENDS, scored_from).toDF("case_id", "breached", "breach_probability")
+    scored = score_later_cases(labelled, _KNOWN_WHEN_CONTACT_ENDS, scored_from)
+    return scored.toDF("case_id", "breached", "breach_probability")
 
 
 def offer_acceptance_model(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """Learn how likely a customer is to accept an offer, so that agents know when to make one."""
     labelled = Warehouse(spark, data_dir).current_cases.withColumn("label", recode(F.col("offer"), {YES: 1, NO: 0}))
-    return score_later_cases(labelled, _KNOWN_BEFORE_OFFER, scored_from).toDF("case_id", "accepted", "acceptance_probability")
+    scored = score_later_cases(labelled, _KNOWN_BEFORE_OFFER, scored_from)
+    return scored.toDF("case_id", "accepted", "acceptance_probability")
 
 
 def score_later_cases(labelled: DataFrame, traits: Sequence[Sequence[str]], scored_from: date) -> DataFrame:

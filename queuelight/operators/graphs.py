@@ -82,7 +82,9 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
     onward = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "least"), "least", "left")
-    return onward.select("node", F.coalesce("lowest", "least").alias("least"), F.col("lowest").isNotNull().alias("moved"))
+    return onward.select(
+        "node", F.coalesce("lowest", "least").alias("least"), F.col("lowest").isNotNull().alias("moved")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -58,4 +58,5 @@ def _with_header(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
     )
     header = F.max(F.when(F.col("line") == layout.header_line, F.col("cells"))).over(workbook)
     wanted = F.lit(list(layout.columns.values()))
-    return lines.withColumn("header", header).withColumn("missing", F.coalesce(F.array_except(wanted, "header"), wanted))
+    missing = F.coalesce(F.array_except(wanted, "header"), wanted)
+    return lines.withColumn("header", header).withColumn("missing", missing)

@@ -14,18 +14,20 @@ def near_names(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataFr
     Both inputs hold distinct names in a column ``name`` and should be staged. Each name emits keys
     that any near name is certain to share, and only names that share one are compared.
     """
-    # Each name turns into hundreds of keys, so spread them before rather than after.
-    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    length = F.length("name")
-    probes = _deletion_keys(wanted.where(length <= _LONGEST_SHORT_NAME + max_distance).repartition(tasks), max_distance)
-    probes = probes.union(_piece_keys(wanted.where(length > _LONGEST_SHORT_NAME - max_distance), max_distance, max_distance))
-    index = _deletion_keys(known.where(length <= _LONGEST_SHORT_NAME).repartition(tasks), max_distance)
-    index = index.union(_piece_keys(known.where(length > _LONGEST_SHORT_NAME), max_distance, 0))
+    probes = _keys(wanted, max_distance, slack=max_distance).toDF("wanted", "key")
+    index = _keys(known, max_distance, slack=0).toDF("known", "key")
+    # Spark's size estimate overlooks that a name has hundreds of keys, so it must not choose a broadcast.
+    pairs = probes.join(index.hint("merge"), "key").select("wanted", "known").distinct()
+    return pairs.withColumn("distance", F.levenshtein("wanted", "known", max_distance)).where(F.col("distance") >= 0)
 
-    # Spark's size estimate overlooks that growth, so it must not choose a broadcast.
-    pairs = probes.toDF("wanted", "key").join(index.toDF("known", "key").hint("merge"), "key")
-    measured = pairs.select("wanted", "known").distinct().withColumn("distance", F.levenshtein("wanted", "known", max_distance))
-    return measured.where(F.col("distance") >= 0)
+
+def _keys(names: DataFrame, edits: int, slack: int) -> DataFrame:
+    """The keys of each name. ``slack`` is how much its partner may differ in length, on the side that searches."""
+    # Spread the names before they multiply, not after.
+    names = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+    short = names.where(F.length("name") <= _LONGEST_SHORT_NAME + slack)
+    long = names.where(F.length("name") > _LONGEST_SHORT_NAME - slack)
+    return _deletion_keys(short, edits).union(_piece_keys(long, edits, slack))
 
 
 def _deletion_keys(names: DataFrame, deletions: int) -> DataFrame:
@@ -41,10 +43,7 @@ def _deletion_keys(names: DataFrame, deletions: int) -> DataFrame:
 
 
 def _piece_keys(names: DataFrame, edits: int, slack: int) -> DataFrame:
-    """Of ``edits + 1`` pieces of a name, one survives ``edits`` edits, shifted by at most as many places.
-
-    ``slack`` is how far the partner's length and the piece's place may differ from this name's.
-    """
+    """Of ``edits + 1`` pieces of a name, one survives ``edits`` edits, shifted by at most as many places."""
     around = F.sequence(F.lit(-slack), F.lit(slack))
     rows = (
         names.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(edits))))

@@ -159,11 +159,11 @@ def _assembled(blocks: DataFrame, keys: Sequence[str], measures: dict[str, Measu
         alike = {name: measure for name, measure in measures.items() if measure.within == within}
         block_keys = [*keys, *within, _BLOCK]
         summaries = blocks.groupBy(*block_keys).agg(*(m.summary.alias(name) for name, m in alike.items()))
-        merged = summaries.select(
-            *block_keys, F.struct(*(_other_blocks(name, m, keys).alias(name) for name, m in alike.items())).alias("_merged")
-        )
+        from_others = F.struct(*(_other_blocks(name, m, keys).alias(name) for name, m in alike.items()))
+        # Staged so that Spark sees how small it is: one row per block.
+        merged = stage(summaries.select(*block_keys, from_others.alias("_merged")))
         results = {name: m.combine(F.col(name), F.col("_merged")[name]) for name, m in alike.items()}
-        rows = join_null_safe(rows, stage(merged), block_keys).withColumns(results).drop("_merged")
+        rows = join_null_safe(rows, merged, block_keys).withColumns(results).drop("_merged")
     return rows.drop(_BLOCK, _SEQUENCE)
 
 

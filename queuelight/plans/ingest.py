@@ -115,7 +115,8 @@ def ingest(
     files that were left out are listed in ``rejected_files.parquet``.
     """
     spark, sheets = files.sparkSession, sheets or {}
-    inspected = stage(landing.inspect_files(files, [replace(folder, sheet=sheets.get(folder.name)) for folder in FOLDERS]))
+    folders = [replace(folder, sheet=sheets.get(folder.name)) for folder in FOLDERS]
+    inspected = stage(landing.inspect_files(files, folders))
     trees = stage(_tree_workbooks(files, sheets))
 
     rejected = landing.rejected_files(inspected).union(landing.rejected_files(trees))
@@ -180,7 +181,12 @@ def _tree_workbooks(files: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
     status = F.when(~is_workbook, landing.IGNORED).when(F.col("rows").isNull(), landing.UNREADABLE)
     return (
         workbooks.with_sheets(files.where(landing.under(list(TREE_FOLDERS))))
-        .select("file_path", "file_date", recode(folder, TREE_FOLDERS).alias("folder"), F.when(is_workbook, rows).alias("rows"))
+        .select(
+            "file_path",
+            "file_date",
+            recode(folder, TREE_FOLDERS).alias("folder"),
+            F.when(is_workbook, rows).alias("rows"),
+        )
         .withColumns({"status": status.otherwise(landing.ACCEPTED), "missing_columns": F.lit(None).cast("string")})
     )
 

@@ -86,7 +86,8 @@ def case_target_compliance(spark: SparkSession, data_dir: str, settings: Setting
     warehouse = Warehouse(spark, data_dir, settings)
     targeted = cases.with_targets(warehouse.cases, warehouse.tree)
     figures = [f"{target}_{part}" for target in ("ans", "sla") for part in ("days", "day_type", "elapsed", "verdict")]
-    return cases.with_compliance(targeted, warehouse.calendar, settings.as_of).select(*_CASE_ROW, "taxonomy_id", *figures)
+    judged = cases.with_compliance(targeted, warehouse.calendar, settings.as_of)
+    return judged.select(*_CASE_ROW, "taxonomy_id", *figures)
 
 
 def case_backlog_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

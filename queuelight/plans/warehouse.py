@@ -156,7 +156,11 @@ class Warehouse:
     @_table
     def contact_facts(self) -> DataFrame:
         return contact_rules.contact_facts(
-            self.identified_contacts, comments=self.comments, skills=self.skills, staff=self.staff, settings=self.settings
+            self.identified_contacts,
+            comments=self.comments,
+            skills=self.skills,
+            staff=self.staff,
+            settings=self.settings,
         )
 
     # Intervals and surveys
@@ -230,10 +234,13 @@ class Warehouse:
 
     def feed_facts(self, feed: str) -> DataFrame:
         """The table of one sales feed, ordered by customer with the newest sale first."""
-        sold = sale_rules.feed_sales(self.read(schemas.FEEDS[feed]), feed, self.settings).drop("feed", "sold_local")
-        judged = attribution.against_every_case(sold, self.candidate_cases)
+        sold = sale_rules.feed_sales(self.read(schemas.FEEDS[feed]), feed, self.settings).drop("sold_local")
+        if self.settings.best_case_only:
+            judged = attribution.against_best_case(sold, self.sales_case_facts, attribution.CASE_DETAILS)
+        else:
+            judged = attribution.against_every_case(sold, self.candidate_cases)
         ties = ["source_file", "row_no", "case_file", "case_row"]
-        return judged.orderBy(F.asc_nulls_last("customer_id"), F.desc_nulls_last("sold_at"), *ties)
+        return judged.drop("feed").orderBy(F.asc_nulls_last("customer_id"), F.desc_nulls_last("sold_at"), *ties)
 
     def _per_case_if_asked(self, cases: DataFrame) -> DataFrame:
         return tickets.newest_per_case(cases) if self.settings.one_row_per_case else cases

@@ -76,13 +76,14 @@ def changed_values(exported: DataFrame, key: str, key_name: str) -> DataFrame:
     compared = [name for name in exported.columns if name not in (key, *SOURCE_ORDER)]
     rows = exported.where(F.col(key).isNotNull()).select(key, *SOURCE_ORDER, F.array(*compared).alias("values"))
     rows = over_groups(rows, [key], SOURCE_ORDER, previous=neighbour(Scope.EARLIER, "source_file", "values"))
+    old_and_new = F.arrays_zip(F.lit(compared), "previous.values", "values")
     # Most repeats are identical, so whole rows are compared before any is taken apart.
     values = rows.where(F.col("previous.values") != F.col("values")).select(
         F.col(key).alias(key_name),
         "source_file",
         "row_no",
         F.col("previous.source_file").alias("previous_file"),
-        F.inline(F.arrays_zip(F.lit(compared), "previous.values", "values")).alias("column_name", "old_value", "new_value"),
+        F.inline(old_and_new).alias("column_name", "old_value", "new_value"),
     )
     change = F.when(F.col("old_value").isNull(), "filled").when(F.col("new_value").isNull(), "cleared")
     return values.where(~F.equal_null("old_value", "new_value")).withColumn("change", change.otherwise("changed"))
@@ -137,8 +138,10 @@ def suggest_aliases(cases: DataFrame, staff: DataFrame, max_distance: int) -> Da
     advisers = cases.groupBy(F.col("nombre_asesor").alias("name")).agg(F.count("*").alias("case_rows"))
     unknown = stage(advisers.join(known, "name", "left_anti")).where(is_present("name"))
 
-    by_distance = near_names(unknown.select("name"), known, max_distance).groupBy(F.col("wanted").alias("name"), "distance")
-    options = by_distance.agg(F.min("known").alias("matched_name"), F.count("*").alias("candidates"))
+    near = near_names(unknown.select("name"), known, max_distance).withColumnRenamed("wanted", "name")
+    options = near.groupBy("name", "distance").agg(
+        F.min("known").alias("matched_name"), F.count("*").alias("candidates")
+    )
     return unknown.join(keep_top(options, ["name"], ["distance"]), "name", "left").select(
         F.col("name").alias("adviser_name"),
         "case_rows",

@@ -30,8 +30,8 @@ LABEL_COLUMNS = (
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null and blank values in every text column of the contact and case exports."""
-    profiles = (count_nulls(read_input(spark, data_dir, table), table.name) for table in (schemas.CONTACTS, schemas.CASES))
-    return reduce(DataFrame.union, profiles)
+    tables = (schemas.CONTACTS, schemas.CASES)
+    return reduce(DataFrame.union, (count_nulls(read_input(spark, data_dir, table), table.name) for table in tables))
 
 
 def count_nulls(rows: DataFrame, table_name: str) -> DataFrame:
@@ -46,7 +46,8 @@ def count_nulls(rows: DataFrame, table_name: str) -> DataFrame:
         for name, kind in rows.dtypes
         if kind == "string"
     ]
-    counts = rows.agg(F.array(*columns).alias("columns")).select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+    totals = rows.agg(F.array(*columns).alias("columns"))
+    counts = totals.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
     return counts.withColumn("null_share", F.try_divide("null_count", "row_count"))
 
 
@@ -60,9 +61,9 @@ def value_counts(spark: SparkSession, data_dir: str, columns: Sequence[str] = LA
 
 def normalize_text(spark: SparkSession, data_dir: str, columns: Sequence[str] = HAND_TYPED_COLUMNS) -> DataFrame:
     """Show what each cleaning step makes of every spelling of the hand-typed names and labels."""
-    spellings = count_values(read_input(spark, data_dir, schemas.CASES), columns).withColumnRenamed("value", "raw_value")
+    spellings = count_values(read_input(spark, data_dir, schemas.CASES), columns)
     folded = plain("raw_value")
-    return spellings.withColumns(
+    return spellings.withColumnRenamed("value", "raw_value").withColumns(
         {
             "trimmed": trim("raw_value"),
             "folded": folded,
@@ -88,7 +89,8 @@ def timestamp_parse_audit(spark: SparkSession, data_dir: str, settings: Settings
         (schemas.AGENT_INTERVALS, "startinterval", wall_time),
     ]
     lines = [
-        _audit_times(read_input(spark, data_dir, table), table.name, F.col(name), read(name)) for table, name, read in readers
+        _audit_times(read_input(spark, data_dir, table), table.name, F.col(name), read(name))
+        for table, name, read in readers
     ]
     sales = read_input(spark, data_dir, schemas.SALES)
     for feed, rules in FEED_RULES.items():

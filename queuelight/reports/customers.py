@@ -70,12 +70,12 @@ def customer_identity_groups(
 
 
 def households(cases: DataFrame, contacts: DataFrame, most_per_phone: int) -> DataFrame:
-    """Each customer with its group. A phone of more than ``most_per_phone`` customers is a switchboard and links nobody."""
+    """Each customer with its group. A phone with over ``most_per_phone`` users is a switchboard and links nobody."""
     phone = F.when(is_present("phone"), trim("phone")).alias("phone")
     called = lookup(cases.select("customer_id", "contact_id"), contacts, {"contact_id": "contact_id"}, [phone])
     links = stage(called.select("customer_id", "phone").distinct()).where(is_present("customer_id"))
 
-    users = links.where(F.col("phone").isNotNull()).groupBy("phone").agg(F.min("customer_id").alias("owner"), F.count("*").alias("users"))
+    users = links.groupBy("phone").agg(F.min("customer_id").alias("owner"), F.count("*").alias("users"))
     private = users.where(F.col("users") <= most_per_phone)
     # Joining each user of a phone to its least one connects them all without forming pairs.
     owned = stage(lookup(links, private, {"phone": "phone"}, ["owner"]))
@@ -84,8 +84,11 @@ def households(cases: DataFrame, contacts: DataFrame, most_per_phone: int) -> Da
     customers = owned.groupBy("customer_id").agg(F.count_if(F.col("customer_id") == F.col("owner")).alias("phones"))
     members = customers.join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left")
     members = members.withColumn("group_id", F.coalesce("least", "customer_id"))
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_customers"), F.sum("phones").alias("group_phones"))
-    return lookup(members.select("customer_id", "group_id"), sizes, {"group_id": "group_id"}, ["group_customers", "group_phones"])
+    sizes = members.groupBy("group_id").agg(
+        F.count("*").alias("group_customers"), F.sum("phones").alias("group_phones")
+    )
+    members = members.select("customer_id", "group_id")
+    return lookup(members, sizes, {"group_id": "group_id"}, ["group_customers", "group_phones"])
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
@@ -101,7 +104,9 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, tables_dir: st
     stored = replace_table(daily, tables_dir or new_folder(spark, "tables"), "customer_sketches")
 
     starts = {"day": F.col("start_date"), "month": month_of("start_date"), "all": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
+    periods = F.array(
+        *(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
+    )
     return (
         stored.select("*", F.inline(periods))
         .groupBy("channel", "grain", "period_start")

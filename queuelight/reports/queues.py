@@ -171,7 +171,9 @@ def trace_transfers(contacts: DataFrame) -> DataFrame:
         (or_zero("count") + 1).alias("chain_size"),
     )
     chains = nodes.join(followers, "contact_id")
-    transferred = links.join(traced, "node", "left").select(F.col("node").alias("contact_id"), F.col("root").alias("root_id"), "hops")
+    transferred = links.join(traced, "node", "left").select(
+        F.col("node").alias("contact_id"), F.col("root").alias("root_id"), "hops"
+    )
     details = [F.col("queue").alias("root_queue"), (F.col("count") + 1).alias("chain_size")]
     transferred = lookup(transferred, chains, {"root_id": "contact_id"}, details)
     return roots.unionByName(transferred).withColumn("in_loop", F.col("root_id").isNull())

@@ -60,7 +60,8 @@ def compliance_by_back_office(spark: SparkSession, data_dir: str, settings: Sett
     """Monthly target compliance of each back office, with its exact median and 90th-percentile closing times."""
     warehouse = Warehouse(spark, data_dir, settings)
     closed = warehouse.current_cases_with_targets.where(~cases.is_open())
-    judged = cases.with_compliance(closed, warehouse.calendar, settings.as_of).withColumn("end_month", month_of("end_date"))
+    judged = cases.with_compliance(closed, warehouse.calendar, settings.as_of)
+    judged = judged.withColumn("end_month", month_of("end_date"))
 
     # Percentiles come from a histogram of whole days, so no group's cases are ever sorted.
     keys = ["back_office", "end_month"]
@@ -139,6 +140,8 @@ def backlog_by_day(current: DataFrame, first_day: date, last_day: date) -> DataF
 
     calendar = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     quiet_days = active_days.select("level_1").distinct().select("level_1", calendar, zero, zero)
-    days = active_days.union(quiet_days).where(F.col("report_date") <= last_day).groupBy("level_1", "report_date").agg(*sums)
+    # This also drops the undated closings of cases that are still open.
+    days = active_days.where(F.col("report_date") <= last_day).union(quiet_days)
+    days = days.groupBy("level_1", "report_date").agg(*sums)
     backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("level_1").orderBy("report_date"))
     return days.withColumn("backlog", backlog).where(F.col("report_date") >= first_day)

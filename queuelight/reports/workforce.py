@@ -95,7 +95,9 @@ def agent_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEF
     cards = stage(lookup(months, logins, {"agent": "login"}, ["supervisor"]))
 
     best_first = [-F.col("resolved_cases"), "agent"]
-    placed = over_groups(cards, ["supervisor", "work_month"], best_first, place=position(), tie=position("resolved_cases"))
+    placed = over_groups(
+        cards, ["supervisor", "work_month"], best_first, place=position(), tie=position("resolved_cases")
+    )
     rank = (F.col("place") - F.col("tie") + 1).alias("team_rank")
     return placed.select("agent", "work_month", "supervisor", *figures, rank)
 
@@ -112,7 +114,9 @@ def roll_up_teams(staff: DataFrame, contacts: DataFrame) -> DataFrame:
     lines = shortest_paths(reports.select(F.col("agent_name").alias("source"), F.col("supervisor").alias("target")))
     lines = lines.withColumnsRenamed({"source": "agent_name", "target": "manager"})
     teams = lines.groupBy("manager").agg(
-        F.count("*").alias("team_size"), F.count_if(F.col("steps") == 1).alias("direct_reports"), F.max("steps").alias("levels")
+        F.count("*").alias("team_size"),
+        F.count_if(F.col("steps") == 1).alias("direct_reports"),
+        F.max("steps").alias("levels"),
     )
 
     logins = staff.where(is_present("login")).select("agent_name", F.lower("login").alias("login"))
@@ -146,7 +150,9 @@ def staff_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumn("attrition_rate", F.col("leavers") / F.col("headcount"))
 
 
-def staffing_requirement(spark: SparkSession, data_dir: str, target: float = 0.8, settings: Settings = DEFAULTS) -> DataFrame:
+def staffing_requirement(
+    spark: SparkSession, data_dir: str, target: float = 0.8, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The agents each channel needed in every half hour to answer the target share within its threshold."""
     contacts = Warehouse(spark, data_dir, settings).contacts
     contacts = contacts.where(is_present("channel") & F.col("started_at").isNotNull())

@@ -1,8 +1,9 @@
-"""A Spark session tuned for these jobs. The jobs give the same results in any other session."""
+"""A Spark session tuned for these jobs, and a way to keep it busy. Results are the same in any session."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,10 +35,11 @@ def build_session(app_name: str = "queuelight", options: Mapping[str, str] | Non
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> Iterator[list[Future[Result]]]:
     """Start independent Spark actions together, so that one fills the cores that another leaves idle.
 
-    They inherit the caller's job group. Leaving the block waits for those that have started and drops the rest.
+    They inherit the caller's job group and scratch scope. Leaving the block waits for those that
+    have started and drops the rest.
     """
     pool = ThreadPoolExecutor(_ACTIONS_AT_ONCE)
     try:
-        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     finally:
         pool.shutdown(cancel_futures=True)

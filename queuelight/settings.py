@@ -64,6 +64,7 @@ class Settings:
         test_reasons: Contacts whose level-3 reason is listed get no repeat measures.
         test_customers: Contacts of these customer ids get no repeat measures.
         local_sale_times: Convert sale times that carry a zone to local time, as case times are.
+        best_case_only: Give each sale in the feed tables its best case instead of one row per case.
     """
 
     as_of: date = date(2024, 4, 10)
@@ -79,6 +80,7 @@ class Settings:
     test_reasons: tuple[str, ...] = ()
     test_customers: tuple[str, ...] = ()
     local_sale_times: bool = False
+    best_case_only: bool = False
 
 
 DEFAULTS = Settings()

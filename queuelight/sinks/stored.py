@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from queuelight import files
 from queuelight.operators.dedup import keep_top
 from queuelight.operators.joins import join_null_safe
-from queuelight.workspace import stage
+from queuelight.workspace import scratch_scope, stage
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -69,21 +69,15 @@ class KeyedTable:
         """
         current = self._current()
         weeks = current["weeks"]
-        candidates = batch.select(*self.schema.names, F.lit(True).alias("_new"))
-        if weeks:
-            candidates = stage(candidates)
-            touched = self._touched_weeks(candidates, self._read(weeks.values()))
-            stored = self._read(folder for week, folder in weeks.items() if week in touched)
-            candidates = candidates.unionByName(stored.withColumn("_new", F.lit(False)))
-            weeks = {week: folder for week, folder in weeks.items() if week not in touched}
-
-        merged = keep_top(candidates, self.key, [*order, F.desc("_new")]).drop("_new")
-        if keep is not None:
-            merged = merged.where(keep)
-        written = f"data/{uuid.uuid4().hex}"
-        merged.withColumn("week", self._week()).write.partitionBy("week").parquet(f"{self.path}/{written}")
-        for name in files.names_in(self.spark, f"{self.path}/{written}"):
-            weeks[name.removeprefix("week=")] = f"{written}/{name}"
+        rows = batch.select(*self.schema.names, F.lit(True).alias("_new"))
+        with scratch_scope(self.spark):
+            if weeks:
+                rows = stage(rows)
+                touched = self._touched_weeks(rows, self._read(weeks.values()))
+                stored = self._read(weeks.pop(week) for week in sorted(touched) if week in weeks)
+                rows = rows.unionByName(stored.withColumn("_new", F.lit(False)))
+            merged = keep_top(rows, self.key, [*order, F.desc("_new")]).drop("_new")
+            weeks |= self._write(merged if keep is None else merged.where(keep))
 
         commit = {"version": current["version"] + 1, "weeks": weeks, "note": note or {}}
         files.create_json(self.spark, f"{self.path}/commits/{commit['version']:010d}.json", commit)
@@ -98,6 +92,13 @@ class KeyedTable:
         in_use = set(self._current()["weeks"].values())
         return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
 
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows into new folders, and give the folder of each week."""
+        written = f"data/{uuid.uuid4().hex}"
+        rows.withColumn("week", self._week()).write.partitionBy("week").parquet(f"{self.path}/{written}")
+        names = files.names_in(self.spark, f"{self.path}/{written}")
+        return {name.removeprefix("week="): f"{written}/{name}" for name in names}
+
     def _week(self) -> Column:
         return F.coalesce(F.trunc(F.to_date(self.dated_by), "week").cast("string"), F.lit("undated"))
 

@@ -70,12 +70,17 @@ PLATFORM_FOLDERS = (CONTACT_FOLDER, AGENT_FOLDER)
 
 
 def scan_landing_area(spark: SparkSession, landing_dir: str, zone: str, names: str = "*") -> DataFrame:
-    """The non-empty files below a folder, with their ``length``. ``file_date`` is the local time of their last change."""
+    """The non-empty files below a folder, with their ``length``. ``file_date`` is their last change, in local time."""
     root = qualified(spark, landing_dir).rstrip("/")
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(root)
-    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) / 1000BD)")
+    in_utc = F.expr(
+        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) / 1000BD)"
+    )
     return found.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"), to_local(in_utc, zone).alias("file_date"), "length", "content"
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        to_local(in_utc, zone).alias("file_date"),
+        "length",
+        "content",
     )
 
 
@@ -135,7 +140,9 @@ def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFram
         .withColumn("status", status)
         .withColumns(
             {
-                "missing_columns": F.when(F.col("status") == MISSING_COLUMNS, F.array_join(F.sort_array("_missing"), ",")),
+                "missing_columns": F.when(
+                    F.col("status") == MISSING_COLUMNS, F.array_join(F.sort_array("_missing"), ",")
+                ),
                 "data_rows": F.when(F.col("status") == ACCEPTED, F.size("lines") - 1).cast("bigint"),
                 "lines": F.when(F.col("status") == ACCEPTED, F.col("lines")),
             }
@@ -149,7 +156,9 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("status") != ACCEPTED).select("file_path", "file_date", "status", "missing_columns")
 
 
-def records(inspected: DataFrame, columns: Sequence[str], others: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def records(
+    inspected: DataFrame, columns: Sequence[str], others: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The records of the accepted files, with ``columns`` aligned by name, all as text, and lineage.
 
     Absent columns, the end of a short record and null tokens are null. Of equal names the leftmost

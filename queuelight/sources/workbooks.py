@@ -24,7 +24,16 @@ from pyspark.sql.types import DataType, StructField, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SHEETS = "array<struct<name: string, rows: array<struct<row_no: bigint, cells: array<string>>>>>"
-_BROKEN = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+_BROKEN = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _LAST_COLUMN = 16384
 
@@ -54,7 +63,10 @@ def cells(workbooks: DataFrame) -> DataFrame:
     """One row per non-empty cell of the workbooks from :func:`with_sheets`. Positions count from 1."""
     sheets = workbooks.select("file_path", F.posexplode("sheets").alias("tab", "sheet"))
     rows = sheets.select(
-        "file_path", (F.col("tab") + 1).alias("sheet_no"), F.col("sheet.name").alias("sheet_name"), F.inline("sheet.rows")
+        "file_path",
+        (F.col("tab") + 1).alias("sheet_no"),
+        F.col("sheet.name").alias("sheet_name"),
+        F.inline("sheet.rows"),
     )
     place = ["file_path", "sheet_no", "sheet_name", "row_no"]
     values = rows.select(*place, F.posexplode("cells").alias("index", "value")).where(F.col("value").isNotNull())
@@ -73,7 +85,8 @@ def _sheets(content: bytes) -> list[dict] | None:
             sheets = []
             for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
                 attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
-                sheets.append({"name": attributes["name"], "rows": list(_rows(archive, parts[attributes["id"]], shared))})
+                rows = _rows(archive, parts[attributes["id"]], shared)
+                sheets.append({"name": attributes["name"], "rows": list(rows)})
             return sheets
     except _BROKEN:
         return None

@@ -120,14 +120,18 @@ def stream_sale_attribution(
     return follow_effective_sales(sales, cases, state_dir, settings)
 
 
-def follow_effective_sales(sales: DataFrame, cases: DataFrame, state_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def follow_effective_sales(
+    sales: DataFrame, cases: DataFrame, state_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Log sales and accepted offers, and append the matches that each batch completes.
 
     A stream-stream join would hold a customer's whole day in one state partition. Joining the log
     instead, for just the customer-days that a batch touches, lets Spark split a crowded one.
     """
     spark, key = sales.sparkSession, list(attribution.CUSTOMER_DAY)
-    sold = reduce(DataFrame.union, (typed_sales(sales, feed, settings).select(*key, "feed", "sold_at") for feed in FEEDS))
+    sold = reduce(
+        DataFrame.union, (typed_sales(sales, feed, settings).select(*key, "feed", "sold_at") for feed in FEEDS)
+    )
     offers = attribution.candidate_cases(tickets.sales_cases(cases, settings.zone)).drop("case_file", "case_row")
     events = sold.where(is_present("customer_id")).unionByName(
         offers.where(F.col("offer") == tickets.YES), allowMissingColumns=True

@@ -23,7 +23,9 @@ def stream_latest_contacts(spark: SparkSession, data_dir: str, state_dir: str |
     """Keep the contact table current from overlapping exports that may arrive in any order."""
     state_dir = state_dir or new_folder(spark, "stream")
     contacts = follow_contacts(replay(spark, data_dir, CONTACTS, state_dir), state_dir)
-    return contacts.select("contact_id", "channel", "queue", "agent", "started_at", "ended_at", "duration_seconds", *LINEAGE)
+    return contacts.select(
+        "contact_id", "channel", "queue", "agent", "started_at", "ended_at", "duration_seconds", *LINEAGE
+    )
 
 
 def follow_contacts(exported: DataFrame, state_dir: str) -> DataFrame:
@@ -105,9 +107,10 @@ def _stitch(spans: DataFrame) -> DataFrame:
     """Unite the spans of a phone that overlap or lie at most half an hour apart."""
     in_order = Window.partitionBy("phone").orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + seconds(_HALF_HOUR)
-    numbered = spans.withColumn("gap", flag(F.col("session_start") > reach)).withColumn("burst", F.sum("gap").over(in_order))
     return (
-        numbered.groupBy("phone", "burst")
+        spans.withColumn("after_pause", flag(F.col("session_start") > reach))
+        .withColumn("burst", F.sum("after_pause").over(in_order))
+        .groupBy("phone", "burst")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),

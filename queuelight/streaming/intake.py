@@ -1,9 +1,12 @@
 """Taking in export files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from queuelight.session import side_by_side
 from queuelight.sinks.stored import AppendedTable
 from queuelight.sources import landing
 from queuelight.sources.schemas import EXPORT_FILES
@@ -27,17 +30,20 @@ def follow_exports(arriving: DataFrame, state_dir: str) -> DataFrame:
     totals = AppendedTable(spark, f"{state_dir}/totals", StructType.fromDDL(_TOTALS))
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        inspected = stage(landing.inspect_files(batch, landing.PLATFORM_FOLDERS))
-        for folder in landing.PLATFORM_FOLDERS:
-            rows = landing.records(inspected.where(F.col("folder") == folder.name), folder.table.exported, "others")
-            stored_records(spark, state_dir, folder).append(rows, batch_no)
-        quarantined_files(spark, state_dir).append(landing.rejected_files(inspected), batch_no)
+        inspected = stage(batch)
         per_file = inspected.withColumns(
             {"arrival_date": F.to_date("file_date"), "files": F.lit(1), "records": F.coalesce("data_rows", F.lit(0))}
         )
-        totals.append(_add_up(per_file), batch_no)
+        additions = {totals: _add_up(per_file), quarantined_files(spark, state_dir): landing.rejected_files(inspected)}
+        for folder in landing.PLATFORM_FOLDERS:
+            rows = landing.records(inspected.where(F.col("folder") == folder.name), folder.table.exported, "others")
+            additions[stored_records(spark, state_dir, folder)] = rows
+        appends = [partial(table.append, rows, batch_no) for table, rows in additions.items()]
+        with side_by_side(spark, appends) as writes:
+            for write in writes:
+                write.result()
 
-    work_off(arriving, state_dir, take)
+    work_off(landing.inspect_files(arriving, landing.PLATFORM_FOLDERS), state_dir, take)
     return _add_up(totals.read())
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from queuelight import files
 from queuelight.sources.inputs import read_input
 from queuelight.sources.schemas import Input
+from queuelight.workspace import scratch_scope
 
 DELIVERIES = 3
 
@@ -39,7 +40,9 @@ def watch(spark: SparkSession, folder: str, declared: Input, files_per_batch: in
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, declared: Input, state_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, declared: Input, state_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """A whole input table as a stream of several batches, with its exports in no particular order.
 
     The table is dealt into the state folder once; a restart finds it there.
@@ -58,9 +61,14 @@ def replay(spark: SparkSession, data_dir: str, declared: Input, state_dir: str,
 
 def work_off(stream: DataFrame, state_dir: str, take: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass every waiting batch to ``take``, which must tolerate getting the last one again after a stop."""
+
+    def take_and_clear(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            take(batch, batch_no)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state_dir}/progress")
     with _stream_defaults(stream.sparkSession):
-        query = writer.foreachBatch(take).trigger(availableNow=True).start()
+        query = writer.foreachBatch(take_and_clear).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

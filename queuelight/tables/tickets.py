@@ -23,7 +23,13 @@ NO = "No"
 # Subtypes under which agents file test tickets.
 TEST_SUBTYPES = ("CHAT DE PRUEBA", "LLAMADA DE PRUEBA", "PRUEBAS PCO")
 # The reporting channel of each medium; any other medium is reported as OTHER_CHANNEL.
-CHANNELS = {"Whatsapp": "Chat", "Chat": "Chat", "Pagina Web": "Chat", "Telefonico": "Voz", "Correo Electronico": "Correo"}
+CHANNELS = {
+    "Whatsapp": "Chat",
+    "Chat": "Chat",
+    "Pagina Web": "Chat",
+    "Telefonico": "Voz",
+    "Correo Electronico": "Correo",
+}
 OTHER_CHANNEL = "Otros"
 OFFER_PRIORITIES = {YES: 1, NO: 2}
 NO_OFFER_PRIORITY = 99

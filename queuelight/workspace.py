@@ -1,15 +1,21 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
-Each lies in a new folder of its own, which is removed when the application ends.
+Each lies in a new folder of its own, which is removed when the application ends, or earlier by
+:func:`scratch_scope`. Nothing else in the shared folder is ever removed.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelight import files
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -37,7 +43,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
-    _remove_on_exit(spark, folder)
+    _remove_later(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -47,10 +53,26 @@ def freeze(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     frozen = rows.checkpoint()
-    _remove_on_exit(rows.sparkSession, frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    _remove_later(rows.sparkSession, frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
     return frozen
 
 
-def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block stages or freezes when it ends. For blocks that write their results elsewhere."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for own_folder in made:
+            system, location = files.locate(spark, own_folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
     system, location = files.locate(spark, own_folder)
     system.deleteOnExit(location)
+    _made_in_scope.get([]).append(own_folder)

@@ -42,11 +42,15 @@ def workbook_bytes(sheets: Mapping[str, str], shared: str = "") -> bytes:
     links += f'<Relationship Id="r0" Type="{_LINKS}/sharedStrings" Target="strings.xml"/>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>')
+        archive.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/strings.xml", f'<sst xmlns="{_MAIN}">{shared}</sst>')
         for n, name in numbered:
-            archive.writestr(f"xl/s{n}.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>')
+            archive.writestr(
+                f"xl/s{n}.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>'
+            )
     return content.getvalue()
 
 
@@ -107,7 +111,9 @@ class ExportFile:
         return [] if any(len(row) > len(table[0]) for row in table) else table
 
     def names(self) -> list[str]:
-        decomposed = (unicodedata.normalize("NFD", header.strip().translate(str.maketrans(RESPELT))) for header in self.table()[0])
+        decomposed = (
+            unicodedata.normalize("NFD", header.strip().translate(str.maketrans(RESPELT))) for header in self.table()[0]
+        )
         return [re.sub(r"\s", "_", re.sub("[\u0300-\u036f]", "", header)).lower() for header in decomposed]
 
     def verdict(self, folder: ExportFolder) -> tuple[str, str | None, int | None]:
@@ -118,13 +124,21 @@ class ExportFile:
         if not self.table() or (folder.exact_headers and not self.dialect()[0].startswith("utf-8")):
             return "unreadable", None, None
         missing = set(folder.exact_headers) - set(self.table()[0]) or set(folder.table.required) - set(self.names())
-        return ("missing_columns", ",".join(sorted(missing)), None) if missing else ("accepted", None, len(self.table()) - 1)
+        return ("missing_columns", ",".join(sorted(missing)), None) if missing else (
+            "accepted",
+            None,
+            len(self.table()) - 1,
+        )
 
     def records(self) -> list[dict]:
         lineage = {"source_file": self.file_path.rpartition("/")[2], "file_date": self.file_date}
         names = self.names()
         return [
-            {name: value for n, (name, value) in enumerate(zip(names, row, strict=False)) if names.index(name) == n and value not in NULL_TOKENS}
+            {
+                name: value
+                for n, (name, value) in enumerate(zip(names, row, strict=False))
+                if names.index(name) == n and value not in NULL_TOKENS
+            }
             | {**lineage, "row_no": row_no}
             for row_no, row in enumerate(self.table()[1:], 1)
         ]

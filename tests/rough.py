@@ -26,7 +26,14 @@ _HOT = {
 _JUNK = [
     *[None] * 12,
     *("", " ", "-", "\t- ", "NaN", "1e3", "-0.5", "+7.005", "0.015", "straße Æon-øst", "a\u0301b_c d'e 3er"),
-    *("31/02/2024 10:00", "10/3/2024 2:30", "13/1/2024", "2024-03-10T02:30Z", "2024-02-30", "2024-01-05 23:59:59.999999+14:00"),
+    *(
+        "31/02/2024 10:00",
+        "10/3/2024 2:30",
+        "13/1/2024",
+        "2024-03-10T02:30Z",
+        "2024-02-30",
+        "2024-01-05 23:59:59.999999+14:00",
+    ),
 ]
 
 

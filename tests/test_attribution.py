@@ -30,10 +30,19 @@ def test_the_window_is_judged_on_hours_with_two_decimals(spark, tmp_path):
         (3, -0.02, "Venta no efectiva"),
         (4, None, "Venta no efectiva"),
     ]
-    overnight = rows_of(sales.attribution_across_midnight(spark, data_dir), "row_no", "seconds_after", "crosses_midnight")
+    overnight = rows_of(
+        sales.attribution_across_midnight(spark, data_dir), "row_no", "seconds_after", "crosses_midnight"
+    )
     assert overnight == [(1, 5400, False), (2, None, None), (3, None, None), (4, 54_000, True)]
 
 
+def test_a_feed_table_repeats_a_sale_per_case_unless_asked_for_the_best(spark, tmp_path):
+    cases = [case(datetime(2024, 1, 5, 9)), case(datetime(2024, 1, 5, 10), offer="No")]
+    data_dir = write_inputs(tmp_path, crm_cases=cases, sale_feeds=[sale(datetime(2024, 1, 5, 11))])
+    assert rows_of(sales.voucher_sales(spark, data_dir), "offer") == [("No",), ("Si",)]
+    assert rows_of(sales.voucher_sales(spark, data_dir, settings=Settings(best_case_only=True)), "offer") == [("Si",)]
+
+
 def test_zones_follow_the_settings(spark, tmp_path):
     moment = datetime(2024, 2, 1, 3)
     data_dir = write_inputs(tmp_path, crm_cases=[case(moment)], sale_feeds=[sale(moment), sale(moment, zone="Z")])
@@ -44,7 +53,9 @@ def test_zones_follow_the_settings(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("tiny_groups")
-@pytest.mark.parametrize("job", [sales.best_match_attribution, sales.attribution_across_midnight], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [sales.best_match_attribution, sales.attribution_across_midnight], ids=lambda job: job.__name__
+)
 def test_timelines_choose_what_pairing_everything_would(spark, tmp_path, job):
     rng = random.Random(8)
 
@@ -54,7 +65,17 @@ def test_timelines_choose_what_pairing_everything_would(spark, tmp_path, job):
 
     customers = ["crowded"] * 20 + [str(n) for n in range(150)]
     offers = ["Si", "Si", "Si", "No", None]
-    cases = [case(near_an_edge(), rng.choice([None, near_an_edge(), near_an_edge()]), rng.choice(offers), rng.choice(customers)) for _ in range(900)]
-    data_dir = write_inputs(tmp_path, crm_cases=cases, sale_feeds=[sale(near_an_edge(), rng.choice(customers)) for _ in range(4000)])
+    cases = [
+        case(
+            near_an_edge(),
+            rng.choice([None, near_an_edge(), near_an_edge()]),
+            rng.choice(offers),
+            rng.choice(customers),
+        )
+        for _ in range(900)
+    ]
+    data_dir = write_inputs(
+        tmp_path, crm_cases=cases, sale_feeds=[sale(near_an_edge(), rng.choice(customers)) for _ in range(4000)]
+    )
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert_matches_definition(job(spark, data_dir), job.__name__, data_dir)

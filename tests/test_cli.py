@@ -20,7 +20,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_runs_as_of_the_given_day(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", crm_cases=[{"radicado": "1", "fecha_de_inicio": "2025-01-01"}])
     main(["run", "case_untouched_age", data_dir, "--as-of", "2025-01-11", "--out", str(tmp_path / "out")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "days_untouched", "untouched_bucket") == [(10, "8 - 10 Días")]
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "out")), "days_untouched", "untouched_bucket"
+    ) == [(10, "8 - 10 Días")]
 
 
 def test_an_option_that_the_job_would_ignore_is_refused(capsys):

@@ -23,14 +23,24 @@ def evaluate(spark, function, values, kind="string"):
 
 EXAMPLES = {
     text.trim: {" a b\t": "a b", "\xa0\u3000x\r\n": "x", " ": "", None: None},
-    text.fold: {"Ñandú çà": "Nandu ca", "a\u0301\u0308": "a", "ßæÆøØ\xa0ǽ": "ssaeAEoO ae", "й ł … и\u0306": "й ł … и\u0306"},
+    text.fold: {
+        "Ñandú çà": "Nandu ca",
+        "a\u0301\u0308": "a",
+        "ßæÆøØ\xa0ǽ": "ssaeAEoO ae",
+        "й ł … и\u0306": "й ł … и\u0306",
+    },
     text.tidy: {" uno_dos y/o 3er ": "Uno_Dos Y/O 3Er", "CAFÉ D'ÁVILA": "Cafe D'Avila", "": "", None: None},
     text.column_name: {" Marca de tiempo de DESCONEXIÓN ": "marca_de_tiempo_de_desconexion"},
     text.is_present: {"x": True, "--": True, " - ": False, "\xa0": False, None: False},
     numbers.number: {" +3.70 ": 3.7, "1e3": None, "NaN": None, ".5": None, "5.": None, "1" * 16: None, "٣": None},
     numbers.whole_number: {"3.7": 3, "-3.7": -3, "-0.9": 0, "9" * 15 + ".999999": 10**15 - 1, "x": None},
     numbers.money: {"$ 1.234,50": Decimal("1234.5"), "-$1.000": Decimal(-1000), "$ -": None, "1,2,3": None},
-    times.day_first_date: {"3/4/2024": date(2024, 4, 3), " 29/02/2024": date(2024, 2, 29), "29/02/2023": None, "3/4/24": None},
+    times.day_first_date: {
+        "3/4/2024": date(2024, 4, 3),
+        " 29/02/2024": date(2024, 2, 29),
+        "29/02/2023": None,
+        "3/4/24": None,
+    },
     times.day_first_time: {
         "10/3/2024 2:30": datetime(2024, 3, 10, 2, 30),
         "05/01/2024 08:03:00": None,
@@ -52,9 +62,15 @@ EXAMPLES = {
         "1/2/2024": datetime(2024, 1, 2),
         "13/2/2024 7:05:09": datetime(2024, 2, 13, 7, 5, 9),
         "2/30/2024": None,
+        "0000-01-01T00:00:00Z": None,
+        "\xa02024-01-05T08:00:00Z\n": datetime(2024, 1, 5, 8),
         "soon-05:00": None,
     },
-    times.serial_time: {"45296.5": datetime(2024, 1, 5, 12), "45296.33541666666": datetime(2024, 1, 5, 8, 3), "x": None},
+    times.serial_time: {
+        "45296.5": datetime(2024, 1, 5, 12),
+        "45296.33541666666": datetime(2024, 1, 5, 8, 3),
+        "x": None,
+    },
     times.date_in_name: {"tree_01_02_2024 b_05_05_2025.xlsx": date(2024, 2, 1), "t_31_02_2024": None, "draft": None},
 }
 

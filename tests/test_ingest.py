@@ -35,12 +35,18 @@ def export_samples(root: Path) -> None:
             if all(row[name] == value for name, value in folder.stamps.items()):
                 exports[row.get("source_file", "list.csv"), row.get("file_date", SAVED)].append(row)
         columns = folder.table.exported
-        spelling = {name: alias for alias, name in folder.aliases.items()} | {"se_resolvio_el_contacto": "se_resolvió_el_contacto"}
+        spelling = {name: alias for alias, name in folder.aliases.items()} | {
+            "se_resolvio_el_contacto": "se_resolvió_el_contacto"
+        }
         for (name, saved), rows in exports.items():
             table = [[spelling.get(column, column).upper() for column in columns]]
             table += [[row[column] for column in columns] for row in sorted(rows, key=lambda row: row.get("row_no", 0))]
             sheets = {"Notes": sheet_xml([["not this one"]]), "Staff": sheet_xml(table)}
-            save(root / folder.name / name, workbook_bytes(sheets) if name.endswith(".xlsx") else csv_bytes(table, ";"), saved)
+            save(
+                root / folder.name / name,
+                workbook_bytes(sheets) if name.endswith(".xlsx") else csv_bytes(table, ";"),
+                saved,
+            )
 
     trees = defaultdict(list)
     for row in sorted(stored(sample_dir("sf0.001"), "taxonomy_sheets"), key=lambda row: row["row_no"]):
@@ -70,7 +76,12 @@ def test_exported_tables_come_back_unchanged(ingested, name):
 def test_reason_tree_sheets_come_back_unchanged(ingested):
     def cells(folder):
         rows = stored(folder, "taxonomy_sheets")
-        return [(r["folder"], r["source_file"], r["file_date"], r["row_no"], *cell) for r in rows for cell in enumerate(r["cells"]) if cell[1]]
+        return [
+            (r["folder"], r["source_file"], r["file_date"], r["row_no"], *cell)
+            for r in rows
+            for cell in enumerate(r["cells"])
+            if cell[1]
+        ]
 
     assert_same_rows(cells(ingested), cells(sample_dir("sf0.001")))
     assert stored(ingested, "rejected_files") == []
@@ -82,8 +93,14 @@ def test_large_files_new_measures_and_workbook_dates(spark, tmp_path):
     save(root / "contactos/split [1].csv", csv_bytes([header, *plain], "|", "latin-1"))
     save(root / "contactos/lines.csv", csv_bytes([header, ["two", "Chat", 'a\n"b"'], *plain], "\t", "utf-16-le"))
     save(root / "contactos/too_long.csv", csv_bytes([header, *plain, ["x"] * 11]))
-    save(root / "auxiliares/a.csv", csv_bytes([[*schemas.AGENT_INTERVALS.required, "Yoga.Time"], [*"abc", *[1] * 8, 7.5]]))
-    save(root / "personal/staff.xlsx", workbook_bytes({"S": sheet_xml([["Fecha de contratación", "ID NICE"], [45296, 45296]])}))
+    save(
+        root / "auxiliares/a.csv",
+        csv_bytes([[*schemas.AGENT_INTERVALS.required, "Yoga.Time"], [*"abc", *[1] * 8, 7.5]]),
+    )
+    save(
+        root / "personal/staff.xlsx",
+        workbook_bytes({"S": sheet_xml([["Fecha de contratación", "ID NICE"], [45296, 45296]])}),
+    )
     # Made up for the test: not a workbook at all.
     save(root / "arbol/broken.xlsx", b"broken")
 
@@ -91,11 +108,20 @@ def test_large_files_new_measures_and_workbook_dates(spark, tmp_path):
         sizes = dict(ingest_folder(spark, str(root), str(tmp_path), large_file_bytes=5000).collect())
 
     assert sizes == dict.fromkeys(sizes, 0) | {"contacts": 1801, "agent_intervals": 1, "roster": 1}
-    contacts = {(r["source_file"], r["row_no"]): (r["id_de_contacto"], r["cola"], r["file_date"]) for r in stored(tmp_path, "contacts")}
-    assert [contacts["split [1].csv", n] for n in range(1, 901)] == [(i, None if q == "NA" else q, SAVED) for i, _, q in plain]
+    contacts = {
+        (r["source_file"], r["row_no"]): (r["id_de_contacto"], r["cola"], r["file_date"])
+        for r in stored(tmp_path, "contacts")
+    }
+    assert [contacts["split [1].csv", n] for n in range(1, 901)] == [
+        (i, None if q == "NA" else q, SAVED) for i, _, q in plain
+    ]
     assert contacts["lines.csv", 1] == ("two", 'a\n"b"', SAVED)
     assert stored(tmp_path, "agent_intervals")[0]["yoga.time"] == 7.5
     (person,) = stored(tmp_path, "roster")
-    assert (person["fecha_de_contratacion"], person["id_nice"], person["sheet_date"]) == ("05/01/2024", "45296", date(2024, 3, 10))
+    assert (person["fecha_de_contratacion"], person["id_nice"], person["sheet_date"]) == (
+        "05/01/2024",
+        "45296",
+        date(2024, 3, 10),
+    )
     rejected = {row["file_path"]: row["status"] for row in stored(tmp_path, "rejected_files")}
     assert rejected == {"contactos/too_long.csv": "unreadable", "arbol/broken.xlsx": "unreadable"}

@@ -24,10 +24,11 @@ def awkward_files() -> dict[str, bytes]:
     head = csv_bytes([header])
     tricky = [' pad "q" ', "a,b;c|d\te", "line\r\nbreak\n", "back\\slash\\", "ñ" * 50_000 + '""', "N/A", " NA"]
     agents = [*schemas.AGENT_INTERVALS.required, "Source.Name", "Reunión time", "REUNION TIME"]
-    files = {
-        f"contactos/{encoding}.csv": csv_bytes([header, [encoding, "Voz", "Cola ñ", *tricky], [], ["short", "Chat", "c"]], delimiter, encoding)
-        for encoding, delimiter in zip(["utf-8", "utf-8-sig", "utf-16-le", "utf-16-be", "latin-1"], ",;\t|;", strict=True)
-    }
+    dialects = {"utf-8": ",", "utf-8-sig": ";", "utf-16-le": "\t", "utf-16-be": "|", "latin-1": ";"}
+    files = {}
+    for encoding, delimiter in dialects.items():
+        rows = [header, [encoding, "Voz", "Cola ñ", *tricky], [], ["short", "Chat", "c"]]
+        files[f"contactos/{encoding}.csv"] = csv_bytes(rows, delimiter, encoding)
     return files | {
         "contactos/empty.csv": b"",
         "contactos/blank.csv": b"\r\n\n",
@@ -50,7 +51,8 @@ def awkward_files() -> dict[str, bytes]:
 @pytest.fixture(scope="module")
 def files() -> list[ExportFile]:
     samples = pq.read_table(f"{sample_dir('sf0.01')}/export_files.parquet").to_pylist()
-    return [ExportFile(**row) for row in samples] + [ExportFile(path, SAVED, data) for path, data in awkward_files().items()]
+    awkward = [ExportFile(path, SAVED, content) for path, content in awkward_files().items()]
+    return [ExportFile(**row) for row in samples] + awkward
 
 
 @pytest.fixture(scope="module")
@@ -59,11 +61,18 @@ def data_dir(files, tmp_path_factory) -> str:
 
 
 def verdicts(files, folders=landing.PLATFORM_FOLDERS):
-    return [(f, folder.name, *f.verdict(folder)) for folder in folders for f in files if f.file_path.startswith(f"{folder.name}/")]
+    return [
+        (f, folder.name, *f.verdict(folder))
+        for folder in folders
+        for f in files
+        if f.file_path.startswith(f"{folder.name}/")
+    ]
 
 
 def accepted_records(files, folder):
-    records = [record for f, _, status, *_ in verdicts(files, [folder]) if status == "accepted" for record in f.records()]
+    records = [
+        record for f, _, status, *_ in verdicts(files, [folder]) if status == "accepted" for record in f.records()
+    ]
     return sorted(records, key=lambda record: [record[name] for name in SOURCE_ORDER])
 
 
@@ -81,7 +90,7 @@ def test_gate_and_its_quarantine(spark, files, data_dir, tmp_path):
     expected = [(f.file_path, *rest) for f, *rest in verdicts(files)]
     assert {row[2] for row in expected} == {"accepted", "ignored", "unreadable", "missing_columns"}
     assert_same_rows(loading.export_schema_gate(spark, data_dir, str(tmp_path / "q")).collect(), expected)
-    rejected = rows_of(spark.read.parquet(str(tmp_path / "q")), "file_path", "status")
+    rejected = rows_of(spark.read.parquet(f"{tmp_path}/q/rejected_files.parquet"), "file_path", "status")
     assert rejected == sorted((row[0], row[2]) for row in expected if row[2] != "accepted")
 
 
@@ -92,14 +101,21 @@ def test_contacts_keep_the_newest_record(spark, files, data_dir):
 
 def test_cases_lose_only_repeats_within_a_file(spark, files, data_dir):
     columns = (*schemas.CASES.exported, "source_file")
-    first = {tuple(map(record.get, columns)): record for record in reversed(accepted_records(files, landing.CASE_FOLDER))}
+    first = {
+        tuple(map(record.get, columns)): record for record in reversed(accepted_records(files, landing.CASE_FOLDER))
+    }
     assert_same_records(loading.load_case_folder(spark, data_dir), first.values())
 
 
 def test_every_unknown_agent_column_becomes_a_state(spark, files, data_dir):
-    newest = {tuple(map(record.get, AGENT_INTERVAL_KEY)): record for record in accepted_records(files, landing.AGENT_FOLDER)}
+    newest = {
+        tuple(map(record.get, AGENT_INTERVAL_KEY)): record for record in accepted_records(files, landing.AGENT_FOLDER)
+    }
     expected = [
-        record | {"state": name.replace("_", " "), "seconds": float(value) if value.replace(".", "").isdigit() else None}
+        record | {
+            "state": name.replace("_", " "),
+            "seconds": float(value) if value.replace(".", "").isdigit() else None,
+        }
         for record in newest.values()
         for name, value in record.items()
         if name not in (*AGENT_INTERVAL_KEY, *NOT_STATES, *LINEAGE)
@@ -116,7 +132,10 @@ def test_header_drift(spark, files, data_dir):
             carriers[folder, name].add(f)
             spellings[folder, name].add(header)
     dates = {key: [f.file_date for f in found] for key, found in carriers.items()}
-    expected = [(*key, len(seen), len(seen) / sizes[key[0]], len(spellings[key]), min(seen), max(seen)) for key, seen in dates.items()]
+    expected = [
+        (*key, len(seen), len(seen) / sizes[key[0]], len(spellings[key]), min(seen), max(seen))
+        for key, seen in dates.items()
+    ]
     assert_same_rows(loading.export_header_drift(spark, data_dir).collect(), expected)
 
 
@@ -126,16 +145,18 @@ def test_cells_of_the_sample_workbooks(spark, files, data_dir):
 
 
 def test_cells_of_an_unusual_workbook(spark, tmp_path):
-    shared = "<si><r><t>a &amp; </t></r><r><t>b_x000D_\n_x005F_x0041_</t></r><rPh><t>reading</t></rPh></si><si><t/></si>"
+    shared = "<si><r><t>a &amp; </t></r><r><t>b_x000D_\n_x005F_x0041_</t></r><rPh><t>reading</t></rPh></si>"
+    shared += "<si><t/></si>"
     sparse = '<row r="3"><c r="B3" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="AA3"><f>1+1</f><v>2.50</v></c></row>'
     content = workbook_bytes({"First": sparse, "Second": sheet_xml([[], [None, " x "]])}, shared)
     data_dir = write_inputs(
-        tmp_path / "in", export_files=[{"file_path": "a.xlsx", "content": content}, {"file_path": "cut.xlsx", "content": content[:-40]}]
+        tmp_path / "in",
+        export_files=[{"file_path": "a.xlsx", "content": content}, {"file_path": "cut.xlsx", "content": content[:-40]}],
     )
     second = (2, "Second", 2, 2, " x ")
     cells = loading.workbook_cells(spark, data_dir, quarantine_dir=str(tmp_path / "q")).drop("file_path")
     assert rows_of(cells) == [(1, "First", 3, 2, "a & b\r\n_x0041_"), (1, "First", 3, 27, "2.50"), second]
-    assert rows_of(spark.read.parquet(str(tmp_path / "q")), "file_path") == [("cut.xlsx",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/q/unreadable_workbooks.parquet"), "file_path") == [("cut.xlsx",)]
     assert rows_of(loading.workbook_cells(spark, data_dir, sheet="Second").drop("file_path")) == [second]
 
 

@@ -30,7 +30,11 @@ def exact(name: str, data_dir: str, select: str) -> list[tuple]:
 )
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_probabilities_rank_later_cases_and_beat_the_base_rate(spark, job, label, least_auc, size):
-    cases = exact("judged_current_cases", sample_dir(size), f"case_id, CAST({label} AS INT), start_date WHERE start_date IS NOT NULL")
+    cases = exact(
+        "judged_current_cases",
+        sample_dir(size),
+        f"case_id, CAST({label} AS INT), start_date WHERE start_date IS NOT NULL",
+    )
     base_rate = np.mean([outcome for _, outcome, day in cases if day < CUT and outcome is not None])
     scored = job(spark, sample_dir(size)).collect()
     assert {row[:2] for row in scored} == {row[:2] for row in cases if row[2] >= CUT}
@@ -44,7 +48,8 @@ def test_probabilities_rank_later_cases_and_beat_the_base_rate(spark, job, label
 
 def test_later_labels_do_not_leak_and_unseen_values_are_scored(spark):
     def scores(later_label):
-        rows = [("old", BEFORE, n % 2, "xy"[n % 2]) for n in range(40)] + [(str(v), CUT, later_label, v) for v in (None, "new", "x", "y")]
+        rows = [("old", BEFORE, n % 2, "xy"[n % 2]) for n in range(40)]
+        rows += [(str(v), CUT, later_label, v) for v in (None, "new", "x", "y")]
         table = frame(spark, "case_id string, start_date date, label int, trait string", rows)
         return dict(rows_of(propensity.score_later_cases(table, [["trait"]], CUT), "case_id", "probability"))
 
@@ -55,7 +60,10 @@ def test_later_labels_do_not_leak_and_unseen_values_are_scored(spark):
 
 def test_forecast_beats_last_week(spark):
     days = forecast.contact_volume_forecast(spark, sample_dir("sf0.1")).toPandas()
-    counts = {(queue, day): n for queue, day, n in exact("latest_contacts", sample_dir("sf0.1"), "queue, start_date, count(*) GROUP BY ALL")}
+    counts = {
+        (queue, day): n
+        for queue, day, n in exact("latest_contacts", sample_dir("sf0.1"), "queue, start_date, count(*) GROUP BY ALL")
+    }
     for row in days.itertuples():
         weeks_back = 1 if row.forecast_date < date(2024, 4, 3) else 2
         assert row.actual == counts.get((row.queue, row.forecast_date), 0)
@@ -68,7 +76,9 @@ def test_forecast_beats_last_week(spark):
 def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     days = [CUT + timedelta(n) for n in range(-28, 7)]
     rows = [("q", day, 1000 if day >= CUT else 10) for day in days if day.weekday() < 5]
-    ahead = forecast.forecast_volume(frame(spark, "queue string, work_date date, contacts long", rows), WorkCalendar(), CUT, 7)
+    ahead = forecast.forecast_volume(
+        frame(spark, "queue string, work_date date, contacts long", rows), WorkCalendar(), CUT, 7
+    )
     assert [value for _, _, value in rows_of(ahead)] == pytest.approx([10, 0, 0, 10, 10, 10, 10])
 
 
@@ -82,9 +92,18 @@ def test_comments_reveal_the_product_of_later_cases(spark, size):
 
 def test_the_classifier_reads_whole_texts_whatever_their_spelling(spark):
     # Comments made up for the test.
-    notes = [("1", "póliza"), ("2", "vuelo"), ("3", "x " * 50_000 + "POLIZA"), (" 4", "Vuélo"), ("5", "123"), ("6", " "), ("7", "vuelo")]
+    notes = [
+        ("1", "póliza"),
+        ("2", "vuelo"),
+        ("3", "x " * 50_000 + "POLIZA"),
+        (" 4", "Vuélo"),
+        ("5", "123"),
+        ("6", " "),
+        ("7", "vuelo"),
+    ]
     cases = [("1", "Seguros", BEFORE), ("2", "Viajes", BEFORE), *((n, "Viajes", CUT) for n in "3456"), ("7", "-", CUT)]
-    cases, notes = frame(spark, "case_id string, level_1 string, start_date date", cases), frame(spark, "radicado string, comentario string", notes)
+    cases = frame(spark, "case_id string, level_1 string, start_date date", cases)
+    notes = frame(spark, "radicado string, comentario string", notes)
     predicted = rows_of(comments.predict_products(cases, notes, CUT), "case_id", "predicted_product", "needs_review")
     assert predicted[:2] == [("3", "Seguros", True), ("4", "Viajes", False)]
     assert [row[0] for row in predicted] == ["3", "4", "5"]
@@ -96,21 +115,33 @@ def test_segments_explain_most_of_the_variation(spark, size):
     shares = agents[list(segments.SHARES)]
     assert np.allclose(shares.sum(axis=1), 1)
     assert set(agents.segment) == {1, 2, 3, 4}
-    assert np.allclose(agents.distance, np.linalg.norm(shares - shares.groupby(agents.segment).transform("mean"), axis=1))
+    assert np.allclose(
+        agents.distance, np.linalg.norm(shares - shares.groupby(agents.segment).transform("mean"), axis=1)
+    )
     assert (agents.distance**2).sum() <= 0.4 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
 def test_agents_with_equal_shares_share_a_segment(spark):
-    rows = [("a", 1.0, 1.0, float("nan"), -5.0, None), ("b", 9.0, 9.0, float("inf"), 0.0, 0.0), ("c", *[0.0] * 5), ("-", *[1.0] * 5)]
+    rows = [
+        ("a", 1.0, 1.0, float("nan"), -5.0, None),
+        ("b", 9.0, 9.0, float("inf"), 0.0, 0.0),
+        ("c", *[0.0] * 5),
+        ("-", *[1.0] * 5),
+    ]
     table = frame(spark, "agent string, " + ", ".join(f"{state} double" for state in segments.SHARES.values()), rows)
-    assert rows_of(segments.segment_agents(table, 4), "agent", "idle_share", "segment", "distance") == [("a", 0.5, 1, 0), ("b", 0.5, 1, 0)]
+    agents = segments.segment_agents(table, 4)
+    assert rows_of(agents, "agent", "idle_share", "segment", "distance") == [("a", 0.5, 1, 0), ("b", 0.5, 1, 0)]
 
 
 def test_topics_separate_praise_from_complaints(spark):
     # Comments made up for the test.
     praise = [(f"muy amable, gracias {extra}", "5") for extra in ("hoy", "amigo", "")] * 3
     complaints = [(f"demasiada espera en la línea {extra}", "1") for extra in ("ayer", "siempre")] * 3
-    sessions = frame(spark, "customer_comment string, satisfaction string", [*praise, *complaints, ("🙂", "9"), (" ", "3"), (None, "3")])
+    sessions = frame(
+        spark,
+        "customer_comment string, satisfaction string",
+        [*praise, *complaints, ("🙂", "9"), (" ", "3"), (None, "3")],
+    )
     found = comments.find_topics(sessions, 2).orderBy("topic").collect()
     assert [(row.comments, row.mean_satisfaction) for row in found] == [(9, 5), (6, 1), (1, None)]
     assert "amable" in found[0].top_terms and "espera" in found[1].top_terms
@@ -125,9 +156,10 @@ def test_topics_account_for_every_comment(spark, rough_dir):
 
 
 def test_distinct_customers_are_within_five_percent(spark, rough_dir):
+    usable = "channel, start_date, customer_id WHERE customer_id NOT IN ('', '-')"
     for data_dir in (rough_dir, sample_dir("sf0.1")):
         groups = defaultdict(list)
-        for channel, day, customer in exact("clean_cases", data_dir, "channel, start_date, customer_id WHERE customer_id NOT IN ('', '-')"):
+        for channel, day, customer in exact("clean_cases", data_dir, usable):
             for period in (("day", day), ("month", day.replace(day=1)), ("all", None)) if day else ():
                 groups[channel, *period].append(customer)
         estimates = {row[:3]: row for row in customers.approx_distinct_customers(spark, data_dir).collect()}
@@ -157,4 +189,6 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, rough_dir):
 def test_a_heavy_phone_is_found_however_the_rows_are_ordered(spark):
     rare, heavy = [(str(n),) for n in range(9_980)], [("switchboard",)] * 20
     for rows in (heavy + rare, rare + heavy):
-        assert rows_of(customers.heavy_phones(frame(spark, "phone string", rows), 0.002)) == [("switchboard", 20, 10_000)]
+        assert rows_of(customers.heavy_phones(frame(spark, "phone string", rows), 0.002)) == [
+            ("switchboard", 20, 10_000)
+        ]

@@ -32,7 +32,8 @@ def test_lookup_keeps_every_match_and_never_matches_missing_keys(spark):
     table = frame(spark, "login string, id int", [(None, 1), ("", 2), ("-", 3), ("ana", 4), ("ana", 5)])
     unmatched = [(None, None), ("", None), ("-", None), ("ana", 4), ("ana", 5)]
     assert rows_of(joins.lookup(rows, table, {"agent": "login"}, ["id"])) == [*unmatched, ("ÁNA ", None)]
-    assert rows_of(joins.lookup(rows, table, {"agent": "login"}, ["id"], True)) == [*unmatched, ("ÁNA ", 4), ("ÁNA ", 5)]
+    lenient = joins.lookup(rows, table, {"agent": "login"}, ["id"], tidy_keys=True)
+    assert rows_of(lenient) == [*unmatched, ("ÁNA ", 4), ("ÁNA ", 5)]
 
 
 def test_sharded_join_equals_a_plain_left_join_even_with_empty_shards(spark):
@@ -47,7 +48,13 @@ def test_window_measures_equal_brute_force(spark, max_rows):
     rng = random.Random(3)
     keys = ["hot"] * 12 + [None] * 6 + list("abcdefgh")
     rows = [
-        (rng.choice(keys), rng.choice([None, *range(5)]), n, rng.choice([None, "x", "y"]), rng.choice([None] * 25 + [1, 2, 3, 4]))
+        (
+            rng.choice(keys),
+            rng.choice([None, *range(5)]),
+            n,
+            rng.choice([None, "x", "y"]),
+            rng.choice([None] * 25 + [1, 2, 3, 4]),
+        )
         for n in range(400)
     ]
     table = frame(spark, "key string, at int, id int, tag string, value long", rows)
@@ -104,7 +111,10 @@ def test_roots_of_a_long_chain_a_star_and_loops(spark):
 def test_connected_groups_equal_flooding(spark):
     rng = random.Random(5)
     path = rng.sample(range(60), 60)
-    edges = [*zip(path, path[1:], strict=False), *((rng.randrange(100, 220), rng.randrange(100, 220)) for _ in range(80))]
+    edges = [
+        *zip(path, path[1:], strict=False),
+        *((rng.randrange(100, 220), rng.randrange(100, 220)) for _ in range(80)),
+    ]
     least = {node: node for edge in edges for node in edge}
     for _ in least:
         for a, b in edges:

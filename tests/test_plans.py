@@ -23,7 +23,9 @@ def warehouse(spark) -> Warehouse:
     return Warehouse(spark, sample_dir("sf0.001"))
 
 
-@pytest.mark.parametrize("table", ["case_facts", "identified_contacts", "agent_state_facts", "queue_facts", "sales_case_facts", "sales"])
+@pytest.mark.parametrize(
+    "table", ["case_facts", "identified_contacts", "agent_state_facts", "queue_facts", "sales_case_facts", "sales"]
+)
 def test_fact_tables_stay_in_the_jvm_and_join_on_equalities(warehouse, table):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan_of(getattr(warehouse, table)))
 
@@ -37,7 +39,8 @@ def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(w
     plan = plan_of(warehouse.contacts.select("contact_id", "queue"))
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
-    assert re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)]", plan)[1]) == ["id_de_contacto", "cola", "source_file", "file_date", "row_no"]
+    scanned = re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)]", plan)[1])
+    assert scanned == ["id_de_contacto", "cola", "source_file", "file_date", "row_no"]
 
 
 @pytest.mark.parametrize("hot_key", ["7", None])

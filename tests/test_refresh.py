@@ -47,7 +47,10 @@ def test_a_stopped_refresh_resumes_at_the_table_that_failed(spark, tmp_path, mon
     assert sorted((tmp_path / "global/voucher_sales").iterdir()) == finished
     assert all(published(destinations[0] / name) == published(destinations[1] / name) for name in names)
 
-    cases = [(r["customer_id"], r["start_date"] or "~", int(r["offer_priority"])) for r in published(tmp_path / "local/fact_sales_cases")]
+    cases = [
+        (r["customer_id"], r["start_date"] or "~", int(r["offer_priority"]))
+        for r in published(tmp_path / "local/fact_sales_cases")
+    ]
     assert cases == sorted(cases)
     vouchers = [(row["customer_id"], row["sold_at"]) for row in published(tmp_path / "local/voucher_sales")]
     assert vouchers == sorted(sorted(vouchers, reverse=True), key=lambda row: row[0])
@@ -62,7 +65,9 @@ def test_a_refresh_that_does_not_save_reports_the_same(spark, tmp_path):
 def test_a_second_full_refresh_changes_no_table(spark, tmp_path):
     def run():
         refresh.full_refresh(spark, sample_dir("sf0.001"), [tmp_path])
-        return {o.name: sorted(tuple(row.values()) for row in published(tmp_path / o.name)) for o in refresh.ALL_OUTPUTS}
+        return {
+            o.name: sorted(tuple(row.values()) for row in published(tmp_path / o.name)) for o in refresh.ALL_OUTPUTS
+        }
 
     first = run()
     assert len(first) == 15 and all(first.values())
@@ -79,8 +84,17 @@ def test_sorted_feeds_keep_their_order_across_files(spark, tmp_path):
 
 def test_staff_history_day_by_day_equals_catching_up_at_once(spark, tmp_path):
     thursday, friday, monday = date(2024, 1, 4), date(2024, 1, 5), date(2024, 1, 8)
-    entries = [(thursday, "ana", "Op"), (thursday, "bo", "Op"), (thursday, "cy", "Op"), (friday, "ana", "Op"), (friday, "bo", "Bajas")]
-    rows = [{"sheet_date": day, "vista_360": login, "hoja": tab, "estado": "ACTIVO"} for day, login, tab in [*entries, (monday, "ana", "Bajas")]]
+    entries = [
+        (thursday, "ana", "Op"),
+        (thursday, "bo", "Op"),
+        (thursday, "cy", "Op"),
+        (friday, "ana", "Op"),
+        (friday, "bo", "Bajas"),
+    ]
+    rows = [
+        {"sheet_date": day, "vista_360": login, "hoja": tab, "estado": "ACTIVO"}
+        for day, login, tab in [*entries, (monday, "ana", "Bajas")]
+    ]
     sheets = exported(spark, schemas.ROSTER, rows)
     expected = [("ana", 4), ("ana", 5), ("ana", 6), ("ana", 7), ("bo", 4), ("cy", 4), ("cy", 5)]
 
@@ -102,9 +116,23 @@ def test_an_older_export_cannot_overwrite_a_stored_case(spark, tmp_path):
 
 def test_monthly_merges_go_on_after_a_stop(spark, tmp_path, monkeypatch):
     def row(contact, month, queue="q", day=1):
-        return {"id_de_contacto": contact, "file_date": datetime(2024, month, 1), "cola": queue, "marca_de_tiempo_de_inicio": f"{day}/1/2024 8:00"}
-
-    rows = [row("a", 1), row("b", 1), row(None, 1), row("a", 2, day=2), row("b", 2, None), row(None, 2), row("b", 3), row("c", 3, None)]
+        return {
+            "id_de_contacto": contact,
+            "file_date": datetime(2024, month, 1),
+            "cola": queue,
+            "marca_de_tiempo_de_inicio": f"{day}/1/2024 8:00",
+        }
+
+    rows = [
+        row("a", 1),
+        row("b", 1),
+        row(None, 1),
+        row("a", 2, day=2),
+        row("b", 2, None),
+        row(None, 2),
+        row("b", 3),
+        row("c", 3, None),
+    ]
     data_dir, state_dir = write_inputs(tmp_path / "in", contacts=rows), str(tmp_path / "state")
     upsert = KeyedTable.upsert
 

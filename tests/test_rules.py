@@ -13,7 +13,17 @@ from queuelight.tables import cases, catalogues, contacts, intervals, roster, su
 from tests.support import exported, frame, rows_of, write_inputs
 
 TODAY = date(2024, 1, 31)
-HEADERS = ["PRODUCTO", "TIPO", "SUBTIPO", "PRI", "¿Debe quedar predefinido?", "Nuevo ANS", "Tipo de día", "ANS/SLA", "BO A QUE PERTENECE"]
+HEADERS = [
+    "PRODUCTO",
+    "TIPO",
+    "SUBTIPO",
+    "PRI",
+    "¿Debe quedar predefinido?",
+    "Nuevo ANS",
+    "Tipo de día",
+    "ANS/SLA",
+    "BO A QUE PERTENECE",
+]
 
 
 @pytest.fixture
@@ -27,7 +37,16 @@ def in_order(result, *columns):
 
 def test_reason_tree_under_banner_rows(spark):
     reason = ["póliza", "queja", "cobro", None, "dejar FCR sí", "3.9", "HÁBILES", "de 2 a 5 días hábiles"]
-    sheet = [["title", "", "x"], ["note"], [None, None, "banner"], HEADERS, reason, ["section"], reason, [None, "b", "c", "p", None, "x", None, "48 horas"]]
+    sheet = [
+        ["title", "", "x"],
+        ["note"],
+        [None, None, "banner"],
+        HEADERS,
+        reason,
+        ["section"],
+        reason,
+        [None, "b", "c", "p", None, "x", None, "48 horas"],
+    ]
     rows = [{"folder": "current", "cells": cells} for cells in sheet]
     rows += [{"folder": "current", "source_file": "short.xlsx", "cells": cells[:-1]} for cells in [HEADERS] * 3]
     sheets = exported(spark, schemas.TAXONOMY_SHEETS, rows)
@@ -39,27 +58,51 @@ def test_reason_tree_under_banner_rows(spark):
 
 
 def test_unreadable_holidays_are_reported_and_ignored(spark, caplog):
-    lists = exported(spark, schemas.LOOKUP_LISTS, [{"list_name": "holidays", "fecha": day} for day in ("8/1/2024", "31/2/2024", None)])
+    lists = exported(
+        spark,
+        schemas.LOOKUP_LISTS,
+        [{"list_name": "holidays", "fecha": day} for day in ("8/1/2024", "31/2/2024", None)],
+    )
     assert catalogues.work_calendar(lists).holidays == [date(2024, 1, 8)]
     assert "2 unreadable holiday dates, the first in row 2" in caplog.text
 
 
 def test_who_is_on_the_roster_depends_on_the_settings(spark):
-    people = [("a@x", "ana", "Pre-RETIRO"), ("b@x", "bo", "ACTIVO"), ("b@x", "bo2", None), (None, "cy", None), ("d@x", "bo", "")]
-    rows = [{"correo_corporativo": e, "vista_360": login, "estado": status, "sheet_date": TODAY} for e, login, status in people]
+    people = [
+        ("a@x", "ana", "Pre-RETIRO"),
+        ("b@x", "bo", "ACTIVO"),
+        ("b@x", "bo2", None),
+        (None, "cy", None),
+        ("d@x", "bo", ""),
+    ]
+    rows = [
+        {"correo_corporativo": e, "vista_360": login, "estado": status, "sheet_date": TODAY}
+        for e, login, status in people
+    ]
     sheets = exported(spark, schemas.ROSTER, [*rows, {"correo_corporativo": "old@x", "sheet_date": date(2024, 1, 30)}])
-    assert rows_of(roster.staff_dimension(sheets), "roster_id", "corporate_email", "status") == [(1, "b@x", "Activo"), (2, "d@x", "-")]
+    staying = roster.staff_dimension(sheets)
+    assert rows_of(staying, "roster_id", "corporate_email", "status") == [(1, "b@x", "Activo"), (2, "d@x", "-")]
     everyone = roster.staff_dimension(sheets, Settings(leaver_statuses=(), roster_key="login"))
     assert rows_of(everyone, "roster_id", "login") == [(1, "ana"), (2, "bo"), (3, "bo2"), (4, "cy")]
 
 
 def test_nulls_pass_the_fcr_exclusions(spark):
     voice = {"canal_de_atencion": "telefónico", "tipo": "QUEJAS", "se_resolvio_el_contacto": "sí"}
-    rows = [voice, voice | {"se_resolvio_el_contacto": None}, voice | {"skill": "Buzón_Clientes"}, voice | {"producto": "unknown"}]
-    tree = frame(spark, "level_1 string, level_2 string, level_3 string, taxonomy_id long, fcr_marker string", [(None, "Quejas", None, 1, "SI")])
+    rows = [
+        voice,
+        voice | {"se_resolvio_el_contacto": None},
+        voice | {"skill": "Buzón_Clientes"},
+        voice | {"producto": "unknown"},
+    ]
+    tree = frame(
+        spark,
+        "level_1 string, level_2 string, level_3 string, taxonomy_id long, fcr_marker string",
+        [(None, "Quejas", None, 1, "SI")],
+    )
     cleaned = tickets.service_cases(exported(spark, schemas.CASES, [*rows, voice | {"subtipo": "PRUEBAS PCO"}]))
     flagged = cases.with_fcr_flags(taxonomy.with_reason(cleaned, tree, ["fcr_marker"]))
-    assert in_order(flagged, "fcr_eligible", "fcr_misclassified", "fcr_disagrees") == [(1, 1, 0), (1, 1, 1), (0, 0, 0), (1, 0, 0)]
+    flags = in_order(flagged, "fcr_eligible", "fcr_misclassified", "fcr_disagrees")
+    assert flags == [(1, 1, 0), (1, 1, 1), (0, 0, 0), (1, 0, 0)]
 
 
 def test_compliance_on_and_over_the_target(spark, calendar):
@@ -76,7 +119,8 @@ def test_compliance_on_and_over_the_target(spark, calendar):
     rows = frame(spark, layout, [(n, *row) for n, row in enumerate(examples)])
     rows = rows.selectExpr("*", "end_date AS closed_at", "ans_day_type AS sla_day_type", "ans_days AS sla_days")
     judged = cases.with_compliance(rows, calendar, TODAY)
-    assert in_order(judged, "ans_elapsed", "ans_verdict") == in_order(judged, "sla_elapsed", "sla_verdict") == list(examples.values())
+    assert in_order(judged, "ans_elapsed", "ans_verdict") == list(examples.values())
+    assert in_order(judged, "sla_elapsed", "sla_verdict") == list(examples.values())
 
 
 def test_lights_and_due_buckets_at_their_bounds(spark, calendar):
@@ -92,25 +136,45 @@ def test_lights_and_due_buckets_at_their_bounds(spark, calendar):
         (1, None): (None, ">=10 Días"),
     }
     layout = "row_no int, start_date date, ans_days long, ans_day_type string, closed_at date"
-    rows = frame(spark, layout, [(n, TODAY - timedelta(age), target, None, None) for n, (age, target) in enumerate(examples)])
-    assert in_order(cases.with_backlog_status(rows, calendar, TODAY), "traffic_light", "due_bucket") == list(examples.values())
+    rows = frame(
+        spark, layout, [(n, TODAY - timedelta(age), target, None, None) for n, (age, target) in enumerate(examples)]
+    )
+    aged = cases.with_backlog_status(rows, calendar, TODAY)
+    assert in_order(aged, "traffic_light", "due_bucket") == list(examples.values())
 
 
 def test_comments_compare_as_text_unless_asked_otherwise(spark):
     notes = [("1", "dated", "2024-01-02T10:00:00Z"), ("1", "undated", None)]
-    notes += [("2", "later text", "2024-01-02T10:00:00Z"), (" 2", "later time", "2024-01-02T09:00:00-05:00"), ("-", "orphan", None)]
-    comments = exported(spark, schemas.COMMENTS, [{"radicado": i, "comentario": text, "fecha_comentario": at} for i, text, at in notes])
+    notes += [
+        ("2", "later text", "2024-01-02T10:00:00Z"),
+        (" 2", "later time", "2024-01-02T09:00:00-05:00"),
+        ("-", "orphan", None),
+    ]
+    comments = exported(
+        spark, schemas.COMMENTS, [{"radicado": i, "comentario": text, "fecha_comentario": at} for i, text, at in notes]
+    )
     assert rows_of(tickets.last_comments(comments), "case_id", "comment") == [("1", "undated"), ("2", "later text")]
-    assert rows_of(tickets.last_comments(comments, chronological=True), "case_id", "comment") == [("1", "dated"), ("2", "later time")]
+    by_time = tickets.last_comments(comments, chronological=True)
+    assert rows_of(by_time, "case_id", "comment") == [("1", "dated"), ("2", "later time")]
 
 
 @pytest.fixture
 def identified(spark):
     day = datetime(2024, 1, 5)
-    visits = [("a", 9, "Voz", 1), ("a", 10, "Chat", 2), ("a", 23.99, "Voz", 1), ("a", 24.01, "Voz", 1), (None, 1, "Voz", None), (None, 2, "Voz", None)]
-    rows = [(str(n), who, day + timedelta(hours=hour), channel, reason, None) for n, (who, hour, channel, reason) in enumerate(visits)]
-    layout = "contact_id string, customer_id string, started_at timestamp_ntz, channel string, taxonomy_id long, method string"
-    table = frame(spark, layout, [*rows, ("9", "a", day, "Chat", 1, "Transferir")])
+    visits = [
+        ("a", 9, "Voz", 1),
+        ("a", 10, "Chat", 2),
+        ("a", 23.99, "Voz", 1),
+        ("a", 24.01, "Voz", 1),
+        (None, 1, "Voz", None),
+        (None, 2, "Voz", None),
+    ]
+    rows = [
+        (str(n), who, day + timedelta(hours=hour), channel, reason, None)
+        for n, (who, hour, channel, reason) in enumerate(visits)
+    ]
+    layout = "contact_id string, customer_id string, started_at timestamp_ntz, channel string, taxonomy_id long"
+    table = frame(spark, f"{layout}, method string", [*rows, ("9", "a", day, "Chat", 1, "Transferir")])
     return table.selectExpr("*", "to_date(started_at) AS start_date", "concat('Razon ', taxonomy_id) AS level_3")
 
 
@@ -128,22 +192,49 @@ def test_repeats_end_at_midnight_and_pool_the_unidentified(identified):
 
 @pytest.mark.parametrize(
     ("settings", "kept"),
-    [(Settings(pool_unidentified=False), "0123"), (Settings(test_customers=("a",)), "45"), (Settings(test_reasons=("RAZÓN 1",)), "145")],
+    [
+        (Settings(pool_unidentified=False), "0123"),
+        (Settings(test_customers=("a",)), "45"),
+        (Settings(test_reasons=("RAZÓN 1",)), "145"),
+    ],
 )
 def test_settings_exclude_contacts_from_the_repeat_measures(identified, settings, kept):
     assert rows_of(identified.where(contacts.counts_as_visit(settings)), "contact_id") == [(n,) for n in kept]
 
 
 def test_billable_hours_include_both_ends_and_weekends(spark, calendar):
-    examples = {"09T07:59": "NO", "09T08:00": "SI", "09T20:00": "SI", "09T20:30": "NO", "07T12:00": "SI", "08T12:00": "NO", "?": "NO"}
-    rows = [{"startinterval": f"2024-01-{at}:00.000-05:00", "bano_time": 0.0, "coaching_time": float("nan"), "occupancy": 1.0} for at in examples]
+    examples = {
+        "09T07:59": "NO",
+        "09T08:00": "SI",
+        "09T20:00": "SI",
+        "09T20:30": "NO",
+        "07T12:00": "SI",
+        "08T12:00": "NO",
+        "?": "NO",
+    }
+    rows = [
+        {
+            "startinterval": f"2024-01-{at}:00.000-05:00",
+            "bano_time": 0.0,
+            "coaching_time": float("nan"),
+            "occupancy": 1.0,
+        }
+        for at in examples
+    ]
     states = intervals.agent_states(intervals.agent_intervals(exported(spark, schemas.AGENT_INTERVALS, rows)), calendar)
-    assert in_order(states, "state", "seconds", "billable") == [("bano time", 0.0, billable) for billable in examples.values()]
+    assert in_order(states, "state", "seconds", "billable") == [
+        ("bano time", 0.0, billable) for billable in examples.values()
+    ]
 
 
 def test_each_questionnaire_orders_its_questions_differently(spark):
-    rows = [{"sessionid": "s", "questionnaire": n, "question1": "1", "question2": "2", "question3": "3"} for n in (2, 3, 4, 5)]
-    answers = in_order(surveys.harmonize(exported(spark, schemas.SURVEYS, rows)), "satisfaction", "ease", "empathy", "solved")
+    rows = [
+        {"sessionid": "s", "questionnaire": n, "question1": "1", "question2": "2", "question3": "3"}
+        for n in (2, 3, 4, 5)
+    ]
+    answers = in_order(
+        surveys.harmonize(exported(spark, schemas.SURVEYS, rows)), "satisfaction", "ease", "empathy", "solved"
+    )
     assert answers == [("1", "2", None, "3"), ("2", None, "1", "3"), ("3", None, "2", "1")]
 
 
@@ -157,6 +248,7 @@ def test_corrective_settings_reach_the_case_table(spark, tmp_path):
         skills=[{"canal_habilitado": "chat", "colas_que_contiene": "Garantías"}],
     )
     columns = ("source_file", "roster_id", "skill_id")
-    assert rows_of(Warehouse(spark, data_dir).case_facts, *columns) == [("export.csv", None, None), ("later.csv", None, None)]
+    by_default = Warehouse(spark, data_dir).case_facts
+    assert rows_of(by_default, *columns) == [("export.csv", None, None), ("later.csv", None, None)]
     corrected = service.fact_cases(spark, data_dir, settings=Settings(tidy_keys=True, one_row_per_case=True))
     assert rows_of(corrected, *columns) == [("later.csv", 1, 1)]

@@ -39,7 +39,10 @@ def test_inputs_need_their_required_columns_only(spark, tmp_path):
 def test_new_measures_reach_the_interval_tables(spark, tmp_path):
     warehouse = Warehouse(spark, write_inputs(tmp_path))
     for declared, row in ((schemas.AGENT_INTERVALS, {}), (schemas.QUEUE_INTERVALS, {"channel": "Voice", "queue": "q"})):
-        pq.write_table(input_table(declared, [row]).append_column("new_v1.2", pa.array([4.0])), tmp_path / f"{declared.name}.parquet")
+        pq.write_table(
+            input_table(declared, [row]).append_column("new_v1.2", pa.array([4.0])),
+            tmp_path / f"{declared.name}.parquet",
+        )
     assert rows_of(warehouse.agent_state_facts, "state", "seconds") == [("new v1.2", 4.0)]
     assert rows_of(warehouse.queue_facts, "channel", "`new_v1.2`") == [("Voz", 4.0)]
 
@@ -51,6 +54,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert all(str(tmp_path) in path for path in staged.inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_it_made(spark):
+    before = workspace.stage(spark.range(3))
+    with workspace.scratch_scope(spark):
+        (inside,) = workspace.stage(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, inside)
+    assert not files.exists(spark, inside)
+    assert before.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -62,7 +74,10 @@ def test_any_text_survives_publishing(spark, tmp_path):
     # Text made up for the test from everything that troubles a CSV reader.
     pieces = ['"', '""', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "ñ", "🙂", "a", "null", "\x00"]
     texts = [None, *("".join(rng.choices(pieces, k=rng.randrange(1, 6))) for _ in range(1500)), "x\n" * 100_000]
-    rows = [(a, Decimal("-1.50"), datetime(2024, 3, 10, 2, 30, 0, 7), b) for a, b in zip(texts, reversed(texts), strict=True)]
+    rows = [
+        (a, Decimal("-1.50"), datetime(2024, 3, 10, 2, 30, 0, 7), b)
+        for a, b in zip(texts, reversed(texts), strict=True)
+    ]
     table = frame(spark, "a string, amount decimal(18,2), at timestamp_ntz, b string", rows).repartition(3)
     publisher = Publisher(spark, [tmp_path / "global", tmp_path / "local"])
     for _ in range(2):

@@ -42,7 +42,10 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, tmp_path, monkeypatc
 
 def test_a_late_call_joins_two_sessions(spark, tmp_path):
     def deliver(*starts):
-        rows = [{"id_de_contacto": start, "numero_de_telefono_del_cliente": "1", "marca_de_tiempo_de_inicio": start} for start in starts]
+        rows = [
+            {"id_de_contacto": start, "numero_de_telefono_del_cliente": "1", "marca_de_tiempo_de_inicio": start}
+            for start in starts
+        ]
         exported(spark, CONTACTS, rows).write.mode("append").parquet(str(tmp_path / "in"))
         sessions = follow_caller_sessions(watch(spark, str(tmp_path / "in"), CONTACTS), str(tmp_path / "state"))
         return [(f"{start:%H:%M}", f"{end:%H:%M}", contacts) for _, start, end, contacts in rows_of(sessions)]
