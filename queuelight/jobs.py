@@ -1,30 +1,27 @@
-"""The catalogue of jobs: every public function of these modules that starts from ``(spark, data_dir)``."""
+"""The catalogue of jobs: every public function that makes a DataFrame from ``(spark, data_dir)`` alone."""
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from queuelight.models import comments, forecast, propensity, segments
-from queuelight.plans import delivery, dimensions, incremental, ingest, loading, refresh, sales, service
-from queuelight.quality import audits, profiles
-from queuelight.reports import customers, offers, queues, resolution, satisfaction, workforce
-from queuelight.streaming import cases, contacts, intake
-
-_MODULES = (
-    *(refresh, dimensions, service, sales, incremental, ingest, loading, delivery),
-    *(profiles, audits),
-    *(resolution, customers, offers, queues, workforce, satisfaction),
-    *(intake, contacts, cases),
-    *(propensity, forecast, segments, comments),
-)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    and inspect.signature(function).return_annotation is DataFrame
-}
+from queuelight import models, plans, quality, reports, streaming
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
+def _find_jobs() -> Iterator[Callable[..., DataFrame]]:
+    for package in (plans, quality, reports, streaming, models):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for function in vars(import_module(found.name)).values():
+                if inspect.isfunction(function) and function.__module__ == found.name and _is_job(function):
+                    yield function
+
+
+JOBS = {job.__name__: job for job in _find_jobs()}

@@ -45,4 +45,4 @@ def roster_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for how long each person kept the same service, supervisor and status."""
-    return roster.spells(Warehouse(spark, data_dir).staff_history)
+    return roster.spells(Warehouse(spark, data_dir, shared=["staff_history"]).staff_history)

@@ -101,9 +101,7 @@ def ingest_folder(
         read_large_file(spark, landing_dir, file, by_name[file.file_path.partition("/")[0]])
         for file in found.where(is_large & is_export).select("file_path", "file_date").toLocalIterator()
     ]
-    # The scan skips a file by its length alone, so large workbooks are picked up separately.
-    large_workbooks = landing.scan_landing_area(spark, landing_dir, settings.zone, "*.[xX][lL][sS][xX]").where(is_large)
-    return ingest(found.where(~is_large).union(large_workbooks).drop("length"), tables_dir, sheets, large)
+    return ingest(found.where(~is_large | landing.has_extension("xlsx")).drop("length"), tables_dir, sheets, large)
 
 
 def ingest(

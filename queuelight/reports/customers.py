@@ -129,6 +129,7 @@ def heavy_phones(phones: DataFrame, least_share: float) -> DataFrame:
     suspects = phones.freqItems(["phone"], least_share / 2).first()[0]
     suspect = F.when(listed(F.col("phone"), suspects), F.col("phone")).alias("phone")
     counts = phones.groupBy(suspect).agg(F.count("*").alias("estimated_rows"))
+    # At most one row per suspect, and the summary holds 2 / least_share of those.
     summary = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_rows").alias("total_rows"))
     is_heavy = F.col("estimated_rows") / F.col("total_rows") >= least_share
     return summary.select(F.inline("counts"), "total_rows").where(F.col("phone").isNotNull() & is_heavy)

@@ -10,9 +10,13 @@ class MissingColumnsError(ValueError):
     """An input table lacks a column that the rules cannot do without."""
 
 
+def input_path(data_dir: str, declared: Input) -> str:
+    return f"{str(data_dir).rstrip('/')}/{declared.name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, declared: Input) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, failing early if a required column is absent."""
-    path = f"{str(data_dir).rstrip('/')}/{declared.name}.parquet"
+    path = input_path(data_dir, declared)
     # A measure that only the newer files of a folder carry is found only by looking at all of them.
     stored = spark.read.option("mergeSchema", declared.holds_measures).parquet(path).schema
     missing = [name for name in (*declared.required, *declared.stamped) if name not in stored.names]

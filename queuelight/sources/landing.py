@@ -5,6 +5,7 @@ Files are rows of ``file_path`` (``folder/name.ext``), ``file_date`` and ``conte
 A bad file is reported and never stops the others.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from queuelight.files import qualified
 from queuelight.functions.labels import listed, recode
 from queuelight.functions.text import column_name
-from queuelight.functions.times import to_local
+from queuelight.functions.times import seconds, to_local
 from queuelight.operators.dedup import LINEAGE
+from queuelight.operators.skew import max_group_rows
 from queuelight.sources import delimited, schemas, workbooks
 
 ACCEPTED = "accepted"
@@ -25,6 +27,8 @@ MISSING_COLUMNS = "missing_columns"
 # Fields that exporting tools write for an absent value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A")
 
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+
 
 @dataclass(frozen=True)
 class ExportFolder:
@@ -69,17 +73,21 @@ CASE_FOLDER = ExportFolder(
 PLATFORM_FOLDERS = (CONTACT_FOLDER, AGENT_FOLDER)
 
 
-def scan_landing_area(spark: SparkSession, landing_dir: str, zone: str, names: str = "*") -> DataFrame:
-    """The non-empty files below a folder, with their ``length``. ``file_date`` is their last change, in local time."""
-    root = qualified(spark, landing_dir).rstrip("/")
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(root)
-    in_utc = F.expr(
-        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) / 1000BD)"
-    )
+def scan_landing_area(spark: SparkSession, landing_dir: str, zone: str) -> DataFrame:
+    """The non-empty files below a folder, with their ``length``. ``file_date`` is their last change, in local time.
+
+    All but ``content`` comes from the listing, so a filter on it skips files without opening them.
+    """
+    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, landing_dir)).rstrip("/")
+    path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    # In a path, unlike in a form, the plus sign stands for itself.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    since_epoch = seconds(1) * F.unix_seconds("_metadata.file_modification_time")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
     return found.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        to_local(in_utc, zone).alias("file_date"),
-        "length",
+        F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
+        to_local(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch, zone).alias("file_date"),
+        F.col("_metadata.file_size").alias("length"),
         "content",
     )
 
@@ -105,7 +113,7 @@ def in_sub_folder() -> Column:
 
 
 def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFrame:
-    """One row per file under the folders, with its ``status``, its ``header`` and the text of its records.
+    """One row per file under the folders, with its ``status``, ``header``, column ``names`` and ``lines``.
 
     Stage the result before filtering on it, or Spark parses each file again for the filter.
     """
@@ -117,37 +125,33 @@ def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFram
         {"folder": F.substring_index("file_path", "/", 1), "size_bytes": F.length("content").cast("bigint")}
     )
 
+    # Ignored files travel with the CSV files, without their content.
     read = delimited.with_lines(files.where(~is_workbook).withColumn("content", F.when(is_csv, F.col("content"))))
     if not all(f.exact_headers for f in folders):
         sheet = recode(folder, {f.name: f.sheet for f in folders})
         read = read.unionByName(_workbook_lines(files.where(is_workbook), sheet), allowMissingColumns=True)
 
-    names = F.transform("header", lambda header: column_name(header))
-    if aliases := {f"{f.name}/{alias}": name for f in folders for alias, name in f.aliases.items()}:
-        names = F.transform(names, lambda name: recode(F.concat_ws("/", folder, name), aliases, name))
     required = recode(folder, {f.name: list(f.exact_headers or f.table.required) for f in folders})
+    missing = F.array_except(required, F.when(strict, F.col("header")).otherwise(F.col("names")))
     readable = F.col("header").isNotNull() & (~strict | F.col("encoding").startswith("utf-8"))
     status = (
         F.when(~is_csv & ~is_workbook, IGNORED)
         .when(~readable, UNREADABLE)
-        .when(F.size("_missing") > 0, MISSING_COLUMNS)
+        .when(F.col("missing_columns") != "", MISSING_COLUMNS)
         .otherwise(ACCEPTED)
     )
     return (
         read.withColumn("header", delimited.fields(F.get("lines", 0), F.col("delimiter")))
-        .withColumn("names", names)
-        .withColumn("_missing", F.array_except(required, F.when(strict, F.col("header")).otherwise(F.col("names"))))
+        .withColumn("names", _column_names(folders))
+        .withColumn("missing_columns", F.array_join(F.sort_array(missing), ","))
         .withColumn("status", status)
         .withColumns(
             {
-                "missing_columns": F.when(
-                    F.col("status") == MISSING_COLUMNS, F.array_join(F.sort_array("_missing"), ",")
-                ),
+                "missing_columns": F.when(F.col("status") == MISSING_COLUMNS, F.col("missing_columns")),
                 "data_rows": F.when(F.col("status") == ACCEPTED, F.size("lines") - 1).cast("bigint"),
                 "lines": F.when(F.col("status") == ACCEPTED, F.col("lines")),
             }
         )
-        .drop("_missing")
     )
 
 
@@ -165,27 +169,13 @@ def records(
     counts. ``others`` names a map that gets the non-null values of all further columns, and ``keep``
     the columns of the files to repeat on their records.
     """
+    # Where each column stands is worked out once per file, not per record.
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
-    indexed = F.transform("names", lambda name, index: F.struct(name.alias("name"), index.alias("index")))
-    further = F.filter(
-        indexed,
-        lambda c: ~c["name"].isin("", *columns) & (F.array_position("names", c["name"]) == c["index"] + 1),
-    )
-    files = inspected.select(
-        file_name().alias("source_file"),
-        "file_date",
-        "delimiter",
-        "lines",
-        positions.alias("positions"),
-        further.alias("further"),
-        *keep,
-    )
+    files = inspected.withColumns({"source_file": file_name(), "positions": positions})
+    if others:
+        files = files.withColumn("further", _further_columns(columns))
     fields = delimited.fields(F.col("line"), F.col("delimiter"))
-    rows = (
-        files.select("*", F.posexplode("lines").alias("row_no", "line"))
-        .where(F.col("row_no") > 0)
-        .withColumns({"row_no": F.col("row_no").cast("bigint"), "fields": F.transform(fields, null_if_token)})
-    )
+    rows = _numbered_lines(files).withColumn("fields", F.transform(fields, null_if_token))
 
     values = [F.expr(f"get(fields, positions[{n}])").alias(name) for n, name in enumerate(columns)]
     if others:
@@ -202,3 +192,29 @@ def _workbook_lines(files: DataFrame, sheet: Column) -> DataFrame:
     """Write sheet rows as comma-separated lines, so that both formats share the rest of the way."""
     lines = F.transform(workbooks.sheet_rows(sheet), lambda row: delimited.as_line(row["cells"]))
     return workbooks.with_sheets(files).withColumns({"lines": lines, "delimiter": F.lit(",")}).drop("sheets")
+
+
+def _column_names(folders: Sequence[ExportFolder]) -> Column:
+    names = F.transform("header", lambda header: column_name(header))
+    if aliases := {f"{f.name}/{alias}": name for f in folders for alias, name in f.aliases.items()}:
+        return F.transform(names, lambda name: recode(F.concat_ws("/", "folder", name), aliases, name))
+    return names
+
+
+def _further_columns(known: Sequence[str]) -> Column:
+    """The ``name`` and ``index`` of a file's other columns."""
+
+    def is_further(column: Column) -> Column:
+        is_leftmost = F.array_position("names", column["name"]) == column["index"] + 1
+        return is_leftmost & ~column["name"].isin("", *known)
+
+    indexed = F.transform("names", lambda name, index: F.struct(name.alias("name"), index.alias("index")))
+    return F.filter(indexed, is_further)
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """One row per record, with its ``line``. Those of an unusually long file are spread before they are split."""
+    lines = files.select("*", F.posexplode("lines").alias("row_no", "line")).where(F.col("row_no") > 0)
+    lines = lines.withColumn("row_no", F.col("row_no").cast("bigint")).drop("lines")
+    is_long = F.col("data_rows") > max_group_rows(files.sparkSession)
+    return lines.where(~is_long).union(lines.where(is_long).repartition("file_path", "row_no"))

@@ -2,7 +2,7 @@
 
 The functions named ``follow_…`` take streaming DataFrames from any source, work off what has
 arrived and return. Their progress and tables live in a ``state_dir``, so calling them again goes
-on where they stopped. The jobs named ``stream_…`` feed them a stored table, as a backfill does.
+on where they stopped. The jobs named ``stream_…`` feed them the input tables.
 
 Exports arrive weeks late and every row has to count, so no stream has a watermark. State is
 therefore kept on disk, and no entry in it grows with the number of rows it has seen.
@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelight import files
-from queuelight.sources.inputs import read_input
+from queuelight.sources.inputs import input_path, read_input
 from queuelight.sources.schemas import Input
 from queuelight.workspace import scratch_scope
 
-DELIVERIES = 3
-
+_BATCHES = 3
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,29 +33,30 @@ _STARTING = Lock()
 
 def watch(spark: SparkSession, folder: str, declared: Input, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, as a stream with the declared schema."""
-    reader = spark.readStream.schema(declared.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(declared.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*declared.schema.names)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, declared: Input, state_dir: str, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """A whole input table as a stream of several batches, with its exports in no particular order.
+def replay(spark: SparkSession, data_dir: str, declared: Input, state_dir: str) -> DataFrame:
+    """A whole input table as a stream of several batches.
 
-    The table is dealt into the state folder once; a restart finds it there.
+    A table of several files is watched where it lies, so a later run also takes the files added
+    since. A single file is a fixed snapshot: its exports are dealt, once, into the state folder.
     """
     folder = f"{state_dir}/arrivals/{declared.name}"
     marker = f"{folder}/_dealt.json"
     if not files.exists(spark, marker):
         table = read_input(spark, data_dir, declared)
-        export = F.col("source_file" if "source_file" in table.columns else "file_path")
-        dealt = table.withColumn("delivery", F.pmod(F.hash(export), F.lit(deliveries)))
+        if (count := len(table.inputFiles())) > 1:
+            return watch(spark, input_path(data_dir, declared), declared, ceil(count / _BATCHES))
+        export = "source_file" if "source_file" in table.columns else "file_path"
+        dealt = table.withColumn("delivery", F.pmod(F.hash(export), F.lit(_BATCHES)))
         dealt.write.mode("overwrite").partitionBy("delivery").parquet(folder)
         count = sum(len(files.names_in(spark, f"{folder}/{name}")) for name in files.names_in(spark, folder))
         files.create_json(spark, marker, {"files": count})
-    return watch(spark, folder, declared, ceil(files.read_json(spark, marker)["files"] / deliveries))
+    return watch(spark, folder, declared, ceil(files.read_json(spark, marker)["files"] / _BATCHES))
 
 
 def work_off(stream: DataFrame, state_dir: str, take: Callable[[DataFrame, int], None], mode: str = "append") -> None:

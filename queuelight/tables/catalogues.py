@@ -33,10 +33,10 @@ def work_calendar(lists: DataFrame) -> WorkCalendar:
     """The calendar with the listed holidays. Entries that are no date are reported and ignored."""
     entries = lists.where(F.col("list_name") == "holidays")
     # One row per distinct day, however long the list.
-    days = entries.groupBy(day_first_date("fecha")).agg(F.count("*"), F.min("row_no")).collect()
-    for day, count, first_row in days:
+    days = entries.groupBy(day_first_date("fecha")).agg(F.count("*"), F.min(F.struct("row_no", "fecha"))).collect()
+    for day, count, first in days:
         if day is None:
-            log.warning("ignored %d unreadable holiday dates, the first in row %s", count, first_row)
+            log.warning("ignored %d unreadable holiday dates, the first in row %s: %r", count, *first)
     return WorkCalendar(day for day, _, _ in days if day is not None)
 
 

@@ -8,6 +8,9 @@ from queuelight.session import build_session
 from tests.rough import write_rough_copy
 from tests.support import configured, sample_dir
 
+# Small tables finish before the optimising compiler or a large young generation would pay off.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn1g -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -15,9 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "queuelight tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # Small tables finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the session's zone shows.

@@ -94,7 +94,7 @@ def test_large_files_new_measures_and_workbook_dates(spark, tmp_path):
     save(root / "contactos/lines.csv", csv_bytes([header, ["two", "Chat", 'a\n"b"'], *plain], "\t", "utf-16-le"))
     save(root / "contactos/too_long.csv", csv_bytes([header, *plain, ["x"] * 11]))
     save(
-        root / "auxiliares/a.csv",
+        root / "auxiliares/a+b 100%ñ.csv",
         csv_bytes([[*schemas.AGENT_INTERVALS.required, "Yoga.Time"], [*"abc", *[1] * 8, 7.5]]),
     )
     save(
@@ -104,7 +104,9 @@ def test_large_files_new_measures_and_workbook_dates(spark, tmp_path):
     # Made up for the test: not a workbook at all.
     save(root / "arbol/broken.xlsx", b"broken")
 
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+    # The second limit makes any attempt to read a large file as one value fail.
+    limits = {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.sources.binaryFile.maxLength": 5000}
+    with configured(spark, limits):
         sizes = dict(ingest_folder(spark, str(root), str(tmp_path), large_file_bytes=5000).collect())
 
     assert sizes == dict.fromkeys(sizes, 0) | {"contacts": 1801, "agent_intervals": 1, "roster": 1}
@@ -116,7 +118,8 @@ def test_large_files_new_measures_and_workbook_dates(spark, tmp_path):
         (i, None if q == "NA" else q, SAVED) for i, _, q in plain
     ]
     assert contacts["lines.csv", 1] == ("two", 'a\n"b"', SAVED)
-    assert stored(tmp_path, "agent_intervals")[0]["yoga.time"] == 7.5
+    (interval,) = stored(tmp_path, "agent_intervals")
+    assert (interval["source_file"], interval["yoga.time"]) == ("a+b 100%ñ.csv", 7.5)
     (person,) = stored(tmp_path, "roster")
     assert (person["fecha_de_contratacion"], person["id_nice"], person["sheet_date"]) == (
         "05/01/2024",

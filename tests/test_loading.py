@@ -15,6 +15,8 @@ from queuelight.tables.intervals import AGENT_INTERVAL_KEY, NOT_STATES
 from tests.export_files import ExportFile, csv_bytes, sheet_xml, workbook_bytes
 from tests.support import assert_same_rows, rows_of, sample_dir, write_inputs
 
+pytestmark = pytest.mark.usefixtures("tiny_groups")
+
 SAVED = datetime(2024, 5, 1)
 
 

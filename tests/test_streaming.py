@@ -1,5 +1,7 @@
 """Streams that stop at the worst moment: after a batch is stored, but before its progress is saved."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from queuelight.definitions import sql_definition
 from queuelight.jobs import JOBS
 from queuelight.sources.schemas import CONTACTS
-from queuelight.streaming.contacts import follow_caller_sessions
+from queuelight.streaming.contacts import follow_caller_sessions, stream_latest_contacts
 from queuelight.streaming.running import watch
 from tests.support import assert_matches_definition, configured, exported, rows_of, sample_dir
 
@@ -40,6 +42,22 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, tmp_path, monkeypatc
     assert seen == [0, 1, 1, 2]
 
 
+def test_a_table_of_several_files_is_followed_as_it_grows(spark, tmp_path):
+    def arrive(contact, queue, day):
+        row = {"id_de_contacto": contact, "cola": queue, "file_date": datetime(2024, 1, day)}
+        exported(spark, CONTACTS, [row]).write.mode("append").parquet(f"{tmp_path}/contacts.parquet")
+
+    def current():
+        return rows_of(stream_latest_contacts(spark, str(tmp_path), f"{tmp_path}/state"), "contact_id")
+
+    arrive("withdrawn", None, 20)
+    arrive("kept", "q", 20)
+    assert current() == [("kept",)]
+    arrive("withdrawn", "q", 1)
+    arrive("new", "q", 1)
+    assert current() == [("kept",), ("new",)]
+
+
 def test_a_late_call_joins_two_sessions(spark, tmp_path):
     def deliver(*starts):
         rows = [
