@@ -30,7 +30,8 @@ CREATE MACRO wall_time(arg) AS
     );
 CREATE MACRO mixed_time(arg) AS
     coalesce(
-        wall_time(arg) - coalesce(TRY_CAST(ltrim(regexp_extract(trimmed(arg), '[+-]\d\d:\d\d$'), '+') AS INTERVAL), INTERVAL 0 HOUR),
+        wall_time(arg) - coalesce(TRY_CAST(ltrim(regexp_extract(trimmed(arg), '[+-]\d\d:\d\d$'), '+') AS INTERVAL),
+            INTERVAL 0 HOUR),
         try_strptime(
             regexp_extract(trimmed(arg), '^\d\d?/\d\d?/\d{4}( \d\d?:\d\d(:\d\d)?)?$'),
             ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y']

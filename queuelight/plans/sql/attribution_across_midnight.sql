@@ -1,6 +1,7 @@
 WITH sales AS (
     SELECT feed, source_file, row_no, customer_id, amount,
-        CASE WHEN regexp_matches(trimmed(time_text), '(Z|[+-]\d\d:\d\d)$') THEN local_time(sold_at) ELSE sold_at END AS sold_local
+        CASE WHEN regexp_matches(trimmed(time_text), '(Z|[+-]\d\d:\d\d)$') THEN local_time(sold_at) ELSE sold_at END
+            AS sold_local
     FROM newest_sales
 )
 SELECT s.*, c.case_id, c.opened_at, CAST(floor(epoch(s.sold_local - c.opened_at)) AS BIGINT) AS seconds_after,

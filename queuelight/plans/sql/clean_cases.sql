@@ -1,9 +1,11 @@
 SELECT tidy(radicado) AS case_id, tidy(producto) AS level_1, tidy(tipo) AS level_2, tidy(subtipo) AS level_3,
     lower(tidy(id_llamada_de_contacto)) AS contact_id, tidy(numero_documento_del_cliente) AS customer_id,
-    coalesce(MAP {'Whatsapp': 'Chat', 'Chat': 'Chat', 'Pagina Web': 'Chat', 'Telefonico': 'Voz', 'Correo Electronico': 'Correo'}
+    coalesce(MAP {'Whatsapp': 'Chat', 'Chat': 'Chat', 'Pagina Web': 'Chat', 'Telefonico': 'Voz',
+        'Correo Electronico': 'Correo'}
         [tidy(canal_de_atencion)], 'Otros') AS channel,
     tidy(se_resolvio_el_contacto) AS resolved, tidy(ofrecimiento_efectivo) AS offer,
-    mixed_time(fecha_de_inicio) AS opened_at, mixed_time(fecha_fin) AS closed_at, mixed_time(fecha_ultimo_cambio) AS changed_at,
+    mixed_time(fecha_de_inicio) AS opened_at, mixed_time(fecha_fin) AS closed_at,
+    mixed_time(fecha_ultimo_cambio) AS changed_at,
     CAST(opened_at AS DATE) AS start_date, CAST(closed_at AS DATE) AS end_date,
     coalesce(as_whole(en_dias), 0) AS en_dias,
     coalesce(as_whole(sla_dias), 0) AS sla_dias,

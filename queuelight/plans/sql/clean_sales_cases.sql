@@ -1,7 +1,8 @@
 SELECT plain(radicado) AS case_id, plain(producto) AS level_1, plain(tipo) AS level_2, plain(subtipo) AS level_3,
     coalesce(lower(plain(id_llamada_de_contacto)), '') AS contact_id,
     coalesce(plain(numero_documento_del_cliente), '') AS customer_id,
-    coalesce(MAP {'Whatsapp': 'Chat', 'Chat': 'Chat', 'Pagina Web': 'Chat', 'Telefonico': 'Voz', 'Correo Electronico': 'Correo'}
+    coalesce(MAP {'Whatsapp': 'Chat', 'Chat': 'Chat', 'Pagina Web': 'Chat', 'Telefonico': 'Voz',
+        'Correo Electronico': 'Correo'}
         [plain(canal_de_atencion)], 'Otros') AS channel,
     plain(se_resolvio_el_contacto) AS resolved, plain(ofrecimiento_efectivo) AS offer,
     local_time(mixed_time(fecha_de_inicio)) AS opened_at,

@@ -1,5 +1,6 @@
 WITH people AS (
-    SELECT coalesce(identificacion, '-') AS national_id, coalesce(id_workday, '-') AS hr_id, coalesce(id_nice, '-') AS scheduling_id,
+    SELECT coalesce(identificacion, '-') AS national_id, coalesce(id_workday, '-') AS hr_id,
+        coalesce(id_nice, '-') AS scheduling_id,
         coalesce(nullif(tidy(nombre), ''), '-') AS agent_name,
         coalesce(nullif(tidy(jefe_inmediato), ''), '-') AS supervisor,
         coalesce(nullif(tidy(lider), ''), '-') AS leader,

@@ -1,7 +1,8 @@
 WITH reasons AS (
     SELECT tidy(producto) AS level_1, tidy(tipo) AS level_2, tidy(subtipo) AS level_3,
         coalesce(tidy(pri), 'N/A') AS priority,
-        CASE WHEN tidy(predefinido) ILIKE '%fcr si%' THEN 'SI' WHEN tidy(predefinido) ILIKE '%fcr no%' THEN 'NO' ELSE 'N/A' END AS fcr_marker,
+        CASE WHEN tidy(predefinido) ILIKE '%fcr si%' THEN 'SI' WHEN tidy(predefinido) ILIKE '%fcr no%' THEN 'NO'
+            ELSE 'N/A' END AS fcr_marker,
         coalesce(as_whole(ans), 0) AS ans_days,
         coalesce(tidy(dia), 'Calendario') AS ans_day_type,
         coalesce(tidy(bo), 'N/A') AS back_office,

@@ -1,4 +1,5 @@
-SELECT s.customer_id, s.sold_at, s.sale_date, order_code, order_sequence, client_name, client_last_name, sla_type, courrier,
+SELECT s.customer_id, s.sold_at, s.sale_date, order_code, order_sequence, client_name, client_last_name, sla_type,
+    courrier,
     mixed_time(estimate_delivery_date) AS delivery_at, as_whole(quantity_sku) AS quantity_sku,
     as_cents(as_exact(total_value)) AS total_value,
     as_cents(as_exact(shipping_value)) AS shipping_value,

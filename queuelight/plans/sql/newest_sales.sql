@@ -12,8 +12,10 @@ WITH newest AS (
         PARTITION BY feed, CASE feed
             WHEN 'vouchers' THEN [supplier, order_id, order_date, numero_documento]
             WHEN 'insurance' THEN [fecha_homologada, nro_documento, puntos_redimidos, pagado_dinero, puntos_red_dinero]
-            WHEN 'ecommerce' THEN [order_code, order_sequence, creation_date, client_document, client_name, client_last_name,
-                quantity_sku, total_value, shipping_value, sku_total_price, sla_type, courrier, estimate_delivery_date, payment_value]
+            WHEN 'ecommerce' THEN [order_code, order_sequence, creation_date, client_document, client_name,
+                client_last_name,
+                quantity_sku, total_value, shipping_value, sku_total_price, sla_type, courrier, estimate_delivery_date,
+                payment_value]
             ELSE [fecha, hora, agencia, estado, servicios, tipo, total_dinero, numero_de_documento_del_titular] END
         ORDER BY (file_date, source_file, row_no) DESC
     ) = 1

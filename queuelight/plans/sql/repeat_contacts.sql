@@ -7,4 +7,5 @@ SELECT contact_id, customer_id, start_date, taxonomy_id,
     CAST(reason_position > 1 AS INTEGER) AS is_recontact
 FROM contact_first_case
 WHERE coalesce(method, '') NOT IN ('Transferir', 'Saliente')
-WINDOW same_day AS (PARTITION BY customer_id, start_date), same_reason AS (PARTITION BY customer_id, start_date, taxonomy_id)
+WINDOW same_day AS (PARTITION BY customer_id, start_date),
+    same_reason AS (PARTITION BY customer_id, start_date, taxonomy_id)

@@ -5,4 +5,5 @@ WITH ahead AS (
     FROM roster_snapshot
 )
 SELECT * FROM ahead
-QUALIFY sheet_date = max(sheet_date) OVER (PARTITION BY identificacion, id_workday, login, load_date) AND hoja <> 'Bajas'
+QUALIFY sheet_date = max(sheet_date) OVER (PARTITION BY identificacion, id_workday, login, load_date)
+    AND hoja <> 'Bajas'

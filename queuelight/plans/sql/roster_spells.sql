@@ -4,7 +4,8 @@ WITH marked AS (
     FROM roster_history
     WINDOW person AS (PARTITION BY identificacion, id_workday, login ORDER BY load_date)
 ), numbered AS (
-    SELECT *, count_if(begins) OVER (PARTITION BY identificacion, id_workday, login ORDER BY load_date) AS spell FROM marked
+    SELECT *, count_if(begins) OVER (PARTITION BY identificacion, id_workday, login ORDER BY load_date) AS spell
+        FROM marked
 )
 SELECT identificacion, id_workday, login, min(load_date) AS valid_from, max(load_date) AS valid_to,
     servicio, jefe_inmediato, estado, count(*) AS days,

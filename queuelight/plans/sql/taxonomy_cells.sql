@@ -1,7 +1,8 @@
 -- The cells under the headers of every workbook that has them all.
 WITH lines AS (
     SELECT * REPLACE (CASE folder WHEN 'history' THEN cells[3:] ELSE cells END AS cells),
-        row_number() OVER (PARTITION BY folder, source_file ORDER BY row_no) - CASE folder WHEN 'history' THEN 1 ELSE 2 END AS line
+        row_number() OVER (PARTITION BY folder, source_file ORDER BY row_no) - CASE folder WHEN 'history' THEN 1
+            ELSE 2 END AS line
     FROM taxonomy_sheets
     WHERE row_no <> 1 AND cells[CASE folder WHEN 'history' THEN 2 ELSE 3 END] IS NOT NULL
 )

@@ -12,13 +12,16 @@ WITH wanted AS (
     SELECT DISTINCT lookup, list_transform(parts, lambda part: tidy(part)) AS parts FROM offered
 ), outcomes AS (
     SELECT w.lookup, usable, r.lookup IS NOT NULL AS found_when_tidied,
-        CASE WHEN usable THEN (SELECT count(*) FROM offered o WHERE o.lookup = w.lookup AND o.parts IS NOT DISTINCT FROM w.parts) END AS n
+        CASE WHEN usable THEN (SELECT count(*) FROM offered o WHERE o.lookup = w.lookup AND o.parts
+            IS NOT DISTINCT FROM w.parts) END AS n
     FROM wanted w
-    LEFT JOIN respelt r ON r.lookup = w.lookup AND r.parts IS NOT DISTINCT FROM list_transform(w.parts, lambda part: tidy(part))
+    LEFT JOIN respelt r ON r.lookup = w.lookup AND r.parts
+        IS NOT DISTINCT FROM list_transform(w.parts, lambda part: tidy(part))
 )
 SELECT lookup, count(usable) AS left_rows, count(*) FILTER (NOT usable) AS no_key, count(*) FILTER (n = 0) AS unmatched,
     count(*) FILTER (n = 1) AS matched_once, count(*) FILTER (n > 1) AS matched_many,
-    CAST(coalesce(sum(n - 1) FILTER (n > 1), 0) AS BIGINT) AS extra_rows, count(*) FILTER (n = 0 AND found_when_tidied) AS recoverable
+    CAST(coalesce(sum(n - 1) FILTER (n > 1), 0) AS BIGINT) AS extra_rows,
+    count(*) FILTER (n = 0 AND found_when_tidied) AS recoverable
 FROM unnest(['contact_agent', 'contact_skill', 'case_adviser', 'case_reason']) AS lookups(lookup)
 LEFT JOIN outcomes USING (lookup)
 GROUP BY ALL

@@ -11,6 +11,7 @@ WITH times AS (
 SELECT s.source, count(t.source) - count(raw) AS null_rows, count(raw) - count(parsed) AS unreadable_rows,
     count(parsed) AS parsed_rows, min(parsed) AS earliest, max(parsed) AS latest,
     count(DISTINCT date_trunc('hour', parsed)) AS distinct_hours
-FROM unnest(['contacts', 'crm_cases', 'case_comments', 'agent_intervals', 'vouchers', 'insurance', 'ecommerce', 'travel']) s(source)
+FROM unnest(['contacts', 'crm_cases', 'case_comments', 'agent_intervals', 'vouchers', 'insurance', 'ecommerce',
+    'travel']) s(source)
 LEFT JOIN times t ON t.source = s.source
 GROUP BY ALL

@@ -17,7 +17,8 @@ WITH handled AS (
 ), teams AS (
     SELECT lower(login) AS agent, first(supervisor ORDER BY roster_id) AS supervisor FROM dim_roster GROUP BY ALL
 )
-SELECT agent, work_month, supervisor, contacts, mean_talk_seconds, cases, resolved_cases, accepted_offers, mean_satisfaction,
+SELECT agent, work_month, supervisor, contacts, mean_talk_seconds, cases, resolved_cases, accepted_offers,
+    mean_satisfaction,
     rank() OVER (PARTITION BY supervisor, work_month ORDER BY resolved_cases DESC) AS team_rank
 FROM talk
 JOIN outcomes USING (agent, work_month)

@@ -1,5 +1,6 @@
 WITH posted AS (
-    SELECT *, (SELECT min(servicio_factura) FROM roster_history WHERE lower(login) = agent AND load_date = work_date) AS billed_service
+    SELECT *, (SELECT min(servicio_factura) FROM roster_history WHERE lower(login) = agent AND load_date = work_date)
+        AS billed_service
     FROM worked_seconds
 )
 SELECT month_of(work_date) AS work_month, billed_service,

@@ -8,10 +8,12 @@ WITH RECURSIVE links AS (
 ), reached AS (
     SELECT customer_id, customer_id AS other FROM clean_cases WHERE present(customer_id)
     UNION
-    SELECT r.customer_id, b.customer_id FROM reached r JOIN private a ON a.customer_id = r.other JOIN private b USING (phone)
+    SELECT r.customer_id, b.customer_id FROM reached r JOIN private a
+        ON a.customer_id = r.other JOIN private b USING (phone)
 ), members AS (
     SELECT customer_id, min(other) AS group_id, count(*) AS group_customers FROM reached GROUP BY ALL
 ), phones AS (
-    SELECT group_id, count(DISTINCT phone) AS group_phones FROM members LEFT JOIN private USING (customer_id) GROUP BY ALL
+    SELECT group_id, count(DISTINCT phone) AS group_phones FROM members LEFT JOIN private USING (customer_id)
+        GROUP BY ALL
 )
 SELECT members.*, group_phones FROM members JOIN phones USING (group_id)

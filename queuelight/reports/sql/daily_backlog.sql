@@ -4,7 +4,8 @@ WITH case_days AS (
     FROM current_cases
     WHERE start_date IS NOT NULL
 )
-SELECT level_1, report_date, count(*) FILTER (start_date = report_date) AS opened, count(*) FILTER (closes_on = report_date) AS closed,
+SELECT level_1, report_date, count(*) FILTER (start_date = report_date) AS opened,
+    count(*) FILTER (closes_on = report_date) AS closed,
     count(*) FILTER (start_date <= report_date AND (closes_on IS NULL OR closes_on > report_date)) AS backlog
 FROM case_days
 GROUP BY ALL

@@ -1,4 +1,5 @@
-SELECT trimmed(numero_de_telefono_del_cliente) AS phone, count(*) AS estimated_rows, CAST(sum(count(*)) OVER () AS BIGINT) AS total_rows
+SELECT trimmed(numero_de_telefono_del_cliente) AS phone, count(*) AS estimated_rows,
+    CAST(sum(count(*)) OVER () AS BIGINT) AS total_rows
 FROM contacts
 WHERE present(numero_de_telefono_del_cliente)
 GROUP BY 1

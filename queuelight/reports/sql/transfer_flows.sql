@@ -1,7 +1,8 @@
 WITH volumes AS (
     SELECT queue, count(*) AS from_contacts FROM latest_contacts GROUP BY ALL
 )
-SELECT a.queue AS from_queue, b.queue AS to_queue, count(*) AS transfers, from_contacts, count(*) / from_contacts AS transfer_rate
+SELECT a.queue AS from_queue, b.queue AS to_queue, count(*) AS transfers, from_contacts,
+    count(*) / from_contacts AS transfer_rate
 FROM latest_contacts a
 JOIN latest_contacts b ON b.previous_id = a.contact_id AND present(a.contact_id)
 JOIN volumes v ON v.queue = a.queue

@@ -1,7 +1,8 @@
 WITH usable AS (
     SELECT queue, start_date FROM latest_contacts WHERE present(queue) AND start_date IS NOT NULL
 ), grid AS (
-    SELECT queue, unnest((SELECT list(DISTINCT start_date) FROM usable)) AS work_date FROM (SELECT DISTINCT queue FROM usable)
+    SELECT queue, unnest((SELECT list(DISTINCT start_date) FROM usable)) AS work_date
+        FROM (SELECT DISTINCT queue FROM usable)
 ), days AS (
     SELECT g.queue, work_date, count(u.queue) AS contacts,
         median(count(u.queue)) OVER (PARTITION BY g.queue, isodow(work_date)) AS usual

@@ -5,7 +5,8 @@ WITH copies AS (
     SELECT j.* FROM judged_cases j
     JOIN copies USING (source_file, row_no)
     WHERE present(case_id)
-    QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY (j.file_date, j.source_file, last_row) DESC, taxonomy_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY (j.file_date, j.source_file, last_row) DESC,
+        taxonomy_id) = 1
 )
 SELECT level_1, channel, count(*) AS open_cases, count(*) FILTER (DATE '2024-04-10' - start_date > ans_days) AS overdue,
     min(opened_at) AS oldest_opened

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, time_bucket(INTERVAL 30 MINUTE, started_at) - unnest([INTERVAL 0 MINUTE, INTERVAL 30 MINUTE]) AS window_start
+    SELECT *, time_bucket(INTERVAL 30 MINUTE, started_at) - unnest([INTERVAL 0 MINUTE, INTERVAL 30 MINUTE])
+        AS window_start
     FROM typed_contacts
     WHERE contact_id IS NOT NULL AND present(raw_queue) AND started_at IS NOT NULL
 )
