@@ -5,8 +5,10 @@ Each lies in a new folder of its own, which is removed when the application ends
 """
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queuelight import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,11 +48,23 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     _remove_later(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Run a computation of several staged steps, and keep only its staged result.
+
+    Spark frees each step's shuffle as soon as the step is written, so the disk holds one step at a time.
+    """
+    with scratch_scope(spark), _freeing_shuffles(spark):
+        outcome = stage(compute())
+        kept = _made_in_scope.get().pop()
+    _made_in_scope.get([]).append(kept)
+    return outcome
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once as a reliable checkpoint, which also keeps partitions and row order."""
     context = rows.sparkSession.sparkContext
@@ -72,6 +90,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Left on, the setting would make a second action on any DataFrame fetch shuffle files that are gone."""
+    with _cleanup_lock:
+        borrowed = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        if borrowed:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if borrowed:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def _remove_later(spark: SparkSession, own_folder: str) -> None:
     system, location = files.locate(spark, own_folder)
     system.deleteOnExit(location)
