@@ -1,13 +1,37 @@
-"""The operators applied to the corpus tables of a folder, with the parameters used in production."""
+"""The operators applied to the corpus tables of a folder, with the parameters used in production.
 
-from pyspark.sql import DataFrame, SparkSession
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+"""
+
+import os
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelight.llm.frames import read_table
+from queuelight.llm.extraction import extract_main_text
+from queuelight.llm.frames import over_texts, read_table
 from queuelight.llm.jaccard import link_similar
+from queuelight.llm.learned_search import LearnedIndex
+from queuelight.llm.maxent import score_texts
+from queuelight.llm.packing import pack_documents
+from queuelight.llm.pieces import encode_pieces, load_piece_model
+from queuelight.llm.pivot_search import PivotIndex
+from queuelight.llm.quality import QualityModel, fit_quality
 from queuelight.llm.repeats import remove_repeats
+from queuelight.llm.toxicity import ToxicityModel, fit_toxicity
+from queuelight.llm.words import Words
 
 REPEAT_WINDOW = 35
+LEAST_POSITIVE_SCORE = 0.3
+SEQUENCE_TOKENS = 1024
+
+
+def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the article without menus, adverts, comments and markup."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +41,85 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model that learned from six sevenths of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
+    return score_texts(docs, training=~F.col("held_out"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic. A quarter of the labels are held out."""
+    return _verdicts(spark, data_dir, toxicity_model(spark, data_dir).score(), _in_fold(2, of=4))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others found with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return LearnedIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in training sequences that never hold one source or one text twice."""
+    return pack_by_words(read_table(spark, data_dir, "documents"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document, its SentencePiece ids and whether they decode to its text.
+
+    The model is by default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = load_piece_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("bigint")
+    return encoded.select("doc_id", n_pieces.alias("n_pieces"), "piece_ids", "round_trip")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is of good quality. A fifth of the labels are held out."""
+    return _verdicts(spark, data_dir, quality_model(spark, data_dir).score(), _in_fold(0, of=5))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the 10 others with the largest inner product in steps of 1/1024."""
+
+    def in_steps(component: Column) -> Column:
+        scaled = 1024 * component.cast("double")
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", in_steps))
+    return PivotIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of documents that share nine tenths of their three-word shingles."""
     linked = link_similar(read_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.9)
     return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    return fit_quality(*_training_tables(spark, data_dir, "quality", held_out=_in_fold(0, of=5)))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    return fit_toxicity(*_training_tables(spark, data_dir, "toxic", held_out=_in_fold(2, of=4)))
+
+
+def pack_by_words(docs: DataFrame) -> DataFrame:
+    """Pack documents, counting their words and one end mark as tokens, with equal texts as the clusters."""
+    tokens = over_texts(lambda texts: pa.array(Words(texts).counts + 1), "bigint", "text")
+    return pack_documents(docs, SEQUENCE_TOKENS, tokens, "source", cluster=F.hex(F.xxhash64("text")))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+def _training_tables(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> tuple[DataFrame, DataFrame]:
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+    return read_table(spark, data_dir, "documents"), labels
+
+
+def _verdicts(spark: SparkSession, data_dir: str, score: Column, held_out: Column) -> DataFrame:
+    scored = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_POSITIVE_SCORE).cast("int"))
