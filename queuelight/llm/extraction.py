@@ -4,20 +4,21 @@ The paragraphs of an article share one path of tags from the root, and that path
 text and punctuation on few nodes. Per page:
 
 1. Text length and punctuation are aggregated per path, as totals and as ratios per node.
-2. The four figures are fused into one score, damped for links and for parts that call themselves furniture.
+2. The four figures are fused into one score. Links and parts that call themselves furniture earn none.
 3. Scores are smoothed over the tree of paths, so that the headings, lists and quotations beside a strong
    path share in its score.
 4. The text on every path that reaches a share of the best score is the content.
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from queuelight.llm.frames import over_texts
-from queuelight.llm.markup import HEADINGS, Element, Page
+from queuelight.llm.markup import Block, Element, Page
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -36,34 +37,31 @@ _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 _LAYOUT_TAGS = frozenset("article div main section table td".split())
 _GROUPING_TAGS = frozenset("blockquote dl li ol tbody ul".split())
 
-_FURNITURE_WEIGHT = 1e-4
 _ARTICLE_WEIGHT = 4.0
 _STRANGER_WEIGHT = 0.25
 
 
 @dataclass(eq=False)
 class _Path:
-    """A path of block tags from the root, with the totals of the text that stands directly at its end."""
+    """A path of tags from the root, with the totals of the unlinked text that stands directly at its end."""
 
     tag: str
     parent: "_Path | None"
     furniture: bool = False
     nodes: int = 0
     length: int = 0
-    linked: int = 0
     punctuation: int = 0
     holders: set[Element] = field(default_factory=set)
 
     def __post_init__(self) -> None:
-        outer = self.parent
-        self.trust = (outer.trust if outer else 1.0) * (_FURNITURE_WEIGHT if self.furniture else 1.0)
-        self.article = self if self.tag == "article" else outer and outer.article
+        self.article = self if self.tag == "article" else self.parent and self.parent.article
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Set ``text`` to the article in each page's whole ``html``, as :func:`main_text` gives it.
 
-    Every row comes back, repeated ones too. Null or empty markup, and markup without text, give an empty text.
+    Every row comes back, repeated ones too. Null or empty markup, and a page of nothing but
+    furniture and links, give an empty text.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -79,32 +77,49 @@ def main_text(source: str, threshold: float = 0.5) -> str:
     Character references are decoded, and white space within a block becomes one space.
     """
     page = Page(source)
-    path_of = _aggregate(page)
-    paths = list(dict.fromkeys(path_of.values()))
+    paths, leaves = _aggregate(page)
     scores = _smooth(paths, _fuse(paths))
-    least = threshold * max(scores.values(), default=0)
-    return "\n\n".join(block.text for block in page.blocks if scores[path_of[block.element]] >= least)
+    least = threshold * max(scores.values())
+    chosen = (block.text for block, leaf in zip(page.blocks, leaves, strict=True) if scores[leaf] >= least > 0)
+    return "\n\n".join(chosen)
 
 
-def _aggregate(page: Page) -> dict[Element, _Path]:
-    """The path of every element, parents first, with the page's text added up per path."""
+def _aggregate(page: Page) -> tuple[list[_Path], list[_Path]]:
+    """All paths, parents first, with the page's text added up on them; and the path of each block."""
     root, *elements = page.elements
-    path_of, known = {root: _Path(root.tag, None)}, {}
+    frames, known = _frames(page), {}
+
+    def step(tag: str, parent: _Path | None, furniture: bool, variant: object = None) -> _Path:
+        if (key := (tag, parent, furniture, variant)) not in known:
+            known[key] = _Path(tag, parent, furniture)
+        return known[key]
+
+    path_of, leaves = {root: step(root.tag, None, False)}, []
     for element in elements:
         parent = path_of[element.parent]
-        step = (element.tag, parent, _is_furniture(element, in_article=parent.article is not None))
-        key = (*step, _variant(element, parent))
-        if key not in known:
-            known[key] = _Path(*step)
-        path_of[element] = known[key]
+        furniture = parent.furniture or (element not in frames and _is_furniture(element, bool(parent.article)))
+        path_of[element] = step(element.tag, parent, furniture, _variant(element, parent))
+    for block in page.blocks:
+        leaf = path_of[block.element]
+        leaves.append(leaf := step("a", leaf, True) if _is_link(block, leaf) else leaf)
+        leaf.nodes += 1
+        leaf.length += len(block.text) - block.linked
+        leaf.punctuation += len(_PUNCTUATION.findall(block.text))
+        leaf.holders.add(block.element.parent)
+    return list(known.values()), leaves
+
+
+def _frames(page: Page) -> set[Element]:
+    """The elements that wrap the page, whatever they are called: most of its text, and its headline or a whole form."""
+    length, headed = Counter(), {element for element in page.elements if element.tag in ("h1", "main")}
     for block in page.blocks:
-        path = path_of[block.element]
-        path.nodes += 1
-        path.length += len(block.text)
-        path.linked += block.linked
-        path.punctuation += len(_PUNCTUATION.findall(block.text))
-        path.holders.add(block.element.parent)
-    return path_of
+        length[block.element] += len(block.text)
+    for element in reversed(page.elements):
+        length[element.parent] += length[element]
+        if element in headed:
+            headed.add(element.parent)
+    wrappers = (element for element in page.elements if element.tag in _LAYOUT_TAGS or element.tag == "form")
+    return {e for e in wrappers if length[e] > (0.5 if e in headed else 0.9 if e.tag == "form" else 1) * length[None]}
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
@@ -114,6 +129,11 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     return bool(marks - {"header"} if in_article else marks)
 
 
+def _is_link(block: Block, path: _Path) -> bool:
+    """Whether a block's path ends in a link. A paragraph or an article's headline is text even if it links elsewhere."""
+    return block.linked > 0.6 * len(block.text) and path.tag != "p" and not (path.tag == "h1" and path.article)
+
+
 def _variant(element: Element, parent: _Path) -> object:
     """What tells apart sibling containers of one tag: the first class or id, or else being a column of the layout."""
     if element.tag not in _LAYOUT_TAGS:
@@ -125,54 +145,49 @@ def _variant(element: Element, parent: _Path) -> object:
 
 
 def _fuse(paths: list[_Path]) -> dict[_Path, float]:
-    """One score for each path with text: the geometric mean of its totals and ratios, with the dampers applied.
+    """One score for each path: the geometric mean of its text length, its punctuation and their two ratios.
 
     A ratio counts a path's nodes and the containers they stand in, since an article's paragraphs share
     one container whereas every teaser or comment has its own. The parts under the headline weigh more.
     """
-    headed = {path.parent for path in paths if path.tag == "h1" and path.linked < path.length}
-    scores = {}
+    headed = {path.parent for path in paths if path.tag == "h1" and path.length and not path.furniture}
+    scores = dict.fromkeys(paths, 0.0)
     for path in paths:
         if path.parent in headed:
             headed.add(path)
-        if path.nodes:
-            unlinked = (path.length - path.linked + 0.01) / path.length
-            length, punctuation = unlinked * path.length, unlinked * (path.punctuation + 1 + path.length / 200)
+        if path.length and not path.furniture:
+            # Long text counts for something even in a script without punctuation.
+            length, punctuation = path.length, path.punctuation + 1 + path.length / 200
             spread = (path.nodes * len(path.holders) ** 3) ** 0.25
             fused = (length * (length / spread) * punctuation * (punctuation / spread)) ** 0.25
-            scores[path] = fused * path.trust * _ARTICLE_WEIGHT ** (bool(path.article) + (path in headed))
+            scores[path] = fused * _ARTICLE_WEIGHT ** (bool(path.article) + (path in headed))
     return scores
 
 
 def _smooth(paths: list[_Path], fused: dict[_Path, float]) -> dict[_Path, float]:
     """Let each path share in the best score of its container, as far as the steps between them look like prose."""
     reaching = dict.fromkeys(paths, 0.0)
-    for path, score in fused.items():
+    for path in filter(fused.get, paths):
         container = _container(path)
-        reaching[container] = max(reaching[container], score)
+        reaching[container] = max(reaching[container], fused[path])
     for path in paths[1:]:
-        stranger = path.tag == "article" and path.parent.article
-        passed_on = _FURNITURE_WEIGHT if path.furniture else _STRANGER_WEIGHT if stranger else 1.0
+        nested_article = path.tag == "article" and path.parent.article
+        passed_on = 0.0 if path.furniture else _STRANGER_WEIGHT if nested_article else 1.0
         reaching[path] = max(reaching[path], passed_on * reaching[path.parent])
 
-    def kinship(path: _Path) -> float:
-        mostly_links = path.linked > 0.6 * path.length and not (path.tag in HEADINGS and path.parent is path.article)
-        return _STRANGER_WEIGHT if mostly_links or (path.tag == "div" and path not in containers) else 1.0
-
-    containers = {_container(max(fused, key=fused.get))} if fused else set()
-    return {path: max(score, kinship(path) * reaching[path]) for path, score in fused.items()}
+    # Bare text in a box of its own, among paragraphs, is an insert unless it scores by itself.
+    home = _container(max(paths, key=fused.get))
+    share = {path: _STRANGER_WEIGHT if path.tag == "div" and path is not home else 1.0 for path in paths}
+    return {path: max(fused[path], share[path] * reaching[path]) for path in paths}
 
 
 def _container(path: _Path) -> _Path:
     """The path that encloses the piece of writing which this one is part of."""
-    if path.article and path.article.trust == path.trust:
+    if path.article:
         return path.article
-    if path.tag in _LAYOUT_TAGS or path.furniture or not path.parent:
+    if path.tag in _LAYOUT_TAGS or not path.parent:
         return path
-    container = path.parent
-    repeated = len(path.holders) > 1
-    while container.parent and not container.furniture:
-        if container.tag not in _GROUPING_TAGS and not (repeated and container.parent.parent):
-            break
+    container, repeated = path.parent, len(path.holders) > 1
+    while container.parent and (container.tag in _GROUPING_TAGS or (repeated and container.parent.parent)):
         container, repeated = container.parent, False
     return container

@@ -55,8 +55,7 @@ def score_texts(docs: DataFrame, training: Column, phases: int = 4, frequent_wor
 
     def compute() -> DataFrame:
         texts = docs.where(training).select(F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("lot"))
-        counted = texts.select("text").mapInArrow(_count_tokens, _COUNTS).groupBy("token")
-        counts = stage(counted.agg(F.min("word_class").alias("word_class"), F.sum("count").alias("count")))
+        counts = stage(count_tokens(texts))
         model = MaxentModel.from_counts(counts, frequent_words)
         shards = math.ceil(model.tokens / phases / _SHARD_TOKENS)
         for phase in range(phases if shards else 0):
@@ -66,6 +65,12 @@ def score_texts(docs: DataFrame, training: Column, phases: int = 4, frequent_wor
     return stage_outcome(docs.sparkSession, compute)
 
 
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """Every distinct ``token`` with its ``word_class`` and ``count``."""
+    counted = texts.select("text").mapInArrow(_count_tokens, _COUNTS).groupBy("token")
+    return counted.agg(F.min("word_class").alias("word_class"), F.sum("count").alias("count"))
+
+
 class Tokens:
     """The tokens of a batch of texts: a hash and a class for each, and the bounds of each text among them."""
 

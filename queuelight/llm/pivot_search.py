@@ -73,7 +73,7 @@ class PivotIndex:
         The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, which is an exact integer
         for integer vectors. Ties go to the smaller id. With fewer than ``k`` candidates all are listed.
         """
-        pivots, spans = self.pivots, self.spans
+        pivots, ring_bounds = self.pivots, self.ring_bounds()
         search_shard = partial(_search_annuli, pivots, k)
         asking, _ = usable_vectors(queries, pivots.shape[1])
         asking = stage(asking.withColumn("home", _key_column(pivots, self.ring_edges)["cell"]))
@@ -81,12 +81,7 @@ class PivotIndex:
         at_home = stage(ranked(self.cells.search(going_home, search_shard), k))
 
         def promising(vectors: pa.Array, floors: pa.Array, homes: pa.Array) -> pa.Array:
-            bounds = np.hstack(
-                [
-                    _highest_scores(matrix_of(vectors), pivot, *spans[:, n * _RINGS : (n + 1) * _RINGS])
-                    for n, pivot in enumerate(pivots)
-                ]
-            )
+            bounds = ring_bounds(matrix_of(vectors))
             away = np.arange(bounds.shape[1]) != homes.to_numpy()[:, None]
             return cell_lists(away & (bounds >= floors.to_numpy()[:, None]))
 
@@ -95,6 +90,11 @@ class PivotIndex:
         going_on = going_on.withColumn("cells", F.arrow_udf(promising, "array<int>")("vector", "floor", "home"))
         return ranked(self.cells.search(going_on, search_shard).unionByName(at_home.drop("rank")), k)
 
+    def ring_bounds(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function, fit to travel with a task, from a matrix of queries to their highest possible score per cell."""
+        rings = list(zip(self.pivots, np.split(self.spans, len(self.pivots), axis=1), strict=True))
+        return lambda queries: np.hstack([_highest_scores(queries, pivot, *spans) for pivot, spans in rings])
+
 
 def _search_annuli(pivots: np.ndarray, k: int, cell: int, shard: Vectors) -> Callable[[Vectors], Matches]:
     pivot = pivots[cell // _RINGS]

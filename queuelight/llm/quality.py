@@ -37,7 +37,7 @@ class QualityModel:
         model = cls(_initial_weights(random, (labels.sum() + 1) / (len(labels) + 2)))
         if len(set(labels)) < 2:
             return model
-        chunks, counts = _chunks(texts)
+        chunks, counts = chunks_of(texts)
         documents = np.split(chunks, bounds_of(counts)[1:-1])
         momentum, energy = ({name: np.zeros_like(w) for name, w in model.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
@@ -55,7 +55,7 @@ class QualityModel:
         return over_texts(lambda texts: pa.array(self.probabilities(texts)), "double", text)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        chunks, counts = _chunks(texts)
+        chunks, counts = chunks_of(texts)
         peaks = np.concatenate([self._responses(some).max(axis=0) for some in _in_groups(chunks)])
         return sigmoid(self._logits(_pooled(self._traits(peaks), counts)).astype(np.float64))
 
@@ -132,7 +132,7 @@ def _initial_weights(random: np.random.Generator, share: float) -> dict[str, np.
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All chunks as rows of symbols, and how many each text has. The last one of a text ends where the text does."""
     data, bounds = raw_bytes(texts)
     lengths = np.diff(bounds)

@@ -79,7 +79,7 @@ class BackoffModel:
 
     def per_byte(self, texts: pa.Array) -> np.ndarray:
         """The mean log-probability of the bytes of each text."""
-        grams, bounds = _grams(texts)
+        grams, bounds = byte_grams(texts)
         return np.add.reduceat(self.log_probabilities(grams), bounds[:-1]) / np.diff(bounds)
 
 
@@ -166,7 +166,7 @@ def _telling(holding: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (statistic > 2 * np.log1p(sizes.sum())) & (rates.max(axis=0) >= _LEAST_CONTRAST * rates.min(axis=0))
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As integers, the n-grams that end at each byte of a text and at one closing space; and each text's bounds.
 
     A-Z is lower-cased and white space becomes a space. An n-gram reaches back no further than the space before its word.
@@ -185,7 +185,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
-        grams, bounds = _grams(batch["text"])
+        grams, bounds = byte_grams(batch["text"])
         keys = grams * (2 * _FOLDS) + np.repeat(batch["cell"].to_numpy(), np.diff(bounds))
         for own in np.split(keys, bounds[1:-1]):
             own.sort()
