@@ -1,9 +1,12 @@
 """Conflict-constrained best-fit packing of documents into training sequences.
 
-Documents go longest first into the fullest bin that has room for them and holds neither their
-source nor their duplicate cluster. Open bins are ordered by the room they have left and carry a
-bitmap of the sources and clusters in them. The search walks from a bin to its successor in that
-order until one is compatible, passing at once over any range of bins that all share a conflict.
+A document goes into the fullest bin that has room for it and holds neither its source nor its
+duplicate cluster. Open bins are ordered by the room they have left and carry a bitmap of the sources
+and clusters in them. The search walks from a bin to its successor in that order until one is
+compatible, passing at once over any range of bins that all share a conflict.
+
+The commonest source goes first, since each of its documents needs a bin of its own. The others
+follow, longest first, and fill those bins up.
 """
 
 import math
@@ -61,6 +64,8 @@ def pack_documents(
     def pack_shard(shard: pa.Table) -> pa.Table:
         first_bin = shard["shard"][0].as_py() << 32
         shard = shard.drop_columns("shard").sort_by(_ORDER)
+        sources = _codes(shard["source"])
+        shard = shard.take(np.argsort(sources != np.bincount(sources, sources > 0).argmax(), kind="stable"))
         sizes = shard["n_tokens"].to_numpy()
         bins, offsets = best_fit(sizes.tolist(), _conflict_bitmaps(shard["source"], shard["cluster"]), capacity)
         placed = {"bin_id": first_bin + bins, "bin_offset": offsets, "bin_tokens": np.bincount(bins, sizes)[bins]}
@@ -146,7 +151,7 @@ def _conflict_bitmaps(*columns: pa.ChunkedArray) -> list[int]:
     """Per row, one bit for its value in each column. Values that are null or occur only once need none."""
     bitmaps, used = [0] * len(columns[0]), 0
     for column in columns:
-        codes = pc.fill_null(column.combine_chunks().dictionary_encode().indices, -1).to_numpy() + 1
+        codes = _codes(column)
         contested = np.bincount(codes) > 1
         contested[0] = False
         bits = used + np.cumsum(contested) - 1
@@ -154,3 +159,8 @@ def _conflict_bitmaps(*columns: pa.ChunkedArray) -> list[int]:
             bitmaps[row] |= 1 << int(bits[codes[row]])
         used += int(contested.sum())
     return bitmaps
+
+
+def _codes(column: pa.ChunkedArray) -> np.ndarray:
+    """A number from 1 for each distinct value, and 0 for null."""
+    return pc.fill_null(column.combine_chunks().dictionary_encode().indices, -1).to_numpy() + 1
