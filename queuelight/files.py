@@ -3,7 +3,7 @@
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. An absent folder has none."""
     system, location = locate(spark, folder)
@@ -32,6 +37,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def listed_files(rows: DataFrame) -> list[str]:
+    """The addresses in Spark's listing for a scan, fetched from the JVM in one call instead of one per file."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return [address for address in strings.join("\0", rows._jdf.inputFiles()).split("\0") if address]
+
+
 def read_bytes(spark: SparkSession, path: str, most: int = 2**30) -> bytes:
     system, location = locate(spark, path)
     stream = system.open(location)

@@ -92,9 +92,10 @@ def tidy(text: Column | str) -> Column:
     return F.when(is_simple, F.initcap(F.trim(text))).otherwise(title_case(plain(text)))
 
 
-def column_name(header: Column | str) -> Column:
-    """The snake-case column name for the header of an export."""
-    return F.translate(F.lower(plain(header)), " ", "_")
+def column_name(header: Column | str, style: str = "snake") -> Column:
+    """The column name for the header of an export: trimmed, folded, and in ``snake``, ``lower`` or ``upper`` case."""
+    name = plain(header)
+    return {"snake": F.translate(F.lower(name), " ", "_"), "lower": F.lower(name), "upper": F.upper(name)}[style]
 
 
 @once_per_name

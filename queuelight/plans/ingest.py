@@ -4,7 +4,7 @@ Records are kept as exported, repeats included. Choosing among them is left to t
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -25,9 +25,15 @@ from queuelight.sinks.stored import replace_table
 from queuelight.sources import landing, schemas, workbooks
 from queuelight.sources.inputs import read_input
 from queuelight.sources.landing import ExportFolder
-from queuelight.sources.large_files import LargeFile, read_large_file
+from queuelight.sources.large_files import cut_into_parts
 from queuelight.workspace import new_folder, stage
 
+# The latest staff sheet defines who works here, so a stray file must not pass for one.
+_STAFF_COLUMNS = ("identificacion", "id_workday", "vista_360", "nombre", "correo_corporativo", "servicio", "estado")
+_STAFF_SHEET = replace(
+    schemas.ROSTER, layout=" ".join(name + "*" * (name in _STAFF_COLUMNS) for name in schemas.ROSTER.exported)
+)
+
 FOLDERS = (
     landing.CONTACT_FOLDER,
     landing.CASE_FOLDER,
@@ -44,7 +50,7 @@ FOLDERS = (
         stamps={"feed": "ecommerce"},
     ),
     ExportFolder("viajes", schemas.FEEDS["travel"], stamps={"feed": "travel"}),
-    ExportFolder("personal", schemas.ROSTER, aliases={"grupo/wave": "grupo_wave"}),
+    ExportFolder("personal", _STAFF_SHEET, aliases={"grupo/wave": "grupo_wave"}),
     ExportFolder(
         "skills",
         schemas.SKILLS,
@@ -64,7 +70,9 @@ FOLDERS = (
 # Reason-tree workbooks have no header in their first row, so they are kept as sheets of cells.
 TREE_FOLDERS = {"arbol": "current", "arbol_historico": "history"}
 LARGE_FILE_BYTES = 64 << 20
+LINES_PER_PART = 5000
 
+_MOST_MEASURES = 1000
 _TABLES = {folder.table.name: folder.table for folder in FOLDERS} | {
     table.name: table for table in (schemas.SALES, schemas.LOOKUP_LISTS, schemas.TAXONOMY_SHEETS)
 }
@@ -79,9 +87,11 @@ _DATE_LAYOUTS = {
 }
 
 
-def ingest_export_files(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+def ingest_export_files(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, sheets: Mapping[str, str] | None = None
+) -> DataFrame:
     """Turn the archived files of the landing area into input tables, and count the rows of each."""
-    return ingest(read_input(spark, data_dir, schemas.EXPORT_FILES), tables_dir or new_folder(spark, "inputs"))
+    return ingest(read_input(spark, data_dir, schemas.EXPORT_FILES), tables_dir or new_folder(spark, "inputs"), sheets)
 
 
 def ingest_folder(
@@ -91,39 +101,49 @@ def ingest_folder(
     sheets: Mapping[str, str] | None = None,
     settings: Settings = DEFAULTS,
     large_file_bytes: int = LARGE_FILE_BYTES,
+    lines_per_part: int = LINES_PER_PART,
 ) -> DataFrame:
-    """Turn the files below ``landing_dir`` into input tables, and count the rows of each."""
+    """Turn the files below ``landing_dir`` into input tables, and count the rows of each.
+
+    A CSV file of more than ``large_file_bytes`` is read in parts, which changes nothing in the result.
+    """
+    is_large = (F.col("length") > large_file_bytes) & ~landing.has_extension("xlsx")
+    is_export = landing.has_extension("csv") & landing.under([f.name for f in FOLDERS]) & ~landing.in_sub_folder()
     found = landing.scan_landing_area(spark, landing_dir, settings.zone)
-    by_name = {folder.name: folder for folder in FOLDERS}
-    is_export = landing.has_extension("csv") & landing.under(list(by_name)) & ~landing.in_sub_folder()
-    is_large = F.col("length") > large_file_bytes
-    large = [
-        read_large_file(spark, landing_dir, file, by_name[file.file_path.partition("/")[0]])
-        for file in found.where(is_large & is_export).select("file_path", "file_date").toLocalIterator()
-    ]
-    return ingest(found.where(~is_large | landing.has_extension("xlsx")).drop("length"), tables_dir, sheets, large)
+    unopened, parts = stage(found.where(is_large).withColumn("content", F.lit(b""))), None
+    if not unopened.where(is_export).isEmpty():
+        lines = landing.scan_lines(spark, landing_dir, settings.zone).where(is_large & is_export)
+        parts = cut_into_parts(lines, lines_per_part)
+        # Those without parts are ignored or hold only empty lines, so they fare as an empty file does.
+        unopened = unopened.join(parts, "file_path", "left_anti")
+    return ingest(found.where(~is_large).unionByName(unopened).drop("length"), tables_dir, sheets, parts)
 
 
 def ingest(
-    files: DataFrame, tables_dir: str, sheets: Mapping[str, str] | None = None, large: Sequence[LargeFile] = ()
+    files: DataFrame, tables_dir: str, sheets: Mapping[str, str] | None = None, parts: DataFrame | None = None
 ) -> DataFrame:
     """Replace every input table in ``tables_dir``. A folder without a usable file gives an empty table.
 
-    ``sheets`` names the sheet to read in a folder's workbooks, where it is not the first. The
-    files that were left out are listed in ``rejected_files.parquet``.
+    ``sheets`` names the sheet to read in a folder's workbooks, where it is not the first, and ``parts``
+    holds any further files in parts. The files that were left out are listed in ``rejected_files.parquet``,
+    and the columns that no table takes in ``ignored_columns.parquet``.
     """
     spark, sheets = files.sparkSession, sheets or {}
     folders = [replace(folder, sheet=sheets.get(folder.name)) for folder in FOLDERS]
     inspected = stage(landing.inspect_files(files, folders))
+    if parts is not None:
+        inspected = inspected.unionByName(landing.inspect_parts(parts, folders))
     trees = stage(_tree_workbooks(files, sheets))
 
-    rejected = landing.rejected_files(inspected).union(landing.rejected_files(trees))
-    if turned_away := [[file.verdict[name] for name in rejected.columns] for file in large if file.rows is None]:
-        rejected = rejected.union(spark.createDataFrame(turned_away, rejected.schema))
-    quarantine(rejected, "rejected_files", tables_dir)
+    strays = files.where(~landing.under([*(folder.name for folder in FOLDERS), *TREE_FOLDERS]))
+    strays = strays.withColumns({"status": F.lit(landing.IGNORED), "missing_columns": F.lit(None)})
+    rejected = reduce(DataFrame.union, map(landing.rejected_files, (inspected, trees, strays)))
+    quarantine(rejected.distinct(), "rejected_files", tables_dir)
+    accepted = inspected.where(F.col("status") == landing.ACCEPTED)
+    quarantine(_ignored_columns(accepted), "ignored_columns", tables_dir)
 
     def write(table: schemas.Input) -> DataFrame:
-        rows = _tree_rows(trees) if table is schemas.TAXONOMY_SHEETS else _table_rows(table, inspected, large)
+        rows = _tree_rows(trees) if table is schemas.TAXONOMY_SHEETS else _table_rows(table, accepted)
         written = replace_table(rows, tables_dir, table.name)
         return written.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
 
@@ -131,19 +151,25 @@ def ingest(
         return reduce(DataFrame.union, (size.result() for size in sizes))
 
 
-def _table_rows(table: schemas.Input, inspected: DataFrame, large: Sequence[LargeFile]) -> DataFrame:
+def _ignored_columns(accepted: DataFrame) -> DataFrame:
+    """Per folder, the exported columns that its table has no place for, and in how many files they stand."""
+    declared = {folder.name: ["", *folder.table.exported] for folder in FOLDERS if not folder.table.holds_measures}
+    surplus = F.explode(F.array_except("names", recode(F.col("folder"), declared))).alias("column_name")
+    columns = accepted.select("folder", "file_path", surplus).groupBy("folder", "column_name")
+    return columns.agg(F.count_distinct("file_path").alias("files"))
+
+
+def _table_rows(table: schemas.Input, accepted: DataFrame) -> DataFrame:
     folders = {folder.name: folder for folder in FOLDERS if folder.table.name == table.name}
-    accepted = inspected.where(F.col("folder").isin(*folders) & (F.col("status") == landing.ACCEPTED))
-    large = [file for file in large if file.rows is not None and file.verdict.folder in folders]
+    accepted = accepted.where(F.col("folder").isin(*folders))
     columns = list(table.exported)
     if table.holds_measures:
-        # These are about to become column names, so there can only be few.
-        found = {name for (name,) in accepted.select(F.explode("names")).distinct().collect()}
-        columns += sorted(found.union(*(file.verdict.names for file in large)) - {"", *table.schema.names})
+        found = {name for (name,) in accepted.select(F.explode("names")).distinct().take(_MOST_MEASURES + 1)}
+        if len(found) > _MOST_MEASURES:
+            raise ValueError(f"the exports of {table.name} have more than {_MOST_MEASURES} different columns")
+        columns += sorted(found - {"", *table.schema.names})
 
     rows = landing.records(accepted, columns, keep=["folder"])
-    for file in large:
-        rows = rows.unionByName(file.records(columns).withColumn("folder", F.lit(file.verdict.folder)))
     if "row_no" in table.stamped and "source_file" not in table.stamped:
         # The hand-kept lists are ordered by position alone, across all their files.
         rows = number_rows(rows, SOURCE_ORDER, "position").withColumn("row_no", F.col("position"))

@@ -1,8 +1,11 @@
 """Jobs that inspect and load the files of the landing area.
 
-Those that can skip a file write the skipped ones, with the reason, to ``quarantine_dir``.
+Those that can skip a file write the skipped ones, with the reason, to ``quarantine_dir``. The loaders
+read the first sheet of a workbook unless ``sheet`` names another.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +69,12 @@ def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_contact_folder(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def load_contact_folder(
+    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, sheet: str | None = None
+) -> DataFrame:
     """Load contact exports of mixed formats, encodings and layouts into one table, the newest file winning."""
-    files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), landing.CONTACT_FOLDER, quarantine_dir)
+    folder = replace(landing.CONTACT_FOLDER, sheet=sheet)
+    files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), folder, quarantine_dir)
     rows = landing.records(files, schemas.CONTACTS.exported)
     return keep_newest(rows, ["id_de_contacto"]).where(F.col("cola").isNotNull())
 
@@ -79,9 +85,12 @@ def load_case_folder(spark: SparkSession, data_dir: str, quarantine_dir: str | N
     return drop_repeats(landing.records(files, schemas.CASES.exported))
 
 
-def load_agent_folder(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def load_agent_folder(
+    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, sheet: str | None = None
+) -> DataFrame:
     """Load agent exports whose columns change over time, turning every state column, known or new, into rows."""
-    files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), landing.AGENT_FOLDER, quarantine_dir)
+    folder = replace(landing.AGENT_FOLDER, sheet=sheet)
+    files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), folder, quarantine_dir)
     intervals = keep_newest(landing.records(files, AGENT_INTERVAL_KEY, others="measures"), AGENT_INTERVAL_KEY)
     measures = intervals.select(*AGENT_INTERVAL_KEY, F.explode("measures").alias("name", "text"), *LINEAGE)
     return measures.where(~F.col("name").isin(*NOT_STATES)).select(

@@ -12,6 +12,7 @@ from queuelight.functions.labels import recode
 
 # In order of preference when they are equally frequent.
 DELIMITERS = {",": "comma", ";": "semicolon", "\t": "tab", "|": "pipe"}
+UTF8_MARK = b"\xef\xbb\xbf"
 
 _SNIFFED_CHARACTERS = 4096
 _QUOTED = r'"((?:[^"]++|"")*+)"'
@@ -25,7 +26,7 @@ def with_dialect(files: DataFrame) -> DataFrame:
     """Add ``encoding``, the decoded ``text``, the ``delimiter`` and the number of ``header_fields``.
 
     The byte-order mark names the encoding, UTF-8 if there is none. Content that is not valid in it
-    is Latin-1. The delimiter is the most frequent candidate outside quotes in the first line.
+    is Latin-1.
     """
     content, encoding = F.col("content"), F.col("encoding")
     as_latin1 = F.decode(content, "ISO-8859-1")
@@ -36,7 +37,7 @@ def with_dialect(files: DataFrame) -> DataFrame:
     valid_encoding = (
         F.when(marked(b"\xff\xfe"), F.when(as_latin1.rlike(_UTF16_LE), "utf-16-le"))
         .when(marked(b"\xfe\xff"), F.when(as_latin1.rlike(_UTF16_BE), "utf-16-be"))
-        .when(F.is_valid_utf8(content.cast("string")), F.when(marked(b"\xef\xbb\xbf"), "utf-8-sig").otherwise("utf-8"))
+        .when(F.is_valid_utf8(content.cast("string")), F.when(marked(UTF8_MARK), "utf-8-sig").otherwise("utf-8"))
     )
     text = (
         F.when(encoding == "utf-8", content.cast("string"))
@@ -45,14 +46,18 @@ def with_dialect(files: DataFrame) -> DataFrame:
         .when(encoding == "utf-16-be", F.decode(F.substr(content, F.lit(3)), "UTF-16BE"))
         .otherwise(as_latin1)
     )
+    decoded = files.withColumn("encoding", F.coalesce(valid_encoding, F.lit("latin-1"))).withColumn("text", text)
+    return with_delimiter(decoded)
+
+
+def with_delimiter(files: DataFrame) -> DataFrame:
+    """Add the ``delimiter`` that is most frequent outside quotes in the first line of ``text``, and ``header_fields``."""
     first_line = F.regexp_extract("text", r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
     unquoted = F.regexp_replace(F.substring(first_line, 1, _SNIFFED_CHARACTERS), '"[^"]*+"?', "")
     counts = F.array(*(F.regexp_count("_unquoted", F.lit("\\" + candidate)) for candidate in DELIMITERS))
     most = F.array_max("_counts")
     return (
-        files.withColumn("encoding", F.coalesce(valid_encoding, F.lit("latin-1")))
-        .withColumn("text", text)
-        .withColumns({"_has_line": first_line != "", "_unquoted": unquoted})
+        files.withColumns({"_has_line": first_line != "", "_unquoted": unquoted})
         .withColumn("_counts", counts)
         .withColumns(
             {
@@ -100,6 +105,18 @@ def fields(line: Column, delimiter: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, _escaped(delimiter)))
 
 
+def first_record(text: Column, delimiter: Column, with_end: bool = False) -> Column:
+    """The first record after any empty lines, optionally with its line end. Empty if it never ends."""
+    field = _field_pattern(delimiter)
+    pattern = F.format_string(rf"\A(?:\r?\n)*+((%s(?:%s%s)*+){_LINE_END})", field, _escaped(delimiter), field)
+    return F.call_function("regexp_extract", text, pattern, F.lit(1 if with_end else 2))
+
+
+def ends_in_quotes(text: Column, delimiter: Column) -> Column:
+    field = _field_pattern(delimiter)
+    return ~F.regexp_like(text, F.format_string(r"\A%s(?:(?:%s|\r?\n)%s)*+\z", field, _escaped(delimiter), field))
+
+
 def as_line(cells: Column) -> Column:
     """Write cells as one comma-separated record; the inverse of :func:`fields`, with null as empty."""
     doubled = F.transform(cells, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))

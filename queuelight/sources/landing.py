@@ -9,16 +9,18 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelight.files import qualified
+from queuelight.files import listed_files, qualified
 from queuelight.functions.labels import listed, recode
 from queuelight.functions.text import column_name
 from queuelight.functions.times import seconds, to_local
 from queuelight.operators.dedup import LINEAGE
 from queuelight.operators.skew import max_group_rows
 from queuelight.sources import delimited, schemas, workbooks
+from queuelight.workspace import stage
 
 ACCEPTED = "accepted"
 IGNORED = "ignored"
@@ -74,22 +76,39 @@ PLATFORM_FOLDERS = (CONTACT_FOLDER, AGENT_FOLDER)
 
 
 def scan_landing_area(spark: SparkSession, landing_dir: str, zone: str) -> DataFrame:
-    """The non-empty files below a folder, with their ``length``. ``file_date`` is their last change, in local time.
+    """The files below a folder, with their ``length``. ``file_date`` is their last change, in local time.
 
     All but ``content`` comes from the listing, so a filter on it skips files without opening them.
+    Spark scans no empty file, so those are taken from its listing and have no date.
     """
-    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, landing_dir)).rstrip("/")
-    path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    # In a path, unlike in a form, the plus sign stands for itself.
-    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    since_epoch = seconds(1) * F.unix_seconds("_metadata.file_modification_time")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-    return found.select(
-        F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
+    scanned = found.select(*_file_columns(spark, landing_dir, zone), "content")
+    listing = spark.createDataFrame(pa.table({"address": pa.array(listed_files(found), pa.string())}))
+    empty = listing.select(_relative(spark, landing_dir, "address")).join(scanned, "file_path", "left_anti")
+    return scanned.unionByName(empty.withColumns({"length": F.lit(0), "content": F.lit(b"")}), allowMissingColumns=True)
+
+
+def scan_lines(spark: SparkSession, landing_dir: str, zone: str) -> DataFrame:
+    """The same files, with one row for the bytes of each ``line`` and the offset of the ``split`` it was read in."""
+    found = spark.read.text(landing_dir, lineSep="\n", recursiveFileLookup=True)
+    split = F.col("_metadata.file_block_start").alias("split")
+    return found.select(*_file_columns(spark, landing_dir, zone), split, F.col("value").cast("binary").alias("line"))
+
+
+def _file_columns(spark: SparkSession, landing_dir: str, zone: str) -> list[Column]:
+    since_epoch = seconds(1) * F.unix_seconds("_metadata.file_modification_time")
+    return [
+        _relative(spark, landing_dir, "_metadata.file_path"),
         to_local(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch, zone).alias("file_date"),
         F.col("_metadata.file_size").alias("length"),
-        "content",
-    )
+    ]
+
+
+def _relative(spark: SparkSession, landing_dir: str, address: str) -> Column:
+    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, landing_dir)).rstrip("/")
+    # In a path, unlike in a form, the plus sign stands for itself.
+    path = F.url_decode(F.replace(F.regexp_replace(address, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root) + 2)).alias("file_path")
 
 
 def has_extension(extension: str) -> Column:
@@ -150,11 +169,27 @@ def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFram
                 "missing_columns": F.when(F.col("status") == MISSING_COLUMNS, F.col("missing_columns")),
                 "data_rows": F.when(F.col("status") == ACCEPTED, F.size("lines") - 1).cast("bigint"),
                 "lines": F.when(F.col("status") == ACCEPTED, F.col("lines")),
+                "rows_before": F.lit(0).cast("bigint"),
             }
         )
     )
 
 
+def inspect_parts(parts: DataFrame, folders: Sequence[ExportFolder]) -> DataFrame:
+    """Like :func:`inspect_files`, for files that come in numbered parts. A file is unreadable if any part is."""
+    strict = under([folder.name for folder in folders if folder.exact_headers])
+    content = F.when(~strict | F.col("encoding").startswith("utf-8"), F.col("content"))
+    inspected = stage(inspect_files(parts.withColumn("content", content).drop("encoding"), folders))
+
+    file = Window.partitionBy("file_path")
+    spoilt = F.bool_or(F.col("status") == UNREADABLE).over(file).alias("spoilt")
+    earlier = (F.sum("data_rows").over(file.orderBy("part")) - F.col("data_rows")).alias("earlier")
+    judged = inspected.join(stage(inspected.select("file_path", "part", spoilt, earlier)), ["file_path", "part"])
+    verdict = {name: F.when(~F.col("spoilt"), F.col(name)) for name in ("missing_columns", "data_rows", "lines")}
+    verdict["status"] = F.when(F.col("spoilt"), UNREADABLE).otherwise(F.col("status"))
+    return judged.withColumns(verdict | {"rows_before": F.col("earlier")}).drop("part", "spoilt", "earlier")
+
+
 def rejected_files(inspected: DataFrame) -> DataFrame:
     """The files that were not loaded, and why."""
     return inspected.where(F.col("status") != ACCEPTED).select("file_path", "file_date", "status", "missing_columns")
@@ -215,6 +250,6 @@ def _further_columns(known: Sequence[str]) -> Column:
 def _numbered_lines(files: DataFrame) -> DataFrame:
     """One row per record, with its ``line``. Those of an unusually long file are spread before they are split."""
     lines = files.select("*", F.posexplode("lines").alias("row_no", "line")).where(F.col("row_no") > 0)
-    lines = lines.withColumn("row_no", F.col("row_no").cast("bigint")).drop("lines")
+    lines = lines.withColumn("row_no", F.col("rows_before") + F.col("row_no")).drop("lines")
     is_long = F.col("data_rows") > max_group_rows(files.sparkSession)
     return lines.where(~is_long).union(lines.where(is_long).repartition("file_path", "row_no"))

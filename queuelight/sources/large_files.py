@@ -1,89 +1,136 @@
-"""CSV exports that are too large to be handled as one value.
+"""Cutting CSV exports that are too large to be one value into parts that are not.
 
-Such a file passes the same gate as the others, judged by its header line. Spark's own CSV reader
-then streams it, in parallel splits unless a record spans lines or the file is UTF-16.
+A part is a small CSV file of its own: the header and some whole records. Parts pass the same gate
+and the same parser as small files, so a file's size has no bearing on what is loaded. All files
+are cut in one pass, each in parallel splits, whatever its encoding and however its fields are quoted.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelight import files
-from queuelight.operators.windows import number_rows
-from queuelight.sources import landing
+from queuelight.sources import delimited
 from queuelight.workspace import stage
 
-_HEADER_BYTES = 1 << 20
-_UTF16_MARKS = {b"\xff\xfe": "utf-16-le", b"\xfe\xff": "utf-16-be"}
-_CHARSETS = {
-    "utf-8": "UTF-8",
-    "utf-8-sig": "UTF-8",
-    "utf-16-le": "UTF-16",
-    "utf-16-be": "UTF-16",
-    "latin-1": "ISO-8859-1",
-}
-
-
-@dataclass(frozen=True)
-class LargeFile:
-    """One large file: its row from ``landing.inspect_files`` and, if it is accepted, its numbered fields."""
-
-    verdict: Row
-    rows: DataFrame | None = None
-
-    def records(self, columns: Sequence[str]) -> DataFrame:
-        """The same form as ``landing.records`` gives."""
-        names = self.verdict.names
-        fields = (F.col(f"field_{names.index(name)}") if name in names else F.lit("") for name in columns)
-        return self.rows.select(
-            *(landing.null_if_token(field).alias(name) for field, name in zip(fields, columns, strict=True)),
-            F.lit(self.verdict.file_path.rpartition("/")[2]).alias("source_file"),
-            F.lit(self.verdict.file_date.isoformat()).cast("timestamp_ntz").alias("file_date"),
-            "row_no",
-        )
-
-
-def read_large_file(spark: SparkSession, landing_dir: str, file: Row, folder: landing.ExportFolder) -> LargeFile:
-    """Gate and read the CSV file that ``file`` names by its ``file_path`` and ``file_date``."""
-    location = f"{landing_dir}/{file.file_path}"
-    head = files.read_bytes(spark, location, _HEADER_BYTES)
-    path = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in location)
-    is_utf8, one_line_each = (True, False) if head[:2] in _UTF16_MARKS else _check_lines(spark, path)
-
-    header = pa.table({"file_path": [file.file_path], "file_date": [file.file_date], "content": [_header_line(head)]})
-    as_file = spark.createDataFrame(header, "file_path string, file_date timestamp_ntz, content binary")
-    verdict = landing.inspect_files(as_file, [folder]).first()
-    unreadable = LargeFile(Row(**verdict.asDict() | {"status": landing.UNREADABLE}))
-    if verdict.status != landing.ACCEPTED:
-        return LargeFile(verdict)
-    if folder.exact_headers and not is_utf8:
-        return unreadable
-
-    width = len(verdict.names)
-    reader = spark.read.schema(", ".join(f"field_{n} string" for n in range(width + 1))).options(
-        header=True,
-        sep=verdict.delimiter,
-        escape='"',
-        multiLine=not one_line_each,
-        encoding=_CHARSETS[verdict.encoding if is_utf8 else "latin-1"],
+_BLOCK = ["file_path", "block"]
+
+
+def cut_into_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    """Turn the rows of :func:`~queuelight.sources.landing.scan_lines` into parts.
+
+    Each has ``file_path``, ``file_date``, its ``part`` number, the file's ``encoding`` and its own
+    ``content`` in UTF-8. The content is null if the file ends inside quotes.
+    """
+    blocks = stage(_decoded(_on_characters(_blocks(lines, lines_per_part))))
+    parts = stage(_on_records(blocks))
+    headed = parts.withColumn("header", delimited.first_record(F.col("text"), F.col("delimiter")))
+    headers = headed.where("header != ''").groupBy("file_path").agg(F.min(F.struct("block", "header")).alias("first"))
+    header = F.when(F.col("block") != F.col("first.block"), F.concat("first.header", F.lit("\r\n"))).otherwise("")
+    content = F.concat(F.lit(delimited.UTF8_MARK), F.concat(header, "text").cast("binary"))
+    return parts.join(headers, "file_path", "left").select(
+        "file_path", "file_date", F.col("block").alias("part"), "encoding", content.alias("content")
     )
-    place = {"split": F.col("_metadata.file_block_start"), "index": F.monotonically_increasing_id()}
-    rows = stage(reader.csv(path).withColumns(place))
-    # The spare last field catches records that are longer than the header.
-    if not rows.where(F.col(f"field_{width}").isNotNull()).isEmpty():
-        return unreadable
-    return LargeFile(verdict, number_rows(rows, list(place), "row_no"))
 
 
-def _check_lines(spark: SparkSession, path: str) -> Row:
-    """Whether the whole file is valid UTF-8, and whether every line closes the quotes it opens."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).agg(F.bool_and(F.is_valid_utf8("value")), F.bool_and(quotes % 2 == 0)).first()
+def _blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """The exact bytes of every file, read as Latin-1 ``text``, in numbered blocks that end at a byte 0x0A.
+
+    A block also has its byte ``offset`` and the ``opening`` bytes of its file.
+    """
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    run = F.expr(f"line_no div {lines_per_block}").alias("run")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", F.decode("line", "ISO-8859-1").alias("line"))))
+    joined = F.concat(F.array_join(in_order["line"], "\n"), F.lit("\n")).alias("text")
+    runs = stage(numbered.groupBy("file_path", "file_date", "length", "split", run).agg(joined))
+
+    file = Window.partitionBy("file_path")
+    by_place = file.orderBy("split", "run")
+    sized = runs.withColumns({"size": F.length("text"), "start": F.substring("text", 1, 2)})
+    places = sized.select(
+        "file_path",
+        "split",
+        "run",
+        F.row_number().over(by_place).alias("block"),
+        (F.sum("size").over(by_place) - F.col("size")).alias("offset"),
+        F.lead("size").over(by_place).isNull().alias("is_last"),
+        (F.sum("size").over(file) - F.col("length")).alias("surplus"),
+        F.first("start").over(by_place).alias("opening"),
+    )
+    # The line reader drops a UTF-8 mark, and cannot tell whether the last line had its line feed.
+    surplus, text = F.col("surplus"), F.col("text")
+    mark = F.when((F.col("block") == 1) & (surplus < 0), delimited.UTF8_MARK.decode("latin-1")).otherwise("")
+    unended = (F.col("is_last") & surplus.isin(1, -2)).cast("int")
+    restored = F.concat(mark, F.left(text, F.length(text) - unended)).alias("text")
+    opening = F.when(surplus >= 0, F.col("opening")).otherwise("").alias("opening")
+    return runs.join(places, ["file_path", "split", "run"]).select(*_BLOCK, "file_date", "offset", opening, restored)
+
+
+def _on_characters(blocks: DataFrame) -> DataFrame:
+    """Move the cuts in UTF-16 files, where a byte 0x0A may be half of any character, to real line ends."""
+    text, opening = F.col("text"), F.col("opening")
+    little_endian, wide = opening == "\xff\xfe", opening.isin("\xff\xfe", "\xfe\xff")
+    blocks = stage(blocks)
+    # A block at an odd offset begins with the second half of a character whose first half is 0x0A.
+    borrowed = (F.col("offset") % 2).cast("int")
+    first_line = F.when(little_endian, r"(?s)\A(?:(?!\n\x00)..)*+\n\x00").otherwise(r"(?s)\A(?:(?!\x00\n)..)*+\x00\n")
+    head = F.length(F.regexp_substr(F.concat(F.repeat(F.lit("\n"), borrowed), text), first_line)) - borrowed
+    moved = _rejoined(blocks.where(wide), head, ["file_date", "opening"])
+    return stage(moved).unionByName(blocks.where(~wide).drop("offset"))
+
+
+def _decoded(blocks: DataFrame) -> DataFrame:
+    """Decode the blocks of a file in the encoding that its mark names if all are valid in it, and else as Latin-1."""
+    text, opening, is_first = F.col("text"), F.col("opening"), F.col("block") == 1
+    mark = F.when(opening.isin("\xff\xfe", "\xfe\xff"), opening).otherwise(delimited.UTF8_MARK.decode("latin-1"))
+    content = F.encode(F.when(is_first, text).otherwise(F.concat(mark, text)), "ISO-8859-1")
+    read = delimited.with_dialect(blocks.withColumns({"content": content, "as_latin1": text}))
+    valid = F.bool_and(F.col("encoding") != "latin-1")
+    encodings = read.groupBy("file_path").agg(F.when(valid, F.min_by("encoding", "block")).alias("whole"))
+    return read.join(encodings, "file_path").select(
+        *_BLOCK,
+        "file_date",
+        F.coalesce("whole", F.lit("latin-1")).alias("encoding"),
+        F.when(F.col("whole").isNull(), F.col("as_latin1")).otherwise(text).alias("text"),
+    )
 
 
-def _header_line(head: bytes) -> bytes:
-    encoding = _UTF16_MARKS.get(head[:2], "latin-1")
-    return head.decode(encoding, "ignore").lstrip("\r\n").partition("\n")[0].rstrip("\r").encode(encoding)
+def _on_records(blocks: DataFrame) -> DataFrame:
+    """Move the cuts that fall inside a quoted field to the end of its record.
+
+    Each block is read twice, as if it began outside quotes and as if inside. Where both readings
+    end alike, the state after the block is settled. Every other block keeps the state or flips it.
+    """
+    text, delimiter = F.col("text"), F.col("delimiter")
+    sniffed = delimited.with_delimiter(blocks).where("header_fields > 0").groupBy("file_path")
+    blocks = blocks.join(sniffed.agg(F.min_by("delimiter", "block").alias("delimiter")), "file_path")
+    from_outside, from_inside = (delimited.ends_in_quotes(F.concat(F.lit(lead), text), delimiter) for lead in ("", '"'))
+    read = blocks.select(*_BLOCK, from_outside.alias("opens"), (from_outside == from_inside).alias("settles"))
+
+    file = Window.partitionBy("file_path")
+    since_settled = Window.partitionBy("file_path", "settled").orderBy("block")
+    read = read.withColumn("settled", F.count_if("settles").over(file.orderBy("block")))
+    read = read.withColumn("ends_inside", F.count_if("opens").over(since_settled) % 2 == 1)
+    states = read.select(
+        *_BLOCK,
+        F.lag("ends_inside", default=False).over(file.orderBy("block")).alias("begins_inside"),
+        F.max_by("ends_inside", "block").over(file).alias("unclosed"),
+    )
+    blocks = blocks.join(stage(states), _BLOCK)
+    rest_of_record = F.length(delimited.first_record(F.concat(F.lit('"'), text), delimiter, with_end=True)) - 1
+    head = F.when(F.col("begins_inside"), F.nullif(rest_of_record, F.lit(-1))).otherwise(0)
+    parts = _rejoined(blocks.where("NOT unclosed"), head, ["file_date", "encoding", "delimiter"])
+    broken = blocks.where("unclosed AND block = 1").withColumn("text", F.lit(None))
+    return parts.unionByName(broken.select(*parts.columns))
+
+
+def _rejoined(blocks: DataFrame, head: Column, of_file: list[str]) -> DataFrame:
+    """Hand the first ``head`` characters of each block, or all of it if that is null, back to the block before."""
+    blocks = blocks.withColumn("head", F.when(F.col("block") == 1, 0).otherwise(head))
+    cut_here = F.col("head").isNotNull()
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = blocks.select(*_BLOCK, F.max(F.when(cut_here, F.col("block"))).over(before).alias("earlier"))
+    handed = F.struct(F.col("earlier").alias("owner"), F.coalesce(F.left("text", "head"), "text").alias("piece"))
+    kept = F.struct(F.when(cut_here, F.col("block")).alias("owner"), F.substr("text", F.col("head") + 1).alias("piece"))
+    pieces = blocks.join(earlier, _BLOCK).select(*_BLOCK, *of_file, F.inline(F.array(handed, kept)))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"], "").alias("text")
+    owned = pieces.where("owner IS NOT NULL").groupBy("file_path", "owner", *of_file)
+    return owned.agg(whole).withColumnRenamed("owner", "block")

@@ -1,6 +1,7 @@
 """From folders of exports on disk to input tables."""
 
 import os
+import random
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -8,12 +9,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from queuelight.plans.ingest import FOLDERS, TREE_FOLDERS, ingest_folder
+from queuelight.plans.ingest import FOLDERS, TREE_FOLDERS, ingest_export_files, ingest_folder
+from queuelight.plans.loading import load_contact_folder
 from queuelight.sources import landing, schemas
-from tests.export_files import csv_bytes, sheet_xml, workbook_bytes
-from tests.support import INPUTS, assert_same_rows, configured, sample_dir
+from tests.export_files import ExportFile, csv_bytes, sheet_xml, workbook_bytes
+from tests.support import INPUTS, assert_same_rows, configured, rows_of, sample_dir, write_inputs
+from tests.test_loading import awkward_files
 
 SAVED = datetime(2024, 3, 10, 2, 30)
+STAFF_HEADERS = ["Identificación", "ID Workday", "Vista 360", "Nombre", "Correo corporativo", "Servicio", "Estado"]
 
 
 def save(path: Path, content: bytes, local_time: datetime = SAVED) -> None:
@@ -99,7 +103,7 @@ def test_large_files_new_measures_and_workbook_dates(spark, tmp_path):
     )
     save(
         root / "personal/staff.xlsx",
-        workbook_bytes({"S": sheet_xml([["Fecha de contratación", "ID NICE"], [45296, 45296]])}),
+        workbook_bytes({"S": sheet_xml([["Fecha de contratación", "ID NICE", *STAFF_HEADERS], [45296, 45296]])}),
     )
     # Made up for the test: not a workbook at all.
     save(root / "arbol/broken.xlsx", b"broken")
@@ -128,3 +132,70 @@ def test_large_files_new_measures_and_workbook_dates(spark, tmp_path):
     )
     rejected = {row["file_path"]: row["status"] for row in stored(tmp_path, "rejected_files")}
     assert rejected == {"contactos/too_long.csv": "unreadable", "arbol/broken.xlsx": "unreadable"}
+
+
+def files_that_trouble_a_cut() -> dict[str, bytes]:
+    """Files made up for the test, several of them deliberately corrupted far from their start."""
+    rng, header = random.Random(8), list(schemas.CONTACTS.required)
+    plain = [[f"id{n}", "Voz", "q"] for n in range(30)]
+    # Besides quotes and line ends: characters of which one UTF-16 byte is that of a line feed.
+    pieces = ['"', ",", "\n", "\r\n", "\n\n", "a", "ñ", "Ċ", "ਅ", "😊", "\U00012800"]
+    knotty = [["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(3)] for _ in range(40)]
+    strict = [landing.CASE_FOLDER.exact_headers, *plain]
+    files = {
+        f"contactos/knotty {encoding}.csv": csv_bytes([[*header, "two\nlines"], *knotty], ",", encoding)
+        for encoding in ("utf-8", "utf-8-sig", "utf-16-le", "utf-16-be")
+    }
+    return files | {
+        "contactos/late_quote.csv": csv_bytes([header, *plain[:10]]) + b'x,"open\r\n' + csv_bytes(plain),
+        "contactos/empty_surplus.csv": csv_bytes([header, *plain, [*header, "", "x"]]),
+        "contactos/late_latin.csv": csv_bytes([header, ["ñ"], *plain]) + b"\xf1",
+        "contactos/marked_latin.csv": csv_bytes([header, *plain], ",", "utf-8-sig") + b"\xf1",
+        "contactos/late_half_pair.csv": csv_bytes([header, *plain], ",", "utf-16-le") + b"\x00\xd8",
+        "contactos/late_header.csv": b"\r\n" * 9 + csv_bytes([header, *plain], ";"),
+        "contactos/only_a_mark.csv": b"\xef\xbb\xbf",
+        "contactos/notes.txt": csv_bytes([header, *plain]),
+        "crm/good.csv": csv_bytes(strict),
+        "crm/late_latin.csv": csv_bytes(strict) + b"\xf1",
+    }
+
+
+@pytest.mark.parametrize("large_file_bytes", [1 << 30, 0])
+def test_the_size_of_a_file_has_no_bearing_on_what_is_loaded_or_reported(spark, tmp_path, large_file_bytes):
+    files = [ExportFile(path, SAVED, content) for path, content in (awkward_files() | files_that_trouble_a_cut()).items()]
+    for file in files:
+        save(tmp_path / "landing" / file.file_path, file.content)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1001 if large_file_bytes == 0 else 1 << 27}):
+        sizes = ingest_folder(
+            spark, f"{tmp_path}/landing", str(tmp_path), large_file_bytes=large_file_bytes, lines_per_part=2
+        )
+
+    folders = {folder.name: folder for folder in FOLDERS}
+    homes = {file: folders.get(file.file_path.partition("/")[0]) for file in files}
+    verdicts = {file: file.verdict(home)[:2] if home else ("ignored", None) for file, home in homes.items()}
+    rejected = [(row["file_path"], row["status"], row["missing_columns"]) for row in stored(tmp_path, "rejected_files")]
+    assert_same_rows(rejected, [(f.file_path, *verdict) for f, verdict in verdicts.items() if verdict[0] != "accepted"])
+
+    loaded = [file for file in files if verdicts[file][0] == "accepted" and homes[file].name == "contactos"]
+    columns = schemas.CONTACTS.schema.names
+    expected = [map(record.get, columns) for file in loaded for record in file.records()]
+    assert_same_rows((map(row.get, columns) for row in stored(tmp_path, "contacts")), expected)
+    assert dict(sizes.collect())["crm_cases"] == 30
+    assert stored(tmp_path, "ignored_columns") == [{"folder": "contactos", "column_name": "two\nlines", "files": 4}]
+
+
+def test_archived_files_are_counted_by_the_named_sheet_and_a_stray_file_is_no_staff_sheet(spark, tmp_path):
+    calls = [schemas.CONTACTS.required, ["a", "Voz", "q"], ["b", "Voz", "q"]]
+    contents = {
+        "contactos/calls.xlsx": workbook_bytes({"Cover": sheet_xml([["title"]]), "Calls": sheet_xml(calls)}),
+        "personal/01_03_2024.csv": csv_bytes([STAFF_HEADERS, ["1"]]),
+        "personal/menu.csv": csv_bytes([["dish", "price"], ["soup", 3]]),
+    }
+    files = [vars(ExportFile(path, SAVED, content)) for path, content in contents.items()]
+    data_dir = write_inputs(tmp_path / "archive", export_files=files)
+
+    sizes = dict(ingest_export_files(spark, data_dir, str(tmp_path), {"contactos": "Calls"}).collect())
+    assert sizes == dict.fromkeys(INPUTS.keys() - {"export_files"}, 0) | {"contacts": 2, "roster": 1}
+    rejected = [(row["file_path"], row["status"]) for row in stored(tmp_path, "rejected_files")]
+    assert rejected == [("personal/menu.csv", "missing_columns")]
+    assert rows_of(load_contact_folder(spark, data_dir, sheet="Calls"), "id_de_contacto") == [("a",), ("b",)]
