@@ -44,3 +44,10 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     """Of rows that differ only in ``row_no``, keep the first."""
     others = [name for name in rows.columns if name != "row_no"]
     return rows.groupBy(*others).agg(F.min("row_no").alias("row_no"))
+
+
+def drop_repeats_by_digest(rows: DataFrame) -> DataFrame:
+    """:func:`drop_repeats` by a SHA-256 digest of each row, so that columns which are not used later stay behind."""
+    others = F.struct(*(name for name in rows.columns if name != "row_no"))
+    digest = F.unhex(F.sha2(F.to_json(others, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
+    return keep_top(rows.withColumn("_digest", digest), ["_digest"], ["row_no"]).drop("_digest")

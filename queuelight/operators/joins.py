@@ -1,12 +1,17 @@
 """Left joins that keep every row of the table they enrich."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelight.functions.text import as_column, is_present, tidy
-from queuelight.operators.skew import GROUP_ROWS, crowded_groups, max_group_rows
+from queuelight.operators.skew import heaviest, max_group_rows
+from queuelight.session import split_hot_join_keys
+
+# A pair costs less than a row that is shuffled and sorted, so a tile may hold this many times more of them.
+_PAIRS_PER_ROW = 10
 
 
 def lookup(
@@ -23,6 +28,7 @@ def lookup(
     are shuffled afresh, since the join is on a derived key, and that is the plan in which adaptive
     execution splits a hot or missing key of ``rows`` over many tasks.
     """
+    split_hot_join_keys(rows.sparkSession)
     spelling = tidy if tidy_keys else as_column
     wanted = {f"_wanted_{n}": spelling(name) for n, name in enumerate(on)}
     offered = {f"_offered_{n}": F.when(is_present(key), spelling(key)) for n, key in enumerate(on.values())}
@@ -39,27 +45,36 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 
 def join_all_matches(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table in which one key may hold very many rows.
+    """Left-join two tables in which one key may make very many pairs.
 
-    The rows of such a key are dealt into shards, and each partner in ``rows`` visits every shard.
-    ``matches`` is read twice, so it should be staged.
+    Such a key's pairs form a grid, which is cut into tiles of bounded size: each side is dealt along
+    its own axis and visits every tile along the other. Both sides are read more than once, so they should be staged.
     """
-    keys = list(keys)
-    crowded = crowded_groups(matches, keys)
+    spark, keys = rows.sparkSession, list(keys)
+    most_rows = max_group_rows(spark)
+    most_pairs = _PAIRS_PER_ROW * most_rows
+    left, right = F.col("_left"), F.col("_right")
+    sides = rows.select(*keys, F.lit(1).alias("_side")).union(matches.select(*keys, F.lit(0))).dropna()
+    sizes = sides.groupBy(*keys).agg(F.sum("_side").alias("_left"), F.sum(1 - F.col("_side")).alias("_right"))
+    pairs = left.cast("double") * right
+    crowded = heaviest(sizes.where((pairs > most_pairs) | (F.greatest(left, right) > most_rows)), pairs + left + right)
     if crowded is None:
         return rows.join(matches, keys, "left")
 
-    shards = crowded.select(*keys, F.ceil(F.col(GROUP_ROWS) / max_group_rows(rows.sparkSession)).alias("_shards"))
-    shard_count = F.coalesce("_shards", F.lit(1))
-    dealt = matches.join(shards, keys, "left").select(
-        *matches.columns,
-        F.pmod(F.xxhash64(*matches.columns), shard_count).alias("_shard"),
-        F.lit(True).alias("_matched"),
-    )
-    visiting = rows.join(shards, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
-    # A crowded key has matches, so a visit to a shard that happens to be empty adds no row.
-    return (
-        visiting.join(dealt, [*keys, "_shard"], "left")
-        .where(F.col("_shards").isNull() | F.col("_matched"))
-        .drop("_shard", "_shards", "_matched")
-    )
+    width = F.least(F.lit(most_rows), most_pairs / F.least(left + 1, F.lit(math.isqrt(most_pairs))))
+    height = F.least(F.lit(most_rows), most_pairs / F.least(right + 1, width))
+    down, across = (F.greatest(F.ceil(size), F.lit(1)) for size in (left / height, right / width))
+    grids = crowded.select(*keys, down.alias("_down"), across.alias("_across"), (right > 0).alias("_has_matches"))
+    tile = [*keys, "_down", "_across"]
+    # A tile's input is small, so adaptive execution would merge the tiles again if their number were left open.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = side.join(grids, keys).withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(tasks, *tile)
+
+    partners = tiled(matches, "_across", "_down").withColumnRenamed("_has_matches", "_matched")
+    joined = tiled(rows, "_down", "_across").join(partners, tile, "left")
+    ordinary = rows.join(crowded, keys, "left_anti").join(matches.join(crowded, keys, "left_anti"), keys, "left")
+    # Where a key has matches, a visit to a tile that happens to hold none of them adds no row.
+    return ordinary.union(joined.where(F.col("_matched") | ~F.col("_has_matches")).select(*ordinary.columns))

@@ -7,7 +7,7 @@ other side of an outer join ask here which groups they have to split themselves.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS = "spark.queuelight.maxGroupRows"
@@ -15,6 +15,7 @@ GROUP_ROWS = "_group_rows"
 
 _DEFAULT_MAX_GROUP_ROWS = 50_000
 _MOST_GROUPS_SPLIT = 10_000
+_SAMPLED_ROWS_AT_LIMIT = 100
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -25,12 +26,24 @@ def max_group_rows(spark: SparkSession) -> int:
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys and sizes of the oversized groups, ready to broadcast, or None if there are none.
 
-    Only the ten thousand largest are named, which bounds the broadcast. Any other group holds less
-    than a ten-thousandth of the rows and gets the same result from the ordinary plan.
+    A thin sample names the suspects and only those are counted, so ordinary keys are never shuffled.
+    A group that is passed over gets the same result from the ordinary plan.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    oversized = sizes.where(F.col(GROUP_ROWS) > max_group_rows(rows.sparkSession))
-    largest = oversized.orderBy(F.desc(GROUP_ROWS)).limit(_MOST_GROUPS_SPLIT).toArrow()
-    if largest.num_rows == 0:
+    limit = max_group_rows(rows.sparkSession)
+    fraction = min(_SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
+    size = F.count("*").alias(GROUP_ROWS)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(size)
+    suspects = heaviest(sampled.where(F.col(GROUP_ROWS) > fraction * limit / 2), F.col(GROUP_ROWS))
+    if suspects is None:
         return None
-    return F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema))
+    suspected = rows.join(suspects, [rows[key].eqNullSafe(suspects[key]) for key in keys], "left_semi")
+    return heaviest(suspected.groupBy(*keys).agg(size).where(F.col(GROUP_ROWS) > limit), F.col(GROUP_ROWS))
+
+
+def heaviest(groups: DataFrame, weight: Column) -> DataFrame | None:
+    """The ten thousand groups of the greatest weight, ready to broadcast, or None if there are none.
+
+    Any other group has less than a ten-thousandth of the total weight.
+    """
+    largest = groups.orderBy(weight.desc()).limit(_MOST_GROUPS_SPLIT).toArrow()
+    return F.broadcast(groups.sparkSession.createDataFrame(largest, groups.schema)) if largest.num_rows else None

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelight.functions.workdays import WorkCalendar
-from queuelight.operators.dedup import drop_repeats
+from queuelight.operators.dedup import drop_repeats, drop_repeats_by_digest
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.sources import schemas
 from queuelight.sources.inputs import read_input
@@ -117,7 +117,8 @@ class Warehouse:
 
     @_table
     def current_cases(self) -> DataFrame:
-        return tickets.newest_per_case(self.cases)
+        """Each case as last exported. Reports read few of its columns, and only those are shuffled."""
+        return tickets.newest_per_case(tickets.service_cases(drop_repeats_by_digest(self.read(schemas.CASES))))
 
     @_table
     def current_cases_with_targets(self) -> DataFrame:
@@ -240,7 +241,8 @@ class Warehouse:
         else:
             judged = attribution.against_every_case(sold, self.candidate_cases)
         ties = ["source_file", "row_no", "case_file", "case_row"]
-        return judged.drop("feed").orderBy(F.asc_nulls_last("customer_id"), F.desc_nulls_last("sold_at"), *ties)
+        # Sorting samples its input first, which should not mean joining twice.
+        return stage(judged.drop("feed")).orderBy(F.asc_nulls_last("customer_id"), F.desc_nulls_last("sold_at"), *ties)
 
     def _per_case_if_asked(self, cases: DataFrame) -> DataFrame:
         return tickets.newest_per_case(cases) if self.settings.one_row_per_case else cases

@@ -13,10 +13,10 @@ Result = TypeVar("Result")
 
 _ACTIONS_AT_ONCE = 6
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 TUNING = {
     "spark.ui.enabled": "false",
-    # Lookups leave hot keys to adaptive execution, which should split them even at the price of a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The tables are wide, and the JVM never compiles a generated method above this many bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh generates more classes than the default of 100, and uses many of them again.
@@ -31,6 +31,12 @@ def build_session(app_name: str = "queuelight", options: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**TUNING, **(options or {})}).getOrCreate()
 
 
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Have adaptive execution split a hot join key even at the price of a shuffle, unless the session says otherwise."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
 @contextmanager
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> Iterator[list[Future[Result]]]:
     """Start independent Spark actions together, so that one fills the cores that another leaves idle.

@@ -99,7 +99,7 @@ def against_every_case(sales: DataFrame, candidates: DataFrame) -> DataFrame:
     comes from :func:`candidate_cases` and should be staged.
     """
     details = [name for name in candidates.columns if name not in (*CUSTOMER_DAY, *_DECIDING)]
-    return with_verdict(join_all_matches(sales, candidates, CUSTOMER_DAY)).select(
+    return with_verdict(join_all_matches(stage(sales), candidates, CUSTOMER_DAY)).select(
         *sales.columns, *_DECIDING, "hours_since_open", "hours_since_close", "verdict", *details
     )
 

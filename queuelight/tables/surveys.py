@@ -91,6 +91,6 @@ def survey_facts(
     linked = cases.where(is_present("contact_id")).select(
         F.col("contact_id").alias("session_id"), *_CASE_COLUMNS, F.xxhash64(*LINEAGE).alias("case_origin")
     )
-    return join_all_matches(rows, stage(linked), ["session_id"]).select(
+    return join_all_matches(stage(rows), stage(linked), ["session_id"]).select(
         *sessions.columns, *_CONTACT_COLUMNS, *_CASE_COLUMNS, "skill_id", "roster_id"
     )

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelight.operators.dedup import keep_top
-from queuelight.operators.joins import lookup
+from queuelight.operators.dedup import LINEAGE, keep_top
+from queuelight.operators.joins import join_all_matches, lookup
 from queuelight.operators.skew import MAX_GROUP_ROWS
 from queuelight.operators.windows import over_groups, position
 from queuelight.plans.warehouse import Warehouse
@@ -67,3 +67,18 @@ def test_no_task_gets_a_whole_oversized_window_group(spark):
         tasks = placed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") == F.col("id") + 1)).collect()
     assert sum(size for _, size in tasks) == 24_000
     assert max(size for _, size in tasks) < 12_000
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_spread_at_default_settings(spark):
+    sales, cases = (spark.range(n).select((F.col("id") * 0).alias("key"), F.col("id").alias(f"n{n}")) for n in (500, 49_000))
+    tasks = join_all_matches(sales, cases, ["key"]).groupBy(F.spark_partition_id())
+    _, sizes, products = zip(*tasks.agg(F.count("*"), F.sum(F.col("n500") * F.col("n49000"))).collect(), strict=True)
+    assert (sum(sizes), sum(products)) == (500 * 49_000, sum(range(500)) * sum(range(49_000)))
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_a_narrow_case_report_shuffles_only_its_own_columns(warehouse):
+    plan = warehouse.current_cases.select("case_id", "level_1")._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "WindowGroupLimit" or "_digest" not in plan.simpleString(99):
+        plan = plan.children().head()
+    assert set(plan.schema().fieldNames()) <= {"radicado", "producto", "subtipo", *LINEAGE, "_digest"}
