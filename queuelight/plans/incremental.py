@@ -5,7 +5,7 @@ new place in the shared folder.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 import pyarrow as pa
@@ -39,19 +39,26 @@ def roster_history(spark: SparkSession, data_dir: str, state_dir: str | None = N
 
 
 def update_staff_history(sheets: DataFrame, path: str) -> DataFrame:
-    """Upsert the staff sheets that the stored history has not passed yet, and read it back.
+    """Upsert the staff sheets that are new to the stored history or have changed, and read it back.
 
-    The last sheet applied is applied again, so a sheet corrected on the same day takes effect.
+    The days that such a sheet covers are rebuilt from all the sheets that cover them, so a late or
+    corrected sheet gives the history of a fresh run. Days on the leavers' tab stay stored, though
+    hidden, so that an older sheet cannot bring them back.
     """
     rows = roster.written_ahead(roster.snapshots(sheets))
-    table = KeyedTable(sheets.sparkSession, path, rows.schema, roster.HISTORY_KEY, dated_by="load_date")
-    applied = table.last_note().get("sheet_date")
-    is_due = F.col("sheet_date") >= date.fromisoformat(applied) if applied else F.lit(True)
-    (latest,) = sheets.where(is_due).agg(F.max("sheet_date")).first()
-    if latest:
-        note = {"sheet_date": latest.isoformat()}
-        table.upsert(rows.where(is_due), [F.desc("sheet_date")], keep=roster.still_employed(), note=note)
-    return table.read()
+    sheet_date = F.col("sheet_date")
+    key = roster.HISTORY_KEY
+    table = KeyedTable(sheets.sparkSession, path, rows.schema, key, "load_date", keep=sheet_date.isNotNull())
+    applied, given = table.last_note().get("sheets", {}), _fingerprints(sheets, sheet_date)
+    if due := [date.fromisoformat(day) for day, fingerprint in given.items() if applied.get(day) != fingerprint]:
+        reach = range(roster.MOST_DAYS_AHEAD + 1)
+        days = {day + timedelta(ahead) for day in due for ahead in reach}
+        covering = {day - timedelta(back) for day in days for back in reach}
+        # What a changed sheet said before loses to any other row, and deletes its day if there is none.
+        stored = table.read().withColumn("sheet_date", F.when(~sheet_date.isin(due), sheet_date))
+        both = stored.unionByName(rows.where(sheet_date.isin(covering))).where(F.col("load_date").isin(days))
+        table.upsert(keep_top(both, key, [sheet_date.desc_nulls_last()]), note={"sheets": applied | given})
+    return table.read().where(roster.still_employed())
 
 
 def current_cases(
@@ -80,8 +87,9 @@ def upsert_cases(exported: DataFrame, state_dir: str, batch_name: str) -> DataFr
     quarantine(without_id, batch_name, f"{state_dir}/cases_without_id")
 
     cases = tickets.service_cases(distinct.where(is_present("radicado")))
-    table = KeyedTable(exported.sparkSession, f"{state_dir}/cases", cases.schema, ["case_id"], dated_by="file_date")
-    table.upsert(cases, newest_first())
+    path = f"{state_dir}/cases"
+    table = KeyedTable(exported.sparkSession, path, cases.schema, ["case_id"], "file_date", newest_first())
+    table.upsert(cases)
     return table.read()
 
 
@@ -89,23 +97,25 @@ def merge_contact_exports(spark: SparkSession, data_dir: str, state_dir: str | N
     """Merge contact exports into the stored table month by month, and report what each merge changed.
 
     Every merge is committed together with its report, so a restart goes on with the next month. A
-    month that has gained rows since it was merged is merged again and gets a further line.
+    month whose exports have changed since it was merged is merged again and gets a further line.
     """
     table = contact_table(spark, state_dir or new_folder(spark, "state"))
     exported = read_input(spark, data_dir, schemas.CONTACTS)
-    merged = {(note["month"], note["exported_rows"]) for note in table.notes()}
-    month = month_of(F.to_date("file_date"))
-    for start, end, size in sorted(exported.groupBy(month, F.add_months(month, 1)).count().collect()):
-        if (start.isoformat(), size) in merged:
+    merges = table.last_note().get("merges", [])
+    merged = {merge["month"]: merge["exports"] for merge in merges}
+    for month, exports in _fingerprints(exported, month_of(F.to_date("file_date"))).items():
+        if merged.get(month) == exports:
             continue
+        start = date.fromisoformat(month)
+        end = (start + timedelta(31)).replace(day=1)
         batch = stage(keep_newest(exported.where(_saved_between(start, end)), table.key))
         counts = _contact_changes(table.read(), batch)
-        total = table.last_note().get("total_rows", 0) + counts["inserted"] - counts["deleted"]
-        note = {"month": start.isoformat(), "exported_rows": size, "total_rows": total, **counts}
-        table.upsert(batch, newest_first(), note=note)
+        total = (merges[-1]["total_rows"] if merges else 0) + counts["inserted"] - counts["deleted"]
+        merges.append({"month": month, "exports": exports, "total_rows": total, **counts})
+        table.upsert(batch, note={"merges": merges})
 
     layout = pa.schema([("month", pa.string()), *((name, pa.int64()) for name in _MERGE_COUNTS)])
-    report = spark.createDataFrame(pa.Table.from_pylist(table.notes(), layout))
+    report = spark.createDataFrame(pa.Table.from_pylist(merges, layout))
     return report.select(F.to_date("month").alias("batch_month"), *_MERGE_COUNTS)
 
 
@@ -114,7 +124,15 @@ def contact_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 
     Rows without a queue are stored too, so that an older export cannot bring a withdrawn contact back.
     """
-    return KeyedTable(spark, f"{state_dir}/contacts", schemas.CONTACTS.schema, ["id_de_contacto"], dated_by="file_date")
+    path = f"{state_dir}/contacts"
+    return KeyedTable(spark, path, schemas.CONTACTS.schema, ["id_de_contacto"], "file_date", newest_first())
+
+
+def _fingerprints(rows: DataFrame, day: Column) -> dict[str, str]:
+    """For each day in order, a value that changes with any of its rows. The calendar bounds their number."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+    found = rows.where(day.isNotNull()).groupBy(day.cast("string")).agg(checksum.cast("string"))
+    return dict(sorted(found.collect()))
 
 
 def _contact_changes(stored: DataFrame, batch: DataFrame) -> dict[str, int]:

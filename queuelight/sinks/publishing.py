@@ -6,15 +6,18 @@ unfinished, and :func:`read_published` refuses it.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queuelight import files
 from queuelight.session import side_by_side
-from queuelight.workspace import freeze, new_folder
+from queuelight.workspace import freeze, new_folder, scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -90,16 +93,48 @@ class Publisher:
     def deliver(self, name: str, table: DataFrame) -> None:
         """Write a table that has already been computed."""
         paths = self.paths(name)
-        with side_by_side(self.spark, [partial(self.write, table, path) for path in paths]) as writes:
+        with side_by_side(self.spark, [partial(self._replace, table, path) for path in paths]) as writes:
             marker = {"run": self.run_id, "rows": table.count(), "schema": table.schema.jsonValue()}
             for path, written in zip(paths, writes, strict=True):
                 written.result()
                 files.create_json(self.spark, f"{path}/{_MARKER}", marker)
                 log.info("published %s: %d rows in %s", name, marker["rows"], path)
 
+    def _replace(self, table: DataFrame, path: str) -> None:
+        """Write one copy. If that fails, the copy that was there is written back from the shared folder."""
+        with scratch_scope(self.spark):
+            restore = self._backed_up(path)
+            try:
+                self.write(table, path)
+            except Exception:
+                if restore:
+                    restore()
+                raise
+
+    def _backed_up(self, path: str) -> Callable[[], None] | None:
+        if not is_published(self.spark, path):
+            return None
+        marker = files.read_json(self.spark, f"{path}/{_MARKER}")
+        place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+        try:
+            previous = stage(read_published(self.spark, path).withColumn("_place", place))
+        except (Py4JJavaError, PySparkException):
+            log.warning("%s is damaged and is replaced without a backup", path)
+            return None
+
+        def restore() -> None:
+            _write_csv(previous.orderBy("_place").drop("_place"), path)
+            files.create_json(self.spark, f"{path}/{_MARKER}", marker)
+
+        return restore
+
     def write(self, table: DataFrame, path: str) -> None:
-        table.write.mode("overwrite").options(**_DIALECT).csv(path)
+        _write_csv(table, path)
 
     def read(self, name: str) -> DataFrame:
         """The table as a reader finds it in the first destination."""
         return read_published(self.spark, self.paths(name)[0])
+
+
+def _write_csv(table: DataFrame, path: str) -> None:
+    table.write.mode("overwrite").options(**_DIALECT).csv(path)

@@ -4,7 +4,7 @@ Keyed and appended tables survive a writer that stops midway. Each has one write
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from queuelight import files
 from queuelight.operators.dedup import keep_top
 from queuelight.operators.joins import join_null_safe
-from queuelight.workspace import scratch_scope, stage
+
+_MOST_LAYERS = 8
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -30,102 +31,101 @@ def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str
 
 
 class KeyedTable:
-    """A table with one row per key, maintained by upserts.
+    """A table with one row per key, maintained by upserts that cost what their batch costs.
+
+    An upsert writes its batch as a new layer, without reading the table, and then commits a small
+    file that lists the layers. Until that file exists, readers see the previous table, whole. Layers
+    are merged once they outweigh the bottom one or grow too many, which takes ever longer to happen.
 
-    Rows lie in one folder per week of ``dated_by``. An upsert writes new folders for the weeks it
-    touches and then commits a small file that lists the current folder of every week. Nothing is
-    changed in place, so until that file exists readers see the previous table, whole.
+    Args:
+        order: Of a key's rows the first in this order wins. On a tie the later upsert does.
+        keep: A winning row that fails this condition deletes its key.
+        sorted_by: The column by which readers filter; a merge sorts its files by it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], dated_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        sorted_by: str,
+        order: Sequence[Column] = (),
+        keep: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
-        self.dated_by = dated_by
+        self.sorted_by = sorted_by
+        self.order = list(order)
+        self.keep = F.lit(True) if keep is None else keep
+        self._written: set[str] = set()
 
     def read(self) -> DataFrame:
-        """The table as last committed. Later upserts do not change what this DataFrame shows."""
-        return self._read(self._current()["weeks"].values())
+        """The table as last committed, to be used before the next upsert. Only changed keys are compared."""
+        layers = self._current()["layers"]
+        rows = self._read(layers[:1])
+        if layers[1:]:
+            changes = self._read(layers[1:])
+            changed = changes.select(*self.key).distinct()
+            settled, contested = (join_null_safe(rows, changed, self.key, how) for how in ("left_anti", "left_semi"))
+            rows = settled.union(self._winners(contested.union(changes)))
+        return rows.where(self.keep).drop("_version")
 
     def last_note(self) -> dict:
         """What the latest upsert recorded about itself; empty for a new table."""
         return self._current()["note"]
 
-    def notes(self) -> list[dict]:
-        """The notes of all upserts, oldest first."""
-        return [self._commit(name)["note"] for name in self._commit_names()]
-
-    def upsert(
-        self, batch: DataFrame, order: Sequence[Column] = (), keep: Column | None = None, note: dict | None = None
-    ) -> None:
-        """Merge a batch into the table.
-
-        Args:
-            batch: The new rows.
-            order: Of a key's rows the first in this order wins. On a tie the batch beats the table.
-            keep: Winning rows that fail this condition are deleted.
-            note: JSON values that are committed together with the rows, such as the batch's name.
-        """
+    def upsert(self, batch: DataFrame, note: dict | None = None) -> None:
+        """Merge a batch into the table. The JSON values in ``note`` are committed together with its rows."""
         current = self._current()
-        weeks = current["weeks"]
-        rows = batch.select(*self.schema.names, F.lit(True).alias("_new"))
-        with scratch_scope(self.spark):
-            if weeks:
-                rows = stage(rows)
-                touched = self._touched_weeks(rows, self._read(weeks.values()))
-                stored = self._read(weeks.pop(week) for week in sorted(touched) if week in weeks)
-                rows = rows.unionByName(stored.withColumn("_new", F.lit(False)))
-            merged = keep_top(rows, self.key, [*order, F.desc("_new")]).drop("_new")
-            weeks |= self._write(merged if keep is None else merged.where(keep))
-
-        commit = {"version": current["version"] + 1, "weeks": weeks, "note": note or {}}
-        files.create_json(self.spark, f"{self.path}/commits/{commit['version']:010d}.json", commit)
+        version = current["version"] + 1
+        stamped = batch.select(*self.schema.names, F.lit(version).cast("bigint").alias("_version"))
+        bottom, *upper = layers = [*current["layers"], self._write(stamped)]
+        if sum(layer["rows"] for layer in upper) > bottom["rows"]:
+            layers = [self._write(self._read(layers), self.keep)]
+        elif len(layers) > _MOST_LAYERS:
+            # A layer that outweighs all those above it stays as it is.
+            sizes = [layer["rows"] for layer in layers]
+            first = next((n for n in range(1, len(sizes)) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) - 2)
+            layers[first:] = [self._write(self._read(layers[first:]))]
+
+        commit = {"version": version, "layers": layers, "note": note or {}}
+        files.create_json(self.spark, f"{self.path}/commits/{version:010d}.json", commit)
+        for own_folder in self._written - {layer["folder"] for layer in layers}:
+            system, location = files.locate(self.spark, f"{self.path}/data/{own_folder}")
+            system.delete(location, True)
+            self._written.remove(own_folder)
 
     def superseded(self) -> list[str]:
-        """The folders that the table no longer uses, for a retention job to clear between upserts."""
-        written = [
-            f"data/{upsert}/{week}"
-            for upsert in files.names_in(self.spark, f"{self.path}/data")
-            for week in files.names_in(self.spark, f"{self.path}/data/{upsert}")
-        ]
-        in_use = set(self._current()["weeks"].values())
-        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows into new folders, and give the folder of each week."""
-        written = f"data/{uuid.uuid4().hex}"
-        rows.withColumn("week", self._week()).write.partitionBy("week").parquet(f"{self.path}/{written}")
-        names = files.names_in(self.spark, f"{self.path}/{written}")
-        return {name.removeprefix("week="): f"{written}/{name}" for name in names}
-
-    def _week(self) -> Column:
-        return F.coalesce(F.trunc(F.to_date(self.dated_by), "week").cast("string"), F.lit("undated"))
-
-    def _touched_weeks(self, batch: DataFrame, stored: DataFrame) -> set[str]:
-        """The weeks that the batch writes to, and those from which it may move a row."""
-        dates = batch.select(self.dated_by)
-        if self.dated_by not in self.key:
-            replaceable = join_null_safe(stored, batch.select(*self.key).distinct(), self.key, "left_semi")
-            dates = dates.union(replaceable.select(self.dated_by))
-        return {week for (week,) in dates.select(self._week()).distinct().collect()}
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        return _read_folders(self.spark, self.schema, [f"{self.path}/{folder}" for folder in folders])
-
-    def _commit_names(self) -> list[str]:
-        return files.names_in(self.spark, f"{self.path}/commits")
-
-    def _commit(self, name: str) -> dict:
-        return files.read_json(self.spark, f"{self.path}/commits/{name}")
+        """Folders of earlier runs that the table no longer uses, for a retention job. A run clears its own."""
+        in_use = {layer["folder"] for layer in self._current()["layers"]}
+        written = files.names_in(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{folder}" for folder in written if folder not in in_use]
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keep_top(rows, self.key, [*self.order, F.desc("_version")])
+
+    def _write(self, rows: DataFrame, keep: Column | str = "true") -> dict:
+        """Write the winners among some rows as a new layer."""
+        folder = uuid.uuid4().hex
+        self._winners(rows).where(keep).sortWithinPartitions(self.sorted_by).write.parquet(f"{self.path}/data/{folder}")
+        self._written.add(folder)
+        return {"folder": folder, "rows": self._read([{"folder": folder}]).count()}
+
+    def _read(self, layers: Sequence[dict]) -> DataFrame:
+        folders = [f"{self.path}/data/{layer['folder']}" for layer in layers]
+        return _read_folders(self.spark, StructType(list(self.schema)).add("_version", "long"), folders)
 
     def _current(self) -> dict:
-        names = self._commit_names()
-        return self._commit(names[-1]) if names else {"version": 0, "weeks": {}, "note": {}}
+        if names := files.names_in(self.spark, f"{self.path}/commits"):
+            return files.read_json(self.spark, f"{self.path}/commits/{names[-1]}")
+        return {"version": 0, "layers": [], "note": {}}
 
 
 class AppendedTable:
-    """A table that grows by numbered batches. Writing a batch again replaces it, so a retry doubles nothing."""
+    """A table that grows by batches, in the order of their numbers. Writing a batch again replaces it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -139,14 +139,16 @@ class AppendedTable:
         files.create_json(self.spark, f"{folder}/_batch.json", {"batch": batch_no})
         return _read_folders(self.spark, self.schema, [folder])
 
-    def read(self) -> DataFrame:
-        """All finished batches."""
-        return _read_folders(self.spark, self.schema, self._finished())
+    def read(self, before: int | None = None) -> DataFrame:
+        """All finished batches, or those with a number below ``before``."""
+        folders = [folder for folder in self._finished() if before is None or int(folder[-10:]) < before]
+        return _read_folders(self.spark, self.schema, folders)
 
     def read_last(self) -> DataFrame:
         """The latest finished batch, for a table whose batches are successive snapshots."""
         return _read_folders(self.spark, self.schema, self._finished()[-1:])
 
     def _finished(self) -> list[str]:
+        """A batch begins only after the one before it has ended, so just the last can be unfinished."""
         folders = [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path)]
-        return [folder for folder in folders if files.exists(self.spark, f"{folder}/_batch.json")]
+        return folders if folders and files.exists(self.spark, f"{folders[-1]}/_batch.json") else folders[:-1]

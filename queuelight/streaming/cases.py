@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from queuelight.functions.text import is_present
 from queuelight.functions.times import to_local
 from queuelight.operators.dedup import LINEAGE, newest_first
+from queuelight.operators.joins import join_all_matches, join_null_safe
 from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.sinks.stored import AppendedTable, KeyedTable
@@ -66,7 +67,7 @@ def follow_repeat_customers(exported: DataFrame, state_dir: str, settings: Setti
         (switched(VOICE, CHAT) | switched(CHAT, VOICE)).alias("switched"),
     )
     key = ["customer_id", "local_date"]
-    table = KeyedTable(exported.sparkSession, f"{state_dir}/repeat_customers", days.schema, key, dated_by="local_date")
+    table = KeyedTable(exported.sparkSession, f"{state_dir}/repeat_customers", days.schema, key, sorted_by="local_date")
     work_off(days.where(F.col("cases") > 1), state_dir, lambda changed, _: table.upsert(changed), mode="update")
     return table.read()
 
@@ -90,7 +91,7 @@ def follow_backlog(exported: DataFrame, tree: DataFrame, state_dir: str, setting
     states = tickets.service_cases(exported.where(is_present("radicado"))).select(
         "case_id", *taxonomy.LEVELS, "channel", "opened_at", "closed_at", *LINEAGE
     )
-    table = KeyedTable(spark, f"{state_dir}/cases", states.schema, ["case_id"], dated_by="file_date")
+    table = KeyedTable(spark, f"{state_dir}/cases", states.schema, ["case_id"], "file_date", newest_first())
 
     def counts() -> DataFrame:
         backlog = taxonomy.with_reason(table.read().where(is_open()), targets, ["ans_days"])
@@ -104,7 +105,7 @@ def follow_backlog(exported: DataFrame, tree: DataFrame, state_dir: str, setting
     published = AppendedTable(spark, f"{state_dir}/backlog", counts().schema)
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(batch, newest_first())
+        table.upsert(batch)
         published.append(counts(), batch_no)
 
     work_off(states, state_dir, take)
@@ -125,8 +126,8 @@ def follow_effective_sales(
 ) -> DataFrame:
     """Log sales and accepted offers, and append the matches that each batch completes.
 
-    A stream-stream join would hold a customer's whole day in one state partition. Joining the log
-    instead, for just the customer-days that a batch touches, lets Spark split a crowded one.
+    A stream-stream join would hold a customer's whole day in one state partition. Here new sales
+    meet all offers and old sales the new offers, in joins that split a crowded customer-day.
     """
     spark, key = sales.sparkSession, list(attribution.CUSTOMER_DAY)
     sold = reduce(
@@ -136,22 +137,26 @@ def follow_effective_sales(
     events = sold.where(is_present("customer_id")).unionByName(
         offers.where(F.col("offer") == tickets.YES), allowMissingColumns=True
     )
-    log = AppendedTable(spark, f"{state_dir}/events", StructType(list(events.schema)).add("batch", "long"))
+    log = AppendedTable(spark, f"{state_dir}/events", events.schema)
     matches = AppendedTable(spark, f"{state_dir}/matches", StructType.fromDDL(_MATCHES))
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        arrived = log.append(batch.distinct().withColumn("batch", F.lit(batch_no).cast("bigint")), batch_no)
-        # As literals, the dates let the scan skip the parts of the log that lie outside them.
+        arrived = stage(batch.distinct())
+        # As literals, the dates let the scans skip the parts of the stored tables that lie outside them.
         first_day, last_day = arrived.agg(F.min("sale_date"), F.max("sale_date")).first()
-        recent = log.read().where(F.col("sale_date").between(first_day, last_day))
-        touched = stage(recent.join(arrived.select(*key).distinct(), key, "left_semi"))
-        is_sale = F.col("feed").isNotNull()
-        pairs = touched.where(is_sale).select(*sold.columns, F.col("batch").alias("sale_batch"))
-        pairs = pairs.join(touched.where(~is_sale).select(*offers.columns, "batch"), key)
-        effective = attribution.with_verdict(pairs).where(F.col("verdict") == attribution.EFFECTIVE)
-        # A match belongs to the first batch by which both its sides had arrived.
-        found = effective.groupBy(*matches.schema.names).agg(F.min(F.greatest("sale_batch", "batch")).alias("batch"))
-        matches.append(found.where(F.col("batch") == batch_no), batch_no)
+        recent = log.read(before=batch_no).where(F.col("sale_date").between(first_day, last_day))
+        old = stage(recent.join(arrived.select(*key).distinct(), key, "left_semi"))
+        new = log.append(join_null_safe(arrived, old, arrived.columns, "left_anti"), batch_no)
+
+        def pairs(sales_in: DataFrame, offers_in: DataFrame) -> DataFrame:
+            sides = sales_in.where("feed IS NOT NULL"), offers_in.where("feed IS NULL")
+            return join_all_matches(sides[0].select(*sold.columns), sides[1].select(*offers.columns), key)
+
+        judged = attribution.with_verdict(pairs(new, old.unionByName(new)).unionByName(pairs(old, new)))
+        found = judged.where(F.col("verdict") == attribution.EFFECTIVE).select(*matches.schema.names).distinct()
+        # A case that is exported again with its closing time can complete a match a second time.
+        emitted = matches.read(before=batch_no).where(F.col("sold_at") >= F.lit(first_day).cast("timestamp_ntz"))
+        matches.append(join_null_safe(found, emitted, found.columns, "left_anti"), batch_no)
 
     work_off(events, state_dir, take)
     return matches.read()

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from queuelight.functions.labels import flag
 from queuelight.functions.text import is_present, trim
 from queuelight.functions.times import half_hour_of, seconds
-from queuelight.operators.dedup import LINEAGE, keep_top, newest_first
+from queuelight.operators.dedup import LINEAGE, keep_top
 from queuelight.plans.incremental import contact_table
 from queuelight.sinks.stored import KeyedTable
 from queuelight.sources.schemas import CONTACTS
@@ -31,7 +31,7 @@ def stream_latest_contacts(spark: SparkSession, data_dir: str, state_dir: str |
 def follow_contacts(exported: DataFrame, state_dir: str) -> DataFrame:
     """Upsert each batch, the row exported last winning, and return the contacts as they now stand."""
     table = contact_table(exported.sparkSession, state_dir)
-    work_off(exported, state_dir, lambda batch, _: table.upsert(batch, newest_first()))
+    work_off(exported, state_dir, lambda batch, _: table.upsert(batch))
     return queued_contacts(table.read())
 
 
@@ -60,7 +60,7 @@ def follow_queue_volume(exported: DataFrame, state_dir: str) -> DataFrame:
         )
     )
     key = ["queue", "window_start"]
-    table = KeyedTable(exported.sparkSession, f"{state_dir}/windows", windows.schema, key, dated_by="window_start")
+    table = KeyedTable(exported.sparkSession, f"{state_dir}/windows", windows.schema, key, sorted_by="window_start")
     work_off(windows, state_dir, lambda changed, _: table.upsert(changed), mode="update")
     return table.read()
 
@@ -80,7 +80,8 @@ def follow_caller_sessions(exported: DataFrame, state_dir: str) -> DataFrame:
     contacts = typed_contacts(exported).where(is_present("phone") & F.col("contact_id").isNotNull())
     events = contacts.select(trim("phone").alias("phone"), "contact_id", "started_at").dropna().dropDuplicates()
     schema, key = StructType.fromDDL(_SESSIONS), ["phone", "session_start"]
-    table = KeyedTable(exported.sparkSession, f"{state_dir}/sessions", schema, key, dated_by="session_start")
+    path = f"{state_dir}/sessions"
+    table = KeyedTable(exported.sparkSession, path, schema, key, "session_start", keep=F.col("contacts") > 0)
 
     def take(new_events: DataFrame, batch_no: int) -> None:
         # Always evaluated, because the deduplication above saves its state only as the batch is read.
@@ -97,7 +98,7 @@ def follow_caller_sessions(exported: DataFrame, state_dir: str) -> DataFrame:
         affected = table.read().where(F.col("session_end") >= earliest).join(spans, "phone", "left_semi")
         # An affected session is deleted unless a stitched one with the same start takes its place.
         changes = _stitch(spans.unionByName(affected)).unionByName(affected.withColumn("contacts", F.lit(0)))
-        table.upsert(keep_top(changes, key, [F.desc("contacts")]), keep=F.col("contacts") > 0, note={"batch": batch_no})
+        table.upsert(keep_top(changes, key, [F.desc("contacts")]), note={"batch": batch_no})
 
     work_off(events, state_dir, take)
     return table.read()

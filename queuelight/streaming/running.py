@@ -33,7 +33,7 @@ _STARTING = Lock()
 
 def watch(spark: SparkSession, folder: str, declared: Input, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, as a stream with the declared schema."""
-    reader = spark.readStream.schema(declared.schema)
+    reader = spark.readStream.schema(declared.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select(*declared.schema.names)
@@ -42,21 +42,22 @@ def watch(spark: SparkSession, folder: str, declared: Input, files_per_batch: in
 def replay(spark: SparkSession, data_dir: str, declared: Input, state_dir: str) -> DataFrame:
     """A whole input table as a stream of several batches.
 
-    A table of several files is watched where it lies, so a later run also takes the files added
-    since. A single file is a fixed snapshot: its exports are dealt, once, into the state folder.
+    A table that is a folder is watched where it lies, so a later run takes the files added since. A
+    stream cannot follow a lone file, so its exports are dealt into the state folder, and a later run
+    deals whatever rows the table has gained.
     """
-    folder = f"{state_dir}/arrivals/{declared.name}"
-    marker = f"{folder}/_dealt.json"
-    if not files.exists(spark, marker):
-        table = read_input(spark, data_dir, declared)
-        if (count := len(table.inputFiles())) > 1:
-            return watch(spark, input_path(data_dir, declared), declared, ceil(count / _BATCHES))
-        export = "source_file" if "source_file" in table.columns else "file_path"
-        dealt = table.withColumn("delivery", F.pmod(F.hash(export), F.lit(_BATCHES)))
-        dealt.write.mode("overwrite").partitionBy("delivery").parquet(folder)
-        count = sum(len(files.names_in(spark, f"{folder}/{name}")) for name in files.names_in(spark, folder))
-        files.create_json(spark, marker, {"files": count})
-    return watch(spark, folder, declared, ceil(files.read_json(spark, marker)["files"] / _BATCHES))
+    path, folder = input_path(data_dir, declared), f"{state_dir}/arrivals/{declared.name}"
+    table = read_input(spark, data_dir, declared)
+    if files.is_folder(spark, path) and not files.exists(spark, folder):
+        return watch(spark, path, declared, ceil(len(table.inputFiles()) / _BATCHES))
+
+    if files.exists(spark, folder):
+        table = table.exceptAll(spark.read.schema(table.schema).parquet(folder).select(*table.columns))
+    export = "source_file" if "source_file" in table.columns else "file_path"
+    dealt = table.withColumn("delivery", F.pmod(F.hash(export), F.lit(_BATCHES)))
+    dealt.write.mode("append").partitionBy("delivery").parquet(folder)
+    count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return watch(spark, folder, declared, ceil(count / _BATCHES))
 
 
 def work_off(stream: DataFrame, state_dir: str, take: Callable[[DataFrame, int], None], mode: str = "append") -> None:

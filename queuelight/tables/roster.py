@@ -14,6 +14,7 @@ PERSON = ("identificacion", "id_workday", "login")
 HISTORY_KEY = (*PERSON, "load_date")
 ACTIVE_STATUSES = ("ACTIVO", "APOYO", "MATERNA")
 LEAVERS_TAB = "Bajas"
+MOST_DAYS_AHEAD = 3
 
 _FRIDAY = 4
 _SNAPSHOT_TEXT = (
@@ -83,9 +84,25 @@ def snapshots(sheets: DataFrame) -> DataFrame:
     return keep_first(people.where(F.col("estado").isin(*ACTIVE_STATUSES)), ["sheet_date", *PERSON]).drop(*LINEAGE)
 
 
+def employment(sheets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each sheet date, the people on the payroll with their ``servicio``, whether at work or away.
+
+    Someone has left if any of their rows on that sheet has a leaver's status or stands on the leavers' tab.
+    """
+    people = sheets.withColumnRenamed("vista_360", "login").where(F.col("sheet_date").isNotNull())
+    people = people.withColumns(
+        {name: F.coalesce(plain(name), F.lit(PLACEHOLDER)) for name in (*PERSON, "servicio", "estado", "hoja")}
+    )
+    has_left = contains_any("estado", settings.leaver_statuses) | ~still_employed()
+    days = people.groupBy("sheet_date", *PERSON).agg(
+        F.min_by("servicio", F.struct(*SOURCE_ORDER)).alias("servicio"), F.bool_or(has_left).alias("has_left")
+    )
+    return days.where("NOT has_left").drop("has_left")
+
+
 def written_ahead(snapshot_rows: DataFrame) -> DataFrame:
     """Copy each row to the days it stands for: its own and the next, or Friday through Monday."""
-    last_day = F.date_add("sheet_date", F.when(F.weekday("sheet_date") == _FRIDAY, 3).otherwise(1))
+    last_day = F.date_add("sheet_date", F.when(F.weekday("sheet_date") == _FRIDAY, MOST_DAYS_AHEAD).otherwise(1))
     load_date = F.explode(F.sequence("sheet_date", last_day)).alias("load_date")
     return snapshot_rows.select(*_SNAPSHOT_TEXT, *_SNAPSHOT_DATES, load_date, "sheet_date")
 

@@ -105,6 +105,35 @@ def test_staff_history_day_by_day_equals_catching_up_at_once(spark, tmp_path):
     assert rows_of(daily) == rows_of(at_once)
 
 
+def test_a_late_or_corrected_sheet_gives_the_history_of_a_fresh_run(spark, tmp_path):
+    def sheets(*entries):
+        rows = [
+            {"sheet_date": date(2024, 1, day), "vista_360": login, "hoja": tab, "estado": "ACTIVO", "row_no": 1}
+            for day, login, tab in entries
+        ]
+        return exported(spark, schemas.ROSTER, rows)
+
+    def history(*entries):
+        stored = incremental.update_staff_history(sheets(*entries), str(tmp_path))
+        return rows_of(stored.select("login", F.day("load_date"), F.day("sheet_date")))
+
+    first, last = (2, "ana", "Op"), (8, "ana", "Bajas")
+    assert history(first, last) == [("ana", 2, 2), ("ana", 3, 2)]
+    # Friday's sheet comes late and alone. It reaches through Monday, when the person has left.
+    weekend = [("ana", day, 5) for day in (5, 6, 7)]
+    assert history((5, "ana", "Op"), (3, "ana", "Op")) == [("ana", 2, 2), ("ana", 3, 3), ("ana", 4, 3), *weekend]
+    corrected = history(first, (3, "bo", "Op"), (5, "ana", "Op"), last)
+    assert corrected == [("ana", 2, 2), ("ana", 3, 2), *weekend, ("bo", 3, 3), ("bo", 4, 3)]
+
+
+def test_a_changed_month_is_merged_again_even_at_the_same_size(spark, tmp_path):
+    for day, queue in ((1, "old"), (2, "new")):
+        rows = [{"id_de_contacto": "a", "cola": queue, "file_date": datetime(2024, 1, day)}]
+        report = incremental.merge_contact_exports(spark, write_inputs(tmp_path / queue, contacts=rows), str(tmp_path))
+    assert rows_of(report, "inserted", "replaced") == [(0, 1), (1, 0)]
+    assert rows_of(incremental.contact_table(spark, str(tmp_path)).read(), "cola") == [("new",)]
+
+
 def test_an_older_export_cannot_overwrite_a_stored_case(spark, tmp_path):
     newer = [{"radicado": "1", "estado": "reopened", "file_date": datetime(2024, 3, 1)}, {"radicado": " - "}]
     older = [{"radicado": " 1", "estado": "closed", "file_date": datetime(2024, 1, 1)}]

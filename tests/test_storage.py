@@ -2,7 +2,7 @@
 
 import csv
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -63,6 +63,19 @@ def test_a_scratch_scope_removes_only_what_it_made(spark):
     assert before.count() == 3
 
 
+def test_only_the_outcome_of_staged_steps_is_kept(spark):
+    settings, steps = spark.conf.getAll, []
+
+    def compute():
+        staged = workspace.stage(spark.range(3))
+        steps.extend(staged.inputFiles())
+        return staged.distinct()
+
+    assert workspace.stage_outcome(spark, compute).count() == 3
+    assert steps and not any(files.exists(spark, path) for path in steps)
+    assert {value for key, value in spark.conf.getAll.items() if settings.get(key) != value} <= {"false"}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -93,7 +106,7 @@ def test_any_text_survives_publishing(spark, tmp_path):
         assert_same_rows(by_others, [(row[0], row[3]) for row in rows])
 
 
-def test_a_failing_table_leaves_the_previous_copy_and_a_failing_write_shows_nothing(spark, tmp_path, monkeypatch):
+def test_a_failing_table_or_write_leaves_the_previous_copy_and_no_half_of_a_new_one(spark, tmp_path, monkeypatch):
     publisher, table = Publisher(spark, [tmp_path]), spark.range(3)
     publisher.publish("t", table)
     with pytest.raises(Exception, match="lost"):
@@ -101,10 +114,21 @@ def test_a_failing_table_leaves_the_previous_copy_and_a_failing_write_shows_noth
     assert publisher.read("t").count() == 3
 
     monkeypatch.setattr(publisher, "write", lambda rows, path: Publisher.write(publisher, broken(rows), path))
-    with pytest.raises(Exception, match="lost"):
-        publisher.publish("t", table)
+    for name in ("t", "new"):
+        with pytest.raises(Exception, match="lost"):
+            publisher.publish(name, spark.range(5))
+    assert rows_of(publisher.read("t")) == [(0,), (1,), (2,)]
     with pytest.raises(UnfinishedTableError):
-        publisher.read("t")
+        publisher.read("new")
+
+
+def test_a_damaged_copy_is_replaced_all_the_same(spark, tmp_path):
+    publisher = Publisher(spark, [tmp_path])
+    publisher.publish("t", spark.range(3))
+    # Corrupted on purpose for the test.
+    (tmp_path / "t/part-stray.csv").write_text("id\nnot a number\n")
+    publisher.publish("t", spark.range(1))
+    assert rows_of(publisher.read("t")) == [(0,)]
 
 
 @pytest.fixture
@@ -114,24 +138,34 @@ def batch(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, batch) -> KeyedTable:
-    stored = KeyedTable(spark, str(tmp_path), batch().schema, ["id"], dated_by="day")
+    stored = KeyedTable(spark, str(tmp_path), batch().schema, ["id"], "day", [F.desc("version")], F.col("version") < 9)
     assert stored.read().isEmpty()
     stored.upsert(batch(("a", JANUARY, 1), ("b", MARCH, 5), (None, None, 1)), note={"batch": 1})
     return stored
 
 
-def test_an_upsert_rewrites_only_the_weeks_it_touches(table, batch):
-    march = [path for path in table.read().inputFiles() if "2024-03" in path]
-    table.upsert(batch(("a", MAY, 2), (None, None, 0)), [F.desc("version")], note={"batch": 2})
-    assert rows_of(table.read()) == [(None, None, 1), ("a", MAY, 2), ("b", MARCH, 5)]
-    assert march and set(march) <= set(table.read().inputFiles())
-    assert sorted(path.rpartition("=")[2] for path in table.superseded()) == ["2024-01-01", "undated"]
-    assert table.notes() == [{"batch": 1}, {"batch": 2}]
-
-    table.upsert(batch(("b", MARCH, 0)), keep=F.col("version") > 0)
+def test_the_first_row_in_order_wins_and_may_delete_its_key(table, batch):
+    table.upsert(batch(("a", MAY, 1), (None, None, 0)), note={"batch": 2})
+    assert rows_of(table.read()) == [(None, None, 1), ("a", MAY, 1), ("b", MARCH, 5)]
+    assert table.last_note() == {"batch": 2}
+    table.upsert(batch(("b", MARCH, 9)))
     assert rows_of(table.read(), "id") == [(None,), ("a",)]
 
 
+def test_small_scattered_batches_do_not_rewrite_the_table_and_leave_nothing_behind(table, batch, tmp_path):
+    expected = {str(n): (str(n), JANUARY + timedelta(n), 1) for n in range(400)} | {r[0]: r for r in rows_of(table.read())}
+    table.upsert(batch(*expected.values()))
+    bottom = set(table.read().inputFiles())
+    for turn in range(10):
+        changes = {str(n): (str(n), MAY + timedelta(turn), 1) for n in range(turn % 3, 400, 90)}
+        table.upsert(batch(*changes.values()))
+        expected |= changes
+    assert_same_rows(table.read().collect(), expected.values())
+    assert bottom <= set(table.read().inputFiles())
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.glob("data/*/*.parquet")) <= len(expected) + 50
+    assert table.superseded() == [] and len(list(tmp_path.glob("data/*"))) <= 8
+
+
 def test_an_upsert_that_stops_before_its_commit_changes_nothing(table, batch, monkeypatch):
     before = rows_of(table.read())
 

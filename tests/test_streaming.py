@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +12,7 @@ from queuelight.jobs import JOBS
 from queuelight.sources.schemas import CONTACTS
 from queuelight.streaming.contacts import follow_caller_sessions, stream_latest_contacts
 from queuelight.streaming.running import watch
-from tests.support import assert_matches_definition, configured, exported, rows_of, sample_dir
+from tests.support import assert_matches_definition, configured, exported, input_table, rows_of, sample_dir
 
 
 @pytest.fixture(autouse=True)
@@ -42,20 +43,21 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, tmp_path, monkeypatc
     assert seen == [0, 1, 1, 2]
 
 
-def test_a_table_of_several_files_is_followed_as_it_grows(spark, tmp_path):
-    def arrive(contact, queue, day):
-        row = {"id_de_contacto": contact, "cola": queue, "file_date": datetime(2024, 1, day)}
-        exported(spark, CONTACTS, [row]).write.mode("append").parquet(f"{tmp_path}/contacts.parquet")
+@pytest.mark.parametrize("layout", ["folder", "file"])
+def test_a_table_that_begins_as_one_file_is_followed_as_it_grows(spark, tmp_path, layout):
+    path, so_far = tmp_path / "contacts.parquet", []
 
-    def current():
+    def arrive(day, **queues):
+        rows = [{"id_de_contacto": name, "cola": q, "file_date": datetime(2024, 1, day)} for name, q in queues.items()]
+        so_far.extend(rows)
+        if layout == "file":
+            pq.write_table(input_table(CONTACTS, so_far), path)
+        else:
+            exported(spark, CONTACTS, rows).coalesce(1).write.mode("append").parquet(str(path))
         return rows_of(stream_latest_contacts(spark, str(tmp_path), f"{tmp_path}/state"), "contact_id")
 
-    arrive("withdrawn", None, 20)
-    arrive("kept", "q", 20)
-    assert current() == [("kept",)]
-    arrive("withdrawn", "q", 1)
-    arrive("new", "q", 1)
-    assert current() == [("kept",), ("new",)]
+    assert arrive(20, withdrawn=None, kept="q") == [("kept",)]
+    assert arrive(1, withdrawn="q", new="q") == [("kept",), ("new",)]
 
 
 def test_a_late_call_joins_two_sessions(spark, tmp_path):
