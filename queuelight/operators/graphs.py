@@ -74,6 +74,36 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def subtree_totals(nodes: DataFrame) -> DataFrame:
+    """For ``node``, ``parent`` (or null), ``load`` and ``tangled`` rows, the totals of each node and all below it.
+
+    Each ``node`` gets the ``size``, ``depth`` and ``load`` of its subtree, and is ``tangled`` if any node in
+    it is. Nodes on a loop are tangled too, and their totals mean nothing. In each pass a node hands its
+    totals to an ancestor twice as far up as before, so there is never more than one row per node.
+    """
+    totals = stage(nodes.selectExpr("node", "parent", "bigint(1) AS size", "bigint(0) AS depth", "load", "tangled"))
+    distance, earlier = 1, None
+    while True:
+        handed = totals.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node"))
+        sums = F.sum("size"), F.max("depth") + distance, F.sum("load"), F.bool_or("tangled")
+        handed = stage(handed.agg(*sums).toDF("node", "more", "deeper", "more_load", "any_tangled"))
+        received = totals.join(handed, "node", "left")
+        # Some node off the loops stops receiving in every pass, until only the nodes on loops are left.
+        if (receivers := handed.count()) in (0, earlier):
+            return received.selectExpr("node", "size", "depth", "load", "tangled OR more IS NOT NULL AS tangled")
+        totals = stage(
+            received.join(totals.selectExpr("node AS parent", "parent AS ancestor"), "parent", "left").select(
+                "node",
+                F.col("ancestor").alias("parent"),
+                (F.col("size") + or_zero("more")).alias("size"),
+                F.greatest("depth", "deeper").alias("depth"),
+                (F.col("load") + or_zero("more_load")).alias("load"),
+                F.greatest("tangled", "any_tangled").alias("tangled"),
+            )
+        )
+        distance, earlier = 2 * distance, receivers
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     # The fresh shuffle lets adaptive execution split the edges of a hub in the join that follows.
     return edges.groupBy("node").agg(F.min("least").alias("lowest")).hint("rebalance")

@@ -10,6 +10,7 @@ from queuelight.operators.graphs import find_roots
 from queuelight.operators.joins import lookup
 from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS, Settings
+from queuelight.tables.contacts import TRANSFER
 from queuelight.workspace import stage
 
 
@@ -134,16 +135,24 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str, settings: Se
 
 
 def transfer_flows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many contacts each queue hands to each other queue, which shows where the menu misroutes customers."""
-    contacts = stage(Warehouse(spark, data_dir, settings).contacts.select("contact_id", "previous_id", "queue"))
-    received = contacts.where(is_present("previous_id")).select("previous_id", F.col("queue").alias("to_queue"))
+    """How many contacts each queue hands to each other queue, which shows where the menu misroutes customers.
+
+    A transfer is a contact that began as one or names another contact as its predecessor. Where that
+    contact is unknown, ``from_queue`` and the figures about it are null.
+    """
+    contacts = Warehouse(spark, data_dir, settings).contacts
+    previous = F.when(is_present("previous_id") & ~F.equal_null("previous_id", "contact_id"), F.col("previous_id"))
+    contacts = stage(contacts.select("contact_id", previous.alias("previous_id"), "method", "queue"))
+    received = contacts.where(F.col("previous_id").isNotNull() | (tidy("method") == TRANSFER))
+    received = received.select("previous_id", F.col("queue").alias("to_queue"))
     flows = (
         lookup(received, contacts, {"previous_id": "contact_id"}, [F.col("queue").alias("from_queue")])
         .groupBy("from_queue", "to_queue")
         .agg(F.count("*").alias("transfers"))
     )
     volumes = contacts.groupBy(F.col("queue").alias("from_queue")).agg(F.count("*").alias("from_contacts"))
-    return flows.join(volumes, "from_queue").withColumn("transfer_rate", F.col("transfers") / F.col("from_contacts"))
+    rate = F.col("transfers") / F.col("from_contacts")
+    return flows.join(volumes, "from_queue", "left").withColumn("transfer_rate", rate)
 
 
 def transfer_chains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,14 +9,15 @@ from queuelight.functions.text import is_present, tidy
 from queuelight.functions.times import half_hour_of, month_of
 from queuelight.functions.workdays import WorkCalendar
 from queuelight.operators.dedup import keep_top
-from queuelight.operators.graphs import shortest_paths
+from queuelight.operators.graphs import shortest_paths, subtree_totals
 from queuelight.operators.joins import lookup
 from queuelight.operators.windows import over_groups, position
 from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS, Settings
+from queuelight.sources.schemas import ROSTER
 from queuelight.tables.contacts import VOICE
 from queuelight.tables.intervals import agent_states
-from queuelight.tables.roster import PERSON
+from queuelight.tables.roster import PERSON, employment
 from queuelight.tables.surveys import score
 from queuelight.tables.tickets import YES
 from queuelight.workspace import stage
@@ -109,31 +110,53 @@ def supervisor_hierarchy(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def roll_up_teams(staff: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row per manager. Loops, namesakes and shared logins count no person or contact twice."""
-    reports = staff.where(is_present("agent_name") & is_present("supervisor"))
-    lines = shortest_paths(reports.select(F.col("agent_name").alias("source"), F.col("supervisor").alias("target")))
-    lines = lines.withColumnsRenamed({"source": "agent_name", "target": "manager"})
-    teams = lines.groupBy("manager").agg(
-        F.count("*").alias("team_size"),
-        F.count_if(F.col("steps") == 1).alias("direct_reports"),
-        F.max("steps").alias("levels"),
-    )
+    """One row per manager. Loops, namesakes and shared logins count no person or contact twice.
 
-    logins = staff.where(is_present("login")).select("agent_name", F.lower("login").alias("login"))
-    handled = contacts.groupBy(F.lower("agent").alias("login")).count()
-    team_logins = lines.join(logins, "agent_name").select("manager", "login").distinct()
-    workload = lookup(team_logins, handled, {"login": "login"}, ["count"]).groupBy("manager")
-    return teams.join(workload.agg(F.sum("count").alias("team_contacts")), "manager", "left").fillna(0, "team_contacts")
+    A tree-shaped part of the organisation is rolled up and joins its supervisor's team as one sum. Only
+    people at or above a shared path, login or loop are paired with each of their managers.
+    """
+    reports = staff.where(is_present("agent_name") & is_present("supervisor")).where("agent_name != supervisor")
+    edges = stage(reports.selectExpr("agent_name AS node", "supervisor AS manager").distinct())
+    logins = staff.where(is_present("login")).selectExpr("agent_name AS node", "lower(login) AS login").distinct()
+    handled = contacts.groupBy(F.lower("agent").alias("login")).agg(F.count("*").alias("load"))
+    users = logins.groupBy("login").agg((F.count("*") > 1).alias("shared")).join(handled, "login")
+    logins = stage(lookup(logins, users, {"login": "login"}, ["shared", "load"]))
+
+    forks = edges.groupBy("node").agg(F.count("*").alias("managers"))
+    steps, single = edges.join(forks, "node"), F.col("managers") == 1
+    facts = (
+        steps.select("node", F.when(single, F.col("manager")).alias("parent"), (~single).alias("shared"))
+        .unionByName(steps.select(F.col("manager").alias("node"), (~single).alias("shared")), allowMissingColumns=True)
+        .unionByName(logins, allowMissingColumns=True)
+    )
+    own_load = or_zero(F.sum(F.when(~F.col("shared"), F.col("load")))).alias("load")
+    people = stage(facts.groupBy("node").agg(F.max("parent").alias("parent"), own_load, F.max("shared").alias("tangled")))
+    lines = stage(edges.join(subtree_totals(people), "node"))
+
+    trees = lines.where("NOT tangled").selectExpr("manager", "size", "depth + 1 AS depth", "load")
+    pairs = shortest_paths(lines.where("tangled").selectExpr("node AS source", "manager AS target"))
+    pairs = pairs.selectExpr("source AS node", "target AS manager", "steps")
+    sums = F.sum("size").alias("size"), F.max("depth").alias("depth"), F.sum("load").alias("load")
+    brought = people.select("node", F.lit(1), F.lit(0), "load").union(trees).toDF("node", "size", "depth", "load")
+    brought = pairs.join(brought.groupBy("node").agg(*sums), "node")
+    shared = pairs.join(logins.where("shared"), "node").select("manager", "login", "load").distinct()
+    parts = trees.union(brought.selectExpr("manager", "size", "depth + steps", "load"))
+    teams = parts.union(shared.selectExpr("manager", "0", "0", "load")).groupBy("manager").agg(*sums)
+    return teams.join(edges.groupBy("manager").count(), "manager").selectExpr(
+        "manager", "size AS team_size", "count AS direct_reports", "depth AS levels", "load AS team_contacts"
+    )
 
 
-def staff_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and service, the active people, those who joined and those who left for good.
+def staff_attrition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per month and service, the people employed, those who joined and those who left for good.
 
-    A person joins on the first sheet that shows them active and leaves after the last. The very
-    first and last sheets mark neither, since nothing is known beyond them.
+    Holidays, sick leave and training are employment. A person joins on the first sheet that shows
+    them employed and leaves after the last. The very first and last sheets mark neither, since
+    nothing is known beyond them.
     """
-    days = stage(Warehouse(spark, data_dir).staff_snapshots.select(*PERSON, "servicio", "sheet_date"))
-    first_sheet, last_sheet = map(F.lit, days.agg(F.min("sheet_date"), F.max("sheet_date")).first())
+    sheets = Warehouse(spark, data_dir).read(ROSTER)
+    first_sheet, last_sheet = map(F.lit, sheets.agg(F.min("sheet_date"), F.max("sheet_date")).first())
+    days = employment(sheets, settings)
     postings = days.groupBy(*PERSON, month_of("sheet_date").alias("work_month"), tidy("servicio").alias("service")).agg(
         F.min("sheet_date").alias("since"), F.max("sheet_date").alias("until")
     )

@@ -20,8 +20,9 @@ from queuelight.workspace import stage
 
 VOICE = "Voz"
 CHAT = "Chat"
+TRANSFER = "Transferir"
 # Ways of starting a contact that are not the customer's doing.
-NOT_BY_CUSTOMER = ("Transferir", "Saliente")
+NOT_BY_CUSTOMER = (TRANSFER, "Saliente")
 CASE_DETAILS = ("nombre_aliado", "metodo_de_aprobacion_de_validacion", "codigo_de_validacion")
 REPEAT_MEASURES = ("day_position", "day_contacts", "is_repeat", "reason_position", "reason_contacts", "is_recontact")
 SWITCH_FLAGS = ("voice_to_chat", "chat_to_voice")

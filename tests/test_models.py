@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
@@ -148,6 +149,13 @@ def test_topics_separate_praise_from_complaints(spark):
     assert found[0].satisfaction_gap == pytest.approx(5 - 51 / 15)
 
 
+def test_the_rarest_word_of_a_huge_vocabulary_still_makes_a_theme(spark):
+    filler = " ".join(map("".join, islice(product("bcdfghjkmnpqr", repeat=5), 270_000)))
+    rows = [(filler, "3"), (f"{filler}.", "3"), *[("excelente", "5")] * 4, *[("pesimo", "1")] * 3]
+    found = comments.find_topics(frame(spark, "customer_comment string, satisfaction string", rows), 3)
+    assert rows_of(found, "topic", "top_terms", "comments")[:2] == [(1, "excelente", 4), (2, "pesimo", 3)]
+
+
 def test_topics_account_for_every_comment(spark, rough_dir):
     found = comments.survey_comment_topics(spark, rough_dir).toPandas()
     written = [text for (text,) in exact("harmonized_surveys", rough_dir, "customer_comment") if text and text.strip()]

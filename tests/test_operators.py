@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from queuelight.operators import dedup, graphs, joins, skew, windows
 from queuelight.operators.similarity import near_names
 from queuelight.operators.windows import Scope
+from queuelight.operators.sheets import normalize_headers
+from queuelight.reports.workforce import roll_up_teams
 from tests.support import assert_same_rows, configured, frame, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -157,3 +159,38 @@ def test_near_names_overlook_no_pair_at_any_length(spark):
     expected = [(a, b, d) for a in wanted for b in known if abs(len(a) - len(b)) <= 2 and (d := distance(a, b)) <= 2]
     sides = (frame(spark, "name string", [(name,) for name in names]) for names in (wanted, known))
     assert rows_of(near_names(*sides, 2)) == sorted(expected)
+
+
+def test_a_chain_of_ten_thousand_people_is_rolled_up_without_its_pairs(spark):
+    staff = spark.range(1, 10_000).selectExpr("string(id) agent_name", "string(id - 1) supervisor", "string(id) login")
+    teams = roll_up_teams(staff, staff.selectExpr("login AS agent"))
+    assert rows_of(teams) == sorted((str(n), 9999 - n, 1, 9999 - n, 9999 - n) for n in range(9999))
+
+
+def test_teams_with_forks_loops_and_shared_logins_match_a_search(spark):
+    rng = random.Random(11)
+    edges = [(n, rng.randrange(max(n - 9, 0), n)) for n in range(1, 70)] + [(40, 3), (52, 50), (2, 12), (5, 5)]
+    edges += [(80, 81), (81, 82), (82, 80), (83, 81), (84, 83), (85, 84), (86, 85)]
+    login = {person: f"u{person if person % 13 else 0}" for person, _ in edges}
+    rows = [(str(person), str(boss), login[person].upper()) for person, boss in edges]
+    calls = rng.choices(list(login.values()), k=300)
+
+    expected = []
+    for manager in {boss for _, boss in edges}:
+        levels = [{manager}]
+        while below := {person for person, boss in edges if boss in levels[-1]}.difference(*levels):
+            levels.append(below)
+        if team := set().union(*levels[1:]):
+            handled = sum(agent in {login[person] for person in team} for agent in calls)
+            expected.append((str(manager), len(team), len(levels[1]), len(levels) - 1, handled))
+    staff = frame(spark, "agent_name string, supervisor string, login string", rows)
+    assert rows_of(roll_up_teams(staff, frame(spark, "agent string", zip(calls)))) == sorted(expected)
+
+
+def test_headers_in_each_style(spark):
+    table = frame(spark, "` Año Fiscal ` int, `ID.Llamada` int", [])
+    styles = {"snake": ["ano_fiscal", "id.llamada"], "lower": ["ano fiscal", "id.llamada"]}
+    for style, names in (styles | {"upper": ["ANO FISCAL", "ID.LLAMADA"]}).items():
+        assert normalize_headers(table, style).columns == names
+    with pytest.raises(ValueError, match="ano_fiscal"):
+        normalize_headers(table.withColumn("ano_fiscal", F.lit(1)))
