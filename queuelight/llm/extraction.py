@@ -26,12 +26,15 @@ _DIGITS = re.compile(r"\d+")
 # Tags, and words of a class, id or role, with which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
-    foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo rail recommended related replies reply respond responses share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget widgets""".split()
+    """ad ads adsbygoogle alert banner complementary consent contentinfo copyright dialog disclaimer discussion disqus
+    foot gdpr header legal login masthead menu modal nav navbar navigation notice pager pagination popup rail
+    recommended related replies reply respond responses share sharing side signup social subscribe toolbar topbar
+    """.split()
 )
+# These also count inside a longer word, as in "commentbox".
+_FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|newsletter|promo|sidebar|sponsor|widget")
+# And the words with which pages mark the article itself.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class that begins with one of these describes a state or a subject, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 _LAYOUT_TAGS = frozenset("article div main section table td".split())
@@ -48,14 +51,19 @@ class _Path:
     tag: str
     parent: "_Path | None"
     furniture: bool = False
+    announced: bool = False
     nodes: int = 0
     length: int = 0
     punctuation: int = 0
-    holders: set[Element] = field(default_factory=set)
+    elements: set[Element] = field(default_factory=set)
 
     def __post_init__(self) -> None:
         self.article = self if self.tag == "article" else self.parent and self.parent.article
 
+    @property
+    def containers(self) -> int:
+        return len({element.parent for element in self.elements})
+
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Set ``text`` to the article in each page's whole ``html``, as :func:`main_text` gives it.
@@ -99,13 +107,14 @@ def _aggregate(page: Page) -> tuple[list[_Path], list[_Path]]:
         parent = path_of[element.parent]
         furniture = parent.furniture or (element not in frames and _is_furniture(element, bool(parent.article)))
         path_of[element] = step(element.tag, parent, furniture, _variant(element, parent))
+        path_of[element].announced |= parent.announced or bool(_CONTENT_WORDS & {element.tag, *_name_words(element)})
     for block in page.blocks:
         leaf = path_of[block.element]
         leaves.append(leaf := step("a", leaf, True) if _is_link(block, leaf) else leaf)
         leaf.nodes += 1
         leaf.length += len(block.text) - block.linked
         leaf.punctuation += len(_PUNCTUATION.findall(block.text))
-        leaf.holders.add(block.element.parent)
+        leaf.elements.add(block.element)
     return list(known.values()), leaves
 
 
@@ -122,15 +131,19 @@ def _frames(page: Page) -> set[Element]:
     return {e for e in wrappers if length[e] > (0.5 if e in headed else 0.9 if e.tag == "form" else 1) * length[None]}
 
 
+def _name_words(element: Element) -> list[str]:
+    names = (name for name in element.names.split() if not name.startswith(_QUALIFIERS))
+    return [word.lower() for name in names for word in _NAME_WORD.findall(name)]
+
+
 def _is_furniture(element: Element, in_article: bool) -> bool:
-    names = " ".join(name for name in element.names.split() if not name.startswith(_QUALIFIERS))
-    marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    marks = {word for word in _name_words(element) if word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word)}
     marks |= _FURNITURE_TAGS & {element.tag}
     return bool(marks - {"header"} if in_article else marks)
 
 
 def _is_link(block: Block, path: _Path) -> bool:
-    """Whether a block's path ends in a link. A paragraph or an article's headline is text even if it links elsewhere."""
+    """Whether a block's path ends in a link. A paragraph or an article's headline is text even if it links."""
     return block.linked > 0.6 * len(block.text) and path.tag != "p" and not (path.tag == "h1" and path.article)
 
 
@@ -148,7 +161,8 @@ def _fuse(paths: list[_Path]) -> dict[_Path, float]:
     """One score for each path: the geometric mean of its text length, its punctuation and their two ratios.
 
     A ratio counts a path's nodes and the containers they stand in, since an article's paragraphs share
-    one container whereas every teaser or comment has its own. The parts under the headline weigh more.
+    one container whereas every teaser or comment has its own. The parts under the headline weigh more,
+    and so do those that the page announces as its content.
     """
     headed = {path.parent for path in paths if path.tag == "h1" and path.length and not path.furniture}
     scores = dict.fromkeys(paths, 0.0)
@@ -158,9 +172,9 @@ def _fuse(paths: list[_Path]) -> dict[_Path, float]:
         if path.length and not path.furniture:
             # Long text counts for something even in a script without punctuation.
             length, punctuation = path.length, path.punctuation + 1 + path.length / 200
-            spread = (path.nodes * len(path.holders) ** 3) ** 0.25
+            spread = (path.nodes * path.containers ** 3) ** 0.25
             fused = (length * (length / spread) * punctuation * (punctuation / spread)) ** 0.25
-            scores[path] = fused * _ARTICLE_WEIGHT ** (bool(path.article) + (path in headed))
+            scores[path] = fused * _ARTICLE_WEIGHT ** ((bool(path.article) + path.announced) / 2 + (path in headed))
     return scores
 
 
@@ -176,8 +190,9 @@ def _smooth(paths: list[_Path], fused: dict[_Path, float]) -> dict[_Path, float]
         reaching[path] = max(reaching[path], passed_on * reaching[path.parent])
 
     # Bare text in a box of its own, among paragraphs, is an insert unless it scores by itself.
-    home = _container(max(paths, key=fused.get))
-    share = {path: _STRANGER_WEIGHT if path.tag == "div" and path is not home else 1.0 for path in paths}
+    best = max(paths, key=fused.get)
+    usual = (best, _container(best))
+    share = {path: _STRANGER_WEIGHT if path.tag == "div" and path not in usual else 1.0 for path in paths}
     return {path: max(fused[path], share[path] * reaching[path]) for path in paths}
 
 
@@ -185,9 +200,9 @@ def _container(path: _Path) -> _Path:
     """The path that encloses the piece of writing which this one is part of."""
     if path.article:
         return path.article
-    if path.tag in _LAYOUT_TAGS or not path.parent:
+    if (path.tag in _LAYOUT_TAGS and len(path.elements) < 2) or not path.parent:
         return path
-    container, repeated = path.parent, len(path.holders) > 1
+    container, repeated = path.parent, path.containers > 1
     while container.parent and (container.tag in _GROUPING_TAGS or (repeated and container.parent.parent)):
         container, repeated = container.parent, False
     return container

@@ -27,8 +27,11 @@ from queuelight.llm.arrays import bounds_of, mix, text_batches
 from queuelight.llm.frames import text_digest, with_found
 from queuelight.llm.islands import find_islands, rarest_shingles, shingle_sets
 from queuelight.operators.graphs import connected_groups
+from queuelight.session import split_hot_join_keys
 from queuelight.workspace import stage, stage_outcome
 
+TASK_SHINGLES = 1_000_000
+
 _PIVOTS = 16
 # A cell that keeps more than this share of its region is not worth cutting again.
 _LEAST_PROGRESS = 0.95
@@ -41,7 +44,7 @@ _OUTCOME = pa.schema(
 
 
 def link_similar(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, task_shingles: int = 1_000_000
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, task_shingles: int = TASK_SHINGLES
 ) -> DataFrame:
     """Group documents that are linked, directly or through others, by a Jaccard ``similarity`` or more.
 
@@ -70,7 +73,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5, similarity:
     Null ids come last, and ties fall to the text and then the other columns. Rows without words
     belong to no group and all stay. The columns are those of ``docs``.
     """
-    groups = _groups_of_texts(docs, shingle_words, similarity, task_shingles=1_000_000)
+    groups = _groups_of_texts(docs, shingle_words, similarity, TASK_SHINGLES)
     rows = docs.select(F.struct("*").alias("row"), text_digest().alias("digest")).join(groups, "digest", "left")
     wordless = F.col("size").isNull()
     chosen = rows.where(wordless | (F.col("leads") & F.col("row.doc_id").eqNullSafe(F.col("component_id"))))
@@ -87,6 +90,7 @@ def _groups_of_texts(docs: DataFrame, shingle_words: int, similarity: float, tas
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
+    split_hot_join_keys(docs.sparkSession)
 
     def compute() -> DataFrame:
         copies = docs.select(text_digest().alias("digest"), "doc_id", F.col("text").cast("string")).groupBy("digest")

@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelight.llm.arrays import expand
-from queuelight.llm.vectors import Cells, Vectors, best_matches, cell_lists, matrix_of, ranked, sample_of, usable_vectors
+from queuelight.llm.vectors import (
+    Cells,
+    Vectors,
+    best_matches,
+    cell_lists,
+    matrix_of,
+    ranked,
+    sample_of,
+    usable_vectors,
+)
 from queuelight.workspace import stage
 
 _NEIGHBOURS = 10
@@ -37,7 +46,7 @@ class Router:
         """Fit the softmax to ``targets``, one distribution over the parts per row, with Adam."""
         random = np.random.default_rng(seed)
         inputs, parts = directions.shape[1], targets.shape[1]
-        layers = [random.normal(0, 1, (inputs, _HIDDEN)), np.zeros(_HIDDEN), np.zeros((_HIDDEN, parts)), np.zeros(parts)]
+        layers = [random.normal(0, 1, (inputs, _HIDDEN)), *map(np.zeros, (_HIDDEN, (_HIDDEN, parts), parts))]
         router = cls([layer.astype(np.float32) for layer in layers])
         momentum, energy = ([np.zeros_like(layer) for layer in router.layers] for _ in range(2))
         for step in range(1, _STEPS + 1 if parts > 1 else 0):

@@ -37,7 +37,7 @@ _SAMPLE_ROWS_PER_PIVOT = 128
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """A cell is one ring around one pivot. ``spans`` holds each cell's least and greatest distance and longest vector."""
+    """A cell is one ring around one pivot. Its ``spans`` are its least and greatest distance and longest vector."""
 
     pivots: np.ndarray
     ring_edges: np.ndarray
@@ -102,7 +102,8 @@ def _search_annuli(pivots: np.ndarray, k: int, cell: int, shard: Vectors) -> Cal
     order = np.argsort(distance, kind="stable")
     shard, distance = shard[order], distance[order]
     firsts = np.arange(0, len(order), _ANNULUS_ROWS)
-    outer, longest = (np.maximum.reduceat(values, firsts) for values in (distance, np.linalg.norm(shard.matrix, axis=1)))
+    outer = np.maximum.reduceat(distance, firsts)
+    longest = np.maximum.reduceat(np.linalg.norm(shard.matrix, axis=1), firsts)
 
     def search(queries: Vectors) -> Matches:
         bounds = _highest_scores(queries.matrix, pivot, distance[firsts], outer, longest)

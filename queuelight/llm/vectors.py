@@ -124,7 +124,8 @@ class Cells:
         shards = F.get(F.lit(-(-self.sizes // self.shard_rows)), "cell")
         stored = self.table.select("cell", F.pmod(F.xxhash64("id"), shards).alias("shard"), "id", "vector")
         asking = routed.withColumn("cell", F.explode("cells")).where(shards > 0)
-        asking = asking.select("cell", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), "id", "vector", "floor")
+        every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+        asking = asking.select("cell", every_shard, "id", "vector", "floor")
         both = stored.unionByName(asking, allowMissingColumns=True).withColumn("asks", F.col("floor").isNotNull())
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -98,7 +98,8 @@ def test_kneser_ney_matches_its_recursive_definition_and_sums_to_one():
             return 1 / 256
         rivals = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
         shorter = probability(gram[1:])
-        return (max(counts[len(gram)][gram] - 0.75, 0) + 0.75 * len(rivals) * shorter) / sum(rivals) if rivals else shorter
+        discounted = max(counts[len(gram)][gram] - 0.75, 0)
+        return (discounted + 0.75 * len(rivals) * shorter) / sum(rivals) if rivals else shorter
 
     unseen, _ = byte_grams(pa.array([" ".join(prose(rng, 12)) + " xyz"]))
     assert np.exp(model.log_probabilities(unseen)) == pytest.approx([probability(int(g).to_bytes(7)) for g in unseen])

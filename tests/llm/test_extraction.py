@@ -27,6 +27,7 @@ LAYOUTS = {
     "one form around everything": """<form><nav>{menu}</nav><div id=text>{article}</div>
         <footer><p>{long}</p></footer></form>""",
 }
+SCRAPS = "< > / <!-- --> ' = & x, <p> </p> <li> <td> <a </a> <nav> <article> <svg> <h1>".split()
 INTRUDERS = [
     "<div class='ad-slot'><p>Buy now, pay later, and never look back.</p></div>",
     "<aside><p>Read also: something else, entirely.</p></aside>",
@@ -71,6 +72,8 @@ def test_the_article_and_nothing_else(layout):
         ("<article><table><tr><td>1<td>2</table><p>Two figures, small.</p></article>", "1\n\n2\n\nTwo figures, small."),
         ("<nav><a href=/>Home</a></nav><div class=ad>Buy, now.</div><article></article><footer>Us.</footer>", ""),
         ("<ul><li><a href=/>Home</a><li><a href=/b>Back</a></ul>", ""),
+        ("<div id=a><h2>Head</h2><div>One, two.</div><div>Six, ten.</div></div><p>x", "Head\n\nOne, two.\n\nSix, ten."),
+        ("<div class=story><p>Brief, but it.</div><div class=commentbox><p>Longer, by far, so</div>", "Brief, but it."),
         ("just text", "just text"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "Deep.", "Deep."),
@@ -81,7 +84,7 @@ def test_blocks_and_broken_markup(page, expected):
     assert main_text(page) == expected
 
 
-@given(st.lists(st.sampled_from("< > / <!-- --> ' = & x, <p> </p> <li> <td> <a </a> <nav> <article> <svg> <h1>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None, database=None)
 def test_any_soup_of_tags_gives_trimmed_blocks(soup):
     assert all(block == " ".join(block.split()) for block in main_text(" ".join(soup)).split("\n\n"))

@@ -44,7 +44,8 @@ def test_a_unigram_model_gets_a_path_with_the_best_score(spark, content):
 
     def all_scores(text):
         heads = [text[:n] for n in range(1, len(text) + 1) if text[:n] in model.ids]
-        return [model.scores[model.ids[h]] + rest for h in heads for rest in all_scores(text[len(h) :])] if text else [0]
+        scores = [model.scores[model.ids[head]] + rest for head in heads for rest in all_scores(text[len(head) :])]
+        return scores if text else [0]
 
     rows = [(n, "".join(rng.choices("aeinrst ", k=9))) for n in range(200)]
     for row in encode_pieces(documents(spark, [*rows, (-1, "a𐍈b")]), model).collect():

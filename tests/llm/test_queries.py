@@ -86,7 +86,8 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark):
     def invented(toxic, words):
         """A new text from scraps of the good English documents with this label."""
         wanted = [doc_id for doc_id, row in labels.items() if (row["quality"], row["toxic"]) == (1, toxic)]
-        pool = [w for d in table.to_pylist() if d["doc_id"] in wanted and d["lang"] == "en" for w in words_of(d["text"])]
+        sources = [doc["text"] for doc in table.to_pylist() if doc["doc_id"] in wanted and doc["lang"] == "en"]
+        pool = words_of(" ".join(sources))
         return [word for at in rng.sample(range(len(pool) - 4), words // 4) for word in pool[at : at + 4]]
 
     clean, passage = [invented(0, 300) for _ in range(4)], invented(0, 60)

@@ -26,8 +26,9 @@ def test_hashes_are_equal_exactly_for_equal_words_and_runs(texts, lower):
     flat = [word for own in expected for word in own]
     assert_equal_exactly_where(words.hashes(), flat)
     firsts = np.arange(max(len(flat) - 1, 0))
+    pairs = [tuple(flat[n : n + 2]) for n in firsts]
     for lane in (0, 1):
-        assert_equal_exactly_where(run_hashes(words.hashes(), firsts, 2, lane), [tuple(flat[n : n + 2]) for n in firsts])
+        assert_equal_exactly_where(run_hashes(words.hashes(), firsts, 2, lane), pairs)
 
 
 def test_every_byte_of_a_long_word_counts():
