@@ -42,7 +42,7 @@ def promote_header(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
 
 
 def normalize_headers(table: DataFrame, style: str = "snake") -> DataFrame:
-    """Rename every column by :func:`~queuelight.functions.text.column_name`. Two that would share a name are an error."""
+    """Rename every column by :func:`column_name`. Two that would share a name are an error."""
     renamed = F.transform(F.lit(table.columns), lambda header: column_name(header, style))
     (names,) = table.sparkSession.range(1).select(renamed).first()
     if clashing := sorted({name for name in names if names.count(name) > 1}):

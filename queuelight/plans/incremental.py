@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from queuelight.functions.text import is_present
 from queuelight.functions.times import day_first_time, month_of
-from queuelight.operators.dedup import SOURCE_ORDER, drop_repeats, keep_newest, newest_first
+from queuelight.operators.dedup import SOURCE_ORDER, drop_repeats, keep_newest, keep_top, newest_first
 from queuelight.operators.joins import join_null_safe
 from queuelight.sinks.quarantine import quarantine
 from queuelight.sinks.stored import KeyedTable

@@ -130,7 +130,8 @@ def roll_up_teams(staff: DataFrame, contacts: DataFrame) -> DataFrame:
         .unionByName(logins, allowMissingColumns=True)
     )
     own_load = or_zero(F.sum(F.when(~F.col("shared"), F.col("load")))).alias("load")
-    people = stage(facts.groupBy("node").agg(F.max("parent").alias("parent"), own_load, F.max("shared").alias("tangled")))
+    tangled = F.max("shared").alias("tangled")
+    people = stage(facts.groupBy("node").agg(F.max("parent").alias("parent"), own_load, tangled))
     lines = stage(edges.join(subtree_totals(people), "node"))
 
     trees = lines.where("NOT tangled").selectExpr("manager", "size", "depth + 1 AS depth", "load")

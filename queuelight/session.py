@@ -32,7 +32,7 @@ def build_session(app_name: str = "queuelight", options: Mapping[str, str] | Non
 
 
 def split_hot_join_keys(spark: SparkSession) -> None:
-    """Have adaptive execution split a hot join key even at the price of a shuffle, unless the session says otherwise."""
+    """Have adaptive execution split a hot join key even at the price of a shuffle, unless the session forbids it."""
     if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
         spark.conf.set(_SPLIT_HOT_KEYS, "true")
 

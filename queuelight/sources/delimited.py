@@ -51,7 +51,7 @@ def with_dialect(files: DataFrame) -> DataFrame:
 
 
 def with_delimiter(files: DataFrame) -> DataFrame:
-    """Add the ``delimiter`` that is most frequent outside quotes in the first line of ``text``, and ``header_fields``."""
+    """Add the ``delimiter`` most frequent outside quotes in the first line of ``text``, and ``header_fields``."""
     first_line = F.regexp_extract("text", r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
     unquoted = F.regexp_replace(F.substring(first_line, 1, _SNIFFED_CHARACTERS), '"[^"]*+"?', "")
     counts = F.array(*(F.regexp_count("_unquoted", F.lit("\\" + candidate)) for candidate in DELIMITERS))

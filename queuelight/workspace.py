@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
-Each lies in a new folder of its own, which is removed when the application ends, or earlier by
-:func:`scratch_scope`. Nothing else in the shared folder is ever removed.
+What is staged or frozen lies in a new folder of its own, which is removed when the application ends,
+or earlier by :func:`scratch_scope`. Nothing else in the shared folder is ever removed: the results that
+a job puts in a :func:`new_folder` for want of a destination stay.
 """
 
 import tempfile

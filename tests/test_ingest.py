@@ -162,7 +162,8 @@ def files_that_trouble_a_cut() -> dict[str, bytes]:
 
 @pytest.mark.parametrize("large_file_bytes", [1 << 30, 0])
 def test_the_size_of_a_file_has_no_bearing_on_what_is_loaded_or_reported(spark, tmp_path, large_file_bytes):
-    files = [ExportFile(path, SAVED, content) for path, content in (awkward_files() | files_that_trouble_a_cut()).items()]
+    contents = awkward_files() | files_that_trouble_a_cut()
+    files = [ExportFile(path, SAVED, content) for path, content in contents.items()]
     for file in files:
         save(tmp_path / "landing" / file.file_path, file.content)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 1001 if large_file_bytes == 0 else 1 << 27}):

@@ -70,7 +70,7 @@ def test_no_task_gets_a_whole_oversized_window_group(spark):
 
 
 def test_a_key_with_few_rows_but_many_pairs_is_spread_at_default_settings(spark):
-    sales, cases = (spark.range(n).select((F.col("id") * 0).alias("key"), F.col("id").alias(f"n{n}")) for n in (500, 49_000))
+    sales, cases = (spark.range(n).selectExpr("id * 0 AS key", f"id AS n{n}") for n in (500, 49_000))
     tasks = join_all_matches(sales, cases, ["key"]).groupBy(F.spark_partition_id())
     _, sizes, products = zip(*tasks.agg(F.count("*"), F.sum(F.col("n500") * F.col("n49000"))).collect(), strict=True)
     assert (sum(sizes), sum(products)) == (500 * 49_000, sum(range(500)) * sum(range(49_000)))

@@ -153,7 +153,8 @@ def test_the_first_row_in_order_wins_and_may_delete_its_key(table, batch):
 
 
 def test_small_scattered_batches_do_not_rewrite_the_table_and_leave_nothing_behind(table, batch, tmp_path):
-    expected = {str(n): (str(n), JANUARY + timedelta(n), 1) for n in range(400)} | {r[0]: r for r in rows_of(table.read())}
+    expected = {str(n): (str(n), JANUARY + timedelta(n), 1) for n in range(400)}
+    expected |= {row[0]: row for row in rows_of(table.read())}
     table.upsert(batch(*expected.values()))
     bottom = set(table.read().inputFiles())
     for turn in range(10):
