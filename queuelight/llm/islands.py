@@ -48,6 +48,7 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 def rarest_shingles(texts: DataFrame, length: int, similarity: Fraction) -> DataFrame:
     """For each ``node`` whose ``text`` has words, its set's ``size`` and the shared ``tokens`` among its rarest.
 
+    A linked set holds one of these, and one of the ``leading`` few unless it is the smaller of the two.
     Shingles are counted over all texts. One that proves common is ranked last, and from then on its
     postings pass its bucket by, so a phrase that every text holds floods no task.
     """
@@ -79,14 +80,16 @@ def rarest_shingles(texts: DataFrame, length: int, similarity: Fraction) -> Data
 
     posted = texts.select("node", "text").mapInArrow(post, parcels.PARCELS)
     counted = posted.groupBy("bucket").applyInArrow(count, parcels.PARCELS)
-    return counted.groupBy("bucket").applyInArrow(choose, "node bigint, size bigint, tokens array<bigint>")
+    prefixes = "node bigint, size bigint, tokens array<bigint>, leading bigint"
+    return counted.groupBy("bucket").applyInArrow(choose, prefixes)
 
 
 def find_islands(rarest: DataFrame) -> DataFrame:
-    """The ``island`` of each ``node`` that shares one of its ``tokens`` with another."""
-    postings = rarest.select("node", F.explode("tokens").alias("token"))
+    """The ``island`` of each ``node`` that shares one of its ``tokens`` with another, if that token leads anywhere."""
+    postings = rarest.select("node", "leading", F.posexplode("tokens").alias("rank", "token"))
+    leading = postings.where(F.col("rank") < F.col("leading"))
     # The fresh shuffle lets adaptive execution split a token that many nodes hold.
-    hubs = postings.groupBy("token").agg(F.min("node").alias("b")).hint("rebalance")
+    hubs = leading.groupBy("token").agg(F.min("node").alias("b")).hint("rebalance")
     joined = connected_groups(postings.join(hubs, "token").select(F.col("node").alias("a"), "b"))
     return joined.select(F.explode(F.array("node", "least")).alias("node"), F.col("least").alias("island")).distinct()
 
@@ -117,10 +120,13 @@ def _prefixes(postings: np.ndarray, similarity: Fraction) -> pa.RecordBatch:
     sets, shared = postings.compress(postings["texts"] == _SIZE), postings.compress(postings["texts"] != _SIZE)
     nodes, sizes = sets["node"].copy(), sets["token"].copy()
     row = pd.Index(nodes).get_indexer(np.ascontiguousarray(shared["node"]))
-    least_overlap = -(-sizes * similarity.numerator // similarity.denominator)
-    needed = np.maximum(np.bincount(row, minlength=len(nodes)) - least_overlap + 1, 0)
+    held = np.bincount(row, minlength=len(nodes))
+    # A set shares at least the first part of itself with any linked set, and the second with one that is no smaller.
+    shares = similarity, 2 * similarity / (1 + similarity)
+    needed, leading = (np.maximum(held + 1 + (-sizes * share.numerator // share.denominator), 0) for share in shares)
 
     shared, row = shared.compress(needed[row] > 0), row[needed[row] > 0]
     ranked = shared["token"][np.lexsort((shared["token"], shared["texts"], row))]
     row, rank = expand(np.bincount(row, minlength=len(nodes)))
-    return pa.record_batch({"node": nodes, "size": sizes, "tokens": lists_of(ranked[rank < needed[row]], needed)})
+    tokens = lists_of(ranked[rank < needed[row]], needed)
+    return pa.record_batch({"node": nodes, "size": sizes, "tokens": tokens, "leading": leading})

@@ -7,9 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from queuelight.llm.islands import find_islands, rarest_shingles
 from queuelight.llm.jaccard import ShingleSpace, keep_one_of_each_group, link_similar
+from queuelight.workspace import stage
 from tests.llm.corpus import CLASHING, documents, lowered, prose, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def links_among(sets, similarity):
@@ -76,6 +78,13 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert [(doc_id, lowered(text)) for doc_id, text in rows_of(kept, "doc_id", "text")] == expected
 
 
+def test_texts_that_only_share_a_template_form_no_island(spark):
+    template = " ".join(f"t{n}" for n in range(85))
+    rows = [(node, template + "".join(f" own{node}.{n}" for n in range(15))) for node in range(200)]
+    texts = frame(spark, "node bigint, text string", [*rows, (200, "a b"), (201, "B A")])
+    assert rows_of(find_islands(stage(rarest_shingles(texts, 1, Fraction("0.8"))))) == [(200, 200), (201, 200)]
+
+
 @pytest.mark.parametrize("similarity", ["0.5", "0.8", "0.9", "1"])
 def test_windows_keep_every_link_within_a_cell_and_recursion_finds_them_all(similarity):
     rng, similarity = random.Random(3), Fraction(similarity)
