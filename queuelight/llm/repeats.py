@@ -6,8 +6,8 @@ multiple of that length. So it is enough to index these non-overlapping blocks,
 1. Every rolling run of a block's length probes the anchors, bucket by bucket. An anchor met from
    a second place is a hit in both places.
 2. Each hit is extended to the left and right, over all the windows that hold it. Occurrences are
-   compared by grouping those windows on a 128-bit fingerprint, never pair by pair, so a passage
-   shared by a million documents costs a million rows and is counted before the shuffle.
+   compared by grouping those windows on a 128-bit fingerprint, never pair by pair, and a batch
+   sends each window once, however many of its documents share it.
 3. The windows that do repeat join up to maximal spans, which are cut out of the text.
 """
 
@@ -28,6 +28,7 @@ from queuelight.workspace import stage, stage_outcome
 
 # A short fingerprint is enough for a probe, since a false hit comes to nothing when it is extended.
 _PROBE = np.dtype([("fingerprint", "u4"), ("at", "i4"), ("doc", "i8"), ("anchor", "?"), ("known_hit", "?")])
+_WINDOW = np.dtype([("high", "u8"), ("low", "u8"), ("doc", "i8"), ("version", "i8"), ("at", "i4"), ("repeats", "?")])
 _CUT = "struct<text: string, n_words: bigint, n_removed: bigint, spans: array<struct<first: bigint, words: bigint>>>"
 
 
@@ -90,7 +91,7 @@ def _probes(batch: pa.RecordBatch, block: int, buckets: int) -> pa.RecordBatch:
     run, distinct = pd.factorize(hashes)
     anchored = np.zeros(len(distinct), bool)
     anchored[run[at % block == 0]] = True
-    again = np.flatnonzero(np.diff(np.maximum.accumulate(run), prepend=-1) == 0)
+    again = np.flatnonzero(~_first_of_each(run))
 
     probes = np.empty(len(run), _PROBE)
     probes["fingerprint"], probes["at"], probes["doc"] = hashes, at, batch["doc"].to_numpy()[row]
@@ -110,26 +111,49 @@ def _hits_among(probes: np.ndarray) -> pa.RecordBatch:
 
 def _extend(keyed: DataFrame, hits: DataFrame, window: int) -> DataFrame:
     """Per text with hits, those hits and the windows around them at which a repeat ends, being ``unique``."""
+    with_hits = stage(keyed.join(hits, "doc"))
+    buckets = parcels.bucket_count(with_hits)
 
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            words = Words(batch["text"])
-            firsts = np.flatnonzero(_windows_around(words, batch["hits"], window))
-            row = np.searchsorted(words.bounds, firsts, "right") - 1
-            hashes = words.hashes()
-            high, low = (run_hashes(hashes, firsts, window, lane).view(np.int64) for lane in (0, 1))
-            place = {name: batch[name].to_numpy()[row] for name in ("doc", "version")}
-            yield pa.record_batch({"high": high, "low": low, **place, "at": firsts - words.bounds[row]})
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, parcels.BATCH_BYTES):
+            windows = _merged(_windows(batch, window))
+            yield parcels.pack(windows, windows["high"] % np.uint64(buckets))
 
-    with_hits = stage(keyed.join(hits, "doc"))
-    windows = with_hits.mapInArrow(fingerprints, "high bigint, low bigint, doc bigint, version bigint, at bigint")
-    counted = windows.groupBy("high", "low").agg(
-        F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in ("doc", "version", "at"))
-    )
-    unique = counted.where("occurrences = 1").groupBy("doc", "version").agg(F.collect_list("at").alias("unique"))
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in map(_merged, parcels.unpack(batches, _WINDOW)):
+            yield pa.record_batch({name: windows[name][~windows["repeats"]] for name in ("doc", "version", "at")})
+
+    sent = with_hits.mapInArrow(send, parcels.PARCELS)
+    unique = sent.groupBy("bucket").applyInArrow(match, "doc bigint, version bigint, at int")
+    unique = unique.groupBy("doc", "version").agg(F.collect_list("at").alias("unique"))
     return with_hits.drop("text").distinct().join(unique, ["doc", "version"], "left")
 
 
+def _windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
+    words = Words(batch["text"])
+    firsts, hashes = np.flatnonzero(_windows_around(words, batch["hits"], window)), words.hashes()
+    row = np.searchsorted(words.bounds, firsts, "right") - 1
+    windows = np.zeros(len(firsts), _WINDOW)
+    windows["high"], windows["low"] = (run_hashes(hashes, firsts, window, lane) for lane in (0, 1))
+    windows["doc"], windows["version"] = (batch[name].to_numpy()[row] for name in ("doc", "version"))
+    windows["at"] = firsts - words.bounds[row]
+    return windows
+
+
+def _merged(windows: np.ndarray) -> np.ndarray:
+    """One window for each fingerprint, marked if it stands for several."""
+    high, low = (pd.factorize(np.ascontiguousarray(windows[half]))[0] for half in ("high", "low"))
+    which, _ = pd.factorize(high * len(windows) + low)
+    firsts = windows.compress(_first_of_each(which))
+    firsts["repeats"] |= np.bincount(which) > 1
+    return firsts
+
+
+def _first_of_each(codes: np.ndarray) -> np.ndarray:
+    """Where each code occurs first, given that codes count up in order of appearance."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
+
 def _windows_around(words: Words, hits: pa.ListArray, window: int) -> np.ndarray:
     """For each word of a batch, whether a window starts there that holds a hit."""
     row, at = elements_of(hits)
