@@ -80,16 +80,17 @@ def with_lines(files: DataFrame) -> DataFrame:
     """
     delimiter = F.col("delimiter")
     field, separator = _field_pattern(delimiter), _escaped(delimiter)
-    record = F.format_string(f"(%s(?:%s%s)*+){_LINE_END}", field, separator, field)
-    # ``\G`` ends the search at the first record that does not parse.
-    records = F.array_remove(F.regexp_extract_all("text", F.concat(F.lit(r"\G"), record), 1), "")
-    width = F.coalesce(F.array_size(fields(F.get("_records", 0), delimiter)), F.lit(1))
-    whole_file = F.format_string(rf"\A(?:%s(?:%s%s){{0,%d}}+{_LINE_END})*+\z", field, separator, field, width - 1)
+    width = F.coalesce(F.array_size(fields(first_record(F.col("text"), delimiter), delimiter)), F.lit(1))
+    record = F.format_string("%s(?:%s%s){0,%d}+", field, separator, field, width - 1)
+    # One pass: from the first record that does not parse, the rest of the text becomes the last match.
+    record_or_rest = F.format_string(rf"\G(?:\r?\n)*+(%s(?={_LINE_END})|(?s:.+))", "_record")
+    last = F.coalesce(F.try_element_at("_records", F.lit(-1)), F.lit(""))
     return (
         with_dialect(files)
-        .withColumn("_records", records)
-        .withColumn("lines", F.when(F.regexp_like("text", whole_file), F.col("_records")))
-        .drop("content", "text", "header_fields", "_records")
+        .withColumn("_record", record)
+        .withColumn("_records", F.array_remove(F.regexp_extract_all("text", record_or_rest, 1), ""))
+        .withColumn("lines", F.when(F.regexp_like(last, F.format_string(r"\A%s\z", "_record")), F.col("_records")))
+        .drop("content", "text", "header_fields", "_record", "_records")
     )
 
 
