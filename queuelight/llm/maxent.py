@@ -1,10 +1,10 @@
 """A hashed maximum-entropy language model with a class-factored softmax (after Mikolov et al., 2011).
 
-A token is reached by a few choices among sixteen: two pick its class, which follows from how it
-begins, and two its rank among the frequent words of that class. Each choice is a softmax. Its logits
-are the sum of one weight row per feature of the history (the last word, the last two, and the words
-two and three back with the rest skipped), found by hashing the feature with the choices made so far.
-The rarer words of a class share its last rank, in proportion to their add-one counts in the whole
+Words are ordered by how they begin and divided into sixteen classes of about equal frequency, and
+these again, so a token is reached by about three choices. Each choice is a softmax. Its logits are
+the sum of one weight row per feature of the history (the last word, the last two, and the words two
+and three back with the rest skipped), found by hashing the feature with the class being divided.
+The rarer words of one beginning share a leaf, in proportion to their add-one counts in the whole
 training corpus. Those counts also set the bias of every choice, so training starts from the unigram model.
 
 Training makes one pass over all training texts. In each phase every shard takes gradient steps from
@@ -26,10 +26,12 @@ from queuelight.llm.frames import over_texts, with_found
 from queuelight.llm.words import Words
 from queuelight.workspace import stage, stage_outcome
 
-_CHOICES, _DEPTH = 16, 4
-_CLASSES = _RANKS = _CHOICES**2
+_CHOICES = 16
+_CLASSES = _RANKS = 256
 _START, _END = 1, 2
 _SHARD_TOKENS = 4_000_000
+# Beyond this many, shards grow longer instead, which bounds what the tasks that average their changes read.
+_MOST_SHARDS = 8192
 _MOST_ROWS = 1 << 19
 _BLOCK_ROWS = 1 << 12
 _STEP_TOKENS = 1024
@@ -57,7 +59,7 @@ def score_texts(docs: DataFrame, training: Column, phases: int = 4, frequent_wor
         texts = docs.where(training).select(F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("lot"))
         counts = stage(count_tokens(texts))
         model = MaxentModel.from_counts(counts, frequent_words)
-        shards = math.ceil(model.tokens / phases / _SHARD_TOKENS)
+        shards = min(math.ceil(model.tokens / phases / _SHARD_TOKENS), _MOST_SHARDS)
         for phase in range(phases if shards else 0):
             model = model.trained_on(texts.where(F.pmod("lot", F.lit(phases)) == phase), shards)
         return _scored(docs, model, counts)
@@ -85,6 +87,41 @@ class Tokens:
         return np.add.reduceat(values, self.bounds[:-1])
 
 
+@dataclass(frozen=True)
+class ClassTree:
+    """Per leaf, the ``depths`` choices that lead to it, as ``nodes`` and ``branches``; and per node its ``biases``."""
+
+    depths: np.ndarray
+    nodes: np.ndarray
+    branches: np.ndarray
+    biases: np.ndarray
+
+    @classmethod
+    def over(cls, mass: np.ndarray) -> "ClassTree":
+        """Divide the leaves that have any mass, keeping their order. A heavy leaf gets a branch to itself."""
+        groups, biases, choices = [np.flatnonzero(mass)], [], []
+        for node, leaves in enumerate(groups):
+            shares, branch = mass[leaves] / mass[leaves].sum(), np.arange(len(leaves))
+            if len(leaves) > _CHOICES:
+                widths = np.minimum(shares, 1.5 / _CHOICES)
+                branch = ((np.cumsum(widths) - widths / 2) / widths.sum() * _CHOICES).astype(np.intp)
+                groups += [part for part in np.split(leaves, np.flatnonzero(np.diff(branch)) + 1) if len(part) > 1]
+            biases.append(np.log(np.bincount(branch, shares, _CHOICES) + 1e-30))
+            choices.append(np.stack([leaves, np.full(len(leaves), node), branch]))
+        leaves, nodes, branches = np.hstack(choices)
+        depths, order = np.bincount(leaves, minlength=len(mass)), np.argsort(leaves, kind="stable")
+        taken = np.arange(depths.max()) < depths[:, None]
+        tables = np.zeros(taken.shape, np.uint16), np.zeros(taken.shape, np.uint8)
+        tables[0][taken], tables[1][taken] = nodes[order], branches[order]
+        return cls(depths, *tables, np.array(biases, np.float32))
+
+    def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of every choice on the way to the leaves: which of them it serves, its node and its branch."""
+        served, depth = expand(self.depths.take(leaves))
+        places = leaves.take(served) * self.nodes.shape[1] + depth
+        return served, self.nodes.take(places), self.branches.take(places)
+
+
 @dataclass(frozen=True)
 class MaxentModel:
     """A leaf is a class and a rank. ``mass`` is each leaf's add-one count, and ``weights`` the hashed table.
@@ -98,7 +135,7 @@ class MaxentModel:
     counts: np.ndarray
     leaves: np.ndarray
     mass: np.ndarray
-    biases: list[np.ndarray]
+    tree: ClassTree
     weights: np.ndarray
     visits: np.ndarray
 
@@ -115,10 +152,6 @@ class MaxentModel:
         mass = np.zeros((_CLASSES, _RANKS))
         mass[classes[ranked], rank[ranked]] = count[ranked] + 1
         mass[:, -1] = np.bincount(word_class, tokens + types, _CLASSES) + 1 - mass.sum(axis=1)
-        biases = []
-        for depth in range(_DEPTH):
-            branches = mass.reshape(_CHOICES**depth, _CHOICES, -1).sum(axis=2) + 1e-30
-            biases.append(np.log(branches / branches.sum(axis=1, keepdims=True)).astype(np.float32))
         rows = min(max(1 << int(2 * tokens.sum()).bit_length(), _BLOCK_ROWS), _MOST_ROWS)
         return cls(
             tokens=int(tokens.sum()),
@@ -127,7 +160,7 @@ class MaxentModel:
             counts=np.append(count, 0),
             leaves=np.append(np.where(ranked, classes * _RANKS + rank, -1), -1),
             mass=mass.ravel(),
-            biases=biases,
+            tree=ClassTree.over(mass.ravel()),
             weights=np.zeros((rows, _CHOICES), np.float16),
             visits=np.zeros(rows, np.float32),
         )
@@ -156,43 +189,51 @@ class MaxentModel:
         features = np.stack([last, last << 20 | second, second, third]) << 2 | np.arange(4)[:, None]
         return self.counts[at], leaves, mix(features).astype(np.uint32)
 
-    def choices(self, weights: np.ndarray, leaves: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each choice on the way to the leaves: the weight rows in play, the softmax, and the branch taken."""
-        for depth, bias in enumerate(self.biases):
-            node, branch = np.divmod(leaves // _CHOICES ** (_DEPTH - 1 - depth), _CHOICES)
-            rows = ((features + mix(node * _DEPTH + depth).astype(np.uint32)) & (len(weights) - 1)).astype(np.intp)
-            odds = weights.take(rows, axis=0).sum(axis=0)
-            odds += bias.take(node, axis=0)
-            np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
-            odds /= (odds @ np.ones(_CHOICES, np.float32))[:, None]
-            yield rows, odds, branch
+    def working_weights(self) -> np.ndarray:
+        """A single-precision copy of the table, placed so that each row is one cache line."""
+        room = np.empty(self.weights.size + _CHOICES, np.float32)
+        first = -room.ctypes.data % 64 // room.itemsize
+        table = room[first : first + self.weights.size].reshape(self.weights.shape)
+        table[:] = self.weights
+        return table
 
     def log_shares(self, weights: np.ndarray, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Per token, log10 of its leaf's probability divided by the leaf's mass."""
-        shares = 1 / self.mass[leaves]
+        shares = -np.log10(self.mass[leaves])
         for first in range(0, len(leaves), _STEP_TOKENS):
-            some = slice(first, first + _STEP_TOKENS)
-            for _, softmax, branch in self.choices(weights, leaves[some], features[:, some]):
-                shares[some] *= np.maximum(softmax[np.arange(len(branch)), branch], 1e-30)
-        return np.log10(shares)
+            token, node, branch = self.tree.choices(leaves[first : first + _STEP_TOKENS])
+            *_, softmax = self._softmax(weights, node, features.take(first + token, axis=1))
+            taken = np.maximum(softmax.take(np.arange(0, softmax.size, _CHOICES) + branch), 1e-30)
+            shares[first : first + _STEP_TOKENS] += np.bincount(token, np.log10(taken))
+        return shares
 
     def descend(self, weights: np.ndarray, visits: np.ndarray, leaves: np.ndarray, features: np.ndarray) -> None:
         """One gradient step, in place. A row's rate falls with the root of its visits."""
-        for rows, gradient, branch in self.choices(weights, leaves, features):
-            gradient[np.arange(len(branch)), branch] -= 1
-            earlier = visits.take(rows)
-            np.add.at(visits, rows.ravel(), np.float32(1))
-            now = visits.take(rows)
-            rates = np.minimum(_RATE / np.sqrt(now), 2 / (now - earlier + 1))
-            steps = gradient * -rates[:, :, None]
-            # Read as complex numbers, two weights are added at a time.
-            pairs = weights.view(np.complex64).reshape(-1)
-            places = (rows * (_CHOICES // 2))[:, :, None] + np.arange(_CHOICES // 2)
-            np.add.at(pairs, places.ravel(), steps.view(np.complex64).ravel())
+        token, node, branch = self.tree.choices(leaves)
+        rows, values, gradient = self._softmax(weights, node, features.take(token, axis=1))
+        gradient.ravel()[np.arange(0, gradient.size, _CHOICES) + branch] -= 1
+        earlier = visits.take(rows)
+        np.add.at(visits, rows.ravel(), np.float32(1))
+        now = visits.take(rows)
+        rates = np.minimum(_RATE / np.sqrt(now), 2 / (now - earlier + 1))
+        steps = np.repeat(-rates, _CHOICES).reshape(values.shape)
+        steps *= gradient
+        _add_to_rows(weights, rows.ravel(), values, steps, np.flatnonzero(now != earlier + 1))
+
+    def _softmax(self, weights: np.ndarray, nodes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For some choices, the numbers and values of their weight rows, and the probabilities of their branches."""
+        rows = ((features + nodes * np.uint32(0x9E3779B1)) & (len(weights) - 1)).astype(np.intp)
+        values = weights.take(rows, axis=0)
+        odds = self.tree.biases.take(nodes, axis=0)
+        for of_feature in values:
+            odds += of_feature
+        np.exp(np.clip(odds, -40, 40, out=odds), out=odds)
+        odds /= odds @ np.ones((_CHOICES, _CHOICES), np.float32)
+        return rows, values, odds
 
     def _shard_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per block of the table, the rows that a shard met, each with the root of its visits and its change."""
-        weights, visits, random = self.weights.astype(np.float32), self.visits.copy(), np.random.default_rng(0)
+        weights, visits, random = self.working_weights(), self.visits.copy(), np.random.default_rng(0)
         for batch in text_batches(batches):
             _, leaves, features = self.events(Tokens(batch["text"]))
             for some in np.array_split(random.permutation(len(leaves)), math.ceil(len(leaves) / _STEP_TOKENS)):
@@ -203,6 +244,22 @@ class MaxentModel:
             yield _change_batch(block, met, change)
 
 
+def _add_to_rows(
+    table: np.ndarray, rows: np.ndarray, values: np.ndarray, steps: np.ndarray, shared: np.ndarray
+) -> None:
+    """``table[rows] += steps``, where ``values`` are those rows now and the ``shared`` ones occur more than once.
+
+    Most rows are simply written back whole. The others are added up, as complex numbers to move two weights at a time.
+    """
+    values, steps = values.reshape(-1, _CHOICES), steps.reshape(-1, _CHOICES)
+    added, whole_row = steps.take(shared, axis=0), np.dtype((np.void, table.strides[0]))
+    steps.view(whole_row).put(shared, np.zeros(1, whole_row))
+    values += steps
+    table.view(whole_row).put(rows, values.view(whole_row))
+    places = (rows[shared] * (_CHOICES // 2))[:, None] + np.arange(_CHOICES // 2)
+    np.add.at(table.view(np.complex64).ravel(), places.ravel(), added.view(np.complex64).ravel())
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counted = []
@@ -247,7 +304,7 @@ def _scored(docs: DataFrame, model: MaxentModel, counts: DataFrame) -> DataFrame
 
     def parts(texts: pa.Array) -> pa.StructArray:
         if not widened:
-            widened.append(model.weights.astype(np.float32))
+            widened.append(model.working_weights())
         tokens = Tokens(texts)
         count, leaves, features = model.events(tokens)
         known = tokens.totals((count > 0).astype(np.int64))

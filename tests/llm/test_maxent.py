@@ -26,7 +26,8 @@ def chained(rng, vocabulary, words, back):
 def test_counts_and_base_scores_are_exact_for_rare_words_too(spark):
     rng = random.Random(1)
     rows = [(n, " ".join(prose(rng, rng.randrange(60)))) for n in range(60)]
-    rows += [(60, None), (61, ""), (None, "BA É"), (62, "Ba\tÉ\n"), (62, "Ba\tÉ\n"), (63, " ".join(prose(rng, 200_000)))]
+    rows += [(60, None), (61, ""), (None, "BA É"), (62, "Ba\tÉ\n"), (62, "Ba\tÉ\n")]
+    rows += [(63, " ".join(prose(rng, 200_000)))]
     docs = documents(spark, rows).withColumn("score", F.lit("replaced"))
     scored = score_texts(docs, F.col("doc_id") % 3 != 0, phases=1, frequent_words=20).collect()
 
@@ -62,9 +63,9 @@ def test_after_training_in_shards_the_next_token_probabilities_sum_to_one(spark)
     model = untrained.trained_on(texts.select("text", F.xxhash64("text").alias("lot")), shards=3)
 
     _, leaves, features = model.events(Tokens(pa.array([chained(rng, vocabulary, 200, 1)])))
-    before, after = (m.log_shares(m.weights.astype(np.float32), leaves, features).mean() for m in (untrained, model))
+    before, after = (m.log_shares(m.working_weights(), leaves, features).mean() for m in (untrained, model))
     assert after > before + 0.5
     every_leaf = np.flatnonzero(model.mass)
     history = np.repeat(features[:, 9:10], len(every_leaf), axis=1)
-    shares = 10 ** model.log_shares(model.weights.astype(np.float32), every_leaf, history)
+    shares = 10 ** model.log_shares(model.working_weights(), every_leaf, history)
     assert shares @ model.mass[every_leaf] == pytest.approx(1, abs=1e-4)
