@@ -21,6 +21,8 @@ _JOB_OPTIONS = {
     "run_id": ("--run-id", {"help": "a restart under the same id skips finished tables"}),
     "state_dir": ("--state", {"metavar": "DIR", "help": "where an incremental job or stream keeps its tables"}),
     "tables_dir": ("--tables", {"metavar": "DIR", "help": "where a job stores the Parquet tables it reports on"}),
+    "landing_dir": ("--landing", {"metavar": "DIR", "help": "read the files of this folder, not the archive"}),
+    "sheet": ("--sheet", {"metavar": "NAME", "help": "read this sheet of a workbook, not the first"}),
     "quarantine_dir": ("--quarantine", {"metavar": "DIR", "help": "where a loader lists the files it skipped"}),
 }
 

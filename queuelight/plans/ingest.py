@@ -24,16 +24,16 @@ from queuelight.sinks.quarantine import quarantine
 from queuelight.sinks.stored import replace_table
 from queuelight.sources import landing, schemas, workbooks
 from queuelight.sources.inputs import read_input
-from queuelight.sources.landing import ExportFolder
-from queuelight.sources.large_files import cut_into_parts
+from queuelight.sources.landing import ExportFolder, LandingArea
+from queuelight.sources.large_files import LARGE_FILE_BYTES, LINES_PER_PART, read_landing_area
 from queuelight.workspace import new_folder, stage
 
 # The latest staff sheet defines who works here, so a stray file must not pass for one.
-_STAFF_COLUMNS = ("identificacion", "id_workday", "vista_360", "nombre", "correo_corporativo", "servicio", "estado")
-_STAFF_SHEET = replace(
-    schemas.ROSTER, layout=" ".join(name + "*" * (name in _STAFF_COLUMNS) for name in schemas.ROSTER.exported)
+STAFF_FOLDER = ExportFolder(
+    "personal",
+    replace(schemas.ROSTER, layout=" ".join(f"{name}*" for name in schemas.ROSTER.exported)),
+    aliases={"grupo/wave": "grupo_wave"},
 )
-
 FOLDERS = (
     landing.CONTACT_FOLDER,
     landing.CASE_FOLDER,
@@ -50,7 +50,7 @@ FOLDERS = (
         stamps={"feed": "ecommerce"},
     ),
     ExportFolder("viajes", schemas.FEEDS["travel"], stamps={"feed": "travel"}),
-    ExportFolder("personal", _STAFF_SHEET, aliases={"grupo/wave": "grupo_wave"}),
+    STAFF_FOLDER,
     ExportFolder(
         "skills",
         schemas.SKILLS,
@@ -69,10 +69,7 @@ FOLDERS = (
 )
 # Reason-tree workbooks have no header in their first row, so they are kept as sheets of cells.
 TREE_FOLDERS = {"arbol": "current", "arbol_historico": "history"}
-LARGE_FILE_BYTES = 64 << 20
-LINES_PER_PART = 5000
 
-_MOST_MEASURES = 1000
 _TABLES = {folder.table.name: folder.table for folder in FOLDERS} | {
     table.name: table for table in (schemas.SALES, schemas.LOOKUP_LISTS, schemas.TAXONOMY_SHEETS)
 }
@@ -91,7 +88,8 @@ def ingest_export_files(
     spark: SparkSession, data_dir: str, tables_dir: str | None = None, sheets: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Turn the archived files of the landing area into input tables, and count the rows of each."""
-    return ingest(read_input(spark, data_dir, schemas.EXPORT_FILES), tables_dir or new_folder(spark, "inputs"), sheets)
+    area = LandingArea(read_input(spark, data_dir, schemas.EXPORT_FILES))
+    return ingest(area, tables_dir or new_folder(spark, "inputs"), sheets)
 
 
 def ingest_folder(
@@ -107,32 +105,19 @@ def ingest_folder(
 
     A CSV file of more than ``large_file_bytes`` is read in parts, which changes nothing in the result.
     """
-    is_large = (F.col("length") > large_file_bytes) & ~landing.has_extension("xlsx")
-    is_export = landing.has_extension("csv") & landing.under([f.name for f in FOLDERS]) & ~landing.in_sub_folder()
-    found = landing.scan_landing_area(spark, landing_dir, settings.zone)
-    unopened, parts = stage(found.where(is_large).withColumn("content", F.lit(b""))), None
-    if not unopened.where(is_export).isEmpty():
-        lines = landing.scan_lines(spark, landing_dir, settings.zone).where(is_large & is_export)
-        parts = cut_into_parts(lines, lines_per_part)
-        # Those without parts are ignored or hold only empty lines, so they fare as an empty file does.
-        unopened = unopened.join(parts, "file_path", "left_anti")
-    return ingest(found.where(~is_large).unionByName(unopened).drop("length"), tables_dir, sheets, parts)
-
-
-def ingest(
-    files: DataFrame, tables_dir: str, sheets: Mapping[str, str] | None = None, parts: DataFrame | None = None
-) -> DataFrame:
+    area = read_landing_area(spark, landing_dir, FOLDERS, settings.zone, large_file_bytes, lines_per_part)
+    return ingest(area, tables_dir, sheets)
+
+
+def ingest(area: LandingArea, tables_dir: str, sheets: Mapping[str, str] | None = None) -> DataFrame:
     """Replace every input table in ``tables_dir``. A folder without a usable file gives an empty table.
 
-    ``sheets`` names the sheet to read in a folder's workbooks, where it is not the first, and ``parts``
-    holds any further files in parts. The files that were left out are listed in ``rejected_files.parquet``,
-    and the columns that no table takes in ``ignored_columns.parquet``.
+    ``sheets`` names the sheet to read in a folder's workbooks, where it is not the first. The files
+    that were left out are listed in ``rejected_files.parquet``, and the columns that no table takes in
+    ``ignored_columns.parquet``.
     """
-    spark, sheets = files.sparkSession, sheets or {}
-    folders = [replace(folder, sheet=sheets.get(folder.name)) for folder in FOLDERS]
-    inspected = stage(landing.inspect_files(files, folders))
-    if parts is not None:
-        inspected = inspected.unionByName(landing.inspect_parts(parts, folders))
+    files, spark, sheets = area.files, area.files.sparkSession, sheets or {}
+    inspected = area.inspect([replace(folder, sheet=sheets.get(folder.name)) for folder in FOLDERS])
     trees = stage(_tree_workbooks(files, sheets))
 
     strays = files.where(~landing.under([*(folder.name for folder in FOLDERS), *TREE_FOLDERS]))
@@ -143,7 +128,7 @@ def ingest(
     quarantine(_ignored_columns(accepted), "ignored_columns", tables_dir)
 
     def write(table: schemas.Input) -> DataFrame:
-        rows = _tree_rows(trees) if table is schemas.TAXONOMY_SHEETS else _table_rows(table, accepted)
+        rows = _tree_rows(trees) if table is schemas.TAXONOMY_SHEETS else table_rows(table, accepted)
         written = replace_table(rows, tables_dir, table.name)
         return written.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
 
@@ -159,15 +144,13 @@ def _ignored_columns(accepted: DataFrame) -> DataFrame:
     return columns.agg(F.count_distinct("file_path").alias("files"))
 
 
-def _table_rows(table: schemas.Input, accepted: DataFrame) -> DataFrame:
+def table_rows(table: schemas.Input, accepted: DataFrame) -> DataFrame:
+    """The records of the accepted files that belong to an input table, typed and stamped as it declares."""
     folders = {folder.name: folder for folder in FOLDERS if folder.table.name == table.name}
     accepted = accepted.where(F.col("folder").isin(*folders))
     columns = list(table.exported)
     if table.holds_measures:
-        found = {name for (name,) in accepted.select(F.explode("names")).distinct().take(_MOST_MEASURES + 1)}
-        if len(found) > _MOST_MEASURES:
-            raise ValueError(f"the exports of {table.name} have more than {_MOST_MEASURES} different columns")
-        columns += sorted(found - {"", *table.schema.names})
+        columns += [name for name in landing.column_names(accepted) if name not in table.schema.names]
 
     rows = landing.records(accepted, columns, keep=["folder"])
     if "row_no" in table.stamped and "source_file" not in table.stamped:

@@ -9,12 +9,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelight.functions.numbers import number
 from queuelight.operators.dedup import LINEAGE, drop_repeats, keep_newest
 from queuelight.sinks.quarantine import quarantine
 from queuelight.sources import delimited, landing, schemas, workbooks
 from queuelight.sources.inputs import read_input
-from queuelight.tables.intervals import AGENT_INTERVAL_KEY, NOT_STATES
+from queuelight.tables.intervals import AGENT_INTERVAL_KEY, MEASURES, exported_states
 from queuelight.workspace import stage
 
 
@@ -91,11 +90,8 @@ def load_agent_folder(
     """Load agent exports whose columns change over time, turning every state column, known or new, into rows."""
     folder = replace(landing.AGENT_FOLDER, sheet=sheet)
     files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), folder, quarantine_dir)
-    intervals = keep_newest(landing.records(files, AGENT_INTERVAL_KEY, others="measures"), AGENT_INTERVAL_KEY)
-    measures = intervals.select(*AGENT_INTERVAL_KEY, F.explode("measures").alias("name", "text"), *LINEAGE)
-    return measures.where(~F.col("name").isin(*NOT_STATES)).select(
-        *AGENT_INTERVAL_KEY, F.translate("name", "_", " ").alias("state"), number("text").alias("seconds"), *LINEAGE
-    )
+    intervals = keep_newest(landing.records(files, AGENT_INTERVAL_KEY, others=MEASURES), AGENT_INTERVAL_KEY)
+    return exported_states(intervals).select(*AGENT_INTERVAL_KEY, "state", "seconds", *LINEAGE)
 
 
 def _admit(files: DataFrame, folder: landing.ExportFolder, quarantine_dir: str | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """How the reporting tables derive from the inputs and from one another."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import wraps
 from threading import Lock
 
@@ -41,9 +41,18 @@ class Warehouse:
         data_dir: The folder of input tables.
         settings: The parameters of the run.
         shared: Tables that the job reads more than once. These are computed once and staged.
+        given: Rows to use in place of input tables, by table name.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, shared: Collection[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        shared: Collection[str] = (),
+        given: Mapping[str, DataFrame] | None = None,
+    ):
+        self.given = given or {}
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
@@ -53,6 +62,8 @@ class Warehouse:
         self._locks: dict[str, Lock] = {}
 
     def read(self, declared: schemas.Input) -> DataFrame:
+        if declared.name in self.given:
+            return self.given[declared.name]
         return read_input(self.spark, self.data_dir, declared)
 
     def computed(self, rows: DataFrame) -> DataFrame:

@@ -145,3 +145,25 @@ def backlog_by_day(current: DataFrame, first_day: date, last_day: date) -> DataF
     days = days.groupBy("level_1", "report_date").agg(*sums)
     backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("level_1").orderBy("report_date"))
     return days.withColumn("backlog", backlog).where(F.col("report_date") >= first_day)
+
+
+def case_closing_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per product and age in days, the Kaplan-Meier estimate of the share of cases that are still open.
+
+    A case that has not closed by the reporting day is at risk up to its present age, and no further.
+    """
+    today = F.lit(settings.as_of)
+    begun = Warehouse(spark, data_dir, settings).current_cases.where(F.col("start_date") <= today)
+    age = F.greatest(F.datediff(F.least("end_date", today), "start_date"), F.lit(0)).cast("bigint").alias("age_days")
+    closed = F.count_if(F.col("end_date") <= today).alias("closed")
+    ages = begun.groupBy("level_1", age).agg(closed, F.count("*").alias("cases"))
+    # These windows see one row per age, so the calendar bounds them.
+    product = Window.partitionBy("level_1")
+    return ages.withColumn("at_risk", F.sum("cases").over(product.orderBy(F.desc("age_days")))).select(
+        "level_1",
+        "age_days",
+        "at_risk",
+        "closed",
+        (F.col("cases") - F.col("closed")).alias("still_open"),
+        F.product(1 - F.col("closed") / F.col("at_risk")).over(product.orderBy("age_days")).alias("open_share"),
+    )

@@ -29,6 +29,7 @@ MISSING_COLUMNS = "missing_columns"
 # Fields that exporting tools write for an absent value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A")
 
+_MOST_COLUMNS = 5000
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 
@@ -75,6 +76,19 @@ CASE_FOLDER = ExportFolder(
 PLATFORM_FOLDERS = (CONTACT_FOLDER, AGENT_FOLDER)
 
 
+@dataclass(frozen=True)
+class LandingArea:
+    """Whole ``files``, and any large ones that come in ``parts``."""
+
+    files: DataFrame
+    parts: DataFrame | None = None
+
+    def inspect(self, folders: Sequence[ExportFolder]) -> DataFrame:
+        """The staged rows of :func:`inspect_files`. A file in parts has one row for each."""
+        inspected = stage(inspect_files(self.files, folders))
+        return inspected if self.parts is None else inspected.unionByName(_inspect_parts(self.parts, folders))
+
+
 def scan_landing_area(spark: SparkSession, landing_dir: str, zone: str) -> DataFrame:
     """The files below a folder, with their ``length``. ``file_date`` is their last change, in local time.
 
@@ -175,7 +189,7 @@ def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFram
     )
 
 
-def inspect_parts(parts: DataFrame, folders: Sequence[ExportFolder]) -> DataFrame:
+def _inspect_parts(parts: DataFrame, folders: Sequence[ExportFolder]) -> DataFrame:
     """Like :func:`inspect_files`, for files that come in numbered parts. A file is unreadable if any part is."""
     strict = under([folder.name for folder in folders if folder.exact_headers])
     content = F.when(~strict | F.col("encoding").startswith("utf-8"), F.col("content"))
@@ -190,6 +204,18 @@ def inspect_parts(parts: DataFrame, folders: Sequence[ExportFolder]) -> DataFram
     return judged.withColumns(verdict | {"rows_before": F.col("earlier")}).drop("part", "spoilt", "earlier")
 
 
+def accepted_in(inspected: DataFrame, folder: ExportFolder) -> DataFrame:
+    return inspected.where((F.col("folder") == folder.name) & (F.col("status") == ACCEPTED))
+
+
+def column_names(inspected: DataFrame) -> list[str]:
+    """The sorted names of all the files' columns. More than a table can sensibly have is an error."""
+    found = inspected.select(F.explode(F.array_remove("names", ""))).distinct().take(_MOST_COLUMNS + 1)
+    if len(found) > _MOST_COLUMNS:
+        raise ValueError(f"the exports have more than {_MOST_COLUMNS} different columns")
+    return sorted(name for (name,) in found)
+
+
 def rejected_files(inspected: DataFrame) -> DataFrame:
     """The files that were not loaded, and why."""
     return inspected.where(F.col("status") != ACCEPTED).select("file_path", "file_date", "status", "missing_columns")

@@ -21,8 +21,10 @@ from queuelight.workspace import stage
 VOICE = "Voz"
 CHAT = "Chat"
 TRANSFER = "Transferir"
+OUTBOUND = "Saliente"
+CALLBACK = "Devolución de llamada"
 # Ways of starting a contact that are not the customer's doing.
-NOT_BY_CUSTOMER = (TRANSFER, "Saliente")
+NOT_BY_CUSTOMER = (TRANSFER, OUTBOUND)
 CASE_DETAILS = ("nombre_aliado", "metodo_de_aprobacion_de_validacion", "codigo_de_validacion")
 REPEAT_MEASURES = ("day_position", "day_contacts", "is_repeat", "reason_position", "reason_contacts", "is_recontact")
 SWITCH_FLAGS = ("voice_to_chat", "chat_to_voice")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelight.functions.labels import recode
+from queuelight.functions.numbers import number
 from queuelight.functions.text import as_column, fold, title_case
 from queuelight.functions.times import time_of_day, wall_time
 from queuelight.functions.workdays import WorkCalendar
@@ -13,6 +14,8 @@ from queuelight.tables.contacts import VOICE
 
 AGENT_INTERVAL_KEY = ("agent", "startinterval", "endinterval")
 QUEUE_INTERVAL_KEY = ("channel", "queue", "agent", "startinterval")
+# Intervals that come straight from files hold their measures as text, in a map of this name.
+MEASURES = "exported measures"
 # Figures that the platform derives itself. Every other measure of an agent interval is a state.
 NOT_STATES = (
     "agent_answer_rate",
@@ -40,17 +43,21 @@ def agent_states(intervals: DataFrame, calendar: WorkCalendar) -> DataFrame:
     context = ["agent", "work_date", "start_time", *LINEAGE]
     if "roster_id" in intervals.columns:
         context.append("roster_id")
-    states = [
-        as_column(name).cast("double").alias(name.replace("_", " "))
-        for name in intervals.columns
-        if name not in (*context, *NOT_STATES)
-    ]
     billed = ~calendar.is_holiday(F.col("work_date")) & F.col("start_time").between(BILLED_FROM, BILLED_UNTIL)
-    return (
-        intervals.withColumn("billable", F.when(billed, "SI").otherwise("NO"))
-        .unpivot([*context, "billable"], states, "state", "seconds")
-        .where(F.col("seconds").isNotNull() & ~F.isnan("seconds"))
-    )
+    measures = [name for name in intervals.columns if name not in (*context, *NOT_STATES)]
+    intervals = intervals.withColumn("billable", F.when(billed, "SI").otherwise("NO"))
+    if MEASURES in measures:
+        rows = exported_states(intervals)
+    else:
+        states = [as_column(name).cast("double").alias(name.replace("_", " ")) for name in measures]
+        rows = intervals.unpivot([*context, "billable"], states, "state", "seconds")
+    return rows.where(F.col("seconds").isNotNull() & ~F.isnan("seconds"))
+
+
+def exported_states(intervals: DataFrame) -> DataFrame:
+    """Turn the map of measures into one row per ``state``, with its ``seconds`` or null if they are unreadable."""
+    rows = intervals.select("*", F.explode(MEASURES).alias("state", "seconds")).where(~F.col("state").isin(*NOT_STATES))
+    return rows.withColumns({"state": F.translate("state", "_", " "), "seconds": number("seconds")}).drop(MEASURES)
 
 
 def agent_state_facts(

@@ -17,7 +17,7 @@ from tests.support import INPUTS, assert_same_rows, configured, rows_of, sample_
 from tests.test_loading import awkward_files
 
 SAVED = datetime(2024, 3, 10, 2, 30)
-STAFF_HEADERS = ["Identificación", "ID Workday", "Vista 360", "Nombre", "Correo corporativo", "Servicio", "Estado"]
+STAFF_HEADERS = [name.upper().replace("_", " ") for name in schemas.ROSTER.exported]
 
 
 def save(path: Path, content: bytes, local_time: datetime = SAVED) -> None:

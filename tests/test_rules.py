@@ -7,6 +7,7 @@ import pytest
 from queuelight.functions.workdays import WorkCalendar
 from queuelight.plans import service
 from queuelight.plans.warehouse import Warehouse
+from queuelight.reports.follow_up import trace_recovery
 from queuelight.settings import Settings
 from queuelight.sources import schemas
 from queuelight.tables import cases, catalogues, contacts, intervals, roster, surveys, taxonomy, tickets
@@ -252,3 +253,28 @@ def test_corrective_settings_reach_the_case_table(spark, tmp_path):
     assert rows_of(by_default, *columns) == [("export.csv", None, None), ("later.csv", None, None)]
     corrected = service.fact_cases(spark, data_dir, settings=Settings(tidy_keys=True, one_row_per_case=True))
     assert rows_of(corrected, *columns) == [("later.csv", 1, 1)]
+
+
+def test_an_abandoned_contact_is_recovered_from_the_same_minute_to_a_day_later(spark, tiny_groups):
+    calls = [
+        ("a", "1", "1/1/2024 8:59", None, None),
+        ("b", " 1 ", "1/1/2024 9:00", None, "Entrante"),
+        ("c", "1", "1/1/2024 10:00", None, "Saliente"),
+        ("d", "1", "2/1/2024 9:00", "ana", "Devolución de llamada"),
+        ("e", "1", "2/1/2024 9:00", "ana", "Entrante"),
+        ("f", "1", "2/1/2024 9:00", None, None),
+        ("g", "2", "2/1/2024 9:00", None, None),
+        ("h", "2", "2/1/2024 9:05", "", None),
+        ("i", "-", "2/1/2024 9:00", None, None),
+        ("j", "-", "2/1/2024 9:01", "ana", None),
+    ]
+    names = "id_de_contacto numero_de_telefono_del_cliente marca_de_tiempo_de_inicio agente metodo_de_iniciacion"
+    rows = exported(spark, schemas.CONTACTS, [dict(zip(names.split(), call, strict=True)) for call in calls])
+    traced = trace_recovery(contacts.typed_contacts(rows))
+    assert rows_of(traced, "contact_id", "follow_up_id", "gap_seconds", "outcome") == [
+        ("a", None, None, "lost"),
+        ("b", "d", 86_400, "called_back"),
+        ("f", "d", 0, "called_back"),
+        ("g", "h", 300, "came_back"),
+        ("i", None, None, "no_phone"),
+    ]
