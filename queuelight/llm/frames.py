@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelight.llm.arrays import text_slices
+from queuelight.llm.arrays import SLICE_BYTES, text_slices
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,14 +21,17 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
-def over_texts(compute: Callable[..., pa.Array], returns: str, text: Column | str, *more: Column) -> Column:
+def over_texts(
+    compute: Callable[..., pa.Array], returns: str, text: Column | str, *more: Column, most_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed in Python from Arrow slices of a text column, and of any further columns.
 
-    Slices hold about a megabyte of text, which bounds the memory of ``compute``. No other column leaves the JVM.
+    Slices hold about ``most_bytes`` of text, which bounds the memory of ``compute``. No other column leaves the JVM.
     """
 
     def by_slice(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows], *(o[rows] for o in others)) for rows in text_slices(texts)])
+        slices = text_slices(texts, most_bytes)
+        return pa.concat_arrays([compute(texts[rows], *(other[rows] for other in others)) for rows in slices])
 
     return F.arrow_udf(by_slice, returns)(F.col(text).cast("string") if isinstance(text, str) else text, *more)
 

@@ -7,13 +7,13 @@ one that the merges would leave beside it, and exactly one path is left: the mod
 """
 
 import math
-import re
 import struct
 from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelight import files
-from queuelight.llm.arrays import bounds_of
+from queuelight.llm.arrays import bounds_of, raw_bytes
 from queuelight.llm.frames import over_texts
 
 # Field numbers and codes of the SentencePiece model file.
@@ -33,6 +33,7 @@ _REWRITE_RULES, _DUMMY_PREFIX, _SQUEEZE_SPACES = 2, 3, 4
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
+_NO_PIECE = -1
 _REMEMBERED = 1 << 17
 _ENCODED = "struct<ids: array<int>, round_trip: boolean>"
 
@@ -96,7 +97,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         same = pc.fill_null(pc.equal(codec.decode(ids), texts), True)
         return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
-    encoded = over_texts(encode, _ENCODED, "text")
+    encoded = over_texts(encode, _ENCODED, "text", most_bytes=4 << 20)
     return docs.withColumns({"piece_ids": encoded["ids"], "round_trip": encoded["round_trip"]})
 
 
@@ -150,17 +151,29 @@ class _Codec:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        # Unless a piece spans words, every path passes through the start of each run of spaces.
-        spans_words = any(" " in text.lstrip(" ") for text in model.ids)
-        self.stretches = re.compile(".+" if spans_words else " *[^ ]+| +", re.DOTALL)
+        self._known_paths, self._known_pairs = _Memo(self.best_path), _Memo(self._stay_apart)
+        # Per position of the text searched last: the best score, the start and id of its last piece, and the state.
+        self._text, self._best = "", [(0.0, 0, _NO_PIECE, 0)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = []
-        for raw in texts.cast(pa.binary()).to_pylist():
-            text = " " * self.model.dummy_prefix + raw.decode(errors="replace") if raw else ""
-            encoded.append(b"".join(map(self._known_paths.__getitem__, self.stretches.findall(text))))
-        bounds = pa.array(bounds_of([len(ids) // 4 for ids in encoded]), pa.int32())
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.int32), mask=texts.is_null())
+        """Every path passes between two characters that no piece holds together, so each stretch is searched once."""
+        data, bounds = raw_bytes(texts)
+        prefixed = (np.diff(bounds) > 0) & self.model.dummy_prefix
+        data, bounds = np.insert(data, bounds[:-1][prefixed], ord(" ")), bounds + bounds_of(prefixed)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self._parted.take(np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=(1,)))
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+        order, known = pc.sort_indices(stretches.dictionary), self._known_paths
+        distinct = stretches.dictionary.take(order).to_numpy(zero_copy_only=False).tolist()
+        paths = [known[stretch] if len(stretch) <= 32 else self.best_path(stretch) for stretch in distinct]
+        paths = pa.array(paths, pa.large_binary()).take(pc.sort_indices(order))
+        ids, id_bounds = raw_bytes(paths.take(stretches.indices))
+        offsets = pa.array(id_bounds[np.searchsorted(cuts, bounds)] // 4, pa.int32())
+        return pa.ListArray.from_arrays(offsets, ids.view(np.int32), mask=texts.is_null())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         nothing = len(self.model.surfaces)
@@ -172,36 +185,43 @@ class _Codec:
         texts = [raw and raw.removeprefix(prefix).decode(errors="replace") for raw in joined.to_pylist()]
         return pa.array(texts, pa.string())
 
-    def best_path(self, text: str) -> bytes:
-        """The ids of the best segmentation, as 32-bit integers. A character that is no piece is spelt in bytes."""
-        model, step, output, stay_apart = self.model, self._automaton.step, self._automaton.output, self._stay_apart
-        best, came_from, last_id = [0.0], [0], [None]
-        state = 0
-        for end, character in enumerate(text, 1):
-            state = step(state, character)
-            score = -math.inf if character in model.ids else best[-1] + self._fallback_score
-            chosen, chosen_start, link = None, end - 1, output[state]
+    def best_path(self, stretch: bytes) -> bytes:
+        """The ids of the best segmentation, as 32-bit integers. A character that is no piece is spelt in bytes.
+
+        The pass resumes where the text parts from the one before, which is late when they come in order.
+        """
+        model, automaton, stay_apart = self.model, self._automaton, self._known_pairs
+        moves, output, scores, merges = automaton.moves, automaton.output, model.scores, model.merges
+        text, best, shared = stretch.decode(errors="replace"), self._best, 0
+        for character, earlier in zip(text, self._text, strict=False):
+            if character != earlier:
+                break
+            shared += 1
+        del best[shared + 1 :]
+        self._text, state = text, best[-1][3]
+        for end, character in enumerate(text[shared:], shared + 1):
+            state = moves[state].get(character) or automaton.step(state, character)
+            link, chosen, length = output[state], None, 0
             while link:
                 piece_id, length, link = link
-                start = end - length
-                reached = best[start] + model.scores[piece_id]
-                if not model.merges:
-                    if reached > score:
-                        score, chosen, chosen_start = reached, piece_id, start
-                elif stay_apart(text[came_from[start] : start], text[start:end]):
-                    score, chosen, chosen_start = reached, piece_id, start
+                score, _, before, _ = best[end - length]
+                if merges and not stay_apart[before << 32 | piece_id]:
+                    continue
+                if chosen is None or score + scores[piece_id] > chosen[0]:
+                    chosen = (score + scores[piece_id], end - length, piece_id, state)
+                if merges:
                     break
-            best.append(score)
-            came_from.append(chosen_start)
-            last_id.append(chosen)
+            if chosen is None or (not merges and length > 1 and best[-1][0] + self._fallback_score > chosen[0]):
+                chosen = (best[-1][0] + self._fallback_score, end - 1, _NO_PIECE, state)
+            best.append(chosen)
 
         path, end = array("i"), len(text)
         while end:
-            if last_id[end] is None:
-                path.extend(model.byte_ids[byte] for byte in reversed(text[end - 1].encode()))
+            _, end, piece_id, _ = best[end]
+            if piece_id == _NO_PIECE:
+                path.extend(model.byte_ids[byte] for byte in reversed(text[end].encode()))
             else:
-                path.append(last_id[end])
-            end = came_from[end]
+                path.append(piece_id)
         return path[::-1].tobytes()
 
     @cached_property
@@ -217,47 +237,50 @@ class _Codec:
         return min((self.model.scores[piece_id] for piece_id in self.model.ids.values()), default=0.0) - 10
 
     @cached_property
-    def _known_paths(self) -> "_PathMemo":
-        return _PathMemo(self)
+    def _parted(self) -> np.ndarray:
+        """For two bytes read as one number: whether the second begins a character and no piece has both."""
+        parted = np.ones((256, 256), bool)
+        parted[0x80:0xC0] = False
+        for first, second in {pair for piece in self.model.ids for pair in pairwise(piece.encode())}:
+            parted[second, first] = False
+        return parted.ravel()
 
     @cached_property
-    def _stay_apart(self):
+    def _ranks(self) -> dict[str, float]:
+        return {text: self.model.scores[piece_id] for text, piece_id in self.model.ids.items()}
+
+    def _stay_apart(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best rank first, gives just these pieces."""
-        rank = {text: self.model.scores[piece_id] for text, piece_id in self.model.ids.items()}.get
-        never = -math.inf
-
-        @lru_cache(_REMEMBERED)
-        def stay_apart(left: str, right: str) -> bool:
-            parts, border = list(left + right), len(left)
-            ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
-            while (highest := max(ranks, default=never)) > never:
-                at = ranks.index(highest)
-                if at + 1 == border:
-                    return False
-                border -= at < border
-                parts[at] += parts.pop(at + 1)
-                del ranks[at]
-                for near in range(max(at - 1, 0), min(at + 1, len(ranks))):
-                    ranks[near] = rank(parts[near] + parts[near + 1], never)
-            return parts[-1] == right
-
-        return stay_apart
-
-
-class _PathMemo(dict):
-    """The paths of the short stretches seen lately. When it is full, the half that came first stays."""
-
-    def __init__(self, codec: _Codec):
-        self.search = codec.best_path
-
-    def __missing__(self, stretch: str) -> bytes:
-        path = self.search(stretch)
-        if len(stretch) <= 32:
-            if len(self) >= 2 * _REMEMBERED:
-                for _ in range(_REMEMBERED):
-                    self.popitem()
-            self[stretch] = path
-        return path
+        left, right = (self.model.surfaces[piece].decode() if piece >= 0 else "" for piece in divmod(pair, 1 << 32))
+        rank, never = self._ranks.get, -math.inf
+        parts, border = list(left + right), len(left)
+        ranks = [rank(a + b, never) for a, b in pairwise(parts)]
+        while ranks and (highest := max(ranks)) > never:
+            at = ranks.index(highest)
+            if at + 1 == border:
+                return False
+            border -= at < border
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], never)
+        return parts[-1] == right
+
+
+class _Memo(dict):
+    """A bounded memory of a function's results. When it is full, the half that came first stays."""
+
+    def __init__(self, function: Callable):
+        self.function = function
+
+    def __missing__(self, key: object) -> object:
+        if len(self) >= 2 * _REMEMBERED:
+            for _ in range(_REMEMBERED):
+                self.popitem()
+        result = self[key] = self.function(key)
+        return result
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
