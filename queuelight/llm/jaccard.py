@@ -19,11 +19,11 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from queuelight.llm.arrays import bounds_of, mix, text_batches
+from queuelight.llm.arrays import bounds_of, expand, mix, text_batches
 from queuelight.llm.frames import text_digest, with_found
 from queuelight.llm.islands import find_islands, rarest_shingles, shingle_sets
 from queuelight.operators.graphs import connected_groups
@@ -33,13 +33,14 @@ from queuelight.workspace import stage, stage_outcome
 TASK_SHINGLES = 1_000_000
 
 _PIVOTS = 16
-# A cell that keeps more than this share of its region is not worth cutting again.
+# A cell is not worth cutting again if it keeps more than this share of its region, or if the windows
+# are so wide that the cells together hold more pairs than the region did.
 _LEAST_PROGRESS = 0.95
 _ROUNDING = 1e-9
 _TASK = ("region", "shard", "other_shard")
 # A task reports links from ``node`` to ``partner``, and the members of the next level's regions.
 _OUTCOME = pa.schema(
-    dict.fromkeys(("node", "partner", "region", "size", "parent_weight"), pa.int64()) | {"linked": pa.bool_()}
+    dict.fromkeys(("node", "partner", "region", "size", "parent", "parent_weight"), pa.int64()) | {"linked": pa.bool_()}
 )
 
 
@@ -127,7 +128,9 @@ def _spanning_links(crowded: DataFrame, shingle_words: int, similarity: Fraction
                 outcome = []
         yield pa.RecordBatch.from_pylist(outcome, _OUTCOME)
 
-    members = crowded.selectExpr("node", "island AS region", "size", "bigint(NULL) AS parent_weight", "false AS linked")
+    members = crowded.selectExpr(
+        "node", "island AS region", "size", "island AS parent", "bigint(NULL) AS parent_weight", "false AS linked"
+    )
     links = []
     while not links or not members.isEmpty():
         tasks = _deal(members, task_shingles).join(crowded.select("node", "text"), "node")
@@ -146,13 +149,15 @@ def _deal(members: DataFrame, task_shingles: int) -> DataFrame:
     ``linked`` members are connected already, so they have shards of their own that need not meet each other.
     """
     weight, loose, linked = F.col("weight"), F.col("loose"), F.col("linked")
-    regions = members.groupBy("region").agg(
+    regions = members.groupBy("region", "parent", "parent_weight").agg(
         F.sum("size").alias("weight"), F.sum(F.when(~linked, F.col("size"))).alias("loose"), F.count("*").alias("texts")
     )
-    sized = members.join(regions.where("loose > 0 AND texts > 1").hint("rebalance"), "region")
+    share = weight / F.col("parent_weight")
+    progress = (share <= _LEAST_PROGRESS) & (F.sum(share * share).over(Window.partitionBy("parent")) <= 1)
+    regions = regions.withColumn("shrinking", F.coalesce(progress, F.lit(True))).where("loose > 0 AND texts > 1")
+    sized, shrinking = members.join(regions.drop("parent", "parent_weight"), "region"), F.col("shrinking")
 
     shards, loose_shards, linked_shards = (F.ceil(part / task_shingles) for part in (weight, loose, weight - loose))
-    shrinking = F.coalesce(weight <= _LEAST_PROGRESS * F.col("parent_weight"), F.lit(True))
     cut, paired = (shards > 1) & shrinking, (shards > 1) & ~shrinking
     lot = F.xxhash64("region", "node")
     own = (
@@ -194,6 +199,7 @@ def _run_task(rows: list[dict], similarity: Fraction) -> Iterator[dict]:
                     "node": rows[member]["node"],
                     "region": name,
                     "size": int(space.sizes[member]),
+                    "parent": rows[0]["region"],
                     "parent_weight": rows[0]["weight"],
                     "linked": centre is not None and bool(space.group[member] == space.group[centre]),
                 }
@@ -225,17 +231,13 @@ class ShingleSpace:
     def compare(self, pivots: np.ndarray, members: np.ndarray) -> np.ndarray:
         """The distance of each member (rows) from each pivot (columns). Pairs that link are connected."""
         shingles = np.concatenate([self.sets[member] for member in members])
-        sizes = self.sizes[members]
-        firsts = bounds_of(sizes)[:-1]
+        firsts = bounds_of(self.sizes[members])[:-1]
         distances = np.empty((len(members), len(pivots)))
         for column, pivot in enumerate(pivots):
             self._marked[self.sets[pivot]] = 1
             shared = np.add.reduceat(self._marked.take(shingles), firsts, dtype=np.int32).astype(np.int64)
             self._marked[self.sets[pivot]] = 0
-            united = sizes + self.sizes[pivot] - shared
-            links = shared * self.similarity.denominator >= united * self.similarity.numerator
-            self.connect(np.append(members[links], pivot))
-            distances[:, column] = 1 - shared / united
+            distances[:, column] = self._link(pivot, members, shared)
         return distances
 
     def cells(self, pivots: np.ndarray, members: np.ndarray) -> list[tuple[int | None, np.ndarray]]:
@@ -270,32 +272,42 @@ class ShingleSpace:
                         self.compare(members[pivot : pivot + 1], members[pivot + 1 :])
             elif self._divided(members):
                 pivots, rest = members[:_PIVOTS], members[_PIVOTS:]
-                for _, cell in self.cells(pivots, rest):
+                cells = [cell for _, cell in self.cells(pivots, rest)]
+                for cell in cells if sum(len(cell) ** 2 for cell in cells) <= len(rest) ** 2 else [rest]:
                     if len(cell) <= _LEAST_PROGRESS * len(rest):
                         regions.append(cell)
                     elif self._divided(cell):
-                        self._join_dense(pivots, cell)
+                        self._join_dense(cell)
 
     def _divided(self, members: np.ndarray) -> bool:
         return bool((self.group[members] != self.group[members[0]]).any())
 
-    def _join_dense(self, pivots: np.ndarray, members: np.ndarray) -> None:
-        """Join a cell that pivots cannot cut.
+    def _link(self, one: int, members: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """Connect a set with those members that share enough with it, and give the distances of all."""
+        united = self.sizes[members] + self.sizes[one] - shared
+        links = shared * self.similarity.denominator >= united * self.similarity.numerator
+        self.connect(np.append(members[links], one))
+        return 1 - shared / united
+
+    def _join_dense(self, members: np.ndarray) -> None:
+        """Join a cell that pivots cannot cut. Only members outside its largest group need to be compared.
 
-        Only members outside its largest group need partners. Each tries those that the triangle
-        inequality does not rule out, the most central first, until it joins that group or has tried all.
+        Its pivot is the set of the shingles that most members hold. Two members differ from each other
+        exactly where one alone differs from that pivot, and such short lists are quick to compare.
         """
-        distances = self.compare(pivots, members)
-        central_first = np.argsort(distances.sum(axis=1), kind="stable")
-        members, distances = members[central_first], np.ascontiguousarray(distances[central_first].T)
+        numbers, _ = pd.factorize(np.concatenate([self.sets[member] for member in members]))
+        holder, usual = np.repeat(np.arange(len(members)), self.sizes[members]), 2 * np.bincount(numbers) > len(members)
+        lacks = np.ones((len(members), usual.sum()), bool)
+        lacks[holder[usual[numbers]], (np.cumsum(usual) - 1)[numbers[usual[numbers]]]] = False
+        lacking, lacked = np.nonzero(lacks)
+        holder = np.append(holder[~usual[numbers]], lacking)
+        oddity = np.append(numbers[~usual[numbers]], np.flatnonzero(usual)[lacked])
+
+        away, popularity = np.bincount(holder, minlength=len(members)), np.bincount(oddity)
+        holders, firsts = holder[np.argsort(oddity)], bounds_of(popularity)
         largest = np.bincount(self.group[members]).argmax()
-        untried = np.ones(len(members), bool)
-        for at, member in enumerate(members):
-            if self.group[member] == self.group[largest]:
-                continue
-            possible = np.abs(distances - distances[:, at, None]).max(axis=0) <= self.reach
-            partners = members[untried & possible & (self.group[members] != self.group[member])]
-            for some in np.split(partners, [_PIVOTS]):
-                if len(some) and self.group[member] != self.group[largest]:
-                    self.compare(members[at : at + 1], some)
-            untried[at] = self.group[member] == self.group[largest]
+        for member, own in zip(members, np.split(oddity[np.argsort(holder)], bounds_of(away)[1:-1]), strict=True):
+            if self.group[member] != self.group[largest]:
+                which, nth = expand(popularity[own])
+                apart = away + len(own) - 2 * np.bincount(holders[firsts[own][which] + nth], minlength=len(members))
+                self._link(member, members, (self.sizes[members] + self.sizes[member] - apart) // 2)

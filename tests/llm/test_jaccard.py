@@ -99,3 +99,21 @@ def test_windows_keep_every_link_within_a_cell_and_recursion_finds_them_all(simi
     joined = space()
     joined.join()
     assert joined.group.tolist() == groups_of(sets, similarity)
+
+
+def test_wide_windows_in_a_loose_cluster_never_cost_more_than_all_pairs(monkeypatch):
+    rng, compared, link = random.Random(4), [], ShingleSpace._link
+    sets = []
+    for member in range(1, 301):
+        changed = set(rng.sample(range(100), rng.randrange(40)))
+        sets.append(frozenset(n + 100 * member * (n in changed) for n in range(100)))
+
+    def counting(space, one, members, shared):
+        compared.append(len(members))
+        assert sum(compared) < 2 * len(sets) ** 2
+        return link(space, one, members, shared)
+
+    monkeypatch.setattr(ShingleSpace, "_link", counting)
+    space = ShingleSpace([np.array(sorted(own)) for own in sets], Fraction("0.8"))
+    space.join()
+    assert space.group.tolist() == groups_of(sets, Fraction("0.8"))
