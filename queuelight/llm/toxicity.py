@@ -42,30 +42,12 @@ class BackoffModel:
     unseen: float
 
     @classmethod
-    def kneser_ney(cls, grams: np.ndarray, counts: np.ndarray) -> "BackoffModel":
-        """Interpolated Kneser-Ney from the counts of distinct highest-order n-grams, some of which may be zero."""
-        levels = [(grams, counts, None)]
-        for order in range(_ORDER - 1, 0, -1):
-            grams, counts, _ = levels[0]
-            suffix, shorter = pd.factorize(grams & _mask(order))
-            levels[:1] = [(shorter, np.bincount(suffix, counts > 0, len(shorter)), None), (grams, counts, suffix)]
-
-        known, backoffs, lower = [], [], None
-        for grams, counts, suffix in levels:
-            context, contexts = pd.factorize(grams >> 8)
-            taken = np.minimum(counts, _DISCOUNT)
-            total, freed = (np.bincount(context, part, len(contexts)) for part in (counts, taken))
-            freed[total == 0] = total[total == 0] = 1
-            lower = (counts - taken + freed[context] * (1 / 256 if suffix is None else lower[suffix])) / total[context]
-            known.append(pd.Series(np.log(lower), grams))
-            backoffs.append(pd.Series(np.log(freed / total), contexts))
-        return cls(known, backoffs, -np.log(256))
-
-    def minus(self, other: "BackoffModel") -> "BackoffModel":
-        """The log-ratio of two models over the same n-grams, so that one lookup serves both."""
-        grams = [mine - theirs.to_numpy() for mine, theirs in zip(self.grams, other.grams, strict=True)]
-        contexts = [mine - theirs.to_numpy() for mine, theirs in zip(self.contexts, other.contexts, strict=True)]
-        return BackoffModel(grams, [weights[weights != 0] for weights in contexts], self.unseen - other.unseen)
+    def kneser_ney(cls, grams: np.ndarray, counts: np.ndarray, rival: np.ndarray | None = None) -> "BackoffModel":
+        """Interpolated Kneser-Ney from the counts of distinct highest-order n-grams, some of which may be zero.
+
+        With ``rival`` counts, this is the ratio of the two models, so that one lookup serves both.
+        """
+        return _estimate(_ORDER, grams, {1: counts} if rival is None else {1: counts, -1: rival})[0]
 
     def log_probabilities(self, grams: np.ndarray, order: int = _ORDER) -> np.ndarray:
         """Of each n-gram's last byte, given the bytes before it."""
@@ -135,25 +117,51 @@ class _Tally:
             for name in _COUNTS
             for cell in cells
         ]
-        table = counted.groupBy("gram").agg(*sums).toArrow().sort_by("gram")
-        uses, texts = (
-            np.stack([table[f"{name}_{cell}"].to_numpy() for cell in cells]).reshape(_FOLDS, 2, table.num_rows)
-            for name in _COUNTS
-        )
+        table = counted.groupBy("gram").agg(*sums).toArrow()
+        order = np.argsort(table["gram"].to_numpy())
+        counts = np.empty((len(sums), len(order)), np.int32)
+        for row, column in zip(counts, table.columns[1:], strict=True):
+            row[:] = column.to_numpy()[order]
+        uses, texts = counts.reshape(len(_COUNTS), _FOLDS, 2, len(order))
         sizes = np.bincount(dealt.select("cell").toArrow()["cell"].to_numpy(), minlength=len(cells))
-        return cls(table["gram"].to_numpy(), uses, texts, sizes.reshape(_FOLDS, 2, 1))
+        return cls(table["gram"].to_numpy()[order], uses, texts, sizes.reshape(_FOLDS, 2, 1))
 
     def ratio(self, without: int | None = None) -> BackoffModel:
         uses, texts, sizes = (
-            counts.sum(axis=0) - (0 if without is None else counts[without])
+            counts.sum(axis=0, dtype=np.int32) - (0 if without is None else counts[without])
             for counts in (self.uses, self.texts, self.sizes)
         )
-        seen = uses.any(axis=0)
-        uses, texts = uses[:, seen], texts[:, seen]
-        own = uses * (uses.sum() / np.maximum(uses.sum(axis=1, keepdims=True), 1))
-        counts = np.where(_telling(texts, sizes), own, uses.sum(axis=0))
-        ordinary, toxic = (BackoffModel.kneser_ney(self.grams[seen], of_class) for of_class in counts)
-        return toxic.minus(ordinary)
+        shared = uses.sum(axis=0, dtype=np.float32)
+        # What only one text holds cannot tell.
+        telling = np.flatnonzero(texts.sum(axis=0) > 1)
+        telling = telling[_telling(texts[:, telling], sizes)]
+        counts = np.stack([shared, shared])
+        counts[:, telling] = uses[:, telling] * (uses.sum() / np.maximum(uses.sum(axis=1, keepdims=True), 1))
+        ordinary, toxic = counts[:, shared > 0]
+        return BackoffModel.kneser_ney(self.grams[shared > 0], toxic, rival=ordinary)
+
+
+def _estimate(order: int, grams: np.ndarray, by_power: dict[int, np.ndarray]) -> tuple[BackoffModel, dict]:
+    """The product of the models with these counts, each to its power; and each one's probabilities of ``grams``."""
+    if order == 0:
+        return BackoffModel([], [], -np.log(256) * sum(by_power)), dict.fromkeys(by_power, np.full(len(grams), 1 / 256))
+    # A shorter n-gram counts the different bytes that precede it.
+    suffix, shorter = pd.factorize(grams & _mask(order - 1))
+    continuations = {power: np.bincount(suffix, counts > 0, len(shorter)) for power, counts in by_power.items()}
+    model, probabilities = _estimate(order - 1, shorter, continuations)
+
+    context, contexts = pd.factorize(grams >> 8)
+    logs, weights = np.zeros(len(grams)), np.zeros(len(contexts))
+    for power, counts in by_power.items():
+        taken = np.minimum(counts, _DISCOUNT)
+        total, freed = (np.bincount(context, part, len(contexts)) for part in (counts, taken))
+        freed[total == 0] = total[total == 0] = 1
+        probabilities[power] = (counts - taken + freed[context] * probabilities[power][suffix]) / total[context]
+        logs += power * np.log(probabilities[power])
+        weights += power * np.log(freed / total)
+    model.grams.append(pd.Series(logs, grams))
+    model.contexts.append(pd.Series(weights, contexts)[weights != 0])
+    return model, probabilities
 
 
 def _telling(holding: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -169,7 +177,7 @@ def _telling(holding: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As integers, the n-grams that end at each byte of a text and at one closing space; and each text's bounds.
 
-    A-Z is lower-cased and white space becomes a space. An n-gram reaches back no further than the space before its word.
+    A-Z is lower-cased and white space becomes a space. No n-gram reaches past the space before its word.
     """
     plain = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
     plain[9:14] = ord(" ")
