@@ -9,6 +9,8 @@ training corpus. Those counts also set the bias of every choice, so training sta
 
 Training makes one pass over all training texts. In each phase every shard takes gradient steps from
 the current weights, and their changes are averaged in a shuffle (McDonald, Hall and Mann, 2010).
+The gradient's expectation over a softmax is estimated by one draw from it, so a step changes only two
+weights in a row. Weights are 16-bit fixed-point numbers, since fetching them is most of the cost.
 """
 
 import math
@@ -29,12 +31,15 @@ from queuelight.workspace import stage, stage_outcome
 _CHOICES = 16
 _CLASSES = _RANKS = 256
 _START, _END = 1, 2
+_SPREAD = np.uint32(0x9E3779B1)
+_RUNNING_SUMS = np.tri(_CHOICES, dtype=np.float32)
 _SHARD_TOKENS = 4_000_000
 # Beyond this many, shards grow longer instead, which bounds what the tasks that average their changes read.
 _MOST_SHARDS = 8192
 _MOST_ROWS = 1 << 19
 _BLOCK_ROWS = 1 << 12
 _STEP_TOKENS = 1024
+_UNIT = 1024
 _RATE = 0.25
 _COUNTS = "token bigint, word_class bigint, count bigint"
 _PARTS = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_shares: double, rare: array<bigint>>"
@@ -89,11 +94,9 @@ class Tokens:
 
 @dataclass(frozen=True)
 class ClassTree:
-    """Per leaf, the ``depths`` choices that lead to it, as ``nodes`` and ``branches``; and per node its ``biases``."""
+    """Per leaf its path of choices (node times sixteen plus branch, padded with -1), and per node its ``biases``."""
 
-    depths: np.ndarray
-    nodes: np.ndarray
-    branches: np.ndarray
+    paths: np.ndarray
     biases: np.ndarray
 
     @classmethod
@@ -106,20 +109,20 @@ class ClassTree:
                 widths = np.minimum(shares, 1.5 / _CHOICES)
                 branch = ((np.cumsum(widths) - widths / 2) / widths.sum() * _CHOICES).astype(np.intp)
                 groups += [part for part in np.split(leaves, np.flatnonzero(np.diff(branch)) + 1) if len(part) > 1]
-            biases.append(np.log(np.bincount(branch, shares, _CHOICES) + 1e-30))
-            choices.append(np.stack([leaves, np.full(len(leaves), node), branch]))
-        leaves, nodes, branches = np.hstack(choices)
-        depths, order = np.bincount(leaves, minlength=len(mass)), np.argsort(leaves, kind="stable")
-        taken = np.arange(depths.max()) < depths[:, None]
-        tables = np.zeros(taken.shape, np.uint16), np.zeros(taken.shape, np.uint8)
-        tables[0][taken], tables[1][taken] = nodes[order], branches[order]
-        return cls(depths, *tables, np.array(biases, np.float32))
+            biases.append(np.log(np.bincount(branch, shares, _CHOICES) + 1e-20))
+            choices.append(np.stack([leaves, node * _CHOICES + branch]))
+        leaves, taken = np.hstack(choices)
+        depths = np.bincount(leaves, minlength=len(mass))
+        paths = np.full((len(mass), depths.max()), -1, np.int32)
+        paths[np.arange(depths.max()) < depths[:, None]] = taken[np.argsort(leaves, kind="stable")]
+        return cls(paths, np.array(biases, np.float32))
 
     def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of every choice on the way to the leaves: which of them it serves, its node and its branch."""
-        served, depth = expand(self.depths.take(leaves))
-        places = leaves.take(served) * self.nodes.shape[1] + depth
-        return served, self.nodes.take(places), self.branches.take(places)
+        paths = self.paths.take(leaves, axis=0)
+        places = np.flatnonzero(paths >= 0)
+        taken = paths.take(places)
+        return places // paths.shape[1], taken // _CHOICES, taken & (_CHOICES - 1)
 
 
 @dataclass(frozen=True)
@@ -161,7 +164,7 @@ class MaxentModel:
             leaves=np.append(np.where(ranked, classes * _RANKS + rank, -1), -1),
             mass=mass.ravel(),
             tree=ClassTree.over(mass.ravel()),
-            weights=np.zeros((rows, _CHOICES), np.float16),
+            weights=np.zeros((rows, _CHOICES), np.int16),
             visits=np.zeros(rows, np.float32),
         )
 
@@ -177,87 +180,66 @@ class MaxentModel:
         return replace(self, weights=weights, visits=visits)
 
     def events(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its count if it is frequent, its leaf, and the hashes of its features (one row for each kind)."""
+        """Per token: its count if it is frequent, its leaf, and a row with the hashes of its features."""
         at = self.frequent.get_indexer(tokens.hashes)
-        ranked = self.leaves[at]
+        ranked = self.leaves.take(at)
         leaves = np.where(ranked < 0, tokens.classes * _RANKS + _RANKS - 1, ranked)
-        history = [leaves + _END + 1]
+        history = [mix(leaves + _END + 1).astype(np.uint32)]
         for _ in range(3):
-            history.append(np.roll(history[-1], 1))
-            history[-1][tokens.bounds[:-1]] = _START
+            history.append(np.roll(history[-1], 1) * _SPREAD)
+            history[-1][tokens.bounds[:-1]] = _START + len(history)
         _, last, second, third = history
-        features = np.stack([last, last << 20 | second, second, third]) << 2 | np.arange(4)[:, None]
-        return self.counts[at], leaves, mix(features).astype(np.uint32)
-
-    def working_weights(self) -> np.ndarray:
-        """A single-precision copy of the table, placed so that each row is one cache line."""
-        room = np.empty(self.weights.size + _CHOICES, np.float32)
-        first = -room.ctypes.data % 64 // room.itemsize
-        table = room[first : first + self.weights.size].reshape(self.weights.shape)
-        table[:] = self.weights
-        return table
-
-    def log_shares(self, weights: np.ndarray, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
+        return self.counts.take(at), leaves, np.column_stack([last, (last ^ second) * _SPREAD, second, third])
+
+    def log_shares(self, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Per token, log10 of its leaf's probability divided by the leaf's mass."""
-        shares = -np.log10(self.mass[leaves])
+        shares = -np.log10(self.mass.take(leaves))
         for first in range(0, len(leaves), _STEP_TOKENS):
             token, node, branch = self.tree.choices(leaves[first : first + _STEP_TOKENS])
-            *_, softmax = self._softmax(weights, node, features.take(first + token, axis=1))
-            taken = np.maximum(softmax.take(np.arange(0, softmax.size, _CHOICES) + branch), 1e-30)
+            _, odds = self._odds(node, features.take(first + token, axis=0))
+            taken = odds.take(np.arange(0, odds.size, _CHOICES) + branch) / (odds @ np.ones(_CHOICES, np.float32))
             shares[first : first + _STEP_TOKENS] += np.bincount(token, np.log10(taken))
         return shares
 
-    def descend(self, weights: np.ndarray, visits: np.ndarray, leaves: np.ndarray, features: np.ndarray) -> None:
+    def descend(self, leaves: np.ndarray, features: np.ndarray, random: np.random.Generator) -> None:
         """One gradient step, in place. A row's rate falls with the root of its visits."""
         token, node, branch = self.tree.choices(leaves)
-        rows, values, gradient = self._softmax(weights, node, features.take(token, axis=1))
-        gradient.ravel()[np.arange(0, gradient.size, _CHOICES) + branch] -= 1
-        earlier = visits.take(rows)
-        np.add.at(visits, rows.ravel(), np.float32(1))
-        now = visits.take(rows)
+        rows, odds = self._odds(node, features.take(token, axis=0))
+        running = _RUNNING_SUMS @ odds.T
+        drawn = (running[:-1] <= running[-1] * random.random(len(node), np.float32)).sum(axis=0, dtype=np.int8)
+
+        earlier = self.visits.take(rows)
+        np.add.at(self.visits, rows.ravel(), np.float32(1))
+        now = self.visits.take(rows)
         rates = np.minimum(_RATE / np.sqrt(now), 2 / (now - earlier + 1))
-        steps = np.repeat(-rates, _CHOICES).reshape(values.shape)
-        steps *= gradient
-        _add_to_rows(weights, rows.ravel(), values, steps, np.flatnonzero(now != earlier + 1))
-
-    def _softmax(self, weights: np.ndarray, nodes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For some choices, the numbers and values of their weight rows, and the probabilities of their branches."""
-        rows = ((features + nodes * np.uint32(0x9E3779B1)) & (len(weights) - 1)).astype(np.intp)
-        values = weights.take(rows, axis=0)
-        odds = self.tree.biases.take(nodes, axis=0)
-        for of_feature in values:
-            odds += of_feature
-        np.exp(np.clip(odds, -40, 40, out=odds), out=odds)
-        odds /= odds @ np.ones((_CHOICES, _CHOICES), np.float32)
-        return rows, values, odds
+        steps = np.ceil(_UNIT * rates).astype(np.int16).ravel()
+        rows *= _CHOICES
+        np.add.at(self.weights.ravel(), (rows + branch).ravel(), steps)
+        np.subtract.at(self.weights.ravel(), (rows + drawn).ravel(), steps)
+
+    def _odds(self, nodes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For some choices, their weight rows by feature, and their softmax before it is normalised."""
+        hashes = np.add(features.T, nodes.astype(np.uint32) * _SPREAD, order="C")
+        rows = (hashes // np.uint32((1 << 32) // len(self.weights))).astype(np.intp)
+        odds = self.weights.take(rows, axis=0).sum(axis=0, dtype=np.int16).astype(np.float32)
+        odds *= 1 / _UNIT
+        odds += self.tree.biases.take(nodes, axis=0)
+        return rows, np.exp(odds, out=odds)
 
     def _shard_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per block of the table, the rows that a shard met, each with the root of its visits and its change."""
-        weights, visits, random = self.working_weights(), self.visits.copy(), np.random.default_rng(0)
+        # A plain copy would keep the unpickled dtype object, on which ``ufunc.at`` is ten times slower.
+        own = replace(self, weights=self.weights.astype(np.int16), visits=self.visits.astype(np.float32))
+        random = np.random.default_rng(0)
         for batch in text_batches(batches):
             _, leaves, features = self.events(Tokens(batch["text"]))
             for some in np.array_split(random.permutation(len(leaves)), math.ceil(len(leaves) / _STEP_TOKENS)):
-                self.descend(weights, visits, leaves[some], features.take(some, axis=1))
-        for block, met in enumerate((visits > self.visits).reshape(-1, _BLOCK_ROWS)):
+                own.descend(leaves.take(some), features.take(some, axis=0), random)
+        for block, met in enumerate((own.visits > self.visits).reshape(-1, _BLOCK_ROWS)):
             rows = block * _BLOCK_ROWS + np.flatnonzero(met)
-            change = np.column_stack([np.sqrt(visits[rows] - self.visits[rows]), weights[rows] - self.weights[rows]])
-            yield _change_batch(block, met, change)
-
-
-def _add_to_rows(
-    table: np.ndarray, rows: np.ndarray, values: np.ndarray, steps: np.ndarray, shared: np.ndarray
-) -> None:
-    """``table[rows] += steps``, where ``values`` are those rows now and the ``shared`` ones occur more than once.
-
-    Most rows are simply written back whole. The others are added up, as complex numbers to move two weights at a time.
-    """
-    values, steps = values.reshape(-1, _CHOICES), steps.reshape(-1, _CHOICES)
-    added, whole_row = steps.take(shared, axis=0), np.dtype((np.void, table.strides[0]))
-    steps.view(whole_row).put(shared, np.zeros(1, whole_row))
-    values += steps
-    table.view(whole_row).put(rows, values.view(whole_row))
-    places = (rows[shared] * (_CHOICES // 2))[:, None] + np.arange(_CHOICES // 2)
-    np.add.at(table.view(np.complex64).ravel(), places.ravel(), added.view(np.complex64).ravel())
+            visits = np.sqrt(own.visits[rows] - self.visits[rows]).round().astype(np.int16)
+            change = own.weights.take(rows, axis=0) - self.weights.take(rows, axis=0)
+            yield _change_batch(block, met, np.column_stack([visits, change]))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,7 +261,7 @@ def _added_up(hashes: np.ndarray, classes: np.ndarray, counts: np.ndarray | None
 
 
 def _change_batch(block: int, met: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    rows, changes = np.packbits(met).tobytes(), change.astype(np.float16).tobytes()
+    rows, changes = np.packbits(met).tobytes(), change.astype(np.int16).tobytes()
     return pa.record_batch({"block": pa.array([block], pa.int32()), "rows": [rows], "changes": [changes]})
 
 
@@ -287,7 +269,7 @@ def _read_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.n
     for batch in batches:
         for block, met, changes in zip(batch["block"], batch["rows"], batch["changes"], strict=True):
             rows = np.flatnonzero(np.unpackbits(np.frombuffer(met.as_py(), np.uint8)))
-            yield block.as_py(), rows, np.frombuffer(changes.as_py(), np.float16).reshape(-1, 1 + _CHOICES)
+            yield block.as_py(), rows, np.frombuffer(changes.as_py(), np.int16).reshape(-1, 1 + _CHOICES)
 
 
 def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,16 +277,13 @@ def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, rows, change in _read_changes(batches):
         total[rows] += change
         shards[rows] += 1
-    yield _change_batch(block, shards > 0, total[shards > 0] / shards[shards > 0, None])
+    yield _change_batch(block, shards > 0, np.rint(total[shards > 0] / shards[shards > 0, None]))
 
 
 def _scored(docs: DataFrame, model: MaxentModel, counts: DataFrame) -> DataFrame:
     """Score in one pass, leaving the counts of each text's rare words to a join."""
-    widened = []
 
     def parts(texts: pa.Array) -> pa.StructArray:
-        if not widened:
-            widened.append(model.working_weights())
         tokens = Tokens(texts)
         count, leaves, features = model.events(tokens)
         known = tokens.totals((count > 0).astype(np.int64))
@@ -312,7 +291,7 @@ def _scored(docs: DataFrame, model: MaxentModel, counts: DataFrame) -> DataFrame
             "n_tokens": tokens.counts,
             "n_known": known,
             "log_counts": tokens.totals(np.log10(count + 1)),
-            "log_shares": tokens.totals(model.log_shares(widened[0], leaves, features)),
+            "log_shares": tokens.totals(model.log_shares(leaves, features)),
             "rare": lists_of(tokens.hashes[count == 0], tokens.counts - known),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -63,9 +63,9 @@ def test_after_training_in_shards_the_next_token_probabilities_sum_to_one(spark)
     model = untrained.trained_on(texts.select("text", F.xxhash64("text").alias("lot")), shards=3)
 
     _, leaves, features = model.events(Tokens(pa.array([chained(rng, vocabulary, 200, 1)])))
-    before, after = (m.log_shares(m.working_weights(), leaves, features).mean() for m in (untrained, model))
+    before, after = (m.log_shares(leaves, features).mean() for m in (untrained, model))
     assert after > before + 0.5
     every_leaf = np.flatnonzero(model.mass)
-    history = np.repeat(features[:, 9:10], len(every_leaf), axis=1)
-    shares = 10 ** model.log_shares(model.working_weights(), every_leaf, history)
+    history = np.repeat(features[9:10], len(every_leaf), axis=0)
+    shares = 10 ** model.log_shares(every_leaf, history)
     assert shares @ model.mass[every_leaf] == pytest.approx(1, abs=1e-4)
