@@ -1,11 +1,11 @@
 """A hashed maximum-entropy language model with a class-factored softmax (after Mikolov et al., 2011).
 
 Words are ordered by how they begin and divided into sixteen classes of about equal frequency, and
-these again, so a token is reached by about three choices. Each choice is a softmax. Its logits are
-the sum of one weight row per feature of the history (the last word, the last two, and the words two
-and three back with the rest skipped), found by hashing the feature with the class being divided.
-The rarer words of one beginning share a leaf, in proportion to their add-one counts in the whole
-training corpus. Those counts also set the bias of every choice, so training starts from the unigram model.
+these again, until every word of the training corpus has a leaf to itself. Each choice is a softmax. Its
+logits are the sum of one weight row per feature of the history (the last word, the last two, and the words
+two and three back with the rest skipped), found by hashing those words with the class being divided.
+How each of the last two words begins is a feature too, which tells something even after an unseen word.
+Add-one counts over the training corpus set the bias of every choice, so training starts from the unigram model.
 
 Training makes one pass over all training texts. In each phase every shard takes gradient steps from
 the current weights, and their changes are averaged in a shuffle (McDonald, Hall and Mann, 2010).
@@ -20,16 +20,18 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelight.llm.arrays import bounds_of, expand, lists_of, mix, text_batches
-from queuelight.llm.frames import over_texts, with_found
+from queuelight.llm.frames import over_texts
 from queuelight.llm.words import Words
+from queuelight.operators.windows import number_rows
 from queuelight.workspace import stage, stage_outcome
 
 _CHOICES = 16
-_CLASSES = _RANKS = 256
+_CLASSES = 256
 _START, _END = 1, 2
 _SPREAD = np.uint32(0x9E3779B1)
 _RUNNING_SUMS = np.tri(_CHOICES, dtype=np.float32)
@@ -42,7 +44,7 @@ _STEP_TOKENS = 1024
 _UNIT = 1024
 _RATE = 0.25
 _COUNTS = "token bigint, word_class bigint, count bigint"
-_PARTS = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_shares: double, rare: array<bigint>>"
+_PARTS = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_shares: double>"
 
 
 def score_texts(docs: DataFrame, training: Column, phases: int = 4, frequent_words: int = 1 << 18) -> DataFrame:
@@ -55,19 +57,22 @@ def score_texts(docs: DataFrame, training: Column, phases: int = 4, frequent_wor
     - ``base_score``, the log10 probability under add-one unigram counts;
     - ``score``, the log10 probability under the model. The unseen words of a class count as one word.
 
-    The counts of ``frequent_words`` travel with the model and all others are joined, so all are exact.
+    The ``frequent_words`` travel with the model and all others are joined, so their number has no bearing on scores.
     A null or empty text is just the end mark, a null ``training`` is false, and repeated rows count
     each time. With nothing to learn from, every class is equally likely. Words compare by 64-bit hashes.
     """
 
     def compute() -> DataFrame:
-        texts = docs.where(training).select(F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("lot"))
-        counts = stage(count_tokens(texts))
+        row, lot = F.struct("*").dropFields("text").alias("row"), F.xxhash64("doc_id", "text").alias("lot")
+        rows = docs.select(row, F.col("text").cast("string"), lot, training.alias("training"))
+        counts = stage(count_tokens(rows.where("training")))
         model = MaxentModel.from_counts(counts, frequent_words)
+        rows = stage(_with_rare_words(rows, counts, model.frequent))
+        texts = rows.where("training").select("text", "rare", "lot")
         shards = min(math.ceil(model.tokens / phases / _SHARD_TOKENS), _MOST_SHARDS)
         for phase in range(phases if shards else 0):
             model = model.trained_on(texts.where(F.pmod("lot", F.lit(phases)) == phase), shards)
-        return _scored(docs, model, counts)
+        return _scored(rows, model)
 
     return stage_outcome(docs.sparkSession, compute)
 
@@ -91,87 +96,134 @@ class Tokens:
     def totals(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.bounds[:-1])
 
+    def before(self, hashes: np.ndarray, start: int, reach: int) -> list[np.ndarray]:
+        """For each distance up to ``reach``, the rehashed value that far back. Marks from ``start`` precede a text."""
+        history = [hashes.astype(np.uint32)]
+        for mark in mix(np.arange(start, start + reach)).astype(np.uint32):
+            history.append(np.roll(history[-1], 1) * _SPREAD)
+            history[-1][self.bounds[:-1]] = mark
+        return history[1:]
+
 
 @dataclass(frozen=True)
 class ClassTree:
-    """Per leaf its path of choices (node times sixteen plus branch, padded with -1), and per node its ``biases``."""
+    """A tree over runs of leaves. The leaves of a run weigh the same, so the tree within it need not be stored.
 
+    Run ``r`` has the leaves from ``bounds[r]`` to ``bounds[r + 1]``, each of ``mass[r]``, and is reached by the
+    choices in ``paths[r]`` (node times sixteen plus branch, padded with -1). From there its leaves are dealt in turn
+    to sixteen branches, again and again. ``biases`` has a row per stored node, then one for each of the ``sizes``.
+    """
+
+    bounds: np.ndarray
+    mass: np.ndarray
     paths: np.ndarray
+    sizes: np.ndarray
     biases: np.ndarray
 
     @classmethod
-    def over(cls, mass: np.ndarray) -> "ClassTree":
-        """Divide the leaves that have any mass, keeping their order. A heavy leaf gets a branch to itself."""
-        groups, biases, choices = [np.flatnonzero(mass)], [], []
-        for node, leaves in enumerate(groups):
-            shares, branch = mass[leaves] / mass[leaves].sum(), np.arange(len(leaves))
-            if len(leaves) > _CHOICES:
+    def over(cls, mass: np.ndarray, lengths: np.ndarray) -> "ClassTree":
+        """Divide runs of these lengths, keeping their order. A heavy run gets a branch to itself."""
+        groups, biases, choices, totals = [np.arange(len(mass))], [], [], mass * lengths
+        for node, runs in enumerate(groups):
+            shares, branch = totals[runs] / totals[runs].sum(), np.arange(len(runs))
+            if len(runs) > _CHOICES:
                 widths = np.minimum(shares, 1.5 / _CHOICES)
                 branch = ((np.cumsum(widths) - widths / 2) / widths.sum() * _CHOICES).astype(np.intp)
-                groups += [part for part in np.split(leaves, np.flatnonzero(np.diff(branch)) + 1) if len(part) > 1]
+                groups += [part for part in np.split(runs, np.flatnonzero(np.diff(branch)) + 1) if len(part) > 1]
             biases.append(np.log(np.bincount(branch, shares, _CHOICES) + 1e-20))
-            choices.append(np.stack([leaves, node * _CHOICES + branch]))
-        leaves, taken = np.hstack(choices)
-        depths = np.bincount(leaves, minlength=len(mass))
+            choices.append(np.stack([runs, node * _CHOICES + branch]))
+        runs, taken = np.hstack(choices)
+        depths = np.bincount(runs)
         paths = np.full((len(mass), depths.max()), -1, np.int32)
-        paths[np.arange(depths.max()) < depths[:, None]] = taken[np.argsort(leaves, kind="stable")]
-        return cls(paths, np.array(biases, np.float32))
-
-    def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of every choice on the way to the leaves: which of them it serves, its node and its branch."""
-        paths = self.paths.take(leaves, axis=0)
+        paths[np.arange(depths.max()) < depths[:, None]] = taken[np.argsort(runs, kind="stable")]
+
+        levels = [np.unique(lengths)]
+        while levels[-1].max() > 1:
+            levels.append(np.unique(_dealt(levels[-1][:, None], np.arange(_CHOICES))))
+        sizes = np.setdiff1d(np.concatenate(levels), [0, 1])
+        biases += list(np.log(_dealt(sizes[:, None], np.arange(_CHOICES)) / sizes[:, None] + 1e-20))
+        return cls(bounds_of(lengths), mass, paths, sizes, np.array(biases, np.float32))
+
+    def runs(self, leaves: np.ndarray) -> np.ndarray:
+        return self.bounds.searchsorted(leaves, "right") - 1
+
+    def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of every choice on the way to the leaves: which of them it serves, its node, row of biases and branch."""
+        runs = self.runs(leaves)
+        paths = self.paths.take(runs, axis=0)
         places = np.flatnonzero(paths >= 0)
         taken = paths.take(places)
-        return places // paths.shape[1], taken // _CHOICES, taken & (_CHOICES - 1)
+        node = taken // _CHOICES
+        levels = [(places // paths.shape[1], node.astype(np.uint32), node, taken & (_CHOICES - 1))]
+
+        token, first = np.arange(len(leaves)), self.bounds.take(runs)
+        size, place, stride = self.bounds.take(runs + 1) - first, leaves - first, 1
+        while len(shared := np.flatnonzero(size > 1)):
+            token, size, place = token.take(shared), size.take(shared), place.take(shared)
+            # Such a node is known by its first leaf and its depth.
+            node = mix(leaves.take(token) - place * stride + (len(levels) << 56)).astype(np.uint32)
+            branch = place & (_CHOICES - 1)
+            levels.append((token, node, self.sizes.searchsorted(size) - len(self.sizes), branch))
+            size, place, stride = _dealt(size, branch), place // _CHOICES, stride * _CHOICES
+        return tuple(map(np.concatenate, zip(*levels, strict=True)))
+
+
+def _dealt(size: np.ndarray, branch: np.ndarray) -> np.ndarray:
+    """How many of ``size`` leaves a branch gets when they are dealt in turn."""
+    return (size - branch + (_CHOICES - 1)) // _CHOICES
 
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """A leaf is a class and a rank. ``mass`` is each leaf's add-one count, and ``weights`` the hashed table.
+    """Every word has a leaf, in the order of class, falling count and hash. A class ends with one for unseen words.
 
-    ``counts`` and ``leaves`` describe the ``frequent`` words, with one more entry for any other word.
+    The words of one class and count are a run of the ``tree``, which thus grows only with the root of the
+    tokens. ``leaves`` are those of the ``frequent`` words, then -1 for any other. ``weights`` is the hashed table.
     """
 
     tokens: int
     types: int
     frequent: pd.Index
-    counts: np.ndarray
     leaves: np.ndarray
-    mass: np.ndarray
+    unseen: np.ndarray
     tree: ClassTree
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: DataFrame, frequent_words: int) -> "MaxentModel":
-        """The untrained model. Only class totals and the ``frequent_words`` are collected."""
-        totals = counts.groupBy("word_class").agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).toArrow()
-        word_class, tokens, types = (column.to_numpy() for column in totals.columns)
+        """The untrained model. Only the lengths of the runs and the ``frequent_words`` are collected."""
+        order = [("word_class", "ascending"), ("count", "descending")]
+        runs = counts.groupBy("word_class", "count").agg(F.count("*").alias("length")).toArrow()
+        unseen = pa.table([np.arange(_CLASSES), [0] * _CLASSES, [1] * _CLASSES], schema=runs.schema)
+        _, count, lengths = (column.to_numpy() for column in pa.concat_tables([runs, unseen]).sort_by(order).columns)
+        tree, tokens = ClassTree.over(count + 1, lengths), int(count @ lengths)
+        class_bounds = np.append(0, tree.bounds[1:][count == 0])
+
         head = counts.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
-        head = head.sort_by([("word_class", "ascending"), ("count", "descending"), ("token", "ascending")])
+        head = head.sort_by([*order, ("token", "ascending")])
         classes, rank = expand(np.bincount(head["word_class"].to_numpy(), minlength=_CLASSES))
-        count, ranked = head["count"].to_numpy(), rank < _RANKS - 1
-
-        mass = np.zeros((_CLASSES, _RANKS))
-        mass[classes[ranked], rank[ranked]] = count[ranked] + 1
-        mass[:, -1] = np.bincount(word_class, tokens + types, _CLASSES) + 1 - mass.sum(axis=1)
-        rows = min(max(1 << int(2 * tokens.sum()).bit_length(), _BLOCK_ROWS), _MOST_ROWS)
+        rows = min(max(1 << (2 * tokens).bit_length(), _BLOCK_ROWS), _MOST_ROWS)
         return cls(
-            tokens=int(tokens.sum()),
-            types=int(types.sum()),
+            tokens=tokens,
+            types=int(lengths.sum()) - _CLASSES,
             frequent=pd.Index(head["token"].to_numpy()),
-            counts=np.append(count, 0),
-            leaves=np.append(np.where(ranked, classes * _RANKS + rank, -1), -1),
-            mass=mass.ravel(),
-            tree=ClassTree.over(mass.ravel()),
+            leaves=np.append(class_bounds[classes] + rank, -1),
+            unseen=class_bounds[1:] - 1,
+            tree=tree,
             weights=np.zeros((rows, _CHOICES), np.int16),
             visits=np.zeros(rows, np.float32),
         )
 
+    @property
+    def mass(self) -> np.ndarray:
+        """The add-one count of every leaf. This is as long as the vocabulary, so it is made only when asked for."""
+        return np.repeat(self.tree.mass, np.diff(self.tree.bounds))
+
     def trained_on(self, texts: DataFrame, shards: int) -> "MaxentModel":
         """One phase. A row of weights moves by the mean change of the shards that met it."""
         dealt = texts.repartitionById(shards, F.pmod(F.hash("lot"), F.lit(shards))).sortWithinPartitions("lot")
-        changes = dealt.select("text").mapInArrow(self._shard_changes, "block int, rows binary, changes binary")
+        changes = dealt.drop("lot").mapInArrow(self._shard_changes, "block int, rows binary, changes binary")
         weights, visits = self.weights.copy(), self.visits.copy()
         averaged = changes.groupBy("block").applyInArrow(_mean_change, "block int, rows binary, changes binary")
         for block, rows, change in _read_changes(averaged.toArrow().to_batches()):
@@ -179,32 +231,41 @@ class MaxentModel:
             visits[block * _BLOCK_ROWS + rows] += change[:, 0].astype(np.float32) ** 2
         return replace(self, weights=weights, visits=visits)
 
-    def events(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its count if it is frequent, its leaf, and a row with the hashes of its features."""
-        at = self.frequent.get_indexer(tokens.hashes)
-        ranked = self.leaves.take(at)
-        leaves = np.where(ranked < 0, tokens.classes * _RANKS + _RANKS - 1, ranked)
-        history = [mix(leaves + _END + 1).astype(np.uint32)]
-        for _ in range(3):
-            history.append(np.roll(history[-1], 1) * _SPREAD)
-            history[-1][tokens.bounds[:-1]] = _START + len(history)
-        _, last, second, third = history
-        return self.counts.take(at), leaves, np.column_stack([last, (last ^ second) * _SPREAD, second, third])
+    def events(self, tokens: Tokens, rare: pa.ListArray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: whether it is known, its leaf, and a row with the hashes of its features.
+
+        ``rare`` lists the ``token`` and ``leaf`` of those known words among them that are not frequent.
+        """
+        leaves = self.leaves.take(self.frequent.get_indexer(tokens.hashes))
+        if rare is not None:
+            others, listed = np.flatnonzero(leaves < 0), rare.flatten()
+            at = pc.index_in(tokens.hashes.take(others), listed.field("token"))
+            leaves[others] = listed.field("leaf").take(at).fill_null(-1).to_numpy()
+        known = leaves >= 0
+        leaves = np.where(known, leaves, self.unseen.take(tokens.classes))
+        last, second, third = tokens.before(tokens.hashes, _START, 3)
+        openings = tokens.before(mix(tokens.classes + 1), _START + 3, 2)
+        return known, leaves, np.column_stack([last, (last ^ second) * _SPREAD, second, third, *openings])
+
+    def log_masses(self, leaves: np.ndarray) -> np.ndarray:
+        """Per token, log10 of its add-one count."""
+        which, distinct = pd.factorize(leaves)
+        return np.log10(self.tree.mass.take(self.tree.runs(distinct))).take(which)
 
     def log_shares(self, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Per token, log10 of its leaf's probability divided by the leaf's mass."""
-        shares = -np.log10(self.mass.take(leaves))
+        shares = -self.log_masses(leaves)
         for first in range(0, len(leaves), _STEP_TOKENS):
-            token, node, branch = self.tree.choices(leaves[first : first + _STEP_TOKENS])
-            _, odds = self._odds(node, features.take(first + token, axis=0))
+            token, node, bias, branch = self.tree.choices(leaves[first : first + _STEP_TOKENS])
+            _, odds = self._odds(node, bias, features.take(first + token, axis=0))
             taken = odds.take(np.arange(0, odds.size, _CHOICES) + branch) / (odds @ np.ones(_CHOICES, np.float32))
             shares[first : first + _STEP_TOKENS] += np.bincount(token, np.log10(taken))
         return shares
 
     def descend(self, leaves: np.ndarray, features: np.ndarray, random: np.random.Generator) -> None:
         """One gradient step, in place. A row's rate falls with the root of its visits."""
-        token, node, branch = self.tree.choices(leaves)
-        rows, odds = self._odds(node, features.take(token, axis=0))
+        token, node, bias, branch = self.tree.choices(leaves)
+        rows, odds = self._odds(node, bias, features.take(token, axis=0))
         running = _RUNNING_SUMS @ odds.T
         drawn = (running[:-1] <= running[-1] * random.random(len(node), np.float32)).sum(axis=0, dtype=np.int8)
 
@@ -217,13 +278,13 @@ class MaxentModel:
         np.add.at(self.weights.ravel(), (rows + branch).ravel(), steps)
         np.subtract.at(self.weights.ravel(), (rows + drawn).ravel(), steps)
 
-    def _odds(self, nodes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _odds(self, nodes: np.ndarray, biases: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For some choices, their weight rows by feature, and their softmax before it is normalised."""
-        hashes = np.add(features.T, nodes.astype(np.uint32) * _SPREAD, order="C")
+        hashes = np.add(features.T, nodes * _SPREAD, order="C")
         rows = (hashes // np.uint32((1 << 32) // len(self.weights))).astype(np.intp)
         odds = self.weights.take(rows, axis=0).sum(axis=0, dtype=np.int16).astype(np.float32)
         odds *= 1 / _UNIT
-        odds += self.tree.biases.take(nodes, axis=0)
+        odds += self.tree.biases.take(biases, axis=0)
         return rows, np.exp(odds, out=odds)
 
     def _shard_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +293,7 @@ class MaxentModel:
         own = replace(self, weights=self.weights.astype(np.int16), visits=self.visits.astype(np.float32))
         random = np.random.default_rng(0)
         for batch in text_batches(batches):
-            _, leaves, features = self.events(Tokens(batch["text"]))
+            _, leaves, features = self.events(Tokens(batch["text"]), *batch.drop_columns("text").columns)
             for some in np.array_split(random.permutation(len(leaves)), math.ceil(len(leaves) / _STEP_TOKENS)):
                 own.descend(leaves.take(some), features.take(some, axis=0), random)
         for block, met in enumerate((own.visits > self.visits).reshape(-1, _BLOCK_ROWS)):
@@ -280,32 +341,39 @@ def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _change_batch(block, shards > 0, np.rint(total[shards > 0] / shards[shards > 0, None]))
 
 
-def _scored(docs: DataFrame, model: MaxentModel, counts: DataFrame) -> DataFrame:
-    """Score in one pass, leaving the counts of each text's rare words to a join."""
+def _with_rare_words(rows: DataFrame, counts: DataFrame, frequent: pd.Index) -> DataFrame:
+    """Add ``rare``, the ``token`` and ``leaf`` of each known word of the text that is not among the ``frequent``."""
+
+    def rare_tokens(texts: pa.Array) -> pa.ListArray:
+        tokens = Tokens(texts)
+        rare = frequent.get_indexer(tokens.hashes) < 0
+        return lists_of(tokens.hashes[rare], tokens.totals(rare.astype(np.int64)))
+
+    # Every earlier class has one more leaf than it has words.
+    words = number_rows(counts, ["word_class", F.desc("count"), "token"], "number")
+    words = words.select("token", (F.col("number") - 1 + F.col("word_class")).alias("leaf"))
+    wanted = rows.select("lot", F.explode(over_texts(rare_tokens, "array<bigint>", "text")).alias("token"))
+    # Dealing the pairs first keeps the sets out of the shuffle.
+    found = wanted.join(words, "token").repartition("lot").groupBy("lot")
+    return rows.join(stage(found.agg(F.collect_set(F.struct("token", "leaf")).alias("rare"))), "lot", "left")
+
 
-    def parts(texts: pa.Array) -> pa.StructArray:
+def _scored(rows: DataFrame, model: MaxentModel) -> DataFrame:
+    def parts(texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
         tokens = Tokens(texts)
-        count, leaves, features = model.events(tokens)
-        known = tokens.totals((count > 0).astype(np.int64))
+        known, leaves, features = model.events(tokens, rare)
         fields = {
             "n_tokens": tokens.counts,
-            "n_known": known,
-            "log_counts": tokens.totals(np.log10(count + 1)),
+            "n_known": tokens.totals(known.astype(np.int64)),
+            "log_counts": tokens.totals(model.log_masses(leaves)),
             "log_shares": tokens.totals(model.log_shares(leaves, features)),
-            "rare": lists_of(tokens.hashes[count == 0], tokens.counts - known),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    rows = docs.select(F.struct("*").dropFields("text").alias("row"), over_texts(parts, _PARTS, "text").alias("parts"))
-    rows = stage(rows.select("row", "parts.*", F.monotonically_increasing_id().alias("number")))
-    rare = rows.select("number", F.explode("rare").alias("token")).join(counts, "token").groupBy("number")
-    rare = rare.agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
-
-    def completed(found: Column) -> dict[str, Column]:
-        n_known, log_counts = (F.col(name) + F.coalesce(found[name], F.lit(0)) for name in ("n_known", "log_counts"))
-        row = F.col("row").withField("n_tokens", F.col("n_tokens")).withField("n_known", n_known)
-        row = row.withField("train_tokens", F.lit(model.tokens).cast("bigint"))
-        row = row.withField("base_score", log_counts - F.col("n_tokens") * math.log10(model.tokens + model.types + 1))
-        return {"row": row.withField("score", log_counts + F.col("log_shares"))}
-
-    return with_found(rows, {"number": F.col("number")}, rare, completed).select("row.*")
+    rows = rows.select("row", over_texts(parts, _PARTS, "text", F.col("rare")).alias("parts")).select("row", "parts.*")
+    n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
+    row = F.col("row").withField("n_tokens", n_tokens).withField("n_known", F.col("n_known"))
+    row = row.withField("train_tokens", F.lit(model.tokens).cast("bigint"))
+    row = row.withField("base_score", log_counts - n_tokens * math.log10(model.tokens + model.types + 1))
+    row = row.withField("score", log_counts + F.col("log_shares"))
+    return stage(rows).select(row.alias("row")).select("row.*")

@@ -69,3 +69,30 @@ def test_after_training_in_shards_the_next_token_probabilities_sum_to_one(spark)
     history = np.repeat(features[9:10], len(every_leaf), axis=0)
     shares = 10 ** model.log_shares(every_leaf, history)
     assert shares @ model.mass[every_leaf] == pytest.approx(1, abs=1e-4)
+
+
+def test_a_chain_over_many_words_of_one_opening_is_learned_however_few_travel_with_the_model(spark):
+    rng = random.Random(4)
+    vocabulary = [f"xx{n}" for n in range(1500)]
+    docs = documents(spark, [(n, chained(rng, vocabulary, 500, 1)) for n in range(-4, 300)])
+    few, every = (
+        score_texts(docs, F.col("doc_id") >= 0, phases=1, frequent_words=words).where("doc_id < 0").collect()
+        for words in (20, 2000)
+    )
+    assert all(row.base_score / row.n_tokens < -3 and row.score / row.n_tokens > -1.5 for row in few)
+    assert {row.doc_id: row.score for row in few} == pytest.approx({row.doc_id: row.score for row in every})
+
+
+def test_equally_rare_words_each_have_a_leaf_and_features_of_their_own(spark):
+    vocabulary = [f"xx{n}" for n in range(5000)]
+    texts = documents(spark, [(n, " ".join(vocabulary)) for n in range(8)])
+    untrained = MaxentModel.from_counts(count_tokens(texts), frequent_words=6000)
+    model = untrained.trained_on(texts.select("text", F.xxhash64("text").alias("lot")), shards=1)
+
+    _, leaves, features = model.events(Tokens(pa.array([" ".join(vocabulary)])))
+    assert len(set(leaves)) == len(set(features[:, 0])) == len(vocabulary) + 1
+    assert untrained.log_shares(leaves, features) == pytest.approx(-math.log10(model.mass.sum()), abs=1e-4)
+    assert np.mean(model.log_shares(leaves, features) + model.log_masses(leaves)) > -1
+    every_leaf = np.arange(len(model.mass))
+    shares = 10 ** model.log_shares(every_leaf, np.repeat(features[9:10], len(every_leaf), axis=0))
+    assert shares @ model.mass == pytest.approx(1, abs=1e-4)
