@@ -14,14 +14,16 @@ weights in a row. Weights are 16-bit fixed-point numbers, since fetching them is
 """
 
 import math
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelight.llm.arrays import bounds_of, expand, lists_of, mix, text_batches
@@ -30,6 +32,8 @@ from queuelight.llm.words import Words
 from queuelight.operators.windows import number_rows
 from queuelight.workspace import stage, stage_outcome
 
+TABLE_BYTES = 64 << 20
+
 _CHOICES = 16
 _CLASSES = 256
 _START, _END = 1, 2
@@ -38,7 +42,8 @@ _RUNNING_SUMS = np.tri(_CHOICES, dtype=np.float32)
 _SHARD_TOKENS = 4_000_000
 # Beyond this many, shards grow longer instead, which bounds what the tasks that average their changes read.
 _MOST_SHARDS = 8192
-_MOST_ROWS = 1 << 19
+# A row has a 16-bit weight for each choice and a 32-bit count of visits.
+_ROW_BYTES = 2 * _CHOICES + 4
 _BLOCK_ROWS = 1 << 12
 _STEP_TOKENS = 1024
 _UNIT = 1024
@@ -47,7 +52,9 @@ _COUNTS = "token bigint, word_class bigint, count bigint"
 _PARTS = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_shares: double>"
 
 
-def score_texts(docs: DataFrame, training: Column, phases: int = 4, frequent_words: int = 1 << 18) -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: Column, phases: int = 4, frequent_words: int = 1 << 18, table_bytes: int = TABLE_BYTES
+) -> DataFrame:
     """Learn from the rows for which ``training`` holds, and score the whole ``text`` of every row.
 
     Tokens are the words, with A-Z lower-cased, and one end mark. ``text`` gives way to these columns,
@@ -57,6 +64,9 @@ def score_texts(docs: DataFrame, training: Column, phases: int = 4, frequent_wor
     - ``base_score``, the log10 probability under add-one unigram counts;
     - ``score``, the log10 probability under the model. The unseen words of a class count as one word.
 
+    The table of weights grows with the training tokens, by two to four rows each, until it takes ``table_bytes``.
+    Beyond that no feature is dropped, but more share a row. A process may hold three copies of the table at once.
+
     The ``frequent_words`` travel with the model and all others are joined, so their number has no bearing on scores.
     A null or empty text is just the end mark, a null ``training`` is false, and repeated rows count
     each time. With nothing to learn from, every class is equally likely. Words compare by 64-bit hashes.
@@ -66,13 +76,13 @@ def score_texts(docs: DataFrame, training: Column, phases: int = 4, frequent_wor
         row, lot = F.struct("*").dropFields("text").alias("row"), F.xxhash64("doc_id", "text").alias("lot")
         rows = docs.select(row, F.col("text").cast("string"), lot, training.alias("training"))
         counts = stage(count_tokens(rows.where("training")))
-        model = MaxentModel.from_counts(counts, frequent_words)
-        rows = stage(_with_rare_words(rows, counts, model.frequent))
-        texts = rows.where("training").select("text", "rare", "lot")
+        model = MaxentModel.from_counts(counts, frequent_words, table_bytes)
+        joined = stage_outcome(docs.sparkSession, lambda: _with_rare_words(rows, counts, model.frequent))
+        texts = joined.where("training").select("text", "rare", "lot")
         shards = min(math.ceil(model.tokens / phases / _SHARD_TOKENS), _MOST_SHARDS)
         for phase in range(phases if shards else 0):
             model = model.trained_on(texts.where(F.pmod("lot", F.lit(phases)) == phase), shards)
-        return _scored(rows, model)
+        return _scored(joined, model)
 
     return stage_outcome(docs.sparkSession, compute)
 
@@ -191,7 +201,7 @@ class MaxentModel:
     visits: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, frequent_words: int) -> "MaxentModel":
+    def from_counts(cls, counts: DataFrame, frequent_words: int, table_bytes: int = TABLE_BYTES) -> "MaxentModel":
         """The untrained model. Only the lengths of the runs and the ``frequent_words`` are collected."""
         order = [("word_class", "ascending"), ("count", "descending")]
         runs = counts.groupBy("word_class", "count").agg(F.count("*").alias("length")).toArrow()
@@ -203,7 +213,7 @@ class MaxentModel:
         head = counts.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
         head = head.sort_by([*order, ("token", "ascending")])
         classes, rank = expand(np.bincount(head["word_class"].to_numpy(), minlength=_CLASSES))
-        rows = min(max(1 << (2 * tokens).bit_length(), _BLOCK_ROWS), _MOST_ROWS)
+        rows = _table_rows(tokens, table_bytes)
         return cls(
             tokens=tokens,
             types=int(lengths.sum()) - _CLASSES,
@@ -223,10 +233,12 @@ class MaxentModel:
     def trained_on(self, texts: DataFrame, shards: int) -> "MaxentModel":
         """One phase. A row of weights moves by the mean change of the shards that met it."""
         dealt = texts.repartitionById(shards, F.pmod(F.hash("lot"), F.lit(shards))).sortWithinPartitions("lot")
-        changes = dealt.drop("lot").mapInArrow(self._shard_changes, "block int, rows binary, changes binary")
+        schema = "block int, rows binary, changes binary"
+        with _lent(texts.sparkSession, self) as fetch:
+            changes = dealt.drop("lot").mapInArrow(lambda batches: fetch()._shard_changes(batches), schema)
+            averaged = changes.groupBy("block").applyInArrow(_mean_change, schema).toArrow()
         weights, visits = self.weights.copy(), self.visits.copy()
-        averaged = changes.groupBy("block").applyInArrow(_mean_change, "block int, rows binary, changes binary")
-        for block, rows, change in _read_changes(averaged.toArrow().to_batches()):
+        for block, rows, change in _read_changes(averaged.to_batches()):
             weights[block * _BLOCK_ROWS + rows] += change[:, 1:]
             visits[block * _BLOCK_ROWS + rows] += change[:, 0].astype(np.float32) ** 2
         return replace(self, weights=weights, visits=visits)
@@ -281,7 +293,7 @@ class MaxentModel:
     def _odds(self, nodes: np.ndarray, biases: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For some choices, their weight rows by feature, and their softmax before it is normalised."""
         hashes = np.add(features.T, nodes * _SPREAD, order="C")
-        rows = (hashes // np.uint32((1 << 32) // len(self.weights))).astype(np.intp)
+        rows = (hashes // np.uint32(math.ceil((1 << 32) / len(self.weights)))).astype(np.intp)
         odds = self.weights.take(rows, axis=0).sum(axis=0, dtype=np.int16).astype(np.float32)
         odds *= 1 / _UNIT
         odds += self.tree.biases.take(biases, axis=0)
@@ -303,6 +315,35 @@ class MaxentModel:
             yield _change_batch(block, met, np.column_stack([visits, change]))
 
 
+def _table_rows(tokens: int, table_bytes: int) -> int:
+    """The rows for so many training tokens, in whole blocks."""
+    blocks = table_bytes // (_ROW_BYTES * _BLOCK_ROWS)
+    if blocks < 1:
+        raise ValueError(f"the table needs at least {_ROW_BYTES * _BLOCK_ROWS} bytes")
+    return min(max(1 << (2 * tokens).bit_length(), _BLOCK_ROWS), blocks * _BLOCK_ROWS)
+
+
+@contextmanager
+def _lent(spark: SparkSession, model: MaxentModel) -> Iterator[Callable[[], MaxentModel]]:
+    """Let tasks fetch a model during the block. In a closure, each phase's table would stay on disk uncompressed."""
+    packed = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(packed, "zstd") as stream:
+        pickle.dump(model, stream, pickle.HIGHEST_PROTOCOL)
+    sent = spark.sparkContext.broadcast(packed.getvalue().to_pybytes())
+    del packed, stream
+    unpacked: list[MaxentModel] = []
+
+    def fetch() -> MaxentModel:
+        if not unpacked:
+            unpacked.append(pickle.load(pa.CompressedInputStream(pa.BufferReader(sent.value), "zstd")))
+        return unpacked[0]
+
+    try:
+        yield fetch
+    finally:
+        sent.destroy()
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counted = []
@@ -360,7 +401,7 @@ def _with_rare_words(rows: DataFrame, counts: DataFrame, frequent: pd.Index) ->
 
 def _scored(rows: DataFrame, model: MaxentModel) -> DataFrame:
     def parts(texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
-        tokens = Tokens(texts)
+        model, tokens = fetch(), Tokens(texts)
         known, leaves, features = model.events(tokens, rare)
         fields = {
             "n_tokens": tokens.counts,
@@ -370,10 +411,11 @@ def _scored(rows: DataFrame, model: MaxentModel) -> DataFrame:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    rows = rows.select("row", over_texts(parts, _PARTS, "text", F.col("rare")).alias("parts")).select("row", "parts.*")
+    with _lent(rows.sparkSession, model) as fetch:
+        rows = stage(rows.select("row", over_texts(parts, _PARTS, "text", F.col("rare")).alias("parts")))
     n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
     row = F.col("row").withField("n_tokens", n_tokens).withField("n_known", F.col("n_known"))
     row = row.withField("train_tokens", F.lit(model.tokens).cast("bigint"))
     row = row.withField("base_score", log_counts - n_tokens * math.log10(model.tokens + model.types + 1))
     row = row.withField("score", log_counts + F.col("log_shares"))
-    return stage(rows).select(row.alias("row")).select("row.*")
+    return rows.select("row", "parts.*").select(row.alias("row")).select("row.*")

@@ -96,3 +96,19 @@ def test_equally_rare_words_each_have_a_leaf_and_features_of_their_own(spark):
     every_leaf = np.arange(len(model.mass))
     shares = 10 ** model.log_shares(every_leaf, np.repeat(features[9:10], len(every_leaf), axis=0))
     assert shares @ model.mass == pytest.approx(1, abs=1e-4)
+
+
+def test_the_table_grows_with_the_training_tokens_within_its_memory_bound(spark):
+    def model(tokens, **bound):
+        counts = spark.createDataFrame([(7, 0, tokens)], "token bigint, word_class bigint, count bigint")
+        return MaxentModel.from_counts(counts, frequent_words=1, **bound)
+
+    assert [len(model(tokens).weights) for tokens in (100_000, 200_000)] == [1 << 18, 1 << 19]
+    assert len(model(400_000).weights) == 1 << 20
+    for table_bytes in (1_000_000, 100_000_000):
+        bounded = model(10**10, table_bytes=table_bytes)
+        assert 0.8 * table_bytes < bounded.weights.nbytes + bounded.visits.nbytes <= table_bytes
+        largest_hash = np.full((1, 1), 0xFFFFFFFF, np.uint32)
+        assert np.isfinite(bounded.log_shares(np.array([0]), largest_hash)).all()
+    with pytest.raises(ValueError, match="at least"):
+        model(1, table_bytes=1000)
