@@ -59,8 +59,10 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in training sequences that never hold one source or one text twice."""
-    return pack_by_words(read_table(spark, data_dir, "documents"))
+    """Each document's place in training sequences that never hold one source or one group of near copies twice."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    linked = link_similar(docs, shingle_words=5, similarity=0.8)
+    return pack_by_words(linked, group=F.when(F.col("n_shingles") > 0, F.col("component_id")))
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -104,10 +106,15 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(*_training_tables(spark, data_dir, "toxic", held_out=_in_fold(2, of=4)))
 
 
-def pack_by_words(docs: DataFrame) -> DataFrame:
-    """Pack documents, counting their words and one end mark as tokens, with equal texts as the clusters."""
+def pack_by_words(docs: DataFrame, group: Column | None = None) -> DataFrame:
+    """Pack documents, counting their words and one end mark as tokens.
+
+    A document's cluster is its ``group``. Where it has none, equal texts are a cluster.
+    """
+    same_text = F.hex(F.xxhash64("text"))
+    cluster = same_text if group is None else F.coalesce(group.cast("string"), same_text)
     tokens = over_texts(lambda texts: pa.array(Words(texts).counts + 1), "bigint", "text")
-    return pack_documents(docs, SEQUENCE_TOKENS, tokens, "source", cluster=F.hex(F.xxhash64("text")))
+    return pack_documents(docs, SEQUENCE_TOKENS, tokens, "source", cluster)
 
 
 def _in_fold(fold: int, of: int) -> Column:

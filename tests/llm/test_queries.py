@@ -12,7 +12,7 @@ import corpus_pipeline
 from queuelight.llm import queries, queries_sql
 from queuelight.session import side_by_side
 from queuelight.workspace import stage
-from tests.llm.corpus import CLASHING, words_of
+from tests.llm.corpus import CLASHING, prose, words_of
 from tests.support import assert_same_rows, sample_dir
 
 TABLES = ("documents", "labels", "pages", "embeddings")
@@ -104,3 +104,14 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark):
     assert [[row.doc_id for row in rows] for rows in kept.values()] == survivors
     assert [(row.text, row.n_chars) for row in kept["substring_dedup"]] == [(t, len(t)) for t in map(" ".join, clean)]
     assert sorted(row.bin_tokens for row in kept["packing"]) == [301, 903, 903, 903]
+
+
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(2)
+    words = prose(rng, 100)
+    texts = [words, [*words[:-1], "other"], prose(rng, 100), [], []]
+    rows = [{"doc_id": n, "text": " ".join(text), "source": f"s{n}"} for n, text in enumerate(texts)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    bins = {row.doc_id: row.bin_id for row in queries.packed_sequences(spark, str(tmp_path)).collect()}
+    assert bins[0] != bins[1] and bins[3] != bins[4]
+    assert len(bins) == 5 and len(set(bins.values())) == 2
