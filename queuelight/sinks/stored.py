@@ -34,8 +34,8 @@ class KeyedTable:
     """A table with one row per key, maintained by upserts that cost what their batch costs.
 
     An upsert writes its batch as a new layer, without reading the table, and then commits a small
-    file that lists the layers. Until that file exists, readers see the previous table, whole. Layers
-    are merged once they outweigh the bottom one or grow too many, which takes ever longer to happen.
+    file that lists the layers. Until that file exists, readers see the previous table, whole. The table
+    is rewritten once the upper layers outweigh the bottom one. If they grow too many first, they are rewritten as one.
 
     Args:
         order: Of a key's rows the first in this order wins. On a tie the later upsert does.
@@ -86,10 +86,7 @@ class KeyedTable:
         if sum(layer["rows"] for layer in upper) > bottom["rows"]:
             layers = [self._write(self._read(layers), self.keep)]
         elif len(layers) > _MOST_LAYERS:
-            # A layer that outweighs all those above it stays as it is.
-            sizes = [layer["rows"] for layer in layers]
-            first = next((n for n in range(1, len(sizes)) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) - 2)
-            layers[first:] = [self._write(self._read(layers[first:]))]
+            layers = [bottom, self._write(self._read(upper))]
 
         commit = {"version": version, "layers": layers, "note": note or {}}
         files.create_json(self.spark, f"{self.path}/commits/{version:010d}.json", commit)

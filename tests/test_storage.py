@@ -167,6 +167,16 @@ def test_small_scattered_batches_do_not_rewrite_the_table_and_leave_nothing_behi
     assert table.superseded() == [] and len(list(tmp_path.glob("data/*"))) <= 8
 
 
+def test_too_many_batches_are_rewritten_as_one_whatever_their_sizes(table, batch, tmp_path):
+    expected = rows_of(table.read())
+    for turn, size in enumerate([200, 50, *[1] * 7]):
+        rows = [(f"{turn}-{n}", MAY, 1) for n in range(size)]
+        table.upsert(batch(*rows))
+        expected += rows
+    assert_same_rows(table.read().collect(), expected)
+    assert len(list(tmp_path.glob("data/*"))) == 2
+
+
 def test_an_upsert_that_stops_before_its_commit_changes_nothing(table, batch, monkeypatch):
     before = rows_of(table.read())
 
