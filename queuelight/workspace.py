@@ -9,11 +9,13 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuelight import files
 
@@ -54,6 +56,39 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_pages(spark: SparkSession, schema: StructType | str, pages: Iterable[DataFrame]) -> DataFrame:
+    """Stage any number of DataFrames as one table. Each is written before the next is asked for."""
+    folder, written = new_folder(spark, "stage"), 0
+    for written, page in enumerate(pages, 1):
+        page.write.parquet(f"{folder}/page-{written}", compression="zstd")
+    if not written:
+        return no_rows(spark, schema)
+    _remove_later(spark, folder)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def stage_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Stage ``rows`` in one bucket per shuffle partition, so that no later join or grouping by ``key`` moves them.
+
+    Rows that come from a shuffle by ``key`` make one file per bucket.
+    """
+    spark = rows.sparkSession
+    folder, name = new_folder(spark, "stage"), f"queuelight_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
+    _remove_later(spark, folder)
+    # Only the catalogue can describe buckets. The plan keeps that description, and the files outlive the entry.
+    table = spark.table(name).select("*")
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
 def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Run a computation of several staged steps, and keep only its staged result.
 
