@@ -51,7 +51,10 @@ class QualityModel:
         return model
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability of label 1 for each whole text. Null is scored as empty, which is a chunk of padding."""
+        """The probability of label 1 for each whole text, whatever other rows there are.
+
+        Null is scored as empty, which is a chunk of padding.
+        """
         return over_texts(lambda texts: pa.array(self.probabilities(texts)), "double", text)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:

@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuelight.llm.arrays import raw_bytes, sigmoid, text_batches, text_slices
+from queuelight.llm.arrays import lists_of, raw_bytes, sigmoid, text_batches, text_slices
 from queuelight.llm.frames import over_texts
 from queuelight.llm.labelled import labelled_sample
 from queuelight.workspace import scratch_scope, stage
@@ -67,14 +67,24 @@ class BackoffModel:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-ratio of the toxic to the ordinary model, and the curve from evidence to probability."""
+    """The tables of the log-ratio of the toxic to the ordinary model, and the curve from evidence to probability.
 
-    ratio: BackoffModel
+    The tables are broadcast once, and Spark frees them when no plan refers to them any more.
+    """
+
+    tables: Broadcast
     slope: float
     offset: float
 
+    @property
+    def ratio(self) -> BackoffModel:
+        return BackoffModel(*self.tables.value, unseen=0.0)
+
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that each whole text is toxic. Null is scored as empty, which gives next to no evidence."""
+        """The probability that each whole text is toxic, whatever other rows there are.
+
+        Null is scored as empty, which gives next to no evidence.
+        """
         return over_texts(lambda texts: pa.array(self.probabilities(texts)), "double", text)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -84,61 +94,87 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 24 << 20) -> ToxicityModel:
     """Count the n-grams of a :func:`labelled_sample` within ``max_rows`` and ``max_bytes``.
 
-    These bounds also bound the model, which keeps every n-gram. With labels of only one kind, or
-    none, every text gets their smoothed share.
+    These bounds also bound the model, which keeps every n-gram. Counting, estimating and testing the folds
+    all happen in tasks; the driver receives one number per text and the finished tables. With labels of
+    only one kind, or none, every text gets their smoothed share.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
-        sample = labelled_sample(docs, labels, max_rows, max_bytes).withColumn("fold", F.pmod("lot", F.lit(_FOLDS)))
+        fold = F.pmod("lot", F.lit(_FOLDS)).cast("int")
+        sample = labelled_sample(docs, labels, max_rows, max_bytes).withColumn("fold", fold)
         sample = stage(sample.repartition(spark.sparkContext.defaultParallelism))
-        tally = _Tally.of(sample)
-        labelled = sample.toArrow().sort_by([("fold", "ascending"), ("lot", "ascending"), ("label", "ascending")])
-    folds = [labelled["text"].filter(pc.equal(labelled["fold"], fold)).combine_chunks() for fold in range(_FOLDS)]
-    evidence = np.concatenate([_evidence(tally.ratio(without=fold), texts) for fold, texts in enumerate(folds)])
-    return ToxicityModel(tally.ratio(), *_logistic_curve(evidence, labelled["label"].to_numpy()))
+        sizes = np.zeros((_FOLDS + 1, 2, 1), np.int32)
+        for own_fold, label, texts in sample.groupBy("fold", "label").count().collect():
+            sizes[own_fold, label] = texts
+
+        def fit(key: tuple[pa.Scalar], counts: pa.Table, held_out: pa.Table) -> pa.Table:
+            return _fit_without(key[0].as_py(), counts, held_out, sizes)
+
+        by_fold = _counts_without_each_fold(sample).groupBy("fold").cogroup(sample.groupBy("fold"))
+        fitted = by_fold.applyInArrow(fit, "fold int, place int, keys array<bigint>, values array<double>").toArrow()
+
+    found = {
+        (own_fold.as_py(), place.as_py()): pd.Series(values.values.to_numpy(), keys.values.to_numpy(), copy=False)
+        for own_fold, place, keys, values in zip(*fitted.columns, strict=True)
+    }
+    nothing = pd.Series([], np.empty(0, np.int64), np.float64)
+    tables = [found.get((_FOLDS, place), nothing) for place in range(2 * _ORDER)]
+    tested = pd.concat([found.get((own_fold, 0), nothing) for own_fold in range(_FOLDS)])
+    curve = _logistic_curve(tested.to_numpy(), tested.index.to_numpy())
+    return ToxicityModel(spark.sparkContext.broadcast((tables[:_ORDER], tables[_ORDER:])), *curve)
+
+
+def _counts_without_each_fold(sample: DataFrame) -> DataFrame:
+    """Per ``fold`` and ``gram``, its ``uses`` and ``texts`` by class in all other folds. One more fold has no texts."""
+    dealt = sample.select("text", (2 * F.col("fold") + F.col("label")).cast("bigint").alias("cell"))
+    counted = dealt.mapInArrow(_count_grams, "gram bigint, cell bigint, uses bigint, texts bigint")
+
+    def outside(fold: int) -> Column:
+        sums = (
+            f"int(sum(if(cell % 2 = {label} AND cell div 2 != {fold}, {name}, 0))) AS {name}_{label}"
+            for name in _COUNTS
+            for label in (0, 1)
+        )
+        return F.expr(f"struct({fold} AS fold, {', '.join(sums)})")
 
+    by_gram = counted.groupBy("gram").agg(F.array(*map(outside, range(_FOLDS + 1))).alias("folds"))
+    return by_gram.select("gram", F.inline("folds")).where("uses_0 + uses_1 > 0")
 
-@dataclass(frozen=True)
-class _Tally:
-    """How often, and in how many texts, each n-gram occurs per fold and class; and the texts per fold and class."""
 
-    grams: np.ndarray
-    uses: np.ndarray
-    texts: np.ndarray
-    sizes: np.ndarray
+def _fit_without(fold: int, counts: pa.Table, held_out: pa.Table, sizes: np.ndarray) -> pa.Table:
+    """Estimate the model that has not seen a fold, and give the evidence of that fold's texts by their labels.
 
-    @classmethod
-    def of(cls, sample: DataFrame) -> "_Tally":
-        cells = range(2 * _FOLDS)
-        dealt = sample.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
-        counted = dealt.mapInArrow(_count_grams, "gram bigint, cell bigint, uses bigint, texts bigint")
-        sums = [
-            F.sum(F.when(F.col("cell") == cell, F.col(name)).otherwise(0)).cast("int").alias(f"{name}_{cell}")
-            for name in _COUNTS
-            for cell in cells
-        ]
-        table = counted.groupBy("gram").agg(*sums).toArrow()
-        order = np.argsort(table["gram"].to_numpy())
-        counts = np.empty((len(sums), len(order)), np.int32)
-        for row, column in zip(counts, table.columns[1:], strict=True):
-            row[:] = column.to_numpy()[order]
-        uses, texts = counts.reshape(len(_COUNTS), _FOLDS, 2, len(order))
-        sizes = np.bincount(dealt.select("cell").toArrow()["cell"].to_numpy(), minlength=len(cells))
-        return cls(table["gram"].to_numpy()[order], uses, texts, sizes.reshape(_FOLDS, 2, 1))
-
-    def ratio(self, without: int | None = None) -> BackoffModel:
-        uses, texts, sizes = (
-            counts.sum(axis=0, dtype=np.int32) - (0 if without is None else counts[without])
-            for counts in (self.uses, self.texts, self.sizes)
-        )
-        shared = uses.sum(axis=0, dtype=np.float32)
-        # What only one text holds cannot tell.
-        telling = np.flatnonzero(texts.sum(axis=0) > 1)
-        telling = telling[_telling(texts[:, telling], sizes)]
-        counts = np.stack([shared, shared])
-        counts[:, telling] = uses[:, telling] * (uses.sum() / np.maximum(uses.sum(axis=1, keepdims=True), 1))
-        ordinary, toxic = counts[:, shared > 0]
-        return BackoffModel.kneser_ney(self.grams[shared > 0], toxic, rival=ordinary)
+    The model of the fold without texts has seen all, and gives its tables instead.
+    """
+    counts = counts.sort_by("gram")
+    uses, texts = (np.stack([counts[f"{name}_{label}"].to_numpy() for label in (0, 1)]) for name in _COUNTS)
+    ordinary, toxic = class_counts(uses, texts, sizes.sum(axis=0) - sizes[fold])
+    ratio = BackoffModel.kneser_ney(counts["gram"].to_numpy(), toxic, rival=ordinary)
+    if fold == _FOLDS:
+        tables = [*ratio.grams, *ratio.contexts]
+    else:
+        held_out = held_out.sort_by([("lot", "ascending"), ("label", "ascending")])
+        tables = [pd.Series(_evidence(ratio, held_out["text"].combine_chunks()), held_out["label"].to_numpy())]
+    lengths = [len(table) for table in tables]
+    return pa.table(
+        {
+            "fold": np.full(len(tables), fold, np.int32),
+            "place": np.arange(len(tables), dtype=np.int32),
+            "keys": lists_of(np.concatenate([table.index for table in tables], dtype=np.int64), lengths),
+            "values": lists_of(np.concatenate(tables), lengths),
+        }
+    )
+
+
+def class_counts(uses: np.ndarray, texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """By class, the count of each n-gram: its own, scaled to the whole sample, if it tells; else the shared one."""
+    shared = uses.sum(axis=0, dtype=np.float32)
+    # What only one text holds cannot tell.
+    telling = np.flatnonzero(texts.sum(axis=0) > 1)
+    telling = telling[_telling(texts[:, telling], sizes)]
+    counts = np.stack([shared, shared])
+    counts[:, telling] = uses[:, telling] * (uses.sum() / np.maximum(uses.sum(axis=1, keepdims=True), 1))
+    return counts
 
 
 def _estimate(order: int, grams: np.ndarray, by_power: dict[int, np.ndarray]) -> tuple[BackoffModel, dict]:
