@@ -52,18 +52,18 @@ def rarest_shingles(texts: DataFrame, length: int, similarity: Fraction) -> Data
     Shingles are counted over all texts. One that proves common is ranked last, and from then on its
     postings pass its bucket by, so a phrase that every text holds floods no task.
     """
-    buckets = parcels.bucket_count(texts)
+    route = parcels.Route.for_texts(texts)
 
     def by_node(postings: np.ndarray) -> pa.RecordBatch:
-        return parcels.pack(postings, mix(postings["node"]).astype(np.uint32) % np.uint32(buckets))
+        return route.pack(postings, mix(postings["node"]).astype(np.uint32) % np.uint32(route.buckets))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, parcels.BATCH_BYTES):
             hashes, sizes = shingle_sets(batch["text"], length)
             nodes = batch["node"].to_numpy()
-            postings = _postings(hashes % np.uint64(buckets << 32), np.repeat(nodes, sizes), 1)
+            postings = _postings(hashes % np.uint64(route.buckets << 32), np.repeat(nodes, sizes), 1)
             common, uncounted = _count(postings, _COMMON_IN_A_BATCH)
-            yield parcels.pack(uncounted, uncounted["token"] >> 32)
+            yield route.pack(uncounted, uncounted["token"] >> 32)
             yield by_node(np.concatenate([common, _postings(sizes, nodes, _SIZE)[sizes > 0]]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +79,9 @@ def rarest_shingles(texts: DataFrame, length: int, similarity: Fraction) -> Data
             yield _prefixes(postings, similarity)
 
     posted = texts.select("node", "text").mapInArrow(post, parcels.PARCELS)
-    counted = posted.groupBy("bucket").applyInArrow(count, parcels.PARCELS)
+    counted = route.deliver(posted, _POSTING, count, parcels.PARCELS)
     prefixes = "node bigint, size bigint, tokens array<bigint>, leading bigint"
-    return counted.groupBy("bucket").applyInArrow(choose, prefixes)
+    return route.deliver(counted, _POSTING, choose, prefixes)
 
 
 def find_islands(rarest: DataFrame) -> DataFrame:

@@ -2,59 +2,122 @@
 
 As rows, such records would take several times the space of the corpus. Here a batch sends each
 bucket a single row, a parcel, in which the records are compressed byte plane by byte plane.
+
+A large corpus has more buckets than a batch has records. Its parcels therefore go through relays,
+each of which serves a range of buckets and repacks what it gets from many senders. No batch makes
+more than a bounded number of parcels, so they stay large at any size.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARCELS = "bucket int, records int, parcel binary"
+# A parcel on its way to a relay also holds the ``onward`` bucket of each record.
+PARCELS = "bucket int, records int, parcel binary, onward binary"
 BATCH_BYTES = 4 << 20
 
 _BUCKET_BYTES = 4 << 20
 _BUCKETS_PER_CORE = 4
+_RELAYED_AT_ONCE = 1 << 20
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """Enough buckets that each gets the records of a few megabytes of ``text``, however large the corpus."""
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(text_bytes / _BUCKET_BYTES), _BUCKETS_PER_CORE * cores)
-
-
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each bucket that gets any of the structured ``records``."""
-    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(buckets, kind="stable")
-    buckets = buckets[order].astype(np.int32)
-    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    counts = np.diff(firsts, append=len(order))
-    table = records.take(order).view(np.uint8).reshape(len(order), records.itemsize)
-    codec = pa.Codec("zstd", 1)
-    parcels = [
-        codec.compress(np.ascontiguousarray(table[first : first + count].T), asbytes=True)
-        for first, count in zip(firsts, counts, strict=True)
-    ]
-    return pa.record_batch(
-        {"bucket": buckets[firsts], "records": counts.astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
-    )
+@dataclass(frozen=True)
+class Route:
+    """The way from any task to one of so many ``buckets``, in hops that each branch at most ``fan_out`` times."""
+
+    buckets: int
+    fan_out: int = 2048
+
+    @classmethod
+    def for_texts(cls, docs: DataFrame) -> "Route":
+        """Enough buckets that each gets the records of a few megabytes of ``text``, however large the corpus."""
+        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        return cls(max(math.ceil(text_bytes / _BUCKET_BYTES), _BUCKETS_PER_CORE * cores))
+
+    @property
+    def spans(self) -> list[int]:
+        """For each hop, how many buckets one of its receivers serves."""
+        hops = max(math.ceil(math.log(self.buckets, self.fan_out)), 1)
+        branches = math.ceil(self.buckets ** (1 / hops))
+        return [branches**hop for hop in reversed(range(hops))]
+
+    def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """The parcels that set the structured ``records`` on their way to their buckets."""
+        return _pack(records, buckets, self.spans[0])
+
+    def deliver(self, sent: DataFrame, layout: np.dtype, receive: Callable, schema: str) -> DataFrame:
+        """Call ``receive`` with the batches of parcels of each bucket."""
+        for span in self.spans[1:]:
+            sent = sent.groupBy("bucket").applyInArrow(_relay(layout, span), PARCELS)
+        return sent.groupBy("bucket").applyInArrow(receive, schema)
 
 
 def unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype, at_once: float = math.inf) -> Iterator[np.ndarray]:
     """The records of the parcels, in arrays of about ``at_once`` records; by default in one."""
+    return (records for (records,) in _opened(batches, {"parcel": layout}, at_once))
+
+
+def _relay(layout: np.dtype, span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records, buckets in _opened(batches, {"parcel": layout, "onward": np.dtype("i4")}, _RELAYED_AT_ONCE):
+            yield _pack(records, buckets, span)
+
+    return repack
+
+
+def _pack(records: np.ndarray, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """One parcel for each range of ``span`` buckets that gets any records.
+
+    A range has as many relays as buckets. A task always uses the same one, also when it is run again.
+    """
+    ranges = buckets // span if span > 1 else buckets
+    ranges = ranges.astype(np.min_scalar_type(ranges.max(initial=0)))
+    order = np.argsort(ranges, kind="stable")
+    ranges = ranges[order].astype(np.int32)
+    firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
+    compress = partial(pa.Codec("zstd", 1).compress, asbytes=True)
+
+    def in_parcels(values: np.ndarray) -> pa.Array:
+        table = values.take(order).view(np.uint8).reshape(len(order), values.itemsize)
+        return pa.array([compress(np.ascontiguousarray(rows.T)) for rows in np.split(table, firsts)[1:]], pa.binary())
+
+    task = TaskContext.get()
+    return pa.record_batch(
+        {
+            "bucket": ranges[firsts] * span + (task.partitionId() % span if task else 0),
+            "records": np.diff(firsts, append=len(order)).astype(np.int32),
+            "parcel": in_parcels(records),
+            "onward": in_parcels(buckets.astype(np.int32)) if span > 1 else pa.nulls(len(firsts), pa.binary()),
+        }
+    )
+
+
+def _opened(batches: Iterable[pa.RecordBatch], layouts: dict[str, np.dtype], at_once: float) -> Iterator[list]:
+    """The contents of these columns of the parcels, about ``at_once`` records at a time."""
     codec = pa.Codec("zstd")
-    tables, held = [], 0
+    tables, held = {name: [] for name in layouts}, 0
+
+    def drained() -> list[np.ndarray]:
+        contents = [np.concatenate(tables[name]).view(layout).ravel() for name, layout in layouts.items()]
+        tables.update({name: [] for name in layouts})
+        return contents
+
     for batch in batches:
-        for count, parcel in zip(batch["records"].to_pylist(), batch["parcel"], strict=True):
-            planes = codec.decompress(parcel.as_buffer(), count * layout.itemsize, asbytes=True)
-            tables.append(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(-1, count).T))
+        for count, *parcels in zip(batch["records"].to_pylist(), *map(batch.column, layouts), strict=True):
+            for (name, layout), parcel in zip(layouts.items(), parcels, strict=True):
+                planes = codec.decompress(parcel.as_buffer(), count * layout.itemsize, asbytes=True)
+                tables[name].append(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(-1, count).T))
             held += count
             if held >= at_once:
-                yield np.concatenate(tables).view(layout).ravel()
-                tables, held = [], 0
-    if tables:
-        yield np.concatenate(tables).view(layout).ravel()
+                yield drained()
+                held = 0
+    if held:
+        yield drained()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelight.llm import parcels
-from queuelight.llm.arrays import bounds_of, covered, elements_of, expand, lists_of, mix, text_batches
+from queuelight.llm.arrays import covered, elements_of, expand, lists_of, mix, text_batches
 from queuelight.llm.frames import over_texts, with_found
 from queuelight.llm.words import Words, run_hashes
 from queuelight.workspace import stage, stage_outcome
@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     as (``first`` word from 0, number of ``words``). The rest of a text keeps its layout.
 
     A null or empty text has no words and stays as it is. ``doc_id`` is an integer that may be null
-    or repeated; a repeated row is another occurrence of its text.
+    or repeated; a repeated row is another occurrence of its text. An empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -64,22 +64,22 @@ def _block_length(window: int) -> int:
 def _anchor_hits(keyed: DataFrame, window: int) -> DataFrame:
     """Per ``doc``, the ``hits``: word positions that include every start of an anchor found in two places."""
     texts = keyed.select("doc", "text")
-    buckets = parcels.bucket_count(texts)
+    route = parcels.Route.for_texts(texts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, parcels.BATCH_BYTES):
-            yield _probes(batch, _block_length(window), buckets)
+            yield _probes(batch, _block_length(window), route)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_hits_among, parcels.unpack(batches, _PROBE))
 
     # Sorted, so that a task which is run again forms the same batches and sends the same parcels.
     sent = texts.sortWithinPartitions("doc", "text").mapInArrow(send, parcels.PARCELS)
-    hits = sent.groupBy("bucket").applyInArrow(match, "doc bigint, at int")
+    hits = route.deliver(sent, _PROBE, match, "doc bigint, at int")
     return hits.groupBy("doc").agg(F.collect_set("at").alias("hits"))
 
 
-def _probes(batch: pa.RecordBatch, block: int, buckets: int) -> pa.RecordBatch:
+def _probes(batch: pa.RecordBatch, block: int, route: parcels.Route) -> pa.RecordBatch:
     """Parcels with a probe for every run of ``block`` words.
 
     A run that recurs within the batch is a hit already. Only its first occurrence goes to the run's
@@ -98,7 +98,7 @@ def _probes(batch: pa.RecordBatch, block: int, buckets: int) -> pa.RecordBatch:
     probes["anchor"], probes["known_hit"] = anchored[run], np.bincount(run)[run] > 1
     probes["fingerprint"][again], probes["anchor"][again] = 0, False
     hashes[again] = mix(probes["doc"][again])
-    return parcels.pack(probes, (hashes >> np.uint64(32)).astype(np.uint32) % np.uint32(buckets))
+    return route.pack(probes, (hashes >> np.uint64(32)).astype(np.uint32) % np.uint32(route.buckets))
 
 
 def _hits_among(probes: np.ndarray) -> pa.RecordBatch:
@@ -112,19 +112,19 @@ def _hits_among(probes: np.ndarray) -> pa.RecordBatch:
 def _extend(keyed: DataFrame, hits: DataFrame, window: int) -> DataFrame:
     """Per text with hits, those hits and the windows around them at which a repeat ends, being ``unique``."""
     with_hits = stage(keyed.join(hits, "doc"))
-    buckets = parcels.bucket_count(with_hits)
+    route = parcels.Route.for_texts(with_hits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, parcels.BATCH_BYTES):
             windows = _merged(_windows(batch, window))
-            yield parcels.pack(windows, windows["high"] % np.uint64(buckets))
+            yield route.pack(windows, windows["high"] % np.uint64(route.buckets))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in map(_merged, parcels.unpack(batches, _WINDOW)):
             yield pa.record_batch({name: windows[name][~windows["repeats"]] for name in ("doc", "version", "at")})
 
     sent = with_hits.mapInArrow(send, parcels.PARCELS)
-    unique = sent.groupBy("bucket").applyInArrow(match, "doc bigint, version bigint, at int")
+    unique = route.deliver(sent, _WINDOW, match, "doc bigint, version bigint, at int")
     unique = unique.groupBy("doc", "version").agg(F.collect_list("at").alias("unique"))
     return with_hits.drop("text").distinct().join(unique, ["doc", "version"], "left")
 
@@ -169,31 +169,14 @@ def _cut(window: int, texts: pa.Array, hits: pa.ListArray, unique: pa.ListArray)
     row, at = elements_of(unique)
     repeated[words.bounds[row] + at] = False
     firsts = np.flatnonzero(repeated)
-    gone = np.pad(covered(firsts, firsts + window, len(words)), 1)
+    gone = covered(firsts, firsts + window, len(words))
 
-    edge = gone[:-1] != gone[1:]
-    edge[words.bounds] = True
-    starts, ends = np.flatnonzero(edge & gone[1:]), np.flatnonzero(edge & gone[:-1])
-    row = np.searchsorted(words.bounds, starts, "right") - 1
+    row, starts, ends = words.stretches(gone)
     spans = pa.StructArray.from_arrays([starts - words.bounds[row], ends - starts], ["first", "words"])
     fields = {
-        "text": _without(texts, words, row, starts, ends),
+        "text": words.without(gone),
         "n_words": words.counts,
         "n_removed": np.bincount(row, ends - starts, len(texts)).astype(np.int64),
         "spans": lists_of(spans, np.bincount(row, minlength=len(texts))),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _without(texts: pa.Array, words: Words, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts less these runs of words, each with the white space after it (at a text's end, before it too)."""
-    opens, closes = starts == words.bounds[row], ends == words.bounds[row + 1]
-    before = np.where(opens, words.text_bounds[row], words.ends[starts - 1])
-    first_byte = np.where(closes, before, words.starts[starts])
-    end_byte = np.where(closes, words.text_bounds[row + 1], words.starts[np.minimum(ends, len(words) - 1)])
-
-    stretches = np.diff(np.column_stack([first_byte, end_byte]).ravel(), prepend=0, append=len(words.data))
-    data = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    bounds = words.text_bounds - bounds_of(np.bincount(row, end_byte - first_byte, len(texts)).astype(np.int64))
-    buffers = [texts.is_valid().buffers()[1], pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(texts), buffers)

@@ -17,6 +17,7 @@ class Words:
     """The words of a batch, numbered through all its texts. A null text has none."""
 
     def __init__(self, texts: pa.Array, lower: bool = False):
+        self.texts = texts
         self.data, self.text_bounds = raw_bytes(texts)
         if lower:
             self.data = self.data | ((self.data - np.uint8(ord("A")) < 26) * np.uint8(0x20))
@@ -49,6 +50,33 @@ class Words:
         """The first bytes of each word, up to eight, as a number."""
         return self._read(self.starts, np.minimum(self.ends - self.starts, length))
 
+    def between(self, first: int, end: int) -> list[bytes]:
+        """Some consecutive words of one text."""
+        return self.data[self.starts[first] : self.ends[end - 1]].tobytes().split()
+
+    def stretches(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and end of each maximal stretch of marked words within a text."""
+        padded = np.pad(marked, 1)
+        edge = padded[:-1] != padded[1:]
+        edge[self.bounds] = True
+        firsts, ends = np.flatnonzero(edge & padded[1:]), np.flatnonzero(edge & padded[:-1])
+        return np.searchsorted(self.bounds, firsts, "right") - 1, firsts, ends
+
+    def without(self, marked: np.ndarray) -> pa.Array:
+        """The texts less the marked words, each with the white space after it (at a text's end, before it too)."""
+        row, firsts, ends = self.stretches(marked)
+        opens, closes = firsts == self.bounds[row], ends == self.bounds[row + 1]
+        before = np.where(opens, self.text_bounds[row], self.ends[firsts - 1])
+        first_byte = np.where(closes, before, self.starts[firsts])
+        end_byte = np.where(closes, self.text_bounds[row + 1], self.starts[np.minimum(ends, len(self) - 1)])
+
+        pieces = np.diff(np.column_stack([first_byte, end_byte]).ravel(), prepend=0, append=len(self.data))
+        data = self.data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
+        cut = np.bincount(row, end_byte - first_byte, len(self.texts)).astype(np.int64)
+        bounds = (self.text_bounds - bounds_of(cut)).astype(np.int32)
+        buffers = [self.texts.is_valid().buffers()[1], pa.py_buffer(bounds), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.string(), len(self.texts), buffers)
+
     def _read(self, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))

@@ -1,14 +1,18 @@
 """Words, rolling hashes and parcels against plain Python."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from queuelight.llm import parcels
-from queuelight.llm.arrays import text_slices
+from queuelight.llm.arrays import mix, text_slices
 from queuelight.llm.words import Words, run_hashes
 from tests.llm.corpus import lowered, words_of
+from tests.support import rows_of
 
 TEXTS = st.lists(st.none() | st.text("aAaab \t\n\x0b\x00\x1c\xa0É🙂", max_size=60), max_size=6)
 
@@ -44,9 +48,35 @@ def test_slices_cover_all_rows_and_isolate_a_long_text():
 def test_parcels_bring_every_record_to_its_bucket():
     layout = np.dtype([("key", "i8"), ("flag", "?")])
     records = np.array([(n * n - 50, n % 3 == 0) for n in range(100)], layout)
-    packed = parcels.pack(records, records["key"] % 700)
+    packed = parcels.Route(700).pack(records, records["key"] % 700)
     for row in range(packed.num_rows):
         (opened,) = parcels.unpack([packed.slice(row, 1)], layout)
         assert opened.tolist() == records[records["key"] % 700 == packed["bucket"][row].as_py()].tolist()
     assert sum(map(len, parcels.unpack([packed], layout, at_once=7))) == 100
-    assert parcels.pack(records[:0], records["key"][:0]).num_rows == 0
+    assert parcels.Route(700).pack(records[:0], records["key"][:0]).num_rows == 0
+
+
+@pytest.mark.parametrize("buckets", [1, 2048, 2049, 1_000_000, 50_000_000])
+def test_a_batch_makes_a_bounded_number_of_parcels_however_many_buckets_there_are(buckets):
+    records = np.arange(500_000).view([("key", "i8")])
+    route = parcels.Route(buckets)
+    assert route.pack(records, mix(records["key"]) % np.uint64(buckets)).num_rows <= route.fan_out
+
+
+def test_relays_bring_every_record_to_its_bucket(spark):
+    layout, route = np.dtype([("key", "i8")]), parcels.Route(buckets=50, fan_out=4)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["id"].to_numpy()
+            yield route.pack(keys.view(layout), keys % route.buckets)
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in parcels.unpack(batches, layout):
+            yield pa.record_batch({"keys": [np.sort(records["key"])]})
+
+    sent = spark.range(2000, numPartitions=5).mapInArrow(send, parcels.PARCELS)
+    assert len(route.spans) == 3
+    assert rows_of(route.deliver(sent, layout, receive, "keys array<bigint>")) == [
+        (list(range(bucket, 2000, 50)),) for bucket in range(50)
+    ]
