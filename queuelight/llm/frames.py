@@ -1,6 +1,7 @@
 """DataFrame idioms shared by the operators."""
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 from queuelight.llm.arrays import SLICE_BYTES, text_slices
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. A table with fewer splits than there are cores is dealt over them."""
-    rows = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    rows = spark.read.parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
@@ -41,16 +46,17 @@ def with_found(
 ) -> DataFrame:
     """Look each row up in ``table``, and set the columns that ``derive`` makes from the struct found (or null).
 
-    ``keys`` maps columns of ``table`` to expressions over ``rows``. Names on the two sides cannot clash.
+    ``keys`` maps columns of ``table`` to expressions over ``rows``. They are worked out before the join, so
+    a text that serves only to make a key is not shuffled. Names on the two sides cannot clash.
     """
-    name = next(candidate for candidate in _spare_names() if candidate not in map(str.lower, rows.columns))
+    *key_names, name = islice(_spare_names(rows), len(keys) + 1)
     found = F.col(name)
-    joined = rows.join(table.select(F.struct("*").alias(name)), [found[k] == key for k, key in keys.items()], "left")
-    return joined.withColumns(dict(derive(found))).drop(name)
+    keyed = rows.withColumns(dict(zip(key_names, keys.values(), strict=True)))
+    same = [found[key] == F.col(own) for key, own in zip(keys, key_names, strict=True)]
+    joined = keyed.join(table.select(F.struct("*").alias(name)), same, "left")
+    return joined.withColumns(dict(derive(found))).drop(name, *key_names)
 
 
-def _spare_names() -> Iterator[str]:
-    name = "found"
-    while True:
-        yield name
-        name += "_"
+def _spare_names(rows: DataFrame) -> Iterator[str]:
+    taken = {name.lower() for name in rows.columns}
+    return (name for n in count() if (name := "found" + "_" * n) not in taken)
