@@ -10,6 +10,7 @@ Only enough links to span each group are kept. Texts already known to be connect
 which is what keeps a large group of near copies from costing all its pairs.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
@@ -33,6 +34,8 @@ from queuelight.workspace import stage, stage_outcome
 TASK_SHINGLES = 1_000_000
 
 _PIVOTS = 16
+# Fewer texts than this make too few pairs to be worth a task of their own.
+_SHARD_TEXTS = 128
 # A cell is not worth cutting again if it keeps more than this share of its region, or if the windows
 # are so wide that the cells together hold more pairs than the region did.
 _LEAST_PROGRESS = 0.95
@@ -55,7 +58,7 @@ def link_similar(
 
     A text shorter than a shingle is one shingle. A null or blank text has an empty set, links with
     nothing and keeps its own ``doc_id``. Rows count by their text alone, so repeated rows share a
-    group, and a null ``doc_id`` is passed over when the smallest is chosen.
+    group, and a null ``doc_id`` is passed over when the smallest is chosen. An empty table stays empty.
     """
     groups = _groups_of_texts(docs, shingle_words, similarity, task_shingles)
 
@@ -147,17 +150,30 @@ def _deal(members: DataFrame, task_shingles: int) -> DataFrame:
     A small region is one task. A large one is dealt into shards, which all get its pivots and cut it
     alike. If cutting has stopped making a region smaller, its shards meet pairwise instead. Its
     ``linked`` members are connected already, so they have shards of their own that need not meet each other.
+
+    Memory bounds a shard by its shingles. But a dense region costs its pairs, so one of many texts is
+    also dealt into enough shards that their meetings occupy every shuffle partition.
     """
     weight, loose, linked = F.col("weight"), F.col("loose"), F.col("linked")
     regions = members.groupBy("region", "parent", "parent_weight").agg(
-        F.sum("size").alias("weight"), F.sum(F.when(~linked, F.col("size"))).alias("loose"), F.count("*").alias("texts")
+        F.sum("size").alias("weight"),
+        F.sum(F.when(~linked, F.col("size"))).alias("loose"),
+        F.count("*").alias("texts"),
+        F.count_if(~linked).alias("loose_texts"),
     )
     share = weight / F.col("parent_weight")
     progress = (share <= _LEAST_PROGRESS) & (F.sum(share * share).over(Window.partitionBy("parent")) <= 1)
     regions = regions.withColumn("shrinking", F.coalesce(progress, F.lit(True))).where("loose > 0 AND texts > 1")
     sized, shrinking = members.join(regions.drop("parent", "parent_weight"), "region"), F.col("shrinking")
 
-    shards, loose_shards, linked_shards = (F.ceil(part / task_shingles) for part in (weight, loose, weight - loose))
+    enough = math.isqrt(2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def shards_for(shingles: Column, texts: Column) -> Column:
+        return F.greatest(F.ceil(shingles / task_shingles), F.least(F.ceil(texts / _SHARD_TEXTS), F.lit(enough)))
+
+    texts, loose_texts = F.col("texts"), F.col("loose_texts")
+    shards, loose_shards = shards_for(weight, texts), shards_for(loose, loose_texts)
+    linked_shards = shards_for(weight - loose, texts - loose_texts)
     cut, paired = (shards > 1) & shrinking, (shards > 1) & ~shrinking
     lot = F.xxhash64("region", "node")
     own = (
@@ -170,7 +186,7 @@ def _deal(members: DataFrame, task_shingles: int) -> DataFrame:
     dealt = sized.withColumns({"cut": cut, "pivot": F.lit(False), "own": own})
     dealt = dealt.withColumn("met", F.explode(F.coalesce(met, F.array("own"))))
 
-    drawn = sized.where(cut).groupBy("region", "weight", F.pmod(F.hash("node"), F.lit(_PIVOTS)))
+    drawn = sized.where(cut).groupBy("region", "weight", "texts", F.pmod(F.hash("node"), F.lit(_PIVOTS)))
     pivots = drawn.agg(F.min_by("node", lot).alias("node"))
     pivots = pivots.withColumns({"linked": F.lit(False), "cut": F.lit(True), "pivot": F.lit(True)})
     pivots = pivots.withColumn("own", F.explode(F.sequence(F.lit(0), shards - 1))).withColumn("met", F.col("own"))
@@ -262,19 +278,15 @@ class ShingleSpace:
         ]
 
     def join(self) -> None:
-        """Connect all sets that link."""
+        """Connect all sets that link. A region of any size is cut, by as many pivots as the root of its size."""
         regions = [np.arange(len(self.sets))]
         while regions:
             members = regions.pop()
-            if len(members) <= _PIVOTS:
-                for pivot in range(len(members)):
-                    if self._divided(members[pivot:]):
-                        self.compare(members[pivot : pivot + 1], members[pivot + 1 :])
-            elif self._divided(members):
-                pivots, rest = members[:_PIVOTS], members[_PIVOTS:]
+            if len(members) > 1 and self._divided(members):
+                pivots, rest = np.split(members, [min(math.isqrt(len(members)), _PIVOTS)])
                 cells = [cell for _, cell in self.cells(pivots, rest)]
                 for cell in cells if sum(len(cell) ** 2 for cell in cells) <= len(rest) ** 2 else [rest]:
-                    if len(cell) <= _LEAST_PROGRESS * len(rest):
+                    if len(cell) <= max(_LEAST_PROGRESS * len(rest), _PIVOTS):
                         regions.append(cell)
                     elif self._divided(cell):
                         self._join_dense(cell)

@@ -2,8 +2,9 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,26 @@ def prose(rng: random.Random, words: int) -> list[str]:
     return [word + rng.choice(["", "", "", "", "", ",", "."]) for word in made]
 
 
+def runs_by_definition(words: Sequence, min_length: int) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, found by comparing the words with each shift of themselves."""
+    numbers = np.unique(np.array(words, object), return_inverse=True)[1]
+    periods = {}
+    for period in range(1, len(words) // 2 + 1):
+        edges = np.flatnonzero(np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        for at in np.flatnonzero(lengths >= max(min_length, 2 * period)):
+            periods.setdefault((int(starts[at]), int(lengths[at])), period)
+    return sorted(((*place, period) for place, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def with_stale(rows: DataFrame, *outputs: str) -> DataFrame:
+    """Add columns that an operator is to replace."""
+    return rows.withColumns(dict.fromkeys(outputs, F.lit("stale")))
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return with_clashing_columns(frame(spark, "doc_id bigint, text string", rows).repartition(3))

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from queuelight.llm.islands import find_islands, rarest_shingles
-from queuelight.llm.jaccard import ShingleSpace, keep_one_of_each_group, link_similar
+from queuelight.llm.jaccard import TASK_SHINGLES, ShingleSpace, _deal, keep_one_of_each_group, link_similar
 from queuelight.workspace import stage
-from tests.llm.corpus import CLASHING, documents, lowered, prose, words_of
+from tests.llm.corpus import CLASHING, documents, lowered, prose, with_stale, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -62,7 +62,8 @@ def test_groups_are_those_of_all_pairs(spark, length, similarity, task_shingles)
     rows += [(-1, None), (-2, ""), (-3, ""), (None, " "), (None, rows[0][1]), (None, "alone"), rows[1], (1, "other")]
     rows += [(900, "Two Words"), (901, "two\n\twords"), (902, "two"), (903, "É"), (904, "é")]
 
-    linked = link_similar(documents(spark, rows), length, float(similarity), task_shingles).collect()
+    docs = with_stale(documents(spark, rows), "n_shingles", "component_id")
+    linked = link_similar(docs, length, float(similarity), task_shingles).collect()
     found = [(row.doc_id, row.n_shingles, row.component_id) for row in linked]
     assert_same_rows(found, by_brute_force(rows, length, Fraction(similarity)))
     assert all(row[name] == name for row in linked for name in CLASHING)
@@ -117,3 +118,30 @@ def test_wide_windows_in_a_loose_cluster_never_cost_more_than_all_pairs(monkeypa
     space = ShingleSpace([np.array(sorted(own)) for own in sets], Fraction("0.8"))
     space.join()
     assert space.group.tolist() == groups_of(sets, Fraction("0.8"))
+
+
+def test_a_region_of_a_few_texts_is_cut_into_cells_too(monkeypatch):
+    sets = [frozenset(range(first, first + 20)) for first in (0, 100, 1, 101, 103, 3)]
+    cut, cells = ShingleSpace.cells, []
+
+    def recording(space, pivots, members):
+        cells.append([own.tolist() for _, own in cut(space, pivots, members)])
+        return cut(space, pivots, members)
+
+    monkeypatch.setattr(ShingleSpace, "cells", recording)
+    space = ShingleSpace([np.array(sorted(own)) for own in sets], Fraction("0.8"))
+    space.join()
+    assert cells[0] == [[], [2, 5], [3, 4]]
+    assert space.group.tolist() == groups_of(sets, Fraction("0.8")) == [0, 1, 0, 1, 1, 0]
+
+
+def test_a_dense_region_of_short_texts_is_spread_over_many_tasks(spark):
+    rows = [(n, " ".join(text)) for n, text in enumerate(families(random.Random(5), [600], 60))]
+    linked = rows_of(link_similar(documents(spark, rows), 3, 0.8), "doc_id", "n_shingles", "component_id")
+    assert_same_rows(linked, by_brute_force(rows, 3, Fraction("0.8")))
+
+    layout = "node bigint, region bigint, size bigint, parent bigint, parent_weight bigint, linked boolean"
+    for parent_weight in (None, 600 * 60):
+        members = frame(spark, layout, [(node, 1, 60, 0, parent_weight, False) for node in range(600)])
+        tasks = _deal(members, TASK_SHINGLES).groupBy("shard", "other_shard").count()
+        assert max(rows_of(tasks, "count")) < (400,)
