@@ -27,7 +27,6 @@ from queuelight.llm.vectors import (
     sample_of,
     usable_vectors,
 )
-from queuelight.workspace import stage
 
 _NEIGHBOURS = 10
 _SAMPLE_ROWS_PER_PART = 64
@@ -188,8 +187,7 @@ def _seated(liking: np.ndarray, room: np.ndarray) -> np.ndarray:
 
 
 def _directed(embeddings: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
-    vectors, dimension = usable_vectors(embeddings.where(F.exists("embedding", lambda x: x != 0)), dimension)
-    return stage(vectors), dimension
+    return usable_vectors(embeddings.where(F.exists("embedding", lambda x: x != 0)), dimension)
 
 
 def _directions(matrix: np.ndarray) -> np.ndarray:

@@ -53,7 +53,6 @@ class PivotIndex:
         No parameter has any bearing on the results.
         """
         vectors, dimension = usable_vectors(embeddings)
-        vectors = stage(vectors)
         sample = sample_of(vectors, sample_rows, dimension).matrix.astype(np.float64)
         centres = _k_means(sample, min(pivots, len(sample) // _SAMPLE_ROWS_PER_PIVOT + 1))
         nearest, distance = _keys(centres, sample)

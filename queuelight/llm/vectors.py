@@ -1,18 +1,20 @@
 """What the vector searches share: clean input, cells dealt into bounded shards, exact reranking and merging."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelight.llm.arrays import expand, lists_of
 from queuelight.workspace import stage
 
 _QUERIES_AT_ONCE = 256
+_LARGEST_COMPONENT = 1e150
 # Far above the relative rounding error of a double-precision inner product.
 ROUNDING = 1e-9
 
@@ -53,22 +55,48 @@ class Matches:
 ShardSearch = Callable[[int, Vectors], Callable[[Vectors], Matches]]
 
 
-def usable_vectors(rows: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
-    """The ``id`` and ``vector`` of the rows whose ``vec_id`` and ``embedding`` can take part, and their dimension.
+def usable_vectors(rows: DataFrame, dimension: int | None = None, keep: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """The staged ``id``, ``vector`` and ``keep`` columns of the rows that can take part, and the vectors' dimension.
 
-    Left out are null ids, vectors that are null or empty or hold a null or non-finite component or are
-    too long to multiply, and vectors of another ``dimension`` (by default the commonest). An id counts once,
-    with the greatest of its vectors. Integer components stay integers, and all others become doubles.
+    Left out are rows with a null ``vec_id``, and those whose ``embedding`` is null or empty or holds a null or
+    non-finite component. An id counts once, with the greatest of its vectors. Integer components stay integers,
+    and all others become doubles. Vectors that cannot be multiplied are an error: those of unequal dimensions,
+    or of another than ``dimension``, and those with a component whose square nears the largest double.
     """
     integers = rows.schema["embedding"].dataType.elementType.typeName() in ("byte", "short", "integer", "long")
     vector = F.col("embedding").cast("array<bigint>" if integers else "array<double>")
-    squared_length = F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    sound = rows.where(F.col("vec_id").isNotNull() & (F.size(vector) > 0))
-    sound = sound.where(squared_length < (2.0**62 if integers else 1e300))
-    sound = sound.select(F.col("vec_id").cast("bigint").alias("id"), vector.alias("vector"))
-    if dimension is None:
-        dimension = sound.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    return sound.where(F.size("vector") == dimension).groupBy("id").agg(F.max("vector").alias("vector")), dimension
+    finite = F.forall(vector.cast("array<double>"), lambda x: F.abs(x) < math.inf)
+    sound = rows.where(F.col("vec_id").isNotNull() & (F.size(vector) > 0) & finite)
+    by_id = sound.groupBy(F.col("vec_id").cast("bigint").alias("id"))
+    vectors = stage(by_id.agg(F.max(F.struct(vector.alias("vector"), *keep)).alias("row")).select("id", "row.*"))
+
+    size, reals = F.size("vector"), F.col("vector").cast("array<double>")
+    largest = F.max(F.greatest(F.array_max(reals), -F.array_min(reals)))
+    *sizes, largest = vectors.agg(F.min(size), F.max(size), largest).first()
+    dimensions = sorted({*sizes, dimension} - {None})
+    if len(dimensions) > 1:
+        raise ValueError(f"vectors of {' and '.join(map(str, dimensions))} components cannot be compared")
+    if (largest or 0) > _LARGEST_COMPONENT:
+        raise OverflowError(f"a component of {largest:g} is too large to multiply")
+    return vectors, dimensions[0] if dimensions else 1
+
+
+def quantised(embedding: Column | str, scale: int) -> Column:
+    """Each component x as the integer floor(``scale`` * x). Null if x is not finite; an error beyond 64 bits."""
+
+    def in_steps(component: Column) -> Column:
+        real = component.cast("double")
+        too_large = F.raise_error(F.format_string("a component does not fit 64 bits once scaled: %s", real))
+        return F.when(F.abs(scale * real) < 2.0**63, F.floor(scale * real)).when(F.abs(real) < math.inf, too_large)
+
+    return F.transform(embedding, in_steps)
+
+
+def checked_scores(scores: np.ndarray, rough: np.ndarray) -> np.ndarray:
+    """The scores, unless one has wrapped around and so lies far from its estimate in double precision."""
+    if scores.dtype.kind == "i" and (np.abs(rough - scores) > 2.0**62).any():
+        raise OverflowError("an inner product does not fit 64 bits")
+    return scores
 
 
 def sample_of(vectors: DataFrame, rows: int, dimension: int) -> Vectors:
@@ -98,7 +126,7 @@ def best_matches(queries: Vectors, candidates: Vectors, k: int) -> Matches:
     scores = np.zeros(len(rows), np.result_type(queries.matrix, candidates.matrix))
     for component in range(left.shape[1]):
         scores += queries.matrix[rows, component] * candidates.matrix[columns, component]
-    return Matches(rows, candidates.ids[columns], scores).best(k)
+    return Matches(rows, candidates.ids[columns], checked_scores(scores, rough[rows, columns])).best(k)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from queuelight.llm.learned_search import LearnedIndex, balanced_parts, neighbour_graph
 from queuelight.llm.pivot_search import PivotIndex
-from queuelight.llm.vectors import Vectors
+from queuelight.llm.vectors import Vectors, quantised
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -71,8 +71,30 @@ def test_parts_are_balanced_and_keep_neighbours_together_even_with_a_hot_vector(
 @pytest.mark.parametrize("kind", [PivotIndex, LearnedIndex])
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_listed(spark, kind):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0, -5.0]), (4, [0.0, 0.0]), (None, [9.0, 9.0])]
-    rows += enumerate([None, [], [1.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]], 5)
+    rows += enumerate([None, [], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]], 5)
     table = embeddings(spark, rows, "float")
     found = kind.build(table).search(table.where(~F.col("vec_id").isin(2, 3)), k=5)
     with_zero = [(1, 3, 4, 0.0), (4, 1, 1, 0.0), (4, 2, 2, 0.0), (4, 3, 3, 0.0)] if kind is PivotIndex else []
     assert_same_rows(found.collect(), [(1, 1, 2, 2.0), (1, 2, 3, 2.0), *with_zero])
+
+
+def test_a_vector_of_any_size_is_a_candidate_as_long_as_its_scores_fit(spark):
+    table = embeddings(spark, [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [1.0, 1.0]), (3, [0.0, -1e15])])
+    table = table.withColumn("embedding", quantised("embedding", 1024))
+    found = PivotIndex.build(table).search(table.where("vec_id = 0"), k=5)
+    assert rows_of(found) == [(0, 1, 1, 3_000_000 << 20), (0, 2, 2, 1 << 20), (0, 3, 3, 0)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "components", "vector", "complaint"),
+    [
+        (PivotIndex, "bigint", [1 << 40, 0], "does not fit 64 bits"),
+        (PivotIndex, "bigint", [1], "1 and 2 components"),
+        (LearnedIndex, "double", [1.0, 2.0, 3.0], "2 and 3 components"),
+        (LearnedIndex, "double", [1e200, 0.0], "too large to multiply"),
+    ],
+)
+def test_vectors_that_cannot_be_scored_are_an_error(spark, kind, components, vector, complaint):
+    table = embeddings(spark, [(0, [1 << 40, 0]), (1, vector), (2, [1, 1])], components)
+    with pytest.raises(Exception, match=complaint):
+        kind.build(table).search(table, k=1).collect()
