@@ -1,7 +1,7 @@
 """The operators applied to the corpus tables of a folder, with the parameters used in production.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 import os
@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelight.llm.contamination import flag_contamination
 from queuelight.llm.extraction import extract_main_text
-from queuelight.llm.frames import over_texts, read_table
+from queuelight.llm.frames import over_texts, read_table, table_path
 from queuelight.llm.jaccard import link_similar
 from queuelight.llm.learned_search import LearnedIndex
 from queuelight.llm.maxent import score_texts
@@ -21,6 +22,7 @@ from queuelight.llm.pivot_search import PivotIndex
 from queuelight.llm.quality import QualityModel, fit_quality
 from queuelight.llm.repeats import remove_repeats
 from queuelight.llm.toxicity import ToxicityModel, fit_toxicity
+from queuelight.llm.vectors import quantised
 from queuelight.llm.words import Words
 
 REPEAT_WINDOW = 35
@@ -37,8 +39,7 @@ def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 35-word runs that occur twice, and a digest of the words that stay."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_WINDOW)
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", words_digest().alias("kept_sha256"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +84,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the 10 others with the largest inner product in steps of 1/1024."""
-
-    def in_steps(component: Column) -> Column:
-        scaled = 1024 * component.cast("double")
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
-
-    embeddings = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", in_steps))
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantised("embedding", 1024))
     return PivotIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
 
 
@@ -98,6 +94,15 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in ten-word passages of the benchmark, and a digest of the items leaked."""
+    docs, benchmark = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "benchmark"))
+    flagged = flag_contamination(docs, benchmark, window=10)
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    n_items, digest = F.size("item_ids").cast("bigint").alias("n_items"), F.sha2(items, 256).alias("items_sha256")
+    return flagged.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality(*_training_tables(spark, data_dir, "quality", held_out=_in_fold(0, of=5)))
 
@@ -117,6 +122,11 @@ def pack_by_words(docs: DataFrame, group: Column | None = None) -> DataFrame:
     return pack_documents(docs, SEQUENCE_TOKENS, tokens, "source", cluster)
 
 
+def words_digest() -> Column:
+    """The SHA-256 digest, in hexadecimal, of the words of ``text`` joined by one space. Null has no words."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

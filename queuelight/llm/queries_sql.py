@@ -1,7 +1,9 @@
 """What the exact queries return, as plain SQL in DuckDB's dialect. The tests hold the queries to it."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
-_LOWERED_WORDS = _WORDS.format(text="translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED_WORDS = _WORDS.format(text=_LOWERED)
+_TERMS = rf"regexp_extract_all(coalesce({_LOWERED}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 SUBSTRING_DEDUP = f"""
 WITH docs AS MATERIALIZED (
@@ -63,3 +65,30 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 10
 """
+
+BENCHMARK_CONTAMINATION = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, {_TERMS} AS words FROM documents
+), items AS (
+    SELECT item_id, words, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS place
+    FROM (SELECT item_id, {_TERMS} AS words FROM benchmark)
+    WHERE len(words) > 0
+), windows AS MATERIALIZED (
+    SELECT item_id, array_to_string(words[place:place + 9], ' ') AS passage, least(len(words), 10) AS length FROM items
+), placed AS (
+    SELECT doc, place,
+           list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+), passages AS (
+    SELECT doc, place, length, array_to_string(next[1:length], ' ') AS passage
+    FROM placed JOIN (SELECT DISTINCT length FROM windows) ON length <= len(next)
+), hits AS (
+    SELECT doc, count(DISTINCT word_no) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
+    FROM (SELECT doc, item_id, unnest(range(place, place + length)) AS word_no
+          FROM passages JOIN windows USING (passage, length))
+    GROUP BY doc
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, hits.doc IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc)
+"""
