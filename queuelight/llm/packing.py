@@ -42,6 +42,7 @@ def pack_documents(
     ``n_tokens``, ``bin_id``, ``bin_offset`` and the bin's total ``bin_tokens``. A null source or cluster
     conflicts with nothing. A document with null, zero or negative tokens gets one row with no bin.
     Repeated rows are placed one by one, and ties go by ``doc_id``, so the input's order does not matter.
+    An empty table stays empty.
     """
     if capacity < 1:
         raise ValueError("a bin must have room for a token")

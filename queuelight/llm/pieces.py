@@ -89,6 +89,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null text has null ids and an empty one none. The ids are those of the model's own tokenizer, except
     that a literal ``▁`` is spelt in bytes rather than lost as a space. Of unigram paths with equal
     scores, that with the longer last piece wins. Every row comes back, and nothing marks its start or end.
+    Columns of the same names are replaced, repeated rows fare alike, and an empty table stays empty.
     """
     codec = _Codec(model)
 

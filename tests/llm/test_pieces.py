@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 
 from queuelight.llm.pieces import PieceModel, decode_pieces, encode_pieces
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_stale
 from tests.support import assert_same_rows, frame, rows_of
 
 # Protocol buffers merge, so these bytes appended to a model set its type to unigram, or make it squeeze spaces.
@@ -30,11 +30,11 @@ def awkward_texts() -> list[str]:
 def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, content):
     model, library = PieceModel.parse(content), sentencepiece.SentencePieceProcessor(model_proto=content)
     rows = [*enumerate(awkward_texts()), (None, None), (None, "again"), (None, "again"), (-1, "a▁b ▁")]
-    encoded = encode_pieces(documents(spark, rows), model)
+    encoded = encode_pieces(with_stale(documents(spark, rows), "piece_ids", "round_trip"), model)
     decoded = decode_pieces(encoded.withColumnRenamed("text", "original"), model).collect()
     assert_same_rows([(row.doc_id, row.text) for row in decoded], rows)
     for row in decoded:
-        assert row.round_trip and row.text == row.original
+        assert row.round_trip is True and row.text == row.original
         if row.doc_id != -1:
             assert row.piece_ids == (None if row.text is None else library.encode(row.text))
 
