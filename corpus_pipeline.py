@@ -2,6 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables, from whose labels the classifiers learn. All but the last return documents again.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. Any column may be null.
+Further columns of any name pass unchanged through all stages but the last, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +18,46 @@ from queuelight.workspace import stage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the convolutional classifier accepts."""
+    """Keep the documents that the convolutional classifier accepts.
+
+    A row is judged by its text alone, so repeated rows stay or go together. A null text is judged as an empty one.
+    """
     return docs.where(queries.quality_model(spark, sf_dir).score() >= queries.LEAST_POSITIVE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the Kneser-Ney models do not find toxic."""
+    """Keep the documents that the Kneser-Ney models do not find toxic.
+
+    A row is judged by its text alone, so repeated rows stay or go together. A null or empty text gives
+    next to no evidence, and stays unless the labels make a text without evidence likely to be toxic.
+    """
     return docs.where(queries.toxicity_model(spark, sf_dir).score() < queries.LEAST_POSITIVE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share four fifths of their five-word shingles."""
+    """Keep the first of each group of documents that share four fifths of their five-word shingles.
+
+    The first has the smallest id, null coming last, and of repeated rows one stays. Null and blank texts all stay.
+    """
     return keep_one_of_each_group(docs, shingle_words=5, similarity=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still occur twice. Every document stays, with its new length."""
+    """Cut out the passages that still occur twice. Every document stays, with its new length.
+
+    A null or empty text is left as it is. A repeated row is a second occurrence of its passages.
+    """
     cut = remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), queries.REPEAT_WINDOW)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return cut.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its place in the training sequences."""
+    """Give every document its place in the training sequences.
+
+    A long text is cut into several pieces, and a null or empty one is just an end mark. Repeated rows each
+    get a place, in different sequences.
+    """
     return queries.pack_by_words(docs)
 
 
