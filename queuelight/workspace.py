@@ -9,7 +9,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,15 +43,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/queuelight/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table.
 
-    Later steps read only the columns they need, and Spark knows the table's true size when it
-    decides whether to broadcast it.
+    Later steps read only the columns and partitions they need, and Spark knows the table's true size when
+    it decides whether to broadcast it. The columns of ``partition_by`` come last.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder, compression="zstd")
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
     _remove_later(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -89,13 +89,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
 
-def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
     """Run a computation of several staged steps, and keep only its staged result.
 
     Spark frees each step's shuffle as soon as the step is written, so the disk holds one step at a time.
     """
     with scratch_scope(spark), _freeing_shuffles(spark):
-        outcome = stage(compute())
+        outcome = stage(compute(), partition_by)
         kept = _made_in_scope.get().pop()
     _made_in_scope.get([]).append(kept)
     return outcome
