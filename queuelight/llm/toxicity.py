@@ -31,6 +31,7 @@ _LEAST_CONTRAST = 3.0
 _EVIDENCE_SCALE = 0.01
 _BYTES_AT_ONCE = 1 << 16
 _COUNTS = ("uses", "texts")
+_FITTED = "fold int, place int, keys array<bigint>, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -107,11 +108,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_b
         for own_fold, label, texts in sample.groupBy("fold", "label").count().collect():
             sizes[own_fold, label] = texts
 
-        def fit(key: tuple[pa.Scalar], counts: pa.Table, held_out: pa.Table) -> pa.Table:
-            return _fit_without(key[0].as_py(), counts, held_out, sizes)
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                yield _fit_without(pa.Table.from_batches(held), sizes)
 
-        by_fold = _counts_without_each_fold(sample).groupBy("fold").cogroup(sample.groupBy("fold"))
-        fitted = by_fold.applyInArrow(fit, "fold int, place int, keys array<bigint>, values array<double>").toArrow()
+        both = _counts_without_each_fold(sample).unionByName(sample, allowMissingColumns=True)
+        a_task_for_each = both.repartitionById(_FOLDS + 1, "fold")
+        fitted = a_task_for_each.mapInArrow(fit, _FITTED).toArrow()
 
     found = {
         (own_fold.as_py(), place.as_py()): pd.Series(values.values.to_numpy(), keys.values.to_numpy(), copy=False)
@@ -141,22 +144,23 @@ def _counts_without_each_fold(sample: DataFrame) -> DataFrame:
     return by_gram.select("gram", F.inline("folds")).where("uses_0 + uses_1 > 0")
 
 
-def _fit_without(fold: int, counts: pa.Table, held_out: pa.Table, sizes: np.ndarray) -> pa.Table:
-    """Estimate the model that has not seen a fold, and give the evidence of that fold's texts by their labels.
+def _fit_without(rows: pa.Table, sizes: np.ndarray) -> pa.RecordBatch:
+    """From one fold's counts and texts: estimate the model that has not seen them, and give their evidence by label.
 
     The model of the fold without texts has seen all, and gives its tables instead.
     """
-    counts = counts.sort_by("gram")
+    fold = rows["fold"][0].as_py()
+    counts = rows.drop_columns(["text", "label", "lot"]).filter(rows["gram"].is_valid()).sort_by("gram")
     uses, texts = (np.stack([counts[f"{name}_{label}"].to_numpy() for label in (0, 1)]) for name in _COUNTS)
     ordinary, toxic = class_counts(uses, texts, sizes.sum(axis=0) - sizes[fold])
     ratio = BackoffModel.kneser_ney(counts["gram"].to_numpy(), toxic, rival=ordinary)
     if fold == _FOLDS:
         tables = [*ratio.grams, *ratio.contexts]
     else:
-        held_out = held_out.sort_by([("lot", "ascending"), ("label", "ascending")])
+        held_out = rows.filter(rows["gram"].is_null()).sort_by([("lot", "ascending"), ("label", "ascending")])
         tables = [pd.Series(_evidence(ratio, held_out["text"].combine_chunks()), held_out["label"].to_numpy())]
     lengths = [len(table) for table in tables]
-    return pa.table(
+    return pa.record_batch(
         {
             "fold": np.full(len(tables), fold, np.int32),
             "place": np.arange(len(tables), dtype=np.int32),
