@@ -4,21 +4,25 @@ The paragraphs of an article share one path of tags from the root, and that path
 text and punctuation on few nodes. Per page:
 
 1. Text length and punctuation are aggregated per path, as totals and as ratios per node.
-2. The four figures are fused into one score. Links and parts that call themselves furniture earn none.
+2. The four figures are fused into one score. What a page says about its parts, by tags and names, is
+   a weight on that score, which a strong path outvotes.
 3. Scores are smoothed over the tree of paths, so that the headings, lists and quotations beside a strong
-   path share in its score.
+   path share in its score, as far as the ratios below each step are like those of the strongest.
 4. The text on every path that reaches a share of the best score is the content.
 """
 
+import math
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from queuelight.llm.frames import over_texts
-from queuelight.llm.markup import Block, Element, Page
+from queuelight.llm.markup import HEADINGS, Block, Element, Page
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -40,27 +44,38 @@ _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 _LAYOUT_TAGS = frozenset("article div main section table td".split())
 _GROUPING_TAGS = frozenset("blockquote dl li ol tbody ul".split())
 
+# The weight of a step that is not, perhaps, probably and clearly furniture.
+_WEIGHTS = _UNMARKED, _PERHAPS, _PROBABLY, _CLEARLY = 1.0, 1 / 2, 1 / 16, 1 / 256
 _ARTICLE_WEIGHT = 4.0
-_STRANGER_WEIGHT = 0.25
+_STRANGER_SHARE = 0.25
+# Probable furniture is not content even on a page that has nothing else, unless it keeps this score.
+_LEAST_MARKED_SCORE = 8.0
+_LONGEST_BYLINE = 60
 
 
 @dataclass(eq=False)
-class _Path:
-    """A path of tags from the root, with the totals of the unlinked text that stands directly at its end."""
+class TagPath:
+    """A path of tags from the root, with the ``weight`` of its last step and the totals of the text at its end.
+
+    ``named`` counts its elements that have a class, id or role. ``length`` leaves out the ``linked``
+    characters, and ``blocks`` are the places of the text in the page.
+    """
 
     tag: str
-    parent: "_Path | None"
-    furniture: bool = False
+    parent: "TagPath | None"
+    weight: float = _UNMARKED
     announced: bool = False
-    nodes: int = 0
+    named: int = 0
     length: int = 0
+    linked: int = 0
     punctuation: int = 0
+    blocks: list[int] = field(default_factory=list)
     elements: set[Element] = field(default_factory=set)
 
     def __post_init__(self) -> None:
         self.article = self if self.tag == "article" else self.parent and self.parent.article
 
-    @property
+    @cached_property
     def containers(self) -> int:
         return len({element.parent for element in self.elements})
 
@@ -68,8 +83,8 @@ class _Path:
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Set ``text`` to the article in each page's whole ``html``, as :func:`main_text` gives it.
 
-    Every row comes back, repeated ones too. Null or empty markup, and a page of nothing but
-    furniture and links, give an empty text.
+    Every row comes back, repeated ones too, and an empty table stays empty. Null or empty markup, and a
+    page of nothing but furniture and links, give an empty text.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -84,119 +99,264 @@ def main_text(source: str, threshold: float = 0.5) -> str:
 
     Character references are decoded, and white space within a block becomes one space.
     """
-    page = Page(source)
-    paths, leaves = _aggregate(page)
-    scores = _smooth(paths, _fuse(paths))
+    page = Page(source, is_insert=lambda names: _WEIGHTS[max(map(_grade, names.split()))] == _CLEARLY)
+    paths = tag_paths(page)
+    scores = _smooth(paths, _weighed_scores(paths))
     least = threshold * max(scores.values())
-    chosen = (block.text for block, leaf in zip(page.blocks, leaves, strict=True) if scores[leaf] >= least > 0)
-    return "\n\n".join(chosen)
+    chosen = sorted(place for path in paths if scores[path] >= least > 0 for place in path.blocks)
+    return "\n\n".join(page.blocks[place].text for place in chosen)
 
 
-def _aggregate(page: Page) -> tuple[list[_Path], list[_Path]]:
-    """All paths, parents first, with the page's text added up on them; and the path of each block."""
+def tag_paths(page: Page) -> list[TagPath]:
+    """All paths, parents first, with the page's text added up on them."""
     root, *elements = page.elements
-    frames, known = _frames(page), {}
+    spans, known, members = _spans(page), {}, {}
+    frames = _frames(page, spans)
 
-    def step(tag: str, parent: _Path | None, furniture: bool, variant: object = None) -> _Path:
-        if (key := (tag, parent, furniture, variant)) not in known:
-            known[key] = _Path(tag, parent, furniture)
+    def step(tag: str, parent: TagPath | None, weight: float, variant: object = None) -> TagPath:
+        if (key := (tag, parent, weight, variant)) not in known:
+            known[key] = TagPath(tag, parent, weight)
         return known[key]
 
-    path_of, leaves = {root: step(root.tag, None, False)}, []
+    path_of = {root: step(root.tag, None, _UNMARKED)}
     for element in elements:
         parent = path_of[element.parent]
-        furniture = parent.furniture or (element not in frames and _is_furniture(element, bool(parent.article)))
-        path_of[element] = step(element.tag, parent, furniture, _variant(element, parent))
-        path_of[element].announced |= parent.announced or bool(_CONTENT_WORDS & {element.tag, *_name_words(element)})
-    for block in page.blocks:
+        announced = parent.announced or bool(_CONTENT_WORDS & {element.tag, *_name_words(element.names)})
+        weight = _UNMARKED if element in frames else _weight(element, announced)
+        path = path_of[element] = step(element.tag, parent, weight, _variant(element, parent))
+        path.announced |= announced
+        path.named += bool(element.names)
+        members.setdefault(path, []).append(element)
+    for path, alike in members.items():
+        if len(alike) > 1 and all(_is_signed(element, page.blocks, spans.get(element, range(0))) for element in alike):
+            path.weight = min(path.weight, _PROBABLY)
+    for place, block in enumerate(page.blocks):
         leaf = path_of[block.element]
-        leaves.append(leaf := step("a", leaf, True) if _is_link(block, leaf) else leaf)
-        leaf.nodes += 1
+        leaf = step("a", leaf, _CLEARLY) if _is_link(block, leaf) else leaf
         leaf.length += len(block.text) - block.linked
+        leaf.linked += block.linked
         leaf.punctuation += len(_PUNCTUATION.findall(block.text))
+        leaf.blocks.append(place)
         leaf.elements.add(block.element)
-    return list(known.values()), leaves
+    return list(known.values())
+
+
+def fused_ratios(path: TagPath) -> float:
+    """The geometric mean of a path's text length, its punctuation and their two ratios.
+
+    A ratio counts a path's nodes and the containers they stand in, since an article's paragraphs share
+    one container whereas every teaser or comment has its own.
+    """
+    # Long text counts for something even in a script without punctuation.
+    length, punctuation = path.length, path.punctuation + 1 + path.length / 200
+    spread = (len(path.blocks) * path.containers**3) ** 0.25
+    return (length * (length / spread) * punctuation * (punctuation / spread)) ** 0.25
 
 
-def _frames(page: Page) -> set[Element]:
+def _spans(page: Page) -> dict[Element, range]:
+    """The places of the blocks within each element that has any."""
+    spans: dict[Element | None, range] = {}
+
+    def widen(element: Element | None, span: range) -> None:
+        own = spans.get(element, span)
+        spans[element] = range(min(own.start, span.start), max(own.stop, span.stop))
+
+    for place, block in enumerate(page.blocks):
+        widen(block.element, range(place, place + 1))
+    for element in filter(spans.__contains__, reversed(page.elements)):
+        widen(element.parent, spans[element])
+    return spans
+
+
+def _frames(page: Page, spans: dict[Element, range]) -> set[Element]:
     """The elements that wrap the page, whatever they are called: most of its text, and its headline or a whole form."""
-    length, headed = Counter(), {element for element in page.elements if element.tag in ("h1", "main")}
-    for block in page.blocks:
-        length[block.element] += len(block.text)
-    for element in reversed(page.elements):
-        length[element.parent] += length[element]
+    before = [0, *accumulate(len(block.text) for block in page.blocks)]
+    headed, frames = {element for element in page.elements if element.tag in ("h1", "main")}, set()
+    for element in filter(spans.__contains__, reversed(page.elements)):
         if element in headed:
             headed.add(element.parent)
-    wrappers = (element for element in page.elements if element.tag in _LAYOUT_TAGS or element.tag == "form")
-    return {e for e in wrappers if length[e] > (0.5 if e in headed else 0.9 if e.tag == "form" else 1) * length[None]}
+        share = (before[spans[element].stop] - before[spans[element].start]) / before[-1]
+        if element.tag in _LAYOUT_TAGS or element.tag == "form":
+            if share > (0.5 if element in headed else 0.9 if element.tag == "form" else 1):
+                frames.add(element)
+    return frames
+
+
+def _name_words(names: str) -> list[str]:
+    roles = (name for name in names.split() if not name.startswith(_QUALIFIERS))
+    return [word.lower() for name in roles for word in _NAME_WORD.findall(name)]
 
 
-def _name_words(element: Element) -> list[str]:
-    names = (name for name in element.names.split() if not name.startswith(_QUALIFIERS))
-    return [word.lower() for name in names for word in _NAME_WORD.findall(name)]
+def _grade(name: str, harmless: str = "") -> int:
+    """A place in the weights: clearly furniture if all words of the name say so, and probably if some do."""
+    marks = [
+        word != harmless and (word in _FURNITURE_WORDS or bool(_FURNITURE_STEMS.search(word)))
+        for word in _name_words(name)
+    ]
+    return 2 + all(marks) if any(marks) else 0
 
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    marks = {word for word in _name_words(element) if word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word)}
-    marks |= _FURNITURE_TAGS & {element.tag}
-    return bool(marks - {"header"} if in_article else marks)
+def _weight(element: Element, announced: bool) -> float:
+    """The weight of an element's tag and names. The header of announced content is no furniture.
+
+    The id of a part of a text, and the other names of what calls itself content, may well tell a subject
+    rather than a role. They count one grade less.
+    """
+    harmless, names = "header" if announced else "", element.names.split()
+    if element.tag in _FURNITURE_TAGS and element.tag != harmless:
+        return _CLEARLY
+    is_content = not _CONTENT_WORDS.isdisjoint([element.tag, *names])
+    subject = element.anchor if element.tag != "div" else None
+    return _WEIGHTS[max([0, *(_grade(name, harmless) - (is_content or name == subject) for name in names)])]
+
+
+def _is_signed(element: Element, blocks: list[Block], span: range) -> bool:
+    """Whether an element is a box that holds some text and a byline, as a reader's comment does."""
+    if len(span) < 2 or not (element.tag in ("article", "div") or (element.names and element.tag in ("li", "section"))):
+        return False
+    first, last = blocks[span[0]], blocks[span[-1]]
+    unlike = (first.element.tag, first.element.names) != (last.element.tag, last.element.names)
+    byline = min(first.text, last.text, key=len)
+    is_byline = len(byline) <= _LONGEST_BYLINE and (unlike or not byline.endswith((".", "!", "?")))
+    is_section = first.element.tag in ("h1", "h2", "h3") or last.element.tag in ("dd", "li", "pre", "td")
+    return is_byline and not is_section
 
 
-def _is_link(block: Block, path: _Path) -> bool:
-    """Whether a block's path ends in a link. A paragraph or an article's headline is text even if it links."""
-    return block.linked > 0.6 * len(block.text) and path.tag != "p" and not (path.tag == "h1" and path.article)
+def _is_link(block: Block, path: TagPath) -> bool:
+    """Whether a block's path ends in a link. Paragraphs and headings are text even if they link, but for a logo."""
+    is_text = path.tag == "p" or (path.tag in HEADINGS and (path.tag != "h1" or path.announced))
+    return block.linked > 0.6 * len(block.text) and not is_text
 
 
-def _variant(element: Element, parent: _Path) -> object:
+def _variant(element: Element, parent: TagPath) -> object:
     """What tells apart sibling containers of one tag: the first class or id, or else being a column of the layout."""
     if element.tag not in _LAYOUT_TAGS:
         return None
     if element.names:
         first = element.names.split()[0]
-        return _DIGITS.sub("", first) if element.tag == "section" else first
+        return _DIGITS.sub("", first) if element.tag == "section" or parent.article else first
     return element if element.tag in ("div", "td") and element.children > 1 and not parent.article else None
 
 
-def _fuse(paths: list[_Path]) -> dict[_Path, float]:
-    """One score for each path: the geometric mean of its text length, its punctuation and their two ratios.
+def _weighed_scores(paths: list[TagPath]) -> dict[TagPath, float]:
+    """Each path's fused ratios times the weights of its steps.
 
-    A ratio counts a path's nodes and the containers they stand in, since an article's paragraphs share
-    one container whereas every teaser or comment has its own. The parts under the headline weigh more,
-    and so do those that the page announces as its content.
+    The parts under the headline weigh more, and so do those that the page announces as its content.
     """
-    headed = {path.parent for path in paths if path.tag == "h1" and path.length and not path.furniture}
+    weights = {None: _UNMARKED}
+    for path in paths:
+        weights[path] = weights[path.parent] * path.weight
+    headed = {path.parent for path in paths if path.tag == "h1" and path.length and weights[path] > _PROBABLY}
     scores = dict.fromkeys(paths, 0.0)
     for path in paths:
         if path.parent in headed:
             headed.add(path)
-        if path.length and not path.furniture:
-            # Long text counts for something even in a script without punctuation.
-            length, punctuation = path.length, path.punctuation + 1 + path.length / 200
-            spread = (path.nodes * path.containers ** 3) ** 0.25
-            fused = (length * (length / spread) * punctuation * (punctuation / spread)) ** 0.25
-            scores[path] = fused * _ARTICLE_WEIGHT ** ((bool(path.article) + path.announced) / 2 + (path in headed))
+        score = path.length and fused_ratios(path) * weights[path]
+        if weights[path] > _PROBABLY or score >= _LEAST_MARKED_SCORE:
+            scores[path] = score * _ARTICLE_WEIGHT ** ((bool(path.article) + path.announced) / 2 + (path in headed))
     return scores
 
 
-def _smooth(paths: list[_Path], fused: dict[_Path, float]) -> dict[_Path, float]:
-    """Let each path share in the best score of its container, as far as the steps between them look like prose."""
-    reaching = dict.fromkeys(paths, 0.0)
-    for path in filter(fused.get, paths):
+def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Let each path share in the best score of its container, as far as the steps between them pass it on."""
+    if not scores[best := max(paths, key=scores.get)]:
+        return scores
+    shares, reaching = _shares(paths, best), dict.fromkeys(paths, 0.0)
+    for path in filter(scores.get, paths):
         container = _container(path)
-        reaching[container] = max(reaching[container], fused[path])
+        reaching[container] = max(reaching[container], scores[path])
+    for path in _opening(paths, best, scores):
+        reaching[path] = max(reaching[path], shares[path] * scores[best])
     for path in paths[1:]:
-        nested_article = path.tag == "article" and path.parent.article
-        passed_on = 0.0 if path.furniture else _STRANGER_WEIGHT if nested_article else 1.0
-        reaching[path] = max(reaching[path], passed_on * reaching[path.parent])
+        reaching[path] = max(reaching[path], shares[path] * reaching[path.parent])
+    return {path: max(scores[path], reaching[path]) for path in paths}
+
+
+@dataclass
+class _Below:
+    """The text at and below a path: its ``richest`` nodes, the characters ``kept`` and ``rejected``, how it opens."""
+
+    richest: float = 0.0
+    kept: int = 0
+    rejected: int = 0
+    opening: tuple[float, str] = (math.inf, "")
+
+
+def _shares(paths: list[TagPath], best: TagPath) -> dict[TagPath, float]:
+    """How much of its parent's score each step passes on. Steps towards the best path or a headline pass on all."""
+    on_the_way, shares, below = {best}, {}, defaultdict(_Below)
+    for path in reversed(paths):
+        own, above = below[path], below[path.parent]
+        if path.blocks:
+            own.richest = max(own.richest, _per_node(path) * (path.tag not in HEADINGS))
+            own.kept += path.length + path.linked
+            own.opening = min(own.opening, (path.blocks[0], path.tag))
+        shares[path] = 1.0 if path in on_the_way else _share(path, own, best)
+        if path in on_the_way or (path.tag == "h1" and path.article and _is_clear(path)):
+            on_the_way.add(path.parent)
+        passes = shares[path] > _STRANGER_SHARE
+        above.richest = max(above.richest, passes * own.richest)
+        above.kept += passes * own.kept
+        above.rejected += own.rejected + (not passes) * own.kept
+        above.opening = min(above.opening, own.opening)
+    return shares
+
+
+def _share(path: TagPath, below: _Below, best: TagPath) -> float:
+    """The lighter a step, the richer the nodes below it must be beside the best path's. Any named box may be an insert.
+
+    Strangers are nested articles, boxes of rejected text with at most a heading left, and like boxes without
+    headings that follow the last paragraph.
+    """
+    if path.tag in HEADINGS and path.weight > _PROBABLY:
+        return 1.0
+    is_box = path.tag == "div" and path.named > 0
+    place, tag = below.opening
+    is_appended = is_box and path.named > 1 and place > best.blocks[-1] and tag not in HEADINGS
+    is_remnant = not below.richest and below.rejected > 3 * below.kept
+    if is_appended or is_remnant or (path.tag == "article" and path.parent.article):
+        return min(_STRANGER_SHARE, path.weight)
+    weight = min(path.weight, _PERHAPS if is_box else _UNMARKED)
+    if weight == _UNMARKED or (path.weight == _UNMARKED and not below.richest):
+        return 1.0
+    return min((4 * weight) ** 2 * below.richest / _per_node(best), 1.0)
 
-    # Bare text in a box of its own, among paragraphs, is an insert unless it scores by itself.
-    best = max(paths, key=fused.get)
-    usual = (best, _container(best))
-    share = {path: _STRANGER_WEIGHT if path.tag == "div" and path not in usual else 1.0 for path in paths}
-    return {path: max(fused[path], share[path] * reaching[path]) for path in paths}
 
+def _per_node(path: TagPath) -> float:
+    return fused_ratios(path) / len(path.blocks)
 
-def _container(path: _Path) -> _Path:
+
+def _is_clear(path: TagPath) -> bool:
+    """Whether nothing is marked between a path and the outermost article that it stands in."""
+    while path.parent.article and path.weight == _UNMARKED and path.tag != "article":
+        path = path.parent
+    return not path.parent.article
+
+
+def _opening(paths: list[TagPath], best: TagPath, scores: dict[TagPath, float]) -> list[TagPath]:
+    """The headline, with the paragraphs beside it, where it stands before the container of the best path.
+
+    Before a text that has a heading of its own, it must be announced as content or share a box with that text.
+    Otherwise it is the name of the site.
+    """
+    container, inside = _container(best), set()
+    for path in paths:
+        if path is container or path.parent in inside:
+            inside.add(path)
+    first = min((path for path in inside if scores[path]), key=lambda path: path.blocks[0], default=None)
+    headlines = [path for path in paths if path.tag == "h1" and scores[path]]
+    if first is None or inside.intersection(headlines):
+        return []
+    earlier = (path for path in headlines if path.blocks[-1] < first.blocks[0])
+    if (headline := max(earlier, key=lambda path: path.blocks[-1], default=None)) is None:
+        return []
+    in_same_box = headline.parent is container.parent and headline.parent is not paths[0]
+    if first.tag in HEADINGS and not (headline.announced or in_same_box):
+        return []
+    return [headline, *(path for path in paths if in_same_box and path.parent is headline.parent and path.tag == "p")]
+
+
+def _container(path: TagPath) -> TagPath:
     """The path that encloses the piece of writing which this one is part of."""
     if path.article:
         return path.article

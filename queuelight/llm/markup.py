@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 _TAG = re.compile(
@@ -43,11 +44,12 @@ _IMPLIED_ENDS = {
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``names`` are its class, id and role."""
+    """A block element. ``names`` are its class, id and role, and ``anchor`` is the id alone."""
 
     tag: str
     names: str
     parent: "Element | None"
+    anchor: str = ""
     children: int = 0
 
 
@@ -61,9 +63,13 @@ class Block:
 
 
 class Page:
-    """The block ``elements`` of a page, parents first, and its text ``blocks`` in page order."""
+    """The block ``elements`` of a page, parents first, and its text ``blocks`` in page order.
 
-    def __init__(self, source: str):
+    Outside code, an inline element whose names make it an insert is left out, and the text around it stays one block.
+    """
+
+    def __init__(self, source: str, is_insert: Callable[[str], bool]):
+        self._is_insert = is_insert
         self.elements = [Element("body", "", None)]
         self.blocks: list[Block] = []
         # Per open tag: its name, the innermost block element, and whether its text is hidden or linked.
@@ -115,12 +121,14 @@ class Page:
         attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(written)}
         _, element, hidden, linked = self._open[-1]
         hidden |= name in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes).strip()
         if name in _BLOCKS:
             self._end_block()
             element.children += 1
-            names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
-            element = Element(name, names.strip(), element)
+            element = Element(name, names, element, attributes.get("id", ""))
             self.elements.append(element)
+        elif names and not (self._open_names["pre"] or self._open_names["code"]):
+            hidden |= self._is_insert(names)
         self._open.append((name, element, hidden, linked or (name == "a" and "href" in attributes)))
         self._open_names[name] += 1
 

@@ -1,12 +1,18 @@
 """Main-text extraction from pages made up for the test, in the layouts that sites commonly have."""
 
 import random
+import re
+import statistics
+from collections import defaultdict
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from queuelight.llm.extraction import extract_main_text, main_text
+from queuelight.llm import extraction
+from queuelight.llm.extraction import extract_main_text, fused_ratios, main_text, tag_paths
+from queuelight.llm.markup import Page
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -36,6 +42,85 @@ INTRUDERS = [
     "<p hidden>Unseen.</p><div style='display: none'><p>Unseen, too.</p></div>",
     "<ul><li><a href=/a>Share this</a><li><a href=/b>Print this</a></ul>",
 ]
+# Parts in capitals belong to the article: a Heading, a Paragraph and a Sentence. Those in small letters do not.
+MISLEADING = {
+    "a subject among the classes": "<article class='post topic-legal'><h2>{H}</h2><p>{P}<p>{P}</article>",
+    "a state among the classes": "<h1>{H}</h1><article class='post comments-open'><p>{P}<p>{P}</article>",
+    "subjects as ids": """<article><h1>{H}</h1><p>{P}<p>{P}<section id=side-effects><h2>{H}</h2><p>{P}</section>
+        <section id=legal-history><h2 id=legal-terms>{H}</h2><p>{S} {S}</section>
+        <section id=comments><h2>{h}</h2><p>{p}</section></article>""",
+    "a long text in a marked box": "<div class=legal-text><h2>{H}</h2>" + "<p>{P}" * 12 + "</div><div><p>{h}</div>",
+    "the headline in a header": """<div class=entry-header><h1>{H}</h1></div>
+        <div class=entry-content><p>{P}<p>{P}</div>""",
+    "the headline among links": """<article><div><h1>{H}</h1><ul><li><a href=/a>{p}</a><li><a href=/b>{p}</a></ul></div>
+        <p>{P}</article>""",
+    "the headline beside the body": "<main><h1>{H}</h1><p>{S}</p><div class=body><h2>{H}</h2><p>{P}<p>{P}</div></main>",
+    "the name of the site": "<div class=top><h1>{h}</h1></div><article><h2>{H}</h2><p>{P}<p>{P}</article>",
+    "paragraphs as boxes": "<article><h1>{H}</h1><p>{P}</p><div>{S}</div><p>{P}</p><div class=text>{P}</div></article>",
+    "a body in boxes": "<article><h1>{H}</h1><p>{S}</p>" + "<div class=block><p>{P}<p>{S}</div>" * 4 + "</article>",
+    "headings that link": "<article><h1>{H}</h1><p>{P}<h2><a href=#two>{H}</a></h2><p>{P}</article>",
+    "inline adverts": """<article><h1>{H}</h1><p>{P}<span class=ad>{s}</span></p><span class=ad>{s}</span>
+        <pre><span class=comment>{S}</span></pre><span class=ad-slot><a href=/>{s}</a></span><p>{P}</article>""",
+    "comments in the article": "<article><h1>{H}</h1><p>{P}<p>{P}</p><div class=x5><h3>{h}</h3>"
+    + "<div class=x9><b>{h}</b><p>{p}</p></div>" * 20
+    + "</div></article>",
+    "two comments": "<article><h1>{H}</h1><p>{P}</p>" + "<div id=k1><p>{p}<p class=k2>{h}</div>" * 2 + "</article>",
+    "unsigned comments": "<article><h1>{H}</h1><p>{P}<p>{P}<p>{P}" + "<div class=x9><p>{s}</div>" * 4 + "</article>",
+}
+
+
+def filled(shape, rng):
+    """A page of this shape between a menu and a footer, and the blocks of its article."""
+    wanted, lengths = [], {"h": (2, 5), "s": (8, 14), "p": (30, 90)}
+
+    def fill(part):
+        text = " ".join(prose(rng, rng.randint(*lengths[part[1].lower()]))).rstrip(",.") + "." * (part[1] not in "Hh")
+        wanted.extend([text] if part[1].isupper() else [])
+        return text
+
+    body = re.sub(r"\{(\w)}", fill, "<nav><a href=/>{h}</a></nav>" + shape + "<footer><p>{p}</p></footer>")
+    return f"<html><body>{body}</body></html>", wanted
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_names_and_shapes_that_mislead(layout):
+    rng = random.Random(layout)
+    for _ in range(40):
+        page, wanted = filled(MISLEADING[layout], rng)
+        assert main_text(page).replace("\n\n", " ") == " ".join(wanted)
+
+
+def test_where_a_page_names_nothing_the_ratios_alone_decide(monkeypatch):
+    page, wanted = filled("<div><p>{s}<p>{h}</div><div><p>{P}<p>{P}</div><div><p>{h}<p>{h}</div>", random.Random(1))
+    assert main_text(page).split("\n\n") == wanted
+    monkeypatch.setattr(extraction, "fused_ratios", lambda path: 1.0)
+    assert len(main_text(page).split("\n\n")) == 6
+
+
+def test_path_scores_are_those_of_a_plain_walk_over_the_tree():
+    rng = random.Random(2)
+
+    def grown(depth):
+        tag = rng.choice(["blockquote", "section", "figure"] if depth else ["p", "h2", "pre"])
+        parts = [grown(rng.randrange(depth)) for _ in range(4)] if depth else prose(rng, rng.randint(1, 40))
+        return f"<{tag}>{' '.join(parts)}</{tag}>"
+
+    def walk(parent, path):
+        for node in parent:
+            yield from walk(node, (*path, node.tag)) if len(node) else [((*path, node.tag), parent, node.text)]
+
+    def tags(path):
+        return (*tags(path.parent), path.tag) if path.parent else ()
+
+    source, nodes, expected = grown(5) + grown(5), defaultdict(list), {}
+    for path, parent, text in walk(ElementTree.fromstring(f"<body>{source}</body>"), ()):
+        nodes[path].append((parent, text))
+    for path, found in nodes.items():
+        text, spread = "".join(text for _, text in found), len(found) ** 0.25 * len(dict(found)) ** 0.75
+        totals = [len(text), text.count(",") + text.count(".") + 1 + len(text) / 200]
+        expected[path] = statistics.geometric_mean([*totals, *(total / spread for total in totals)])
+    scored = {tags(path): fused_ratios(path) for path in tag_paths(Page(source, lambda names: False)) if path.blocks}
+    assert len(expected) > 20 and scored == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
