@@ -7,6 +7,7 @@ two and three back with the rest skipped), found by hashing those words with the
 How each of the last two words begins is a feature too, which tells something even after an unseen word.
 Add-one counts over the training corpus set the bias of every choice, so training starts from the unigram model.
 
+Texts are turned into their leaves once, and stored by the phase that learns from them.
 Training makes one pass over all training texts. In each phase every shard takes gradient steps from
 the current weights, and their changes are averaged in a shuffle (McDonald, Hall and Mann, 2010).
 The gradient's expectation over a softmax is estimated by one draw from it, so a step changes only two
@@ -23,25 +24,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelight.llm.arrays import bounds_of, expand, lists_of, mix, text_batches
+from queuelight.llm.arrays import bounds_of, expand, lists_of, mix, raw_bytes, text_batches, text_slices
 from queuelight.llm.frames import over_texts
 from queuelight.llm.words import Words
 from queuelight.operators.windows import number_rows
 from queuelight.workspace import stage, stage_outcome
 
 TABLE_BYTES = 64 << 20
+SHARD_TOKENS = 4_000_000
+LEAST_SHARDS = 4
 
 _CHOICES = 16
 _CLASSES = 256
 _START, _END = 1, 2
 _SPREAD = np.uint32(0x9E3779B1)
 _RUNNING_SUMS = np.tri(_CHOICES, dtype=np.float32)
-_SHARD_TOKENS = 4_000_000
-# Beyond this many, shards grow longer instead, which bounds what the tasks that average their changes read.
-_MOST_SHARDS = 8192
 # A row has a 16-bit weight for each choice and a 32-bit count of visits.
 _ROW_BYTES = 2 * _CHOICES + 4
 _BLOCK_ROWS = 1 << 12
@@ -49,11 +50,17 @@ _STEP_TOKENS = 1024
 _UNIT = 1024
 _RATE = 0.25
 _COUNTS = "token bigint, word_class bigint, count bigint"
-_PARTS = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_shares: double>"
+_ENCODED = "struct<leaves: binary, others: array<bigint>>"
+_PARTS = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_probability: double>"
 
 
 def score_texts(
-    docs: DataFrame, training: Column, phases: int = 4, frequent_words: int = 1 << 18, table_bytes: int = TABLE_BYTES
+    docs: DataFrame,
+    training: Column,
+    phases: int = 4,
+    shards: int | None = None,
+    frequent_words: int = 1 << 18,
+    table_bytes: int = TABLE_BYTES,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` holds, and score the whole ``text`` of every row.
 
@@ -64,6 +71,9 @@ def score_texts(
     - ``base_score``, the log10 probability under add-one unigram counts;
     - ``score``, the log10 probability under the model. The unseen words of a class count as one word.
 
+    Each of the ``phases`` is learned by so many ``shards`` side by side, whose changes are averaged, so both numbers
+    bear on ``score``. By default there is a shard for every four million tokens of a phase, and never fewer than four.
+
     The table of weights grows with the training tokens, by two to four rows each, until it takes ``table_bytes``.
     Beyond that no feature is dropped, but more share a row. A process may hold three copies of the table at once.
 
@@ -77,12 +87,13 @@ def score_texts(
         rows = docs.select(row, F.col("text").cast("string"), lot, training.alias("training"))
         counts = stage(count_tokens(rows.where("training")))
         model = MaxentModel.from_counts(counts, frequent_words, table_bytes)
-        joined = stage_outcome(docs.sparkSession, lambda: _with_rare_words(rows, counts, model.frequent))
-        texts = joined.where("training").select("text", "rare", "lot")
-        shards = min(math.ceil(model.tokens / phases / _SHARD_TOKENS), _MOST_SHARDS)
-        for phase in range(phases if shards else 0):
-            model = model.trained_on(texts.where(F.pmod("lot", F.lit(phases)) == phase), shards)
-        return _scored(joined, model)
+        # Rows that are not learned from have a phase of their own.
+        rows = rows.withColumn("phase", F.when(F.col("training"), F.pmod("lot", F.lit(phases))).otherwise(phases))
+        encoded = stage_outcome(docs.sparkSession, lambda: model.vocabulary.encoded(rows, counts), ["phase"])
+        side_by_side = shards or max(math.ceil(model.tokens / phases / SHARD_TOKENS), LEAST_SHARDS)
+        for phase in range(phases if model.tokens else 0):
+            model = model.trained_on(encoded.where(F.col("phase") == phase), side_by_side)
+        return _scored(encoded, model)
 
     return stage_outcome(docs.sparkSession, compute)
 
@@ -93,27 +104,78 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return counted.agg(F.min("word_class").alias("word_class"), F.sum("count").alias("count"))
 
 
-class Tokens:
-    """The tokens of a batch of texts: a hash and a class for each, and the bounds of each text among them."""
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the class of every token of a batch of texts, and the bounds of each text among them."""
+    words = Words(texts, lower=True)
+    hashes = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END)
+    classes = np.insert(mix(words.openings(2)).view(np.int64) & (_CLASSES - 1), words.bounds[1:], 0)
+    return hashes, classes, bounds_of(words.counts + 1)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Every word has a leaf, in the order of class, falling count and hash. A class ends with one for ``unseen`` words.
 
-    def __init__(self, texts: pa.Array):
-        words = Words(texts, lower=True)
-        self.hashes = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END)
-        self.classes = np.insert(mix(words.openings(2)).view(np.int64) & (_CLASSES - 1), words.bounds[1:], 0)
-        self.counts = words.counts + 1
-        self.bounds = bounds_of(self.counts)
+    ``leaves`` are those of the ``frequent`` words, then -1 for any other.
+    """
 
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.bounds[:-1])
+    frequent: pd.Index
+    leaves: np.ndarray
+    unseen: np.ndarray
+
+    def encoded(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
+        """Replace ``text`` by the three columns that :meth:`decoded` reads. Equal texts may share their ``lot``.
+
+        ``leaves`` has the leaf of each frequent word, and the complement of its class for any other. ``others``
+        lists the hashes of those, and ``rare`` the ``token`` and ``leaf`` of the ones that ``counts`` knows.
+        """
 
-    def before(self, hashes: np.ndarray, start: int, reach: int) -> list[np.ndarray]:
-        """For each distance up to ``reach``, the rehashed value that far back. Marks from ``start`` precede a text."""
-        history = [hashes.astype(np.uint32)]
+        def encode(texts: pa.Array) -> pa.StructArray:
+            hashes, classes, bounds = tokens_of(texts)
+            leaves = self.leaves.take(self.frequent.get_indexer(hashes))
+            others = np.flatnonzero(leaves < 0)
+            leaves[others] = ~classes[others]
+            buffers = [None, pa.py_buffer((bounds * leaves.itemsize).astype(np.int32)), pa.py_buffer(leaves)]
+            packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+            listed = lists_of(hashes[others], np.diff(others.searchsorted(bounds)))
+            return pa.StructArray.from_arrays([packed, listed], ["leaves", "others"])
+
+        rows = rows.withColumn("encoded", over_texts(encode, _ENCODED, "text")).drop("text")
+        rows = stage(rows.select("*", "encoded.*").drop("encoded"))
+        # Every earlier class has one more leaf than it has words.
+        words = number_rows(counts, ["word_class", F.desc("count"), "token"], "number")
+        words = words.select("token", (F.col("number") - 1 + F.col("word_class")).alias("leaf"))
+        # Dealing the pairs first keeps the sets out of the shuffle.
+        found = rows.select("lot", F.explode("others").alias("token")).join(words, "token").repartition("lot")
+        rare = found.groupBy("lot").agg(F.collect_set(F.struct("token", "leaf")).alias("rare"))
+        return rows.join(rare, "lot", "left")
+
+    def decoded(self, packed: pa.Array, others: pa.ListArray, rare: pa.ListArray) -> tuple[np.ndarray, ...]:
+        """The leaf of every token of some encoded texts, its class, and the bounds of each text among them."""
+        data, bounds = raw_bytes(packed)
+        leaves, listed = data.view(self.leaves.dtype).astype(np.int64), rare.flatten()
+        waiting = np.flatnonzero(leaves < 0)
+        found = listed.field("leaf").take(pc.index_in(others.flatten(), listed.field("token"))).fill_null(-1).to_numpy()
+        leaves[waiting] = np.where(found >= 0, found, self.unseen.take(~leaves[waiting]))
+        return leaves, self.unseen.searchsorted(leaves), bounds // self.leaves.itemsize
+
+
+def features_of(leaves: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each token, a row with the hashes of the features of its history."""
+
+    def before(values: np.ndarray, start: int, reach: int) -> list[np.ndarray]:
+        """For each distance up to ``reach``, the hashed value that far back. Marks from ``start`` precede a text."""
+        history = [mix(~values).astype(np.uint32)]
         for mark in mix(np.arange(start, start + reach)).astype(np.uint32):
             history.append(np.roll(history[-1], 1) * _SPREAD)
-            history[-1][self.bounds[:-1]] = mark
+            history[-1][bounds[:-1]] = mark
         return history[1:]
 
+    last, second, third = before(leaves, _START, 3)
+    # Classes are numbered apart from the leaves, so that the two kinds of feature share no rows.
+    openings = before(classes + (1 << 62), _START + 3, 2)
+    return np.column_stack([last, (last ^ second) * _SPREAD, second, third, *openings])
+
 
 @dataclass(frozen=True)
 class ClassTree:
@@ -185,17 +247,14 @@ def _dealt(size: np.ndarray, branch: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """Every word has a leaf, in the order of class, falling count and hash. A class ends with one for unseen words.
+    """The words of one class and count are a run of the ``tree``, which thus grows only with the root of the tokens.
 
-    The words of one class and count are a run of the ``tree``, which thus grows only with the root of the
-    tokens. ``leaves`` are those of the ``frequent`` words, then -1 for any other. ``weights`` is the hashed table.
+    ``weights`` is the hashed table.
     """
 
     tokens: int
     types: int
-    frequent: pd.Index
-    leaves: np.ndarray
-    unseen: np.ndarray
+    vocabulary: Vocabulary
     tree: ClassTree
     weights: np.ndarray
     visits: np.ndarray
@@ -213,13 +272,12 @@ class MaxentModel:
         head = counts.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
         head = head.sort_by([*order, ("token", "ascending")])
         classes, rank = expand(np.bincount(head["word_class"].to_numpy(), minlength=_CLASSES))
+        leaves = np.append(class_bounds[classes] + rank, -1).astype(np.int32 if class_bounds[-1] < 2**31 else np.int64)
         rows = _table_rows(tokens, table_bytes)
         return cls(
             tokens=tokens,
             types=int(lengths.sum()) - _CLASSES,
-            frequent=pd.Index(head["token"].to_numpy()),
-            leaves=np.append(class_bounds[classes] + rank, -1),
-            unseen=class_bounds[1:] - 1,
+            vocabulary=Vocabulary(pd.Index(head["token"].to_numpy()), leaves, class_bounds[1:] - 1),
             tree=tree,
             weights=np.zeros((rows, _CHOICES), np.int16),
             visits=np.zeros(rows, np.float32),
@@ -231,7 +289,8 @@ class MaxentModel:
         return np.repeat(self.tree.mass, np.diff(self.tree.bounds))
 
     def trained_on(self, texts: DataFrame, shards: int) -> "MaxentModel":
-        """One phase. A row of weights moves by the mean change of the shards that met it."""
+        """One phase over some encoded texts. A row of weights moves by the mean change of the shards that met it."""
+        texts = texts.select("leaves", "others", "rare", "lot")
         dealt = texts.repartitionById(shards, F.pmod(F.hash("lot"), F.lit(shards))).sortWithinPartitions("lot")
         schema = "block int, rows binary, changes binary"
         with _lent(texts.sparkSession, self) as fetch:
@@ -243,36 +302,20 @@ class MaxentModel:
             visits[block * _BLOCK_ROWS + rows] += change[:, 0].astype(np.float32) ** 2
         return replace(self, weights=weights, visits=visits)
 
-    def events(self, tokens: Tokens, rare: pa.ListArray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: whether it is known, its leaf, and a row with the hashes of its features.
-
-        ``rare`` lists the ``token`` and ``leaf`` of those known words among them that are not frequent.
-        """
-        leaves = self.leaves.take(self.frequent.get_indexer(tokens.hashes))
-        if rare is not None:
-            others, listed = np.flatnonzero(leaves < 0), rare.flatten()
-            at = pc.index_in(tokens.hashes.take(others), listed.field("token"))
-            leaves[others] = listed.field("leaf").take(at).fill_null(-1).to_numpy()
-        known = leaves >= 0
-        leaves = np.where(known, leaves, self.unseen.take(tokens.classes))
-        last, second, third = tokens.before(tokens.hashes, _START, 3)
-        openings = tokens.before(mix(tokens.classes + 1), _START + 3, 2)
-        return known, leaves, np.column_stack([last, (last ^ second) * _SPREAD, second, third, *openings])
-
     def log_masses(self, leaves: np.ndarray) -> np.ndarray:
         """Per token, log10 of its add-one count."""
         which, distinct = pd.factorize(leaves)
         return np.log10(self.tree.mass.take(self.tree.runs(distinct))).take(which)
 
-    def log_shares(self, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Per token, log10 of its leaf's probability divided by the leaf's mass."""
-        shares = -self.log_masses(leaves)
+    def log_probabilities(self, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Per token, log10 of its leaf's probability."""
+        logs = np.empty(len(leaves))
         for first in range(0, len(leaves), _STEP_TOKENS):
             token, node, bias, branch = self.tree.choices(leaves[first : first + _STEP_TOKENS])
             _, odds = self._odds(node, bias, features.take(first + token, axis=0))
             taken = odds.take(np.arange(0, odds.size, _CHOICES) + branch) / (odds @ np.ones(_CHOICES, np.float32))
-            shares[first : first + _STEP_TOKENS] += np.bincount(token, np.log10(taken))
-        return shares
+            logs[first : first + _STEP_TOKENS] = np.bincount(token, np.log10(taken))
+        return logs
 
     def descend(self, leaves: np.ndarray, features: np.ndarray, random: np.random.Generator) -> None:
         """One gradient step, in place. A row's rate falls with the root of its visits."""
@@ -304,8 +347,9 @@ class MaxentModel:
         # A plain copy would keep the unpickled dtype object, on which ``ufunc.at`` is ten times slower.
         own = replace(self, weights=self.weights.astype(np.int16), visits=self.visits.astype(np.float32))
         random = np.random.default_rng(0)
-        for batch in text_batches(batches):
-            _, leaves, features = self.events(Tokens(batch["text"]), *batch.drop_columns("text").columns)
+        for texts in (batch[rows] for batch in batches for rows in text_slices(batch["leaves"])):
+            leaves, *history = self.vocabulary.decoded(*texts.columns)
+            features = features_of(leaves, *history)
             for some in np.array_split(random.permutation(len(leaves)), math.ceil(len(leaves) / _STEP_TOKENS)):
                 own.descend(leaves.take(some), features.take(some, axis=0), random)
         for block, met in enumerate((own.visits > self.visits).reshape(-1, _BLOCK_ROWS)):
@@ -328,7 +372,8 @@ def _lent(spark: SparkSession, model: MaxentModel) -> Iterator[Callable[[], Maxe
     """Let tasks fetch a model during the block. In a closure, each phase's table would stay on disk uncompressed."""
     packed = pa.BufferOutputStream()
     with pa.CompressedOutputStream(packed, "zstd") as stream:
-        pickle.dump(model, stream, pickle.HIGHEST_PROTOCOL)
+        # Unlike the plain pickler, this one sends the classes along for workers that cannot import them.
+        cloudpickle.dump(model, stream, pickle.HIGHEST_PROTOCOL)
     sent = spark.sparkContext.broadcast(packed.getvalue().to_pybytes())
     del packed, stream
     unpacked: list[MaxentModel] = []
@@ -348,8 +393,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         counted = []
         for part in text_batches([batch]):
-            tokens = Tokens(part["text"])
-            counted.append(_added_up(tokens.hashes, tokens.classes, None))
+            hashes, classes, _ = tokens_of(part["text"])
+            counted.append(_added_up(hashes, classes, None))
         if counted:
             columns = _added_up(*map(np.concatenate, zip(*counted, strict=True)))
             yield pa.record_batch(list(columns), ["token", "word_class", "count"])
@@ -382,40 +427,25 @@ def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _change_batch(block, shards > 0, np.rint(total[shards > 0] / shards[shards > 0, None]))
 
 
-def _with_rare_words(rows: DataFrame, counts: DataFrame, frequent: pd.Index) -> DataFrame:
-    """Add ``rare``, the ``token`` and ``leaf`` of each known word of the text that is not among the ``frequent``."""
-
-    def rare_tokens(texts: pa.Array) -> pa.ListArray:
-        tokens = Tokens(texts)
-        rare = frequent.get_indexer(tokens.hashes) < 0
-        return lists_of(tokens.hashes[rare], tokens.totals(rare.astype(np.int64)))
-
-    # Every earlier class has one more leaf than it has words.
-    words = number_rows(counts, ["word_class", F.desc("count"), "token"], "number")
-    words = words.select("token", (F.col("number") - 1 + F.col("word_class")).alias("leaf"))
-    wanted = rows.select("lot", F.explode(over_texts(rare_tokens, "array<bigint>", "text")).alias("token"))
-    # Dealing the pairs first keeps the sets out of the shuffle.
-    found = wanted.join(words, "token").repartition("lot").groupBy("lot")
-    return rows.join(stage(found.agg(F.collect_set(F.struct("token", "leaf")).alias("rare"))), "lot", "left")
-
-
 def _scored(rows: DataFrame, model: MaxentModel) -> DataFrame:
-    def parts(texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
-        model, tokens = fetch(), Tokens(texts)
-        known, leaves, features = model.events(tokens, rare)
-        fields = {
-            "n_tokens": tokens.counts,
-            "n_known": tokens.totals(known.astype(np.int64)),
-            "log_counts": tokens.totals(model.log_masses(leaves)),
-            "log_shares": tokens.totals(model.log_shares(leaves, features)),
+    def parts(packed: pa.Array, others: pa.ListArray, rare: pa.ListArray) -> pa.StructArray:
+        model = fetch()
+        leaves, classes, bounds = model.vocabulary.decoded(packed, others, rare)
+        per_token = {
+            "n_tokens": np.ones(len(leaves), np.int64),
+            "n_known": (leaves != model.vocabulary.unseen.take(classes)).astype(np.int64),
+            "log_counts": model.log_masses(leaves),
+            "log_probability": model.log_probabilities(leaves, features_of(leaves, classes, bounds)),
         }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        totals = [np.add.reduceat(values, bounds[:-1]) for values in per_token.values()]
+        return pa.StructArray.from_arrays(totals, list(per_token))
 
     with _lent(rows.sparkSession, model) as fetch:
-        rows = stage(rows.select("row", over_texts(parts, _PARTS, "text", F.col("rare")).alias("parts")))
+        summed = over_texts(parts, _PARTS, *map(F.col, ("leaves", "others", "rare")))
+        rows = stage(rows.select("row", summed.alias("parts")))
     n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
     row = F.col("row").withField("n_tokens", n_tokens).withField("n_known", F.col("n_known"))
     row = row.withField("train_tokens", F.lit(model.tokens).cast("bigint"))
     row = row.withField("base_score", log_counts - n_tokens * math.log10(model.tokens + model.types + 1))
-    row = row.withField("score", log_counts + F.col("log_shares"))
+    row = row.withField("score", F.col("log_probability"))
     return rows.select("row", "parts.*").select(row.alias("row")).select("row.*")

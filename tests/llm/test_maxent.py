@@ -5,11 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from queuelight.llm.maxent import MaxentModel, Tokens, count_tokens, score_texts
+from queuelight.llm import maxent
+from queuelight.llm.maxent import MaxentModel, count_tokens, features_of, score_texts
 from tests.llm.corpus import CLASHING, documents, lowered, prose, words_of
 from tests.support import assert_same_rows
 
@@ -23,6 +23,19 @@ def chained(rng, vocabulary, words, back):
     return " ".join(vocabulary[n] for n in numbers)
 
 
+def encoded(model, texts):
+    """For a model whose words are all frequent."""
+    no_counts = count_tokens(texts).limit(0)
+    return model.vocabulary.encoded(texts.select("text", F.xxhash64("text").alias("lot")), no_counts)
+
+
+def events(spark, model, text):
+    """The leaves of a text's tokens, and their features."""
+    columns = encoded(model, documents(spark, [(0, text)])).select("leaves", "others", "rare").toArrow().columns
+    leaves, *history = model.vocabulary.decoded(*(column.combine_chunks() for column in columns))
+    return leaves, features_of(leaves, *history)
+
+
 def test_counts_and_base_scores_are_exact_for_rare_words_too(spark):
     rng = random.Random(1)
     rows = [(n, " ".join(prose(rng, rng.randrange(60)))) for n in range(60)]
@@ -60,15 +73,35 @@ def test_after_training_in_shards_the_next_token_probabilities_sum_to_one(spark)
     vocabulary = [f"xx{n}" for n in range(300)] + prose(rng, 50)
     texts = documents(spark, [(n, chained(rng, vocabulary, 200, 1)) for n in range(60)])
     untrained = MaxentModel.from_counts(count_tokens(texts), frequent_words=1000)
-    model = untrained.trained_on(texts.select("text", F.xxhash64("text").alias("lot")), shards=3)
+    model = untrained.trained_on(encoded(untrained, texts), shards=3)
 
-    _, leaves, features = model.events(Tokens(pa.array([chained(rng, vocabulary, 200, 1)])))
-    before, after = (m.log_shares(leaves, features).mean() for m in (untrained, model))
+    leaves, features = events(spark, model, chained(rng, vocabulary, 200, 1))
+    before, after = (m.log_probabilities(leaves, features).mean() for m in (untrained, model))
     assert after > before + 0.5
     every_leaf = np.flatnonzero(model.mass)
     history = np.repeat(features[9:10], len(every_leaf), axis=0)
-    shares = 10 ** model.log_shares(every_leaf, history)
-    assert shares @ model.mass[every_leaf] == pytest.approx(1, abs=1e-4)
+    assert (10 ** model.log_probabilities(every_leaf, history)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_a_score_is_the_product_of_plain_softmaxes_and_a_small_corpus_trains_in_shards_too(spark, monkeypatch):
+    rng, train, phases = random.Random(5), MaxentModel.trained_on, []
+    rows = [(n, " ".join(prose(rng, 80))) for n in range(40)]
+
+    class Watched(MaxentModel):
+        def trained_on(self, texts, shards):
+            phases.append((shards, train(MaxentModel(**vars(self)), texts, shards)))
+            return phases[-1][1]
+
+    monkeypatch.setattr(maxent, "MaxentModel", Watched)
+    held_out = score_texts(documents(spark, rows), F.col("doc_id") > 0, phases=1).where("doc_id = 0").first()
+    ((shards, model),) = phases
+    leaves, features = events(spark, model, rows[0][1])
+    expected, hashes_per_row = 0.0, math.ceil(2**32 / len(model.weights))
+    for token, node, bias, branch in zip(*(part.tolist() for part in model.tree.choices(leaves)), strict=True):
+        met = [(feature + node * 0x9E3779B1) % 2**32 // hashes_per_row for feature in features[token].tolist()]
+        logits = model.tree.biases[bias] + model.weights[met].sum(axis=0) / 1024
+        expected += math.log10(math.exp(logits[branch]) / sum(map(math.exp, logits)))
+    assert shards == 4 and model.weights.any() and held_out.score == pytest.approx(expected, rel=1e-5)
 
 
 def test_a_chain_over_many_words_of_one_opening_is_learned_however_few_travel_with_the_model(spark):
@@ -87,15 +120,16 @@ def test_equally_rare_words_each_have_a_leaf_and_features_of_their_own(spark):
     vocabulary = [f"xx{n}" for n in range(5000)]
     texts = documents(spark, [(n, " ".join(vocabulary)) for n in range(8)])
     untrained = MaxentModel.from_counts(count_tokens(texts), frequent_words=6000)
-    model = untrained.trained_on(texts.select("text", F.xxhash64("text").alias("lot")), shards=1)
+    model = untrained.trained_on(encoded(untrained, texts), shards=1)
 
-    _, leaves, features = model.events(Tokens(pa.array([" ".join(vocabulary)])))
+    leaves, features = events(spark, model, " ".join(vocabulary))
     assert len(set(leaves)) == len(set(features[:, 0])) == len(vocabulary) + 1
-    assert untrained.log_shares(leaves, features) == pytest.approx(-math.log10(model.mass.sum()), abs=1e-4)
-    assert np.mean(model.log_shares(leaves, features) + model.log_masses(leaves)) > -1
+    unigram = model.log_masses(leaves) - math.log10(model.mass.sum())
+    assert untrained.log_probabilities(leaves, features) == pytest.approx(unigram, abs=1e-4)
+    assert model.log_probabilities(leaves, features).mean() > -1
     every_leaf = np.arange(len(model.mass))
-    shares = 10 ** model.log_shares(every_leaf, np.repeat(features[9:10], len(every_leaf), axis=0))
-    assert shares @ model.mass == pytest.approx(1, abs=1e-4)
+    history = np.repeat(features[9:10], len(every_leaf), axis=0)
+    assert (10 ** model.log_probabilities(every_leaf, history)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_the_table_grows_with_the_training_tokens_within_its_memory_bound(spark):
@@ -109,6 +143,6 @@ def test_the_table_grows_with_the_training_tokens_within_its_memory_bound(spark)
         bounded = model(10**10, table_bytes=table_bytes)
         assert 0.8 * table_bytes < bounded.weights.nbytes + bounded.visits.nbytes <= table_bytes
         largest_hash = np.full((1, 1), 0xFFFFFFFF, np.uint32)
-        assert np.isfinite(bounded.log_shares(np.array([0]), largest_hash)).all()
+        assert np.isfinite(bounded.log_probabilities(np.array([0]), largest_hash)).all()
     with pytest.raises(ValueError, match="at least"):
         model(1, table_bytes=1000)
