@@ -1,12 +1,14 @@
 """Approximate nearest neighbours with learned partitions (after Dong et al., "Neural LSH", 2020).
 
 The neighbour graph of a sample is cut into balanced parts with few edges between them, and a small
-network learns to tell from a vector which parts its neighbours lie in. Every vector is stored in its
-most probable part. A query visits its most probable parts, whose vectors are reranked exactly. How
-many parts that takes depends on the data, so it is measured against brute force over all vectors.
+network learns to tell from a vector which parts its neighbours lie in. Every vector goes to its most
+probable part, and a part that gets many is divided in the same way again, so the cells grow in number
+with the table. A query visits its most probable cells, whose vectors are reranked exactly. How
+many cells that takes depends on the data, so it is measured against brute force over all vectors.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,17 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelight.llm.arrays import expand
+from queuelight.llm.arrays import bounds_of, expand
 from queuelight.llm.vectors import (
     Cells,
     Vectors,
     best_matches,
-    cell_lists,
     matrix_of,
+    numbered_by,
     ranked,
     sample_of,
     usable_vectors,
 )
+from queuelight.workspace import stage
 
 _NEIGHBOURS = 10
 _SAMPLE_ROWS_PER_PART = 64
@@ -40,6 +43,18 @@ class Router:
 
     layers: list[np.ndarray]
 
+    @classmethod
+    def dividing(cls, sample: np.ndarray, parts: int) -> "Router":
+        """Partition the neighbour graph of a sample, into fewer ``parts`` if it is small, and learn the partition."""
+        directions = _directions(sample)
+        parts = max(min(parts, len(directions) // _SAMPLE_ROWS_PER_PART), 1)
+        targets = np.ones((len(directions), 1), np.float32)
+        if parts > 1:
+            neighbours = neighbour_graph(directions, _NEIGHBOURS)
+            part = balanced_parts(directions, neighbours, parts)
+            targets = np.eye(parts, dtype=np.float32)[np.column_stack([part, part[neighbours]])].mean(axis=1)
+        return cls.train(directions, targets)
+
     @classmethod
     def train(cls, directions: np.ndarray, targets: np.ndarray, seed: int = 0) -> "Router":
         """Fit the softmax to ``targets``, one distribution over the parts per row, with Adam."""
@@ -62,48 +77,88 @@ class Router:
                 layer -= rate * mean / (np.sqrt(square) + 1e-8)
         return router
 
-    def preferences(self, matrix: np.ndarray) -> np.ndarray:
-        """For each vector, all parts from the most probable to the least."""
-        return np.argsort(-self._forward(_directions(matrix))[1], axis=1, kind="stable")
+    @property
+    def parts(self) -> int:
+        return len(self.layers[-1])
+
+    def log_probabilities(self, matrix: np.ndarray) -> np.ndarray:
+        _, logits = self._forward(_directions(matrix))
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
     def _forward(self, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(directions @ self.layers[0] + self.layers[1], 0)
         return hidden, hidden @ self.layers[2] + self.layers[3]
 
 
+@dataclass(frozen=True)
+class RouterTree:
+    """The ``top`` router, and those ``below`` it for the parts that are divided again. Its leaves are the cells."""
+
+    top: Router
+    below: dict[int, Router]
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """Where each part's cells begin, and then their number."""
+        return bounds_of([self.below[part].parts if part in self.below else 1 for part in range(self.top.parts)])
+
+    def homes(self, matrix: np.ndarray) -> np.ndarray:
+        """The cell that each vector is stored in: the most probable one of its most probable part."""
+        parts = self.top.log_probabilities(matrix).argmax(axis=1)
+        cells = self.bounds[parts]
+        for part, router in self.below.items():
+            cells[parts == part] += router.log_probabilities(matrix[parts == part]).argmax(axis=1)
+        return cells
+
+    def preferences(self, matrix: np.ndarray) -> np.ndarray:
+        """For each vector, all cells from the most probable to the least."""
+        bounds = self.bounds
+        logs = np.repeat(self.top.log_probabilities(matrix), np.diff(bounds), axis=1)
+        for part, router in self.below.items():
+            logs[:, bounds[part] : bounds[part + 1]] += router.log_probabilities(matrix)
+        return np.argsort(-logs, axis=1, kind="stable")
+
+    def assigned(self, vectors: DataFrame) -> DataFrame:
+        def homes(lists: pa.Array) -> pa.Array:
+            return pa.array(self.homes(matrix_of(lists)), pa.int32())
+
+        return vectors.withColumn("cell", F.arrow_udf(homes, "int")("vector"))
+
+
 @dataclass(frozen=True)
 class LearnedIndex:
-    """All :func:`usable_vectors` but zero vectors, each stored in the part that the router prefers for it."""
+    """All :func:`usable_vectors` but zero vectors, each stored in the cell that the routers prefer for it."""
 
-    router: Router
+    router: RouterTree
     cells: Cells
     dimension: int
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, parts: int = 64, sample_rows: int = 8192, shard_rows: int = 16_384
+        cls,
+        embeddings: DataFrame,
+        parts: int = 64,
+        sample_rows: int = 8192,
+        cell_rows: int = 2048,
+        shard_rows: int | None = None,
     ) -> "LearnedIndex":
-        """Learn at most ``parts`` from at most ``sample_rows`` vectors, and index every vector."""
-        vectors, dimension = _directed(embeddings)
-        directions = _directions(sample_of(vectors, sample_rows, dimension).matrix)
-        parts = max(min(parts, len(directions) // _SAMPLE_ROWS_PER_PART), 1)
-        targets = np.ones((len(directions), 1), np.float32)
-        if parts > 1:
-            neighbours = neighbour_graph(directions, _NEIGHBOURS)
-            part = balanced_parts(directions, neighbours, parts)
-            targets = np.eye(parts, dtype=np.float32)[np.column_stack([part, part[neighbours]])].mean(axis=1)
-        router = Router.train(directions, targets)
+        """Index every vector. Each router learns at most ``parts`` from at most ``sample_rows`` vectors.
 
-        def preferred(lists: pa.Array) -> pa.Array:
-            return pa.array(router.preferences(matrix_of(lists))[:, 0], pa.int32())
-
-        assigned = vectors.withColumn("cell", F.arrow_udf(preferred, "int")("vector"))
-        return cls(router, Cells.store(assigned, parts, shard_rows), dimension)
+        Once the parts average more than ``cell_rows``, each is divided, in a task of its own, into cells of that size.
+        """
+        vectors, dimension = _directed(embeddings)
+        router = RouterTree(Router.dividing(sample_of(vectors, sample_rows, dimension).matrix, parts), {})
+        if vectors.count() > cell_rows * router.top.parts:
+            in_parts = stage(router.assigned(vectors))
+            router = RouterTree(router.top, _lower_routers(in_parts, parts, sample_rows, cell_rows))
+        numbered = numbered_by(router.assigned(vectors), "cell")
+        return cls(router, Cells.store(numbered, router.bounds[-1], dimension, shard_rows), dimension)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96, trial_queries: int = 256) -> DataFrame:
-        """For each query, the ``k`` other ids with the highest inner product in the parts that it visits.
+        """For each query, the ``k`` other ids with the highest inner product in the cells that it visits.
 
-        Queries are cleaned like the indexed vectors. Each visits as many parts as give the wanted
+        Queries are cleaned like the indexed vectors. Each visits as many cells as give the wanted
         ``recall`` on at most ``trial_queries`` of them, and more if those hold fewer than ``k`` candidates.
         The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact inner product.
         Ties go to the smaller id. With fewer than ``k`` candidates in the index, all are listed.
@@ -113,16 +168,18 @@ class LearnedIndex:
         curve = self.recall_by_probes(sample_of(asking, trial_queries, self.dimension), k)
         probes = int(np.searchsorted(curve, recall)) + 1
 
-        def visited(lists: pa.Array) -> pa.Array:
-            order = router.preferences(matrix_of(lists))
+        def visited(block: Vectors) -> np.ndarray:
+            order = router.preferences(block.matrix)
             wanted = (np.arange(len(sizes)) < probes) | (np.cumsum(sizes[order], axis=1) - sizes[order] <= k)
-            return cell_lists(np.take_along_axis(wanted, np.argsort(order, axis=1), axis=1))
+            return np.take_along_axis(wanted, np.argsort(order, axis=1), axis=1)
+
+        def rerank(_cell: int, members: Vectors) -> partial:
+            return partial(best_matches, candidates=members, k=k)
 
-        routed = asking.withColumns({"cells": F.arrow_udf(visited, "array<int>")("vector"), "floor": F.lit(-np.inf)})
-        return ranked(self.cells.search(routed, lambda _, shard: partial(best_matches, candidates=shard, k=k)), k)
+        return ranked(self.cells.search(asking.withColumn("floor", F.lit(-np.inf)), visited, rerank, k), k)
 
     def recall_by_probes(self, trial: Vectors, k: int) -> np.ndarray:
-        """The share of the true ``k`` nearest of some queries that lies in their first 1, 2, … parts."""
+        """The share of the true ``k`` nearest of some queries that lies in their first 1, 2, … cells."""
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -139,6 +196,22 @@ class LearnedIndex:
         return np.cumsum(np.bincount(turns, minlength=len(self.cells.sizes))) / max(len(turns), 1)
 
 
+def _lower_routers(in_parts: DataFrame, parts: int, sample_rows: int, cell_rows: int) -> dict[int, Router]:
+    """A router for each part (the ``cell`` so far) of more than ``cell_rows``, learned from a sample of its vectors."""
+
+    def learn(drawn: pa.Table) -> pa.Table:
+        sample, wanted = drawn.sort_by("lot")[:sample_rows], math.ceil(drawn["count"][0].as_py() / cell_rows)
+        router = Router.dividing(matrix_of(sample["vector"]), min(wanted, parts))
+        return pa.table({"cell": drawn["cell"][:1], "layers": [pickle.dumps(router.layers)]})
+
+    # One row for each part at most.
+    sizes = F.broadcast(in_parts.groupBy("cell").count().where(F.col("count") > cell_rows))
+    sized = in_parts.join(sizes, "cell").withColumn("lot", F.xxhash64("id"))
+    learned = sized.where(F.pmod("lot", "count") < sample_rows).groupBy("cell")
+    found = learned.applyInArrow(learn, "cell int, layers binary").collect()
+    return {part: Router(pickle.loads(layers)) for part, layers in sorted(found)}
+
+
 def neighbour_graph(directions: np.ndarray, degree: int) -> np.ndarray:
     """For each row, the ``degree`` other rows at the smallest angle."""
     neighbours = np.empty((len(directions), degree), np.intp)

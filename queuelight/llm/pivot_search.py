@@ -7,9 +7,9 @@ searches the ring it falls in, which gives it a score to beat. It then visits on
 bound reaches that score, and within each expands thin annuli, best bound first, until none does.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,98 +22,127 @@ from queuelight.llm.vectors import (
     Matches,
     Vectors,
     best_matches,
-    cell_lists,
     matrix_of,
+    numbered_by,
     ranked,
     sample_of,
     usable_vectors,
 )
 from queuelight.workspace import stage
 
-_RINGS = 2
 _ANNULUS_ROWS = 256
-_SAMPLE_ROWS_PER_PIVOT = 128
+_SAMPLE_ROWS_PER_PIVOT = 32
+# Beyond so many, rings grow thicker instead, which bounds the table of their bounds that travels with the queries.
+_MOST_RINGS = 1 << 18
 
 
 @dataclass(frozen=True)
-class PivotIndex:
-    """A cell is one ring around one pivot. Its ``spans`` are its least and greatest distance and longest vector."""
+class Rings:
+    """For each ring: the ``pivot`` it lies around, its ``inner`` and ``outer`` distance, and its ``longest`` vector."""
 
     pivots: np.ndarray
-    ring_edges: np.ndarray
+    pivot: np.ndarray
+    inner: np.ndarray
+    outer: np.ndarray
+    longest: np.ndarray
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and ring, a score that no vector in the ring exceeds."""
+        length, nearest = np.linalg.norm(queries, axis=1, keepdims=True), self._gaps(self._distances(queries))
+        by_distance = (length**2 + self.longest**2 - nearest**2) / 2
+        by_pivot = (queries @ self.pivots.T)[:, self.pivot] + length * self.outer
+        slack = ROUNDING * (length + self.longest + np.linalg.norm(self.pivots, axis=1)[self.pivot]) ** 2
+        return np.minimum(np.minimum(by_distance, by_pivot), length * self.longest) + slack
+
+    def homes(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and ring, whether it is the one that the query falls in or next to."""
+        away = self._distances(queries)
+        gaps = np.where(away == away.min(axis=1, keepdims=True), self._gaps(away), np.inf)
+        return np.arange(len(self.pivot)) == gaps.argmin(axis=1)[:, None]
+
+    def _distances(self, queries: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.linalg.norm(queries - pivot, axis=1) for pivot in self.pivots])[:, self.pivot]
+
+    def _gaps(self, away: np.ndarray) -> np.ndarray:
+        """By the triangle inequality, how near to queries at these distances from its pivot a ring comes."""
+        return np.maximum(np.maximum(away - self.outer, self.inner - away), 0)
+
+
+@dataclass(frozen=True)
+class PivotIndex:
+    """The vectors in the order of their keys. Each cell is one of the ``rings``."""
+
+    rings: Rings
     cells: Cells
-    spans: np.ndarray
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, pivots: int = 16, sample_rows: int = 8192, shard_rows: int = 16_384
+        cls, embeddings: DataFrame, ring_rows: int = 4096, sample_rows: int = 32_768, shard_rows: int | None = None
     ) -> "PivotIndex":
-        """Index all :func:`usable_vectors`. The pivots are k-means centres of at most ``sample_rows`` of them.
+        """Index all :func:`usable_vectors`. No parameter has any bearing on the results.
 
-        No parameter has any bearing on the results.
+        The pivots are k-means centres of at most ``sample_rows`` vectors, and grow in number with the root of the
+        table. Around each, the vectors are cut by distance into rings of about ``ring_rows`` with bounds of their own.
         """
         vectors, dimension = usable_vectors(embeddings)
-        sample = sample_of(vectors, sample_rows, dimension).matrix.astype(np.float64)
-        centres = _k_means(sample, min(pivots, len(sample) // _SAMPLE_ROWS_PER_PIVOT + 1))
-        nearest, distance = _keys(centres, sample)
-        around = [np.append(distance[nearest == pivot], 0) for pivot in range(len(centres))]
-        edges = np.array([np.quantile(distances, np.arange(1, _RINGS) / _RINGS) for distances in around])
-
-        keyed = vectors.withColumn("key", _key_column(centres, edges)).select("id", "vector", "key.*")
-        cells = Cells.store(keyed, len(centres) * _RINGS, shard_rows)
-        measured = cells.table.groupBy("cell").agg(F.min("distance"), F.max("distance"), F.max("length")).toArrow()
-        spans = np.zeros((3, len(cells.sizes)))
-        spans[:, measured["cell"].to_numpy()] = [column.to_numpy() for column in measured.columns[1:]]
-        return cls(centres, edges, cells, spans)
+        size = vectors.count()
+        count = min(math.isqrt(size) // 2, sample_rows // _SAMPLE_ROWS_PER_PIVOT) + 1
+        sample = sample_of(vectors, min(2 * _SAMPLE_ROWS_PER_PIVOT * count, sample_rows), dimension)
+        pivots = _k_means(sample.matrix.astype(np.float64), count)
+
+        keyed = vectors.withColumn("key", _key_column(pivots)).select("id", "vector", "key.*")
+        stretch = F.expr(f"number div {max(ring_rows, size // _MOST_RINGS + 1)}")
+        ordered = numbered_by(keyed, "pivot", "distance").withColumn("ring", F.col("pivot") + stretch)
+        spans = F.min("pivot"), F.min("distance"), F.max("distance"), F.max("length")
+        measured = ordered.groupBy("ring").agg(*spans).toArrow().sort_by("ring")
+        numbers, *columns = (column.to_numpy() if size else np.zeros(1, int) for column in measured.columns)
+        names = pa.table({"ring": numbers, "cell": np.arange(len(numbers), dtype=np.int32)})
+        in_cells = ordered.join(F.broadcast(embeddings.sparkSession.createDataFrame(names)), "ring")
+        cells = Cells.store(in_cells.select("number", "id", "vector", "cell"), len(numbers), dimension, shard_rows)
+        return cls(Rings(pivots, *columns), cells)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """For each of the :func:`usable_vectors` in ``queries``, the ``k`` other ids with the highest inner product.
 
-        The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, which is an exact integer
-        for integer vectors. Ties go to the smaller id. With fewer than ``k`` candidates all are listed.
+        The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, which is an exact integer for
+        integer vectors and an error beyond 64 bits. Ties go to the smaller id. With fewer than ``k`` candidates
+        all are listed.
         """
-        pivots, ring_bounds = self.pivots, self.ring_bounds()
-        search_shard = partial(_search_annuli, pivots, k)
-        asking, _ = usable_vectors(queries, pivots.shape[1])
-        asking = stage(asking.withColumn("home", _key_column(pivots, self.ring_edges)["cell"]))
-        going_home = asking.withColumns({"cells": F.array("home"), "floor": F.lit(-np.inf)})
-        at_home = stage(ranked(self.cells.search(going_home, search_shard), k))
-
-        def promising(vectors: pa.Array, floors: pa.Array, homes: pa.Array) -> pa.Array:
-            bounds = ring_bounds(matrix_of(vectors))
-            away = np.arange(bounds.shape[1]) != homes.to_numpy()[:, None]
-            return cell_lists(away & (bounds >= floors.to_numpy()[:, None]))
+        rings = self.rings
+
+        def search_ring(cell: int, members: Vectors) -> Callable[[Vectors], Matches]:
+            return _search_annuli(rings.pivots[rings.pivot[cell]], members, k)
+
+        def promising(block: Vectors) -> np.ndarray:
+            return ~rings.homes(block.matrix) & (rings.bounds(block.matrix) >= block.floors[:, None])
 
+        asking, _ = usable_vectors(queries, rings.pivots.shape[1])
+        going_home = asking.withColumn("floor", F.lit(-np.inf))
+        at_home = self.cells.search(going_home, lambda block: rings.homes(block.matrix), search_ring, k)
+        at_home = stage(ranked(at_home, k))
         to_beat = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
         going_on = asking.join(to_beat, "id", "left").withColumn("floor", F.coalesce("score", F.lit(-np.inf)))
-        going_on = going_on.withColumn("cells", F.arrow_udf(promising, "array<int>")("vector", "floor", "home"))
-        return ranked(self.cells.search(going_on, search_shard).unionByName(at_home.drop("rank")), k)
+        return ranked(self.cells.search(going_on, promising, search_ring, k).unionByName(at_home.drop("rank")), k)
 
-    def ring_bounds(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function, fit to travel with a task, from a matrix of queries to their highest possible score per cell."""
-        rings = list(zip(self.pivots, np.split(self.spans, len(self.pivots), axis=1), strict=True))
-        return lambda queries: np.hstack([_highest_scores(queries, pivot, *spans) for pivot, spans in rings])
 
-
-def _search_annuli(pivots: np.ndarray, k: int, cell: int, shard: Vectors) -> Callable[[Vectors], Matches]:
-    pivot = pivots[cell // _RINGS]
-    distance = np.linalg.norm(shard.matrix - pivot, axis=1)
+def _search_annuli(pivot: np.ndarray, members: Vectors, k: int) -> Callable[[Vectors], Matches]:
+    distance = np.linalg.norm(members.matrix - pivot, axis=1)
     order = np.argsort(distance, kind="stable")
-    shard, distance = shard[order], distance[order]
+    members, distance = members[order], distance[order]
     firsts = np.arange(0, len(order), _ANNULUS_ROWS)
     outer = np.maximum.reduceat(distance, firsts)
-    longest = np.maximum.reduceat(np.linalg.norm(shard.matrix, axis=1), firsts)
+    longest = np.maximum.reduceat(np.linalg.norm(members.matrix, axis=1), firsts)
+    annuli = Rings(pivot[None], np.zeros(len(firsts), int), distance[firsts], outer, longest)
 
     def search(queries: Vectors) -> Matches:
-        bounds = _highest_scores(queries.matrix, pivot, distance[firsts], outer, longest)
+        bounds = annuli.bounds(queries.matrix)
         queries = Vectors(queries.ids, queries.matrix, queries.floors.copy())
-        best = best_matches(queries, shard[:0], k)
+        best = best_matches(queries, members[:0], k)
         for annulus in np.argsort(-bounds.mean(axis=0)):
             hopeful = np.flatnonzero(bounds[:, annulus] >= queries.floors)
             if len(hopeful):
-                new = best_matches(queries[hopeful], shard[firsts[annulus] : firsts[annulus] + _ANNULUS_ROWS], k)
-                pairs = (best.rows, hopeful[new.rows]), (best.ids, new.ids), (best.scores, new.scores)
-                best = Matches(*map(np.concatenate, pairs)).best(k)
+                new = best_matches(queries[hopeful], members[firsts[annulus] : firsts[annulus] + _ANNULUS_ROWS], k)
+                best = Matches.united([best, Matches(hopeful[new.rows], new.ids, new.scores)]).best(k)
                 held = np.bincount(best.rows, minlength=len(queries.ids))
                 full = held == k
                 queries.floors[full] = np.maximum(queries.floors[full], best.scores[np.cumsum(held)[full] - 1])
@@ -122,38 +151,25 @@ def _search_annuli(pivots: np.ndarray, k: int, cell: int, shard: Vectors) -> Cal
     return search
 
 
-def _highest_scores(
-    queries: np.ndarray, pivot: np.ndarray, inner: np.ndarray, outer: np.ndarray, longest: np.ndarray
-) -> np.ndarray:
-    """For each query and each annulus around a pivot, a score that no vector in the annulus exceeds."""
-    length, away = (np.linalg.norm(vectors, axis=1, keepdims=True) for vectors in (queries, queries - pivot))
-    nearest = np.maximum(np.maximum(away - outer, inner - away), 0)
-    by_distance = (length**2 + longest**2 - nearest**2) / 2
-    by_pivot = (queries @ pivot)[:, None] + length * outer
-    slack = ROUNDING * (length + longest + np.linalg.norm(pivot)) ** 2
-    return np.minimum(np.minimum(by_distance, by_pivot), length * longest) + slack
-
-
-def _key_column(pivots: np.ndarray, ring_edges: np.ndarray) -> Column:
+def _key_column(pivots: np.ndarray) -> Column:
     def key(vectors: pa.Array) -> pa.Array:
         matrix = matrix_of(vectors).astype(np.float64)
-        nearest, distance = _keys(pivots, matrix)
-        cell = nearest * _RINGS + (distance[:, None] > ring_edges[nearest]).sum(axis=1)
-        fields = [cell.astype(np.int32), distance, np.linalg.norm(matrix, axis=1)]
-        return pa.StructArray.from_arrays(fields, ["cell", "distance", "length"])
+        nearest = _nearest(pivots, matrix)
+        fields = [nearest, np.linalg.norm(matrix - pivots[nearest], axis=1), np.linalg.norm(matrix, axis=1)]
+        return pa.StructArray.from_arrays(fields, ["pivot", "distance", "length"])
 
-    return F.arrow_udf(key, "struct<cell: int, distance: double, length: double>")("vector")
+    return F.arrow_udf(key, "struct<pivot: bigint, distance: double, length: double>")("vector")
 
 
-def _keys(pivots: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    nearest = ((pivots**2).sum(axis=1) - 2 * matrix @ pivots.T).argmin(axis=1)
-    return nearest, np.linalg.norm(matrix - pivots[nearest], axis=1)
+def _nearest(pivots: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    blocks = np.split(matrix, range(2048, len(matrix), 2048))
+    return np.concatenate([((pivots**2).sum(axis=1) - 2 * block @ pivots.T).argmin(axis=1) for block in blocks])
 
 
 def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
     centres = sample[:count].copy() if len(sample) else np.zeros((1, sample.shape[1]))
     for _ in range(10):
-        nearest, _ = _keys(centres, sample)
+        nearest = _nearest(centres, sample)
         for centre in np.unique(nearest):
             centres[centre] = sample[nearest == centre].mean(axis=0)
     return centres

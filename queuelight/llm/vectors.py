@@ -3,17 +3,22 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelight.llm.arrays import expand, lists_of
+from queuelight.llm.arrays import bounds_of, expand, lists_of
+from queuelight.operators.windows import number_rows
 from queuelight.workspace import stage
 
+_SHARD_BYTES = 64 << 20
 _QUERIES_AT_ONCE = 256
+_CANDIDATES_AT_ONCE = 8192
+# Queries are routed in blocks that make at most this many pairs with the cells.
+_ROUTED_PAIRS = 1 << 22
 _LARGEST_COMPONENT = 1e150
 # Far above the relative rounding error of a double-precision inner product.
 ROUNDING = 1e-9
@@ -50,9 +55,15 @@ class Matches:
         kept = order[expand(np.bincount(self.rows))[1] < k]
         return Matches(self.rows[kept], self.ids[kept], self.scores[kept])
 
+    @classmethod
+    def united(cls, parts: Sequence["Matches"]) -> "Matches":
+        return cls(*(np.concatenate([getattr(part, name) for part in parts]) for name in ("rows", "ids", "scores")))
+
 
-# Made from a cell's number and the vectors of one of its shards; answers a block of queries.
-ShardSearch = Callable[[int, Vectors], Callable[[Vectors], Matches]]
+# Made from a cell's number and some of its vectors; answers a block of queries.
+CellSearch = Callable[[int, Vectors], Callable[[Vectors], Matches]]
+# Tells, for each query of a block and each cell, whether the query visits the cell.
+Routing = Callable[[Vectors], np.ndarray]
 
 
 def usable_vectors(rows: DataFrame, dimension: int | None = None, keep: Sequence[str] = ()) -> tuple[DataFrame, int]:
@@ -131,50 +142,101 @@ def best_matches(queries: Vectors, candidates: Vectors, k: int) -> Matches:
 
 @dataclass(frozen=True)
 class Cells:
-    """A stored table of ``id``, ``vector`` and ``cell``. A cell of more than ``shard_rows`` is searched in shards."""
+    """A stored table of ``id``, ``vector`` and ``cell``, whose rows have a ``number`` from 0 in the order of the cells.
+
+    So many consecutive rows make a shard, which holds several small cells or a piece of a large one.
+    """
 
     table: DataFrame
     sizes: np.ndarray
     shard_rows: int
 
     @classmethod
-    def store(cls, assigned: DataFrame, cells: int, shard_rows: int) -> "Cells":
-        table = stage(assigned)
+    def store(cls, numbered: DataFrame, cells: int, dimension: int, shard_rows: int | None) -> "Cells":
+        """By default a shard is as large as a task can well hold, unless that would leave cores idle."""
+        table = stage(numbered)
         counted = table.groupBy("cell").count().toArrow()
         sizes = np.bincount(counted["cell"].to_numpy(), counted["count"].to_numpy(), cells).astype(np.int64)
-        return cls(table, sizes, shard_rows)
+        per_core = int(sizes.sum()) // table.sparkSession.sparkContext.defaultParallelism
+        return cls(table, sizes, shard_rows or min(_SHARD_BYTES // (8 * dimension), per_core) + 1)
 
-    def search(self, routed: DataFrame, search_shard: ShardSearch) -> DataFrame:
-        """Take each query (``id``, ``vector``, ``floor``) to every shard of its ``cells``, and gather the matches.
+    def search(self, queries: DataFrame, routing: Routing, search_cell: CellSearch, k: int) -> DataFrame:
+        """Take each query (``id``, ``vector``, ``floor``) to its cells, and gather its ``k`` best matches per shard.
 
-        A task holds one shard at a time, and its queries stream past it in blocks.
+        A block of queries sends each shard one packet, in which a query stands once however many cells
+        it visits there. A task holds one shard at a time, and the packets stream past it.
         """
-        shards = F.get(F.lit(-(-self.sizes // self.shard_rows)), "cell")
-        stored = self.table.select("cell", F.pmod(F.xxhash64("id"), shards).alias("shard"), "id", "vector")
-        asking = routed.withColumn("cell", F.explode("cells")).where(shards > 0)
-        every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-        asking = asking.select("cell", every_shard, "id", "vector", "floor")
-        both = stored.unionByName(asking, allowMissingColumns=True).withColumn("asks", F.col("floor").isNotNull())
+        sizes, shard_rows = self.sizes, self.shard_rows
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            at_once = _ROUTED_PAIRS // len(sizes) + 1
+            for block in (batch.slice(first, at_once) for batch in batches for first in range(0, len(batch), at_once)):
+                yield from _packets(asking := Vectors.of(block), routing(asking), sizes, shard_rows)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, search = None, None
-            for (cell, shard, asks), runs in groupby(_runs(batches), lambda run: run[0]):
+            searches = {}
+            for (_, asks), runs in groupby(_runs(batches), lambda run: run[0]):
                 if not asks:
-                    held = (cell, shard)
-                    search = search_shard(cell, Vectors.of(pa.Table.from_batches([rows for _, rows in runs])))
-                elif held == (cell, shard):
-                    for _, rows in runs:
-                        for first in range(0, rows.num_rows, _QUERIES_AT_ONCE):
-                            queries = Vectors.of(rows.slice(first, _QUERIES_AT_ONCE))
-                            found = search(queries)
-                            columns = [queries.ids[found.rows], found.ids, found.scores]
-                            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-        score_type = both.schema["vector"].dataType.elementType.simpleString()
-        in_order = both.repartition("cell", "shard").sortWithinPartitions("cell", "shard", "asks")
+                    searches = _searches_by_cell(pa.Table.from_batches([rows for _, rows in runs]), search_cell)
+                else:
+                    yield from (_answer(packet, searches, k) for _, rows in runs for packet in rows["packet"])
+
+        own_type, stored_type = (rows.schema["vector"].dataType.elementType for rows in (queries, self.table))
+        score_type = own_type.simpleString() if own_type == stored_type else "double"
+        packet = f"ids: array<bigint>, matrix: array<{own_type.simpleString()}>, floors: array<double>"
+        packets = queries.mapInArrow(send, f"shard int, packet struct<{packet}, rows: array<int>, cells: array<int>>")
+        stored = self.table.select(F.expr(f"int(number div {shard_rows}) AS shard"), "cell", "id", "vector")
+        both = stored.unionByName(packets, allowMissingColumns=True).withColumn("asks", F.col("packet").isNotNull())
+        shards = max(-(-int(sizes.sum()) // shard_rows), 1)
+        in_order = both.repartitionById(shards, "shard").sortWithinPartitions("shard", "asks", "cell")
         return in_order.mapInArrow(answer, f"query_id bigint, vec_id bigint, score {score_type}")
 
 
+def numbered_by(vectors: DataFrame, *order: str) -> DataFrame:
+    """The vectors in this order and then by id, with their ``number`` from 0."""
+    return number_rows(stage(vectors), [*order, "id"], "number").withColumn("number", F.col("number") - 1)
+
+
+def _packets(queries: Vectors, wanted: np.ndarray, sizes: np.ndarray, shard_rows: int) -> Iterator[pa.RecordBatch]:
+    """For each shard that is visited: its queries, and the pairs of one's place among them and a cell, by cell."""
+    bounds = bounds_of(sizes)
+    first_shard, last_shard = bounds[:-1] // shard_rows, (bounds[1:] - 1) // shard_rows
+    cells, rows = np.nonzero((wanted & (sizes > 0)).T)
+    visit, nth = expand((last_shard - first_shard + 1)[cells])
+    shards = first_shard[cells[visit]] + nth
+    order = np.argsort(shards, kind="stable")
+    numbers, firsts = np.unique(shards[order], return_index=True)
+    for shard, visits in zip(numbers, np.split(visit[order], firsts)[1:], strict=True):
+        distinct, places = np.unique(rows[visits], return_inverse=True)
+        own = queries[distinct]
+        fields = {"ids": own.ids, "matrix": own.matrix.ravel(), "floors": own.floors}
+        fields |= {"rows": places.astype(np.int32), "cells": cells[visits].astype(np.int32)}
+        packet = pa.StructArray.from_arrays([lists_of(values, [len(values)]) for values in fields.values()], [*fields])
+        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "packet": packet})
+
+
+def _searches_by_cell(shard: pa.Table, search_cell: CellSearch) -> dict[int, list[Callable[[Vectors], Matches]]]:
+    vectors, (cells, sizes) = Vectors.of(shard), np.unique(shard["cell"], return_counts=True)
+    searches, step = {}, _CANDIDATES_AT_ONCE
+    for cell, (first, end) in zip(cells.tolist(), pairwise(bounds_of(sizes)), strict=True):
+        searches[cell] = [search_cell(cell, vectors[at : min(at + step, end)]) for at in range(first, end, step)]
+    return searches
+
+
+def _answer(packet: pa.StructScalar, searches: dict, k: int) -> pa.RecordBatch:
+    ids, matrix, floors, rows, cells = (values.values.to_numpy() for values in packet.values())
+    queries, found = Vectors(ids, matrix.reshape(len(ids), -1), floors), []
+    visited, firsts = np.unique(cells, return_index=True)
+    for cell, visitors in zip(visited.tolist(), np.split(rows, firsts)[1:], strict=True):
+        for some in np.split(visitors, range(_QUERIES_AT_ONCE, len(visitors), _QUERIES_AT_ONCE)):
+            for matches in (search(queries[some]) for search in searches[cell]):
+                found.append(Matches(some[matches.rows], matches.ids, matches.scores))
+        if sum(len(matches.rows) for matches in found) > 8 * k * len(ids):
+            found = [Matches.united(found).best(k)]
+    best = Matches.united(found).best(k)
+    return pa.record_batch([ids[best.rows], best.ids, best.scores], ["query_id", "vec_id", "score"])
+
+
 def ranked(matches: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best matches as ``query_id``, ``rank``, ``vec_id``, ``score`` and any further columns."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -182,14 +244,9 @@ def ranked(matches: DataFrame, k: int) -> DataFrame:
     return matches.select("query_id", rank, *matches.drop("query_id").columns).where(F.col("rank") <= k)
 
 
-def cell_lists(wanted: np.ndarray) -> pa.ListArray:
-    """For each row of a boolean matrix, the numbers of its true columns."""
-    return lists_of(np.nonzero(wanted)[1].astype(np.int32), wanted.sum(axis=1))
-
-
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
     for batch in batches:
-        keys = np.column_stack([np.asarray(batch[name]) for name in ("cell", "shard", "asks")])
+        keys = np.column_stack([np.asarray(batch[name]) for name in ("shard", "asks")])
         firsts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
         for first, end in zip(firsts, [*firsts[1:], len(keys)], strict=False):
             yield tuple(keys[first].tolist()), batch[first:end]

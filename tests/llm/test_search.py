@@ -32,7 +32,7 @@ def test_the_pivot_index_is_exact_with_ties_zeros_and_unequal_lengths(spark):
     matrix[::3], matrix[50::500] = matrix[0], 0
     matrix[1::400] *= 10**6
     table = embeddings(spark, enumerate(matrix.tolist()), "bigint")
-    index = PivotIndex.build(table, shard_rows=600)
+    index = PivotIndex.build(table, ring_rows=350, shard_rows=600)
     assert rows_of(index.search(table.where("vec_id % 25 = 0"), k=10)) == list(by_brute_force(matrix, 25, 10))
 
 
@@ -40,7 +40,27 @@ def test_bounds_rule_out_most_rings_of_clustered_vectors(spark):
     matrix = clustered(3000, 2)
     index = PivotIndex.build(embeddings(spark, enumerate(matrix.tolist())))
     tenth_best = np.sort(matrix[:50] @ matrix.T, axis=1)[:, -10:-9]
-    assert (index.ring_bounds()(matrix[:50]) >= tenth_best).mean() < 0.35
+    assert (index.rings.bounds(matrix[:50]) >= tenth_best).mean() < 0.35
+
+
+def test_the_share_of_a_table_that_a_query_visits_falls_as_the_table_grows(spark):
+    def shares_visited(rows):
+        random = np.random.default_rng(5)
+        matrix = random.normal(size=(200, 8))[random.integers(200, size=rows)] + 0.1 * random.normal(size=(rows, 8))
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        table, trial = embeddings(spark, enumerate(matrix.tolist())), Vectors(np.arange(100), matrix[:100])
+        exact = PivotIndex.build(table, ring_rows=200)
+        learned = LearnedIndex.build(table, parts=8, sample_rows=1000, cell_rows=200)
+
+        truth = {(query, other) for query, _, other, _ in by_brute_force(matrix, rows // 100, 10)}
+        for index, recall in ((exact, 1), (learned, 0.92)):
+            found = index.search(table.where(F.col("vec_id") % (rows // 100) == 0), k=10)
+            assert len(truth.intersection(rows_of(found, "query_id", "vec_id"))) >= recall * len(truth)
+        hopeful = exact.rings.bounds(trial.matrix) >= np.sort(trial.matrix @ matrix.T, axis=1)[:, -11, None]
+        curve = learned.recall_by_probes(trial, 10)
+        return (hopeful @ exact.cells.sizes).mean() / rows, (np.searchsorted(curve, 0.96) + 1) / len(curve)
+
+    assert (np.array(shares_visited(16_000)) < 0.5 * np.array(shares_visited(1000))).all()
 
 
 @pytest.mark.parametrize("shape", ["clustered", "uniform"])
