@@ -1,7 +1,8 @@
 """The quality and toxicity classifiers on held-out texts, and their arithmetic against plain formulas."""
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from queuelight.llm.labelled import labelled_sample
 from queuelight.llm.quality import QualityModel, chunks_of, fit_quality
-from queuelight.llm.toxicity import BackoffModel, byte_grams, fit_toxicity
+from queuelight.llm.toxicity import BackoffModel, byte_grams, class_counts, fit_toxicity
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows_of
 
@@ -73,6 +74,26 @@ def test_the_sample_keeps_to_its_bounds_and_holds_whole_texts(spark):
     assert rows_of(labelled_sample(docs, labels, 99, 500), "text", "label") == [(t, n == 3) for n, t in rows[:50]]
 
 
+def test_the_network_is_a_plain_convolution_over_overlapping_chunks():
+    rng = random.Random(6)
+    texts = [" ".join(prose(rng, 70)), " ".join(junk(rng, 9)), "", "x" * 128, "é" * 120]
+    model = QualityModel.train(pa.array(texts), np.array([1, 0, 1, 0, 0]), 20)
+    w = model.weights
+
+    def traits(chunk):
+        embedded = w["embedding"][[*chunk, *[256] * (128 - len(chunk))]]
+        peaks = np.max([w["filters"] @ embedded[at : at + 4].ravel() for at in range(125)], axis=0)
+        return np.tanh((peaks + w["filter_bias"]) @ w["hidden"] + w["hidden_bias"])
+
+    def probability(data):
+        last = max(len(data) - 128, 0)
+        chunks = [traits(data[start : start + 128]) for start in {*range(0, last, 112), last}]
+        logit = np.append(np.mean(chunks, axis=0), np.max(chunks, axis=0)) @ w["output"] + w["output_bias"][0]
+        return 1 / (1 + math.exp(-logit))
+
+    assert model.probabilities(pa.array(texts)) == pytest.approx([probability(t.encode()) for t in texts], rel=1e-4)
+
+
 def test_the_network_gradients_match_finite_differences():
     rng = random.Random(4)
     texts, labels = pa.array([" ".join(prose(rng, 70)), " ".join(junk(rng, 30)), ""]), np.array([1, 0, 1])
@@ -85,23 +106,54 @@ def test_the_network_gradients_match_finite_differences():
         assert (above - below) / 2 == pytest.approx((gradients[name] * nudge).sum(), rel=1e-3, abs=1e-14), name
 
 
-def test_kneser_ney_matches_its_recursive_definition_and_sums_to_one():
-    rng = random.Random(5)
-    grams, _ = byte_grams(pa.array([" ".join(prose(rng, 150))]))
-    model = BackoffModel.kneser_ney(*np.unique(grams, return_counts=True))
-    counts = {7: Counter(int(gram).to_bytes(7) for gram in grams)}
-    for order in range(6, 0, -1):
-        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+def kneser_ney(highest):
+    """The probability of an n-gram's last byte by the recursive definition, from the counts of 7-byte n-grams."""
+    counts, following = highest, defaultdict(Counter)
+    for _ in range(7):
+        for gram, count in counts.items():
+            following[gram[:-1]][gram] = count
+        counts = Counter(gram[1:] for gram, count in counts.items() if count)
 
     def probability(gram):
         if not gram:
             return 1 / 256
-        rivals = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
-        shorter = probability(gram[1:])
-        discounted = max(counts[len(gram)][gram] - 0.75, 0)
-        return (discounted + 0.75 * len(rivals) * shorter) / sum(rivals) if rivals else shorter
+        rivals, shorter = following[gram[:-1]], probability(gram[1:])
+        freed = sum(min(count, 0.75) for count in rivals.values())
+        return (max(rivals[gram] - 0.75, 0) + freed * shorter) / rivals.total() if freed else shorter
+
+    return probability
 
-    unseen, _ = byte_grams(pa.array([" ".join(prose(rng, 12)) + " xyz"]))
-    assert np.exp(model.log_probabilities(unseen)) == pytest.approx([probability(int(g).to_bytes(7)) for g in unseen])
+
+def grams_of(text):
+    return [int(gram).to_bytes(7) for gram in byte_grams(pa.array([text]))[0]]
+
+
+def test_kneser_ney_matches_its_recursive_definition_and_sums_to_one():
+    rng = random.Random(5)
+    seen, new = " ".join(prose(rng, 150)), " ".join(prose(rng, 12)) + " xyz"
+    model = BackoffModel.kneser_ney(*np.unique(byte_grams(pa.array([seen]))[0], return_counts=True))
+    unseen, _ = byte_grams(pa.array([new]))
+    probability = kneser_ney(Counter(grams_of(seen)))
+    assert np.exp(model.log_probabilities(unseen)) == pytest.approx(list(map(probability, grams_of(new))))
     for gram in unseen[::5]:
         assert np.exp(model.log_probabilities(gram >> 8 << 8 | np.arange(256))).sum() == pytest.approx(1)
+
+
+def test_a_toxicity_score_follows_from_the_ratio_of_two_plain_models_with_shared_counts(spark):
+    rng = random.Random(7)
+    texts = [" ".join((insulting if n % 2 else prose)(rng, 30)) for n in range(84)]
+    labels = frame(spark, "doc_id bigint, label int", [(n, n % 2) for n in range(80)])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+
+    by_class = [list(map(grams_of, texts[label:80:2])) for label in (0, 1)]
+    tallies = [[Counter(gram for own in grams for gram in each(own)) for grams in by_class] for each in (list, set)]
+    grams = list(tallies[0][0] + tallies[0][1])
+    uses, holding = np.array([[[counts[gram] for gram in grams] for counts in tally] for tally in tallies])
+    counts = class_counts(uses, holding, np.array([[40], [40]]))
+    assert 0 < (counts != uses.sum(axis=0)).any(axis=0).mean() < 0.05
+    ordinary, toxic = (kneser_ney(dict(zip(grams, own.tolist(), strict=True))) for own in counts)
+
+    ratios = [np.mean([math.log(toxic(gram) / ordinary(gram)) for gram in grams_of(text)]) for text in texts[80:]]
+    expected = 1 / (1 + np.exp(-model.slope * np.arcsinh(np.array(ratios) / 0.01) - model.offset))
+    assert model.probabilities(pa.array(texts[80:])) == pytest.approx(expected, rel=1e-4)
+    assert (expected > 0.5).tolist() == [False, True, False, True]
