@@ -1,5 +1,7 @@
 """NumPy and Arrow idioms shared by the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -66,10 +68,18 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slic
 
 def text_batches(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` is small enough to be worked on at once."""
+    hand_back_memory()
     for batch in batches:
         for rows in text_slices(batch["text"], most_bytes):
             yield batch[rows]
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system. A Python worker serves one task after another, and would else keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -60, 60)))

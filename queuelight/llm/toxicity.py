@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuelight.llm.arrays import lists_of, raw_bytes, sigmoid, text_batches, text_slices
+from queuelight.llm.arrays import hand_back_memory, lists_of, raw_bytes, sigmoid, text_batches, text_slices
 from queuelight.llm.frames import over_texts
 from queuelight.llm.labelled import labelled_sample
 from queuelight.workspace import scratch_scope, stage
@@ -109,8 +109,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_b
             sizes[own_fold, label] = texts
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if held := list(batches):
-                yield _fit_without(pa.Table.from_batches(held), sizes)
+            for first in batches:
+                yield _fit_without(pa.Table.from_batches([first, *batches]), sizes)
+            hand_back_memory()
 
         both = _counts_without_each_fold(sample).unionByName(sample, allowMissingColumns=True)
         a_task_for_each = both.repartitionById(_FOLDS + 1, "fold")
