@@ -2,8 +2,9 @@
 
 import json
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -37,17 +38,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def listed_files(rows: DataFrame) -> list[str]:
-    """The addresses in Spark's listing for a scan, fetched from the JVM in one call instead of one per file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return [address for address in strings.join("\0", rows._jdf.inputFiles()).split("\0") if address]
-
-
 def read_bytes(spark: SparkSession, path: str, most: int = 2**30) -> bytes:
+    """The whole content of a small file, such as a marker or a model. A larger one is an error."""
     system, location = locate(spark, path)
+    if system.getFileStatus(location).getLen() > most:
+        raise ValueError(f"{path} has more than {most} bytes")
     stream = system.open(location)
     try:
-        return bytes(stream.readNBytes(most))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -57,12 +55,12 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a new file that readers see either whole or not at all."""
+    """Create a new file that readers see either whole or not at all. Dates are written as ISO text."""
     system, location = locate(spark, path)
     _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(json.dumps(content, default=date.isoformat).encode())
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
