@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelight.functions.text import column_name
 from queuelight.operators.dedup import LINEAGE
 
 
@@ -41,15 +40,6 @@ def promote_header(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
     return rows.select(*values, "folder", *LINEAGE)
 
 
-def normalize_headers(table: DataFrame, style: str = "snake") -> DataFrame:
-    """Rename every column by :func:`column_name`. Two that would share a name are an error."""
-    renamed = F.transform(F.lit(table.columns), lambda header: column_name(header, style))
-    (names,) = table.sparkSession.range(1).select(renamed).first()
-    if clashing := sorted({name for name in names if names.count(name) > 1}):
-        raise ValueError(f"several columns would be named {', '.join(clashing)}")
-    return table.toDF(*names)
-
-
 def incomplete_workbooks(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
     """The workbooks that :func:`promote_header` skips, with the headers they lack."""
     rows = _with_header(sheets, layout).where(F.size("missing") > 0)

@@ -3,8 +3,7 @@
 Records are kept as exported, repeats included. Choosing among them is left to the business rules.
 """
 
-import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 from queuelight.functions.labels import recode
 from queuelight.functions.numbers import number, whole_number
 from queuelight.functions.text import as_column
-from queuelight.functions.times import date_in_name, serial_time
+from queuelight.functions.times import date_in_name
 from queuelight.operators.dedup import SOURCE_ORDER
 from queuelight.operators.windows import number_rows
 from queuelight.session import side_by_side
@@ -23,9 +22,10 @@ from queuelight.settings import DEFAULTS, Settings
 from queuelight.sinks.quarantine import quarantine
 from queuelight.sinks.stored import replace_table
 from queuelight.sources import landing, schemas, workbooks
+from queuelight.sources.folders import LARGE_FILE_BYTES, LINES_PER_PART, read_landing_area
 from queuelight.sources.inputs import read_input
 from queuelight.sources.landing import ExportFolder, LandingArea
-from queuelight.sources.large_files import LARGE_FILE_BYTES, LINES_PER_PART, read_landing_area
+from queuelight.sources.widths import TableLayout, plan_columns
 from queuelight.workspace import new_folder, stage
 
 # The latest staff sheet defines who works here, so a stray file must not pass for one.
@@ -34,13 +34,7 @@ STAFF_FOLDER = ExportFolder(
     replace(schemas.ROSTER, layout=" ".join(f"{name}*" for name in schemas.ROSTER.exported)),
     aliases={"grupo/wave": "grupo_wave"},
 )
-FOLDERS = (
-    landing.CONTACT_FOLDER,
-    landing.CASE_FOLDER,
-    ExportFolder("comentarios", schemas.COMMENTS),
-    landing.AGENT_FOLDER,
-    ExportFolder("colas", schemas.QUEUE_INTERVALS),
-    *(ExportFolder(f"encuesta{version}", schemas.SURVEYS, stamps={"questionnaire": version}) for version in (2, 3, 4)),
+SALES_FOLDERS = (
     ExportFolder("bonos", schemas.FEEDS["vouchers"], stamps={"feed": "vouchers"}),
     ExportFolder("seguros", schemas.FEEDS["insurance"], stamps={"feed": "insurance"}),
     ExportFolder(
@@ -50,6 +44,15 @@ FOLDERS = (
         stamps={"feed": "ecommerce"},
     ),
     ExportFolder("viajes", schemas.FEEDS["travel"], stamps={"feed": "travel"}),
+)
+FOLDERS = (
+    landing.CONTACT_FOLDER,
+    landing.CASE_FOLDER,
+    ExportFolder("comentarios", schemas.COMMENTS),
+    landing.AGENT_FOLDER,
+    ExportFolder("colas", schemas.QUEUE_INTERVALS),
+    *(ExportFolder(f"encuesta{version}", schemas.SURVEYS, stamps={"questionnaire": version}) for version in (2, 3, 4)),
+    *SALES_FOLDERS,
     STAFF_FOLDER,
     ExportFolder(
         "skills",
@@ -68,36 +71,37 @@ FOLDERS = (
     ),
 )
 # Reason-tree workbooks have no header in their first row, so they are kept as sheets of cells.
-TREE_FOLDERS = {"arbol": "current", "arbol_historico": "history"}
+TREE_FOLDERS = tuple(
+    ExportFolder(name, schemas.TAXONOMY_SHEETS, workbooks.EXTENSIONS, stamps={"folder": kind})
+    for name, kind in (("arbol", "current"), ("arbol_historico", "history"))
+)
 
 _TABLES = {folder.table.name: folder.table for folder in FOLDERS} | {
     table.name: table for table in (schemas.SALES, schemas.LOOKUP_LISTS, schemas.TAXONOMY_SHEETS)
 }
-# A workbook stores dates as serial numbers. They are rewritten in the form that the same column has
-# in a CSV export, from year, month, day, hours with minutes, and seconds.
-_DATE_LAYOUTS = {
-    r"contacts\.marca_.*": "$3/$2/$1 $4",
-    r"(roster|lookup_lists)\.fecha.*": "$3/$2/$1",
-    r"sale_feeds\.fecha": "$1-$2-$3",
-    r"sale_feeds\.hora": "$4:$5",
-    r".*\.(fecha_.*|.*_date|.*interval)": "$1-$2-$3 $4:$5",
-}
 
 
 def ingest_export_files(
-    spark: SparkSession, data_dir: str, tables_dir: str | None = None, sheets: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tables_dir: str | None = None,
+    sheets: Mapping[str, str | int] | None = None,
+    date_cells: bool = True,
 ) -> DataFrame:
     """Turn the archived files of the landing area into input tables, and count the rows of each."""
     area = LandingArea(read_input(spark, data_dir, schemas.EXPORT_FILES))
-    return ingest(area, tables_dir or new_folder(spark, "inputs"), sheets)
+    return ingest(area, tables_dir or new_folder(spark, "inputs"), all_folders(sheets, date_cells))
 
 
 def ingest_folder(
     spark: SparkSession,
     landing_dir: str,
     tables_dir: str,
-    sheets: Mapping[str, str] | None = None,
+    sheets: Mapping[str, str | int] | None = None,
     settings: Settings = DEFAULTS,
+    *,
+    date_cells: bool = True,
+    extensions: Mapping[str, Sequence[str]] | None = None,
     large_file_bytes: int = LARGE_FILE_BYTES,
     lines_per_part: int = LINES_PER_PART,
 ) -> DataFrame:
@@ -105,30 +109,51 @@ def ingest_folder(
 
     A CSV file of more than ``large_file_bytes`` is read in parts, which changes nothing in the result.
     """
-    area = read_landing_area(spark, landing_dir, FOLDERS, settings.zone, large_file_bytes, lines_per_part)
-    return ingest(area, tables_dir, sheets)
+    folders = all_folders(sheets, date_cells, extensions)
+    area = read_landing_area(spark, landing_dir, folders, settings.zone, large_file_bytes, lines_per_part)
+    return ingest(area, tables_dir, folders)
+
 
+def all_folders(
+    sheets: Mapping[str, str | int] | None = None,
+    date_cells: bool = True,
+    extensions: Mapping[str, Sequence[str]] | None = None,
+) -> list[ExportFolder]:
+    """Every folder of the landing area. ``sheets`` and ``extensions`` name the folders that differ from the default."""
+    sheets, extensions, folders = sheets or {}, extensions or {}, (*FOLDERS, *TREE_FOLDERS)
+    if unknown := {*sheets, *extensions} - {folder.name for folder in folders}:
+        raise ValueError(f"the landing area has no folder {', '.join(sorted(unknown))}")
+    return [folder.read_with(sheets.get(folder.name), date_cells, extensions.get(folder.name)) for folder in folders]
 
-def ingest(area: LandingArea, tables_dir: str, sheets: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace every input table in ``tables_dir``. A folder without a usable file gives an empty table.
 
-    ``sheets`` names the sheet to read in a folder's workbooks, where it is not the first. The files
-    that were left out are listed in ``rejected_files.parquet``, and the columns that no table takes in
-    ``ignored_columns.parquet``.
+def ingest(area: LandingArea, tables_dir: str, folders: Sequence[ExportFolder]) -> DataFrame:
+    """Replace every input table in ``tables_dir`` from :func:`all_folders`. One without a usable file is empty.
+
+    The files that were left out are listed in ``rejected_files.parquet``, the columns that no table takes in
+    ``ignored_columns.parquet``, and the files with more measures than a table has room for in ``wide_files.parquet``.
     """
-    files, spark, sheets = area.files, area.files.sparkSession, sheets or {}
-    inspected = area.inspect([replace(folder, sheet=sheets.get(folder.name)) for folder in FOLDERS])
-    trees = stage(_tree_workbooks(files, sheets))
-
-    strays = files.where(~landing.under([*(folder.name for folder in FOLDERS), *TREE_FOLDERS]))
-    strays = strays.withColumns({"status": F.lit(landing.IGNORED), "missing_columns": F.lit(None)})
-    rejected = reduce(DataFrame.union, map(landing.rejected_files, (inspected, trees, strays)))
-    quarantine(rejected.distinct(), "rejected_files", tables_dir)
+    files, spark = area.files, area.files.sparkSession
+    tree_folders = [folder for folder in folders if folder.table is schemas.TAXONOMY_SHEETS]
+    inspected = area.inspect([folder for folder in folders if folder not in tree_folders])
+    tree_rows, unreadable_trees = _tree_sheets(files, tree_folders)
+
+    is_stray = ~landing.under([folder.name for folder in FOLDERS]) & ~landing.is_export(tree_folders)
+    rejected = landing.rejected_files(inspected)
+    for status, found in ((landing.IGNORED, files.where(is_stray)), (landing.UNREADABLE, unreadable_trees)):
+        rejected = rejected.union(found.select("file_path", "file_date", F.lit(status), F.lit(None)))
+    quarantine(rejected, "rejected_files", tables_dir)
     accepted = inspected.where(F.col("status") == landing.ACCEPTED)
     quarantine(_ignored_columns(accepted), "ignored_columns", tables_dir)
 
+    layouts = {
+        folder.table.name: plan_columns(landing.accepted_in(inspected, folder), folder.table.exported, schemas.MEASURES)
+        for folder in folders
+        if folder.table.holds_measures
+    }
+    quarantine(reduce(DataFrame.union, (layout.wide_files for layout in layouts.values())), "wide_files", tables_dir)
+
     def write(table: schemas.Input) -> DataFrame:
-        rows = _tree_rows(trees) if table is schemas.TAXONOMY_SHEETS else table_rows(table, accepted)
+        rows = tree_rows if table is schemas.TAXONOMY_SHEETS else table_rows(table, accepted, layouts.get(table.name))
         written = replace_table(rows, tables_dir, table.name)
         return written.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
 
@@ -144,15 +169,16 @@ def _ignored_columns(accepted: DataFrame) -> DataFrame:
     return columns.agg(F.count_distinct("file_path").alias("files"))
 
 
-def table_rows(table: schemas.Input, accepted: DataFrame) -> DataFrame:
-    """The records of the accepted files that belong to an input table, typed and stamped as it declares."""
+def table_rows(table: schemas.Input, accepted: DataFrame, measures: TableLayout | None = None) -> DataFrame:
+    """The records of the accepted files that belong to an input table, typed and stamped as it declares.
+
+    A layout of ``measures`` adds the undeclared ones, as columns or in one map.
+    """
     folders = {folder.name: folder for folder in FOLDERS if folder.table.name == table.name}
-    accepted = accepted.where(F.col("folder").isin(*folders))
-    columns = list(table.exported)
-    if table.holds_measures:
-        columns += [name for name in landing.column_names(accepted) if name not in table.schema.names]
+    columns = list(dict.fromkeys([*table.exported, *(measures.columns if measures else ())]))
+    surplus = [schemas.MEASURES] if measures and measures.has_surplus else []
 
-    rows = landing.records(accepted, columns, keep=["folder"])
+    rows = landing.records(accepted.where(F.col("folder").isin(*folders)), columns, *surplus, keep=["folder"])
     if "row_no" in table.stamped and "source_file" not in table.stamped:
         # The hand-kept lists are ordered by position alone, across all their files.
         rows = number_rows(rows, SOURCE_ORDER, "position").withColumn("row_no", F.col("position"))
@@ -164,6 +190,7 @@ def table_rows(table: schemas.Input, accepted: DataFrame) -> DataFrame:
     stamps["sheet_date"] = F.coalesce(date_in_name("source_file", "[-_]"), F.to_date("file_date"))
     return rows.select(
         *(_typed(table, name).alias(name) for name in columns),
+        *surplus,
         *(stamps.get(name, F.col(name)).alias(name) for name in table.stamped),
     )
 
@@ -172,31 +199,14 @@ def _typed(table: schemas.Input, name: str) -> Column:
     text, kind = as_column(name), table.types.get(name, table.default_type)
     if kind == T.DoubleType():
         return number(text)
-    if kind == T.LongType():
-        return whole_number(text)
-    for pattern, layout in _DATE_LAYOUTS.items():
-        if re.fullmatch(pattern, f"{table.name}.{name}"):
-            written = F.regexp_replace(serial_time(text).cast("string"), r"(\d+)-(\d+)-(\d+) (\d+:\d+):(\d+)", layout)
-            return F.coalesce(F.when(F.lower("source_file").endswith(".xlsx"), written), text)
-    return text
-
-
-def _tree_workbooks(files: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
-    folder = F.substring_index("file_path", "/", 1)
-    is_workbook = landing.has_extension("xlsx") & ~landing.in_sub_folder()
-    rows = workbooks.sheet_rows(recode(folder, {name: sheets.get(name) for name in TREE_FOLDERS}))
-    status = F.when(~is_workbook, landing.IGNORED).when(F.col("rows").isNull(), landing.UNREADABLE)
-    return (
-        workbooks.with_sheets(files.where(landing.under(list(TREE_FOLDERS))))
-        .select(
-            "file_path",
-            "file_date",
-            recode(folder, TREE_FOLDERS).alias("folder"),
-            F.when(is_workbook, rows).alias("rows"),
-        )
-        .withColumns({"status": status.otherwise(landing.ACCEPTED), "missing_columns": F.lit(None).cast("string")})
-    )
+    return whole_number(text) if kind == T.LongType() else text
 
 
-def _tree_rows(trees: DataFrame) -> DataFrame:
-    return trees.select(landing.file_name().alias("source_file"), "file_date", "folder", F.inline("rows"))
+def _tree_sheets(files: DataFrame, folders: Sequence[ExportFolder]) -> tuple[DataFrame, DataFrame]:
+    """The sheet rows of the reason-tree workbooks, and the workbooks that are broken or lack their sheet."""
+    found = files.where(landing.under([folder.name for folder in folders]) & landing.is_export(folders))
+    found = found.withColumn("folder", landing.top_folder())
+    parts = stage(workbooks.read_workbooks(found, {folder.name: folder.reading for folder in folders}))
+    kind = recode(F.col("folder"), {folder.name: folder.stamps["folder"] for folder in folders}).alias("folder")
+    columns = landing.file_name().alias("source_file"), "file_date", kind, "row_no", "cells"
+    return workbooks.sheet_rows(parts).select(*columns), parts.where(F.col("sheet_no").isNull())

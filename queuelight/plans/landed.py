@@ -1,7 +1,8 @@
 """Jobs that go straight from landed files to stored or published tables.
 
 Each reads the archive ``export_files``, or else the real folder ``landing_dir``. Of a workbook it reads
-the first sheet unless ``sheet`` names another. A file that cannot be loaded is reported and stops no other.
+the first sheet unless ``sheet`` gives another's name or position, and with ``date_cells`` it reads dates
+as times instead of as their stored digits. A file that cannot be loaded is reported and stops no other.
 """
 
 from collections.abc import Sequence
@@ -9,27 +10,31 @@ from dataclasses import replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelight.functions.labels import listed
+from queuelight.functions.labels import listed, recode
 from queuelight.functions.numbers import or_zero
 from queuelight.functions.text import as_column, column_name, is_present
 from queuelight.operators.dedup import LINEAGE
-from queuelight.plans.ingest import STAFF_FOLDER, table_rows
-from queuelight.plans.outputs import OUTPUTS
-from queuelight.plans.refresh import refresh
+from queuelight.plans.ingest import SALES_FOLDERS, STAFF_FOLDER, table_rows
+from queuelight.plans.outputs import OUTPUTS, Output
+from queuelight.plans.refresh import SHARED_BY_SERVICE, refresh, report
 from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.sinks.publishing import Publisher
 from queuelight.sinks.quarantine import quarantine
 from queuelight.sinks.stored import replace_table
-from queuelight.sources import landing, schemas
+from queuelight.sources import footers, landing, schemas
+from queuelight.sources.folders import read_landing_area
 from queuelight.sources.inputs import read_input
 from queuelight.sources.landing import ExportFolder, LandingArea
-from queuelight.sources.large_files import read_landing_area
-from queuelight.tables.intervals import AGENT_INTERVAL_KEY, MEASURES
-from queuelight.workspace import new_folder
+from queuelight.sources.widths import MOST_COLUMNS, plan_columns
+from queuelight.tables.intervals import AGENT_INTERVAL_KEY
+from queuelight.tables.sales import typed_sales, unite
+from queuelight.workspace import new_folder, stage
+
+OTHER_COLUMNS = "other_columns"
 
 _FEEDS = (
     (landing.CONTACT_FOLDER, OUTPUTS["fact_contacts"]),
@@ -45,34 +50,30 @@ def refresh_from_files(
     as_of: date | None = None,
     *,
     landing_dir: str | None = None,
-    sheet: str | None = None,
+    sheet: str | int | None = None,
+    date_cells: bool = False,
     settings: Settings = DEFAULTS,
     run_id: str | None = None,
 ) -> DataFrame:
     """Publish the contact, case and agent tables from landed files, accounting for every file and record."""
     settings, publisher = replace(settings, as_of=as_of or settings.as_of), Publisher(spark, destinations, run_id)
-    inspected = _inspect_feeds(spark, data_dir, landing_dir, sheet, settings)
-    quarantine(landing.rejected_files(inspected).distinct(), "rejected_files", f"{publisher.destinations[0]}/rejected")
+    inspected = _inspect_feeds(spark, data_dir, landing_dir, sheet, date_cells, settings)
+    quarantine(landing.rejected_files(inspected), "rejected_files", f"{publisher.destinations[0]}/rejected")
 
     def records(folder: ExportFolder) -> DataFrame:
         accepted = landing.accepted_in(inspected, folder)
         if folder.table.holds_measures:
-            return landing.records(accepted, AGENT_INTERVAL_KEY, others=MEASURES)
+            return landing.records(accepted, AGENT_INTERVAL_KEY, others=schemas.MEASURES)
         return landing.records(accepted, folder.table.exported)
 
-    warehouse = Warehouse(spark, data_dir, settings, given={folder.table.name: records(folder) for folder, _ in _FEEDS})
-    written = refresh(warehouse, [output for _, output in _FEEDS], publisher)
-
-    lines = (
-        written[output].agg(
-            F.lit(folder.name).alias("folder"),
-            F.lit(output.name).alias("output_name"),
-            F.count("*").alias("row_count"),
-            F.count("roster_id").alias("with_roster"),
-            F.max(output.date_column).alias("latest_date"),
-        )
-        for folder, output in _FEEDS
-    )
+    def figures(output: Output, _table: DataFrame) -> list[Column]:
+        return [F.count("roster_id").alias("with_roster"), footers.latest(output.date_column).alias("latest_date")]
+
+    given = {folder.table.name: records(folder) for folder, _ in _FEEDS}
+    warehouse = Warehouse(spark, data_dir, settings, SHARED_BY_SERVICE, given)
+    written = report(spark, refresh(warehouse, [output for _, output in _FEEDS], publisher), figures)
+    source = recode(F.col("output_name"), {output.name: folder.name for folder, output in _FEEDS})
+
     is_loaded = F.col("status") == landing.ACCEPTED
     counts = {
         "files": F.count("*"),
@@ -80,10 +81,9 @@ def refresh_from_files(
         "rejected_files": F.count_if(~is_loaded),
         "records": F.sum("data_rows"),
     }
-    files = inspected.groupBy("folder", "file_path", "status").agg(F.sum("data_rows").alias("data_rows"))
-    intake = files.groupBy("folder").agg(*(count.alias(name) for name, count in counts.items()))
-    report = reduce(DataFrame.union, lines).join(intake, "folder", "left").fillna(0, list(counts))
-    return report.select("folder", "output_name", *counts, "row_count", "with_roster", "latest_date")
+    intake = landing.verdicts(inspected).groupBy("folder").agg(*(count.alias(name) for name, count in counts.items()))
+    lines = written.withColumn("folder", source).join(intake, "folder", "left").fillna(0, list(counts))
+    return lines.select("folder", "output_name", *counts, "row_count", "with_roster", "latest_date")
 
 
 def keep_extra_columns(
@@ -93,68 +93,129 @@ def keep_extra_columns(
     style: str = "snake",
     *,
     landing_dir: str | None = None,
-    sheet: str | None = None,
+    sheet: str | int | None = None,
+    date_cells: bool = False,
+    most_columns: int = MOST_COLUMNS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store each folder's records with every exported column, declared or not, and describe those columns.
 
     The tables are named after the folders, and their headers are in ``snake``, ``lower`` or ``upper`` style.
+    What does not fit into ``most_columns`` is stored in the map ``other_columns`` and described all the same;
+    ``wide_<folder>_files.parquet`` lists the files that it comes from.
     """
     tables_dir = tables_dir or new_folder(spark, "inputs")
-    inspected = _inspect_feeds(spark, data_dir, landing_dir, sheet, settings)
-    quarantine(landing.rejected_files(inspected).distinct(), "rejected_files", tables_dir)
-    described = (_store_all_columns(inspected, folder, tables_dir, style) for folder, _ in _FEEDS)
+    inspected = _inspect_feeds(spark, data_dir, landing_dir, sheet, date_cells, settings)
+    quarantine(landing.rejected_files(inspected), "rejected_files", tables_dir)
+    described = (_store_all_columns(inspected, folder, tables_dir, style, most_columns) for folder, _ in _FEEDS)
     return reduce(DataFrame.union, described)
 
 
-def load_staff_sheets(area: LandingArea, tables_dir: str, sheet: str | None = None) -> DataFrame:
+def load_staff_sheets(
+    area: LandingArea, tables_dir: str, sheet: str | int | None = None, date_cells: bool = True
+) -> DataFrame:
     """Replace the ``roster`` table with the staff sheets of a landing area, and report on each of their files.
 
     Only a file with all the columns of a staff sheet adds rows, so no stray one can pass for the latest sheet.
     """
-    inspected = area.inspect([replace(STAFF_FOLDER, sheet=sheet)])
-    quarantine(landing.rejected_files(inspected).distinct(), "rejected_staff_files", tables_dir)
+    inspected = area.inspect([STAFF_FOLDER.read_with(sheet, date_cells)])
+    quarantine(landing.rejected_files(inspected), "rejected_staff_files", tables_dir)
     rows = table_rows(schemas.ROSTER, landing.accepted_in(inspected, STAFF_FOLDER))
     logins = F.count_distinct(F.when(is_present("vista_360"), F.col("vista_360"))).alias("logins")
     stored = replace_table(rows, tables_dir, schemas.ROSTER.name).groupBy("source_file")
-    verdicts = inspected.select("file_path", "status", "missing_columns").distinct()
-    verdicts = verdicts.withColumn("source_file", F.when(F.col("status") == landing.ACCEPTED, landing.file_name()))
-    report = verdicts.join(stored.agg(F.count("*").alias("stored_rows"), logins), "source_file", "left")
-    return report.drop("source_file").fillna(0, ["stored_rows", "logins"])
+    verdicts = landing.verdicts(inspected).select("file_path", "status", "missing_columns", _loaded_as())
+    lines = verdicts.join(stored.agg(F.count("*").alias("stored_rows"), logins), "source_file", "left")
+    return lines.drop("source_file").fillna(0, ["stored_rows", "logins"])
+
+
+def load_sales_feeds(
+    spark: SparkSession,
+    landing_dir: str,
+    tables_dir: str,
+    extensions: Sequence[str] | None = None,
+    sheet: str | int | None = None,
+    date_cells: bool = True,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replace the ``sale_feeds`` table from the four sales folders below ``landing_dir``, and report on every file.
+
+    Each has its ``feed``, ``file_path``, ``status`` and ``missing_columns``. From the stored table come its
+    ``records``, how many are ``dated``, their ``first_sale`` and ``last_sale``, and their ``revenue``.
+    """
+    folders = [folder.read_with(sheet, date_cells, extensions) for folder in SALES_FOLDERS]
+    inspected = read_landing_area(spark, landing_dir, folders, settings.zone).inspect(folders)
+    quarantine(landing.rejected_files(inspected), "rejected_sales_files", tables_dir)
+    rows = table_rows(schemas.SALES, inspected.where(F.col("status") == landing.ACCEPTED))
+    stored = replace_table(rows, tables_dir, schemas.SALES.name)
+
+    by_file = unite([typed_sales(stored, feed, settings) for feed in schemas.FEEDS]).groupBy("feed", "source_file")
+    figures = by_file.agg(
+        F.count("*").alias("records"),
+        F.count("sold_at").alias("dated"),
+        F.min("sold_at").alias("first_sale"),
+        F.max("sold_at").alias("last_sale"),
+        F.sum("amount").alias("revenue"),
+    )
+    feed = recode(F.col("folder"), {folder.name: folder.stamps["feed"] for folder in folders}).alias("feed")
+    verdicts = landing.verdicts(inspected).select(feed, "file_path", "status", "missing_columns", _loaded_as())
+    lines = verdicts.join(figures, ["feed", "source_file"], "left").drop("source_file")
+    return lines.fillna(0, ["records", "dated", "revenue"])
+
+
+def _loaded_as() -> Column:
+    """The ``source_file`` of a file's records; null for a file that has none."""
+    return F.when(F.col("status") == landing.ACCEPTED, landing.file_name()).alias("source_file")
 
 
 def _inspect_feeds(
-    spark: SparkSession, data_dir: str, landing_dir: str | None, sheet: str | None, settings: Settings
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str | None,
+    sheet: str | int | None,
+    date_cells: bool,
+    settings: Settings,
 ) -> DataFrame:
-    folders = [replace(folder, sheet=sheet) for folder, _ in _FEEDS]
+    folders = [folder.read_with(sheet, date_cells) for folder, _ in _FEEDS]
     if landing_dir is None:
         return LandingArea(read_input(spark, data_dir, schemas.EXPORT_FILES)).inspect(folders)
     return read_landing_area(spark, landing_dir, folders, settings.zone).inspect(folders)
 
 
-def _store_all_columns(inspected: DataFrame, folder: ExportFolder, tables_dir: str, style: str) -> DataFrame:
+def _store_all_columns(
+    inspected: DataFrame, folder: ExportFolder, tables_dir: str, style: str, most_columns: int
+) -> DataFrame:
     accepted = landing.accepted_in(inspected, folder)
-    names = [name for name in landing.column_names(accepted) if name not in LINEAGE]
-    spelt = accepted.select("names", "header", F.explode("names").alias("column_name"))
-    header = F.element_at("header", F.array_position("names", F.col("column_name")).cast("int"))
-    columns = spelt.where(listed(F.col("column_name"), names)).groupBy("column_name")
-    styles = ("snake", "lower", "upper")
-    columns = columns.agg(*(F.min(column_name(header, each)).alias(f"{each}_name") for each in styles))
+    layout = plan_columns(accepted, folder.table.exported, OTHER_COLUMNS, most_columns)
+    quarantine(layout.wide_files, f"wide_{folder.name}_files", tables_dir)
+    columns, name = stage(_spellings(accepted)), F.col("column_name")
+
+    styled = dict(columns.where(listed(name, layout.columns)).select(name, f"{style}_name").collect())
+    surplus = [OTHER_COLUMNS] if layout.has_surplus else []
+    rows = landing.records(accepted, layout.columns, *surplus)
+    stored = replace_table(rows.toDF(*map(styled.get, layout.columns), *surplus, *LINEAGE), tables_dir, folder.name)
 
-    styled = dict(columns.select("column_name", f"{style}_name").collect())
-    rows = landing.records(accepted, names).toDF(*map(styled.get, names), *LINEAGE)
-    stored = replace_table(rows, tables_dir, folder.name)
-    by_name = F.create_map(*(part for name in names for part in (F.lit(name), as_column(styled[name]))))
-    values = stored.select(F.explode(by_name.cast("map<string, string>")).alias("column_name", "value"))
-    counts = values.groupBy("column_name").agg(F.count("value"), F.count_distinct("value"), F.sum(F.length("value")))
+    by_name = F.create_map(*(part for each in layout.columns for part in (F.lit(each), as_column(styled[each]))))
+    every_value = F.map_concat(by_name.cast("map<string, string>"), *surplus)
+    values = stored.select(F.explode(every_value).alias("column_name", "value"))
+    counts = values.groupBy(name).agg(F.count("value"), F.count_distinct("value"), F.sum(F.length("value")))
 
-    name, figures = F.col("column_name"), ("filled", "distinct_values", "characters")
+    figures = ("filled", "distinct_values", "characters")
     role = F.when(listed(name, folder.table.required), "required").when(listed(name, folder.table.exported), "optional")
     return columns.join(counts.toDF("column_name", *figures), "column_name", "left").select(
         F.lit(folder.name).alias("folder"),
-        "column_name",
+        name,
         role.otherwise("extra").alias("role"),
         "lower_name",
         "upper_name",
         *(or_zero(figure).alias(figure) for figure in figures),
     )
+
+
+def _spellings(accepted: DataFrame) -> DataFrame:
+    """Each ``column_name`` in the three header styles: the least, over the files, of its leftmost header."""
+    paired = F.posexplode(F.arrays_zip("names", "header")).alias("index", "column")
+    headers = accepted.where(F.col("rows_before") == 0).select("file_path", paired).select("*", "column.*")
+    leftmost = headers.groupBy("file_path", "names").agg(F.min_by("header", "index").alias("header"))
+    by_name = leftmost.where(~F.col("names").isin("", *LINEAGE)).groupBy(F.col("names").alias("column_name"))
+    styles = ("snake", "lower", "upper")
+    return by_name.agg(*(F.min(column_name("header", style)).alias(f"{style}_name") for style in styles))

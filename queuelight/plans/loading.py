@@ -1,11 +1,10 @@
 """Jobs that inspect and load the files of the landing area.
 
 Those that can skip a file write the skipped ones, with the reason, to ``quarantine_dir``. The loaders
-read the first sheet of a workbook unless ``sheet`` names another.
+read the first sheet of a workbook unless ``sheet`` gives another's name or position. With ``date_cells``,
+dates are read as times instead of as their stored digits.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +12,13 @@ from queuelight.operators.dedup import LINEAGE, drop_repeats, keep_newest
 from queuelight.sinks.quarantine import quarantine
 from queuelight.sources import delimited, landing, schemas, workbooks
 from queuelight.sources.inputs import read_input
-from queuelight.tables.intervals import AGENT_INTERVAL_KEY, MEASURES, exported_states
+from queuelight.tables.intervals import AGENT_INTERVAL_KEY, exported_states
 from queuelight.workspace import stage
 
 
 def profile_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the encoding and delimiter of every CSV file in the landing area."""
-    files = read_input(spark, data_dir, schemas.EXPORT_FILES).where(landing.has_extension("csv"))
+    files = read_input(spark, data_dir, schemas.EXPORT_FILES).where(landing.extension() == "csv")
     return delimited.with_dialect(files).select(
         "file_path",
         F.length("content").cast("bigint").alias("size_bytes"),
@@ -30,29 +29,30 @@ def profile_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_cells(
-    spark: SparkSession, data_dir: str, sheet: str | None = None, quarantine_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sheet: str | int | None = None,
+    quarantine_dir: str | None = None,
+    date_cells: bool = False,
 ) -> DataFrame:
-    """Read every workbook in the landing area into a table of cells, from all sheets or the one named."""
-    files = read_input(spark, data_dir, schemas.EXPORT_FILES).where(landing.has_extension("xlsx"))
-    unpacked = stage(workbooks.with_sheets(files))
-    quarantine(unpacked.where(F.col("sheets").isNull()).drop("sheets"), "unreadable_workbooks", quarantine_dir)
-    cells = workbooks.cells(unpacked)
-    return cells if sheet is None else cells.where(F.col("sheet_name") == sheet)
+    """Read every workbook in the landing area into a table of cells, from all sheets or the one chosen."""
+    files = read_input(spark, data_dir, schemas.EXPORT_FILES).where(landing.extension() == "xlsx")
+    parts = stage(workbooks.read_workbooks(files, workbooks.Reading(sheet, {} if date_cells else None)))
+    quarantine(workbooks.broken(parts).select("file_path", "file_date"), "unreadable_workbooks", quarantine_dir)
+    return workbooks.cells(parts)
 
 
 def export_schema_gate(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Decide for each contact and agent export whether it can be loaded, and say why not."""
-    files = read_input(spark, data_dir, schemas.EXPORT_FILES)
-    verdicts = stage(landing.inspect_files(files, landing.PLATFORM_FOLDERS).drop("lines"))
-    quarantine(landing.rejected_files(verdicts), "rejected_files", quarantine_dir)
-    return verdicts.select("file_path", "folder", "status", "missing_columns", "data_rows")
+    inspected = _without_records(spark, data_dir)
+    quarantine(landing.rejected_files(inspected), "rejected_files", quarantine_dir)
+    return landing.verdicts(inspected).select("file_path", "folder", "status", "missing_columns", "data_rows")
 
 
 def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each column appears in the exports of a folder, in how many files and under how many spellings."""
-    inspected = landing.inspect_files(read_input(spark, data_dir, schemas.EXPORT_FILES), landing.PLATFORM_FOLDERS)
-    files = stage(inspected.select("folder", "file_date", "status", "header", "names"))
-    files = files.where(F.col("status").isin(landing.ACCEPTED, landing.MISSING_COLUMNS))
+    is_readable = F.col("status").isin(landing.ACCEPTED, landing.MISSING_COLUMNS)
+    files = _without_records(spark, data_dir).where(is_readable & (F.col("part") == 0))
 
     headers = files.select("*", F.posexplode("names").alias("index", "column_name")).where(F.col("column_name") != "")
     is_leftmost = F.array_position("names", F.col("column_name")) == F.col("index") + 1
@@ -69,10 +69,14 @@ def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_contact_folder(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, sheet: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    quarantine_dir: str | None = None,
+    sheet: str | int | None = None,
+    date_cells: bool = False,
 ) -> DataFrame:
     """Load contact exports of mixed formats, encodings and layouts into one table, the newest file winning."""
-    folder = replace(landing.CONTACT_FOLDER, sheet=sheet)
+    folder = landing.CONTACT_FOLDER.read_with(sheet, date_cells)
     files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), folder, quarantine_dir)
     rows = landing.records(files, schemas.CONTACTS.exported)
     return keep_newest(rows, ["id_de_contacto"]).where(F.col("cola").isNotNull())
@@ -85,17 +89,27 @@ def load_case_folder(spark: SparkSession, data_dir: str, quarantine_dir: str | N
 
 
 def load_agent_folder(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, sheet: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    quarantine_dir: str | None = None,
+    sheet: str | int | None = None,
+    date_cells: bool = False,
 ) -> DataFrame:
     """Load agent exports whose columns change over time, turning every state column, known or new, into rows."""
-    folder = replace(landing.AGENT_FOLDER, sheet=sheet)
+    folder = landing.AGENT_FOLDER.read_with(sheet, date_cells)
     files = _admit(read_input(spark, data_dir, schemas.EXPORT_FILES), folder, quarantine_dir)
-    intervals = keep_newest(landing.records(files, AGENT_INTERVAL_KEY, others=MEASURES), AGENT_INTERVAL_KEY)
+    intervals = keep_newest(landing.records(files, AGENT_INTERVAL_KEY, others=schemas.MEASURES), AGENT_INTERVAL_KEY)
     return exported_states(intervals).select(*AGENT_INTERVAL_KEY, "state", "seconds", *LINEAGE)
 
 
+def _without_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspected contact and agent exports, for jobs that need only their headers and verdicts."""
+    inspected = landing.inspect_files(read_input(spark, data_dir, schemas.EXPORT_FILES), landing.PLATFORM_FOLDERS)
+    return landing.settled(inspected.withColumn("lines", F.lit(None).cast("array<string>")))
+
+
 def _admit(files: DataFrame, folder: landing.ExportFolder, quarantine_dir: str | None) -> DataFrame:
     """Parse a folder's files once, report those that cannot be loaded, and return the others."""
-    inspected = stage(landing.inspect_files(files, [folder]))
+    inspected = landing.LandingArea(files).inspect([folder])
     quarantine(landing.rejected_files(inspected), f"rejected_{folder.name}_files", quarantine_dir)
     return inspected.where(F.col("status") == landing.ACCEPTED)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from queuelight.sources.schemas import Input
+from queuelight.sources.schemas import MEASURES, Input
 
 
 class MissingColumnsError(ValueError):
@@ -26,6 +26,6 @@ def read_input(spark: SparkSession, data_dir: str, declared: Input) -> DataFrame
     schema = declared.schema
     if declared.holds_measures:
         for field in stored:
-            if field.name not in schema.names and isinstance(field.dataType, T.NumericType):
+            if field.name == MEASURES or (field.name not in schema.names and isinstance(field.dataType, T.NumericType)):
                 schema.add(field)
     return spark.read.schema(schema).parquet(path)

@@ -5,18 +5,14 @@ Files are rows of ``file_path`` (``folder/name.ext``), ``file_date`` and ``conte
 A bad file is reported and never stops the others.
 """
 
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelight.files import listed_files, qualified
 from queuelight.functions.labels import listed, recode
 from queuelight.functions.text import column_name
-from queuelight.functions.times import seconds, to_local
 from queuelight.operators.dedup import LINEAGE
 from queuelight.operators.skew import max_group_rows
 from queuelight.sources import delimited, schemas, workbooks
@@ -29,9 +25,6 @@ MISSING_COLUMNS = "missing_columns"
 # Fields that exporting tools write for an absent value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A")
 
-_MOST_COLUMNS = 5000
-_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
-
 
 @dataclass(frozen=True)
 class ExportFolder:
@@ -40,25 +33,44 @@ class ExportFolder:
     Attributes:
         name: The folder. Its sub-folders are ignored.
         table: The layout of its records, whose required columns every file must have.
-        sheet: The sheet to read from a workbook; the first by default.
+        extensions: The files to load, in lower case. Any that is no workbook's is read as CSV.
+        sheet: The sheet to read from a workbook, by name or by position from 1.
+        date_cells: Read a workbook's date cells as times, written as a CSV export writes that column,
+            instead of as their stored digits.
         aliases: The column that a header stands for, where the two are not named alike.
         stamps: Constant columns that tell this folder's records from others in the same table.
-        exact_headers: Makes the folder strict: only UTF-8 CSV files with these very headers load.
+        exact_headers: Makes the folder strict: only UTF-8 files with these very headers load.
     """
 
     name: str
     table: schemas.Input
-    sheet: str | None = None
+    extensions: tuple[str, ...] = ("csv", "xlsx")
+    sheet: str | int = 1
+    date_cells: bool = False
     aliases: Mapping[str, str] = field(default_factory=dict)
     stamps: Mapping[str, object] = field(default_factory=dict)
     exact_headers: tuple[str, ...] = ()
 
+    def read_with(
+        self, sheet: str | int | None = None, date_cells: bool = False, extensions: Sequence[str] | None = None
+    ) -> "ExportFolder":
+        """The folder with a job's choices. Without a ``sheet`` or ``extensions``, its own stay."""
+        if isinstance(sheet, int) and sheet < 1:
+            raise ValueError("sheets are counted from 1")
+        chosen = tuple(extension.lower().removeprefix(".") for extension in extensions or self.extensions)
+        return replace(self, sheet=sheet or self.sheet, date_cells=date_cells, extensions=chosen)
+
+    @property
+    def reading(self) -> workbooks.Reading:
+        return workbooks.Reading(self.sheet, self.table.date_layouts if self.date_cells else None)
+
 
 CONTACT_FOLDER = ExportFolder("contactos", schemas.CONTACTS)
 AGENT_FOLDER = ExportFolder("auxiliares", schemas.AGENT_INTERVALS)
 CASE_FOLDER = ExportFolder(
     "crm",
     schemas.CASES,
+    extensions=("csv",),
     # The required headers, as the case system spells them.
     exact_headers=(
         "RADICADO",
@@ -84,49 +96,17 @@ class LandingArea:
     parts: DataFrame | None = None
 
     def inspect(self, folders: Sequence[ExportFolder]) -> DataFrame:
-        """The staged rows of :func:`inspect_files`. A file in parts has one row for each."""
-        inspected = stage(inspect_files(self.files, folders))
+        """The :func:`settled` rows of :func:`inspect_files`."""
+        inspected = settled(inspect_files(self.files, folders))
         return inspected if self.parts is None else inspected.unionByName(_inspect_parts(self.parts, folders))
 
 
-def scan_landing_area(spark: SparkSession, landing_dir: str, zone: str) -> DataFrame:
-    """The files below a folder, with their ``length``. ``file_date`` is their last change, in local time.
-
-    All but ``content`` comes from the listing, so a filter on it skips files without opening them.
-    Spark scans no empty file, so those are taken from its listing and have no date.
-    """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-    scanned = found.select(*_file_columns(spark, landing_dir, zone), "content")
-    listing = spark.createDataFrame(pa.table({"address": pa.array(listed_files(found), pa.string())}))
-    empty = listing.select(_relative(spark, landing_dir, "address")).join(scanned, "file_path", "left_anti")
-    return scanned.unionByName(empty.withColumns({"length": F.lit(0), "content": F.lit(b"")}), allowMissingColumns=True)
-
-
-def scan_lines(spark: SparkSession, landing_dir: str, zone: str) -> DataFrame:
-    """The same files, with one row for the bytes of each ``line`` and the offset of the ``split`` it was read in."""
-    found = spark.read.text(landing_dir, lineSep="\n", recursiveFileLookup=True)
-    split = F.col("_metadata.file_block_start").alias("split")
-    return found.select(*_file_columns(spark, landing_dir, zone), split, F.col("value").cast("binary").alias("line"))
-
-
-def _file_columns(spark: SparkSession, landing_dir: str, zone: str) -> list[Column]:
-    since_epoch = seconds(1) * F.unix_seconds("_metadata.file_modification_time")
-    return [
-        _relative(spark, landing_dir, "_metadata.file_path"),
-        to_local(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch, zone).alias("file_date"),
-        F.col("_metadata.file_size").alias("length"),
-    ]
+def extension() -> Column:
+    return F.lower(F.regexp_extract("file_path", r"\.([^./]*)\z", 1))
 
 
-def _relative(spark: SparkSession, landing_dir: str, address: str) -> Column:
-    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, landing_dir)).rstrip("/")
-    # In a path, unlike in a form, the plus sign stands for itself.
-    path = F.url_decode(F.replace(F.regexp_replace(address, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 2)).alias("file_path")
-
-
-def has_extension(extension: str) -> Column:
-    return F.col("file_path").rlike(rf"(?i)\.{extension}\z")
+def top_folder() -> Column:
+    return F.substring_index("file_path", "/", 1)
 
 
 def file_name() -> Column:
@@ -141,34 +121,38 @@ def under(folders: Sequence[str]) -> Column:
     return found
 
 
-def in_sub_folder() -> Column:
-    return F.col("file_path").like("%/%/%")
+def is_export(folders: Sequence[ExportFolder]) -> Column:
+    """Whether a file lies directly in one of the folders and has one of that folder's extensions."""
+    taken = [f"{folder.name}/{each}" for folder in folders for each in folder.extensions]
+    return F.col("file_path").rlike(r"\A[^/]*/[^/]*\z") & listed(F.concat_ws("/", top_folder(), extension()), taken)
 
 
 def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFrame:
-    """One row per file under the folders, with its ``status``, ``header``, column ``names`` and ``lines``.
+    """The files under the folders, with their ``status``, ``header``, column ``names`` and ``lines``.
 
-    Stage the result before filtering on it, or Spark parses each file again for the filter.
+    A long file has one row for each ``part``. Use the result only once it is :func:`settled`.
     """
     folder = F.col("folder")
     strict = listed(folder, [f.name for f in folders if f.exact_headers])
-    is_csv = has_extension("csv") & ~in_sub_folder()
-    is_workbook = has_extension("xlsx") & ~in_sub_folder() & ~strict
+    is_wanted = is_export(folders)
+    is_workbook = is_wanted & extension().isin(*workbooks.EXTENSIONS)
     files = files.where(under([f.name for f in folders])).withColumns(
-        {"folder": F.substring_index("file_path", "/", 1), "size_bytes": F.length("content").cast("bigint")}
+        {"folder": top_folder(), "size_bytes": F.length("content").cast("bigint")}
     )
 
     # Ignored files travel with the CSV files, without their content.
-    read = delimited.with_lines(files.where(~is_workbook).withColumn("content", F.when(is_csv, F.col("content"))))
-    if not all(f.exact_headers for f in folders):
-        sheet = recode(folder, {f.name: f.sheet for f in folders})
-        read = read.unionByName(_workbook_lines(files.where(is_workbook), sheet), allowMissingColumns=True)
+    read = delimited.with_lines(files.where(~is_workbook).withColumn("content", F.when(is_wanted, F.col("content"))))
+    read = read.withColumn("rows_before", F.lit(0).cast("bigint"))
+    if "part" not in files.columns:
+        read = read.withColumn("part", F.lit(0))
+        if any({*f.extensions} & {*workbooks.EXTENSIONS} for f in folders):
+            read = read.unionByName(_workbook_lines(files.where(is_workbook), folders))
 
     required = recode(folder, {f.name: list(f.exact_headers or f.table.required) for f in folders})
     missing = F.array_except(required, F.when(strict, F.col("header")).otherwise(F.col("names")))
     readable = F.col("header").isNotNull() & (~strict | F.col("encoding").startswith("utf-8"))
     status = (
-        F.when(~is_csv & ~is_workbook, IGNORED)
+        F.when(~is_wanted, IGNORED)
         .when(~readable, UNREADABLE)
         .when(F.col("missing_columns") != "", MISSING_COLUMNS)
         .otherwise(ACCEPTED)
@@ -183,42 +167,48 @@ def inspect_files(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFram
                 "missing_columns": F.when(F.col("status") == MISSING_COLUMNS, F.col("missing_columns")),
                 "data_rows": F.when(F.col("status") == ACCEPTED, F.size("lines") - 1).cast("bigint"),
                 "lines": F.when(F.col("status") == ACCEPTED, F.col("lines")),
-                "rows_before": F.lit(0).cast("bigint"),
             }
         )
     )
 
 
+def settled(inspected: DataFrame) -> DataFrame:
+    """Stage the rows of :func:`inspect_files`, making a file unreadable in all its parts if it is in any."""
+    inspected = stage(inspected)
+    spoilt = inspected.where((F.col("status") == UNREADABLE) & (F.col("part") > 0))
+    if spoilt.isEmpty():
+        return inspected
+    judged = inspected.join(spoilt.select("file_path", F.lit(True).alias("spoilt")).distinct(), "file_path", "left")
+    is_sound = F.col("spoilt").isNull()
+    verdict = {name: F.when(is_sound, F.col(name)) for name in ("missing_columns", "data_rows", "lines")}
+    verdict["status"] = F.when(is_sound, F.col("status")).otherwise(UNREADABLE)
+    return judged.withColumns(verdict).drop("spoilt")
+
+
 def _inspect_parts(parts: DataFrame, folders: Sequence[ExportFolder]) -> DataFrame:
-    """Like :func:`inspect_files`, for files that come in numbered parts. A file is unreadable if any part is."""
+    """The settled rows of CSV files that come in numbered parts."""
     strict = under([folder.name for folder in folders if folder.exact_headers])
     content = F.when(~strict | F.col("encoding").startswith("utf-8"), F.col("content"))
-    inspected = stage(inspect_files(parts.withColumn("content", content).drop("encoding"), folders))
-
-    file = Window.partitionBy("file_path")
-    spoilt = F.bool_or(F.col("status") == UNREADABLE).over(file).alias("spoilt")
-    earlier = (F.sum("data_rows").over(file.orderBy("part")) - F.col("data_rows")).alias("earlier")
-    judged = inspected.join(stage(inspected.select("file_path", "part", spoilt, earlier)), ["file_path", "part"])
-    verdict = {name: F.when(~F.col("spoilt"), F.col(name)) for name in ("missing_columns", "data_rows", "lines")}
-    verdict["status"] = F.when(F.col("spoilt"), UNREADABLE).otherwise(F.col("status"))
-    return judged.withColumns(verdict | {"rows_before": F.col("earlier")}).drop("part", "spoilt", "earlier")
+    inspected = settled(inspect_files(parts.withColumn("content", content).drop("encoding"), folders))
+    earlier = F.sum("data_rows").over(Window.partitionBy("file_path").orderBy("part")) - F.col("data_rows")
+    offsets = stage(inspected.select("file_path", "part", earlier.alias("rows_before")))
+    return inspected.drop("rows_before").join(offsets, ["file_path", "part"])
 
 
 def accepted_in(inspected: DataFrame, folder: ExportFolder) -> DataFrame:
     return inspected.where((F.col("folder") == folder.name) & (F.col("status") == ACCEPTED))
 
 
-def column_names(inspected: DataFrame) -> list[str]:
-    """The sorted names of all the files' columns. More than a table can sensibly have is an error."""
-    found = inspected.select(F.explode(F.array_remove("names", ""))).distinct().take(_MOST_COLUMNS + 1)
-    if len(found) > _MOST_COLUMNS:
-        raise ValueError(f"the exports have more than {_MOST_COLUMNS} different columns")
-    return sorted(name for (name,) in found)
+def verdicts(inspected: DataFrame) -> DataFrame:
+    """One row per file, with its ``status``, ``missing_columns`` and number of ``data_rows``."""
+    by_file = inspected.groupBy("file_path", "folder", "file_date", "status", "missing_columns")
+    return by_file.agg(F.sum("data_rows").alias("data_rows"), F.max("size_bytes").alias("size_bytes"))
 
 
 def rejected_files(inspected: DataFrame) -> DataFrame:
     """The files that were not loaded, and why."""
-    return inspected.where(F.col("status") != ACCEPTED).select("file_path", "file_date", "status", "missing_columns")
+    rejected = inspected.where(F.col("status") != ACCEPTED)
+    return rejected.select("file_path", "file_date", "status", "missing_columns").distinct()
 
 
 def records(
@@ -249,10 +239,19 @@ def null_if_token(text: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
-def _workbook_lines(files: DataFrame, sheet: Column) -> DataFrame:
-    """Write sheet rows as comma-separated lines, so that both formats share the rest of the way."""
-    lines = F.transform(workbooks.sheet_rows(sheet), lambda row: delimited.as_line(row["cells"]))
-    return workbooks.with_sheets(files).withColumns({"lines": lines, "delimiter": F.lit(",")}).drop("sheets")
+def _workbook_lines(files: DataFrame, folders: Sequence[ExportFolder]) -> DataFrame:
+    """Write each part of a sheet as comma-separated lines under its header, so that both formats share the rest."""
+    parts = workbooks.read_workbooks(files, {folder.name: folder.reading for folder in folders})
+    before = F.col("rows_before")
+    headed = F.when(before > 0, F.array_prepend("rows.cells", F.col("first_row"))).otherwise(F.col("rows.cells"))
+    return parts.select(
+        *files.drop("content").columns,
+        "part",
+        F.greatest(before - 1, F.lit(0)).alias("rows_before"),
+        F.transform(headed, delimited.as_line).alias("lines"),
+        F.lit("utf-8").alias("encoding"),
+        F.lit(",").alias("delimiter"),
+    )
 
 
 def _column_names(folders: Sequence[ExportFolder]) -> Column:
@@ -263,14 +262,12 @@ def _column_names(folders: Sequence[ExportFolder]) -> Column:
 
 
 def _further_columns(known: Sequence[str]) -> Column:
-    """The ``name`` and ``index`` of a file's other columns."""
-
-    def is_further(column: Column) -> Column:
-        is_leftmost = F.array_position("names", column["name"]) == column["index"] + 1
-        return is_leftmost & ~column["name"].isin("", *known)
-
+    """The ``name`` and ``index`` of a file's other columns. Only a header that repeats a name has to be searched."""
     indexed = F.transform("names", lambda name, index: F.struct(name.alias("name"), index.alias("index")))
-    return F.filter(indexed, is_further)
+    further = F.filter(indexed, lambda column: ~column["name"].isin("", *known))
+    leftmost = F.filter(further, lambda column: F.array_position("names", column["name"]) == column["index"] + 1)
+    named = F.array_remove("names", "")
+    return F.when(F.size(F.array_distinct(named)) == F.size(named), further).otherwise(leftmost)
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:

@@ -5,42 +5,17 @@ and the same parser as small files, so a file's size has no bearing on what is l
 are cut in one pass, each in parallel splits, whatever its encoding and however its fields are quoted.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelight.sources import delimited, landing
+from queuelight.sources import delimited
 from queuelight.workspace import stage
 
-LARGE_FILE_BYTES = 64 << 20
-LINES_PER_PART = 5000
-
 _BLOCK = ["file_path", "block"]
 
 
-def read_landing_area(
-    spark: SparkSession,
-    landing_dir: str,
-    folders: Sequence[landing.ExportFolder],
-    zone: str,
-    large_file_bytes: int = LARGE_FILE_BYTES,
-    lines_per_part: int = LINES_PER_PART,
-) -> landing.LandingArea:
-    """All files below ``landing_dir``, with the CSV exports of more than ``large_file_bytes`` in parts."""
-    is_large = (F.col("length") > large_file_bytes) & ~landing.has_extension("xlsx")
-    is_export = landing.has_extension("csv") & landing.under([f.name for f in folders]) & ~landing.in_sub_folder()
-    found = landing.scan_landing_area(spark, landing_dir, zone)
-    unopened, parts = stage(found.where(is_large).withColumn("content", F.lit(b""))), None
-    if not unopened.where(is_export).isEmpty():
-        parts = cut_into_parts(landing.scan_lines(spark, landing_dir, zone).where(is_large & is_export), lines_per_part)
-        # Those without parts are ignored or hold only empty lines, so they fare as an empty file does.
-        unopened = unopened.join(parts, "file_path", "left_anti")
-    return landing.LandingArea(found.where(~is_large).unionByName(unopened).drop("length"), parts)
-
-
 def cut_into_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Turn the rows of :func:`~queuelight.sources.landing.scan_lines` into parts.
+    """Turn the bytes of each ``line``, read in a ``split`` of a file of some ``length``, into parts.
 
     Each has ``file_path``, ``file_date``, its ``part`` number, the file's ``encoding`` and its own
     ``content`` in UTF-8. The content is null if the file ends inside quotes.

@@ -4,12 +4,24 @@ Column names are the headers of the exports in snake case. Exports are dirty, so
 is text and is only read as a number or a time by the rule that needs it.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
 _LINEAGE = {"source_file": T.StringType(), "file_date": T.TimestampNTZType(), "row_no": T.LongType()}
+# How the exports write their times, by the first pattern that matches the table and column.
+_DATE_LAYOUTS = {
+    r"contacts\.marca_.*": "%d/%m/%Y %H:%M",
+    r"(roster|lookup_lists)\.fecha.*": "%d/%m/%Y",
+    r"sale_feeds\.fecha": "%Y-%m-%d",
+    r"sale_feeds\.hora": "%H:%M:%S",
+    r"surveys\.updatedat": "%Y-%m-%dT%H:%M:%S.000Z",
+    r".*\.(fecha_.*|.*_date|.*interval)": "%Y-%m-%d %H:%M:%S",
+}
+# Measures that have no column of their own are held as text in a map of this name.
+MEASURES = "exported measures"
 
 
 @dataclass(frozen=True)
@@ -44,6 +56,16 @@ class Input:
     def required(self) -> tuple[str, ...]:
         return tuple(name.rstrip("*") for name in self.layout.split() if name.endswith("*"))
 
+    @property
+    def date_layouts(self) -> dict[str, str]:
+        """The ``strftime`` layout of each column that holds times."""
+        return {
+            name: layout
+            for pattern, layout in reversed(_DATE_LAYOUTS.items())
+            for name in self.exported
+            if re.fullmatch(pattern, f"{self.name}.{name}")
+        }
+
     @property
     def schema(self) -> T.StructType:
         kinds = {name: self.types.get(name, self.default_type) for name in self.exported} | dict(self.stamped)

@@ -1,29 +1,42 @@
-"""Cell values of XLSX workbooks, which Spark has no source for.
+"""The cells of XLSX workbooks, which Spark has no source for.
 
-Executors unpack the workbooks they scan, using only the standard library. Formats and formulas
-are not interpreted: a number is its stored digits and a formula its last result.
+Executors unpack the workbooks they scan, using only the standard library. A sheet leaves its task as
+a stream of small parts, so a task holds the packed workbook and its shared strings but never a sheet.
+Sheets that were not asked for stay packed. A number is its stored digits and a formula its last result.
 """
 
 import io
 import posixpath
 import re
 import sys
+import unicodedata
 import zipfile
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import cached_property
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The helpers below travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SHEETS = "array<struct<name: string, rows: array<struct<row_no: bigint, cells: array<string>>>>>"
+EXTENSIONS = ("xlsx", "xlsm")
+# Spark reads several thousand staged parts at once, so they have to be small.
+PART_CHARACTERS = 1 << 15
+
+_PART = (
+    "part int, sheet_no int, sheet_name string, rows_before bigint, first_row array<string>, "
+    "rows array<struct<row_no: bigint, cells: array<string>>>"
+)
 _BROKEN = (
     zipfile.BadZipFile,
     zlib.error,
@@ -35,99 +48,201 @@ _BROKEN = (
     ValueError,
 )
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
-_LAST_COLUMN = 16384
+_LAST_COLUMN, _LAST_ROW = 16384, 2**31
+# The built-in number formats for dates and times of day (ECMA-376, part 1, 18.8.30).
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), 45, 47, *range(50, 59)}
+# What a format code shows literally, and its colours and conditions. Brackets around h, m or s mean a duration.
+_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+])[^]]*]', re.IGNORECASE)
+
+
+@dataclass(frozen=True)
+class Reading:
+    """How to read a workbook.
 
+    Attributes:
+        sheet: The sheet's name, or its position among the tabs from 1. None reads every sheet.
+        date_layouts: None leaves date cells as their stored digits. Otherwise they become ISO times, to the
+            second, and any number under one of these column names becomes a time in that ``strftime`` layout.
+    """
 
-def with_sheets(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``sheets``: in tab order, each with its non-empty rows. Null for a broken file."""
-    sheets_type = DataType.fromDDL(_SHEETS)
-    arrow_type = to_arrow_type(sheets_type)
+    sheet: str | int | None = None
+    date_layouts: Mapping[str, str] | None = None
+
+
+def read_workbooks(files: DataFrame, reading: Reading | Mapping[str, Reading]) -> DataFrame:
+    """Replace each file's ``content`` by its numbered parts. ``reading`` may differ by the file's ``folder``.
+
+    A part has its ``sheet_no`` and ``sheet_name``, some of the sheet's non-empty ``rows``, the number of
+    ``rows_before`` them, and the cells of the ``first_row``. A workbook without the sheet has one part
+    with no ``sheet_no``. That of a broken one has null ``rows``, and may follow parts that were still readable.
+    """
+    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_PART)])
+    arrow_schema = to_arrow_schema(schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.drop_columns(["content"])
-            # A workbook is many times larger once unpacked, so only one is held at a time.
-            for n, content in enumerate(batch["content"]):
-                yield others.slice(n, 1).append_column("sheets", pa.array([_sheets(content.as_py())], arrow_type))
+            for file in (batch.slice(n, 1).to_pylist()[0] for n in range(batch.num_rows)):
+                own = reading[file["folder"]] if isinstance(reading, Mapping) else reading
+                for number, part in enumerate(parts_of(file.pop("content") or b"", own)):
+                    yield pa.RecordBatch.from_pylist([file | part | {"part": number}], arrow_schema)
+
+    return files.mapInArrow(unpack, schema)
 
-    return files.mapInArrow(unpack, StructType([*files.drop("content").schema, StructField("sheets", sheets_type)]))
 
+def broken(parts: DataFrame) -> DataFrame:
+    """The one part of each broken workbook that says so."""
+    return parts.where(F.col("rows").isNull())
 
-def sheet_rows(name: Column | str | None = None) -> Column:
-    """The rows of the sheet with this name, or of the first sheet for a null name. Null if there is none."""
-    wanted = F.lit(name).cast("string")
-    return F.get(F.filter("sheets", lambda sheet: wanted.isNull() | (sheet["name"] == wanted)), 0)["rows"]
 
+def sheet_rows(parts: DataFrame) -> DataFrame:
+    """One row, with ``row_no`` and ``cells``, per sheet row of the staged parts. A broken workbook has none."""
+    whole = parts.join(broken(parts).where(F.col("part") > 0).select("file_path"), "file_path", "left_anti")
+    return whole.select("*", F.inline("rows")).drop("part", "rows_before", "first_row", "rows")
 
-def cells(workbooks: DataFrame) -> DataFrame:
-    """One row per non-empty cell of the workbooks from :func:`with_sheets`. Positions count from 1."""
-    sheets = workbooks.select("file_path", F.posexplode("sheets").alias("tab", "sheet"))
-    rows = sheets.select(
-        "file_path",
-        (F.col("tab") + 1).alias("sheet_no"),
-        F.col("sheet.name").alias("sheet_name"),
-        F.inline("sheet.rows"),
-    )
+
+def cells(parts: DataFrame) -> DataFrame:
+    """One row per non-empty cell of the staged parts. Positions count from 1."""
     place = ["file_path", "sheet_no", "sheet_name", "row_no"]
-    values = rows.select(*place, F.posexplode("cells").alias("index", "value")).where(F.col("value").isNotNull())
-    return values.select(*place, (F.col("index") + 1).alias("column_no"), "value")
+    values = sheet_rows(parts).select(*place, F.posexplode("cells").alias("index", "value"))
+    return values.where(F.col("value").isNotNull()).select(*place, (F.col("index") + 1).alias("column_no"), "value")
 
 
-def _sheets(content: bytes) -> list[dict] | None:
+def parts_of(content: bytes, reading: Reading) -> Iterator[dict]:
+    """The parts of one workbook, each made only when the one before has been taken."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            parts, shared = {}, []
-            for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-                part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-                parts[link.attrib["Id"]] = part
-                if link.attrib["Type"].endswith("/sharedStrings"):
-                    shared = [_text(item) for item in _elements(archive, part, "si")]
-            sheets = []
-            for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
-                attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
-                rows = _rows(archive, parts[attributes["id"]], shared)
-                sheets.append({"name": attributes["name"], "rows": list(rows)})
-            return sheets
+            book = _Workbook(archive, reading.date_layouts)
+            chosen = [tab for tab in book.tabs() if reading.sheet in (None, *tab[:2])]
+            if not chosen:
+                yield {"rows": []}
+            for sheet_no, sheet_name, entry in chosen:
+                part, size = {"sheet_no": sheet_no, "sheet_name": sheet_name, "rows_before": 0, "rows": []}, 0
+                for row_no, values in book.rows(entry):
+                    if size >= PART_CHARACTERS:
+                        yield part
+                        part, size = part | {"rows_before": part["rows_before"] + len(part["rows"]), "rows": []}, 0
+                    part.setdefault("first_row", values)
+                    part["rows"].append((row_no, values))
+                    size += len(values) + sum(map(len, filter(None, values)))
+                yield part
     except _BROKEN:
-        return None
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-
-def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[dict]:
-    row_no = 0
-    for row in _elements(archive, part, "row"):
-        # Rows and cells may omit their position, which then follows from the one before.
-        row_no, column_no, values = int(row.get("r", row_no + 1)), 0, {}
-        for cell in row.iterfind("{*}c"):
-            column_no = _column_no(cell.get("r", "")) or column_no + 1
-            if value := _value(cell, shared):
-                values[column_no] = value
-        if values:
-            yield {"row_no": row_no, "cells": [values.get(n + 1) for n in range(max(values))]}
+        yield {}
+
+
+class _Workbook:
+    def __init__(self, archive: zipfile.ZipFile, date_layouts: Mapping[str, str] | None):
+        self.archive, self.date_layouts = archive, date_layouts
+        self.index = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        self.from_1904 = any(found.get("date1904") in ("1", "true") for found in self.index.iterfind("{*}workbookPr"))
+        # The archive's entries, by the id and by the kind of the link to them.
+        self.entries = {
+            key: posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+            for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+            for key in (link.attrib["Id"], link.attrib["Type"].rpartition("/")[2])
+        }
+
+    def tabs(self) -> Iterator[tuple[int, str, str]]:
+        """The position, name and entry of each sheet."""
+        for position, tab in enumerate(self.index.iterfind("{*}sheets/{*}sheet"), 1):
+            attributes = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}
+            yield position, attributes["name"], self.entries[attributes["id"]]
+
+    def rows(self, entry: str) -> Iterator[tuple[int, list[str | None]]]:
+        """The number and the cells of each non-empty row. The first one names the columns."""
+        row_no, layouts = 0, None
+        for row in self._children(entry, "*/{*}sheetData"):
+            # Rows and cells may omit their position, which then follows from the one before.
+            row_no, column_no, values = int(row.get("r", row_no + 1)), 0, {}
+            if not 0 < row_no <= _LAST_ROW:
+                raise ValueError(f"no such row: {row_no}")
+            for cell in row.findall(row.tag.removesuffix("row") + "c"):
+                column_no = _column_no(cell.get("r", "")) or column_no + 1
+                if value := self._value(cell, layouts and layouts.get(column_no)):
+                    values[column_no] = value
+            if values:
+                if layouts is None and self.date_layouts:
+                    layouts = {at: self.date_layouts.get(_plain_name(header)) for at, header in values.items()}
+                yield row_no, [values.get(n + 1) for n in range(max(values))]
+
+    def _value(self, cell: ElementTree.Element, layout: str | None) -> str | None:
+        space, kind = cell.tag.removesuffix("c"), cell.get("t", "n")
+        if (inline := cell.find(space + "is")) is not None:
+            return _text(inline)
+        if not (stored := cell.findtext(space + "v")):
+            return None
+        if kind == "s":
+            text, ends = self._shared_strings
+            return text[ends[int(stored)] : ends[int(stored) + 1]].decode()
+        if self.date_layouts is not None and kind in ("n", "d"):
+            if layout or kind == "d" or cell.get("s", "0") in self._date_styles:
+                return self._as_time(stored, kind, layout)
+        return stored
+
+    def _as_time(self, stored: str, kind: str, layout: str | None) -> str:
+        """A cell's time in the layout. A fraction of a day is a time of day, and an impossible date stays as stored."""
+        try:
+            if kind == "d":
+                return datetime.fromisoformat(stored).strftime(layout or "%Y-%m-%d %H:%M:%S")
+            if (days := float(stored)) < 0:
+                return stored
+            # Spreadsheets count a 29 February 1900 that never was.
+            epoch = datetime(1904, 1, 1) if self.from_1904 else datetime(1899, 12, 30 if days >= 60 else 31)
+            moment = epoch + timedelta(seconds=round(days * 86_400))
+        except (OverflowError, ValueError):
+            return stored
+        return moment.strftime(layout or ("%Y-%m-%d %H:%M:%S" if days >= 1 else "%H:%M:%S"))
+
+    @cached_property
+    def _shared_strings(self) -> tuple[bytearray, array]:
+        """The strings end to end, and their bounds. As objects they would take several times the memory."""
+        text, ends = bytearray(), array("Q", [0])
+        for item in self._children(self.entries["sharedStrings"], "*"):
+            text += _text(item).encode()
+            ends.append(len(text))
+        return text, ends
+
+    @cached_property
+    def _date_styles(self) -> set[str]:
+        if "styles" not in self.entries:
+            return set()
+        styles = ElementTree.fromstring(self.archive.read(self.entries["styles"]))
+        shows_date = dict.fromkeys(_DATE_FORMATS, True)
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+            code = _LITERALS.sub("", custom.attrib["formatCode"]).lower()
+            shows_date[int(custom.attrib["numFmtId"])] = "[" not in code and bool({*"ymdhs"} & {*code})
+        formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
+        return {str(style_no) for style_no, format_id in enumerate(formats) if shows_date.get(format_id)}
+
+    def _children(self, entry: str, parent_path: str) -> Iterator[ElementTree.Element]:
+        """The children of one element of an entry, each taken out of the tree once it is complete."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        with self.archive.open(entry) as stream:
+            while chunk := stream.read(1 << 14):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    complete, parent[:] = parent[:-1], parent[-1:]
+                    yield from complete
+        parser.close()
+        yield from document.iterfind(f"{parent_path}/*")
 
 
 def _column_no(address: str) -> int:
-    letters = address.rstrip("0123456789").upper()
-    column_no = sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
+    column_no = 0
+    for letter in address.rstrip("0123456789").upper():
+        column_no = 26 * column_no + ord(letter) - ord("A") + 1
     if not 0 <= column_no <= _LAST_COLUMN:
         raise ValueError(f"no such cell: {address}")
     return column_no
 
 
-def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    if (inline := cell.find("{*}is")) is not None:
-        return _text(inline)
-    stored = cell.findtext("{*}v")
-    return shared[int(stored)] if stored and cell.get("t") == "s" else stored
+def _text(item: ElementTree.Element) -> str:
+    """The text of a string item, plain or in formatted runs, without its phonetic hints."""
+    space = item.tag[: item.tag.find("}") + 1]
+    text = "".join(piece.findtext(space + "t", "") for piece in (item, *item.findall(space + "r")))
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _text(item: ElementTree.Element) -> str:
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), "".join(piece.text or "" for piece in pieces))
+def _plain_name(header: str) -> str:
+    unaccented = unicodedata.normalize("NFKD", header).encode("ascii", "ignore").decode()
+    return unaccented.strip().lower().replace(" ", "_")

@@ -11,7 +11,7 @@ from queuelight.sinks.stored import AppendedTable
 from queuelight.sources import landing
 from queuelight.sources.schemas import EXPORT_FILES
 from queuelight.streaming.running import replay, work_off
-from queuelight.workspace import new_folder, stage
+from queuelight.workspace import new_folder
 
 _LINEAGE = "source_file string, file_date timestamp_ntz, row_no bigint"
 _REJECTED = "file_path string, file_date timestamp_ntz, status string, missing_columns string"
@@ -30,8 +30,8 @@ def follow_exports(arriving: DataFrame, state_dir: str) -> DataFrame:
     totals = AppendedTable(spark, f"{state_dir}/totals", StructType.fromDDL(_TOTALS))
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        inspected = stage(batch)
-        per_file = inspected.withColumns(
+        inspected = landing.settled(batch)
+        per_file = landing.verdicts(inspected).withColumns(
             {"arrival_date": F.to_date("file_date"), "files": F.lit(1), "records": F.coalesce("data_rows", F.lit(0))}
         )
         additions = {totals: _add_up(per_file), quarantined_files(spark, state_dir): landing.rejected_files(inspected)}

@@ -1,5 +1,7 @@
 """The half-hourly reports of the telephony platform: agent states and queue counts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,11 @@ from queuelight.functions.times import time_of_day, wall_time
 from queuelight.functions.workdays import WorkCalendar
 from queuelight.operators.dedup import LINEAGE, keep_newest
 from queuelight.operators.joins import lookup
+from queuelight.sources.schemas import MEASURES
 from queuelight.tables.contacts import VOICE
 
 AGENT_INTERVAL_KEY = ("agent", "startinterval", "endinterval")
 QUEUE_INTERVAL_KEY = ("channel", "queue", "agent", "startinterval")
-# Intervals that come straight from files hold their measures as text, in a map of this name.
-MEASURES = "exported measures"
 # Figures that the platform derives itself. Every other measure of an agent interval is a state.
 NOT_STATES = (
     "agent_answer_rate",
@@ -44,14 +45,14 @@ def agent_states(intervals: DataFrame, calendar: WorkCalendar) -> DataFrame:
     if "roster_id" in intervals.columns:
         context.append("roster_id")
     billed = ~calendar.is_holiday(F.col("work_date")) & F.col("start_time").between(BILLED_FROM, BILLED_UNTIL)
-    measures = [name for name in intervals.columns if name not in (*context, *NOT_STATES)]
-    intervals = intervals.withColumn("billable", F.when(billed, "SI").otherwise("NO"))
-    if MEASURES in measures:
-        rows = exported_states(intervals)
-    else:
+    measures = [name for name in intervals.columns if name not in (*context, *NOT_STATES, MEASURES)]
+    intervals, parts = intervals.withColumn("billable", F.when(billed, "SI").otherwise("NO")), []
+    if measures:
         states = [as_column(name).cast("double").alias(name.replace("_", " ")) for name in measures]
-        rows = intervals.unpivot([*context, "billable"], states, "state", "seconds")
-    return rows.where(F.col("seconds").isNotNull() & ~F.isnan("seconds"))
+        parts.append(intervals.unpivot([*context, "billable"], states, "state", "seconds"))
+    if MEASURES in intervals.columns:
+        parts.append(exported_states(intervals.select(*context, "billable", MEASURES)))
+    return reduce(DataFrame.unionByName, parts).where(F.col("seconds").isNotNull() & ~F.isnan("seconds"))
 
 
 def exported_states(intervals: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def agent_state_facts(
 def queue_intervals(exported: DataFrame) -> DataFrame:
     """The newest export of each queue interval, with the contacts answered within the channel's threshold.
 
-    The threshold is 20 seconds for voice and 180 for anything else. All measures pass through.
+    The threshold is 20 seconds for voice and 180 for anything else. All measures pass through, those without
+    a column of their own as one JSON object.
     """
     usable = exported.where(F.col("channel").isNotNull() & F.col("queue").isNotNull())
     measures = [name for name in exported.columns if name not in (*QUEUE_INTERVAL_KEY, "endinterval", *LINEAGE)]
@@ -101,7 +103,7 @@ def queue_intervals(exported: DataFrame) -> DataFrame:
         "work_date",
         "start_time",
         in_threshold.alias("answered_in_threshold"),
-        *map(as_column, measures),
+        *(F.to_json(name).alias(name) if name == MEASURES else as_column(name) for name in measures),
         *LINEAGE,
     )
 

@@ -26,25 +26,36 @@ def csv_bytes(rows: Sequence[Sequence], delimiter: str = ",", encoding: str = "u
 
 
 def sheet_xml(rows: Sequence[Sequence]) -> str:
+    """A value is text, a number, or a number with the place of its format among the workbook's ``formats``."""
+
     def cell(value) -> str:
         if isinstance(value, str):
             return f'<c t="inlineStr"><is><t>{escape(value).replace(chr(13), "_x000D_")}</t></is></c>'
+        if isinstance(value, tuple):
+            return '<c s="{1}"><v>{0}</v></c>'.format(*value)
         return "<c/>" if value is None else f"<c><v>{value}</v></c>"
 
     return "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows)
 
 
-def workbook_bytes(sheets: Mapping[str, str], shared: str = "") -> bytes:
+def workbook_bytes(
+    sheets: Mapping[str, str], shared: str = "", formats: Sequence[int | str] = (0, 14, 22, 21), from_1904: bool = False
+) -> bytes:
     """A workbook from the XML of its sheets' rows. Parts are numbered against the tab order."""
     numbered = list(zip(range(len(sheets), 0, -1), sheets, strict=True))
     tabs = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="r{n}"/>' for n, name in numbered)
     links = "".join(f'<Relationship Id="r{n}" Type="{_LINKS}/worksheet" Target="/xl/s{n}.xml"/>' for n, _ in numbered)
     links += f'<Relationship Id="r0" Type="{_LINKS}/sharedStrings" Target="strings.xml"/>'
+    links += f'<Relationship Id="rs" Type="{_LINKS}/styles" Target="looks.xml"/>'
+    index = f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets>'
+    ids = {code: 164 + n for n, code in enumerate(formats) if isinstance(code, str)}
+    custom = "".join(f'<numFmt numFmtId="{number}" formatCode="{escape(code)}"/>' for code, number in ids.items())
+    styles = "".join(f'<xf numFmtId="{ids.get(code, code)}"/>' for code in formats)
+    looks = f"<numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs>"
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr(
-            "xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
-        )
+        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{index}</workbook>')
+        archive.writestr("xl/looks.xml", f'<styleSheet xmlns="{_MAIN}">{looks}</styleSheet>')
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/strings.xml", f'<sst xmlns="{_MAIN}">{shared}</sst>')
         for n, name in numbered:

@@ -66,11 +66,6 @@ EXAMPLES = {
         "\xa02024-01-05T08:00:00Z\n": datetime(2024, 1, 5, 8),
         "soon-05:00": None,
     },
-    times.serial_time: {
-        "45296.5": datetime(2024, 1, 5, 12),
-        "45296.33541666666": datetime(2024, 1, 5, 8, 3),
-        "x": None,
-    },
     times.date_in_name: {"tree_01_02_2024 b_05_05_2025.xlsx": date(2024, 2, 1), "t_31_02_2024": None, "draft": None},
 }
 

@@ -55,7 +55,7 @@ def export_samples(root: Path) -> None:
     trees = defaultdict(list)
     for row in sorted(stored(sample_dir("sf0.001"), "taxonomy_sheets"), key=lambda row: row["row_no"]):
         trees[row["folder"], row["source_file"], row["file_date"]].append(row["cells"])
-    folder_of = {kind: name for name, kind in TREE_FOLDERS.items()}
+    folder_of = {folder.stamps["folder"]: folder.name for folder in TREE_FOLDERS}
     for (kind, name, saved), rows in trees.items():
         save(root / folder_of[kind] / name, workbook_bytes({"Tree": sheet_xml(rows)}), saved)
 

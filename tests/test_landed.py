@@ -1,15 +1,18 @@
 """From landed files straight to stored and published tables. The files are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
-from queuelight.plans.ingest import STAFF_FOLDER
-from queuelight.plans.landed import keep_extra_columns, load_staff_sheets, refresh_from_files
+from queuelight.plans.ingest import STAFF_FOLDER, ingest_folder
+from queuelight.plans.landed import keep_extra_columns, load_sales_feeds, load_staff_sheets, refresh_from_files
+from queuelight.plans.service import fact_queue_kpis
+from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS
 from queuelight.sinks.publishing import read_published
 from queuelight.sources import landing, schemas
-from queuelight.sources.large_files import read_landing_area
+from queuelight.sources.folders import read_landing_area
 from tests.export_files import csv_bytes, sheet_xml, workbook_bytes
 from tests.support import rows_of, write_inputs
 from tests.test_ingest import SAVED, save, stored
@@ -77,3 +80,114 @@ def test_only_a_complete_staff_sheet_adds_rows(spark, tmp_path):
     assert report == [("accepted", None, 3, 1), ("missing_columns", "hoja", 0, 0), ("unreadable", None, 0, 0)]
     dates = {(row["sheet_date"], row["fecha_retiro"]) for row in stored(tmp_path, "roster")}
     assert dates == {(date(2024, 1, 2), "05/01/2024")}
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> str:
+    """Names that Spark hides, an empty file, a date cell, and a very wide file beside an ordinary one."""
+    header, agents = schemas.CONTACTS.required, schemas.AGENT_INTERVALS.required
+    surplus = [f"State {n}" for n in range(5001)]
+    interval = ["2024-01-05T08:00", "", "60", *[""] * 7]
+    contents = {
+        "contactos/_marzo.csv": csv_bytes([header, CALL]),
+        "contactos/.abril.csv": csv_bytes([header, ["c2", *CALL[1:]]]),
+        "contactos/_mayo.xlsx": workbook_bytes({"S": sheet_xml([header, ["c3", *CALL[1:4], (45414.5, 2)]])}),
+        "contactos/_empty.csv": b"",
+        "contactos/_old/a.csv": csv_bytes([header, CALL]),
+        "auxiliares/good.csv": csv_bytes([[*agents, "Yoga"], ["ana", *interval, "5"]]),
+        "auxiliares/wide.csv": csv_bytes([[*agents, *surplus, "Yoga"], ["bo", *interval, *[""] * 5000, "7", "6"]]),
+        "colas/wide.csv": csv_bytes([[*schemas.QUEUE_INTERVALS.required, *surplus], ["Voz", "q", *[""] * 7, "3"]]),
+    }
+    root = tmp_path_factory.mktemp("awkward")
+    for path, content in contents.items():
+        save(root / path, content)
+    return str(root)
+
+
+AWKWARD_STATES = [
+    ("ana", "agent idle time", 60.0),
+    ("ana", "yoga", 5.0),
+    ("bo", "agent idle time", 60.0),
+    ("bo", "state 5000", 7.0),
+    ("bo", "yoga", 6.0),
+]
+
+
+def assert_awkward_files_are_reported(folder):
+    rejected = sorted((row["file_path"], row["status"], row["file_date"]) for row in stored(folder, "rejected_files"))
+    assert rejected == [("contactos/_empty.csv", "unreadable", SAVED), ("contactos/_old/a.csv", "ignored", SAVED)]
+
+
+def test_a_refresh_accounts_for_files_of_any_name_and_width(spark, data_dir, awkward_dir, tmp_path):
+    report = refresh_from_files(spark, data_dir, [tmp_path], landing_dir=awkward_dir, date_cells=True)
+    assert rows_of(report)[:2] == [
+        ("auxiliares", "fact_agent_states", 2, 2, 0, 2, 5, 2, date(2024, 1, 5)),
+        ("contactos", "fact_contacts", 5, 3, 2, 3, 3, 3, date(2024, 5, 2)),
+    ]
+    assert_awkward_files_are_reported(tmp_path / "rejected")
+    states = read_published(spark, f"{tmp_path}/fact_agent_states")
+    assert rows_of(states, "agent", "state", "seconds") == AWKWARD_STATES
+
+
+def test_the_columns_of_a_very_wide_file_are_stored_in_a_map_and_described(spark, data_dir, awkward_dir, tmp_path):
+    described = keep_extra_columns(spark, data_dir, str(tmp_path), landing_dir=awkward_dir).collect()
+    filled = {(row.folder, row.column_name): row.filled for row in described}
+    assert len(filled) == len(described) == 10 + 11 + 5001 + 1
+    assert [filled["auxiliares", name] for name in ("yoga", "state_0", "state_5000")] == [2, 0, 1]
+    assert_awkward_files_are_reported(tmp_path)
+
+    intervals = sorted(stored(tmp_path, "auxiliares"), key=lambda row: row["agent"])
+    assert [(row["yoga"], row["other_columns"]) for row in intervals] == [("5", []), ("6", [("state_5000", "7")])]
+    wide = {"file_path": "auxiliares/wide.csv", "width": 5013, "surplus_columns": 5001}
+    assert stored(tmp_path, "wide_auxiliares_files") == [wide]
+    starts = sorted(row["marca_de_tiempo_de_inicio"] for row in stored(tmp_path, "contactos"))
+    assert starts == ["3/1/2024 9:00", "3/1/2024 9:00", "45414.5"]
+
+
+def test_many_narrow_files_cannot_make_a_table_too_wide_either(spark, tmp_path):
+    def export(name, *extra):
+        content = csv_bytes([[*schemas.CONTACTS.required, *extra], [*CALL, *extra]])
+        return {"file_path": f"contactos/{name}.csv", "file_date": SAVED, "content": content}
+
+    files = [export("a", "z", "a"), export("b", "z", "Other columns"), export("c", "numero_de_esperas")]
+    described = keep_extra_columns(spark, write_inputs(tmp_path, export_files=files), str(tmp_path), most_columns=12)
+    counts = [("a", 1), ("numero_de_esperas", 1), ("other_columns", 1), ("z", 2)]
+    assert rows_of(described.where("role != 'required'"), "column_name", "filled") == counts
+    kept = {row["source_file"]: (row["z"], dict(row["other_columns"])) for row in stored(tmp_path, "contactos")}
+    assert kept == {"a.csv": ("z", {"a": "a"}), "b.csv": ("z", {"other_columns": "Other columns"}), "c.csv": (None, {})}
+
+
+def test_ingestion_keeps_every_measure_of_files_of_any_name_and_width(spark, awkward_dir, tmp_path):
+    sizes = {name: size for name, size in ingest_folder(spark, awkward_dir, str(tmp_path)).collect() if size}
+    assert sizes == {"contacts": 3, "agent_intervals": 2, "queue_intervals": 1}
+    assert_awkward_files_are_reported(tmp_path)
+    assert {row["file_path"] for row in stored(tmp_path, "wide_files")} == {"auxiliares/wide.csv", "colas/wide.csv"}
+    assert rows_of(Warehouse(spark, str(tmp_path)).agent_state_facts, "agent", "state", "seconds") == AWKWARD_STATES
+    assert rows_of(fact_queue_kpis(spark, str(tmp_path)), schemas.MEASURES) == [('{"state_0":"3"}',)]
+
+
+def test_sales_are_loaded_by_extension_and_sheet_position_with_their_date_cells(spark, tmp_path):
+    def workbook(feed, *rows):
+        return workbook_bytes({"Cover": sheet_xml([["x"]]), "Any": sheet_xml([schemas.FEEDS[feed].exported, *rows])})
+
+    booking = ["agency", "ok", "1", "flight", "10.005", "77"]
+    contents = {
+        "viajes/.a.xlsx": workbook("travel", [(45296, 1), (0.75, 3), *booking], ["2024-01-02", "08:00", *booking]),
+        "seguros/b.XLSM": workbook("insurance", [(45296.25, 2), "77", "0", "$ 1.000", "5"], ["45296", "77"]),
+        "seguros/c.xlsx": workbook("vouchers"),
+        "bonos/_one_sheet.xlsx": workbook_bytes({"Only": sheet_xml([schemas.FEEDS["vouchers"].exported])}),
+        "bonos/d.csv": csv_bytes([schemas.FEEDS["vouchers"].exported]),
+    }
+    for path, content in contents.items():
+        save(tmp_path / "landing" / path, content)
+    report = load_sales_feeds(spark, f"{tmp_path}/landing", str(tmp_path), [".xlsx", "xlsm"], sheet=2)
+    nothing, morning = (0, 0, None, None, Decimal(0)), datetime(2024, 1, 5, 6)
+    assert rows_of(report.drop("feed", "missing_columns")) == [
+        ("bonos/_one_sheet.xlsx", "unreadable", *nothing),
+        ("bonos/d.csv", "ignored", *nothing),
+        ("seguros/b.XLSM", "accepted", 2, 1, morning, morning, Decimal(1005)),
+        ("seguros/c.xlsx", "missing_columns", *nothing),
+        ("viajes/.a.xlsx", "accepted", 2, 2, datetime(2024, 1, 2, 8), datetime(2024, 1, 5, 18), Decimal(20)),
+    ]
+    assert list(stored(tmp_path, "sale_feeds")[0]) == schemas.SALES.schema.names
+    assert len(stored(tmp_path, "rejected_sales_files")) == 3

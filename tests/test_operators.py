@@ -6,10 +6,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from queuelight.functions.text import column_name
 from queuelight.operators import dedup, graphs, joins, skew, windows
 from queuelight.operators.similarity import near_names
 from queuelight.operators.windows import Scope
-from queuelight.operators.sheets import normalize_headers
 from queuelight.reports.workforce import roll_up_teams
 from tests.support import assert_same_rows, configured, frame, rows_of
 
@@ -188,9 +188,6 @@ def test_teams_with_forks_loops_and_shared_logins_match_a_search(spark):
 
 
 def test_headers_in_each_style(spark):
-    table = frame(spark, "` Año Fiscal ` int, `ID.Llamada` int", [])
-    styles = {"snake": ["ano_fiscal", "id.llamada"], "lower": ["ano fiscal", "id.llamada"]}
-    for style, names in (styles | {"upper": ["ANO FISCAL", "ID.LLAMADA"]}).items():
-        assert normalize_headers(table, style).columns == names
-    with pytest.raises(ValueError, match="ano_fiscal"):
-        normalize_headers(table.withColumn("ano_fiscal", F.lit(1)))
+    headers = frame(spark, "header string", [(" Año Fiscal ",), ("ID.Llamada",)])
+    names = headers.select(*(column_name("header", style) for style in ("snake", "lower", "upper")))
+    assert rows_of(names) == [("ano_fiscal", "ano fiscal", "ANO FISCAL"), ("id.llamada", "id.llamada", "ID.LLAMADA")]
