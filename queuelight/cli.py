@@ -1,8 +1,9 @@
-"""The command line: list the jobs, ingest a landing area, or run a job."""
+"""The command line: list the jobs, ingest a landing area, run a job, or show what is published."""
 
 import argparse
 import inspect
 import logging
+import re
 import tomllib
 from collections.abc import Sequence
 from dataclasses import replace
@@ -12,9 +13,16 @@ from zoneinfo import ZoneInfo
 
 from queuelight.jobs import JOBS
 from queuelight.plans.ingest import ingest_folder
+from queuelight.plans.refresh import table_freshness
 from queuelight.session import build_session
 from queuelight.settings import FcrRules, Settings
 
+
+def _sheet(text: str) -> str | int:
+    """A sheet's name, or its position written as ``#2``. Digits alone are a name, as in a sheet called 2024."""
+    return int(text[1:]) if re.fullmatch(r"#[1-9][0-9]*", text) else text
+
+
 # Options of ``run`` that are passed to the job, by the name of the job's parameter.
 _JOB_OPTIONS = {
     "destinations": ("--to", {"nargs": "+", "metavar": "DIR", "help": "the folders to publish in"}),
@@ -22,7 +30,8 @@ _JOB_OPTIONS = {
     "state_dir": ("--state", {"metavar": "DIR", "help": "where an incremental job or stream keeps its tables"}),
     "tables_dir": ("--tables", {"metavar": "DIR", "help": "where a job stores the Parquet tables it reports on"}),
     "landing_dir": ("--landing", {"metavar": "DIR", "help": "read the files of this folder, not the archive"}),
-    "sheet": ("--sheet", {"metavar": "NAME", "help": "read this sheet of a workbook, not the first"}),
+    "sheet": ("--sheet", {"type": _sheet, "help": "the sheet to read, by name or by position as in #2"}),
+    "date_cells": ("--date-cells", {"action": "store_true", "help": "read date cells as times, not as stored digits"}),
     "quarantine_dir": ("--quarantine", {"metavar": "DIR", "help": "where a loader lists the files it skipped"}),
 }
 
@@ -35,6 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
 
+    if args.command == "status":
+        table_freshness(build_session(), args.destination).show(truncate=False)
+        return
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("queuelight").setLevel(logging.INFO)
     try:
@@ -43,7 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"cannot use the settings: {error}")
 
     if args.command == "ingest":
-        ingest_folder(build_session(), args.landing_dir, args.data_dir, dict(args.sheet), settings).show(truncate=False)
+        sheets = {folder: _sheet(sheet) for folder, sheet in args.sheet}
+        extensions = {folder: listed.split(",") for folder, listed in args.extensions}
+        sizes = ingest_folder(build_session(), args.landing_dir, args.data_dir, sheets, settings, extensions=extensions)
+        sizes.show(truncate=False)
         return
 
     job = JOBS[args.job]
@@ -80,18 +96,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="queuelight", description="Contact-centre reporting on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    status = commands.add_parser("status", help="show the size and latest date of the published tables")
+    status.add_argument("destination")
 
     ingest = commands.add_parser("ingest", parents=[common], help="turn folders of exports into input tables")
     ingest.add_argument("landing_dir")
     ingest.add_argument("data_dir")
-    ingest.add_argument(
-        "--sheet",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("FOLDER", "NAME"),
-        help="read this sheet, not the first",
-    )
+    by_folder = {"nargs": 2, "action": "append", "default": []}
+    ingest.add_argument("--sheet", metavar=("FOLDER", "SHEET"), help="by name, or by position as in #2", **by_folder)
+    ingest.add_argument("--extensions", metavar=("FOLDER", "LIST"), help="what to load, as in xlsx,txt", **by_folder)
 
     run = commands.add_parser("run", parents=[common], help="run a job on the input tables")
     run.add_argument("job", choices=JOBS, metavar="job")

@@ -21,7 +21,7 @@ def publish_csv_copies(spark: SparkSession, data_dir: str, destinations: Sequenc
     """Publish the free-text comments as CSV in the global and the local destination, and read both back."""
     publisher = Publisher(spark, destinations)
     paths = dict(zip(DESTINATION_NAMES, publisher.paths(COMMENTS.name), strict=True))
-    publisher.deliver(COMMENTS.name, read_input(spark, data_dir, COMMENTS))
+    publisher.publish(COMMENTS.name, read_input(spark, data_dir, COMMENTS))
     copies = (read_published(spark, path).select(F.lit(name).alias("destination"), "*") for name, path in paths.items())
     return reduce(DataFrame.union, copies)
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelight.plans.incremental import update_staff_history
+from queuelight.plans.incremental import tracked_sheets, update_staff_history
 from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import Settings
 from queuelight.sinks.publishing import Publisher
@@ -24,12 +25,14 @@ class Output:
         name: Its folder in each destination.
         date_column: The column that tells how fresh it is, if any.
         build: Gives its rows from the warehouse and a folder for reports and state.
+        ordered: Whether its files have to keep the order of those rows.
     """
 
     number: int
     name: str
     date_column: str | None
     build: Callable[[Warehouse, str], DataFrame]
+    ordered: bool = False
 
 
 def _report_skipped_workbooks(warehouse: Warehouse, home: str, folder: str) -> None:
@@ -54,8 +57,15 @@ def _sales_cases(warehouse: Warehouse, _home: str) -> DataFrame:
     return warehouse.computed(warehouse.sales_case_facts).orderBy(*order)
 
 
+def _feed(feed: str, warehouse: Warehouse, _home: str) -> DataFrame:
+    return warehouse.feed_facts(feed)
+
+
 def _staff_history(warehouse: Warehouse, home: str) -> DataFrame:
-    return update_staff_history(warehouse.read(schemas.ROSTER), f"{home}/state/roster_history")
+    path = f"{home}/state/roster_history"
+    if schemas.ROSTER.name in warehouse.given:
+        return update_staff_history(warehouse.read(schemas.ROSTER), path)
+    return update_staff_history(tracked_sheets(warehouse.spark, warehouse.data_dir, path), path)
 
 
 OUTPUTS = {
@@ -70,11 +80,11 @@ OUTPUTS = {
         Output(7, "fact_queue_kpis", "work_date", lambda warehouse, _: warehouse.queue_facts),
         Output(8, "fact_surveys", "survey_date", lambda warehouse, _: warehouse.survey_facts),
         Output(9, "dim_taxonomy_history", "version_date", _tree_versions),
-        Output(10, "fact_sales_cases", "start_date", _sales_cases),
-        Output(11, "voucher_sales", "sale_date", lambda warehouse, _: warehouse.feed_facts("vouchers")),
-        Output(12, "insurance_sales", "sale_date", lambda warehouse, _: warehouse.feed_facts("insurance")),
-        Output(13, "ecommerce_sales", "sale_date", lambda warehouse, _: warehouse.feed_facts("ecommerce")),
-        Output(14, "travel_sales", "sale_date", lambda warehouse, _: warehouse.feed_facts("travel")),
+        Output(10, "fact_sales_cases", "start_date", _sales_cases, ordered=True),
+        Output(11, "voucher_sales", "sale_date", partial(_feed, "vouchers"), ordered=True),
+        Output(12, "insurance_sales", "sale_date", partial(_feed, "insurance"), ordered=True),
+        Output(13, "ecommerce_sales", "sale_date", partial(_feed, "ecommerce"), ordered=True),
+        Output(14, "travel_sales", "sale_date", partial(_feed, "travel"), ordered=True),
         Output(15, "roster_history", "load_date", _staff_history),
     )
 }
@@ -84,5 +94,7 @@ def publish_one(
     name: str, spark: SparkSession, data_dir: str, destinations: Sequence[str] | None, settings: Settings
 ) -> DataFrame:
     """Build and publish a single table on its own, and return its rows."""
-    warehouse, publisher = Warehouse(spark, data_dir, settings), Publisher(spark, destinations)
-    return publisher.publish(name, OUTPUTS[name].build(warehouse, publisher.destinations[0]))
+    output, publisher = OUTPUTS[name], Publisher(spark, destinations)
+    publisher.recover(name)
+    rows = output.build(Warehouse(spark, data_dir, settings), publisher.destinations[0])
+    return publisher.publish(name, rows, output.ordered)

@@ -64,7 +64,7 @@ def sorted_sales(
 
     publisher = Publisher(spark, destinations or [new_folder(spark, "published")])
     for feed in FEEDS:
-        publisher.deliver(f"sorted_{feed}", placed.where(F.col("feed") == feed))
+        publisher.publish(f"sorted_{feed}", placed.where(F.col("feed") == feed), ordered=True)
     return placed
 
 

@@ -1,23 +1,28 @@
 """Publishing tables as UTF-8 CSV in several destinations.
 
 A published table is a folder of part files, each with a header. The marker ``_table.json`` is
-written last and records the column types, the row count and the run. A folder without it is
-unfinished, and :func:`read_published` refuses it.
+written last and records the column types, the row count and the run. A folder without it is unfinished.
+
+A table is first computed, once for all destinations, into a Parquet copy under ``_backups`` in the first of
+them. That copy stays when the run ends, and is not written over while it is any destination's last good
+one. So if a writer is killed, :func:`read_published` still finds the table, and the next run restores its CSV.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import count
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queuelight import files
+from queuelight.functions.text import as_column
 from queuelight.session import side_by_side
-from queuelight.workspace import freeze, new_folder, scratch_scope, stage
+from queuelight.sources import footers
+from queuelight.workspace import freeze, new_folder, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -37,21 +42,46 @@ _DIALECT = {
 
 
 class UnfinishedTableError(FileNotFoundError):
-    """The table was never written, or its writer stopped midway."""
+    """No writer has finished the table, or the last one stopped midway and the backup is gone."""
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether the folder's CSV files are a whole table."""
     return files.exists(spark, f"{path}/{_MARKER}")
 
 
+def last_good(spark: SparkSession, path: str) -> dict | None:
+    """The marker of the last table that was finished in a folder, if either its CSV or its backup is still there."""
+    if is_published(spark, path):
+        return files.read_json(spark, f"{path}/{_MARKER}")
+    if names := files.names_in(spark, _log_of(path)):
+        marker = files.read_json(spark, f"{_log_of(path)}/{names[-1]}")
+        return marker if _has_backup(spark, marker) else None
+    return None
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a finished table back with its types. Empty text reads as null."""
-    if not is_published(spark, path):
+    """Read the last finished table back with its types. Empty text reads as null.
+
+    While the CSV files are being replaced, or after their writer was killed, the rows come from the backup.
+    """
+    if (marker := last_good(spark, path)) is None:
         raise UnfinishedTableError(f"{path} holds no finished table")
-    schema = StructType.fromJson(files.read_json(spark, f"{path}/{_MARKER}")["schema"])
+    if not is_published(spark, path):
+        log.warning("%s is unfinished; reading the backup of its last good copy", path)
+        return _own_columns(_read_backup(spark, marker), marker).replace("", None)
     # Left unset, the escape of the escape is NUL, and the reader drops that character next to a quote.
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(StructType.fromJson(marker["schema"])).options(**options).csv(path)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A table that has been computed and backed up, but that no reader can see yet."""
+
+    name: str
+    rows: DataFrame
+    marker: dict
 
 
 class Publisher:
@@ -76,57 +106,54 @@ class Publisher:
     def has_finished(self, name: str) -> bool:
         """Whether this run has already completed the table in every destination."""
         return self.run_id is not None and all(
-            is_published(self.spark, path) and files.read_json(self.spark, f"{path}/{_MARKER}")["run"] == self.run_id
+            is_published(self.spark, path) and last_good(self.spark, path)["run"] == self.run_id
             for path in self.paths(name)
         )
 
-    def publish(self, name: str, table: DataFrame) -> DataFrame:
-        """Write the table, keeping its order across part files, and return the rows that were written.
+    def publish(self, name: str, table: DataFrame, ordered: bool = False) -> DataFrame:
+        """Write the table and return the rows that were written. If ``ordered``, its part files keep its order."""
+        draft = self.prepare(name, table, ordered)
+        self.deliver(draft)
+        return draft.rows
 
-        The table is computed in full before any destination is touched. So all destinations get
-        the same rows, and an error in the data or the rules leaves the previous copy in place.
+    def prepare(self, name: str, table: DataFrame, ordered: bool = False) -> Draft:
+        """Compute the table in full, into a backup that no destination relies on.
+
+        So all destinations get the same rows, and an error in the data or the rules leaves the previous copy in place.
         """
-        table = freeze(table)
-        self.deliver(name, table)
-        return table
-
-    def deliver(self, name: str, table: DataFrame) -> None:
-        """Write a table that has already been computed."""
-        paths = self.paths(name)
-        with side_by_side(self.spark, [partial(self._replace, table, path) for path in paths]) as writes:
-            marker = {"run": self.run_id, "rows": table.count(), "schema": table.schema.jsonValue()}
-            for path, written in zip(paths, writes, strict=True):
-                written.result()
-                files.create_json(self.spark, f"{path}/{_MARKER}", marker)
-                log.info("published %s: %d rows in %s", name, marker["rows"], path)
-
-    def _replace(self, table: DataFrame, path: str) -> None:
-        """Write one copy. If that fails, the copy that was there is written back from the shared folder."""
-        with scratch_scope(self.spark):
-            restore = self._backed_up(path)
-            try:
-                self.write(table, path)
-            except Exception:
-                if restore:
-                    restore()
-                raise
-
-    def _backed_up(self, path: str) -> Callable[[], None] | None:
-        if not is_published(self.spark, path):
-            return None
-        marker = files.read_json(self.spark, f"{path}/{_MARKER}")
-        place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+        self.recover(name)
+        in_use = {marker.get("backup") for path in self.paths(name) if (marker := last_good(self.spark, path))}
+        home = files.qualified(self.spark, f"{self.destinations[0]}/_backups/{name}")
+        backup = next(folder for n in count() if (folder := f"{home}/copy-{n}") not in in_use)
+
+        # A scan takes files in no particular order, so an ordered table is written from a checkpoint.
+        table = freeze(table) if ordered else table
+        footers.with_statistics(table).write.mode("overwrite").parquet(backup, compression="zstd")
+        marker = {"run": self.run_id, "schema": table.schema.jsonValue(), "backup": backup, "id": uuid.uuid4().hex}
+        stored = _own_columns(_read_backup(self.spark, marker), marker)
+        marker["rows"] = stored.count()
+        files.create_json(self.spark, f"{backup}/_{marker['id']}.json", marker)
+        return Draft(name, table if ordered else stored, marker)
+
+    def deliver(self, draft: Draft) -> None:
+        """Write the CSV files. Where that fails, the last good copy is written back."""
         try:
-            previous = stage(read_published(self.spark, path).withColumn("_place", place))
-        except (Py4JJavaError, PySparkException):
-            log.warning("%s is damaged and is replaced without a backup", path)
-            return None
-
-        def restore() -> None:
-            _write_csv(previous.orderBy("_place").drop("_place"), path)
-            files.create_json(self.spark, f"{path}/{_MARKER}", marker)
-
-        return restore
+            writes = [partial(self._replace, draft, path) for path in self.paths(draft.name)]
+            with side_by_side(self.spark, writes) as started:
+                for written in started:
+                    written.result()
+        except Exception:
+            self.recover(draft.name)
+            raise
+
+    def recover(self, name: str) -> None:
+        """Write the last good copy of a table back wherever a writer has left it unfinished."""
+        for path in self.paths(name):
+            if not is_published(self.spark, path) and (marker := last_good(self.spark, path)):
+                in_order = _read_backup(self.spark, marker).orderBy("_metadata.file_name", "_metadata.row_index")
+                _write_csv(_own_columns(in_order, marker), path)
+                files.create_json(self.spark, f"{path}/{_MARKER}", marker)
+                log.warning("restored %s: %d rows from %s", path, marker["rows"], marker["backup"])
 
     def write(self, table: DataFrame, path: str) -> None:
         _write_csv(table, path)
@@ -135,6 +162,46 @@ class Publisher:
         """The table as a reader finds it in the first destination."""
         return read_published(self.spark, self.paths(name)[0])
 
+    def read_for_summary(self, name: str) -> DataFrame:
+        """The same table for the aggregates of :mod:`~queuelight.sources.footers`, from its backup if it has one."""
+        path = self.paths(name)[0]
+        marker = last_good(self.spark, path)
+        # An empty table has no counts in its footers, and their sum would be null.
+        if marker and marker["rows"] and _has_backup(self.spark, marker):
+            return _read_backup(self._footer_session, marker)
+        return footers.with_statistics(read_published(self._footer_session, path))
+
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        return footers.footer_session(self.spark)
+
+    def _replace(self, draft: Draft, path: str) -> None:
+        self.write(draft.rows, path)
+        earlier = files.names_in(self.spark, _log_of(path))
+        number = int(earlier[-1].removesuffix(".json")) + 1 if earlier else 1
+        for place in (f"{_log_of(path)}/{number:010d}.json", f"{path}/{_MARKER}"):
+            files.create_json(self.spark, place, draft.marker)
+        log.info("published %s: %d rows in %s", draft.name, draft.marker["rows"], path)
+
+
+def _log_of(path: str) -> str:
+    """The folder that keeps the markers of all tables finished in ``path``, where the next write cannot reach them."""
+    destination, _, name = path.rstrip("/").rpartition("/")
+    return f"{destination}/_backups/{name}/published"
+
+
+def _has_backup(spark: SparkSession, marker: dict) -> bool:
+    return "backup" in marker and files.exists(spark, f"{marker['backup']}/_{marker['id']}.json")
+
+
+def _read_backup(spark: SparkSession, marker: dict) -> DataFrame:
+    stored = footers.with_statistics(no_rows(spark, StructType.fromJson(marker["schema"])))
+    return spark.read.schema(stored.schema).parquet(marker["backup"])
+
+
+def _own_columns(backup: DataFrame, marker: dict) -> DataFrame:
+    return backup.select(*(as_column(field["name"]) for field in marker["schema"]["fields"]))
+
 
 def _write_csv(table: DataFrame, path: str) -> None:
     table.write.mode("overwrite").options(**_DIALECT).csv(path)

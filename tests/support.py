@@ -61,6 +61,19 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def spoil_rows(path: Path) -> None:
+    """Corrupt a Parquet file on purpose, so that reading its rows fails. Its footer, size and time stay."""
+    before, content = path.stat(), path.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in INPUTS:

@@ -7,6 +7,7 @@ import pytest
 from queuelight.cli import load_settings, main
 from queuelight.jobs import JOBS
 from queuelight.settings import FcrRules, Settings
+from tests.export_files import sheet_xml, workbook_bytes
 from tests.support import rows_of, write_inputs
 
 
@@ -37,3 +38,18 @@ def test_settings_come_from_a_file(tmp_path):
     expected = Settings(as_of=date(2025, 2, 3), tidy_keys=True, test_customers=("1",), fcr=FcrRules(channels=("voz",)))
     assert load_settings(path) == expected
     assert abs((load_settings(None).as_of - date.today()).days) <= 1
+
+
+def test_a_sheet_is_chosen_by_name_or_by_position(spark, tmp_path):
+    content = workbook_bytes({"2": sheet_xml([["named"]]), "Other": sheet_xml([[(45296, 1)]])})
+    data_dir = write_inputs(tmp_path / "in", export_files=[{"file_path": "a.xlsx", "content": content}])
+    for out, (sheet, value) in enumerate({"2": "named", "#2": "2024-01-05 00:00:00"}.items()):
+        main(["run", "workbook_cells", data_dir, "--sheet", sheet, "--date-cells", "--out", f"{tmp_path}/{out}"])
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{out}"), "value") == [(value,)]
+
+
+def test_the_status_shows_what_has_been_published(spark, tmp_path, capsys):
+    main(["run", "dim_skills", write_inputs(tmp_path / "in", skills=[{"id_skill": 1}]), "--to", f"{tmp_path}/bi"])
+    capsys.readouterr()
+    main(["status", f"{tmp_path}/bi"])
+    assert "|2|dim_skills|1|NULL|" in capsys.readouterr().out.replace(" ", "")
