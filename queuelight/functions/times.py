@@ -4,6 +4,9 @@ Times are ``timestamp_ntz``. Every value is read on its own, whatever form its n
 and an unknown form or an impossible date becomes null.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,19 +67,18 @@ def mixed_time(text: Column | str) -> Column:
     return F.when(text.rlike(_ISO_IN_UTC), text.try_cast("timestamp_ntz")).otherwise(any_form)
 
 
-def serial_time(text: Column | str) -> Column:
-    """Read a spreadsheet's serial date, the days since 1899-12-30, to the nearest second."""
-    text = as_column(text)
-    days = F.when(text.rlike(r"\A\d{1,6}(\.\d+)?(E-\d+)?\z"), text).cast("double")
-    return F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'") + seconds(1) * F.round(days * 86_400)
-
-
 def date_in_name(file_name: Column | str, separator: str = "_") -> Column:
     """The first ``dd_MM_yyyy`` in a file name, or null. The separator is a regular expression."""
     found = F.regexp_extract(file_name, rf"\d\d{separator}\d\d{separator}\d{{4}}", 0)
     return _rearranged(found, rf"(\d\d).(\d\d).({_YEAR})", "$3-$2-$1").try_cast("date")
 
 
+def on_days(day: Column | str, days: Collection[date | None]) -> Column:
+    """Whether a date is one of the days, among which None stands for null."""
+    is_listed = as_column(day).isin([F.expr(f"DATE '{each}'") for each in days if each])
+    return is_listed | as_column(day).isNull() if None in days else is_listed
+
+
 def to_local(utc_time: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
 

@@ -48,6 +48,10 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
 
 def drop_repeats_by_digest(rows: DataFrame) -> DataFrame:
     """:func:`drop_repeats` by a SHA-256 digest of each row, so that columns which are not used later stay behind."""
-    others = F.struct(*(name for name in rows.columns if name != "row_no"))
-    digest = F.unhex(F.sha2(F.to_json(others, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
+    digest = row_digest([name for name in rows.columns if name != "row_no"])
     return keep_top(rows.withColumn("_digest", digest), ["_digest"], ["row_no"]).drop("_digest")
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 digest of a row's values in these columns."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))

@@ -1,27 +1,28 @@
 """Jobs that keep a stored table up to date batch by batch instead of rebuilding it.
 
 Each takes a ``state_dir`` in which the table lives between runs. Without one it starts empty, in a
-new place in the shared folder.
+new place in the shared folder. What has changed in the input is told from its files' metadata, so a
+run reads only the exports that are new or corrected.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelight.functions.text import is_present
-from queuelight.functions.times import day_first_time, month_of
-from queuelight.operators.dedup import SOURCE_ORDER, drop_repeats, keep_newest, keep_top, newest_first
-from queuelight.operators.joins import join_null_safe
+from queuelight.functions.times import day_first_time, month_of, on_days
+from queuelight.operators.dedup import LINEAGE, drop_repeats, keep_top, newest_first
+from queuelight.operators.differences import upsert_differences
 from queuelight.sinks.quarantine import quarantine
-from queuelight.sinks.stored import KeyedTable
+from queuelight.sinks.stored import DailyTable, KeyedTable
 from queuelight.sources import schemas
-from queuelight.sources.inputs import read_input
+from queuelight.sources.changes import TrackedInput, changed_days, fingerprints
 from queuelight.tables import roster, tickets
-from queuelight.workspace import new_folder, stage
+from queuelight.workspace import new_folder, no_rows, scratch_scope, stage
 
 _MERGE_COUNTS = ("inserted", "replaced", "moved", "deleted", "total_rows")
 
@@ -32,33 +33,44 @@ def roster_history(spark: SparkSession, data_dir: str, state_dir: str | None = N
     Catches up on the earlier sheets, then applies the latest sheet as the daily run does.
     """
     path = f"{state_dir or new_folder(spark, 'state')}/roster_history"
-    sheets = read_input(spark, data_dir, schemas.ROSTER)
-    (latest,) = sheets.agg(F.max("sheet_date")).first()
-    update_staff_history(sheets.where(F.col("sheet_date") < F.lit(latest)), path)
+    sheets = tracked_sheets(spark, data_dir, path)
+    _apply_sheets(DailyTable(spark, path, "load_date"), dict(list(sheets.fingerprints.items())[:-1]), sheets.rows_of)
     return update_staff_history(sheets, path)
 
 
-def update_staff_history(sheets: DataFrame, path: str) -> DataFrame:
+def tracked_sheets(spark: SparkSession, data_dir: str, path: str) -> TrackedInput:
+    """The staff sheets of the input, with a ledger that is kept beside the history at ``path``."""
+    return TrackedInput(spark, data_dir, schemas.ROSTER, F.col("sheet_date"), f"{path}/ledger")
+
+
+def update_staff_history(sheets: DataFrame | TrackedInput, path: str) -> DataFrame:
     """Upsert the staff sheets that are new to the stored history or have changed, and read it back.
 
     The days that such a sheet covers are rebuilt from all the sheets that cover them, so a late or
-    corrected sheet gives the history of a fresh run. Days on the leavers' tab stay stored, though
-    hidden, so that an older sheet cannot bring them back.
+    corrected sheet gives the history of a fresh run. No other day is read, nor any other sheet of a tracked
+    input. Days on the leavers' tab stay stored, though hidden, so that an older sheet cannot bring them back.
     """
-    rows = roster.written_ahead(roster.snapshots(sheets))
-    sheet_date = F.col("sheet_date")
-    key = roster.HISTORY_KEY
-    table = KeyedTable(sheets.sparkSession, path, rows.schema, key, "load_date", keep=sheet_date.isNotNull())
-    applied, given = table.last_note().get("sheets", {}), _fingerprints(sheets, sheet_date)
-    if due := [date.fromisoformat(day) for day, fingerprint in given.items() if applied.get(day) != fingerprint]:
-        reach = range(roster.MOST_DAYS_AHEAD + 1)
-        days = {day + timedelta(ahead) for day in due for ahead in reach}
-        covering = {day - timedelta(back) for day in days for back in reach}
-        # What a changed sheet said before loses to any other row, and deletes its day if there is none.
-        stored = table.read().withColumn("sheet_date", F.when(~sheet_date.isin(due), sheet_date))
-        both = stored.unionByName(rows.where(sheet_date.isin(covering))).where(F.col("load_date").isin(days))
-        table.upsert(keep_top(both, key, [sheet_date.desc_nulls_last()]), note={"sheets": applied | given})
-    return table.read().where(roster.still_employed())
+    if isinstance(sheets, TrackedInput):
+        rows, known, rows_of = sheets.table, sheets.fingerprints, sheets.rows_of
+    else:
+        day = F.col("sheet_date")
+        rows, known, rows_of = sheets, fingerprints(sheets, day), lambda days: sheets.where(on_days(day, days))
+    table = DailyTable(rows.sparkSession, path, "load_date")
+    _apply_sheets(table, known, rows_of)
+    schema = None if table.last_note() else roster.written_ahead(roster.snapshots(rows)).schema
+    return table.read(schema=schema).where(roster.still_employed())
+
+
+def _apply_sheets(table: DailyTable, known: dict[str, str], rows_of: Callable[[list[date]], DataFrame]) -> None:
+    applied = table.last_note().get("sheets", {})
+    if due := changed_days(known, applied):
+        days = {day for sheet in due for day in roster.days_covered(sheet)}
+        covering = [sheet for sheet in map(date.fromisoformat, known) if days & {*roster.days_covered(sheet)}]
+        given = roster.written_ahead(roster.snapshots(rows_of(covering)))
+        # What a changed sheet said before no longer counts.
+        standing = table.read(days, given.schema).where(~on_days("sheet_date", due))
+        winners = keep_top(standing.unionByName(given), roster.HISTORY_KEY, [F.desc("sheet_date")])
+        table.replace(days, winners, note={"sheets": applied | known})
 
 
 def current_cases(
@@ -66,18 +78,20 @@ def current_cases(
 ) -> DataFrame:
     """Keep one current row per case by upserting exports, setting aside rows without a case id.
 
-    ``cuts`` divides the exports into batches by the day they were saved. It does not affect the result.
+    ``cuts`` divides the new and changed exports into batches by the day they were saved. It does not affect the result.
     """
     state_dir = state_dir or new_folder(spark, "state")
-    exported = read_input(spark, data_dir, schemas.CASES)
-    bounds = [date.min, *sorted(cuts), date.max]
-    for start, end in pairwise(bounds):
-        batch = exported.where(_saved_between(start, end))
-        stored = upsert_cases(batch, state_dir, batch_name=f"{start}_{end}")
-    return stored
+    table = _case_table(spark, state_dir)
+    exported = TrackedInput(spark, data_dir, schemas.CASES, F.to_date("file_date"), f"{table.path}/ledger")
+    taken = table.last_note().get("exports", {})
+    for start, end in pairwise([date.min, *sorted(cuts), date.max]):
+        if due := [day for day in changed_days(exported.fingerprints, taken) if start <= day < end]:
+            taken |= {day: exported.fingerprints[day] for day in map(str, due)}
+            upsert_cases(exported.rows_of(due), state_dir, batch_name=f"{due[0]}_{due[-1]}", note={"exports": taken})
+    return table.read()
 
 
-def upsert_cases(exported: DataFrame, state_dir: str, batch_name: str) -> DataFrame:
+def upsert_cases(exported: DataFrame, state_dir: str, batch_name: str, note: dict | None = None) -> DataFrame:
     """Merge one batch of case exports into the stored table, and read it back.
 
     The row exported last wins, so batches may come in any order and any number of times.
@@ -86,33 +100,34 @@ def upsert_cases(exported: DataFrame, state_dir: str, batch_name: str) -> DataFr
     without_id = tickets.service_cases(distinct.where(~is_present("radicado")))
     quarantine(without_id, batch_name, f"{state_dir}/cases_without_id")
 
-    cases = tickets.service_cases(distinct.where(is_present("radicado")))
-    path = f"{state_dir}/cases"
-    table = KeyedTable(exported.sparkSession, path, cases.schema, ["case_id"], "file_date", newest_first())
-    table.upsert(cases)
+    table = _case_table(exported.sparkSession, state_dir)
+    table.upsert(tickets.service_cases(distinct.where(is_present("radicado"))), note or table.last_note())
     return table.read()
 
 
+def _case_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    schema = tickets.service_cases(no_rows(spark, schemas.CASES.schema)).schema
+    return KeyedTable(spark, f"{state_dir}/cases", schema, ["case_id"], "file_date", newest_first())
+
+
 def merge_contact_exports(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge contact exports into the stored table month by month, and report what each merge changed.
 
     Every merge is committed together with its report, so a restart goes on with the next month. A
-    month whose exports have changed since it was merged is merged again and gets a further line.
+    month whose exports have changed since it was merged is merged again and gets a further line. A row that
+    was corrected in place then takes the place of its stored self, and may so withdraw or restore its contact.
     """
     table = contact_table(spark, state_dir or new_folder(spark, "state"))
-    exported = read_input(spark, data_dir, schemas.CONTACTS)
-    merges = table.last_note().get("merges", [])
-    merged = {merge["month"]: merge["exports"] for merge in merges}
-    for month, exports in _fingerprints(exported, month_of(F.to_date("file_date"))).items():
-        if merged.get(month) == exports:
-            continue
-        start = date.fromisoformat(month)
-        end = (start + timedelta(31)).replace(day=1)
-        batch = stage(keep_newest(exported.where(_saved_between(start, end)), table.key))
-        counts = _contact_changes(table.read(), batch)
-        total = (merges[-1]["total_rows"] if merges else 0) + counts["inserted"] - counts["deleted"]
-        merges.append({"month": month, "exports": exports, "total_rows": total, **counts})
-        table.upsert(batch, note={"merges": merges})
+    exported = TrackedInput(spark, data_dir, schemas.CONTACTS, month_of(F.to_date("file_date")), f"{table.path}/ledger")
+    known, merges = exported.fingerprints, table.last_note().get("merges", [])
+    for month in changed_days(known, {merge["month"]: merge["exports"] for merge in merges}):
+        with scratch_scope(spark):
+            # The report counts the very rows that are stored, so the two cannot disagree.
+            changed = stage(upsert_differences(table.read(), exported.rows_of([month]), table.key, table.order))
+            counts = _contact_counts(changed)
+            total = (merges[-1]["total_rows"] if merges else 0) + counts["inserted"] - counts["deleted"]
+            merges.append({"month": str(month), "exports": known[str(month)], "total_rows": total, **counts})
+            table.upsert(changed.select("after.*"), note={"merges": merges})
 
     layout = pa.schema([("month", pa.string()), *((name, pa.int64()) for name in _MERGE_COUNTS)])
     report = spark.createDataFrame(pa.Table.from_pylist(merges, layout))
@@ -128,33 +143,21 @@ def contact_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.CONTACTS.schema, ["id_de_contacto"], "file_date", newest_first())
 
 
-def _fingerprints(rows: DataFrame, day: Column) -> dict[str, str]:
-    """For each day in order, a value that changes with any of its rows. The calendar bounds their number."""
-    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
-    found = rows.where(day.isNotNull()).groupBy(day.cast("string")).agg(checksum.cast("string"))
-    return dict(sorted(found.collect()))
-
-
-def _contact_changes(stored: DataFrame, batch: DataFrame) -> dict[str, int]:
-    """Count what merging a batch with one row per contact will change."""
-    version = F.struct(
-        F.struct(*SOURCE_ORDER).alias("exported"),
-        F.col("cola").isNotNull().alias("queued"),
-        F.to_date(day_first_time("marca_de_tiempo_de_inicio")).alias("start_date"),
+def _contact_counts(changed: DataFrame) -> dict[str, int]:
+    """What the exported rows ``before`` and ``after`` a merge mean for the contacts that have a queue."""
+    before, after = (
+        F.struct(
+            row["cola"].isNotNull().alias("queued"),
+            F.struct(*(row[name].alias(name) for name in LINEAGE)).alias("lineage"),
+            F.to_date(day_first_time(row["marca_de_tiempo_de_inicio"])).alias("start_date"),
+        )
+        for row in (F.col("before"), F.col("after"))
     )
-    before = stored.select("id_de_contacto", version.alias("old"))
-    pairs = join_null_safe(batch.select("id_de_contacto", version.alias("new")), before, ["id_de_contacto"])
-    winning = pairs.where(F.col("old").isNull() | (F.col("new.exported") > F.col("old.exported")))
-    was_in, is_in = F.coalesce("old.queued", F.lit(False)), F.col("new.queued")
-    counts = winning.agg(
-        F.count_if(is_in & ~was_in).alias("inserted"),
-        F.count_if(is_in & was_in).alias("replaced"),
-        F.count_if(is_in & was_in & ~F.equal_null("old.start_date", "new.start_date")).alias("moved"),
-        F.count_if(was_in & ~is_in).alias("deleted"),
+    is_replaced = before["queued"] & after["queued"] & (before["lineage"] != after["lineage"])
+    counts = changed.agg(
+        F.count_if(after["queued"] & ~before["queued"]).alias("inserted"),
+        F.count_if(is_replaced).alias("replaced"),
+        F.count_if(is_replaced & ~F.equal_null(before["start_date"], after["start_date"])).alias("moved"),
+        F.count_if(before["queued"] & ~after["queued"]).alias("deleted"),
     )
     return counts.first().asDict()
-
-
-def _saved_between(start: date, end: date) -> Column:
-    midnight = [F.lit(day.isoformat()).cast("timestamp_ntz") for day in (start, end)]
-    return (F.col("file_date") >= midnight[0]) & (F.col("file_date") < midnight[1])

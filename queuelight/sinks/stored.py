@@ -1,20 +1,25 @@
 """Parquet tables that are kept between runs.
 
-Keyed and appended tables survive a writer that stops midway. Each has one writer at a time.
+Keyed, daily and appended tables survive a writer that stops midway. Each has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queuelight import files
+from queuelight.functions.times import on_days
 from queuelight.operators.dedup import keep_top
 from queuelight.operators.joins import join_null_safe
+from queuelight.workspace import no_rows
 
 _MOST_LAYERS = 8
+# What Spark calls the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -25,9 +30,16 @@ def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequenc
 
 
 def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    if folders:
-        return spark.read.schema(schema).parquet(*folders)
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
+def _last_commit(spark: SparkSession, path: str) -> dict | None:
+    names = files.names_in(spark, f"{path}/commits")
+    return files.read_json(spark, f"{path}/commits/{names[-1]}") if names else None
+
+
+def _commit(spark: SparkSession, path: str, commit: dict) -> None:
+    files.create_json(spark, f"{path}/commits/{commit['version']:010d}.json", commit)
 
 
 class KeyedTable:
@@ -50,7 +62,7 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         sorted_by: str,
-        order: Sequence[Column] = (),
+        order: Sequence[Column | str] = (),
         keep: Column | None = None,
     ):
         self.spark = spark
@@ -88,8 +100,7 @@ class KeyedTable:
         elif len(layers) > _MOST_LAYERS:
             layers = [bottom, self._write(self._read(upper))]
 
-        commit = {"version": version, "layers": layers, "note": note or {}}
-        files.create_json(self.spark, f"{self.path}/commits/{version:010d}.json", commit)
+        _commit(self.spark, self.path, {"version": version, "layers": layers, "note": note or {}})
         for own_folder in self._written - {layer["folder"] for layer in layers}:
             system, location = files.locate(self.spark, f"{self.path}/data/{own_folder}")
             system.delete(location, True)
@@ -116,9 +127,71 @@ class KeyedTable:
         return _read_folders(self.spark, StructType(list(self.schema)).add("_version", "long"), folders)
 
     def _current(self) -> dict:
-        if names := files.names_in(self.spark, f"{self.path}/commits"):
-            return files.read_json(self.spark, f"{self.path}/commits/{names[-1]}")
-        return {"version": 0, "layers": [], "note": {}}
+        return _last_commit(self.spark, self.path) or {"version": 0, "layers": [], "note": {}}
+
+
+class DailyTable:
+    """A table partitioned by the date column ``day``, of which a run replaces some whole days.
+
+    Those days are written to a new folder, and then a small file is committed that tells where each
+    day lies. Until it exists readers see the previous table, whole. Other days are neither read nor written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, day: str):
+        self.spark = spark
+        self.path = path
+        self.day = day
+
+    def read(self, days: Collection[date | None] | None = None, schema: StructType | None = None) -> DataFrame:
+        """The table as last committed, or only some of its days. A new table needs to be told its ``schema``."""
+        current = self._current()
+        if not (schema or current["version"]):
+            raise FileNotFoundError(f"{self.path} holds no table")
+        schema, written = schema or StructType.fromJson(current["schema"]), current["partitions"]
+        wanted = written.keys() if days is None else written.keys() & map(self._partition, days)
+        if not wanted:
+            return no_rows(self.spark, schema)
+        folders = [f"{self.path}/data/{written[partition]}/{partition}" for partition in sorted(wanted)]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*schema.names)
+
+    def replace(self, days: Collection[date | None], rows: DataFrame, note: dict | None = None) -> None:
+        """Give each of the days exactly its ``rows``, which may be none. The ``note`` is committed with them."""
+        current, folder = self._current(), f"write=w{uuid.uuid4().hex}"
+        replaced = set(map(self._partition, days))
+        partitions = {name: home for name, home in current["partitions"].items() if name not in replaced}
+        if days:
+            # Rebalancing gives a small day one file, and splits a large one over many tasks.
+            chosen = rows.where(on_days(self.day, days)).hint("rebalance", self.day)
+            chosen.write.partitionBy(self.day).parquet(f"{self.path}/data/{folder}")
+            partitions |= dict.fromkeys(files.names_in(self.spark, f"{self.path}/data/{folder}"), folder)
+        layout = {"version": current["version"] + 1, "schema": rows.schema.jsonValue(), "partitions": partitions}
+        _commit(self.spark, self.path, layout | {"note": note or {}})
+
+    def last_note(self) -> dict:
+        """What the latest run recorded about itself; empty for a new table."""
+        return self._current()["note"]
+
+    def notes(self, schema: str) -> DataFrame:
+        """What each run recorded about itself, as one row with these columns."""
+        commits = StructType().add("note", StructType.fromDDL(schema))
+        return self.spark.read.schema(commits).json(f"{self.path}/commits").select("note.*")
+
+    def superseded(self) -> list[str]:
+        """The folders of days that have been replaced or were never committed, for a retention job."""
+        in_use = self._current()["partitions"]
+        return [
+            f"{self.path}/data/{folder}/{partition}"
+            for folder in files.names_in(self.spark, f"{self.path}/data")
+            for partition in files.names_in(self.spark, f"{self.path}/data/{folder}")
+            if in_use.get(partition) != folder
+        ]
+
+    def _partition(self, day: date | None) -> str:
+        return f"{self.day}={day or _NULL_PARTITION}"
+
+    def _current(self) -> dict:
+        return _last_commit(self.spark, self.path) or {"version": 0, "partitions": {}, "note": {}}
 
 
 class AppendedTable:

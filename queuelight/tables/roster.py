@@ -1,5 +1,7 @@
 """The staff sheet: today's dimension, daily snapshots and the day-by-day history."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ PERSON = ("identificacion", "id_workday", "login")
 HISTORY_KEY = (*PERSON, "load_date")
 ACTIVE_STATUSES = ("ACTIVO", "APOYO", "MATERNA")
 LEAVERS_TAB = "Bajas"
-MOST_DAYS_AHEAD = 3
 
-_FRIDAY = 4
+# For how many further days a sheet stands, by the weekday on which it was read, from Monday.
+_DAYS_AHEAD = [1, 1, 1, 1, 3, 1, 1]
 _SNAPSHOT_TEXT = (
     *PERSON,
     "id_nice",
@@ -100,9 +102,14 @@ def employment(sheets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return days.where("NOT has_left").drop("has_left")
 
 
+def days_covered(sheet_date: date) -> list[date]:
+    """The days to which :func:`written_ahead` copies the rows of a sheet."""
+    return [sheet_date + timedelta(ahead) for ahead in range(_DAYS_AHEAD[sheet_date.weekday()] + 1)]
+
+
 def written_ahead(snapshot_rows: DataFrame) -> DataFrame:
     """Copy each row to the days it stands for: its own and the next, or Friday through Monday."""
-    last_day = F.date_add("sheet_date", F.when(F.weekday("sheet_date") == _FRIDAY, MOST_DAYS_AHEAD).otherwise(1))
+    last_day = F.date_add("sheet_date", F.get(F.lit(_DAYS_AHEAD), F.weekday("sheet_date")))
     load_date = F.explode(F.sequence("sheet_date", last_day)).alias("load_date")
     return snapshot_rows.select(*_SNAPSHOT_TEXT, *_SNAPSHOT_DATES, load_date, "sheet_date")
 

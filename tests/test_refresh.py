@@ -1,18 +1,30 @@
 """Refreshes and incremental jobs that are stopped, restarted and repeated."""
 
 import csv
+import re
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from queuelight.plans import incremental, refresh, sales
 from queuelight.sinks.publishing import Publisher, is_published
-from queuelight.sinks.stored import KeyedTable
-from queuelight.sources import schemas
+from queuelight.sinks.stored import DailyTable, KeyedTable
+from queuelight.sources import changes, schemas
 from queuelight.tables.contacts import PASSED_THROUGH, queued_contacts
-from tests.support import assert_matches_definition, configured, exported, rows_of, sample_dir, write_inputs
+from tests.support import (
+    assert_matches_definition,
+    configured,
+    exported,
+    input_table,
+    plan_of,
+    rows_of,
+    sample_dir,
+    spoil_rows,
+    write_inputs,
+)
 
 SMALL_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -26,6 +38,14 @@ def published(folder: Path) -> list[dict]:
     return rows
 
 
+def add_file(data_dir: Path, declared: schemas.Input, name: str, rows: list[dict]) -> Path:
+    """Add a file to an input table that is a folder, or replace one."""
+    path = data_dir / f"{declared.name}.parquet" / f"{name}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(input_table(declared, rows), path)
+    return path
+
+
 def test_a_stopped_refresh_resumes_at_the_table_that_failed(spark, tmp_path, monkeypatch):
     data_dir, destinations = sample_dir("sf0.001"), [tmp_path / "global", tmp_path / "local"]
     names = [output.name for output in refresh.SALES_OUTPUTS]
@@ -64,7 +84,8 @@ def test_a_refresh_that_does_not_save_reports_the_same(spark, tmp_path):
 
 def test_a_second_full_refresh_changes_no_table(spark, tmp_path):
     def run():
-        refresh.full_refresh(spark, sample_dir("sf0.001"), [tmp_path])
+        report = refresh.full_refresh(spark, sample_dir("sf0.001"), [tmp_path])
+        assert rows_of(refresh.table_freshness(spark, str(tmp_path))) == rows_of(report)
         return {
             o.name: sorted(tuple(row.values()) for row in published(tmp_path / o.name)) for o in refresh.ALL_OUTPUTS
         }
@@ -177,3 +198,71 @@ def test_monthly_merges_go_on_after_a_stop(spark, tmp_path, monkeypatch):
         assert [line[1:] for line in rows_of(report)] == [(3, 0, 0, 0, 3), (0, 2, 1, 1, 2), (1, 0, 0, 0, 3)]
     stored = queued_contacts(incremental.contact_table(spark, state_dir).read())
     assert_matches_definition(stored.drop(*PASSED_THROUGH), "latest_contacts", data_dir)
+
+
+def test_a_correction_in_place_is_reported_as_stored_and_an_unchanged_month_is_not_read(spark, tmp_path):
+    def export(month, *contacts):
+        saved = {"source_file": f"{month}.csv", "file_date": datetime(2024, month, 1)}
+        rows = [{"id_de_contacto": contact, "cola": queue} | saved for contact, queue in contacts]
+        return add_file(tmp_path, schemas.CONTACTS, str(month), rows)
+
+    def merged():
+        report = incremental.merge_contact_exports(spark, str(tmp_path), f"{tmp_path}/state").collect()
+        stored = queued_contacts(incremental.contact_table(spark, f"{tmp_path}/state").read())
+        return [(line.batch_month.month, *line[1:]) for line in report], rows_of(stored, "contact_id", "raw_queue")
+
+    export(1, ("a", "q"), ("b", "q"))
+    february = export(2, ("c", "q"))
+    lines = [(1, 2, 0, 0, 0, 2), (2, 1, 0, 0, 0, 3)]
+    assert merged() == (lines, [("a", "q"), ("b", "q"), ("c", "q")])
+
+    spoil_rows(february)
+    lines.append((1, 0, 0, 0, 1, 2))
+    # The second time, the file is saved again as it was.
+    for _ in range(2):
+        export(1, ("a", "other"), ("b", None))
+        assert merged() == (lines, [("a", "other"), ("c", "q")])
+
+
+def test_only_new_case_exports_are_read(spark, tmp_path):
+    for day, status in ((1, "open"), (2, "closed")):
+        rows = [{"radicado": case, "estado": status, "file_date": datetime(2024, 4, day)} for case in ("0", str(day))]
+        path = add_file(tmp_path, schemas.CASES, status, rows)
+        stored = rows_of(incremental.current_cases(spark, str(tmp_path), f"{tmp_path}/state"), "case_id", "estado")
+        spoil_rows(path)
+    assert stored == [("0", "Closed"), ("1", "Open"), ("2", "Closed")]
+
+
+def test_fingerprints_follow_the_rows_and_not_the_files(spark, tmp_path):
+    day = F.to_date("file_date")
+    rows = [{"cola": "q", "row_no": 1}, {"cola": "r", "row_no": 2}, {"file_date": datetime(2024, 4, 2), "row_no": 3}]
+    add_file(tmp_path, schemas.CONTACTS, "a b+%", rows[:1])
+    add_file(tmp_path, schemas.CONTACTS, "rest", rows[1:])
+    add_file(tmp_path, schemas.CONTACTS, "empty", [])
+    by_files = changes.TrackedInput(spark, str(tmp_path), schemas.CONTACTS, day, f"{tmp_path}/ledger").fingerprints
+    assert by_files == changes.fingerprints(exported(spark, schemas.CONTACTS, rows), day)
+    moved = changes.fingerprints(exported(spark, schemas.CONTACTS, [{"canal": "q", "row_no": 1}, *rows[1:]]), day)
+    assert changes.changed_days(moved, by_files) == [date(2024, 4, 1)]
+
+
+def test_one_new_sheet_reads_and_writes_only_its_own_days(spark, tmp_path, monkeypatch):
+    def add_sheet(day):
+        rows = [{"sheet_date": date(2024, 1, day), "vista_360": "ana", "estado": "ACTIVO"}]
+        return add_file(tmp_path, schemas.ROSTER, str(day), rows)
+
+    sheets = [add_sheet(day) for day in (2, 3, 5, 8, 9)]
+    before = set(incremental.roster_history(spark, str(tmp_path), f"{tmp_path}/state").inputFiles())
+    for sheet in sheets[:-1]:
+        spoil_rows(sheet)
+    add_sheet(10)
+    replace, replacing = DailyTable.replace, []
+    monkeypatch.setattr(DailyTable, "replace", lambda *args, **more: replacing.append(args) or replace(*args, **more))
+    history = incremental.roster_history(spark, str(tmp_path), f"{tmp_path}/state")
+
+    def days_of(paths):
+        return sorted(map(int, re.findall(r"load_date=2024-01-(\d\d)", " ".join(paths))))
+
+    ((_, _, rows),) = replacing
+    assert days_of(rows.inputFiles()) == [10] and "PushedFilters: [In(sheet_date" in plan_of(rows)
+    assert days_of(set(history.inputFiles()) - before) == [10, 11]
+    assert rows_of(history.select(F.day("load_date"))) == [(day,) for day in range(2, 12)]

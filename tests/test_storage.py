@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 from queuelight import files, workspace
 from queuelight.plans.warehouse import Warehouse
-from queuelight.sinks.publishing import Publisher, UnfinishedTableError, read_published
-from queuelight.sinks.stored import AppendedTable, KeyedTable
-from queuelight.sources import schemas
+from queuelight.sinks.publishing import Publisher, UnfinishedTableError, is_published, read_published
+from queuelight.sinks.stored import AppendedTable, DailyTable, KeyedTable
+from queuelight.sources import footers, schemas
 from queuelight.sources.inputs import MissingColumnsError, read_input
-from tests.support import assert_same_rows, configured, frame, input_table, rows_of, write_inputs
+from tests.support import assert_same_rows, configured, frame, input_table, plan_of, rows_of, spoil_rows, write_inputs
 
 JANUARY, MARCH, MAY = date(2024, 1, 3), date(2024, 3, 6), date(2024, 5, 8)
 
@@ -131,6 +132,80 @@ def test_a_damaged_copy_is_replaced_all_the_same(spark, tmp_path):
     assert rows_of(publisher.read("t")) == [(0,)]
 
 
+class Killed(BaseException):
+    """Stands for the end of the process: no handler of the library gets to run."""
+
+
+class DoomedPublisher(Publisher):
+    def write(self, table, path):
+        super().write(table.limit(1), path)
+        raise Killed
+
+
+def test_after_a_killed_write_readers_and_the_next_run_find_the_last_good_copy(spark, tmp_path):
+    destinations = [tmp_path / "global", tmp_path / "local"]
+    good = spark.range(40, 0, -1, 4).withColumn("note", F.lit(""))
+    Publisher(spark, destinations).publish("t", good, ordered=True)
+    for _ in range(2):
+        with pytest.raises(Killed):
+            DoomedPublisher(spark, destinations).publish("t", spark.range(7))
+
+    successor = Publisher(spark, destinations)
+    for path in successor.paths("t"):
+        assert not is_published(spark, path)
+        assert rows_of(read_published(spark, path)) == [(n, None) for n in range(1, 41)]
+    with pytest.raises(Exception, match="lost"):
+        successor.publish("t", broken(good))
+    for path in successor.paths("t"):
+        lines = [line for part in sorted(Path(path).glob("part-*")) for line in part.read_text().splitlines()[1:]]
+        assert is_published(spark, path) and [int(line.partition(",")[0]) for line in lines] == list(range(40, 0, -1))
+
+
+def test_a_table_has_two_backups_at_most_and_its_old_files_are_never_parsed(spark, tmp_path):
+    publisher = Publisher(spark, [tmp_path / "global", tmp_path / "local"])
+    for size in range(1, 5):
+        publisher.publish("t", spark.range(size))
+        for path in publisher.paths("t"):
+            # Corrupted on purpose for the test.
+            Path(path, "part-stray.csv").write_text("id\nnot a number\n")
+    backups = [str(path.relative_to(tmp_path)) for path in sorted(tmp_path.glob("*/_backups/t/copy-*"))]
+    assert backups == ["global/_backups/t/copy-0", "global/_backups/t/copy-1"]
+    assert publisher.read_for_summary("t").count() == 4
+
+
+def test_a_backup_that_has_been_used_for_another_table_is_never_mistaken_for_the_last_good_one(spark, tmp_path):
+    destinations = [tmp_path / "global", tmp_path / "local"]
+    Publisher(spark, destinations).publish("t", spark.range(1))
+    for size in (2, 3):
+        Publisher(spark, destinations[:1]).publish("t", spark.range(size))
+    local = DoomedPublisher(spark, destinations[1:])
+    assert local.read_for_summary("t").count() == 1
+    with pytest.raises(Killed):
+        local.publish("t", spark.range(4))
+    with pytest.raises(UnfinishedTableError):
+        local.read("t")
+
+
+@pytest.mark.parametrize("days", [[None, None, MARCH, JANUARY], [None], [date.min, None], []])
+def test_counts_and_latest_dates_come_from_the_footers_alone(spark, tmp_path, days):
+    publisher = Publisher(spark, [tmp_path])
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        publisher.publish("t", frame(spark, "n int, day date", enumerate(days)))
+    for part in tmp_path.glob("_backups/t/copy-0/*.parquet"):
+        spoil_rows(part)
+    summary = publisher.read_for_summary("t").agg(F.count("*"), F.count("day"), footers.latest("day"))
+    dated = [day for day in days if day]
+    assert rows_of(summary) == [(len(days), len(dated), max(dated, default=None))]
+    assert not days or "PushedAggregation: [COUNT(*)" in plan_of(summary)
+
+
+def test_a_small_file_is_read_whole_or_not_at_all(spark, tmp_path):
+    (tmp_path / "model").write_bytes(b"12345")
+    assert files.read_bytes(spark, f"{tmp_path}/model", most=5) == b"12345"
+    with pytest.raises(ValueError, match="more than 4 bytes"):
+        files.read_bytes(spark, f"{tmp_path}/model", most=4)
+
+
 @pytest.fixture
 def batch(spark):
     return lambda *rows: frame(spark, "id string, day date, version int", rows)
@@ -198,3 +273,20 @@ def test_an_appended_batch_counts_once_and_only_when_finished(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         log.append(broken(spark.range(1)), 2)
     assert (rows_of(log.read()), rows_of(log.read_last())) == ([(0,), (1,)], [(1,)])
+
+
+def test_whole_days_are_replaced_or_emptied_and_the_others_stay_where_they_are(spark, batch, tmp_path):
+    days = DailyTable(spark, str(tmp_path), "day")
+    assert days.read(schema=batch().schema).isEmpty()
+    days.replace([JANUARY, MARCH, date.min, None], batch(*(("a", day, 1) for day in (JANUARY, MARCH, date.min, None))))
+    january = days.read([JANUARY]).inputFiles()
+
+    days.replace([MARCH, MAY, None], batch(("b", MAY, 2), ("b", None, 2), ("not asked for", JANUARY, 2)), {"run": 2})
+    assert rows_of(days.read()) == [("a", date.min, 1), ("a", JANUARY, 1), ("b", None, 2), ("b", MAY, 2)]
+    assert days.read([JANUARY, MARCH]).inputFiles() == january
+    assert re.search(r"PartitionFilters: \[[^]]*2024-05-08", plan_of(days.read().where(F.col("day") == MAY)))
+    assert len(days.superseded()) == 2 and rows_of(days.notes("run int")) == [(None,), (2,)]
+
+    with pytest.raises(Exception, match="lost"):
+        days.replace([MAY], broken(batch(("c", MAY, 3))), {"run": 3})
+    assert days.last_note() == {"run": 2} and rows_of(days.read([MAY])) == [("b", MAY, 2)]
