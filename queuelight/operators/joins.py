@@ -2,21 +2,63 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelight.functions.text import as_column, is_present, tidy
-from queuelight.operators.skew import heaviest, max_group_rows
+from queuelight.operators.dedup import LINEAGE
+from queuelight.operators.skew import crowded_groups, heaviest, max_group_rows
 from queuelight.session import split_hot_join_keys
+from queuelight.workspace import stage
 
 # A pair costs less than a row that is shuffled and sorted, so a tile may hold this many times more of them.
 _PAIRS_PER_ROW = 10
 
 
+@dataclass(frozen=True)
+class Bucketed:
+    """A large table with one row per ``key``, stored in buckets by it, so that a :func:`lookup` never moves it.
+
+    Adaptive execution splits a hot key only if both sides are shuffled. The keys that very many rows
+    ask for are therefore known beforehand, and ``hot`` holds their rows: ten thousand at most.
+    """
+
+    table: DataFrame
+    key: str
+    hot: DataFrame | None
+
+    @classmethod
+    def serving(cls, asking: DataFrame, table: DataFrame, key: str) -> "Bucketed":
+        """Find the hot values of ``key`` in the rows that will be ``asking``. They affect no result."""
+        if (crowded := crowded_groups(asking.where(is_present(key)), [key])) is None:
+            return cls(table, key, None)
+        found = table.join(crowded, key, "left_semi")
+        return cls(table, key, stage(crowded.select(key).join(F.broadcast(found), key, "left")))
+
+    def added_to(self, rows: DataFrame, own_key: str, take: Sequence[Column | str]) -> DataFrame:
+        """Rows with a hot or missing key need no bucket, so they are dealt by their lineage instead."""
+
+        def entries(table: DataFrame, key: str, values: str) -> DataFrame:
+            return table.where(is_present(self.key)).select(F.col(self.key).alias(key), F.struct(*take).alias(values))
+
+        needs_bucket, served = is_present(own_key), F.lit(None)
+        joined = rows
+        if self.hot is not None:
+            hot = F.broadcast(entries(self.hot, "_hot", "_served"))
+            joined = joined.join(hot, F.col(own_key) == F.col("_hot"), "left")
+            needs_bucket, served = needs_bucket & F.col("_hot").isNull(), F.col("_served")
+        wanted = F.when(needs_bucket, F.col(own_key)).otherwise(F.xxhash64(*LINEAGE).cast("string"))
+        joined = joined.withColumns({"_needs_bucket": needs_bucket, "_wanted": wanted})
+        joined = joined.join(entries(self.table, "_offered", "_found"), F.col("_wanted") == F.col("_offered"), "left")
+        values = F.when(F.col("_needs_bucket"), F.col("_found")).otherwise(served).alias("_values")
+        return joined.select(*map(as_column, rows.columns), values).select(*map(as_column, rows.columns), "_values.*")
+
+
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Bucketed,
     on: Mapping[str, Column | str],
     take: Sequence[Column | str],
     tidy_keys: bool = False,
@@ -26,8 +68,11 @@ def lookup(
     ``on`` maps text columns of ``rows`` to their counterparts in ``table``, which is expected to
     hold few rows per key. Spark broadcasts the table only if its size allows. Otherwise both sides
     are shuffled afresh, since the join is on a derived key, and that is the plan in which adaptive
-    execution splits a hot or missing key of ``rows`` over many tasks.
+    execution splits a hot or missing key of ``rows`` over many tasks. A bucketed table is
+    looked up by its own key, exactly as it is spelt.
     """
+    if isinstance(table, Bucketed):
+        return table.added_to(rows, *on, take)
     split_hot_join_keys(rows.sparkSession)
     spelling = tidy if tidy_keys else as_column
     wanted = {f"_wanted_{n}": spelling(name) for n, name in enumerate(on)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from queuelight.functions.workdays import WorkCalendar
 from queuelight.operators.dedup import drop_repeats, drop_repeats_by_digest
+from queuelight.operators.joins import Bucketed
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.sources import schemas
 from queuelight.sources.inputs import read_input
@@ -16,7 +17,10 @@ from queuelight.tables import attribution, catalogues, intervals, roster, survey
 from queuelight.tables import cases as case_rules
 from queuelight.tables import contacts as contact_rules
 from queuelight.tables import sales as sale_rules
-from queuelight.workspace import freeze, stage
+from queuelight.workspace import freeze, stage, stage_bucketed
+
+# Shared tables that several others join by the key they were deduplicated on.
+_BUCKET_KEYS = {"contacts": "contact_id"}
 
 
 def _table(build: Callable) -> property:
@@ -28,7 +32,9 @@ def _table(build: Callable) -> property:
         with warehouse._locks.setdefault(name, Lock()):
             if name not in warehouse._built:
                 rows = build(warehouse)
-                warehouse._built[name] = stage(rows) if name in warehouse.shared else rows
+                if name in warehouse.shared:
+                    rows = stage_bucketed(rows, _BUCKET_KEYS[name]) if name in _BUCKET_KEYS else stage(rows)
+                warehouse._built[name] = rows
             return warehouse._built[name]
 
     return property(get)
@@ -141,7 +147,7 @@ class Warehouse:
             self.cases,
             tree=self.tree,
             calendar=self.calendar,
-            contacts=self.contacts,
+            contacts=self.contacts_by_id,
             comments=self.comments,
             staff=self.staff,
             skills=self.skills,
@@ -157,6 +163,13 @@ class Warehouse:
             return contact_rules.earliest_contacts(exported)
         return contact_rules.newest_contacts(exported)
 
+    @_table
+    def contacts_by_id(self) -> DataFrame | Bucketed:
+        """The contacts as cases and surveys look them up. If they are shared, none of those joins shuffles them."""
+        if "contacts" not in self.shared:
+            return self.contacts
+        return Bucketed.serving(tickets.service_cases(self.read(schemas.CASES)), self.contacts, "contact_id")
+
     @_table
     def identified_contacts(self) -> DataFrame:
         return contact_rules.with_first_case(self.contacts, self.cases_with_repeats, self.tree)
@@ -209,7 +222,7 @@ class Warehouse:
     def survey_facts(self) -> DataFrame:
         return surveys.survey_facts(
             self.survey_sessions,
-            contacts=self.contacts,
+            contacts=self.contacts_by_id,
             cases=self.case_facts,
             skills=self.skills,
             staff=self.staff,
@@ -227,7 +240,7 @@ class Warehouse:
         return sale_rules.sales_case_facts(
             self.sales_cases,
             versions=self.tree_versions,
-            contacts=self.contacts,
+            contacts=self.contacts_by_id,
             skills=self.skills,
             staff=self.staff,
             tidy_keys=self.settings.tidy_keys,

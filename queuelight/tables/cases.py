@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from queuelight.functions.labels import bucket, flag, listed
 from queuelight.functions.times import time_of_day
 from queuelight.functions.workdays import WorkCalendar
-from queuelight.operators.joins import lookup
+from queuelight.operators.joins import Bucketed, lookup
 from queuelight.settings import DEFAULTS, FcrRules, Settings
 from queuelight.tables.taxonomy import BUSINESS_DAYS, with_reason
 
@@ -123,7 +123,9 @@ def with_last_comment(cases: DataFrame, comments: DataFrame, as_of: date) -> Dat
     )
 
 
-def with_agent(cases: DataFrame, contacts: DataFrame, staff: DataFrame, tidy_keys: bool = False) -> DataFrame:
+def with_agent(
+    cases: DataFrame, contacts: DataFrame | Bucketed, staff: DataFrame, tidy_keys: bool = False
+) -> DataFrame:
     """Add the agent who took the case's contact, or else the login of its adviser, and then the roster id."""
     from_contact, from_name = F.col("_from_contact"), F.col("_from_name")
     cases = lookup(
@@ -144,7 +146,7 @@ def case_facts(
     *,
     tree: DataFrame,
     calendar: WorkCalendar,
-    contacts: DataFrame,
+    contacts: DataFrame | Bucketed,
     comments: DataFrame,
     staff: DataFrame,
     skills: DataFrame,

@@ -11,7 +11,7 @@ from queuelight.functions.numbers import cents, exact_number, money, number, or_
 from queuelight.functions.text import trim
 from queuelight.functions.times import has_zone, mixed_time, to_local
 from queuelight.operators.dedup import LINEAGE, keep_newest
-from queuelight.operators.joins import lookup
+from queuelight.operators.joins import Bucketed, lookup
 from queuelight.settings import DEFAULTS, Settings
 from queuelight.sources.schemas import FEEDS
 from queuelight.tables.taxonomy import with_month_version
@@ -114,7 +114,7 @@ def sales_case_facts(
     cases: DataFrame,
     *,
     versions: DataFrame,
-    contacts: DataFrame,
+    contacts: DataFrame | Bucketed,
     skills: DataFrame,
     staff: DataFrame,
     tidy_keys: bool = False,

@@ -8,7 +8,7 @@ from queuelight.functions.numbers import number
 from queuelight.functions.text import is_present, title_case, trim
 from queuelight.functions.times import wall_time
 from queuelight.operators.dedup import LINEAGE, keep_newest
-from queuelight.operators.joins import join_all_matches, lookup
+from queuelight.operators.joins import Bucketed, join_all_matches, lookup
 from queuelight.tables.taxonomy import LEVELS
 from queuelight.workspace import stage
 
@@ -73,7 +73,7 @@ def harmonize(exported: DataFrame) -> DataFrame:
 def survey_facts(
     sessions: DataFrame,
     *,
-    contacts: DataFrame,
+    contacts: DataFrame | Bucketed,
     cases: DataFrame,
     skills: DataFrame,
     staff: DataFrame,

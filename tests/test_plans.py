@@ -1,21 +1,29 @@
 """Properties of the physical plans that decide whether the jobs hold at scale."""
 
 import re
+from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelight.operators.dedup import LINEAGE, keep_top
-from queuelight.operators.joins import join_all_matches, lookup
+from queuelight.operators.joins import Bucketed, join_all_matches, lookup
 from queuelight.operators.skew import MAX_GROUP_ROWS
 from queuelight.operators.windows import over_groups, position
 from queuelight.plans.warehouse import Warehouse
-from tests.support import configured, sample_dir
+from queuelight.workspace import stage_bucketed
+from tests.support import assert_same_rows, configured, plan_of, sample_dir
 
+NOTHING_ADAPTED = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+
+def shuffled_scans(node, is_shuffled=False):
+    """The bucketed scans of a physical plan, and for each whether it is shuffled before its first join."""
+    name = node.nodeName()
+    if name.startswith("Scan parquet") and node.relation().bucketSpec().isDefined():
+        yield is_shuffled
+    for child in map(node.children().apply, range(node.children().size())):
+        yield from shuffled_scans(child, "Exchange" in name or (is_shuffled and "Join" not in name))
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +90,28 @@ def test_a_narrow_case_report_shuffles_only_its_own_columns(warehouse):
     while plan.nodeName() != "WindowGroupLimit" or "_digest" not in plan.simpleString(99):
         plan = plan.children().head()
     assert set(plan.schema().fieldNames()) <= {"radicado", "producto", "subtipo", *LINEAGE, "_digest"}
+
+
+def test_no_join_shuffles_the_shared_contacts(spark):
+    with configured(spark, NOTHING_ADAPTED):
+        shared = Warehouse(spark, sample_dir("sf0.001"), shared=["contacts"])
+        surveyed = lookup(shared.survey_sessions, shared.contacts_by_id, {"session_id": "contact_id"}, ["agent"])
+        for table in (shared.case_facts, shared.sales_case_facts, shared.identified_contacts, surveyed):
+            assert list(shuffled_scans(table._jdf.queryExecution().executedPlan())) == [False]
+    assert len(shared.contacts.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.catalog.listTables(pattern="queuelight*") == []
+
+
+@pytest.mark.parametrize("hot_key", ["7", "unknown", " - ", None])
+def test_a_hot_key_is_spread_although_the_table_stays_in_its_buckets(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id").cast("string"))
+    lineage = {"source_file": F.lit("f"), "file_date": F.lit(None).cast("timestamp_ntz"), "row_no": F.col("id")}
+    rows = spark.range(8000).withColumns({"key": key} | lineage)
+    table = spark.range(1000).selectExpr("if(id = 0, ' - ', string(id)) AS key", "id * 2 AS twice").repartition("key")
+    with configured(spark, NOTHING_ADAPTED | {MAX_GROUP_ROWS: 500}):
+        bucketed = Bucketed.serving(rows, stage_bucketed(table, "key"), "key")
+        joined = lookup(rows, bucketed, {"key": "key"}, ["twice"]).withColumn("task", F.spark_partition_id())
+        assert list(shuffled_scans(joined._jdf.queryExecution().executedPlan())) == [False]
+        found = joined.collect()
+    assert_same_rows((row[:-1] for row in found), lookup(rows, table, {"key": "key"}, ["twice"]).collect())
+    assert max(Counter(row.task for row in found).values()) < 8000 / 5
