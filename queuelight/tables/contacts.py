@@ -73,10 +73,15 @@ def earliest_contacts(exported: DataFrame) -> DataFrame:
     return typed_contacts(keep_first(usable, ["id_de_contacto"]))
 
 
+def first_cases(cases: DataFrame) -> DataFrame:
+    """Of the first case that names each contact, what the contact takes from it, and its lineage."""
+    first = keep_first(cases.where(is_present("contact_id")), ["contact_id"])
+    return first.select("contact_id", "case_id", "customer_id", *LEVELS, *CASE_DETAILS, *LINEAGE)
+
+
 def with_first_case(contacts: DataFrame, cases: DataFrame, tree: DataFrame) -> DataFrame:
     """Add the customer and the reason, which only the first case that names the contact can supply."""
-    first = keep_first(cases.where(is_present("contact_id")), ["contact_id"])
-    first = first.select("contact_id", "case_id", "customer_id", *LEVELS, *CASE_DETAILS)
+    first = first_cases(cases).drop(*LINEAGE)
     # Both sides hold one row per contact and are already partitioned by it.
     return contacts.join(with_reason(first, one_row_per_reason(tree)), "contact_id", "left")
 
