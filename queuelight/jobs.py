@@ -13,7 +13,8 @@ from queuelight import models, plans, quality, reports, streaming
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    is_public = not function.__name__.startswith("_")
+    return is_public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def _find_jobs() -> Iterator[Callable[..., DataFrame]]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from queuelight.functions import queueing
 from queuelight.functions.numbers import or_zero
-from queuelight.functions.text import is_present, tidy
+from queuelight.functions.text import is_present, plain, tidy
 from queuelight.functions.times import half_hour_of, month_of
 from queuelight.functions.workdays import WorkCalendar
 from queuelight.operators.dedup import keep_top
@@ -66,6 +66,40 @@ def billable_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staff_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's active staff with the logins that logged time: present, absent or unrostered.
+
+    Logins match whatever their padding, accents and case. A day for which one of the two sources has nothing at
+    all is marked ``no_roster`` or ``no_activity``, so that a missing export does not pass for a day of absences.
+    """
+    warehouse, person = Warehouse(spark, data_dir), ["login", "work_date"]
+    by_login = warehouse.staff_history.groupBy(F.lower(plain("login")).alias("login"), "load_date")
+    posts = stage(by_login.agg(F.min(F.struct("servicio", "jefe_inmediato"))).toDF(*person, "post"))
+    logged = _time_in_states(warehouse, WorkCalendar()).where(F.col("seconds") > 0).select("agent", "work_date")
+    logged = logged.distinct().select(F.lower(plain("agent")).alias("login"), "work_date", F.lit(True).alias("worked"))
+    worked = stage(logged.where(is_present("login")).distinct())
+
+    def days_in(rows: DataFrame, name: str) -> DataFrame:
+        # The calendar bounds this table.
+        return F.broadcast(rows.select("work_date", F.lit(True).alias(name)).distinct())
+
+    attendance = (
+        F.when(F.col("has_roster").isNull(), "no_roster")
+        .when(F.col("has_activity").isNull(), "no_activity")
+        .when(F.col("post").isNull(), "unrostered")
+        .when(F.col("worked"), "present")
+        .otherwise("absent")
+    )
+    return (
+        posts.where(is_present("login"))
+        .join(worked, person, "full")
+        .join(days_in(posts, "has_roster"), "work_date", "left")
+        .join(days_in(worked, "has_activity"), "work_date", "left")
+        .select(*person, "post.*", attendance)
+        .toDF(*person, "service", "supervisor", "attendance")
+    )
+
+
 def agent_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A monthly scorecard per agent of handling, resolution, offers and satisfaction, ranked within the team."""
     warehouse = Warehouse(spark, data_dir, settings)

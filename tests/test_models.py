@@ -10,9 +10,9 @@ import pytest
 
 from queuelight.definitions import sql_definition
 from queuelight.functions.workdays import WorkCalendar
-from queuelight.models import comments, forecast, propensity, segments
+from queuelight.models import comments, drivers, forecast, propensity, segments
 from queuelight.reports import customers, queues
-from tests.support import frame, rows_of, run_sql, sample_dir
+from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir
 
 BEFORE, CUT = date(2024, 2, 1), date(2024, 3, 1)
 
@@ -200,3 +200,29 @@ def test_a_heavy_phone_is_found_however_the_rows_are_ordered(spark):
         assert rows_of(customers.heavy_phones(frame(spark, "phone string", rows), 0.002)) == [
             ("switchboard", 20, 10_000)
         ]
+
+
+def test_the_drivers_of_satisfaction_are_those_of_a_plain_least_squares_fit(spark, rough_dir):
+    terms, observations = run_sql(rough_dir, sql_definition("satisfaction_observations"))
+    design, outcome = np.hsplit(np.array(observations, float), [-1])
+    coefficients, (squares,), *_ = np.linalg.lstsq(design, outcome)
+    errors = np.sqrt(squares / (len(design) - 5) * np.linalg.inv(design.T @ design).diagonal())
+    figures = np.column_stack([design.mean(axis=0), coefficients, errors]).tolist()
+    expected = [(term, len(design), *own) for term, own in zip(terms, figures, strict=False)]
+    assert_same_rows(drivers.satisfaction_drivers(spark, rough_dir).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(n, n * n, n % 3) for n in range(3)],
+        [(n, 0.1, n % 3) for n in range(30)],
+        [(n / 7, 3 - n / 3, n % 3) for n in range(30)],
+    ],
+    ids=["too few", "constant", "dependent"],
+)
+def test_a_fit_that_the_observations_do_not_determine_gives_only_means(spark, rows):
+    fit = drivers.least_squares(frame(spark, "a double, b double, y double", rows).repartition(3), "y")
+    a, b, _ = np.mean(rows, axis=0).tolist()
+    means = {"a": a, "b": b, "intercept": 1.0}
+    assert_same_rows(fit.collect(), [(term, len(rows), mean, None, None) for term, mean in means.items()])
