@@ -89,7 +89,7 @@ def score_texts(
         model = MaxentModel.from_counts(counts, frequent_words, table_bytes)
         # Rows that are not learned from have a phase of their own.
         rows = rows.withColumn("phase", F.when(F.col("training"), F.pmod("lot", F.lit(phases))).otherwise(phases))
-        encoded = stage_outcome(docs.sparkSession, lambda: model.vocabulary.encoded(rows, counts), ["phase"])
+        encoded = stage_outcome(docs.sparkSession, lambda: encode_texts(rows, model.vocabulary, counts), ["phase"])
         side_by_side = shards or max(math.ceil(model.tokens / phases / SHARD_TOKENS), LEAST_SHARDS)
         for phase in range(phases if model.tokens else 0):
             model = model.trained_on(encoded.where(F.col("phase") == phase), side_by_side)
@@ -123,32 +123,19 @@ class Vocabulary:
     leaves: np.ndarray
     unseen: np.ndarray
 
-    def encoded(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        """Replace ``text`` by the three columns that :meth:`decoded` reads. Equal texts may share their ``lot``.
+    def encoded(self, texts: pa.Array) -> pa.StructArray:
+        """The packed ``leaves`` of each text, with the complement of its class for any word that is not frequent.
 
-        ``leaves`` has the leaf of each frequent word, and the complement of its class for any other. ``others``
-        lists the hashes of those, and ``rare`` the ``token`` and ``leaf`` of the ones that ``counts`` knows.
+        ``others`` lists the hashes of those words.
         """
-
-        def encode(texts: pa.Array) -> pa.StructArray:
-            hashes, classes, bounds = tokens_of(texts)
-            leaves = self.leaves.take(self.frequent.get_indexer(hashes))
-            others = np.flatnonzero(leaves < 0)
-            leaves[others] = ~classes[others]
-            buffers = [None, pa.py_buffer((bounds * leaves.itemsize).astype(np.int32)), pa.py_buffer(leaves)]
-            packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-            listed = lists_of(hashes[others], np.diff(others.searchsorted(bounds)))
-            return pa.StructArray.from_arrays([packed, listed], ["leaves", "others"])
-
-        rows = rows.withColumn("encoded", over_texts(encode, _ENCODED, "text")).drop("text")
-        rows = stage(rows.select("*", "encoded.*").drop("encoded"))
-        # Every earlier class has one more leaf than it has words.
-        words = number_rows(counts, ["word_class", F.desc("count"), "token"], "number")
-        words = words.select("token", (F.col("number") - 1 + F.col("word_class")).alias("leaf"))
-        # Dealing the pairs first keeps the sets out of the shuffle.
-        found = rows.select("lot", F.explode("others").alias("token")).join(words, "token").repartition("lot")
-        rare = found.groupBy("lot").agg(F.collect_set(F.struct("token", "leaf")).alias("rare"))
-        return rows.join(rare, "lot", "left")
+        hashes, classes, bounds = tokens_of(texts)
+        leaves = self.leaves.take(self.frequent.get_indexer(hashes))
+        others = np.flatnonzero(leaves < 0)
+        leaves[others] = ~classes[others]
+        buffers = [None, pa.py_buffer((bounds * leaves.itemsize).astype(np.int32)), pa.py_buffer(leaves)]
+        packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+        listed = lists_of(hashes[others], np.diff(others.searchsorted(bounds)))
+        return pa.StructArray.from_arrays([packed, listed], ["leaves", "others"])
 
     def decoded(self, packed: pa.Array, others: pa.ListArray, rare: pa.ListArray) -> tuple[np.ndarray, ...]:
         """The leaf of every token of some encoded texts, its class, and the bounds of each text among them."""
@@ -160,6 +147,21 @@ class Vocabulary:
         return leaves, self.unseen.searchsorted(leaves), bounds // self.leaves.itemsize
 
 
+def encode_texts(rows: DataFrame, vocabulary: Vocabulary, counts: DataFrame) -> DataFrame:
+    """Replace ``text`` by the three columns that :meth:`Vocabulary.decoded` reads. ``lot`` is a hash of the row.
+
+    ``rare`` has the ``token`` and ``leaf`` of the words that are not frequent but are among the ``counts``.
+    """
+    rows = rows.withColumn("encoded", over_texts(vocabulary.encoded, _ENCODED, "text")).drop("text")
+    rows = stage(rows.select("*", "encoded.*").drop("encoded"))
+    # Every earlier class has one more leaf than it has words.
+    words = number_rows(counts, ["word_class", F.desc("count"), "token"], "number")
+    words = words.select("token", (F.col("number") - 1 + F.col("word_class")).alias("leaf"))
+    # Dealing the pairs first keeps the sets out of the shuffle.
+    found = rows.select("lot", F.explode("others").alias("token")).join(words, "token").repartition("lot")
+    return rows.join(found.groupBy("lot").agg(F.collect_set(F.struct("token", "leaf")).alias("rare")), "lot", "left")
+
+
 def features_of(leaves: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each token, a row with the hashes of the features of its history."""
 

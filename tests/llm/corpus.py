@@ -1,5 +1,6 @@
 """Small corpora made up for the tests."""
 
+import html
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -24,6 +25,13 @@ def lowered(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def article_of(page: str | None) -> str:
+    """The text of a sample page, all of which have one plain ``article`` element."""
+    article = (page or "").partition("<article>")[2].partition("</article>")[0].replace("<br>", " ")
+    blocks = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("</?(?:p|h1)>", article))
+    return "\n\n".join(" ".join(words) for words in blocks if words)
+
+
 def prose(rng: random.Random, words: int) -> list[str]:
     made = ("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(words))
     return [word + rng.choice(["", "", "", "", "", ",", "."]) for word in made]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuelight.llm import maxent
-from queuelight.llm.maxent import MaxentModel, count_tokens, features_of, score_texts
+from queuelight.llm.maxent import MaxentModel, count_tokens, encode_texts, features_of, score_texts
 from tests.llm.corpus import CLASHING, documents, lowered, prose, words_of
 from tests.support import assert_same_rows
 
@@ -26,7 +26,7 @@ def chained(rng, vocabulary, words, back):
 def encoded(model, texts):
     """For a model whose words are all frequent."""
     no_counts = count_tokens(texts).limit(0)
-    return model.vocabulary.encoded(texts.select("text", F.xxhash64("text").alias("lot")), no_counts)
+    return encode_texts(texts.select("text", F.xxhash64("text").alias("lot")), model.vocabulary, no_counts)
 
 
 def events(spark, model, text):

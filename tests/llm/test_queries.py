@@ -1,21 +1,30 @@
 """The queries and the pipeline on the sample tables, on odd rows and on empty tables."""
 
+import math
+import os
 import random
+import subprocess
+import sys
+import zlib
+from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from queuelight.llm import queries, queries_sql
 from queuelight.session import side_by_side
 from queuelight.workspace import stage
-from tests.llm.corpus import CLASHING, prose, words_of
-from tests.support import assert_same_rows, sample_dir
+from tests.llm.corpus import CLASHING, article_of, lowered, prose, with_clashing_columns, words_of
+from tests.support import assert_same_rows, rows_of, sample_dir
 
-TABLES = ("documents", "labels", "pages", "embeddings")
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 VERDICT = "doc_id bigint, held_out boolean, score double, predicted int"
 PLACE = "doc_id bigint, source string, cluster string, piece bigint, doc_offset bigint, n_tokens bigint, bin_id bigint"
 COLUMNS = {
@@ -32,16 +41,21 @@ COLUMNS = {
     queries.quality_scores: VERDICT,
     queries.exact_neighbours: "query_id bigint, rank int, vec_id bigint, score bigint",
     queries.jaccard_components: "doc_id bigint, n_shingles bigint, component_id bigint",
+    queries.benchmark_contamination: (
+        "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    ),
     corpus_pipeline.run: PLACE,
 }
 STATEMENTS = {
     queries.substring_dedup: queries_sql.SUBSTRING_DEDUP,
     queries.exact_neighbours: queries_sql.EXACT_NEIGHBOURS,
     queries.jaccard_components: queries_sql.JACCARD_COMPONENTS,
+    queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
 }
 ODD_ROWS = {
     "documents": [{}, {"doc_id": 900}, {"doc_id": 901, "text": ""}, *[{"doc_id": 902, "text": "la " * 40}] * 2],
     "labels": [{}, {"doc_id": 1}, *[{"doc_id": 900, "quality": 1, "toxic": 0}] * 2],
+    "benchmark": [{}, {"item_id": 900, "text": "?"}, *({"item_id": n, "text": "Of THE"} for n in (99, 100, None))],
     "pages": [{}, {"page_id": 900, "html": ""}],
     "embeddings": [{"vec_id": 600}, {"vec_id": 700, "embedding": [float("nan")] * 64}, {"embedding": [0.5] * 64}],
 }
@@ -78,6 +92,128 @@ def test_columns_and_rows(outcomes, query):
             assert_same_rows(rows, connection.execute(STATEMENTS[query]).fetchall())
 
 
+def given_and_returned(outcomes, table, query):
+    _, folder, started = outcomes
+    return pq.read_table(folder / f"{table}.parquet").to_pylist(), started[query].result()[1]
+
+
+def in_fold(doc_id, fold, of):
+    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % of == fold
+
+
+def test_extracted_texts_are_the_articles_of_the_sample_pages(outcomes):
+    pages, rows = given_and_returned(outcomes, "pages", queries.main_text_extraction)
+    texts = [article_of(page["html"]) for page in pages]
+    assert_same_rows(rows, [(p["page_id"], p["url"], text, len(text)) for p, text in zip(pages, texts, strict=True)])
+
+
+def test_language_model_counts_come_from_six_folds_of_seven(outcomes):
+    docs, rows = given_and_returned(outcomes, "documents", queries.language_model_scores)
+    tokens = [(doc["doc_id"], in_fold(doc["doc_id"], 2, 7), [*words_of(lowered(doc["text"])), None]) for doc in docs]
+    counts = Counter(token for _, held_out, own in tokens if not held_out for token in own)
+    total, room = counts.total(), counts.total() + len(counts) + 1
+    expected = [
+        (*doc, len(own), sum(t in counts for t in own), total, sum(math.log10((counts[t] + 1) / room) for t in own))
+        for *doc, own in tokens
+    ]
+    assert_same_rows([row[:6] for row in rows], expected)
+    assert sum(row.score - row.base_score for row in rows if row.held_out) >= 0
+
+
+def test_approximate_neighbours_have_exact_scores_and_nine_tenths_of_the_true_ones(outcomes):
+    given, rows = given_and_returned(outcomes, "embeddings", queries.approximate_neighbours)
+    vectors = {row["vec_id"]: np.array(row["embedding"], float) for row in given if row["vec_id"] is not None}
+    vectors = {vec_id: vector for vec_id, vector in vectors.items() if np.isfinite(vector).all()}
+    asking, recalled = [vec_id for vec_id in vectors if vec_id % 20 == 0], 0
+    for query in asking:
+        scores = {other: float(vector @ vectors[query]) for other, vector in vectors.items() if other != query}
+        in_order = sorted(scores, key=lambda other: (-scores[other], other))
+        found = [row for row in rows if row.query_id == query]
+        ranked = enumerate(sorted((row.vec_id for row in found), key=in_order.index), 1)
+        assert_same_rows(found, [(query, rank, other, scores[other]) for rank, other in ranked])
+        recalled += sum(row.vec_id in in_order[:20] for row in found)
+    assert recalled >= 0.9 * len(rows) and len(rows) == 20 * len(asking)
+
+
+def test_piece_ids_are_those_of_the_library(outcomes):
+    docs, rows = given_and_returned(outcomes, "documents", queries.piece_encoding)
+    library = sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    ids = [None if doc["text"] is None else library.encode(doc["text"]) for doc in docs]
+    assert_same_rows(rows, [(doc["doc_id"], len(own or []), own, True) for doc, own in zip(docs, ids, strict=True)])
+
+
+@pytest.mark.parametrize(
+    ("query", "label", "fold"),
+    [(queries.toxicity_scores, "toxic", (2, 4)), (queries.quality_scores, "quality", (0, 5))],
+    ids=["toxicity", "quality"],
+)
+def test_no_score_depends_on_a_held_out_label_or_on_any_column_but_the_text(
+    spark, outcomes, tmp_path, query, label, fold
+):
+    docs, rows = given_and_returned(outcomes, "documents", query)
+    assert_same_rows([row[:2] for row in rows], [(doc["doc_id"], in_fold(doc["doc_id"], *fold)) for doc in docs])
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
+
+    _, folder, _ = outcomes
+    labels = pq.read_table(folder / "labels.parquet", columns=["doc_id", label])
+    flipped = [r | {label: int(not r[label])} if in_fold(r["doc_id"], *fold) else r for r in labels.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(flipped, labels.schema), tmp_path / "labels.parquet")
+    texts = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    again = query(spark, str(tmp_path)).collect()
+    assert sorted(row.score for row in again) == pytest.approx(sorted(row.score for row in rows), rel=1e-4)
+
+
+def test_workers_need_not_be_able_to_import_the_package(tmp_path):
+    script = f"""if True:
+        import sys
+        sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+        from pyspark.sql import functions as F
+        from queuelight.llm import learned_search, maxent, negatives, periodic, pivot_search, repeats, toxicity
+        from queuelight.session import build_session
+
+        spark = build_session(options={{"spark.master": "local[4]", "spark.sql.shuffle.partitions": "2"}})
+        rows = spark.range(9).selectExpr("id", "id", "repeat('a b ', id)", "array(id / 9)", "id % 2")
+        rows = rows.toDF("doc_id", "vec_id", "text", "embedding", "label")
+        assert maxent.score_texts(rows, F.lit(True), phases=1).count() == 9
+        assert periodic.collapse_runs(rows).where("n_dropped > 0").count() == 3
+        assert rows.where(toxicity.fit_toxicity(rows, rows).score() >= 0).count() == 9
+        assert repeats.remove_repeats(rows, 14).where("n_removed > 0").count() == 2
+        assert negatives.mine_hard_negatives(rows, F.lit(True)).count()
+        assert pivot_search.PivotIndex.build(rows).search(rows, 1).count() == 9
+        assert learned_search.LearnedIndex.build(rows, cell_rows=2).search(rows, 1).count() == 8
+    """
+    without_path = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", script]
+    run = subprocess.run(command, cwd=tmp_path, env=without_path, capture_output=True, timeout=600)
+    assert run.returncode == 0, run.stderr.decode()[-3000:]
+
+
+def test_what_the_pipeline_makes_of_odd_rows_and_a_very_long_text(spark):
+    data_dir, rng = sample_dir("sf0.001"), random.Random(3)
+    long, short = (" ".join(prose(rng, words)) for words in (100_000, 60))
+    rows = [{"doc_id": 1}, {"doc_id": 2, "text": ""}, {"text": "no id"}, {"doc_id": 3, "text": long}]
+    rows += [{"doc_id": 4, "text": short, "source": "s"}] * 2
+    table = pa.Table.from_pylist(rows, pq.read_schema(f"{data_dir}/documents.parquet"))
+    docs = with_clashing_columns(spark.createDataFrame(table))
+    with side_by_side(spark, [partial(apply, spark, docs, data_dir) for _, apply in corpus_pipeline.STAGES]) as started:
+        *filtered, distinct, cut, packed = (result.result() for result in started)
+
+    for result in (*filtered, distinct, cut):
+        assert result.dtypes == docs.dtypes and set(rows_of(result, *CLASHING)) <= {tuple(CLASHING)}
+    models = queries.quality_model(spark, data_dir), queries.toxicity_model(spark, data_dir)
+    for kept, model, wanted in zip(filtered, models, (True, False), strict=True):
+        stays = (model.probabilities(table["text"].combine_chunks()) >= 0.3) == wanted
+        assert stays[0] == stays[1] and stays[-1] == stays[-2]
+        assert_same_rows(rows_of(kept, *table.schema.names), map(dict.values, table.filter(stays).to_pylist()))
+    whole = [(None, "no id"), (1, None), (2, ""), (3, long)]
+    assert rows_of(distinct, "doc_id", "text") == [*whole, (4, short)]
+    lengths = [(doc_id, text, None if text is None else len(text)) for doc_id, text in [*whole, (4, ""), (4, "")]]
+    assert rows_of(cut, "doc_id", "text", "n_chars") == lengths
+    assert rows_of(packed.groupBy("doc_id").sum("n_tokens")) == [(None, 3), (1, 1), (2, 1), (3, 100_001), (4, 122)]
+    assert len(set(rows_of(packed.where("doc_id = 4"), "bin_id"))) == 2
+
+
 def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark):
     data_dir, rng = sample_dir("sf0.01"), random.Random(1)
     table = pq.read_table(f"{data_dir}/documents.parquet")
