@@ -29,7 +29,7 @@ from queuelight.llm.frames import text_digest, with_found
 from queuelight.llm.islands import find_islands, rarest_shingles, shingle_sets
 from queuelight.operators.graphs import connected_groups
 from queuelight.session import split_hot_join_keys
-from queuelight.workspace import stage, stage_outcome
+from queuelight.workspace import no_rows, stage, stage_outcome
 
 TASK_SHINGLES = 1_000_000
 
@@ -41,9 +41,11 @@ _SHARD_TEXTS = 128
 _LEAST_PROGRESS = 0.95
 _ROUNDING = 1e-9
 _TASK = ("region", "shard", "other_shard")
-# A task reports links from ``node`` to ``partner``, and the members of the next level's regions.
+# A task reports links from ``node`` to ``partner``, and whether it had their ``whole`` island. It also reports the
+# members of the next level's regions.
 _OUTCOME = pa.schema(
-    dict.fromkeys(("node", "partner", "region", "size", "parent", "parent_weight"), pa.int64()) | {"linked": pa.bool_()}
+    dict.fromkeys(("node", "partner", "region", "size", "parent", "parent_weight"), pa.int64())
+    | dict.fromkeys(("linked", "whole"), pa.bool_())
 )
 
 
@@ -103,7 +105,7 @@ def _groups_of_texts(docs: DataFrame, shingle_words: int, similarity: float, tas
         rarest = stage(rarest_shingles(texts, shingle_words, threshold))
         sizes = rarest.select("node", "size")
         crowded = stage(find_islands(rarest).join(sizes, "node").join(texts.select("node", "text"), "node"))
-        joined = connected_groups(_spanning_links(crowded, shingle_words, threshold, task_shingles))
+        joined = _joined_regions(crowded, shingle_words, threshold, task_shingles)
 
         nodes = texts.drop("text").join(sizes, "node")
         grouped = stage(nodes.join(joined, "node", "left").withColumn("least", F.coalesce("least", "node")))
@@ -119,8 +121,8 @@ def _groups_of_texts(docs: DataFrame, shingle_words: int, similarity: float, tas
     return stage_outcome(docs.sparkSession, compute)
 
 
-def _spanning_links(crowded: DataFrame, shingle_words: int, similarity: Fraction, task_shingles: int) -> DataFrame:
-    """Edges ``a``, ``b`` that connect exactly the texts which links connect."""
+def _joined_regions(crowded: DataFrame, shingle_words: int, similarity: Fraction, task_shingles: int) -> DataFrame:
+    """For each ``node`` of a group but one, that one as ``least``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outcome = []
@@ -134,27 +136,40 @@ def _spanning_links(crowded: DataFrame, shingle_words: int, similarity: Fraction
     members = crowded.selectExpr(
         "node", "island AS region", "size", "island AS parent", "bigint(NULL) AS parent_weight", "false AS linked"
     )
-    links = []
-    while not links or not members.isEmpty():
-        tasks = _deal(members, task_shingles).join(crowded.select("node", "text"), "node")
-        in_order = tasks.repartition(*_TASK).sortWithinPartitions(*_TASK, F.desc("pivot"), F.xxhash64("node"))
+    tasks = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The tiles of a region go to consecutive tasks, where a hash would now and then put several into one.
+    task = F.expr(f"int(pmod(bigint(hash(region)) + other_shard * (other_shard + 1) div 2 + shard, {tasks}))")
+    levels = [no_rows(crowded.sparkSession, "node bigint, partner bigint, whole boolean")]
+    while texts := members.count():
+        dealt = _deal(members, task_shingles, max(texts // tasks, _SHARD_TEXTS), math.isqrt(2 * tasks))
+        dealt = dealt.join(crowded.select("node", "text"), "node").repartitionById(tasks, task)
+        in_order = dealt.sortWithinPartitions(*_TASK, F.desc("pivot"), F.xxhash64("node"))
         outcome = stage(in_order.mapInArrow(work, from_arrow_schema(_OUTCOME)))
-        links.append(outcome.where("partner IS NOT NULL").selectExpr("node AS a", "partner AS b"))
-        members = outcome.where("partner IS NULL").drop("partner")
-    return reduce(DataFrame.union, links)
+        levels.append(outcome.where("partner IS NOT NULL").select("node", "partner", "whole"))
+        members = outcome.where("partner IS NULL").drop("partner", "whole")
 
+    # A task that had a whole island has linked each text straight to the first of its group.
+    links = reduce(DataFrame.union, levels)
+    settled = links.where("whole").selectExpr("node", "partner AS least")
+    partial = links.where("NOT whole").selectExpr("node AS a", "partner AS b")
+    return settled if partial.isEmpty() else settled.union(connected_groups(partial))
 
-def _deal(members: DataFrame, task_shingles: int) -> DataFrame:
+
+def _deal(members: DataFrame, task_shingles: int, shard_texts: int, enough_shards: int) -> DataFrame:
     """Assign the members of all regions to tasks of bounded size.
 
-    A small region is one task. A large one is dealt into shards, which all get its pivots and cut it
-    alike. If cutting has stopped making a region smaller, its shards meet pairwise instead. Its
+    A small region is one task. One of more than ``task_shingles`` is dealt into shards, which all get its pivots
+    and cut it alike. If cutting has stopped making a region smaller, its shards meet pairwise instead. Its
     ``linked`` members are connected already, so they have shards of their own that need not meet each other.
 
-    Memory bounds a shard by its shingles. But a dense region costs its pairs, so one of many texts is
-    also dealt into enough shards that their meetings occupy every shuffle partition.
+    A region that fits a task may still cost it all its pairs. If it has several times ``shard_texts``, the
+    fair share of a task, its shards meet pairwise too; ``enough_shards`` of them keep every task busy.
     """
-    weight, loose, linked = F.col("weight"), F.col("loose"), F.col("linked")
+    weight, loose, texts, loose_texts, linked = map(F.col, ("weight", "loose", "texts", "loose_texts", "linked"))
+
+    def shards_for(shingles: Column, count: Column) -> Column:
+        return F.greatest(F.ceil(shingles / task_shingles), F.least(F.ceil(count / shard_texts), F.lit(enough_shards)))
+
     regions = members.groupBy("region", "parent", "parent_weight").agg(
         F.sum("size").alias("weight"),
         F.sum(F.when(~linked, F.col("size"))).alias("loose"),
@@ -163,35 +178,31 @@ def _deal(members: DataFrame, task_shingles: int) -> DataFrame:
     )
     share = weight / F.col("parent_weight")
     progress = (share <= _LEAST_PROGRESS) & (F.sum(share * share).over(Window.partitionBy("parent")) <= 1)
-    regions = regions.withColumn("shrinking", F.coalesce(progress, F.lit(True))).where("loose > 0 AND texts > 1")
-    sized, shrinking = members.join(regions.drop("parent", "parent_weight"), "region"), F.col("shrinking")
-
-    enough = math.isqrt(2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def shards_for(shingles: Column, texts: Column) -> Column:
-        return F.greatest(F.ceil(shingles / task_shingles), F.least(F.ceil(texts / _SHARD_TEXTS), F.lit(enough)))
+    regions = regions.withColumn("cut", (weight > task_shingles) & F.coalesce(progress, F.lit(True)))
+    regions = stage(regions.where("loose > 0 AND texts > 1").drop("parent", "parent_weight"))
 
-    texts, loose_texts = F.col("texts"), F.col("loose_texts")
-    shards, loose_shards = shards_for(weight, texts), shards_for(loose, loose_texts)
-    linked_shards = shards_for(weight - loose, texts - loose_texts)
-    cut, paired = (shards > 1) & shrinking, (shards > 1) & ~shrinking
+    cut, shards = F.col("cut"), shards_for(weight, texts)
+    paired = ~cut & ((weight > task_shingles) | (shards > 2))
+    loose_shards, linked_shards = shards_for(loose, loose_texts), shards_for(weight - loose, texts - loose_texts)
+    sized = members.join(regions, "region").withColumn("whole", ~cut & ~paired & F.col("parent_weight").isNull())
     lot = F.xxhash64("region", "node")
     own = (
-        F.when(~paired, F.pmod(lot, shards))
+        F.when(cut, F.pmod(lot, shards))
+        .when(~paired, 0)
         .when(linked, loose_shards + F.pmod(lot, F.greatest(linked_shards, F.lit(1))))
         .otherwise(F.pmod(lot, loose_shards))
     )
     met = F.when(paired, F.sequence(F.lit(0), loose_shards + F.when(linked, 0).otherwise(linked_shards) - 1))
-    carried = ("region", "node", "weight", "linked", "cut", "pivot")
-    dealt = sized.withColumns({"cut": cut, "pivot": F.lit(False), "own": own})
-    dealt = dealt.withColumn("met", F.explode(F.coalesce(met, F.array("own"))))
+    carried = ("region", "node", "weight", "linked", "cut", "whole", "pivot")
+    dealt = sized.withColumns({"pivot": F.lit(False), "own": own})
+    dealt = dealt.select(*carried, "own", F.explode(F.coalesce(met, F.array("own"))).alias("met"))
 
-    drawn = sized.where(cut).groupBy("region", "weight", "texts", F.pmod(F.hash("node"), F.lit(_PIVOTS)))
-    pivots = drawn.agg(F.min_by("node", lot).alias("node"))
-    pivots = pivots.withColumns({"linked": F.lit(False), "cut": F.lit(True), "pivot": F.lit(True)})
-    pivots = pivots.withColumn("own", F.explode(F.sequence(F.lit(0), shards - 1))).withColumn("met", F.col("own"))
-    both = dealt.select(*carried, "own", "met").union(pivots.select(*carried, "own", "met"))
-    return both.select(*carried, F.least("own", "met").alias("shard"), F.greatest("own", "met").alias("other_shard"))
+    if not regions.where(cut).isEmpty():
+        drawn = sized.where(cut).groupBy("region", "weight", "texts", "cut", "whole", F.pmod(F.hash("node"), _PIVOTS))
+        pivots = drawn.agg(F.min_by("node", lot).alias("node")).selectExpr("*", "false AS linked", "true AS pivot")
+        pivots = pivots.withColumn("own", F.explode(F.sequence(F.lit(0), shards - 1)))
+        dealt = dealt.union(pivots.select(*carried, "own", "own"))
+    return dealt.select(*carried, F.least("own", "met").alias("shard"), F.greatest("own", "met").alias("other_shard"))
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[dict]:
@@ -223,7 +234,7 @@ def _run_task(rows: list[dict], similarity: Fraction) -> Iterator[dict]:
         space.join()
     for member, first in enumerate(space.group):
         if member != first and not (linked[member] and linked[first]):
-            yield {"node": rows[member]["node"], "partner": rows[first]["node"]}
+            yield {"node": rows[member]["node"], "partner": rows[first]["node"], "whole": rows[0]["whole"]}
 
 
 class ShingleSpace:

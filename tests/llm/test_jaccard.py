@@ -143,5 +143,5 @@ def test_a_dense_region_of_short_texts_is_spread_over_many_tasks(spark):
     layout = "node bigint, region bigint, size bigint, parent bigint, parent_weight bigint, linked boolean"
     for parent_weight in (None, 600 * 60):
         members = frame(spark, layout, [(node, 1, 60, 0, parent_weight, False) for node in range(600)])
-        tasks = _deal(members, TASK_SHINGLES).groupBy("shard", "other_shard").count()
+        tasks = _deal(members, TASK_SHINGLES, shard_texts=128, enough_shards=4).groupBy("shard", "other_shard").count()
         assert max(rows_of(tasks, "count")) < (400,)
