@@ -1,22 +1,20 @@
 """Finding and collapsing periodic runs, such as the loops that a crawler or a text generator falls into.
 
-Texts are independent, so this is one pass without a shuffle. Every run comes from the suffix
-automaton of :mod:`queuelight.llm.squares`, which is spared only the words that cannot lie in one:
-a run matches itself, one period on, for at least half its length, so each of its words lies in a
-phrase of half the least length that the text holds twice.
+Texts are independent, so this is one pass without a shuffle. Every word of a text is appended to the suffix
+automaton of :mod:`queuelight.llm.squares`, which finds the runs of all periods at once.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from queuelight.llm.arrays import covered, expand, lists_of, mix
+from queuelight.llm.arrays import covered, lists_of
 from queuelight.llm.frames import over_texts
 from queuelight.llm.squares import maximal_runs
-from queuelight.llm.words import Words, run_hashes
+from queuelight.llm.words import Words
 
 _FIELDS = {
     "text": "string",
@@ -36,7 +34,7 @@ def collapse_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     (from 0), ``length`` and ``period``, ordered by start and then period.
 
     A null or empty text has no runs and stays as it is. No other column is read, so repeated rows fare alike, and
-    an empty table stays empty. A task needs about 500 bytes per word of the longest repetitive stretch in one text.
+    an empty table stays empty. A task needs about 500 bytes per word of its longest text.
     """
     if min_length < 2:
         raise ValueError("a run has at least two words")
@@ -49,7 +47,7 @@ def _collapse(min_length: int, texts: pa.Array) -> pa.StructArray:
     words = Words(texts)
     found = [
         (row, first + start, length, period)
-        for row, first, end in zip(*(part.tolist() for part in _repetitive_stretches(words, min_length)), strict=True)
+        for row, (first, end) in enumerate(pairwise(words.bounds.tolist()))
         for start, length, period in maximal_runs(words.between(first, end))
         if length >= min_length
     ]
@@ -63,15 +61,3 @@ def _collapse(min_length: int, texts: pa.Array) -> pa.StructArray:
         lists_of(runs, np.bincount(row, minlength=len(texts))),
     ]
     return pa.StructArray.from_arrays(columns, list(_FIELDS))
-
-
-def _repetitive_stretches(words: Words, min_length: int) -> tuple[np.ndarray, ...]:
-    """The text, first word and end of stretches that hold every run whole. A hash collision only lengthens one."""
-    phrase = (min_length + 1) // 2
-    row, at = expand(np.maximum(words.counts - phrase + 1, 0))
-    firsts = words.bounds[row] + at
-    in_own_text = run_hashes(words.hashes(), firsts, phrase) + mix(np.arange(len(words.counts)))[row]
-    firsts = firsts[pd.Index(in_own_text).duplicated(keep=False)]
-    row, first, end = words.stretches(covered(firsts, firsts + phrase, len(words)))
-    long_enough = end - first >= min_length
-    return row[long_enough], first[long_enough], end[long_enough]

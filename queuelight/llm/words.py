@@ -52,7 +52,7 @@ class Words:
 
     def between(self, first: int, end: int) -> list[bytes]:
         """Some consecutive words of one text."""
-        return self.data[self.starts[first] : self.ends[end - 1]].tobytes().split()
+        return self.data[self.starts[first] : self.ends[end - 1]].tobytes().split() if first < end else []
 
     def stretches(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and end of each maximal stretch of marked words within a text."""
