@@ -15,7 +15,7 @@ from queuelight.functions.labels import recode
 from queuelight.functions.numbers import number, whole_number
 from queuelight.functions.text import as_column
 from queuelight.functions.times import date_in_name
-from queuelight.operators.dedup import SOURCE_ORDER
+from queuelight.operators.dedup import LINEAGE, SOURCE_ORDER
 from queuelight.operators.windows import number_rows
 from queuelight.session import side_by_side
 from queuelight.settings import DEFAULTS, Settings
@@ -190,7 +190,7 @@ def table_rows(table: schemas.Input, accepted: DataFrame, measures: TableLayout
     stamps["sheet_date"] = F.coalesce(date_in_name("source_file", "[-_]"), F.to_date("file_date"))
     return rows.select(
         *(_typed(table, name).alias(name) for name in columns),
-        *surplus,
+        *(F.map_filter(name, lambda column, _: ~column.isin(*LINEAGE)).alias(name) for name in surplus),
         *(stamps.get(name, F.col(name)).alias(name) for name in table.stamped),
     )
 

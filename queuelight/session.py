@@ -38,13 +38,15 @@ def split_hot_join_keys(spark: SparkSession) -> None:
 
 
 @contextmanager
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> Iterator[list[Future[Result]]]:
+def side_by_side(
+    spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = _ACTIONS_AT_ONCE
+) -> Iterator[list[Future[Result]]]:
     """Start independent Spark actions together, so that one fills the cores that another leaves idle.
 
     They inherit the caller's job group and scratch scope. Leaving the block waits for those that
     have started and drops the rest.
     """
-    pool = ThreadPoolExecutor(_ACTIONS_AT_ONCE)
+    pool = ThreadPoolExecutor(at_once)
     try:
         yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     finally:

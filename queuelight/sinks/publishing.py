@@ -3,9 +3,9 @@
 A published table is a folder of part files, each with a header. The marker ``_table.json`` is
 written last and records the column types, the row count and the run. A folder without it is unfinished.
 
-A table is first computed, once for all destinations, into a Parquet copy under ``_backups`` in the first of
-them. That copy stays when the run ends, and is not written over while it is any destination's last good
-one. So if a writer is killed, :func:`read_published` still finds the table, and the next run restores its CSV.
+A table is first computed, once for all destinations, into a new Parquet copy under ``_backups`` in the
+first of them, and that copy stays when the run ends. So if a later writer is killed, :func:`read_published`
+still finds the last good table, and the next run restores its CSV files.
 """
 
 import logging
@@ -13,16 +13,14 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from queuelight import files
-from queuelight.functions.text import as_column
 from queuelight.session import side_by_side
 from queuelight.sources import footers
-from queuelight.workspace import freeze, new_folder, no_rows
+from queuelight.workspace import freeze, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +67,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
         raise UnfinishedTableError(f"{path} holds no finished table")
     if not is_published(spark, path):
         log.warning("%s is unfinished; reading the backup of its last good copy", path)
-        return _own_columns(_read_backup(spark, marker), marker).replace("", None)
+        return _read_backup(spark, marker).replace("", None)
     # Left unset, the escape of the escape is NUL, and the reader drops that character next to a quote.
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
     return spark.read.schema(StructType.fromJson(marker["schema"])).options(**options).csv(path)
@@ -117,31 +115,26 @@ class Publisher:
         return draft.rows
 
     def prepare(self, name: str, table: DataFrame, ordered: bool = False) -> Draft:
-        """Compute the table in full, into a backup that no destination relies on.
+        """Compute the table in full, into a new backup.
 
         So all destinations get the same rows, and an error in the data or the rules leaves the previous copy in place.
         """
         self.recover(name)
-        in_use = {marker.get("backup") for path in self.paths(name) if (marker := last_good(self.spark, path))}
-        home = files.qualified(self.spark, f"{self.destinations[0]}/_backups/{name}")
-        backup = next(folder for n in count() if (folder := f"{home}/copy-{n}") not in in_use)
-
         # A scan takes files in no particular order, so an ordered table is written from a checkpoint.
-        table = freeze(table) if ordered else table
-        footers.with_statistics(table).write.mode("overwrite").parquet(backup, compression="zstd")
-        marker = {"run": self.run_id, "schema": table.schema.jsonValue(), "backup": backup, "id": uuid.uuid4().hex}
-        stored = _own_columns(_read_backup(self.spark, marker), marker)
-        marker["rows"] = stored.count()
-        files.create_json(self.spark, f"{backup}/_{marker['id']}.json", marker)
-        return Draft(name, table if ordered else stored, marker)
+        table, backup = freeze(table) if ordered else table, f"{self._backups(name)}/{uuid.uuid4().hex}"
+        footers.with_statistics(table).write.parquet(backup, compression="zstd")
+        marker = {"run": self.run_id, "schema": table.schema.jsonValue(), "backup": backup}
+        return Draft(name, table if ordered else _read_backup(self.spark, marker), marker)
 
     def deliver(self, draft: Draft) -> None:
         """Write the CSV files. Where that fails, the last good copy is written back."""
+        paths = self.paths(draft.name)
         try:
-            writes = [partial(self._replace, draft, path) for path in self.paths(draft.name)]
-            with side_by_side(self.spark, writes) as started:
-                for written in started:
+            with side_by_side(self.spark, [partial(self.write, draft.rows, path) for path in paths]) as writes:
+                marker = draft.marker | {"rows": _read_backup(self.spark, draft.marker).count()}
+                for path, written in zip(paths, writes, strict=True):
                     written.result()
+                    self._mark_finished(path, marker)
         except Exception:
             self.recover(draft.name)
             raise
@@ -151,10 +144,16 @@ class Publisher:
         for path in self.paths(name):
             if not is_published(self.spark, path) and (marker := last_good(self.spark, path)):
                 in_order = _read_backup(self.spark, marker).orderBy("_metadata.file_name", "_metadata.row_index")
-                _write_csv(_own_columns(in_order, marker), path)
+                _write_csv(in_order, path)
                 files.create_json(self.spark, f"{path}/{_MARKER}", marker)
                 log.warning("restored %s: %d rows from %s", path, marker["rows"], marker["backup"])
 
+    def superseded(self, name: str) -> list[str]:
+        """The backups of a table that none of these destinations relies on, for a retention job between runs."""
+        in_use = {marker.get("backup") for path in self.paths(name) if (marker := last_good(self.spark, path))}
+        backups = (f"{self._backups(name)}/{each}" for each in files.names_in(self.spark, self._backups(name)))
+        return [backup for backup in backups if backup not in in_use]
+
     def write(self, table: DataFrame, path: str) -> None:
         _write_csv(table, path)
 
@@ -168,20 +167,23 @@ class Publisher:
         marker = last_good(self.spark, path)
         # An empty table has no counts in its footers, and their sum would be null.
         if marker and marker["rows"] and _has_backup(self.spark, marker):
-            return _read_backup(self._footer_session, marker)
+            schema = footers.statistics_schema(StructType.fromJson(marker["schema"]))
+            return self._footer_session.read.schema(schema).parquet(marker["backup"])
         return footers.with_statistics(read_published(self._footer_session, path))
 
     @cached_property
     def _footer_session(self) -> SparkSession:
         return footers.footer_session(self.spark)
 
-    def _replace(self, draft: Draft, path: str) -> None:
-        self.write(draft.rows, path)
+    def _backups(self, name: str) -> str:
+        return files.qualified(self.spark, f"{self.destinations[0]}/_backups/{name}/copies")
+
+    def _mark_finished(self, path: str, marker: dict) -> None:
         earlier = files.names_in(self.spark, _log_of(path))
         number = int(earlier[-1].removesuffix(".json")) + 1 if earlier else 1
         for place in (f"{_log_of(path)}/{number:010d}.json", f"{path}/{_MARKER}"):
-            files.create_json(self.spark, place, draft.marker)
-        log.info("published %s: %d rows in %s", draft.name, draft.marker["rows"], path)
+            files.create_json(self.spark, place, marker)
+        log.info("published %d rows in %s", marker["rows"], path)
 
 
 def _log_of(path: str) -> str:
@@ -191,16 +193,11 @@ def _log_of(path: str) -> str:
 
 
 def _has_backup(spark: SparkSession, marker: dict) -> bool:
-    return "backup" in marker and files.exists(spark, f"{marker['backup']}/_{marker['id']}.json")
+    return "backup" in marker and files.exists(spark, marker["backup"])
 
 
 def _read_backup(spark: SparkSession, marker: dict) -> DataFrame:
-    stored = footers.with_statistics(no_rows(spark, StructType.fromJson(marker["schema"])))
-    return spark.read.schema(stored.schema).parquet(marker["backup"])
-
-
-def _own_columns(backup: DataFrame, marker: dict) -> DataFrame:
-    return backup.select(*(as_column(field["name"]) for field in marker["schema"]["fields"]))
+    return spark.read.schema(StructType.fromJson(marker["schema"])).parquet(marker["backup"])
 
 
 def _write_csv(table: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ have a session of their own. An aggregate that footers cannot answer falls back
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from queuelight.functions.text import as_column
 
@@ -27,6 +28,12 @@ def with_statistics(rows: DataFrame) -> DataFrame:
     return rows.withColumns({_twin(name): F.coalesce(as_column(name), F.expr("DATE '0001-01-01'")) for name in dates})
 
 
+def statistics_schema(schema: StructType) -> StructType:
+    """The schema that a table has :func:`with_statistics`."""
+    twins = [StructField(_twin(field.name), DateType()) for field in schema if field.dataType == DateType()]
+    return StructType([*schema, *twins])
+
+
 def latest(column: str | None) -> Column:
     """The greatest date in a column of a table :func:`with_statistics`; null if there is none, or no column."""
     return F.when(F.count(column) > 0, F.max(_twin(column))) if column else F.lit(None).cast("date")

@@ -86,7 +86,7 @@ def stage_bucketed(rows: DataFrame, key: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:

@@ -161,23 +161,22 @@ def test_after_a_killed_write_readers_and_the_next_run_find_the_last_good_copy(s
         assert is_published(spark, path) and [int(line.partition(",")[0]) for line in lines] == list(range(40, 0, -1))
 
 
-def test_a_table_has_two_backups_at_most_and_its_old_files_are_never_parsed(spark, tmp_path):
+def test_a_table_is_backed_up_once_for_all_destinations_and_its_old_files_are_never_parsed(spark, tmp_path):
     publisher = Publisher(spark, [tmp_path / "global", tmp_path / "local"])
     for size in range(1, 5):
         publisher.publish("t", spark.range(size))
         for path in publisher.paths("t"):
             # Corrupted on purpose for the test.
             Path(path, "part-stray.csv").write_text("id\nnot a number\n")
-    backups = [str(path.relative_to(tmp_path)) for path in sorted(tmp_path.glob("*/_backups/t/copy-*"))]
-    assert backups == ["global/_backups/t/copy-0", "global/_backups/t/copy-1"]
+    assert [path.relative_to(tmp_path).parts[0] for path in tmp_path.glob("*/_backups/t/copies/*")] == ["global"] * 4
+    assert sorted(spark.read.parquet(backup).count() for backup in publisher.superseded("t")) == [1, 2, 3]
     assert publisher.read_for_summary("t").count() == 4
 
 
-def test_a_backup_that_has_been_used_for_another_table_is_never_mistaken_for_the_last_good_one(spark, tmp_path):
-    destinations = [tmp_path / "global", tmp_path / "local"]
+def test_without_its_backup_a_table_is_summarised_from_its_files_and_cannot_be_recovered(spark, tmp_path, monkeypatch):
+    destinations, exists = [tmp_path / "global", tmp_path / "local"], files.exists
     Publisher(spark, destinations).publish("t", spark.range(1))
-    for size in (2, 3):
-        Publisher(spark, destinations[:1]).publish("t", spark.range(size))
+    monkeypatch.setattr(files, "exists", lambda session, path: "/global/" not in path and exists(session, path))
     local = DoomedPublisher(spark, destinations[1:])
     assert local.read_for_summary("t").count() == 1
     with pytest.raises(Killed):
@@ -191,7 +190,7 @@ def test_counts_and_latest_dates_come_from_the_footers_alone(spark, tmp_path, da
     publisher = Publisher(spark, [tmp_path])
     with configured(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
         publisher.publish("t", frame(spark, "n int, day date", enumerate(days)))
-    for part in tmp_path.glob("_backups/t/copy-0/*.parquet"):
+    for part in tmp_path.glob("_backups/t/copies/*/*.parquet"):
         spoil_rows(part)
     summary = publisher.read_for_summary("t").agg(F.count("*"), F.count("day"), footers.latest("day"))
     dated = [day for day in days if day]
