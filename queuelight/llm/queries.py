@@ -62,8 +62,10 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in training sequences that never hold one source or one group of near copies twice."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    linked = link_similar(docs, shingle_words=5, similarity=0.8)
-    return pack_by_words(linked, group=F.when(F.col("n_shingles") > 0, F.col("component_id")))
+    # Measured first, so that the texts stay behind when the groups are looked up.
+    linked = link_similar(_measured_by_words(docs), shingle_words=5, similarity=0.8)
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string"))
+    return pack_documents(linked, SEQUENCE_TOKENS, cluster=F.coalesce(group, "same_text"))
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -111,15 +113,12 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(*_training_tables(spark, data_dir, "toxic", held_out=_in_fold(2, of=4)))
 
 
-def pack_by_words(docs: DataFrame, group: Column | None = None) -> DataFrame:
-    """Pack documents, counting their words and one end mark as tokens.
+def pack_by_words(docs: DataFrame) -> DataFrame:
+    """Pack documents, counting their words and one end mark as tokens. Equal texts are a cluster.
 
-    A document's cluster is its ``group``. Where it has none, equal texts are a cluster.
+    To pack by a tokenizer's pieces instead, pass their number to :func:`pack_documents`.
     """
-    same_text = F.hex(F.xxhash64("text"))
-    cluster = same_text if group is None else F.coalesce(group.cast("string"), same_text)
-    tokens = over_texts(lambda texts: pa.array(Words(texts).counts + 1), "bigint", "text")
-    return pack_documents(docs, SEQUENCE_TOKENS, tokens, "source", cluster)
+    return pack_documents(_measured_by_words(docs), SEQUENCE_TOKENS, cluster="same_text")
 
 
 def words_digest() -> Column:
@@ -127,6 +126,11 @@ def words_digest() -> Column:
     return F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " ")), 256)
 
 
+def _measured_by_words(docs: DataFrame) -> DataFrame:
+    tokens = over_texts(lambda texts: pa.array(Words(texts).counts + 1), "bigint", "text")
+    return docs.withColumns({"n_tokens": tokens, "same_text": F.hex(F.xxhash64("text"))})
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
