@@ -49,11 +49,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where(F.col("a") != F.col("b"))
     edges = stage(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("least")).distinct())
-    while True:
-        shortened = stage(_large_star(edges))
-        edges = stage(_small_star(shortened))
-        if shortened.union(edges).where("moved").isEmpty():
-            return edges.drop("moved")
+    while not _are_stars(edges):
+        edges = stage(_small_star(stage(_large_star(edges))))
+    return edges
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -104,6 +102,13 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
         distance, earlier = 2 * distance, receivers
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either has just one edge, downwards, or has none downwards. This costs less than a pass."""
+    ends = edges.selectExpr("inline(array(struct(node AS id, 1 AS down), struct(least AS id, 0 AS down)))")
+    degrees = ends.groupBy("id").agg(F.max("down").alias("down"), F.count("*").alias("edges"))
+    return degrees.where("down = 1 AND edges > 1").isEmpty()
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     # The fresh shuffle lets adaptive execution split the edges of a hub in the join that follows.
     return edges.groupBy("node").agg(F.min("least").alias("lowest")).hint("rebalance")
@@ -112,9 +117,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
     onward = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "least"), "least", "left")
-    return onward.select(
-        "node", F.coalesce("lowest", "least").alias("least"), F.col("lowest").isNotNull().alias("moved")
-    )
+    return onward.select("node", F.coalesce("lowest", "least").alias("least"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -123,6 +126,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     attached = edges.join(_lowest_neighbours(edges), "node").select(
         F.when(moved, F.col("least")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("least"),
-        moved.alias("moved"),
     )
-    return attached.groupBy("node", "least").agg(F.bool_or("moved").alias("moved"))
+    return attached.distinct()
