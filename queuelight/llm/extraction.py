@@ -99,7 +99,7 @@ def main_text(source: str, threshold: float = 0.5) -> str:
 
     Character references are decoded, and white space within a block becomes one space.
     """
-    page = Page(source, is_insert=lambda names: _WEIGHTS[max(map(_grade, names.split()))] == _CLEARLY)
+    page = Page(source, is_insert=lambda name: _WEIGHTS[_grade(name)] == _CLEARLY)
     paths = tag_paths(page)
     scores = _smooth(paths, _weighed_scores(paths))
     least = threshold * max(scores.values())
@@ -303,23 +303,21 @@ def _shares(paths: list[TagPath], best: TagPath) -> dict[TagPath, float]:
 
 
 def _share(path: TagPath, below: _Below, best: TagPath) -> float:
-    """The lighter a step, the richer the nodes below it must be beside the best path's. Any named box may be an insert.
+    """The lighter a step, the richer the nodes below it must be beside those of the best path.
 
-    Strangers are nested articles, boxes of rejected text with at most a heading left, and like boxes without
-    headings that follow the last paragraph.
+    Bare text in a named box is perhaps an insert. Strangers are nested articles, boxes of rejected text with
+    at most a heading left, and like boxes of plain text that follow the last paragraph.
     """
     if path.tag in HEADINGS and path.weight > _PROBABLY:
         return 1.0
     is_box = path.tag == "div" and path.named > 0
     place, tag = below.opening
-    is_appended = is_box and path.named > 1 and place > best.blocks[-1] and tag not in HEADINGS
+    is_appended = is_box and path.named > 1 and place > best.blocks[-1] and tag in ("div", "p")
     is_remnant = not below.richest and below.rejected > 3 * below.kept
     if is_appended or is_remnant or (path.tag == "article" and path.parent.article):
         return min(_STRANGER_SHARE, path.weight)
-    weight = min(path.weight, _PERHAPS if is_box else _UNMARKED)
-    if weight == _UNMARKED or (path.weight == _UNMARKED and not below.richest):
-        return 1.0
-    return min((4 * weight) ** 2 * below.richest / _per_node(best), 1.0)
+    weight = min(path.weight, _PERHAPS if is_box and path.blocks else _UNMARKED)
+    return 1.0 if weight == _UNMARKED else min((4 * weight) ** 2 * below.richest / _per_node(best), 1.0)
 
 
 def _per_node(path: TagPath) -> float:

@@ -65,7 +65,7 @@ class Block:
 class Page:
     """The block ``elements`` of a page, parents first, and its text ``blocks`` in page order.
 
-    Outside code, an inline element whose names make it an insert is left out, and the text around it stays one block.
+    Outside code, an inline element whose class makes it an insert is left out, and the text around it stays one block.
     """
 
     def __init__(self, source: str, is_insert: Callable[[str], bool]):
@@ -121,14 +121,14 @@ class Page:
         attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(written)}
         _, element, hidden, linked = self._open[-1]
         hidden |= name in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-        names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes).strip()
         if name in _BLOCKS:
             self._end_block()
             element.children += 1
-            element = Element(name, names, element, attributes.get("id", ""))
+            names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
+            element = Element(name, names.strip(), element, attributes.get("id", ""))
             self.elements.append(element)
-        elif names and not (self._open_names["pre"] or self._open_names["code"]):
-            hidden |= self._is_insert(names)
+        elif not (self._open_names["pre"] or self._open_names["code"]):
+            hidden |= any(map(self._is_insert, attributes.get("class", "").split()))
         self._open.append((name, element, hidden, linked or (name == "a" and "href" in attributes)))
         self._open_names[name] += 1
 

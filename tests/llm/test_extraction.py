@@ -58,6 +58,9 @@ MISLEADING = {
     "the name of the site": "<div class=top><h1>{h}</h1></div><article><h2>{H}</h2><p>{P}<p>{P}</article>",
     "paragraphs as boxes": "<article><h1>{H}</h1><p>{P}</p><div>{S}</div><p>{P}</p><div class=text>{P}</div></article>",
     "a body in boxes": "<article><h1>{H}</h1><p>{S}</p>" + "<div class=block><p>{P}<p>{S}</div>" * 4 + "</article>",
+    "small parts in named boxes": """<article><h1>{H}</h1><p>{P}</p><div class=title><h2><span id=Legal>{H}</span></h2>
+        </div><p>{P}</p><div class=scroll><table><tr><td>{H}<td>{H}</table></div><div class=list><ul><li>{H}</ul></div>
+        <div class=code><pre>{H}</pre></div><div class=code><pre>{H}</pre></div></article>""",
     "headings that link": "<article><h1>{H}</h1><p>{P}<h2><a href=#two>{H}</a></h2><p>{P}</article>",
     "inline adverts": """<article><h1>{H}</h1><p>{P}<span class=ad>{s}</span></p><span class=ad>{s}</span>
         <pre><span class=comment>{S}</span></pre><span class=ad-slot><a href=/>{s}</a></span><p>{P}</article>""",
