@@ -5,7 +5,7 @@ new place in the shared folder. What has changed in the input is told from its f
 run reads only the exports that are new or corrected.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -33,8 +33,14 @@ def roster_history(spark: SparkSession, data_dir: str, state_dir: str | None = N
     Catches up on the earlier sheets, then applies the latest sheet as the daily run does.
     """
     path = f"{state_dir or new_folder(spark, 'state')}/roster_history"
-    sheets = tracked_sheets(spark, data_dir, path)
-    _apply_sheets(DailyTable(spark, path, "load_date"), dict(list(sheets.fingerprints.items())[:-1]), sheets.rows_of)
+    sheets, table = tracked_sheets(spark, data_dir, path), DailyTable(spark, path, "load_date")
+    known = sheets.fingerprints
+    if len(due := changed_days(known, table.last_note().get("sheets", {}))) > 1:
+        with scratch_scope(spark):
+            # The sheets are cleaned once for both steps.
+            cleaned = stage(roster.snapshots(sheets.rows_of(_sheets_covering(_days_of(due), known))))
+            for step in (dict(list(known.items())[:-1]), known):
+                _apply_sheets(table, step, lambda days: cleaned.where(on_days("sheet_date", days)))
     return update_staff_history(sheets, path)
 
 
@@ -56,23 +62,30 @@ def update_staff_history(sheets: DataFrame | TrackedInput, path: str) -> DataFra
         day = F.col("sheet_date")
         rows, known, rows_of = sheets, fingerprints(sheets, day), lambda days: sheets.where(on_days(day, days))
     table = DailyTable(rows.sparkSession, path, "load_date")
-    _apply_sheets(table, known, rows_of)
+    _apply_sheets(table, known, lambda days: roster.snapshots(rows_of(days)))
     schema = None if table.last_note() else roster.written_ahead(roster.snapshots(rows)).schema
     return table.read(schema=schema).where(roster.still_employed())
 
 
-def _apply_sheets(table: DailyTable, known: dict[str, str], rows_of: Callable[[list[date]], DataFrame]) -> None:
+def _apply_sheets(table: DailyTable, known: dict[str, str], snapshots_of: Callable[[list[date]], DataFrame]) -> None:
     applied = table.last_note().get("sheets", {})
     if due := changed_days(known, applied):
-        days = {day for sheet in due for day in roster.days_covered(sheet)}
-        covering = [sheet for sheet in map(date.fromisoformat, known) if days & {*roster.days_covered(sheet)}]
-        given = roster.written_ahead(roster.snapshots(rows_of(covering)))
+        days = _days_of(due)
+        given = roster.written_ahead(snapshots_of(_sheets_covering(days, known)))
         # What a changed sheet said before no longer counts.
         standing = table.read(days, given.schema).where(~on_days("sheet_date", due))
         winners = keep_top(standing.unionByName(given), roster.HISTORY_KEY, [F.desc("sheet_date")])
         table.replace(days, winners, note={"sheets": applied | known})
 
 
+def _days_of(sheets: Iterable[date]) -> set[date]:
+    return {day for sheet in sheets for day in roster.days_covered(sheet)}
+
+
+def _sheets_covering(days: set[date], known: Iterable[str]) -> list[date]:
+    return [sheet for sheet in map(date.fromisoformat, known) if days & _days_of([sheet])]
+
+
 def current_cases(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, cuts: Sequence[date] = (date(2024, 3, 1),)
 ) -> DataFrame:

@@ -124,19 +124,23 @@ class Publisher:
         table, backup = freeze(table) if ordered else table, f"{self._backups(name)}/{uuid.uuid4().hex}"
         footers.with_statistics(table).write.parquet(backup, compression="zstd")
         marker = {"run": self.run_id, "schema": table.schema.jsonValue(), "backup": backup}
-        return Draft(name, table if ordered else _read_backup(self.spark, marker), marker)
+        stored = _read_backup(self.spark, marker)
+        return Draft(name, table if ordered else stored, marker | {"rows": stored.count()})
 
-    def deliver(self, draft: Draft) -> None:
-        """Write the CSV files. Where that fails, the last good copy is written back."""
-        paths = self.paths(draft.name)
+    def deliver(self, *drafts: Draft) -> None:
+        """Write the CSV files of all the drafts side by side, and mark them finished in the order given.
+
+        Where a write fails, that copy and those after it are not marked, and their last good copies are written back.
+        """
+        copies = [(draft, path) for draft in drafts for path in self.paths(draft.name)]
         try:
-            with side_by_side(self.spark, [partial(self.write, draft.rows, path) for path in paths]) as writes:
-                marker = draft.marker | {"rows": _read_backup(self.spark, draft.marker).count()}
-                for path, written in zip(paths, writes, strict=True):
+            with side_by_side(self.spark, [partial(self.write, draft.rows, path) for draft, path in copies]) as writes:
+                for (draft, path), written in zip(copies, writes, strict=True):
                     written.result()
-                    self._mark_finished(path, marker)
+                    self._mark_finished(path, draft.marker)
         except Exception:
-            self.recover(draft.name)
+            for draft in drafts:
+                self.recover(draft.name)
             raise
 
     def recover(self, name: str) -> None:

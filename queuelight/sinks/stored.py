@@ -18,6 +18,7 @@ from queuelight.operators.joins import join_null_safe
 from queuelight.workspace import no_rows
 
 _MOST_LAYERS = 8
+_SMALL_TABLE_BYTES = 16 << 20
 # What Spark calls the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -161,8 +162,7 @@ class DailyTable:
         replaced = set(map(self._partition, days))
         partitions = {name: home for name, home in current["partitions"].items() if name not in replaced}
         if days:
-            # Rebalancing gives a small day one file, and splits a large one over many tasks.
-            chosen = rows.where(on_days(self.day, days)).hint("rebalance", self.day)
+            chosen = self._dealt_by_day(rows.where(on_days(self.day, days)), len(days))
             chosen.write.partitionBy(self.day).parquet(f"{self.path}/data/{folder}")
             partitions |= dict.fromkeys(files.names_in(self.spark, f"{self.path}/data/{folder}"), folder)
         layout = {"version": current["version"] + 1, "schema": rows.schema.jsonValue(), "partitions": partitions}
@@ -187,6 +187,15 @@ class DailyTable:
             if in_use.get(partition) != folder
         ]
 
+    def _dealt_by_day(self, rows: DataFrame, days: int) -> DataFrame:
+        """Rebalancing gives a small day one file, and splits a large one over many tasks.
+
+        It would also leave all the files of a small table to one task, so that is spread over the cores instead.
+        """
+        if int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) > _SMALL_TABLE_BYTES:
+            return rows.hint("rebalance", self.day)
+        return rows.repartition(min(days, self.spark.sparkContext.defaultParallelism), self.day)
+
     def _partition(self, day: date | None) -> str:
         return f"{self.day}={day or _NULL_PARTITION}"
 

@@ -3,6 +3,7 @@
 import csv
 import random
 import re
+import threading
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -123,6 +124,24 @@ def test_a_failing_table_or_write_leaves_the_previous_copy_and_no_half_of_a_new_
         publisher.read("new")
 
 
+def test_tables_are_written_together_but_none_is_finished_after_one_that_failed(spark, tmp_path, monkeypatch):
+    publisher, names = Publisher(spark, [tmp_path]), ("first", "failing", "later", "new")
+    publisher.deliver(*(publisher.prepare(name, spark.range(1)) for name in names[:-1]))
+    all_written = threading.Barrier(len(names), timeout=120)
+
+    def write(rows, path):
+        Publisher.write(publisher, rows, path)
+        all_written.wait()
+        if path.endswith("failing"):
+            raise OSError("disk full")
+
+    monkeypatch.setattr(publisher, "write", write)
+    with pytest.raises(OSError, match="disk full"):
+        publisher.deliver(*(publisher.prepare(name, spark.range(2)) for name in names))
+    assert [is_published(spark, f"{tmp_path}/{name}") for name in names] == [True, True, True, False]
+    assert [publisher.read(name).count() for name in names[:-1]] == [2, 1, 1]
+
+
 def test_a_damaged_copy_is_replaced_all_the_same(spark, tmp_path):
     publisher = Publisher(spark, [tmp_path])
     publisher.publish("t", spark.range(3))
@@ -289,3 +308,18 @@ def test_whole_days_are_replaced_or_emptied_and_the_others_stay_where_they_are(s
     with pytest.raises(Exception, match="lost"):
         days.replace([MAY], broken(batch(("c", MAY, 3))), {"run": 3})
     assert days.last_note() == {"run": 2} and rows_of(days.read([MAY])) == [("b", MAY, 2)]
+
+
+def test_many_small_days_are_written_by_several_tasks_in_one_file_each(spark, tmp_path):
+    days, table = [JANUARY + timedelta(n) for n in range(12)], DailyTable(spark, str(tmp_path), "day")
+    table.replace(days, spark.range(120).withColumn("day", F.date_add(F.lit(JANUARY), F.expr("int(id % 12)"))))
+    tasks = [re.search(r"part-(\d+)", path)[1] for path in table.read().inputFiles()]
+    assert len(tasks) == len(days) and len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+    assert table.read().count() == 120
+
+
+def test_a_large_day_is_split_over_several_files(spark, tmp_path):
+    table, size = DailyTable(spark, str(tmp_path), "day"), 3_000_000
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}):
+        table.replace([MAY], spark.range(size, numPartitions=8).withColumn("day", F.lit(MAY)))
+    assert len(table.read().inputFiles()) > 2 and table.read().count() == size
