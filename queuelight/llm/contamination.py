@@ -8,7 +8,9 @@ from queuelight.llm.phrase_index import PhraseIndex, term_of, text_id, words_in
 from queuelight.workspace import stage, stage_outcome
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0) -> DataFrame:
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0, index_dir: str | None = None
+) -> DataFrame:
     """Mark the words of each ``text`` that lie in an occurrence of ``window`` consecutive words of a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``. Words compare without their case in A-Z, whatever ASCII spacing or
@@ -22,12 +24,15 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     A null or empty text has no words, on either side, and an item shorter than a window is one window. An item
     without an id hits words but is not listed, and a repeated id is listed once. A row is judged by its text
     alone, however long, so ids may be null and repeated rows fare alike. An empty benchmark marks nothing.
+
+    With an ``index_dir`` the index is kept there, so that a check against another benchmark, or of a corpus that has
+    changed, indexes only the texts that are new. The result is the same.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
 
     def compute() -> DataFrame:
-        index = PhraseIndex.build(docs)
+        index = PhraseIndex.extend(index_dir, docs) if index_dir else PhraseIndex.build(docs)
         windows = stage(item_windows(benchmark, window))
         phrases = stage(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
         matches = stage(index.find(phrases, slop))

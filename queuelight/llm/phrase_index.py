@@ -11,13 +11,16 @@ intersected where they lie. A phrase is found from its rarest terms on:
 So the postings of common words are neither multiplied by the phrases that hold them nor shuffled.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from queuelight import files
 from queuelight.llm.frames import text_digest
 from queuelight.session import split_hot_join_keys
 from queuelight.workspace import stage, stage_bucketed
@@ -26,6 +29,7 @@ BROADCAST_BYTES = 64 << 20
 
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _LEADING_TERMS = 2
+_LAYOUT = "layout.json"
 
 
 def words_in(text: Column | str) -> Column:
@@ -53,9 +57,37 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame) -> "PhraseIndex":
         """Index every whole ``text``. Copies are indexed once, and a null or wordless text has no postings."""
-        texts = docs.select(text_id().alias("text_id"), F.col("text").cast("string")).dropDuplicates(["text_id"])
-        words = texts.select("text_id", F.posexplode(words_in("text")).alias("position", "word"))
-        return cls(stage_bucketed(words.select(term_of(F.col("word")).alias("term"), "text_id", "position"), "text_id"))
+        return cls(stage_bucketed(_postings_of(_texts_of(docs)), "text_id"))
+
+    @classmethod
+    def extend(cls, folder: str, docs: DataFrame) -> "PhraseIndex":
+        """Add the texts that it lacks to the index kept in a folder, which has one writer at a time.
+
+        A new index gets a bucket per shuffle partition, for good. The postings of a text lie in a single
+        file, so a run that is killed leaves an index of whole texts, and the next one adds the rest.
+        """
+        spark, folder, texts = docs.sparkSession, files.qualified(docs.sparkSession, folder), _texts_of(docs)
+        if not files.exists(spark, layout := f"{folder}/{_LAYOUT}"):
+            files.create_json(spark, layout, {"buckets": int(spark.conf.get("spark.sql.shuffle.partitions"))})
+        if files.exists(spark, f"{folder}/postings"):
+            texts = texts.join(cls.load(spark, folder).postings.where(F.col("position") == 0), "text_id", "left_anti")
+        writer = _postings_of(texts).write.bucketBy(files.read_json(spark, layout)["buckets"], "text_id")
+        with _catalogue_entry(spark) as name:
+            writer.options(compression="zstd", maxRecordsPerFile=0, path=f"{folder}/postings/{name}")
+            writer.saveAsTable(name, "parquet")
+        return cls.load(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PhraseIndex":
+        """The index that :meth:`extend` keeps in a folder, in its buckets."""
+        buckets = files.read_json(spark, f"{folder}/{_LAYOUT}")["buckets"]
+        with _catalogue_entry(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} (term string, text_id binary, position int) USING parquet "
+                f"OPTIONS (recursiveFileLookup true) CLUSTERED BY (text_id) INTO {buckets:d} BUCKETS LOCATION :path",
+                {"path": files.qualified(spark, f"{folder}/postings")},
+            )
+            return cls(spark.table(name).select("*"))
 
     def lengths(self) -> DataFrame:
         """The ``n_words`` of each ``text_id`` that has any."""
@@ -114,6 +146,26 @@ class PhraseIndex:
         return near.where(F.col("position").between(F.col("first"), F.col("last"))).drop("first", "last")
 
 
+def _texts_of(docs: DataFrame) -> DataFrame:
+    return docs.select(text_id().alias("text_id"), F.col("text").cast("string"))
+
+
+def _postings_of(texts: DataFrame) -> DataFrame:
+    distinct = texts.dropDuplicates(["text_id"])
+    words = distinct.select("text_id", F.posexplode(words_in("text")).alias("position", "word"))
+    return words.select(term_of(F.col("word")).alias("term"), "text_id", "position")
+
+
+@contextmanager
+def _catalogue_entry(spark: SparkSession) -> Iterator[str]:
+    """A name under which to describe buckets. Plans keep that description, and the files outlive the entry."""
+    name = f"queuelight_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _sender(slots: DataFrame, broadcast_bytes: int) -> Callable[[DataFrame], DataFrame]:
     """Marks a table that is no larger than ``slots`` for broadcasting, if they are within the bound."""
     (size,) = slots.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()

@@ -3,13 +3,14 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from queuelight.llm.contamination import flag_contamination
 from queuelight.llm.phrase_index import PhraseIndex, text_id
 from tests.llm.corpus import CLASHING, documents, lowered, prose, with_clashing_columns
-from tests.support import configured, frame, rows_of
+from tests.support import configured, frame, plan_of, rows_of
 
 
 def terms_of(text):
@@ -113,3 +114,33 @@ def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a b")]), benchmark(spark, [(1, "a")])
     assert rows_of(flag_contamination(docs, items.limit(0)), "n_words", "contaminated") == [(2, False)]
     assert flag_contamination(docs.limit(0), items).collect() == []
+
+
+def test_a_kept_index_takes_only_new_texts_and_gives_the_results_of_a_fresh_one(spark, tmp_path):
+    folder, items = tmp_path / "the corpus's index", benchmark(spark, [(1, "b c d"), (2, "x y")])
+
+    def postings():
+        return {path: pq.read_metadata(path).num_rows for path in folder.glob("postings/*/*.parquet")}
+
+    PhraseIndex.extend(str(folder), documents(spark, [(1, "a b c d"), (2, "x y withdrawn"), (3, None)]))
+    before = postings()
+    docs = documents(spark, [(1, "a b c d"), (3, None), (4, "a b c d"), *[(5, "X, y b c")] * 2, (6, "")])
+    kept, fresh = (flag_contamination(docs, items, window=3, index_dir=place) for place in (str(folder), None))
+    assert rows_of(kept) == rows_of(fresh)
+    assert rows_of(kept.where("contaminated"), "doc_id", "n_hit") == [(1, 3), (4, 3), (5, 2), (5, 2)]
+    assert before.items() < postings().items() and sum(postings().values()) == 4 + 3 + 4
+
+    lengths = PhraseIndex.load(spark.newSession(), str(folder)).lengths()
+    assert rows_of(lengths, "n_words") == [(3,), (4,), (4,)] and "Exchange" not in plan_of(lengths)
+
+
+def test_a_kept_index_is_completed_after_a_write_that_committed_only_some_files(spark, tmp_path):
+    docs = documents(spark, [(n, f"text number {n}") for n in range(40)])
+    assert PhraseIndex.extend(str(tmp_path), docs.limit(0)).postings.isEmpty()
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": 2}):
+        PhraseIndex.extend(str(tmp_path), docs)
+    for path in sorted(tmp_path.glob("postings/*/*.parquet"))[::2]:
+        path.unlink()
+    assert 0 < PhraseIndex.load(spark, str(tmp_path)).lengths().count() < 40
+    with configured(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert rows_of(PhraseIndex.extend(str(tmp_path), docs).lengths(), "n_words") == [(3,)] * 40
