@@ -12,6 +12,7 @@ from pathlib import Path
 from zoneinfo import ZoneInfo
 
 from queuelight.jobs import JOBS
+from queuelight.plans.arrivals import ingest_arrivals
 from queuelight.plans.ingest import ingest_folder
 from queuelight.plans.refresh import table_freshness
 from queuelight.session import build_session
@@ -58,7 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "ingest":
         sheets = {folder: _sheet(sheet) for folder, sheet in args.sheet}
         extensions = {folder: listed.split(",") for folder, listed in args.extensions}
-        sizes = ingest_folder(build_session(), args.landing_dir, args.data_dir, sheets, settings, extensions=extensions)
+        ingest = ingest_arrivals if args.only_changes else ingest_folder
+        sizes = ingest(build_session(), args.landing_dir, args.data_dir, sheets, settings, extensions=extensions)
         sizes.show(truncate=False)
         return
 
@@ -102,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[common], help="turn folders of exports into input tables")
     ingest.add_argument("landing_dir")
     ingest.add_argument("data_dir")
+    ingest.add_argument("--only-changes", action="store_true", help="go on from the last run that had this option")
     by_folder = {"nargs": 2, "action": "append", "default": []}
     ingest.add_argument("--sheet", metavar=("FOLDER", "SHEET"), help="by name, or by position as in #2", **by_folder)
     ingest.add_argument("--extensions", metavar=("FOLDER", "LIST"), help="what to load, as in xlsx,txt", **by_folder)

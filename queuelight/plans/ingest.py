@@ -4,7 +4,7 @@ Records are kept as exported, repeats included. Choosing among them is left to t
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,9 +76,32 @@ TREE_FOLDERS = tuple(
     for name, kind in (("arbol", "current"), ("arbol_historico", "history"))
 )
 
-_TABLES = {folder.table.name: folder.table for folder in FOLDERS} | {
+TABLES = {folder.table.name: folder.table for folder in FOLDERS} | {
     table.name: table for table in (schemas.SALES, schemas.LOOKUP_LISTS, schemas.TAXONOMY_SHEETS)
 }
+REPORTS = ("rejected_files", "ignored_columns", "wide_files")
+
+
+@dataclass(frozen=True)
+class Intake:
+    """What some landed files hold, before anything is written.
+
+    Attributes:
+        accepted: The inspected files that can be loaded.
+        tree_rows: The sheet rows of the reason-tree workbooks.
+        layouts: For each table that takes further measures, where they go.
+        reports: The lines of each of the ``REPORTS``.
+    """
+
+    accepted: DataFrame
+    tree_rows: DataFrame
+    layouts: Mapping[str, TableLayout]
+    reports: Mapping[str, DataFrame]
+
+    def rows_of(self, table: schemas.Input) -> DataFrame:
+        if table is schemas.TAXONOMY_SHEETS:
+            return self.tree_rows
+        return table_rows(table, self.accepted, self.layouts.get(table.name))
 
 
 def ingest_export_files(
@@ -132,7 +155,21 @@ def ingest(area: LandingArea, tables_dir: str, folders: Sequence[ExportFolder])
     The files that were left out are listed in ``rejected_files.parquet``, the columns that no table takes in
     ``ignored_columns.parquet``, and the files with more measures than a table has room for in ``wide_files.parquet``.
     """
-    files, spark = area.files, area.files.sparkSession
+    intake = take_in(area, folders)
+    for name, lines in intake.reports.items():
+        quarantine(lines, name, tables_dir)
+
+    def write(table: schemas.Input) -> DataFrame:
+        written = replace_table(intake.rows_of(table), tables_dir, table.name)
+        return written.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+
+    with side_by_side(area.files.sparkSession, [partial(write, table) for table in TABLES.values()]) as sizes:
+        return reduce(DataFrame.union, (size.result() for size in sizes))
+
+
+def take_in(area: LandingArea, folders: Sequence[ExportFolder]) -> Intake:
+    """Read and judge the files of an area by :func:`all_folders`."""
+    files = area.files
     tree_folders = [folder for folder in folders if folder.table is schemas.TAXONOMY_SHEETS]
     inspected = area.inspect([folder for folder in folders if folder not in tree_folders])
     tree_rows, unreadable_trees = _tree_sheets(files, tree_folders)
@@ -141,24 +178,21 @@ def ingest(area: LandingArea, tables_dir: str, folders: Sequence[ExportFolder])
     rejected = landing.rejected_files(inspected)
     for status, found in ((landing.IGNORED, files.where(is_stray)), (landing.UNREADABLE, unreadable_trees)):
         rejected = rejected.union(found.select("file_path", "file_date", F.lit(status), F.lit(None)))
-    quarantine(rejected, "rejected_files", tables_dir)
     accepted = inspected.where(F.col("status") == landing.ACCEPTED)
-    quarantine(_ignored_columns(accepted), "ignored_columns", tables_dir)
 
     layouts = {
         folder.table.name: plan_columns(landing.accepted_in(inspected, folder), folder.table.exported, schemas.MEASURES)
         for folder in folders
         if folder.table.holds_measures
     }
-    quarantine(reduce(DataFrame.union, (layout.wide_files for layout in layouts.values())), "wide_files", tables_dir)
+    wide_files = reduce(DataFrame.union, (layout.wide_files for layout in layouts.values()))
+    reports = dict(zip(REPORTS, (rejected, _ignored_columns(accepted), wide_files), strict=True))
+    return Intake(accepted, tree_rows, layouts, reports)
 
-    def write(table: schemas.Input) -> DataFrame:
-        rows = tree_rows if table is schemas.TAXONOMY_SHEETS else table_rows(table, accepted, layouts.get(table.name))
-        written = replace_table(rows, tables_dir, table.name)
-        return written.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
 
-    with side_by_side(spark, [partial(write, table) for table in _TABLES.values()]) as sizes:
-        return reduce(DataFrame.union, (size.result() for size in sizes))
+def is_numbered_across_files(table: schemas.Input) -> bool:
+    """The hand-kept lists are ordered by position alone, across all their files."""
+    return "row_no" in table.stamped and "source_file" not in table.stamped
 
 
 def _ignored_columns(accepted: DataFrame) -> DataFrame:
@@ -179,8 +213,7 @@ def table_rows(table: schemas.Input, accepted: DataFrame, measures: TableLayout
     surplus = [schemas.MEASURES] if measures and measures.has_surplus else []
 
     rows = landing.records(accepted.where(F.col("folder").isin(*folders)), columns, *surplus, keep=["folder"])
-    if "row_no" in table.stamped and "source_file" not in table.stamped:
-        # The hand-kept lists are ordered by position alone, across all their files.
+    if is_numbered_across_files(table):
         rows = number_rows(rows, SOURCE_ORDER, "position").withColumn("row_no", F.col("position"))
 
     stamps = {

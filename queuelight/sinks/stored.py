@@ -34,12 +34,12 @@ def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str
     return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
-def _last_commit(spark: SparkSession, path: str) -> dict | None:
+def last_commit(spark: SparkSession, path: str) -> dict | None:
     names = files.names_in(spark, f"{path}/commits")
     return files.read_json(spark, f"{path}/commits/{names[-1]}") if names else None
 
 
-def _commit(spark: SparkSession, path: str, commit: dict) -> None:
+def add_commit(spark: SparkSession, path: str, commit: dict) -> None:
     files.create_json(spark, f"{path}/commits/{commit['version']:010d}.json", commit)
 
 
@@ -101,7 +101,7 @@ class KeyedTable:
         elif len(layers) > _MOST_LAYERS:
             layers = [bottom, self._write(self._read(upper))]
 
-        _commit(self.spark, self.path, {"version": version, "layers": layers, "note": note or {}})
+        add_commit(self.spark, self.path, {"version": version, "layers": layers, "note": note or {}})
         for own_folder in self._written - {layer["folder"] for layer in layers}:
             system, location = files.locate(self.spark, f"{self.path}/data/{own_folder}")
             system.delete(location, True)
@@ -128,7 +128,7 @@ class KeyedTable:
         return _read_folders(self.spark, StructType(list(self.schema)).add("_version", "long"), folders)
 
     def _current(self) -> dict:
-        return _last_commit(self.spark, self.path) or {"version": 0, "layers": [], "note": {}}
+        return last_commit(self.spark, self.path) or {"version": 0, "layers": [], "note": {}}
 
 
 class DailyTable:
@@ -166,7 +166,7 @@ class DailyTable:
             chosen.write.partitionBy(self.day).parquet(f"{self.path}/data/{folder}")
             partitions |= dict.fromkeys(files.names_in(self.spark, f"{self.path}/data/{folder}"), folder)
         layout = {"version": current["version"] + 1, "schema": rows.schema.jsonValue(), "partitions": partitions}
-        _commit(self.spark, self.path, layout | {"note": note or {}})
+        add_commit(self.spark, self.path, layout | {"note": note or {}})
 
     def last_note(self) -> dict:
         """What the latest run recorded about itself; empty for a new table."""
@@ -200,7 +200,7 @@ class DailyTable:
         return f"{self.day}={day or _NULL_PARTITION}"
 
     def _current(self) -> dict:
-        return _last_commit(self.spark, self.path) or {"version": 0, "partitions": {}, "note": {}}
+        return last_commit(self.spark, self.path) or {"version": 0, "partitions": {}, "note": {}}
 
 
 class AppendedTable:

@@ -25,17 +25,22 @@ def read_landing_area(
     large_file_bytes: int = LARGE_FILE_BYTES,
     lines_per_part: int = LINES_PER_PART,
     page_files: int = listing.PAGE_FILES,
+    *,
+    manifest: DataFrame | None = None,
+    only: Column | bool = True,
 ) -> landing.LandingArea:
     """All files below ``landing_dir``, whatever their names, with their last change in local time as ``file_date``.
 
     Only the exports of ``folders`` are opened; CSV files of more than ``large_file_bytes`` come in parts.
     A workbook that is too large for Spark to hold is left unopened, and so is reported as unreadable.
+    For a part of the area, give its ``manifest`` and a condition on ``file_path`` that ``only`` its exports meet.
     """
-    manifest = listing.list_files(spark, landing_dir, page_files)
+    if manifest is None:
+        manifest = listing.list_files(spark, landing_dir, page_files)
     length, is_workbook = F.col("length"), landing.extension().isin(*workbooks.EXTENSIONS)
     largest_value = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
     fits = length <= F.when(is_workbook, largest_value).otherwise(min(large_file_bytes, largest_value))
-    has_content = landing.is_export(folders) & (length > 0)
+    has_content = landing.is_export(folders) & (length > 0) & only
     read_whole, read_by_line = has_content & fits, has_content & ~fits & ~is_workbook
 
     def described(file_path: Column) -> list[Column]:
