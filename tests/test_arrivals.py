@@ -79,7 +79,8 @@ def test_tables_and_reports_equal_those_of_a_whole_ingestion(spark, tmp_path, la
         assert rows_of(step_by_step, *whole.columns) == rows_of(whole)
     for name in REPORTS:
         assert_same_rows(*(map(dict.values, stored(tmp_path / folder, name)) for folder in ("inputs", "whole")))
-    assert stored(tmp_path / "inputs", "ignored_columns") == [{"folder": "contactos", "column_name": "mood", "files": 2}]
+    ignored = stored(tmp_path / "inputs", "ignored_columns")
+    assert ignored == [{"folder": "contactos", "column_name": "mood", "files": 2}]
 
 
 def test_earlier_exports_are_neither_read_nor_rewritten(tmp_path, land, capsys):
