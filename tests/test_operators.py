@@ -191,3 +191,12 @@ def test_headers_in_each_style(spark):
     headers = frame(spark, "header string", [(" Año Fiscal ",), ("ID.Llamada",)])
     names = headers.select(*(column_name("header", style) for style in ("snake", "lower", "upper")))
     assert rows_of(names) == [("ano_fiscal", "ano fiscal", "ANO FISCAL"), ("id.llamada", "id.llamada", "ID.LLAMADA")]
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_scattered_repeats_are_dropped_exactly_whatever_their_hashes(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(dedup, "row_hash", lambda columns: F.xxhash64(F.col(columns[0]).isNull()))
+    kept = [("x", None, 1), (None, "x", 2), (None, None, 3), ("x", "y", 4), ("z", "z", None)]
+    rows = frame(spark, "a string, b string, row_no long", [*kept, ("x", None, 5), (None, None, 6), ("x", "y", 4)])
+    assert_same_rows(dedup.drop_scattered_repeats(rows).collect(), kept)

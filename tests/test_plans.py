@@ -26,6 +26,16 @@ def shuffled_scans(node, is_shuffled=False):
         yield from shuffled_scans(child, "Exchange" in name or (is_shuffled and "Join" not in name))
 
 
+def shuffles_of(column: str, rows) -> int:
+    """How many shuffles in the plan of some rows carry a column, on its own or within a struct."""
+
+    def below(node) -> int:
+        carries = node.nodeName() == "Exchange" and re.search(rf"[<,]{column}:", node.schema().catalogString())
+        return bool(carries) + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture(scope="module")
 def warehouse(spark) -> Warehouse:
     return Warehouse(spark, sample_dir("sf0.001"))
@@ -115,3 +125,8 @@ def test_a_hot_key_is_spread_although_the_table_stays_in_its_buckets(spark, hot_
         found = joined.collect()
     assert_same_rows((row[:-1] for row in found), lookup(rows, table, {"key": "key"}, ["twice"]).collect())
     assert max(Counter(row.task for row in found).values()) < 8000 / 5
+
+
+def test_cases_without_a_repeat_are_not_shuffled_to_be_deduplicated(spark):
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        assert shuffles_of("nombre_cliente", Warehouse(spark, sample_dir("sf0.001")).distinct_case_rows) == 0
