@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from queuelight.functions.numbers import or_zero
 from queuelight.functions.times import on_days
-from queuelight.operators.dedup import SOURCE_ORDER, newest_first, row_digest
+from queuelight.operators.dedup import SOURCE_ORDER, newest_first, row_hash
 from queuelight.operators.differences import differences
 from queuelight.operators.joins import join_null_safe
 from queuelight.plans.warehouse import Warehouse
@@ -112,11 +112,18 @@ def update_contact_facts(
     queued = newest.where(on_days("start_date", suspects) & F.col("raw_queue").isNotNull()).drop("run_no")
     identified = contact_rules.with_first_case(queued, first_cases, warehouse.tree)
     lookups = {"comments": solutions, "skills": warehouse.skills, "staff": warehouse.staff}
-    rebuilt = stage(contact_rules.contact_facts(identified, **lookups, settings=settings))
-
-    lines = [line.asDict() for line in _restated_days(table.read(suspects, rebuilt.schema), rebuilt).collect()]
+    facts = contact_rules.contact_facts(identified, **lookups, settings=settings)
+    digest = row_hash(facts.columns)
+    rebuilt = stage(facts.withColumn("_digest", digest))
+
+    # Rows keep their digest, so comparing them reads few columns. A table that was begun without has to work it out.
+    stored, has_digests = table.read(suspects, rebuilt.schema), last.get("has_digests", not last)
+    if not has_digests:
+        stored = stored.withColumn("_digest", digest)
+    lines = [line.asDict() for line in _restated_days(stored, rebuilt).collect()]
     restated = [line["start_date"] for line in lines]
-    table.replace(restated, rebuilt, last | (note or {}) | {"run_no": run_no, "rules": rules, "restated": lines})
+    outcome = {"run_no": run_no, "rules": rules, "restated": lines, "has_digests": has_digests}
+    table.replace(restated, rebuilt, last | (note or {}) | outcome)
     return table
 
 
@@ -175,11 +182,11 @@ def _rules_in_force(warehouse: Warehouse) -> list[str]:
 
 
 def _restated_days(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """One line for each day on which the two tables differ. Only a digest of each row is shuffled."""
+    """One line for each day on which the two tables differ. Rows are compared by their ``_digest``."""
 
     def condensed(rows: DataFrame) -> DataFrame:
         origin = F.struct("source_file", "row_no").alias("origin")
-        return rows.select(*_ROW_KEY, origin, row_digest(rebuilt.columns).alias("digest"))
+        return rows.select(*_ROW_KEY, origin, "_digest")
 
     before, after = F.col("before"), F.col("after")
     by_day = differences(condensed(stored), condensed(rebuilt), _ROW_KEY).groupBy(

@@ -157,7 +157,10 @@ class DailyTable:
         return reader.parquet(*folders).select(*schema.names)
 
     def replace(self, days: Collection[date | None], rows: DataFrame, note: dict | None = None) -> None:
-        """Give each of the days exactly its ``rows``, which may be none. The ``note`` is committed with them."""
+        """Give each of the days exactly its ``rows``, which may be none. The ``note`` is committed with them.
+
+        A column whose name begins with an underscore is stored, but shows only to readers whose schema asks for it.
+        """
         current, folder = self._current(), f"write=w{uuid.uuid4().hex}"
         replaced = set(map(self._partition, days))
         partitions = {name: home for name, home in current["partitions"].items() if name not in replaced}
@@ -165,7 +168,8 @@ class DailyTable:
             chosen = self._dealt_by_day(rows.where(on_days(self.day, days)), len(days))
             chosen.write.partitionBy(self.day).parquet(f"{self.path}/data/{folder}")
             partitions |= dict.fromkeys(files.names_in(self.spark, f"{self.path}/data/{folder}"), folder)
-        layout = {"version": current["version"] + 1, "schema": rows.schema.jsonValue(), "partitions": partitions}
+        shown = StructType([field for field in rows.schema if not field.name.startswith("_")])
+        layout = {"version": current["version"] + 1, "schema": shown.jsonValue(), "partitions": partitions}
         add_commit(self.spark, self.path, layout | {"note": note or {}})
 
     def last_note(self) -> dict:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from queuelight.definitions import sql_definition
+from queuelight.plans import restatement
 from queuelight.plans.restatement import contact_fact_table, incremental_refresh, update_contact_facts
 from queuelight.plans.warehouse import Warehouse
 from queuelight.settings import DEFAULTS
@@ -113,6 +114,27 @@ def test_late_rows_comments_and_staff_restate_just_the_days_they_bear_on(spark,
     ]
 
 
+@pytest.mark.parametrize("has_digests", [True, False])
+def test_stored_rows_are_compared_by_their_digests_if_they_have_any(spark, tmp_path, monkeypatch, has_digests):
+    commit, compare, plans = DailyTable.replace, restatement.differences, []
+
+    def without_digests(table, days, rows, note):
+        commit(table, days, rows.drop("_digest"), {key: note[key] for key in ("run_no", "rules", "restated")})
+
+    def recording(before, after, keys):
+        plans.append(before._jdf.queryExecution().executedPlan().collectLeaves().head())
+        return compare(before, after, keys)
+
+    contacts = exported(spark, schemas.CONTACTS, [{"id_de_contacto": "a", "cola": "q"}])
+    batches = contacts, exported(spark, schemas.CASES, [])
+    warehouse = Warehouse(spark, write_inputs(tmp_path / "in"))
+    monkeypatch.setattr(DailyTable, "replace", commit if has_digests else without_digests)
+    monkeypatch.setattr(restatement, "differences", recording)
+    notes = [update_contact_facts(warehouse, *batches, str(tmp_path)).last_note() for _ in range(2)]
+    assert [len(note["restated"]) for note in notes] == [1, 0]
+    assert ("routing_profile" in list(plans[-1].schema().fieldNames())) != has_digests
+
+
 def test_settings_that_choose_other_exports_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="newest export"):
         incremental_refresh(spark, write_inputs(tmp_path), settings=replace(DEFAULTS, first_seen_contacts=True))
