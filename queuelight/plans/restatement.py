@@ -111,8 +111,9 @@ def update_contact_facts(
 
     queued = newest.where(on_days("start_date", suspects) & F.col("raw_queue").isNotNull()).drop("run_no")
     identified = contact_rules.with_first_case(queued, first_cases, warehouse.tree)
-    lookups = {"comments": solutions, "skills": warehouse.skills, "staff": warehouse.staff}
-    facts = contact_rules.contact_facts(identified, **lookups, settings=settings)
+    solved = contact_rules.with_solution(identified, solutions)
+    lookups = {"skills": warehouse.skills, "staff": warehouse.staff}
+    facts = contact_rules.contact_facts(solved, **lookups, settings=settings)
     digest = row_hash(facts.columns)
     rebuilt = stage(facts.withColumn("_digest", digest))
 

@@ -11,6 +11,7 @@ from queuelight.operators.joins import Bucketed, join_all_matches, lookup
 from queuelight.operators.skew import MAX_GROUP_ROWS
 from queuelight.operators.windows import over_groups, position
 from queuelight.plans.warehouse import Warehouse
+from queuelight.tables import contacts as contact_rules
 from queuelight.workspace import stage_bucketed
 from tests.support import assert_same_rows, configured, plan_of, sample_dir
 
@@ -130,3 +131,16 @@ def test_a_hot_key_is_spread_although_the_table_stays_in_its_buckets(spark, hot_
 def test_cases_without_a_repeat_are_not_shuffled_to_be_deduplicated(spark):
     with configured(spark, {"spark.sql.adaptive.enabled": False}):
         assert shuffles_of("nombre_cliente", Warehouse(spark, sample_dir("sf0.001")).distinct_case_rows) == 0
+
+
+def test_the_contacts_are_not_shuffled_to_find_their_solutions(spark, monkeypatch):
+    with_solution, widths = contact_rules.with_solution, []
+
+    def recording(rows, comments):
+        widths.append(shuffles_of("routing_profile", solved := with_solution(rows, comments)))
+        return solved
+
+    monkeypatch.setattr(contact_rules, "with_solution", recording)
+    with configured(spark, NOTHING_ADAPTED):
+        assert "solution" in Warehouse(spark, sample_dir("sf0.001")).contact_facts.columns
+    assert widths == [0]
