@@ -76,6 +76,16 @@ def test_a_stopped_refresh_resumes_at_the_table_that_failed(spark, tmp_path, mon
     assert vouchers == sorted(sorted(vouchers, reverse=True), key=lambda row: row[0])
 
 
+def test_a_restart_judges_sales_against_the_cases_that_its_run_has_published(spark, tmp_path, monkeypatch):
+    data_dir, publisher = sample_dir("sf0.001"), Publisher(spark, [tmp_path], "monday")
+    _, cases, vouchers, *_ = refresh.SALES_OUTPUTS
+    refresh.refresh(refresh.sales_warehouse(spark, data_dir), [cases], publisher)
+
+    monkeypatch.delattr("queuelight.tables.sales.sales_case_facts")
+    refresh.refresh(refresh.sales_warehouse(spark, data_dir), [cases, vouchers], publisher)
+    assert_matches_definition(publisher.read_backup(vouchers.name), vouchers.name, data_dir)
+
+
 def test_a_refresh_that_does_not_save_reports_the_same(spark, tmp_path):
     report = refresh.sales_refresh(spark, sample_dir("sf0.001"), [tmp_path], save=False)
     assert_matches_definition(report, "sales_refresh", sample_dir("sf0.001"))
