@@ -13,6 +13,7 @@ from queuelight.plans import incremental, refresh, sales
 from queuelight.sinks.publishing import Publisher, is_published
 from queuelight.sinks.stored import DailyTable, KeyedTable
 from queuelight.sources import changes, schemas
+from queuelight.tables import attribution
 from queuelight.tables.contacts import PASSED_THROUGH, queued_contacts
 from tests.support import (
     assert_matches_definition,
@@ -86,6 +87,19 @@ def test_a_restart_judges_sales_against_the_cases_that_its_run_has_published(spa
     assert_matches_definition(publisher.read_backup(vouchers.name), vouchers.name, data_dir)
 
 
+def test_in_a_refresh_a_feed_is_joined_only_with_the_cases_that_it_can_match(spark, monkeypatch):
+    join, offered = attribution.join_all_matches, []
+
+    def recording(sold, candidates, keys):
+        offered.extend(rows_of(candidates, "case_file", "case_row"))
+        return join(sold, candidates, keys)
+
+    monkeypatch.setattr(attribution, "join_all_matches", recording)
+    judged = refresh.sales_warehouse(spark, sample_dir("sf0.001")).feed_facts("ecommerce")
+    assert_matches_definition(judged, "ecommerce_sales", sample_dir("sf0.001"))
+    assert set(offered) == set(rows_of(judged, "case_file", "case_row")) - {(None, None)}
+
+
 def test_a_refresh_that_does_not_save_reports_the_same(spark, tmp_path):
     report = refresh.sales_refresh(spark, sample_dir("sf0.001"), [tmp_path], save=False)
     assert_matches_definition(report, "sales_refresh", sample_dir("sf0.001"))
