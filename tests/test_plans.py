@@ -144,3 +144,15 @@ def test_the_contacts_are_not_shuffled_to_find_their_solutions(spark, monkeypatc
     with configured(spark, NOTHING_ADAPTED):
         assert "solution" in Warehouse(spark, sample_dir("sf0.001")).contact_facts.columns
     assert widths == [0]
+
+
+def test_the_case_table_shuffles_contacts_and_comments_only_to_deduplicate_them(spark):
+    with configured(spark, NOTHING_ADAPTED):
+        node = Warehouse(spark, sample_dir("sf0.001")).case_facts._jdf.queryExecution().executedPlan()
+    looked_up = []
+    while node.children().size():
+        if "Join" in node.nodeName():
+            looked_up.append(node.right().toString())
+        node = node.children().head()
+    for column in ("comentario#", "id_de_contacto#"):
+        assert [plan.count("Exchange") for plan in looked_up if column in plan] == [1]
