@@ -19,6 +19,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,7 @@ _RUNNING_SUMS = np.tri(_CHOICES, dtype=np.float32)
 # A row has a 16-bit weight for each choice and a 32-bit count of visits.
 _ROW_BYTES = 2 * _CHOICES + 4
 _BLOCK_ROWS = 1 << 12
+_MOST_LISTED_LEAVES = 1 << 22
 _STEP_TOKENS = 1024
 _UNIT = 1024
 _RATE = 0.25
@@ -219,7 +221,20 @@ class ClassTree:
         return cls(bounds_of(lengths), mass, paths, sizes, np.array(biases, np.float32))
 
     def runs(self, leaves: np.ndarray) -> np.ndarray:
-        return self.bounds.searchsorted(leaves, "right") - 1
+        """The run of each leaf. It is searched for only where the list does not tell it."""
+        shift, listed = self._listed_runs
+        runs = listed.take(leaves >> shift).astype(np.intp)
+        if shift:
+            later = np.flatnonzero(leaves >= self.bounds.take(runs + 1))
+            runs[later] = self.bounds.searchsorted(leaves.take(later), "right") - 1
+        return runs
+
+    @cached_property
+    def _listed_runs(self) -> tuple[int, np.ndarray]:
+        """The run of every ``2 ** shift``-th leaf. The shift keeps the list short whatever the vocabulary."""
+        shift = (int(self.bounds[-1] - 1) // _MOST_LISTED_LEAVES).bit_length()
+        listed_before = -(-self.bounds >> shift)
+        return shift, np.repeat(np.arange(len(self.mass), dtype=np.int32), np.diff(listed_before))
 
     def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of every choice on the way to the leaves: which of them it serves, its node, row of biases and branch."""
@@ -376,14 +391,15 @@ def _lent(spark: SparkSession, model: MaxentModel) -> Iterator[Callable[[], Maxe
     with pa.CompressedOutputStream(packed, "zstd") as stream:
         # Unlike the plain pickler, this one sends the classes along for workers that cannot import them.
         cloudpickle.dump(model, stream, pickle.HIGHEST_PROTOCOL)
-    sent = spark.sparkContext.broadcast(packed.getvalue().to_pybytes())
+    sent = spark.sparkContext.broadcast([packed.getvalue().to_pybytes()])
     del packed, stream
-    unpacked: list[MaxentModel] = []
 
     def fetch() -> MaxentModel:
-        if not unpacked:
-            unpacked.append(pickle.load(pa.CompressedInputStream(pa.BufferReader(sent.value), "zstd")))
-        return unpacked[0]
+        # A worker keeps a broadcast's value from task to task, so the model takes the place of its packed form there.
+        held = sent.value
+        if isinstance(held[0], bytes):
+            held[0] = pickle.load(pa.CompressedInputStream(pa.BufferReader(held[0]), "zstd"))
+        return held[0]
 
     try:
         yield fetch

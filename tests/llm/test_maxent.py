@@ -1,6 +1,7 @@
 """The maximum-entropy model: exact counts, a proper distribution, and gains on held-out text."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -146,3 +147,24 @@ def test_the_table_grows_with_the_training_tokens_within_its_memory_bound(spark)
         assert np.isfinite(bounded.log_probabilities(np.array([0]), largest_hash)).all()
     with pytest.raises(ValueError, match="at least"):
         model(1, table_bytes=1000)
+
+
+def test_a_worker_unpacks_a_lent_model_once_for_all_its_tasks(spark):
+    class DrawnWhenUnpacked:
+        def __reduce__(self):
+            return os.urandom, (16,)
+
+    tasks = 4 * spark.sparkContext.defaultParallelism + 32
+    with maxent._lent(spark, [DrawnWhenUnpacked()]) as fetch:
+        seen = spark.sparkContext.parallelize(list(range(tasks)), tasks).map(lambda _: (os.getpid(), *fetch()))
+        workers, copies = map(set, zip(*seen.collect(), strict=True))
+    assert len(copies) == len(workers)
+
+
+@pytest.mark.parametrize("most_listed", [1, 7, 64, 1000])
+def test_a_bounded_list_finds_the_run_of_every_leaf(monkeypatch, most_listed):
+    monkeypatch.setattr(maxent, "_MOST_LISTED_LEAVES", most_listed)
+    lengths = np.array([1, 1, 30, 2, 1, 200, 1, 17])
+    tree = maxent.ClassTree.over(np.arange(8, 0, -1), lengths)
+    assert tree.runs(np.arange(lengths.sum())).tolist() == np.repeat(np.arange(8), lengths).tolist()
+    assert len(tree._listed_runs[1]) <= most_listed
