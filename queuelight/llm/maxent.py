@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelight.llm.arrays import bounds_of, expand, lists_of, mix, raw_bytes, text_batches, text_slices
+from queuelight.llm.arrays import bounds_of, elements_of, expand, lists_of, mix, raw_bytes, text_batches, text_slices
 from queuelight.llm.frames import over_texts
 from queuelight.llm.words import Words
 from queuelight.operators.windows import number_rows
@@ -39,16 +40,20 @@ TABLE_BYTES = 64 << 20
 SHARD_TOKENS = 4_000_000
 LEAST_SHARDS = 4
 
-_CHOICES = 16
+_CHOICE_BITS = 4
+_CHOICES = 1 << _CHOICE_BITS
 _CLASSES = 256
 _START, _END = 1, 2
 _SPREAD = np.uint32(0x9E3779B1)
-_RUNNING_SUMS = np.tri(_CHOICES, dtype=np.float32)
 # A row has a 16-bit weight for each choice and a 32-bit count of visits.
 _ROW_BYTES = 2 * _CHOICES + 4
 _BLOCK_ROWS = 1 << 12
 _MOST_LISTED_LEAVES = 1 << 22
 _STEP_TOKENS = 1024
+# How much is worked on at once bears on the use of the processor's caches, and not on scores.
+_STEPS_AT_ONCE = 16
+_SCORED_CHOICES = 8192
+_HUGE_PAGE = 2 << 20
 _UNIT = 1024
 _RATE = 0.25
 _COUNTS = "token bigint, word_class bigint, count bigint"
@@ -139,45 +144,56 @@ class Vocabulary:
         listed = lists_of(hashes[others], np.diff(others.searchsorted(bounds)))
         return pa.StructArray.from_arrays([packed, listed], ["leaves", "others"])
 
-    def decoded(self, packed: pa.Array, others: pa.ListArray, rare: pa.ListArray) -> tuple[np.ndarray, ...]:
+    def decoded(self, packed: pa.Array, others: pa.Array, rare: pa.ListArray) -> tuple[np.ndarray, ...]:
         """The leaf of every token of some encoded texts, its class, and the bounds of each text among them."""
         data, bounds = raw_bytes(packed)
-        leaves, listed = data.view(self.leaves.dtype).astype(np.int64), rare.flatten()
+        leaves, others = data.view(self.leaves.dtype).astype(np.int64), others.to_numpy()
         waiting = np.flatnonzero(leaves < 0)
-        found = listed.field("leaf").take(pc.index_in(others.flatten(), listed.field("token"))).fill_null(-1).to_numpy()
-        leaves[waiting] = np.where(found >= 0, found, self.unseen.take(~leaves[waiting]))
-        return leaves, self.unseen.searchsorted(leaves), bounds // self.leaves.itemsize
+        leaves[waiting] = self.unseen.take(~leaves[waiting])
+        text, numbers = elements_of(rare)
+        found, place = np.divmod(numbers, others.take(text))
+        leaves[waiting.take(bounds_of(others).take(text) + place)] = found
+        return leaves, _ranges_of(leaves, *self._listed_classes), bounds // self.leaves.itemsize
+
+    @cached_property
+    def _listed_classes(self) -> tuple[np.ndarray, int, np.ndarray]:
+        bounds = np.append(0, self.unseen + 1)
+        return bounds, *_listed_ranges(bounds, _CLASSES**2)
 
 
 def encode_texts(rows: DataFrame, vocabulary: Vocabulary, counts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the three columns that :meth:`Vocabulary.decoded` reads. ``lot`` is a hash of the row.
+    """Replace ``text`` by the three columns that :meth:`Vocabulary.decoded` reads.
 
-    ``rare`` has the ``token`` and ``leaf`` of the words that are not frequent but are among the ``counts``.
+    ``others`` is the number of words that are not frequent. For each of them that is among the ``counts``, ``rare``
+    has its leaf times ``others`` plus its place among them: plain numbers are far cheaper to gather than structs.
     """
     rows = rows.withColumn("encoded", over_texts(vocabulary.encoded, _ENCODED, "text")).drop("text")
-    rows = stage(rows.select("*", "encoded.*").drop("encoded"))
+    rows = stage(rows.select("*", "encoded.*", F.monotonically_increasing_id().alias("serial")).drop("encoded"))
     # Every earlier class has one more leaf than it has words.
     words = number_rows(counts, ["word_class", F.desc("count"), "token"], "number")
     words = words.select("token", (F.col("number") - 1 + F.col("word_class")).alias("leaf"))
-    # Dealing the pairs first keeps the sets out of the shuffle.
-    found = rows.select("lot", F.explode("others").alias("token")).join(words, "token").repartition("lot")
-    return rows.join(found.groupBy("lot").agg(F.collect_set(F.struct("token", "leaf")).alias("rare")), "lot", "left")
+    wanted = rows.select("serial", F.size("others").alias("size"), F.posexplode("others").alias("place", "token"))
+    number = F.col("leaf") * F.col("size") + F.col("place")
+    # Dealing the numbers first keeps the lists out of the shuffle.
+    found = wanted.join(words, "token").select("serial", number.alias("rare")).repartition("serial")
+    found = found.groupBy("serial").agg(F.collect_list("rare").alias("rare"))
+    return rows.withColumn("others", F.size("others")).join(found, "serial", "left").drop("serial")
 
 
 def features_of(leaves: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each token, a row with the hashes of the features of its history."""
 
-    def before(values: np.ndarray, start: int, reach: int) -> list[np.ndarray]:
+    def before(hashed: np.ndarray, start: int, reach: int) -> list[np.ndarray]:
         """For each distance up to ``reach``, the hashed value that far back. Marks from ``start`` precede a text."""
-        history = [mix(~values).astype(np.uint32)]
+        history = [hashed]
         for mark in mix(np.arange(start, start + reach)).astype(np.uint32):
             history.append(np.roll(history[-1], 1) * _SPREAD)
             history[-1][bounds[:-1]] = mark
         return history[1:]
 
-    last, second, third = before(leaves, _START, 3)
+    last, second, third = before(mix(~leaves).astype(np.uint32), _START, 3)
     # Classes are numbered apart from the leaves, so that the two kinds of feature share no rows.
-    openings = before(classes + (1 << 62), _START + 3, 2)
+    openings = before(mix(~(np.arange(_CLASSES) + (1 << 62))).astype(np.uint32).take(classes), _START + 3, 2)
     return np.column_stack([last, (last ^ second) * _SPREAD, second, third, *openings])
 
 
@@ -221,23 +237,27 @@ class ClassTree:
         return cls(bounds_of(lengths), mass, paths, sizes, np.array(biases, np.float32))
 
     def runs(self, leaves: np.ndarray) -> np.ndarray:
-        """The run of each leaf. It is searched for only where the list does not tell it."""
-        shift, listed = self._listed_runs
-        runs = listed.take(leaves >> shift).astype(np.intp)
-        if shift:
-            later = np.flatnonzero(leaves >= self.bounds.take(runs + 1))
-            runs[later] = self.bounds.searchsorted(leaves.take(later), "right") - 1
-        return runs
+        """The run of each leaf."""
+        return _ranges_of(leaves, self.bounds, *self._listed_runs)
 
     @cached_property
     def _listed_runs(self) -> tuple[int, np.ndarray]:
-        """The run of every ``2 ** shift``-th leaf. The shift keeps the list short whatever the vocabulary."""
-        shift = (int(self.bounds[-1] - 1) // _MOST_LISTED_LEAVES).bit_length()
-        listed_before = -(-self.bounds >> shift)
-        return shift, np.repeat(np.arange(len(self.mass), dtype=np.int32), np.diff(listed_before))
+        return _listed_ranges(self.bounds, _MOST_LISTED_LEAVES)
 
     def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of every choice on the way to the leaves: which of them it serves, its node, row of biases and branch."""
+        return next(self.choices_between(leaves, np.array([0, len(leaves)])))
+
+    def choices_between(self, leaves: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The :meth:`choices` that serve the leaves from each of the ``bounds`` to the next, found in one walk."""
+        levels = self._levels(leaves)
+        cuts = [pairwise(token.searchsorted(bounds).tolist()) for token, *_ in levels]
+        for ranges in zip(*cuts, strict=True):
+            parts = ([part[first:end] for part in level] for level, (first, end) in zip(levels, ranges, strict=True))
+            yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+    def _levels(self, leaves: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """The choices that lead to the runs, then those at each depth within them, all in the order of the leaves."""
         runs = self.runs(leaves)
         paths = self.paths.take(runs, axis=0)
         places = np.flatnonzero(paths >= 0)
@@ -254,7 +274,23 @@ class ClassTree:
             branch = place & (_CHOICES - 1)
             levels.append((token, node, self.sizes.searchsorted(size) - len(self.sizes), branch))
             size, place, stride = _dealt(size, branch), place // _CHOICES, stride * _CHOICES
-        return tuple(map(np.concatenate, zip(*levels, strict=True)))
+        return levels
+
+
+def _listed_ranges(bounds: np.ndarray, most: int) -> tuple[int, np.ndarray]:
+    """The range of every ``2 ** shift``-th leaf. The shift keeps the list short whatever the vocabulary."""
+    shift = (int(bounds[-1] - 1) // most).bit_length()
+    listed_before = -(-bounds >> shift)
+    return shift, np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(listed_before))
+
+
+def _ranges_of(leaves: np.ndarray, bounds: np.ndarray, shift: int, listed: np.ndarray) -> np.ndarray:
+    """Between which of the ``bounds`` each leaf lies. It is searched for only where the list does not tell it."""
+    ranges = listed.take(leaves >> shift).astype(np.intp)
+    if shift:
+        later = np.flatnonzero(leaves >= bounds[1:].take(ranges))
+        ranges[later] = bounds.searchsorted(leaves.take(later), "right") - 1
+    return ranges
 
 
 def _dealt(size: np.ndarray, branch: np.ndarray) -> np.ndarray:
@@ -286,7 +322,10 @@ class MaxentModel:
         tree, tokens = ClassTree.over(count + 1, lengths), int(count @ lengths)
         class_bounds = np.append(0, tree.bounds[1:][count == 0])
 
-        head = counts.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
+        # The runs tell the count of the last frequent word, so rarer words need not be ranked.
+        falling = np.argsort(-count)
+        least = int(count[falling][np.cumsum(lengths[falling]) >= frequent_words].max(initial=0))
+        head = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
         head = head.sort_by([*order, ("token", "ascending")])
         classes, rank = expand(np.bincount(head["word_class"].to_numpy(), minlength=_CLASSES))
         leaves = np.append(class_bounds[classes] + rank, -1).astype(np.int32 if class_bounds[-1] < 2**31 else np.int64)
@@ -300,6 +339,9 @@ class MaxentModel:
             visits=np.zeros(rows, np.float32),
         )
 
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, weights=_aligned(state["weights"]))
+
     @property
     def mass(self) -> np.ndarray:
         """The add-one count of every leaf. This is as long as the vocabulary, so it is made only when asked for."""
@@ -321,54 +363,87 @@ class MaxentModel:
 
     def log_masses(self, leaves: np.ndarray) -> np.ndarray:
         """Per token, log10 of its add-one count."""
-        which, distinct = pd.factorize(leaves)
-        return np.log10(self.tree.mass.take(self.tree.runs(distinct))).take(which)
+        return np.log10(self.tree.mass).take(self.tree.runs(leaves))
 
     def log_probabilities(self, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Per token, log10 of its leaf's probability."""
-        logs = np.empty(len(leaves))
-        for first in range(0, len(leaves), _STEP_TOKENS):
-            token, node, bias, branch = self.tree.choices(leaves[first : first + _STEP_TOKENS])
-            _, odds = self._odds(node, bias, features.take(first + token, axis=0))
-            taken = odds.take(np.arange(0, odds.size, _CHOICES) + branch) / (odds @ np.ones(_CHOICES, np.float32))
-            logs[first : first + _STEP_TOKENS] = np.bincount(token, np.log10(taken))
+        # Neighbouring leaves share their nodes, and so many rows: taken together, they find those in the cache.
+        order = np.argsort(((self.tree.runs(leaves) << 16) // len(self.tree.mass)).astype(np.uint16), kind="stable")
+        logs, ones = np.empty(len(leaves)), np.ones(_CHOICES, np.float32)
+        for first in range(0, len(leaves), _STEPS_AT_ONCE * _STEP_TOKENS):
+            some = order[first : first + _STEPS_AT_ONCE * _STEP_TOKENS]
+            token, node, bias, branch = self.tree.choices(leaves.take(some))
+            hashes, taken = features.take(some, axis=0).T.copy(), np.empty(len(token), np.float32)
+            for at in range(0, len(token), _SCORED_CHOICES):
+                part = slice(at, at + _SCORED_CHOICES)
+                odds = self._odds(self._rows(hashes, token[part], node[part]), bias[part])
+                taken[part] = odds.take(np.arange(0, odds.size, _CHOICES) + branch[part]) / (odds @ ones)
+            logs[some] = np.bincount(token, np.log10(taken))
         return logs
 
-    def descend(self, leaves: np.ndarray, features: np.ndarray, random: np.random.Generator) -> None:
-        """One gradient step, in place. A row's rate falls with the root of its visits."""
-        token, node, bias, branch = self.tree.choices(leaves)
-        rows, odds = self._odds(node, bias, features.take(token, axis=0))
-        running = _RUNNING_SUMS @ odds.T
-        drawn = (running[:-1] <= running[-1] * random.random(len(node), np.float32)).sum(axis=0, dtype=np.int8)
-
-        earlier = self.visits.take(rows)
-        np.add.at(self.visits, rows.ravel(), np.float32(1))
-        now = self.visits.take(rows)
-        rates = np.minimum(_RATE / np.sqrt(now), 2 / (now - earlier + 1))
-        steps = np.ceil(_UNIT * rates).astype(np.int16).ravel()
-        rows *= _CHOICES
-        np.add.at(self.weights.ravel(), (rows + branch).ravel(), steps)
-        np.subtract.at(self.weights.ravel(), (rows + drawn).ravel(), steps)
-
-    def _odds(self, nodes: np.ndarray, biases: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For some choices, their weight rows by feature, and their softmax before it is normalised."""
-        hashes = np.add(features.T, nodes * _SPREAD, order="C")
-        rows = (hashes // np.uint32(math.ceil((1 << 32) / len(self.weights)))).astype(np.intp)
-        odds = self.weights.take(rows, axis=0).sum(axis=0, dtype=np.int16).astype(np.float32)
+    def descend(self, leaves: np.ndarray, features: np.ndarray, random: np.random.Generator, steps: int = 1) -> None:
+        """So many gradient steps, in place, each over the next share of the tokens. Longer shares come first."""
+        bounds = bounds_of((len(leaves) + np.arange(steps)[::-1]) // steps)
+        hashes, weights, prepared = features.T.copy(), self.weights.ravel(), []
+        # Visits do not depend on weights. Counting them ahead keeps the two from driving each other out of the cache.
+        for token, node, bias, branch in self.tree.choices_between(leaves, bounds):
+            rows = self._rows(hashes, token, node)
+            prepared.append((rows, self._visit(rows), bias, branch))
+        for rows, amounts, bias, branch in prepared:
+            drawn = _draw(self._odds(rows, bias), random)
+            # Where the draw hits the branch, the two changes cancel.
+            missed = np.flatnonzero(drawn != branch)
+            raised, lowered = branch.take(missed).astype(np.intp), drawn.take(missed).astype(np.intp)
+            # The rows that were read last are the likeliest to be cached still.
+            for met, amount in zip(rows[::-1], amounts[::-1], strict=True):
+                starts, amount = _take(met, missed) << _CHOICE_BITS, _take(amount, missed)
+                np.add.at(weights, starts + raised, amount)
+                np.subtract.at(weights, starts + lowered, amount)
+
+    def _rows(self, hashes: np.ndarray, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """For some choices, their weight rows by feature. ``hashes`` are by feature and token."""
+        rows = _take(hashes, tokens, axis=1)
+        rows += nodes * _SPREAD
+        rows //= np.uint32(math.ceil((1 << 32) / len(self.weights)))
+        return rows.astype(np.intp)
+
+    def _visit(self, rows: np.ndarray) -> np.ndarray:
+        """Count the visits of one step, and tell how far each moves a weight.
+
+        A row's rate falls with the root of all its visits, and is at most 2 / (n + 1) if this step makes n of them.
+        """
+        earlier = _take(self.visits, rows)
+        np.add.at(self.visits, rows.ravel()[::-1], np.float32(1))
+        now = _take(self.visits, rows)
+        crowding = np.subtract(now, earlier, out=earlier)
+        crowding += 1
+        damping = np.sqrt(now, out=now)
+        damping *= 2 / _RATE
+        amounts = np.divide(2 * _UNIT, np.maximum(damping, crowding, out=damping), out=damping)
+        return np.ceil(amounts, out=amounts).astype(np.int16)
+
+    def _odds(self, rows: np.ndarray, biases: np.ndarray) -> np.ndarray:
+        """The softmax of some choices before it is normalised."""
+        sums = _take(self.weights, rows[0])
+        for met in rows[1:]:
+            sums += _take(self.weights, met)
+        odds = sums.astype(np.float32)
         odds *= 1 / _UNIT
-        odds += self.tree.biases.take(biases, axis=0)
-        return rows, np.exp(odds, out=odds)
+        odds += _take(self.tree.biases, biases)
+        return np.exp(odds, out=odds)
 
     def _shard_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per block of the table, the rows that a shard met, each with the root of its visits and its change."""
-        # A plain copy would keep the unpickled dtype object, on which ``ufunc.at`` is ten times slower.
-        own = replace(self, weights=self.weights.astype(np.int16), visits=self.visits.astype(np.float32))
+        own = replace(self, weights=_aligned(self.weights), visits=_aligned(self.visits))
         random = np.random.default_rng(0)
         for texts in (batch[rows] for batch in batches for rows in text_slices(batch["leaves"])):
             leaves, *history = self.vocabulary.decoded(*texts.columns)
             features = features_of(leaves, *history)
-            for some in np.array_split(random.permutation(len(leaves)), math.ceil(len(leaves) / _STEP_TOKENS)):
-                own.descend(leaves.take(some), features.take(some, axis=0), random)
+            steps = np.array_split(random.permutation(len(leaves)), math.ceil(len(leaves) / _STEP_TOKENS))
+            for first in range(0, len(steps), _STEPS_AT_ONCE):
+                together = steps[first : first + _STEPS_AT_ONCE]
+                some = np.concatenate(together)
+                own.descend(leaves.take(some), features.take(some, axis=0), random, len(together))
         for block, met in enumerate((own.visits > self.visits).reshape(-1, _BLOCK_ROWS)):
             rows = block * _BLOCK_ROWS + np.flatnonzero(met)
             visits = np.sqrt(own.visits[rows] - self.visits[rows]).round().astype(np.int16)
@@ -376,6 +451,29 @@ class MaxentModel:
             yield _change_batch(block, met, np.column_stack([visits, change]))
 
 
+def _take(values: np.ndarray, places: np.ndarray, axis: int = 0) -> np.ndarray:
+    """For places known to be in range, where wrapping is the quickest of NumPy's modes."""
+    return values.take(places, axis, mode="wrap")
+
+
+def _draw(odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each choice one branch, in proportion to the odds."""
+    running = odds.T.copy()
+    for earlier, later in pairwise(running):
+        later += earlier
+    passed = running[:-1] <= running[-1] * random.random(len(odds), np.float32)
+    return passed.view(np.int8).sum(axis=0, dtype=np.int8)
+
+
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy that is quick to read at random: no row straddles two cache lines, and it can lie in huge pages."""
+    room = np.empty(table.nbytes + 2 * _HUGE_PAGE, np.uint8)
+    # The dtype is made anew, since ``ufunc.at`` is ten times slower on an unpickled one.
+    copy = np.ndarray(table.shape, table.dtype.type, room, -room.ctypes.data % _HUGE_PAGE)
+    copy[:] = table
+    return copy
+
+
 def _table_rows(tokens: int, table_bytes: int) -> int:
     """The rows for so many training tokens, in whole blocks."""
     blocks = table_bytes // (_ROW_BYTES * _BLOCK_ROWS)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import random
 from collections import Counter
 
@@ -168,3 +169,79 @@ def test_a_bounded_list_finds_the_run_of_every_leaf(monkeypatch, most_listed):
     tree = maxent.ClassTree.over(np.arange(8, 0, -1), lengths)
     assert tree.runs(np.arange(lengths.sum())).tolist() == np.repeat(np.arange(8), lengths).tolist()
     assert len(tree._listed_runs[1]) <= most_listed
+
+
+def small_model():
+    """Untrained, with a few heavy leaves and runs that are dealt over up to three depths."""
+    tree = maxent.ClassTree.over(20_000 // np.arange(1, 41) ** 2, np.array([1] * 37 + [5, 40, 700]))
+    return MaxentModel(0, 0, None, tree, np.zeros((4096, 16), np.int16), np.zeros(4096, np.float32))
+
+
+def test_steps_taken_together_give_the_very_weights_of_plain_steps_taken_one_by_one():
+    model, rng = small_model(), np.random.default_rng(6)
+    leaves = rng.choice(len(model.mass), 2503, p=model.mass / model.mass.sum())
+    features = features_of(leaves, leaves % 3, np.array([0, len(leaves)]))
+
+    weights, visits, draws = model.weights.copy(), model.visits.copy(), np.random.default_rng(0)
+    for some in np.array_split(np.arange(len(leaves)), 5):
+        token, node, bias, branch = model.tree.choices(leaves[some])
+        rows = (features[some][token].T + node * np.uint32(0x9E3779B1)) // (2**32 // len(weights))
+        odds = np.exp(weights[rows].sum(axis=0).astype(np.float32) / 1024 + model.tree.biases[bias]).cumsum(axis=1)
+        drawn = (odds[:, :-1] <= odds[:, -1:] * draws.random((len(node), 1), np.float32)).sum(axis=1)
+        met = np.bincount(rows.ravel(), minlength=len(visits)).astype(np.float32)
+        visits += met
+        amounts = np.ceil(1024 * np.minimum(0.25 / np.sqrt(visits[rows]), 2 / (met[rows] + 1))).astype(np.int16)
+        np.add.at(weights, (rows, branch), amounts)
+        np.subtract.at(weights, (rows, drawn), amounts)
+
+    model.descend(leaves, features, np.random.default_rng(0), steps=5)
+    assert weights.any() and np.array_equal(model.weights, weights) and np.array_equal(model.visits, visits)
+
+
+def test_training_and_scoring_walk_the_tree_once_for_many_steps(spark, monkeypatch):
+    text = " ".join(prose(random.Random(7), 40_000))
+    texts = documents(spark, [(0, text)])
+    model = MaxentModel.from_counts(count_tokens(texts), frequent_words=50_000)
+    batches = encoded(model, texts).select("leaves", "others", "rare").toArrow().to_batches()
+    leaves, features = events(spark, model, text)
+
+    walks, runs = [], maxent.ClassTree.runs
+    monkeypatch.setattr(maxent.ClassTree, "runs", lambda tree, some: walks.append(len(some)) or runs(tree, some))
+    assert list(model._shard_changes(iter(batches)))
+    assert sum(walks) == len(leaves) and len(walks) <= 4
+    walks.clear()
+    assert (model.log_probabilities(leaves, features) < 0).all() and len(walks) <= 4
+
+
+def test_a_token_scores_the_same_among_many_as_by_itself():
+    model, rng = small_model(), np.random.default_rng(8)
+    model.weights[:] = rng.integers(-500, 500, model.weights.shape)
+    leaves = rng.integers(len(model.mass), size=40_000)
+    features = features_of(leaves, leaves % 3, np.array([0, len(leaves)]))
+    alone = [model.log_probabilities(leaves[[at]], features[[at]])[0] for at in range(0, len(leaves), 97)]
+    assert model.log_probabilities(leaves, features)[::97] == pytest.approx(alone, abs=1e-5)
+
+
+def test_an_unpacked_model_has_its_weights_aligned_to_pages():
+    model = small_model()
+    model.weights[:] = np.random.default_rng(9).integers(-500, 500, model.weights.shape)
+    copies = [pickle.loads(pickle.dumps(model, pickle.HIGHEST_PROTOCOL)).weights for _ in range(3)]
+    assert all(copy.ctypes.data % 4096 == 0 and np.array_equal(copy, model.weights) for copy in copies)
+
+
+@pytest.mark.parametrize("frequent_words", [0, 25])
+def test_joined_words_travel_as_one_number_each_and_find_their_leaves(spark, frequent_words):
+    rng = random.Random(10)
+    rows = [(n, " ".join(prose(rng, 60))) for n in range(12)] + [(12, None), (13, "")]
+    rows += rows[-4:]
+    counts = count_tokens(documents(spark, rows[:8]))
+    few, every = (MaxentModel.from_counts(counts, words).vocabulary for words in (frequent_words, 1000))
+    texts = documents(spark, rows).select("doc_id", "text", F.lit(0).alias("lot"))
+
+    def columns(vocabulary):
+        table = encode_texts(texts, vocabulary, counts).orderBy("doc_id").select("leaves", "others", "rare")
+        assert [kind for _, kind in table.dtypes] == ["binary", "int", "array<bigint>"]
+        return [column.combine_chunks() for column in table.toArrow().columns]
+
+    assert len(few.frequent) == frequent_words
+    assert all(map(np.array_equal, few.decoded(*columns(few)), every.decoded(*columns(every))))
